@@ -25,9 +25,14 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_SHAPES[data_type]), text.try_cast(data_type))
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is infinite or NaN, which Spark orders above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(name: str) -> Column:
+    """A column's value, or null if it is infinite or NaN, which Spark orders above infinity."""
+    return F.expr(f"IF(abs(`{name}`) < double('Infinity'), `{name}`, NULL)")
+
+
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, Parquet scans can apply this."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "TRUE")
 
 
 def share(part: Column, whole: Column) -> Column:

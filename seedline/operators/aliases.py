@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import ALIAS_KEY
-from seedline.functions.numbers import varies
+from seedline.functions.numbers import all_known, varies
 from seedline.operators.graph import connected_components, follow_chains
 from seedline.operators.joins import lookup
 from seedline.operators.keyed import latest, upsert
@@ -17,12 +17,14 @@ from seedline.sources.scratch import materialize
 
 def alias_dictionary(lines: DataFrame) -> DataFrame:
     """One target per alias, the last complete line winning, and the alias's number of lines."""
-    complete = lines.dropna(subset=["alias_name", "canonical_name"])
-    return latest(
-        complete.select(*ALIAS_KEY, "canonical_name", "alias_id"),
-        ALIAS_KEY,
-        "alias_id",
-        F.count("*").alias("n_lines"),
+    return (
+        lines.where(all_known("alias_name", "canonical_name"))
+        .groupBy(*ALIAS_KEY)
+        .agg(
+            F.max_by("canonical_name", "alias_id").alias("canonical_name"),
+            F.max("alias_id").alias("alias_id"),
+            F.count("*").alias("n_lines"),
+        )
     )
 
 

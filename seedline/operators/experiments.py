@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, EFFICIENCY_FEATURES, FEATURES, RATING_FEATURES
+from seedline.domain import EFFICIENCY_FEATURES, FEATURES, LEARNED_MODEL, RATING_FEATURES
 from seedline.functions.chances import log_loss
 from seedline.functions.numbers import varies
 from seedline.operators.evaluation import accuracy
 from seedline.operators.fitting import Fit, fit_models, fit_per_group, label_counts
 from seedline.operators.scoring import WinModel, descending_ranks, models_table, score, score_by_key
-from seedline.operators.training import LEARNED_MODEL
 from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
 from seedline.sources.tables import columns
@@ -72,7 +71,7 @@ def ablation(games: DataFrame, target_season: int) -> DataFrame:
     """The log loss on complete games when each feature, or each source, is left out of the fit."""
     left_out: dict[str, Sequence[str]] = {"none": ()}
     left_out |= {name: (name,) for name in FEATURES}
-    left_out |= {EFFICIENCY: EFFICIENCY_FEATURES, "ratings": RATING_FEATURES}
+    left_out |= {"efficiency": EFFICIENCY_FEATURES, "ratings": RATING_FEATURES}
     fits = [
         Fit(name, features=[feature for feature in FEATURES if feature not in dropped])
         for name, dropped in left_out.items()

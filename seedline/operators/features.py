@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import FEATURES
-from seedline.functions.numbers import varies
+from seedline.functions.numbers import all_known, varies
 from seedline.operators.games import has_result, in_rated_season
 from seedline.operators.joins import attach_sides
 
@@ -28,13 +28,8 @@ def training_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add each feature, the team's value minus the opponent's, and ``scorable`` if all are known."""
-    differences = {name: F.try_subtract(f"team_{name}", f"opp_{name}") for name in FEATURES}
-    return pairs.withColumns(differences).withColumn("scorable", all_known(FEATURES))
-
-
-def all_known(names: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "TRUE")
+    differences = {name: F.expr(f"try_subtract(team_{name}, opp_{name})") for name in FEATURES}
+    return pairs.withColumns(differences).withColumn("scorable", all_known(*FEATURES))
 
 
 def with_label(games: DataFrame) -> DataFrame:

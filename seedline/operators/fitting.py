@@ -3,10 +3,10 @@
 Every model minimises ``C * summed log loss + |weights|^2 / 2`` with a free intercept, on unscaled
 features. MLlib reaches the same weights with ``regParam = 1 / (C * n)`` and no standardisation,
 but one model at a time and in dozens of passes each. With only twelve weights the exact Hessian
-is cheap, so Newton's method needs about six passes, and all folds and strengths share them.
+is cheap, so Newton's method needs about four passes, and all folds and strengths share them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,11 @@ from seedline.sources.tables import MODEL_WEIGHTS
 
 # About 5 MB of examples.
 ROWS_PER_SLICE = 50_000
+# A batch with fewer wins or losses than this says too little about where the weights lie.
+_LEAST_TO_START_FROM = 200
 
 _N_WEIGHTS = len(MODEL_WEIGHTS)
-_N_SUMS = 1 + _N_WEIGHTS + _N_WEIGHTS**2
+_N_SUMS = 1 + _N_WEIGHTS + _N_WEIGHTS * (_N_WEIGHTS + 1) // 2
 _VECTOR = pa.list_(pa.float64())
 _ARROW_SEARCH = pa.struct(zip(newton.Search._fields, (_VECTOR, _VECTOR, pa.float64(), pa.bool_())))
 _SEARCH = from_arrow_type(_ARROW_SEARCH).simpleString()
@@ -52,9 +54,12 @@ def fit_models(examples: DataFrame, fits: Sequence[Fit], part: str | None = None
 
     ``part`` names the column, such as a fold or the season, that ``Fit.parts`` selects by.
     """
+    if not fits:
+        return []
     rows = examples.select("label", *FEATURES, (F.col(part) if part else F.lit(0)).alias("part"))
-    zeros = [0.0] * _N_WEIGHTS
-    searches = [newton.Search(zeros, zeros) for _ in fits]
+    used = [[True, *(name in fit.features for name in FEATURES)] for fit in fits]
+    start = _starting_point(rows)
+    searches = [newton.Search((start * mask).tolist(), [0.0] * _N_WEIGHTS) for mask in used]
     for _ in range(newton.MAX_ITERATIONS):
         unfinished = [index for index, search in enumerate(searches) if not search.done]
         if not unfinished:
@@ -65,8 +70,7 @@ def fit_models(examples: DataFrame, fits: Sequence[Fit], part: str | None = None
         weights = np.array([searches[index].weights for index in unfinished])
         totals = _total_sums(rows, weights, [fits[index].parts for index in unfinished])
         for index, sums in zip(unfinished, totals):
-            used = [True, *(name in fits[index].features for name in FEATURES)]
-            searches[index] = newton.step(searches[index], sums, fits[index].c, used)
+            searches[index] = newton.step(searches[index], sums, fits[index].c, used[index])
     raise RuntimeError(f"no convergence within {newton.MAX_ITERATIONS} iterations")
 
 
@@ -107,26 +111,44 @@ def fit_per_group(
     )
 
 
+def _starting_point(rows: DataFrame) -> np.ndarray:
+    """The mean of fits on each batch of examples alone. Starting there halves the passes."""
+
+    def weighted_fit(batch: pa.RecordBatch) -> np.ndarray:
+        if np.bincount(batch["label"], minlength=2).min() < _LEAST_TO_START_FROM:
+            return np.zeros(1 + _N_WEIGHTS)
+        weights = newton.solve(newton.design(batch, FEATURES), c=1.0).weights
+        return batch.num_rows * np.array([1.0, *weights])
+
+    n_rows, *total = _sum_over_batches(rows, weighted_fit, 1 + _N_WEIGHTS)
+    return np.array(total) / max(n_rows, 1)
+
+
 def _total_sums(
     rows: DataFrame, weights: np.ndarray, parts: Sequence[Sequence[int] | None]
 ) -> np.ndarray:
-    """One pass. Only the totals, 157 numbers per model, leave the cluster."""
-
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(weights), _N_SUMS))
-        for batch in batches:
-            present, codes = np.unique(batch["part"].to_numpy(), return_inverse=True)
-            takes = np.array([[own is None or p in own for p in present] for own in parts], float)
-            sums += newton.loss_sums(newton.design(batch, FEATURES), weights, takes[:, codes])
-        yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
-
-    totals = (
-        rows.mapInArrow(partition_sums, "slot bigint, value double")
-        .groupBy("slot")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    return totals.sort_by("slot")["value"].to_numpy().reshape(len(weights), _N_SUMS)
+    """The loss, gradient and Hessian of every model over its own parts of the examples."""
+
+    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+        present, codes = np.unique(batch["part"].to_numpy(), return_inverse=True)
+        takes = np.array([[own is None or value in own for value in present] for own in parts])
+        return newton.loss_sums(newton.design(batch, FEATURES), weights, takes[:, codes]).ravel()
+
+    return _sum_over_batches(rows, batch_sums, len(weights) * _N_SUMS).reshape(-1, _N_SUMS)
+
+
+def _sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """One pass that adds up a vector per batch. Only the one total leaves the cluster."""
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches), np.zeros(size))
+        yield pa.record_batch({"slot": np.arange(size), "value": total})
+
+    parts = rows.mapInArrow(task_total, "slot bigint, value double")
+    totals = dict(parts.groupBy("slot").sum("value").collect())
+    return np.array([totals.get(slot, 0.0) for slot in range(size)])
 
 
 def _refine(slices: DataFrame, key: str, c: float) -> Iterator[DataFrame]:
@@ -134,7 +156,7 @@ def _refine(slices: DataFrame, key: str, c: float) -> Iterator[DataFrame]:
 
     @F.arrow_udf("array<double>")
     def slice_sums(matrices: pa.Array, weights: pa.Array) -> pa.Array:
-        unpacked = (np.frombuffer(m.as_buffer()).reshape(-1, _N_WEIGHTS + 1) for m in matrices)
+        unpacked = (np.frombuffer(m.as_buffer()).reshape(_N_WEIGHTS, -1) for m in matrices)
         points = np.array(weights.to_pylist())[:, None, :]
         return pa.array([newton.loss_sums(m, point)[0] for m, point in zip(unpacked, points)])
 

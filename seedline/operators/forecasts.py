@@ -1,6 +1,6 @@
 """Picking winners: of single matchups, and of whole brackets through to the champion."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,33 +13,33 @@ from seedline.operators.evaluation import CHANCE_DECIMALS
 from seedline.operators.features import with_features
 from seedline.operators.games import knockout_games
 from seedline.operators.joins import lookup
-from seedline.operators.schedules import meeting, playable
+from seedline.operators.schedules import meeting, paired_sides, playable
 from seedline.operators.scoring import WinModel, score, with_models
 
+# An entrant's value with this suffix stands in for the plain one while it is the opponent.
+AS_OPPONENT = "_as_opponent"
 
-def pick_matchups(matchups: DataFrame, models: Sequence[WinModel]) -> DataFrame:
-    """The rated matchups that have every feature, with ``p``, ``winner`` and ``confidence``."""
+
+def pick_matchups(sides: DataFrame, models: Sequence[WinModel]) -> DataFrame:
+    """The matchups whose rated sides lack nothing, with ``p``, ``winner`` and ``confidence``."""
     p = F.col("p")
-    return score(with_features(matchups).where("scorable"), models).withColumns(
+    return score(with_features(paired_sides(sides)).where("scorable"), models).withColumns(
         {"winner": _side(team_is_picked(p)), "confidence": winner_confidence(p)}
     )
 
 
 def resolve_brackets(
-    fields: DataFrame,
-    models: Sequence[WinModel],
-    results: DataFrame | None = None,
-    opponent_values: Mapping[str, str] | None = None,
+    fields: DataFrame, models: Sequence[WinModel], results: DataFrame | None = None
 ) -> DataFrame:
     """Play every playable bracket to its end under each model, giving one row per matchup.
 
-    A meeting found in ``results`` was ``played`` and goes to its real winner. ``opponent_values``
-    names, by feature, the value to read instead while an entrant is the opponent.
+    A meeting that is found in ``results`` was ``played``, and goes to its real winner.
 
     A bracket is one row of at most 64 entrants who carry their own ratings. Neighbours meet and
     the winners, in order, are the next lineup, so all rounds run without a join or a shuffle.
     """
-    as_opponent = dict(zip(FEATURES, FEATURES)) | dict(opponent_values or {})
+    known = fields.schema["field"].dataType.elementType.names
+    as_opponent = {f: f + AS_OPPONENT if f + AS_OPPONENT in known else f for f in FEATURES}
     brackets = playable(fields)
     if results is not None:
         brackets = brackets.join(_results_by_bracket(brackets, results), "bracket_id", "left")

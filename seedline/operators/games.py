@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from seedline.domain import FIRST_SEASON, GAME_KEY
 from seedline.functions.draws import lottery_number
 from seedline.functions.knockout import round_number
-from seedline.functions.numbers import varies
-from seedline.operators.keyed import earliest
+from seedline.functions.numbers import all_known, varies
+from seedline.operators.keyed import earliest, earliest_with_totals
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -38,18 +38,21 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
 
     Both mirror rows of a game name the same winner, so that with the date it identifies the game.
     """
-    return reports.withColumn("winner", winner_name()).dropna(subset=list(GAME_KEY))
+    return reports.withColumn("winner", winner_name()).where(all_known(*GAME_KEY))
 
 
 def distinct_games(reports: DataFrame) -> DataFrame:
-    """One fixed row per game, that of its least ``side_id``, and how often it was reported."""
-    return earliest(
-        keyed_reports(reports),
-        GAME_KEY,
-        "side_id",
-        F.count("*").alias("n_rows"),
-        F.count_distinct("side_id").alias("n_reports"),
-    )
+    """One fixed row per game, that of its least ``side_id``."""
+    return earliest(keyed_reports(reports), GAME_KEY, "side_id")
+
+
+def counted_games(reports: DataFrame) -> DataFrame:
+    """The distinct games with their numbers of rows and of reports, which leaves out copies."""
+    keyed = keyed_reports(reports).drop("received_at")
+    once_each = keyed.groupBy(*keyed.columns).count()
+    return earliest_with_totals(
+        once_each, GAME_KEY, "side_id", n_rows=F.sum("count"), n_reports=F.count("*")
+    ).drop("count")
 
 
 def draw_one_side(reports: DataFrame, seed: int) -> DataFrame:
@@ -67,7 +70,8 @@ def game_names(reports: DataFrame) -> DataFrame:
 
 def knockout_games(games: DataFrame) -> DataFrame:
     """The games played in a knockout round, with its ``round_no``."""
-    return games.withColumn("round_no", round_number(F.col("round_name"))).dropna(subset="round_no")
+    numbered = games.withColumn("round_no", round_number(F.col("round_name")))
+    return numbered.where(all_known("round_no"))
 
 
 def audit_mirror_rows(reports: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def audit_mirror_rows(reports: DataFrame) -> DataFrame:
         .when(n_reports > 2, "repeated")
     )
     return (
-        reports.dropna(subset=["season", "game_date", "team", "opponent"])
+        reports.where(all_known("season", "game_date", "team", "opponent"))
         .groupBy(
             "league_id",
             "season",
@@ -131,7 +135,7 @@ def estimate_history(reports: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64("league_id", *names), SKETCH_BITS)
 
     seasons = (
-        reports.dropna(subset=["season", "team", "opponent"])
+        reports.where(all_known("season", "team", "opponent"))
         .groupBy("season")
         .agg(
             F.count("*").alias("n_rows"),

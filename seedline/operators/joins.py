@@ -64,5 +64,7 @@ def attach_sides(pairs: DataFrame, table: DataFrame, scope: Sequence[str]) -> Da
     The table has one row per ``scope`` and ``team``, so pairs are neither lost nor multiplied.
     """
     for role in ROLE_PREFIXES:
-        pairs = lookup(pairs, role_view(table, role, scope), [*scope, role])
-    return pairs
+        # Under one name for the key, both roles read the same shuffle or broadcast of the table.
+        side = role_view(table, role, scope).withColumnRenamed(role, "_name")
+        pairs = lookup(pairs.withColumn("_name", F.col(role)), side, [*scope, "_name"])
+    return pairs.drop("_name")

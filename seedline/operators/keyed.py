@@ -1,26 +1,33 @@
 """One row per key: choosing among repeats, and merging updates into a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Column | str, *also: Column) -> DataFrame:
-    """Each key's row with the greatest ``order``, beside any further aggregates of its rows.
+def latest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's row with the greatest ``order``, which may tie only between copies."""
+    return _first_per_key(rows, keys, map(F.desc, order))
 
-    ``order`` may tie only between copies; use a struct to order by several columns. This is an
-    aggregation rather than a window, so a key with very many rows shrinks before the shuffle,
-    and columns that nobody uses are never read.
-    """
-    return _one_per_key(rows, keys, order, also, F.max_by)
+
+def earliest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's row with the least ``order``, which may tie only between copies."""
+    return _first_per_key(rows, keys, order)
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Column | str, *also: Column) -> DataFrame:
-    """Like :func:`latest`, for the row with the least ``order``."""
-    return _one_per_key(rows, keys, order, also, F.min_by)
+def earliest_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column
+) -> DataFrame:
+    """The rows of :func:`earliest`, each beside aggregates over all the rows of its key."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.min_by(values, order).alias("_row"), *(v.alias(name) for name, v in totals.items()))
+        .select(*keys, "_row.*", *totals)
+    )
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,12 +51,11 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return merged.withColumns(changed | {"outcome": outcome}).drop("_stored", "_update")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column | str,
-    also: Sequence[Column],
-    choose: Callable[[str, Column | str], Column],
-) -> DataFrame:
-    values = [choose(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *also)
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column | str]) -> DataFrame:
+    """Spark runs this as a group limit: each task keeps one row per key before the shuffle.
+
+    So a key with very many rows sends only one from each task. The keys' hash comes first because
+    sorting by one number is about twice as fast as comparing several columns.
+    """
+    by_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn("_place", F.row_number().over(by_key)).where("_place = 1").drop("_place")

@@ -14,6 +14,10 @@ from pyspark import cloudpickle
 MAX_ITERATIONS = 1000
 # A search ends with the step that promises less than this share of the objective.
 TOLERANCE = 1e-10
+# Few enough examples for the intermediate arrays to stay in the processor's cache.
+_CHUNK = 1024
+# Beyond this margin a double cannot tell the chance from 1, or the loss from the margin.
+_CERTAIN_MARGIN = 40.0
 
 
 class Search(NamedTuple):
@@ -26,25 +30,32 @@ class Search(NamedTuple):
 
 
 def design(batch: pa.RecordBatch | pa.Table, features: tuple[str, ...]) -> np.ndarray:
-    """A matrix with a row per example: its label, 1 for the intercept, and its features."""
-    values = [batch[name].to_numpy() for name in features]
-    return np.column_stack([batch["label"].to_numpy(), np.ones(batch.num_rows), *values])
+    """A matrix with a column per example: 1 for the intercept, then its features.
+
+    The columns of wins are negated, so a positive margin always speaks against what happened.
+    """
+    values = np.array([np.ones(batch.num_rows), *(batch[name].to_numpy() for name in features)])
+    return values * (1 - 2 * batch["label"].to_numpy())
 
 
-def loss_sums(matrix: np.ndarray, weights: np.ndarray, counted: np.ndarray | float = 1.0):
+def loss_sums(matrix: np.ndarray, weights: np.ndarray, counted: np.ndarray | bool = True):
     """For each row of ``weights``: the summed log loss, gradient and Hessian, end to end.
 
-    ``counted`` has a row per model that is 1 for the examples it learns from, else 0.
+    Only the Hessian's upper triangle is kept. ``counted`` says, by model and example, whether
+    the model learns from the example.
     """
-    label, x = matrix[:, 0], matrix[:, 1:]
-    margin = weights @ x.T
-    tail = np.exp(-np.abs(margin))
-    unlikelier = tail / (1 + tail)
-    loss = (np.maximum(margin, 0) - label * margin + np.log1p(tail)) * counted
-    error = (np.where(margin > 0, 1 - unlikelier, unlikelier) - label) * counted
-    curvature = unlikelier * (1 - unlikelier) * counted
-    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), x.shape[1] ** 2)
-    return np.column_stack([loss.sum(axis=1), error @ x, curvature @ products])
+    first, second = np.triu_indices(len(matrix))
+    counted = np.broadcast_to(counted, (len(weights), matrix.shape[1]))
+    sums = np.zeros((len(weights), 1 + len(matrix) + len(first)))
+    for start in range(0, matrix.shape[1], _CHUNK):
+        x, mask = matrix[:, start : start + _CHUNK], counted[:, start : start + _CHUNK]
+        margin = weights @ x
+        odds = np.exp(np.minimum(margin, _CERTAIN_MARGIN))
+        loss = np.maximum(np.log1p(odds), margin) * mask
+        miss = odds / (1 + odds) * mask
+        curvature = (miss / (1 + odds)) @ (x[first] * x[second]).T
+        sums += np.column_stack([loss.sum(axis=1), miss @ x.T, curvature])
+    return sums
 
 
 def step(search: Search, sums: np.ndarray, c: float, used: list[bool] | None = None) -> Search:
@@ -61,7 +72,9 @@ def step(search: Search, sums: np.ndarray, c: float, used: list[bool] | None = N
 
     free = np.arange(size) if used is None else np.flatnonzero(used)
     gradient = (sums[1 : size + 1] + ridge * weights)[free]
-    hessian = (sums[size + 1 :].reshape(size, size) + np.diag(ridge))[np.ix_(free, free)]
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = sums[size + 1 :]
+    hessian = (upper + np.triu(upper, 1).T + np.diag(ridge))[np.ix_(free, free)]
     # Features differ in size by orders of magnitude, so the system is scaled before it is solved.
     scale = 1 / np.sqrt(np.diag(hessian) + np.finfo(float).eps)
     move = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale)[0]
@@ -72,7 +85,7 @@ def step(search: Search, sums: np.ndarray, c: float, used: list[bool] | None = N
 
 def solve(matrix: np.ndarray, c: float) -> Search:
     """Fit a model whose examples are all in one matrix."""
-    start = [0.0] * (matrix.shape[1] - 1)
+    start = [0.0] * len(matrix)
     search = Search(start, start)
     for _ in range(MAX_ITERATIONS):
         search = step(search, loss_sums(matrix, np.array([search.weights]))[0], c)

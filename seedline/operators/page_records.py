@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, PAGE_KEY, POWER
+from seedline.domain import EFFICIENCY, POWER
 from seedline.functions.arrays import marker_records, stride_records
 from seedline.functions.numbers import parse_as
 from seedline.functions.text import (
@@ -21,10 +21,9 @@ from seedline.functions.text import (
     without_parentheses,
 )
 from seedline.sources.html_text import BLOCK, CELL, FONT, LINK, SELECTORS, page_texts
-from seedline.sources.tables import EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES
+from seedline.sources.tables import CAPTURE, EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES
 
 NO_RECORDS = "no_records"
-CAPTURE_COLUMNS = ("page_id", *PAGE_KEY, "url", "fetched_at")
 
 # The cell texts and the links of one team on an efficiency page, in order.
 EFFICIENCY_CELLS = tuple(
@@ -96,7 +95,7 @@ def power_chunks(captures: DataFrame) -> DataFrame:
     selector = _by_layout(lambda layout: F.lit(layout.selector))
     tokens = page_texts(F.col("html"), F.array(selector))[0]
     records = marker_records(F.col("tokens"), chunks_per_record(), _starts_record)
-    return captures.withColumn("tokens", tokens).select(*CAPTURE_COLUMNS, records.alias("records"))
+    return captures.withColumn("tokens", tokens).select(*CAPTURE, records.alias("records"))
 
 
 def parse_pages(captures: DataFrame, source: str) -> DataFrame:
@@ -154,7 +153,7 @@ def _parse_efficiency(captures: DataFrame) -> DataFrame:
     # A lone space between a team's link and its seed is the one cell text that is no value.
     return texts.withColumns(
         {"cells": F.array_remove(F.col("texts")[0], " "), "links": F.col("texts")[1]}
-    ).select(*CAPTURE_COLUMNS, records.alias("records"), reason.alias("reason"))
+    ).select(*CAPTURE, records.alias("records"), reason.alias("reason"))
 
 
 def _parse_power(captures: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, POWER, TEAM_KEY
-from seedline.functions.numbers import finite, parse_as, varies
+from seedline.functions.numbers import all_known, finite, parse_as, varies
 from seedline.functions.text import without_parentheses
 from seedline.operators.games import has_result, names_in_game
+from seedline.operators.keyed import latest
 from seedline.sources.tables import PARENTHESIZED, POWER_RECORD, POWER_VALUES, PROFILE_VALUES
 
 # The one figure by which each source says how good a team is.
@@ -15,7 +16,7 @@ STRENGTH = {EFFICIENCY: "adj_em", POWER: "predictor"}
 
 def without_infinities(rows: DataFrame) -> DataFrame:
     """The rows with null in place of every NaN and infinity."""
-    return rows.withColumns({c: finite(F.col(c)) for c, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns({c: finite(c) for c, kind in rows.dtypes if kind == "double"})
 
 
 def typed_power(stored_power: DataFrame) -> DataFrame:
@@ -27,34 +28,34 @@ def typed_power(stored_power: DataFrame) -> DataFrame:
 
 def stored_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> DataFrame:
     """Profiles from the stored ratings, where the greatest ``rating_id`` is the newest."""
-    return team_profiles(stored_efficiency, typed_power(stored_power), F.col("rating_id"))
+    return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id")
 
 
 def imported_profiles(efficiency: DataFrame, power: DataFrame) -> DataFrame:
     """Profiles from imported pages, where the last record of the last page counts."""
-    return team_profiles(efficiency, power, F.struct("page_id", "record_no"))
+    return team_profiles(efficiency, power, "page_id", "record_no")
 
 
-def team_profiles(efficiency: DataFrame, power: DataFrame, recency: Column) -> DataFrame:
-    """Each team's newest row from both sources side by side, in one aggregation.
+def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> DataFrame:
+    """Each team's newest row from both sources, side by side.
 
     ``has_efficiency`` and ``has_power`` say which sources know the team. A null in the newest
     row stays null; older rows do not fill it in.
     """
-    rows = efficiency.withColumn(EFFICIENCY, recency).unionByName(
-        power.withColumnsRenamed(POWER_RECORD).withColumn(POWER, recency),
-        allowMissingColumns=True,
-    )
+
+    def newest(ratings: DataFrame, source: str) -> DataFrame:
+        rows = latest(ratings.where(all_known(*TEAM_KEY)), TEAM_KEY, *recency)
+        return without_infinities(rows).select(
+            *TEAM_KEY, *PROFILE_VALUES[source], F.lit(True).alias(source)
+        )
+
     return (
-        without_infinities(rows.where(F.col("team").isNotNull()))
-        .groupBy(*TEAM_KEY)
-        .agg(
-            *((F.count(source) > 0).alias(f"has_{source}") for source in PROFILE_VALUES),
-            *(
-                F.max_by(name, source).alias(name)
-                for source, names in PROFILE_VALUES.items()
-                for name in names
-            ),
+        newest(efficiency, EFFICIENCY)
+        .join(newest(power.withColumnsRenamed(POWER_RECORD), POWER), list(TEAM_KEY), "full")
+        .select(
+            *TEAM_KEY,
+            *(all_known(source).alias(f"has_{source}") for source in PROFILE_VALUES),
+            *(name for values in PROFILE_VALUES.values() for name in values),
         )
     )
 
@@ -69,7 +70,7 @@ def repeated_rating_keys(
             *TEAM_KEY,
             "rating_id",
             "loaded_at",
-            finite(F.col(STRENGTH[source])).alias("strength"),
+            finite(STRENGTH[source]).alias("strength"),
         )
         for source, stored in ((EFFICIENCY, stored_efficiency), (POWER, stored_power))
     )

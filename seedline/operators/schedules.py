@@ -12,7 +12,9 @@ from seedline.domain import (
     MATCHUP_KEY,
     RATING_FEATURES,
     ROLE_PREFIXES,
+    TEAM_KEY,
 )
+from seedline.functions.arrays import stride_records
 from seedline.functions.knockout import (
     advances_as_team,
     matchups_in_round,
@@ -20,20 +22,24 @@ from seedline.functions.knockout import (
     round_name,
     round_number,
 )
-from seedline.functions.numbers import varies
-from seedline.operators.features import all_known, with_ratings
+from seedline.functions.numbers import all_known, varies
 from seedline.operators.games import knockout_games
-from seedline.operators.joins import attach_sides, lookup
+from seedline.operators.joins import lookup
 from seedline.operators.keyed import latest
 from seedline.sources.tables import VENUE
 
 OK = "ok"
 
 
-def current_slots(slots: DataFrame) -> DataFrame:
-    """The latest entry for each matchup of a known round."""
+def usable_slots(slots: DataFrame) -> DataFrame:
+    """The slots that have a matchup number and a known round, whose name becomes ``round_no``."""
     numbered = slots.withColumn("round_no", round_number(F.col("round_name"))).drop("round_name")
-    return latest(numbered.dropna(subset=list(MATCHUP_KEY)), MATCHUP_KEY, "slot_id")
+    return numbered.where(all_known(*MATCHUP_KEY))
+
+
+def current_slots(slots: DataFrame) -> DataFrame:
+    """The latest usable entry for each matchup."""
+    return latest(usable_slots(slots), MATCHUP_KEY, "slot_id")
 
 
 def current_entrants(entries: DataFrame) -> DataFrame:
@@ -43,19 +49,46 @@ def current_entrants(entries: DataFrame) -> DataFrame:
     )
 
 
-def opening_matchups(schedule: DataFrame) -> DataFrame:
-    """The matchups of each bracket's first round. Names typed into later rounds are guesses."""
-    first_rounds = schedule.groupBy("bracket_id").agg(F.min("round_no").alias("round_no"))
-    return lookup(schedule, first_rounds, ["bracket_id", "round_no"], "semi")
+def opening_sides(schedule: DataFrame, brackets: DataFrame) -> DataFrame:
+    """A row for each ``side`` of each opening matchup, with that side's name as ``team``.
+
+    ``brackets`` has a row per bracket with its ``opening_round``. Names typed into later rounds
+    are guesses, and are ignored.
+    """
+    matchups = lookup(schedule, brackets, ["bracket_id"], "inner")
+    sides = F.expr("stack(2, 'team', team, 'opponent', opponent)").alias("side", "team")
+    carried = [name for name in matchups.columns if name not in ROLE_PREFIXES]
+    return matchups.where("round_no = opening_round").select(*carried, sides)
+
 
+def opening_rounds(slots: DataFrame) -> DataFrame:
+    """The first round in which each bracket has a slot."""
+    return slots.groupBy("bracket_id").agg(F.min("round_no").alias("opening_round"))
 
-def rated_matchups(matchups: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Matchups with both sides' entries and ratings, null where a name is not found."""
-    return with_ratings(attach_sides(matchups, entrants, ["bracket_id"]), profiles)
+
+def rated_sides(sides: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Sides with their entry and their ratings, null where the name is not found."""
+    return lookup(lookup(sides, entrants, ["bracket_id", "team"]), profiles, TEAM_KEY)
+
+
+def paired_sides(sides: DataFrame) -> DataFrame:
+    """Rated sides as matchups again, with ``team_*`` and ``opp_*`` values as games have them."""
+    figures = F.struct(F.col("team").alias("name"), *FEATURES)
+    return (
+        sides.groupBy("bracket_id", "matchup_no", "season")
+        .agg(*(F.max(F.when(F.col("side") == role, figures)).alias(role) for role in ROLE_PREFIXES))
+        .selectExpr(
+            "bracket_id",
+            "matchup_no",
+            "season",
+            *(f"{role}.{v} AS {prefix}{v}" for role, prefix in ROLE_PREFIXES.items() for v in FEATURES),
+            *(f"{role}.name AS {role}" for role in ROLE_PREFIXES),
+        )
+    )
 
 
 def bracket_fields(
-    openings: DataFrame,
+    sides: DataFrame,
     entry_values: Sequence[str] = ENTRY_FEATURES,
     rating_values: Sequence[str] = RATING_FEATURES,
 ) -> DataFrame:
@@ -65,33 +98,41 @@ def bracket_fields(
     with impossible numbers are counted but not collected, so a field never exceeds 64 entrants
     however many slots were entered.
     """
-
-    def entrant(role: str, prefix: str) -> Column:
-        values = (F.col(prefix + v).cast("double").alias(v) for v in (*entry_values, *rating_values))
-        return F.struct(F.col(role).alias("name"), *values)
-
-    def all_have(values: Sequence[str]) -> Column:
-        return F.bool_and(all_known([p + v for p in ROLE_PREFIXES.values() for v in values]))
-
-    in_range = F.col("matchup_no").between(1, matchups_in_round(F.col("round_no")))
-    sides = F.array(*(entrant(*side) for side in ROLE_PREFIXES.items())).alias("sides")
-    lines = F.sort_array(F.collect_list(F.when(in_range, F.struct("matchup_no", sides))))
-    field = F.flatten(lines["sides"])
-    opening_round, n_matchups = F.min("round_no"), F.count("*")
+    in_range = F.col("matchup_no").between(1, matchups_in_round(F.col("opening_round")))
+    entrant = F.struct(
+        "matchup_no",
+        F.expr("side = 'opponent' AS is_opponent"),
+        F.expr("team AS name"),
+        *(F.expr(f"double({name}) AS {name}") for name in (*entry_values, *rating_values)),
+    )
+    field = F.col("field")
+    is_full = F.size(field) == 2 * matchups_in_round(F.col("opening_round"))
     status = (
-        F.when(~F.bool_and(in_range) | (n_matchups != matchups_in_round(opening_round)), "bad_shape")
-        .when(varies("season"), "mixed_seasons")
-        .when(F.size(F.array_distinct(F.array_compact(field["name"]))) < 2 * n_matchups, "bad_names")
-        .when(~all_have(entry_values), "no_entry")
-        .when(~all_have(rating_values), "no_rating")
+        F.when(~is_full | (F.size(field) != F.col("n_sides")), "bad_shape")
+        .when(F.col("mixed_seasons"), "mixed_seasons")
+        .when(F.size(F.array_distinct(F.array_compact("field.name"))) < F.size(field), "bad_names")
+        .when(~F.col("all_entered"), "no_entry")
+        .when(~F.col("all_rated"), "no_rating")
         .otherwise(OK)
     )
-    return openings.groupBy("bracket_id").agg(
-        F.min("season").alias("season"),
-        opening_round.alias("opening_round"),
-        n_matchups.alias("n_matchups"),
-        status.alias("status"),
-        field.alias("field"),
+    return (
+        sides.groupBy("bracket_id", "opening_round")
+        .agg(
+            F.min("season").alias("season"),
+            varies("season").alias("mixed_seasons"),
+            F.count("*").alias("n_sides"),
+            F.bool_and(all_known(*entry_values)).alias("all_entered"),
+            F.bool_and(all_known(*rating_values)).alias("all_rated"),
+            F.sort_array(F.collect_list(F.when(in_range, entrant))).alias("field"),
+        )
+        .select(
+            "bracket_id",
+            "season",
+            "opening_round",
+            F.expr("n_sides div 2 AS n_matchups"),
+            status.alias("status"),
+            "field",
+        )
     )
 
 
@@ -114,19 +155,16 @@ def skipped(fields: DataFrame) -> DataFrame:
     return fields.where(F.col("status") != OK).drop("field")
 
 
-def rating_gaps(openings: DataFrame) -> DataFrame:
-    """Each side of a rated matchup that cannot be scored, with the values that it lacks."""
-
-    def side(role: str, prefix: str) -> Column:
-        missing = F.array(*(F.when(F.col(prefix + name).isNull(), name) for name in FEATURES))
-        return F.struct(
-            F.lit(role).alias("side"),
-            F.col(role).alias("name"),
-            F.array_compact(missing).alias("missing"),
-        )
-
-    sides = F.array(*(side(*role) for role in ROLE_PREFIXES.items()))
-    return openings.select("bracket_id", "matchup_no", F.inline(sides)).where(F.size("missing") > 0)
+def rating_gaps(sides: DataFrame) -> DataFrame:
+    """The rated sides that cannot be scored, each with the values that it lacks."""
+    missing = F.array(*(F.expr(f"IF({name} IS NULL, '{name}', NULL)") for name in FEATURES))
+    return sides.where(~all_known(*FEATURES)).select(
+        "bracket_id",
+        "matchup_no",
+        "side",
+        F.col("team").alias("name"),
+        F.array_compact(missing).alias("missing"),
+    )
 
 
 def meeting(round_no: Column, team: Column, opponent: Column) -> Column:
@@ -142,7 +180,7 @@ def real_results(games: DataFrame) -> DataFrame:
     """The ``winner`` of each ``meeting`` that has been played in a bracket."""
     return (
         knockout_games(games)
-        .dropna(subset=["bracket_id", "team", "opponent"])
+        .where(all_known("bracket_id", "team", "opponent"))
         .groupBy("bracket_id", _own_meeting().alias("meeting"))
         .agg(F.min_by("winner", "side_id").alias("winner"))
     )
@@ -161,11 +199,19 @@ def advance_winners(decided: DataFrame) -> DataFrame:
     )
 
 
-def second_round(openings: DataFrame, schedule: DataFrame, results: DataFrame) -> DataFrame:
+def second_round(sides: DataFrame, schedule: DataFrame, results: DataFrame) -> DataFrame:
     """The second round of each well-formed bracket, with venues. Unplayed sides are null."""
-    sound = playable(bracket_fields(openings, entry_values=(), rating_values=()))
-    first_round = lookup(openings, sound, ["bracket_id"], "semi").where(
-        F.col("round_no") < FINAL_ROUND
+    sound = playable(bracket_fields(sides, entry_values=(), rating_values=()))
+    first_round = (
+        sound.where(F.col("opening_round") < FINAL_ROUND)
+        .withColumn("pair", F.explode(stride_records(F.col("field"), 2)))
+        .selectExpr(
+            "bracket_id",
+            "opening_round AS round_no",
+            "pair[0].matchup_no AS matchup_no",
+            "pair[0].name AS team",
+            "pair[1].name AS opponent",
+        )
     )
     decided = first_round.withColumn("meeting", _own_meeting()).join(
         results, ["bracket_id", "meeting"], "left"

@@ -7,7 +7,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_SEED, FEATURES
+from seedline.domain import DEFAULT_SEED, FEATURES, LEARNED_MODEL
 from seedline.functions.draws import uniform
 from seedline.operators.evaluation import accuracy, classification_report
 from seedline.operators.fitting import Fit, fit_models, label_counts
@@ -17,7 +17,6 @@ from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
 from seedline.sources.tables import columns
 
-LEARNED_MODEL = "learned"
 TRAIN_SHARE = 0.75
 N_FOLDS = 3
 # Ten values of C, evenly spaced in the logarithm from 0.0001 to 10000.

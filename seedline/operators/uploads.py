@@ -15,7 +15,7 @@ from seedline.functions.draws import lottery_number
 from seedline.functions.knockout import round_number
 from seedline.functions.numbers import parse_as
 from seedline.operators.games import winner_name
-from seedline.operators.keyed import earliest, latest
+from seedline.operators.keyed import earliest_with_totals, latest
 from seedline.sources.csv_text import csv_records
 from seedline.sources.tables import GAME_VALUES, VENUE, columns
 
@@ -119,13 +119,13 @@ def game_records(uploads: DataFrame) -> DataFrame:
 def drawn_games(records: DataFrame, seed: int) -> DataFrame:
     """One record of each game, drawn at random so that neither side's view prevails."""
     draw = lottery_number("uploaded side", seed, "upload_id", "record_no")
-    games = earliest(accepted(records), GAME_KEY, draw, F.count("*").alias("n_rows"))
-    return games.select(*GAME_KEY, "n_rows", *GAME_VALUES, "upload_id")
+    rows = accepted(records).select(*GAME_KEY, *GAME_VALUES, "upload_id", "record_no")
+    return earliest_with_totals(rows, GAME_KEY, draw, n_rows=F.count("*"))
 
 
 def game_updates(records: DataFrame) -> DataFrame:
     """The last word on each game: its last record in the newest file that has one."""
-    games = latest(accepted(records), GAME_KEY, F.struct("upload_id", "record_no"))
+    games = latest(accepted(records), GAME_KEY, "upload_id", "record_no")
     return games.select(*GAME_KEY, *GAME_VALUES, "upload_id")
 
 
@@ -181,7 +181,7 @@ def name_records(uploads: DataFrame) -> DataFrame:
 
 def name_entries(records: DataFrame) -> DataFrame:
     """One target per alias: its last record in the newest file that has one."""
-    entries = latest(accepted(records), ALIAS_KEY, F.struct("upload_id", "record_no"))
+    entries = latest(accepted(records), ALIAS_KEY, "upload_id", "record_no")
     return entries.select(*ALIAS_KEY, "canonical_name")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_MODEL, ENTRY_FEATURES, MATCHUP_KEY
+from seedline.domain import DEFAULT_MODEL, MATCHUP_KEY
 from seedline.operators import forecasts, odds, schedules
 from seedline.operators.ranking import numbered
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.scratch import cached, materialize
@@ -21,13 +22,13 @@ def bracket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entrant_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each entrant that cannot be scored, and list the values that it lacks."""
-    return schedules.rating_gaps(LeagueData(spark, data_dir).rated_openings)
+    return schedules.rating_gaps(LeagueData(spark, data_dir).rated_sides)
 
 
 def advance_actual_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each bracket's second round, with venues, from the real results of its first."""
     data = LeagueData(spark, data_dir)
-    return schedules.second_round(data.openings, data.schedule, schedules.real_results(data.games))
+    return schedules.second_round(data.sides, data.schedule, schedules.real_results(data.games))
 
 
 def opening_round_picks(
@@ -35,10 +36,10 @@ def opening_round_picks(
 ) -> DataFrame:
     """Pick every opening matchup that can be scored, even in broken brackets; report the rest."""
     data = LeagueData(spark, data_dir)
-    with cached(data.rated_openings) as openings:
-        Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(openings))
+    with cached(data.rated_sides) as sides:
+        Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(sides))
         details = "season team opponent team_seed opp_seed p winner confidence".split()
-        picks = forecasts.pick_matchups(openings, [data.model(model)])
+        picks = forecasts.pick_matchups(sides, [data.model(model)])
         picks = picks.select("bracket_id", "matchup_no", *details)
         lines = numbered(picks, ["bracket_id"], ["matchup_no"], "line_no")
     return lines.select("bracket_id", "matchup_no", "line_no", *details)
@@ -47,7 +48,7 @@ def opening_round_picks(
 def pick_explanations(spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL) -> DataFrame:
     """Break each opening pick down into what every feature contributes to it."""
     data = LeagueData(spark, data_dir)
-    return forecasts.explain_picks(forecasts.pick_matchups(data.rated_openings, [data.model(model)]))
+    return forecasts.explain_picks(forecasts.pick_matchups(data.rated_sides, [data.model(model)]))
 
 
 def top_upset_picks(
@@ -55,7 +56,7 @@ def top_upset_picks(
 ) -> DataFrame:
     """List each season's likeliest opening-round upsets across all leagues."""
     data = LeagueData(spark, data_dir)
-    picks = forecasts.pick_matchups(data.rated_openings, [data.model(model)])
+    picks = forecasts.pick_matchups(data.rated_sides, [data.model(model)])
     return forecasts.likeliest_upsets(picks, per_season).select(
         *"season pick_no bracket_id matchup_no underdog favourite seed_gap upset_chance".split()
     )
@@ -81,18 +82,14 @@ def uploaded_bracket_forecast(
     opponent file, even where the two disagree.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    as_opponent = {name: f"{name}_as_opponent" for name in ENTRY_FEATURES}
-    entrants = steps.import_entrants(warehouse, data).withColumnsRenamed(
-        {f"team_{name}": name for name in ENTRY_FEATURES}
-        | {f"opp_{name}": renamed for name, renamed in as_opponent.items()}
-    )
-    openings = schedules.opening_matchups(steps.import_matchups(warehouse, data))
-    fields = schedules.bracket_fields(
-        schedules.rated_matchups(openings, entrants, data.profiles),
-        entry_values=(*as_opponent, *as_opponent.values()),
+    matchups, entrants = together(
+        spark,
+        lambda: steps.import_matchups(warehouse, data),
+        lambda: steps.import_entrants(warehouse, data),
     )
+    fields = steps.uploaded_fields(matchups, entrants, data.profiles)
     with steps.checked_brackets(warehouse, fields):
-        picks = forecasts.resolve_brackets(fields, [data.model(model)], opponent_values=as_opponent)
+        picks = forecasts.resolve_brackets(fields, [data.model(model)])
         return steps.write_forecast(warehouse, picks.select(*_PICK_COLUMNS))
 
 

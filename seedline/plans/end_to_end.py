@@ -1,5 +1,8 @@
 """Jobs that run several stages from one entry point."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,13 @@ from seedline.operators.aliases import merge_name_maps
 from seedline.operators.keyed import upsert
 from seedline.operators.mismatches import import_coverage
 from seedline.operators.profiles import imported_profiles
+from seedline.operators.training import Training
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import spread
-from seedline.sources.tables import ALIASES, GAMES, RATINGS, TRAINING_GAMES
+from seedline.sources.scratch import cached
+from seedline.sources.tables import ALIASES, ENTRANTS, GAMES, RATINGS, TRAINING_GAMES
 from seedline.sources.warehouse import Warehouse
 
 
@@ -42,19 +48,52 @@ def full_import_run(
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     sources = [source for source, on in ((EFFICIENCY, efficiency), (POWER, power)) if on]
-    if sources:
+
+    def rating_stages() -> None:
         data.dictionary = _import_name_maps(warehouse, data)
-    for source in sources:
-        steps.import_ratings(warehouse, data, source, seasons_through(last_season))
-    ratings = [warehouse.read(RATINGS[source]) for source in SOURCES]
+        _import_ratings(warehouse, data, sources, last_season)
 
+    stages = [rating_stages] if sources else []
+    if aggregate:
+        stages += [partial(step, warehouse, data) for step in (_import_games, steps.import_entrants)]
+    together(spark, *stages)
+
+    ratings = [warehouse.read(RATINGS[source]) for source in SOURCES]
     if aggregate:
-        steps.import_entrants(warehouse, data)
-        data.games, data.profiles = _import_games(warehouse, data), imported_profiles(*ratings)
+        data.games, data.profiles = warehouse.read(GAMES), imported_profiles(*ratings)
         steps.audit_coverage(warehouse, warehouse.replace(TRAINING_GAMES, data.training_games))
     return import_coverage(*ratings, warehouse.read(TRAINING_GAMES))
 
 
+def import_and_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_season: int = LAST_SEASON,
+    seed: int = DEFAULT_SEED,
+    run_import: bool = True,
+) -> DataFrame:
+    """Train on the imported tables, and forecast the uploaded brackets of the target season.
+
+    This needs nothing but pages and uploaded files. With the import switched off, it works from
+    the tables that :func:`full_import_run` left in ``output_dir``.
+    """
+    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    if run_import:
+        full_import_run(spark, data_dir, warehouse.root, last_season=target_season)
+    data.training_games = warehouse.read(TRAINING_GAMES)
+    trained, matchups = together(
+        spark,
+        lambda: steps.train_and_save(warehouse, data.labelled_games, target_season, seed),
+        lambda: steps.import_matchups(warehouse, data),
+    )
+    profiles = imported_profiles(*(warehouse.read(RATINGS[source]) for source in SOURCES))
+    fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles)
+    with steps.checked_brackets(warehouse, fields.where(F.col("season") == target_season)) as due:
+        return steps.write_forecast(warehouse, steps.forecast(due, trained.models))
+
+
 def train_and_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +105,9 @@ def train_and_forecast(
     """Train on earlier seasons, report on the model, and forecast the target season's brackets."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     data.brackets = data.brackets.where(F.col("season") == target_season)
-    trained = steps.train_and_save(warehouse, data.labelled_games, target_season, seed)
-    with steps.checked_brackets(warehouse, data.validated_brackets) as fields:
-        return steps.write_forecast(warehouse, steps.forecast(fields, trained.models))
+    with cached(data.validated_brackets):
+        _, picks = _train_and_resolve(warehouse, data, target_season, seed)
+    return picks
 
 
 def pages_to_champions(
@@ -81,16 +120,12 @@ def pages_to_champions(
 ) -> DataFrame:
     """Go from raw pages and game reports to a trained model and the target season's champions."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    seasons = seasons_through(target_season)
-    ratings = [steps.import_ratings(warehouse, data, source, seasons) for source in SOURCES]
-    data.profiles = imported_profiles(*ratings)
+    data.profiles = imported_profiles(*_import_ratings(warehouse, data, SOURCES, target_season))
     data.brackets = data.brackets.where(F.col("season") == target_season)
     data.training_games = warehouse.replace(TRAINING_GAMES, data.training_games)
     steps.audit_coverage(warehouse, data.training_games)
-    trained = steps.train_and_save(warehouse, data.labelled_games, target_season, seed)
-
-    with steps.checked_brackets(warehouse, data.validated_brackets) as fields:
-        picks = steps.write_forecast(warehouse, steps.forecast(fields, trained.models))
+    with cached(data.validated_brackets) as fields:
+        trained, picks = _train_and_resolve(warehouse, data, target_season, seed)
         finals = picks.where(F.col("round_no") == FINAL_ROUND)
         champions = fields.join(finals, "bracket_id", "left").select(
             "bracket_id",
@@ -103,6 +138,26 @@ def pages_to_champions(
         return warehouse.save("champions", champions)
 
 
+def _train_and_resolve(
+    warehouse: Warehouse, data: LeagueData, target_season: int, seed: int
+) -> tuple[Training, DataFrame]:
+    fields = data.validated_brackets
+    trained, _ = together(
+        warehouse.spark,
+        lambda: steps.train_and_save(warehouse, data.labelled_games, target_season, seed),
+        lambda: steps.report_skipped(warehouse, fields),
+    )
+    return trained, steps.write_forecast(warehouse, steps.forecast(fields, trained.models))
+
+
+def _import_ratings(
+    warehouse: Warehouse, data: LeagueData, sources: Sequence[str], last_season: int
+) -> list[DataFrame]:
+    seasons = seasons_through(last_season)
+    imports = (partial(steps.import_ratings, warehouse, data, source, seasons) for source in sources)
+    return together(warehouse.spark, *imports)
+
+
 def _import_name_maps(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     with steps.checked_records(warehouse, "name", uploads.name_records(data.csv_uploads)) as records:
         merged = merge_name_maps(data.dictionary, uploads.name_entries(records))

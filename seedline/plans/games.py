@@ -10,7 +10,7 @@ from seedline.sources.tables import GAME_VALUES
 
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse mirror rows and repeats into one fixed row per game."""
-    return LeagueData(spark, data_dir).games.select(
+    return games.counted_games(LeagueData(spark, data_dir).game_sides).select(
         "side_id", *GAME_KEY, "bracket_id", "round_name", *GAME_VALUES, "n_rows", "n_reports"
     )
 

@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedline.domain import LEARNED_MODEL
 from seedline.operators import aliases, features, games, profiles, schedules, scoring
-from seedline.operators.joins import lookup
 from seedline.sources import tables
 from seedline.sources.inputs import read_input
 
@@ -76,21 +76,21 @@ class LeagueData:
         return schedules.current_slots(self.bracket_slots)
 
     @cached_property
-    def openings(self) -> DataFrame:
-        """The opening matchups with their bracket's league and season."""
-        matchups = schedules.opening_matchups(self.schedule)
-        return lookup(matchups, self.brackets, ["bracket_id"], "inner")
+    def sides(self) -> DataFrame:
+        """Both sides of the opening matchups, with their bracket's league and season."""
+        first_rounds = schedules.opening_rounds(schedules.usable_slots(self.bracket_slots))
+        return schedules.opening_sides(self.schedule, first_rounds.join(self.brackets, "bracket_id"))
 
     @cached_property
-    def rated_openings(self) -> DataFrame:
-        """The opening matchups with both sides' entries and ratings."""
+    def rated_sides(self) -> DataFrame:
+        """Those sides with their entries and ratings."""
         entrants = schedules.current_entrants(self.bracket_entrants)
-        return schedules.rated_matchups(self.openings, entrants, self.profiles)
+        return schedules.rated_sides(self.sides, entrants, self.profiles)
 
     @cached_property
     def fields(self) -> DataFrame:
         """The status and entrants of each bracket that has slots."""
-        return schedules.bracket_fields(self.rated_openings)
+        return schedules.bracket_fields(self.rated_sides)
 
     @cached_property
     def validated_brackets(self) -> DataFrame:
@@ -101,6 +101,9 @@ class LeagueData:
         """All stored models."""
         return scoring.load_models(self.scoring_models)
 
-    def model(self, name: str) -> scoring.WinModel:
-        """The stored model of that name."""
-        return scoring.load_model(self.scoring_models, name)
+    def model(self, name_or_path: str) -> scoring.WinModel:
+        """A stored model by its name, or one that training saved by the path of its table."""
+        if "/" not in name_or_path:
+            return scoring.load_model(self.scoring_models, name_or_path)
+        saved = self.spark.read.schema(tables.WIN_MODEL.ddl).parquet(name_or_path)
+        return scoring.load_model(saved, LEARNED_MODEL)

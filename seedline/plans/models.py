@@ -66,7 +66,7 @@ def win_model_training(
     """Train the cross-validated win model, save it for later runs, and rank its coefficients."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     trained = steps.train_and_save(warehouse, data.labelled_games, target_season, seed)
-    return steps.ranked_coefficients(warehouse, trained).drop("n_set_aside")
+    return steps.ranked_coefficients(spark, trained).drop("n_set_aside")
 
 
 def win_model_evaluation(
@@ -122,8 +122,8 @@ def middle_seed_upset_model(
     """Learn from games between middle seeds alone, and suggest the target season's upsets."""
     data, middling = LeagueData(spark, data_dir), experiments.is_middling()
     models, n_train = experiments.fit_on_all(data.examples(target_season).where(middling))
-    matchups = data.rated_openings.where(middling & (F.col("season") == target_season))
-    return forecasts.upsets(forecasts.pick_matchups(matchups, models)).select(
+    sides = data.rated_sides.where(F.col("season") == target_season)
+    return forecasts.upsets(forecasts.pick_matchups(sides, models).where(middling)).select(
         "bracket_id",
         "matchup_no",
         "underdog",

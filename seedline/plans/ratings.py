@@ -80,7 +80,7 @@ def power_ratings_upsert(
     seasons = seasons_through(last_season)
     with steps.checked_pages(warehouse, data.rating_pages, POWER, seasons) as pages:
         rows = steps.rating_rows(pages, data.dictionary, POWER).where(named)
-        updates = latest(rows, TEAM_KEY, F.struct("page_id", "record_no"))
+        updates = latest(rows, TEAM_KEY, "page_id", "record_no")
         touched = target.where(F.col("season").isin(partition_values(pages, "season")))
         merged = upsert(
             touched.withColumns(before_merge), updates.select(*TEAM_KEY, *POWER_VALUES), TEAM_KEY

@@ -1,19 +1,35 @@
 """Importing both rating sources season by season, so that a stopped run can be resumed."""
 
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, LAST_SEASON, SOURCES, seasons_through
+from seedline.operators.page_records import rejected_pages
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached
-from seedline.sources.tables import FINISHED_SEASONS, RATINGS
+from seedline.sources.tables import FINISHED_SEASONS, QUARANTINED_PAGES, RATINGS
 from seedline.sources.warehouse import Warehouse
 
 
+def resumable_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
+    """Import the seasons that no earlier run on this output folder has finished."""
+    warehouse = Warehouse(spark, output_dir)
+    import_seasons(warehouse, LeagueData(spark, data_dir), last_season)
+    return import_progress(warehouse)
+
+
 def import_restart(
     spark: SparkSession,
     data_dir: str,
@@ -27,51 +43,51 @@ def import_restart(
     Reports what each season holds afterwards and which run finished it.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    import_seasons(warehouse, data, last_season, stop_after=(stop_season, EFFICIENCY))
+    import_seasons(warehouse, data, last_season, stop_season)
     import_seasons(warehouse, data, last_season)
     return import_progress(warehouse)
 
 
 def import_seasons(
-    warehouse: Warehouse,
-    data: LeagueData,
-    last_season: int,
-    stop_after: tuple[int, str] | None = None,
+    warehouse: Warehouse, data: LeagueData, last_season: int, stop_season: int | None = None
 ) -> None:
     """Add the unfinished seasons to both rating tables, oldest first.
 
     A season is recorded as finished only after both sources are written. One that is not is
-    written again in full, over whatever a stopped run left of it. ``stop_after`` ends the run
-    once that season's rows of that source are written.
+    written again in full, over whatever a stopped run left of it. ``stop_season`` ends the run
+    between that season's two sources.
 
     The archive is read and parsed in one pass per run, rather than once per season.
     """
-    ledger = warehouse.read_or_empty(FINISHED_SEASONS)
-    finished = dict(ledger.select("season", "run_no").collect())
+    spark = warehouse.spark
+    finished = dict(warehouse.read_or_empty(FINISHED_SEASONS).select("season", "run_no").collect())
     run_no = max(finished.values(), default=0) + 1
-    through = min(last_season, stop_after[0]) if stop_after else last_season
+    through = min(last_season, stop_season or last_season)
     seasons = [season for season in seasons_through(through) if season not in finished]
     if not seasons:
         return
     with ExitStack() as caches:
-        rows, page_counts = {}, {}
-        for source in SOURCES:
-            pages = steps.current_pages(data.rating_pages, source, seasons)
-            caches.enter_context(cached(pages))
-            counts = pages.groupBy("season").agg(F.count("*"), F.count("reason")).collect()
-            page_counts |= {(source, season): rest for season, *rest in counts}
-            rows[source] = steps.rating_rows(pages, data.dictionary, source)
-            caches.enter_context(cached(rows[source]))
+        pages = {
+            source: caches.enter_context(cached(steps.current_pages(data.rating_pages, source, seasons)))
+            for source in SOURCES
+        }
+        page_counts = _quarantine(warehouse, *pages.values())
+        rows = {
+            source: caches.enter_context(cached(_by_season(pages[source], data.dictionary, source)))
+            for source in SOURCES
+        }
+
+        def write(source: str, season: int) -> None:
+            of_season = rows[source].where(F.col("season") == season)
+            warehouse.put_partition(RATINGS[source], of_season, season=season)
+
         for season in seasons:
-            for source in SOURCES:
-                of_season = rows[source].where(F.col("season") == season)
-                warehouse.put_partition(RATINGS[source], of_season, season=season)
-                if (season, source) == stop_after:
-                    return
+            if season == stop_season:
+                write(EFFICIENCY, season)
+                return
+            together(spark, *(partial(write, source, season) for source in SOURCES))
             entries = [(s, season, *page_counts.get((s, season), (0, 0)), run_no) for s in SOURCES]
-            warehouse.append(
-                FINISHED_SEASONS, small_table(warehouse.spark, entries, FINISHED_SEASONS.columns)
-            )
+            warehouse.append(FINISHED_SEASONS, small_table(spark, entries, FINISHED_SEASONS.columns))
 
 
 def import_progress(warehouse: Warehouse) -> DataFrame:
@@ -94,3 +110,16 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
         .fillna(0, ["n_rows", "n_teams"])
         .select("source", "season", "n_pages", "n_rejected", "n_rows", "n_teams", "run_no")
     )
+
+
+def _quarantine(warehouse: Warehouse, efficiency: DataFrame, power: DataFrame) -> dict:
+    """Write the rejected pages. Returns how many pages each source and season has, and rejects."""
+    pages = efficiency.drop("records").union(power.drop("records"))
+    counts = pages.groupBy("source", "season").agg(F.count("*"), F.count("reason")).collect()
+    warehouse.replace_partitions(QUARANTINED_PAGES, rejected_pages(pages))
+    return {(source, season): numbers for source, season, *numbers in counts}
+
+
+def _by_season(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
+    """Rows in season order, so that writing one season skips the cached blocks of the others."""
+    return steps.rating_rows(pages, dictionary, source).orderBy("season", "page_id")

@@ -4,22 +4,23 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import MATCHUP_KEY, ROLE_PREFIXES
+from seedline.domain import ENTRY_FEATURES, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
 from seedline.operators.aliases import canonicalize
 from seedline.operators.captures import current_captures
-from seedline.operators.forecasts import describe_picks, resolve_brackets
+from seedline.operators.forecasts import AS_OPPONENT, describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
 from seedline.operators.mismatches import unmatched_games
 from seedline.operators.page_records import parse_pages, rejected_pages, typed_ratings
 from seedline.operators.scoring import WinModel, coefficients, models_table
 from seedline.operators.training import Training, train_win_model
+from seedline.parallel import together
 from seedline.plans.league_data import LeagueData
 from seedline.sources.scratch import cached
-from seedline.sources.tables import RATINGS, WIN_MODEL
+from seedline.sources.tables import ENTRANTS, RATINGS, WIN_MODEL
 from seedline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,7 @@ def import_ratings(
 def import_entrants(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the entrants table from the uploaded team and opponent files."""
     with checked_records(warehouse, "entrant", uploads.entrant_records(data.csv_uploads)) as records:
-        return warehouse.save("entrants", uploads.entrants(records))
+        return warehouse.replace(ENTRANTS, uploads.entrants(records))
 
 
 def import_matchups(warehouse: Warehouse, data: LeagueData) -> DataFrame:
@@ -105,28 +106,45 @@ def train_and_save(
     log.info("%d examples; %d incomplete games set aside", training.n_examples, training.n_set_aside)
     if not training.models:
         log.warning("too few examples before season %d to train a model", target_season)
-    warehouse.replace(WIN_MODEL, models_table(spark, training.models))
-    warehouse.save("coefficients", ranked_coefficients(warehouse, training))
-    warehouse.save("holdout_report", training.holdout_report)
+    together(
+        spark,
+        lambda: warehouse.replace(WIN_MODEL, models_table(spark, training.models)),
+        lambda: warehouse.save("coefficients", ranked_coefficients(spark, training)),
+        lambda: warehouse.save("holdout_report", training.holdout_report),
+    )
     return training
 
 
-def ranked_coefficients(warehouse: Warehouse, training: Training) -> DataFrame:
+def ranked_coefficients(spark: SparkSession, training: Training) -> DataFrame:
     """The trained model's terms, each beside the facts of the run that made it."""
     counts = ("n_train", "n_examples", "n_set_aside")
     facts = {"chosen_c": F.lit(training.chosen_c).cast("double")}
     facts |= {name: F.lit(getattr(training, name)).cast("bigint") for name in counts}
-    return coefficients(warehouse.spark, training.models).drop("model_name").withColumns(facts)
+    return coefficients(spark, training.models).drop("model_name").withColumns(facts)
 
 
 @contextmanager
 def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> Iterator[DataFrame]:
     """Validate brackets once, for the block and for the report of those that are skipped."""
     with cached(fields):
-        warehouse.save("skipped_brackets", schedules.skipped(fields))
+        report_skipped(warehouse, fields)
         yield fields
 
 
+def report_skipped(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
+    """Write the brackets that cannot be forecast, each with its status."""
+    return warehouse.save("skipped_brackets", schedules.skipped(fields))
+
+
+def uploaded_fields(matchups: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The fields of uploaded brackets, whose entrants have a seed and an RPI from each file."""
+    own = {f"team_{name}": name for name in ENTRY_FEATURES}
+    other = {f"opp_{name}": name + AS_OPPONENT for name in ENTRY_FEATURES}
+    sides = schedules.opening_sides(matchups, schedules.opening_rounds(matchups))
+    rated = schedules.rated_sides(sides, entrants.withColumnsRenamed(own | other), profiles)
+    return schedules.bracket_fields(rated, entry_values=[*own.values(), *other.values()])
+
+
 def forecast(fields: DataFrame, models: Sequence[WinModel]) -> DataFrame:
     """Every matchup of the playable brackets with its pick, in words too."""
     return describe_picks(resolve_brackets(fields, models)).select(*FORECAST_COLUMNS)

@@ -6,8 +6,11 @@ at a time. Everything done with the texts afterwards is a Spark expression.
 
 import re
 import sys
+from collections.abc import Sequence
 from html import unescape
 from html.entities import html5
+from itertools import accumulate, compress
+from operator import getitem
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,18 +30,22 @@ SELECTORS = (CELL, LINK, BLOCK, FONT)
 # The class of the div that holds the list on a power page.
 CONTAINER_CLASS = "power-page"
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+_SCRIPT = "|".join(
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}>.*?(?:</{name}\s*>|\Z)" for name in ("script", "style")
+)
 _MARKUP = re.compile(
-    rf"(<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</\2\s*>|\Z)"
-    rf"|/?[a-z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))",
+    rf"(<(?:/[a-z][^>]*+>?|{_SCRIPT}|[a-z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _ENTITY = re.compile(r"&(?:#[0-9]{1,12};|#[xX][0-9a-fA-F]{1,12};|(\w+;))")
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CHILDLESS = frozenset(
+    "area base br col embed hr img input link meta param script source style track wbr".split()
+)
 # The open elements that a start tag ends when their own end tags were left out.
-_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_IMPLIED_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 
 def page_texts(html: Column, selectors: Column, container_class: str = CONTAINER_CLASS) -> Column:
@@ -46,85 +53,75 @@ def page_texts(html: Column, selectors: Column, container_class: str = CONTAINER
 
     @F.arrow_udf("array<array<string>>")
     def extract(pages: pa.Array, wanted: pa.Array) -> pa.Array:
-        found = (select_texts(page.as_py() or "", container_class) for page in pages)
-        chosen = [[texts[s] for s in names] for texts, names in zip(found, wanted.to_pylist())]
-        return pa.array(chosen, pa.list_(pa.list_(pa.string())))
+        top = _Place(container_class)
+        texts = [_select(page.as_py() or "", names.as_py(), top) for page, names in zip(pages, wanted)]
+        return pa.array(texts, pa.list_(pa.list_(pa.string())))
 
     return extract(html, selectors)
 
 
-def select_texts(html: str, container_class: str = CONTAINER_CLASS) -> dict[str, list[str]]:
-    """The texts of one page by selector. A text is a non-empty run between tags or comments."""
-    found = {selector: [] for selector in SELECTORS}
-    tags = {}
-    current = _Element("", None, False)
+def _select(html: str, selectors: Sequence[str], top: "_Place") -> list[list[str]]:
+    """A text is a non-empty run of characters between tags, comments or scripts."""
     pieces = _MARKUP.split(html)
-    for markup, script, text in zip(pieces[1::4], pieces[3::4], pieces[4::4]):
-        if script is None:
-            if markup not in tags:
-                tags[markup] = _read_tag(markup, container_class)
-            ended, started, is_container = tags[markup]
-            if ended:
-                current = current.after_ending(ended)
-            if started:
-                current = _Element(started, current, is_container)
-        elif script and current.in_block:
-            found[BLOCK].append(script)
-        if text:
-            if ";" in text:
-                text = _ENTITY.sub(_decode, text)
-            if current.selector:
-                found[current.selector].append(text)
-            if current.in_block:
-                found[BLOCK].append(text)
-    return found
-
-
-class _Element:
-    """An open element, and what its place in the page means for the texts inside it."""
-
-    __slots__ = ("name", "parent", "in_container", "in_block", "selector", "n_pres")
-
-    def __init__(self, name: str, parent: "_Element | None", is_container: bool):
-        self.name, self.parent, self.selector, self.n_pres = name, parent, None, 0
-        self.in_container = is_container or (parent and parent.in_container)
-        self.in_block = parent and parent.in_block
-        if name == "td":
-            self.selector = CELL
-        elif name == "font" and self.in_container:
-            self.selector = FONT
-        elif name == "a" and parent.name == "td":
-            self.selector = LINK
-        elif name == "pre" and self.in_container:
-            parent.n_pres += 1
-            self.in_block = self.in_block or parent.n_pres == 2
-
-    def after_ending(self, names: tuple[str, ...]) -> "_Element":
-        """The element left open when the nearest of each name ends. Tables shield their outside."""
-        element = remaining = self
-        while element.parent:
-            if element.name in names:
-                remaining = element.parent
-            if element.name == names[-1] or element.name == "table":
-                break
-            element = element.parent
-        return remaining
-
-
-def _read_tag(markup: str, container_class: str) -> tuple[tuple[str, ...], str | None, bool]:
-    """Which elements a piece of markup ends, which it starts, and whether that is the container."""
-    tag = _TAG.match(markup)
-    if not tag:
-        return (), None, False
-    name = tag[2].lower()
-    if tag[1]:
-        return (name,), None, False
-    attributes = _ATTRIBUTE.findall(markup, tag.end())
-    closes_itself = markup.endswith("/>") and not (attributes and attributes[-1][3].endswith("/"))
-    if name in _VOID or closes_itself:
-        return _ENDS.get(name, ()), None, False
-    classes = ["".join(values) for key, *values in attributes if key.lower() == "class"]
-    return _ENDS.get(name, ()), name, name == "div" and classes[:1] == [container_class]
+    runs = pieces[::2]
+    places = list(compress(accumulate(pieces[1::2], getitem, initial=top), runs))
+    texts = [_ENTITY.sub(_decode, run) if ";" in run else run for run in runs if run]
+    return [
+        [text for text, place in zip(texts, places) if selector in place.selectors]
+        for selector in selectors
+    ]
+
+
+class _Place(dict):
+    """A chain of open elements. It maps a piece of markup to the place after that markup.
+
+    A page repeats the same few moves for every team, so each is worked out only once.
+    """
+
+    __slots__ = ("container_class", "name", "parent", "in_container", "selectors", "n_pres")
+
+    def __init__(self, container_class, name="", parent=None, in_container=False, selectors=()):
+        self.container_class, self.name, self.parent = container_class, name, parent
+        self.in_container, self.selectors, self.n_pres = in_container, selectors, 0
+
+    def __missing__(self, markup: str) -> "_Place":
+        tag, after = _TAG.match(markup), self
+        if tag and tag[1]:
+            after = self._end(tag[2].lower())
+        elif tag:
+            name = tag[2].lower()
+            for unclosed in _IMPLIED_ENDS.get(name, ()):
+                after = after._end(unclosed)
+            if name not in _CHILDLESS:
+                after = after._start(name, markup[tag.end() :])
+        self[markup] = after
+        return after
+
+    def _end(self, name: str) -> "_Place":
+        """An end tag reaches the nearest open element of its name, but not out of a table."""
+        place = self
+        while place.name not in (name, "table", ""):
+            place = place.parent
+        return place.parent if place.name == name else self
+
+    def _start(self, name: str, rest_of_tag: str) -> "_Place":
+        attributes = _ATTRIBUTE.findall(rest_of_tag)
+        if rest_of_tag.endswith("/>") and not (attributes and attributes[-1][-1].endswith("/")):
+            return self
+        classes = ["".join(value) for key, *value in attributes if key.lower() == "class"]
+        contained = self.in_container or (name == "div" and classes[:1] == [self.container_class])
+        matches = {
+            CELL: name == "td",
+            LINK: name == "a" and self.name == "td",
+            BLOCK: BLOCK in self.selectors or (name == "pre" and contained and self.n_pres == 1),
+            FONT: name == "font" and contained,
+        }
+        parent = self
+        if name == "pre":
+            parent = _Place(self.container_class, self.name, self.parent, contained, self.selectors)
+            parent.n_pres = self.n_pres + 1
+        selectors = tuple(compress(matches, matches.values()))
+        return _Place(self.container_class, name, parent, contained, selectors)
 
 
 def _decode(entity: re.Match) -> str:

@@ -1,4 +1,4 @@
-"""Reading input tables, and making DataFrames of a few values that a job has computed."""
+"""Input tables, and DataFrames of a few values that a job has computed."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -14,6 +14,11 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def write_input(rows: DataFrame, data_dir: str, table: Table) -> None:
+    """Create an input table. One that exists already is never written over."""
+    table.conform(rows).write.mode("error").parquet(f"{data_dir}/{table.name}.parquet")
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

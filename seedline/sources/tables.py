@@ -136,6 +136,8 @@ RATINGS = {
     EFFICIENCY: Table("efficiency_ratings", _PAGE_RECORD | EFFICIENCY_VALUES, ("season",)),
     POWER: Table("power_ratings", _PAGE_RECORD | POWER_VALUES, ("season",)),
 }
+CAPTURE = {c: kind for c, kind in RATING_PAGES.columns.items() if c not in ("http_status", "html")}
+QUARANTINED_PAGES = Table("quarantined_pages", CAPTURE | columns("reason string"), ("season",))
 FINISHED_SEASONS = Table(
     "finished_seasons",
     columns("source string, season bigint, n_pages bigint, n_rejected bigint, run_no bigint"),
@@ -177,4 +179,11 @@ ALIASES = Table(
     ),
     optional=("previous_name", "outcome"),
 )
+ENTRANTS = Table(
+    "entrants",
+    columns(
+        "bracket_id bigint, team string, team_seed bigint, team_rpi bigint, opp_seed bigint, "
+        "opp_rpi bigint, files_agree boolean"
+    ),
+)
 WIN_MODEL = Table("win_model", SCORING_MODELS.columns)

@@ -1,5 +1,7 @@
 """The stream over page captures, which keeps both rating tables current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,14 +10,10 @@ from seedline.domain import PAGE_KEY, SOURCES
 from seedline.operators.aliases import canonicalize
 from seedline.operators.captures import current_captures, in_scope, is_usable, recency
 from seedline.operators.joins import lookup
-from seedline.operators.page_records import (
-    CAPTURE_COLUMNS,
-    parse_pages,
-    rejected_pages,
-    typed_ratings,
-)
+from seedline.operators.page_records import parse_pages, rejected_pages, typed_ratings
+from seedline.parallel import together
 from seedline.sources.scratch import cached
-from seedline.sources.tables import RATING_PAGES, RATINGS, Table, columns
+from seedline.sources.tables import CAPTURE, RATINGS, Table, columns
 from seedline.sources.warehouse import Warehouse
 from seedline.streaming.sinks import for_each_batch, rewrite_partitions
 
@@ -24,8 +22,7 @@ from seedline.streaming.sinks import for_each_batch, rewrite_partitions
 APPLIED_CAPTURES = {
     source: Table(
         f"applied_{source}_captures",
-        {name: RATING_PAGES.columns[name] for name in CAPTURE_COLUMNS}
-        | columns("reason string, batch_no bigint"),
+        CAPTURE | columns("reason string, batch_no bigint"),
         partition_by=("batch_no",),
     )
     for source in SOURCES
@@ -41,8 +38,8 @@ def refresh_ratings(
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        for source in SOURCES:
-            _refresh_source(batch, batch_no, source, warehouse, dictionary)
+        refresh = partial(_refresh_source, batch, batch_no, warehouse, dictionary)
+        together(batch.sparkSession, *(partial(refresh, source) for source in SOURCES))
 
     return for_each_batch(captures.where(in_scope() & is_usable()), warehouse, "ratings", handle)
 
@@ -53,7 +50,7 @@ def quarantined_captures(warehouse: Warehouse, source: str) -> DataFrame:
 
 
 def _refresh_source(
-    batch: DataFrame, batch_no: int, source: str, warehouse: Warehouse, dictionary: DataFrame
+    batch: DataFrame, batch_no: int, warehouse: Warehouse, dictionary: DataFrame, source: str
 ) -> None:
     applied = (
         warehouse.read_or_empty(APPLIED_CAPTURES[source])

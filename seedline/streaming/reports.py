@@ -34,15 +34,10 @@ CONFIRMED_RESULTS = journal(
         "winner string, loser string, confirmed_at timestamp_ntz"
     ),
 )
-MONITORED_REPORTS = journal("monitored_reports", columns("side_id bigint"))
-MODEL_HEALTH = Table(
-    "model_health",
-    columns(
-        "year int, received_date date, n_reports bigint, n_scored bigint, n_correct bigint, "
-        "squared_error double"
-    ),
-    partition_by=("year",),
-)
+_DAY = columns("year int, received_date date")
+_HEALTH = columns("n_reports bigint, n_scored bigint, n_correct bigint, squared_error double")
+SCORED_REPORTS = journal("scored_reports", columns("side_id bigint") | _DAY | _HEALTH)
+MODEL_HEALTH = Table("model_health", _DAY | _HEALTH, partition_by=("year",))
 ALERTED_REPORTS = journal(
     "alerted_reports",
     columns(
@@ -128,22 +123,21 @@ def monitor_model(
     reports: DataFrame, warehouse: Warehouse, profiles: DataFrame, model: WinModel
 ) -> DataStreamWriter:
     """Score each report once, and add it to the totals of the day on which it was received."""
-    counted = ("n_reports", "n_scored", "n_correct", "squared_error")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         span = BatchSpan.of(warehouse, batch, batch_no, "received_at")
-        new = span.unseen(MONITORED_REPORTS, batch.distinct(), ["side_id"])
-        scored, miss = F.col("complete"), F.col("p") - F.col("label")
-        facts = score(with_label(with_ratings(new, profiles)), [model]).select(
-            F.year("received_at").alias("year"),
-            F.col("received_at").cast("date").alias("received_date"),
-            F.lit(1).alias("n_reports"),
-            scored.cast("int").alias("n_scored"),
-            (scored & (F.col("predicted") == F.col("label"))).cast("int").alias("n_correct"),
-            F.when(scored, miss * miss).alias("squared_error"),
+        scored = score(with_label(with_ratings(batch, profiles)), [model]).selectExpr(
+            "side_id",
+            "year(received_at) AS year",
+            "date(received_at) AS received_date",
+            "1 AS n_reports",
+            "int(complete) AS n_scored",
+            "int(complete AND predicted = label) AS n_correct",
+            "IF(complete, (p - label) * (p - label), NULL) AS squared_error",
         )
-        accumulate(warehouse, MODEL_HEALTH, batch_no, facts, dict.fromkeys(counted, F.sum))
-        span.append(MONITORED_REPORTS, batch.select("side_id").distinct())
+        unseen = span.unseen(SCORED_REPORTS, scored.dropDuplicates(["side_id"]), ["side_id"])
+        facts = span.append(SCORED_REPORTS, unseen)
+        accumulate(warehouse, MODEL_HEALTH, batch_no, facts, dict.fromkeys(_HEALTH, F.sum))
 
     needed = reports.select("side_id", "league_id", "season", "received_at", *GAME_VALUES)
     return for_each_batch(needed, warehouse, MODEL_HEALTH.name, handle)

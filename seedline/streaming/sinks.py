@@ -18,13 +18,8 @@ def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands on each batch with its number, and keeps its progress in the warehouse."""
-
-    def handle_cached(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            handle(batch, batch_no)
-
     progress = f"{warehouse.root}/stream_progress/{name}"
-    return rows.writeStream.foreachBatch(handle_cached).option("checkpointLocation", progress)
+    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
 def journal(name: str, declared: Mapping[str, str]) -> Table:
@@ -70,7 +65,7 @@ class BatchSpan:
         return self.warehouse.put_partition(table, rows, **folder)
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows, one per key, whose key the journal lacks. A key must imply its day."""
+        """The rows whose key the journal lacks. A key must imply its day."""
         return rows.join(self.earlier(table), list(keys), "anti")
 
 
