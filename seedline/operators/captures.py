@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import LAST_SEASON, PAGE_KEY, SOURCES, seasons_through
+from seedline.operators.joins import lookup
 from seedline.operators.keyed import latest
 
 SEASONS = seasons_through(LAST_SEASON)
@@ -87,3 +88,25 @@ def page_coverage(captures: DataFrame, seasons: Sequence[int] = SEASONS) -> Data
         status.alias("status"),
         "last_attempt",
     )
+
+
+def pages_to_fetch(captures: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
+    """The failed and missing pages, each with the ``url`` to fetch it from.
+
+    A source's addresses for a division differ only in their year, so the address is that of the
+    newest capture with the last mention of its year changed. It is null if there is none.
+    """
+    site = ["league_id", "division_no", "source"]
+    around_year = F.format_string(r"(?s)\A(.*)%d(.*)\z", "season")
+    patterns = (
+        latest(captures.where(F.col("url").contains(F.col("season").cast("string"))), site, recency())
+        .withColumn("around_year", around_year)
+        .selectExpr(
+            *site,
+            "regexp_extract(url, around_year, 1) AS before",
+            "regexp_extract(url, around_year, 2) AS after",
+        )
+    )
+    wanted = page_coverage(captures, seasons).where(F.col("status").isin("failed", "missing"))
+    url = F.concat("before", F.col("season").cast("string"), "after")
+    return lookup(wanted, patterns, site).select(*site, "season", "status", url.alias("url"))

@@ -39,6 +39,55 @@ def league_models(examples: DataFrame, min_examples: int = MIN_EXAMPLES) -> Data
         return fit_per_group(rows, materialize(leagues.drop("both_labels")))
 
 
+def league_model_gain(games: DataFrame, target_season: int) -> DataFrame:
+    """Each league's log loss in the target season under its own model and under the shared one."""
+    season = F.col("season")
+    known = games.where(season <= target_season)
+    with cached(known.select("league_id", "side_id", "season", "label", *FEATURES)) as rows:
+        examples, tests = rows.where(season < target_season), rows.where(season == target_season)
+        shared, _ = fit_on_all(examples)
+        tests = score(tests, shared).select(*tests.columns, _loss().alias("shared_loss"))
+        return materialize(
+            score_by_key(tests, league_models(examples), "league_id")
+            .groupBy("league_id")
+            .agg(
+                F.count("*").alias("n_test"),
+                F.avg("shared_loss").alias("shared_log_loss"),
+                F.avg(_loss()).alias("own_log_loss"),
+            )
+            .withColumn("own_is_better", F.col("own_log_loss") < F.col("shared_log_loss"))
+        )
+
+
+def oversample_upsets(games: DataFrame, target_season: int, max_copies: int) -> DataFrame:
+    """How the target season's picks change when each past upset counts once, twice and so on.
+
+    An upset is a win by the worse seed. It is weighted in the fit, so no row is really copied.
+    """
+
+    def upset(result: str) -> Column:
+        return F.when(F.col(result) == 1, F.col("seed") > 0).otherwise(F.col("seed") < 0)
+
+    fits = [Fit(str(copies), parts=[0] + [1] * copies) for copies in range(1, max_copies + 1)]
+    season = F.col("season")
+    known = games.where(season <= target_season).select("season", "label", *FEATURES)
+    with cached(known):
+        examples = known.where(season < target_season).withColumn("upset", upset("label").cast("int"))
+        models = fit_models(examples, fits if all(label_counts(examples)) else [], part="upset")
+        return materialize(
+            score(known.where(season == target_season), models)
+            .groupBy(F.col("model_name").cast("bigint").alias("copies"))
+            .agg(
+                F.count("*").alias("n_test"),
+                F.count_if(upset("label")).alias("n_upsets"),
+                F.count_if(upset("predicted")).alias("n_upsets_picked"),
+                F.count_if(upset("label") & upset("predicted")).alias("n_upsets_caught"),
+                accuracy().alias("accuracy"),
+                F.avg(_loss()).alias("log_loss"),
+            )
+        )
+
+
 def walk_forward(games: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """Test each season's complete games with a model fitted on all earlier seasons."""
     spark = games.sparkSession

@@ -36,7 +36,7 @@ _SEARCH = from_arrow_type(_ARROW_SEARCH).simpleString()
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to fit. With ``parts``, it learns only from the examples in those parts."""
+    """A model to fit. With ``parts``, an example counts as often as its part is listed there."""
 
     name: str
     c: float = 1.0
@@ -131,7 +131,7 @@ def _total_sums(
 
     def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
         present, codes = np.unique(batch["part"].to_numpy(), return_inverse=True)
-        takes = np.array([[own is None or value in own for value in present] for own in parts])
+        takes = np.array([[1 if own is None else own.count(p) for p in present] for own in parts])
         return newton.loss_sums(newton.design(batch, FEATURES), weights, takes[:, codes]).ravel()
 
     return _sum_over_batches(rows, batch_sums, len(weights) * _N_SUMS).reshape(-1, _N_SUMS)

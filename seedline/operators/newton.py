@@ -38,11 +38,11 @@ def design(batch: pa.RecordBatch | pa.Table, features: tuple[str, ...]) -> np.nd
     return values * (1 - 2 * batch["label"].to_numpy())
 
 
-def loss_sums(matrix: np.ndarray, weights: np.ndarray, counted: np.ndarray | bool = True):
+def loss_sums(matrix: np.ndarray, weights: np.ndarray, counted: np.ndarray | int = 1):
     """For each row of ``weights``: the summed log loss, gradient and Hessian, end to end.
 
-    Only the Hessian's upper triangle is kept. ``counted`` says, by model and example, whether
-    the model learns from the example.
+    Only the Hessian's upper triangle is kept. ``counted`` says, by model and example, how many
+    times the example counts.
     """
     first, second = np.triu_indices(len(matrix))
     counted = np.broadcast_to(counted, (len(weights), matrix.shape[1]))

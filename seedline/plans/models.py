@@ -97,6 +97,21 @@ def per_league_models(
     return models.select("league_id", "n_examples", "objective", "intercept", weights)
 
 
+def league_model_gain(
+    spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
+) -> DataFrame:
+    """Show which leagues are forecast better by a model of their own than by the shared one."""
+    return experiments.league_model_gain(LeagueData(spark, data_dir).complete_games, target_season)
+
+
+def upset_oversampling(
+    spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON, max_copies: int = 4
+) -> DataFrame:
+    """Show how many more upsets a model catches if it oversamples them, and at what cost."""
+    games = LeagueData(spark, data_dir).complete_games
+    return experiments.oversample_upsets(games, target_season, max_copies)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the model would have done each season, had it known only the earlier ones."""
     return experiments.walk_forward(LeagueData(spark, data_dir).complete_games)

@@ -26,6 +26,14 @@ def season_page_coverage(
     return captures.page_coverage(archive, seasons_through(last_season))
 
 
+def page_fetch_list(
+    spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
+) -> DataFrame:
+    """List the address of every page that is still to be fetched, for a crawler to work through."""
+    archive = LeagueData(spark, data_dir).rating_pages
+    return captures.pages_to_fetch(archive, seasons_through(last_season))
+
+
 def page_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the cell, link, block and font texts of every capture that has any HTML."""
     archive = LeagueData(spark, data_dir).rating_pages

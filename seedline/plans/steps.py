@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import ENTRY_FEATURES, MATCHUP_KEY, ROLE_PREFIXES
+from seedline.domain import ENTRY_FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
 from seedline.operators.aliases import canonicalize
 from seedline.operators.captures import current_captures
@@ -102,7 +102,9 @@ def train_and_save(
 ) -> Training:
     """Train on the seasons before the target, and write the model and the reports on it."""
     spark = warehouse.spark
-    training = train_win_model(labelled_games.where(F.col("season") < target_season), seed)
+    # A game that was only uploaded has no report number to draw and fold it by, but it has a key.
+    games = labelled_games.withColumn("side_id", F.coalesce("side_id", F.xxhash64(*GAME_KEY)))
+    training = train_win_model(games.where(F.col("season") < target_season), seed)
     log.info("%d examples; %d incomplete games set aside", training.n_examples, training.n_set_aside)
     if not training.models:
         log.warning("too few examples before season %d to train a model", target_season)
