@@ -43,3 +43,12 @@ def share(part: Column, whole: Column) -> Column:
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group holds two different non-null values. Never null."""
     return ~F.min(value).eqNullSafe(F.max(value))
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: the correlation of two values that are null together; null if one is constant.
+
+    ``corr`` itself divides by zero there, or turns rounding noise into a correlation.
+    """
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), correlation)

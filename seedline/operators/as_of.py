@@ -8,64 +8,69 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, EFFICIENCY_FEATURES, POWER, POWER_FEATURES, ROLE_PREFIXES
-from seedline.operators.joins import attach_sides
 from seedline.operators.profiles import without_infinities
 
 _FEATURES_BY_SOURCE = {EFFICIENCY: EFFICIENCY_FEATURES, POWER: POWER_FEATURES}
-_TEAM_DAY = ("league_id", "team", "game_date")
 
 
 def point_in_time_features(games: DataFrame, efficiency: DataFrame, power: DataFrame) -> DataFrame:
     """Each game's rating features as of the start of its day, and the ids of the ratings used.
 
-    Loads and games are first reduced to one row per team and day. A team's timeline is then no
-    longer than the calendar, however many rows bear its name, and no game meets more than one load.
+    A side is compared only with its team's spells in the game's quarter of the year. There are
+    at most 92 of those, however many loads bear the name, and exactly one holds the game.
     """
-    game_days = games.select(
-        "league_id",
-        F.explode(F.array(*ROLE_PREFIXES)).alias("team"),
-        "game_date",
-        F.lit(True).alias("plays"),
-    )
-    timeline = (
-        game_days.unionByName(_loads(efficiency, EFFICIENCY), allowMissingColumns=True)
-        .unionByName(_loads(power, POWER), allowMissingColumns=True)
-        .where(F.col("team").isNotNull())
-        .groupBy(*_TEAM_DAY)
-        .agg(*(F.max(name).alias(name) for name in ("plays", *_FEATURES_BY_SOURCE)))
-    )
-    so_far = (
-        Window.partitionBy("team", "league_id")
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    known = (
-        timeline.withColumns(
-            {name: F.last(name, ignorenulls=True).over(so_far) for name in _FEATURES_BY_SOURCE}
+    games = games.withColumn("quarter", F.trunc("game_date", "quarter"))
+    spells = _rating_spells(games, efficiency, power)
+    for role, prefix in ROLE_PREFIXES.items():
+        holds_game = F.expr(
+            f"{role} = {prefix}name AND league_id = {prefix}league_id AND quarter = {prefix}quarter "
+            f"AND game_date >= {prefix}day AND coalesce(game_date < {prefix}next_day, TRUE)"
         )
-        .where("plays")
-        .drop("plays")
-    )
-    return attach_sides(games, known, ["league_id", "game_date"]).select(
+        games = games.join(spells.toDF(*(prefix + c for c in spells.columns)), holds_game, "left")
+    return games.selectExpr(
         "side_id",
         *(
-            F.col(f"{prefix}{source}.rating_id").alias(f"{prefix}{source}_id")
+            f"{prefix}{source}.rating_id AS {prefix}{source}_id"
             for source in _FEATURES_BY_SOURCE
             for prefix in ROLE_PREFIXES.values()
         ),
         *(
-            F.try_subtract(f"team_{source}.{name}", f"opp_{source}.{name}").alias(name)
+            f"try_subtract(team_{source}.{name}, opp_{source}.{name}) AS {name}"
             for source, names in _FEATURES_BY_SOURCE.items()
             for name in names
         ),
     )
 
 
+def _rating_spells(games: DataFrame, efficiency: DataFrame, power: DataFrame) -> DataFrame:
+    """The ratings that a name had from each ``day`` until its ``next_day``.
+
+    A spell starts with each load and with each quarter in which the name plays. They are merged
+    to one per day first, so a name's window is never longer than the calendar.
+    """
+    quarters = games.select(
+        "league_id", F.explode(F.array(*ROLE_PREFIXES)).alias("name"), F.col("quarter").alias("day")
+    )
+    timeline = Window.partitionBy("name", "league_id").orderBy("day")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        quarters.distinct()
+        .unionByName(_loads(efficiency, EFFICIENCY), allowMissingColumns=True)
+        .unionByName(_loads(power, POWER), allowMissingColumns=True)
+        .groupBy("name", "league_id", "day")
+        .agg(*(F.max(source).alias(source) for source in _FEATURES_BY_SOURCE))
+        .withColumns(
+            {source: F.last(source, ignorenulls=True).over(so_far) for source in _FEATURES_BY_SOURCE}
+            | {"next_day": F.lead("day").over(timeline), "quarter": F.trunc("day", "quarter")}
+        )
+    )
+
+
 def _loads(stored: DataFrame, source: str) -> DataFrame:
     """Each load on the first day whose games may use it, as a struct that sorts by recency."""
     return without_infinities(stored).select(
         "league_id",
-        "team",
-        F.date_add(F.col("loaded_at").cast("date"), 1).alias("game_date"),
+        F.col("team").alias("name"),
+        F.date_add(F.col("loaded_at").cast("date"), 1).alias("day"),
         F.struct("loaded_at", "rating_id", *_FEATURES_BY_SOURCE[source]).alias(source),
     )

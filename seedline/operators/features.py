@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import FEATURES
-from seedline.functions.numbers import all_known, varies
+from seedline.functions.arrays import literal_rows
+from seedline.functions.numbers import all_known, pearson
 from seedline.operators.games import has_result, in_rated_season
 from seedline.operators.joins import attach_sides
+from seedline.sources.inputs import small_table
+from seedline.sources.tables import columns
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Estimated quantiles are off by at most one part in this many, by rank.
@@ -45,19 +48,22 @@ def is_example(target_season: int) -> Column:
 
 
 def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each pair of variables, in one pass. Null if one is constant."""
-    pairs = list(combinations(variables, 2))
-    spreads = {name: F.when(varies(name), F.stddev_pop(name)) for name in variables}
-    cells = [
-        F.struct(
-            F.lit(a).alias("variable_a"),
-            F.lit(b).alias("variable_b"),
-            F.try_divide(F.covar_pop(a, b), spreads[a] * spreads[b]).alias("correlation"),
-        )
-        for a, b in pairs
-    ]
-    matrix = rows.agg(F.array(*cells).alias("cells"), F.count("*").alias("n_examples"))
-    return matrix.select(F.inline("cells"), "n_examples")
+    """The Pearson correlation of each pair of variables, in one pass. Null if one is constant.
+
+    Each pair is a group of its own. One aggregate over all of them would be too wide to compile.
+    """
+    pairs = [(a, b, i, j) for (i, a), (j, b) in combinations(enumerate(variables), 2)]
+    declared = columns("variable_a string, variable_b string, i int, j int")
+    values = F.col("values")
+    measured = (
+        rows.select(F.array(*variables).alias("values"))
+        .select("values", F.inline(literal_rows(pairs, declared)))
+        .select("i", "j", values[F.col("i")].alias("x"), values[F.col("j")].alias("y"))
+        .groupBy("i", "j")
+        .agg(pearson(F.col("x"), F.col("y")).alias("correlation"), F.count("*").alias("n_examples"))
+    )
+    every_pair = small_table(rows.sparkSession, pairs, declared)
+    return every_pair.join(measured, ["i", "j"], "left").drop("i", "j").fillna(0, ["n_examples"])
 
 
 def feature_quantiles(games: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -30,7 +30,9 @@ _LEAST_TO_START_FROM = 200
 _N_WEIGHTS = len(MODEL_WEIGHTS)
 _N_SUMS = 1 + _N_WEIGHTS + _N_WEIGHTS * (_N_WEIGHTS + 1) // 2
 _VECTOR = pa.list_(pa.float64())
-_ARROW_SEARCH = pa.struct(zip(newton.Search._fields, (_VECTOR, _VECTOR, pa.float64(), pa.bool_())))
+_ARROW_SEARCH = pa.struct(
+    zip(newton.Search._fields, (_VECTOR, _VECTOR, pa.float64(), pa.bool_(), pa.bool_()))
+)
 _SEARCH = from_arrow_type(_ARROW_SEARCH).simpleString()
 
 
@@ -59,7 +61,8 @@ def fit_models(examples: DataFrame, fits: Sequence[Fit], part: str | None = None
     rows = examples.select("label", *FEATURES, (F.col(part) if part else F.lit(0)).alias("part"))
     used = [[True, *(name in fit.features for name in FEATURES)] for fit in fits]
     start = _starting_point(rows)
-    searches = [newton.Search((start * mask).tolist(), [0.0] * _N_WEIGHTS) for mask in used]
+    guesses = [(start * mask).tolist() for mask in used]
+    searches = [newton.Search(guess, guess, from_guess=True) for guess in guesses]
     for _ in range(newton.MAX_ITERATIONS):
         unfinished = [index for index, search in enumerate(searches) if not search.done]
         if not unfinished:
@@ -168,7 +171,7 @@ def _refine(slices: DataFrame, key: str, c: float) -> Iterator[DataFrame]:
     if slices.isEmpty():
         return
     mean = F.array(*(F.avg(F.col("search.weights")[index]) for index in range(_N_WEIGHTS)))
-    start = F.struct(mean, mean, F.lit(float("inf")), F.lit(False)).cast(_SEARCH)
+    start = F.struct(mean, mean, F.lit(float("inf")), F.lit(False), F.lit(True)).cast(_SEARCH)
     searches = materialize(slices.groupBy(key).agg(start.alias("search")))
     for _ in range(newton.MAX_ITERATIONS):
         totals = (

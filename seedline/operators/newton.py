@@ -21,12 +21,16 @@ _CERTAIN_MARGIN = 40.0
 
 
 class Search(NamedTuple):
-    """A model on its way: the ``weights`` to try next, and the best seen with its objective."""
+    """A model on its way: the ``weights`` to try next, and the best seen with its objective.
+
+    ``from_guess`` says that the search did not start from zero.
+    """
 
     weights: list[float]
     best: list[float]
     objective: float = float("inf")
     done: bool = False
+    from_guess: bool = False
 
 
 def design(batch: pa.RecordBatch | pa.Table, features: tuple[str, ...]) -> np.ndarray:
@@ -53,8 +57,13 @@ def loss_sums(matrix: np.ndarray, weights: np.ndarray, counted: np.ndarray | int
         odds = np.exp(np.minimum(margin, _CERTAIN_MARGIN))
         loss = np.maximum(np.log1p(odds), margin) * mask
         miss = odds / (1 + odds) * mask
-        curvature = (miss / (1 + odds)) @ (x[first] * x[second]).T
-        sums += np.column_stack([loss.sum(axis=1), miss @ x.T, curvature])
+        curvature = miss / (1 + odds)
+        # Products of features only pay for themselves when several models share them.
+        if len(weights) > 1:
+            hessian = curvature @ (x[first] * x[second]).T
+        else:
+            hessian = ((x * curvature) @ x.T)[None, first, second]
+        sums += np.column_stack([loss.sum(axis=1), miss @ x.T, hessian])
     return sums
 
 
@@ -62,12 +71,16 @@ def step(search: Search, sums: np.ndarray, c: float, used: list[bool] | None = N
     """One Newton step on ``summed loss + |weights|^2 / 2c``, the intercept going unpenalised.
 
     ``sums`` were taken at ``search.weights``. If that point is worse than the best, the last step
-    overshot and is halved. Weights that are not ``used`` stay as they are.
+    overshot and is halved. A guess that overshoots is given up for zero instead: it has put
+    outliers far on the wrong side, where they have no curvature to steer by. Weights that are
+    not ``used`` stay as they are.
     """
     weights, size = np.array(search.weights), len(search.weights)
     ridge = np.r_[0.0, np.full(size - 1, 1 / c)]
     objective = float(sums[0] + ridge @ weights**2 / 2)
     if not objective <= search.objective * (1 + TOLERANCE):
+        if search.from_guess:
+            return Search([0.0] * size, [0.0] * size)
         return search._replace(weights=((weights + search.best) / 2).tolist())
 
     free = np.arange(size) if used is None else np.flatnonzero(used)
@@ -80,7 +93,7 @@ def step(search: Search, sums: np.ndarray, c: float, used: list[bool] | None = N
     move = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale)[0]
     weights[free] -= move
     done = bool(gradient @ move <= TOLERANCE * max(objective, 1.0))
-    return Search(weights.tolist(), search.weights, objective, done)
+    return Search(weights.tolist(), search.weights, objective, done, search.from_guess)
 
 
 def solve(matrix: np.ndarray, c: float) -> Search:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, POWER, TEAM_KEY
-from seedline.functions.numbers import all_known, finite, parse_as, varies
+from seedline.functions.numbers import all_known, finite, parse_as, pearson
 from seedline.functions.text import without_parentheses
 from seedline.operators.games import has_result, names_in_game
 from seedline.operators.keyed import latest
@@ -108,13 +108,12 @@ def source_agreement(profiles: DataFrame) -> DataFrame:
     )
     rated_twice = F.col(STRENGTH[EFFICIENCY]).isNotNull() & F.col(STRENGTH[POWER]).isNotNull()
     x, y = (F.when(rated_twice, F.col(name)) for name in STRENGTH.values())
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return profiles.groupBy("league_id", "season").agg(
         F.count_if(has_efficiency & has_power).alias("n_both"),
         F.count_if(~has_power).alias("n_efficiency_only"),
         F.count_if(~has_efficiency).alias("n_power_only"),
         F.count_if(records_differ).alias("n_record_conflicts"),
-        F.when((F.count(x) >= 3) & varies(x) & varies(y), correlation).alias("correlation"),
+        F.when(F.count(x) >= 3, pearson(x, y)).alias("correlation"),
     )
 
 

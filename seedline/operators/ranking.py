@@ -1,12 +1,16 @@
-"""Row numbers within groups that are too large for one task."""
+"""Places in order within groups that are too large for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedline.functions.arrays import literal_rows
 from seedline.operators.joins import lookup
 from seedline.sources.scratch import materialize
+from seedline.sources.tables import columns
+
+_HISTOGRAM_BITS = 11
 
 
 def numbered(
@@ -32,3 +36,34 @@ def numbered(
     )
     number = F.col("_place") + F.col("_shift")
     return lookup(ranged, shifts, [*group, "_range"]).select(*rows.columns, number.alias(name))
+
+
+def values_at(
+    rows: DataFrame, group: str, value: str, places: Sequence[tuple[int, int]]
+) -> list[int]:
+    """For a few pairs of a group and a place, from 1: the whole number at that place in order.
+
+    Nothing is sorted. Each pass counts the candidates in about 2,000 bins and keeps the bin that
+    holds the place, so two passes do for millions of rows and six for any.
+    """
+    key, number = F.col(group), F.col(value)
+    extents = {g: ends for g, *ends in rows.groupBy(key).agg(F.min(number), F.max(number)).collect()}
+    searches = [(g, place, *extents[g]) for g, place in places]
+    declared = columns("_search int, _group bigint, _low bigint, _high bigint, _shift int")
+    while narrowing := [
+        (index, g, low, high, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
+        for index, (g, _, low, high) in enumerate(searches)
+        if low < high
+    ]:
+        bins = (
+            rows.select(key, number, F.inline(literal_rows(narrowing, declared)))
+            .where((key == F.col("_group")) & number.between(F.col("_low"), F.col("_high")))
+            .groupBy("_search", F.call_function("shiftright", number, F.col("_shift")))
+            .agg(F.count("*"), F.min(number), F.max(number))
+        )
+        remaining = [place for _, place, _, _ in searches]
+        for index, _, size, low, high in sorted(bins.collect()):
+            if 0 < remaining[index] <= size:
+                searches[index] = (searches[index][0], remaining[index], low, high)
+            remaining[index] -= size
+    return [low for _, _, low, _ in searches]

@@ -11,7 +11,7 @@ from seedline.domain import DEFAULT_SEED, FEATURES, LEARNED_MODEL
 from seedline.functions.draws import uniform
 from seedline.operators.evaluation import accuracy, classification_report
 from seedline.operators.fitting import Fit, fit_models, label_counts
-from seedline.operators.ranking import numbered
+from seedline.operators.ranking import values_at
 from seedline.operators.scoring import WinModel, models_table, score, score_by_key
 from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
@@ -58,20 +58,18 @@ def is_train(seed: int, train_share: float = TRAIN_SHARE) -> Column:
 def with_folds(examples: DataFrame, counts: Sequence[int], n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: each label's examples, ordered by ``side_id``, are cut into equal runs.
 
-    ``counts`` are the examples' label counts. Only ids are sorted, to find where each run starts.
-    The examples stay where they are and are compared with those few ids.
+    ``counts`` are the examples' label counts. The examples are neither sorted nor shuffled; they
+    are compared with the few ids at which a run ends.
     """
-    label = F.col("label")
-    starts = [
-        (value, fold * (count // n_folds) + min(fold, count % n_folds) + 1)
-        for value, count in enumerate(counts)
+    places = [
+        (label, fold * (count // n_folds) + min(fold, count % n_folds))
+        for label, count in enumerate(counts)
         for fold in range(1, n_folds)
+        if count
     ]
-    places = numbered(examples.select("label", "side_id"), ["label"], ["side_id"], "place")
-    starts_run = F.greatest(*((label == y) & (F.col("place") == place) for y, place in starts))
     runs_passed = (
-        ((label == first.label) & (F.col("side_id") >= first.side_id)).cast("bigint")
-        for first in places.where(starts_run).collect()
+        ((F.col("label") == label) & (F.col("side_id") > last_id)).cast("bigint")
+        for (label, _), last_id in zip(places, values_at(examples, "label", "side_id", places))
     )
     return examples.withColumn("fold", sum(runs_passed, F.lit(0).cast("bigint")))
 

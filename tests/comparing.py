@@ -54,7 +54,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(map(_same, got, wanted))
     return type(got) is type(wanted) and got == wanted

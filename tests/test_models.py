@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from seedline.domain import EFFICIENCY_FEATURES, FEATURES, RATING_FEATURES
-from seedline.operators import evaluation, experiments, training
+from seedline.operators import evaluation, experiments, newton, training
 from seedline.operators.fitting import Fit, fit_models, fit_per_group
 from seedline.operators.scoring import score_by_key
 from seedline.plans import end_to_end, models, sql
@@ -33,6 +33,11 @@ def fit(rows: pd.DataFrame, c: float = 1.0, names=ALL) -> np.ndarray:
     return weights
 
 
+def gradient(rows: pd.DataFrame, weights: np.ndarray, c: float) -> np.ndarray:
+    x = with_ones(rows)
+    return x.T @ ((1 + np.tanh(x @ weights / 2)) / 2 - rows["label"]) + np.r_[0, weights[1:]] / c
+
+
 def mean_loss(rows: pd.DataFrame, weights, names=ALL) -> float:
     margin = with_ones(rows, names) @ weights
     return np.mean(np.logaddexp(0, margin) - rows["label"].to_numpy(float) * margin)
@@ -105,9 +110,17 @@ def test_fit_copes_with_separable_and_redundant_features(spark):
     rows["label"] = (rows["seed"] > 0).astype("int64")
     (model,) = fit_models(spark.createDataFrame(rows), [Fit("weak penalty", c=10_000)])
     weights = np.array([model.intercept, *model.weights])
-    x = with_ones(rows)
-    gradient = x.T @ (1 / (1 + np.exp(-x @ weights)) - rows["label"]) + np.r_[0, weights[1:]] / 10_000
-    assert np.abs(gradient).max() < 1e-6
+    assert np.abs(gradient(rows, weights, c=10_000)).max() < 1e-6
+
+
+def test_outliers_do_not_derail_the_starting_guess(spark, monkeypatch):
+    rows = random_examples(4000, seed=5)
+    for number, name in enumerate(FEATURES):
+        rows.loc[350 * number, name] = (-1) ** number * 1e5
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 30)
+    (model,) = fit_models(spark.createDataFrame(rows), [Fit("with outliers")])
+    weights = np.array([model.intercept, *model.weights])
+    assert np.abs(gradient(rows, weights, c=1)).max() < 1e-2
 
 
 def test_large_groups_are_fitted_exactly_from_slices(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seedline.operators.graph import connected_components, follow_chains
 from seedline.operators.joins import attach_sides, lookup, tiled_join
 from seedline.operators.keyed import latest, upsert
-from seedline.operators.ranking import numbered
+from seedline.operators.ranking import numbered, values_at
 from seedline.operators.similarity import similar_pairs
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -93,6 +93,16 @@ def test_numbers_run_on_across_the_tasks_that_a_group_spans(spark, as_if_large):
     assert_rows(numbered(rows, ["key"], [F.desc("id")], "place"), "id place", expected)
 
 
+def test_values_at_given_places_are_exact_however_they_cluster(spark):
+    chance = random.Random(3)
+    values = [-(2**63), 2**63 - 1, *range(-3000, 3000), *[7] * 50]
+    values += [chance.randrange(2**bits) for bits in range(1, 63)]
+    rows = frame(spark, "key bigint, value bigint", [(2, 5), *((1, value) for value in values)])
+    places = [1, 2, 1500, 3030, len(values) - 9, len(values)]
+    found = values_at(rows, "key", "value", [(2, 1), *((1, place) for place in places)])
+    assert found == [5, *(sorted(values)[place - 1] for place in places)]
+
+
 def tangled_links() -> dict[tuple[int, str], str]:
     """A long chain, a long loop with a tail, a star, and random links, in two leagues."""
     chance = random.Random(5)
