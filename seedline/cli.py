@@ -22,7 +22,8 @@ _REQUIRED = {"data_dir", "target_season"}
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in ``seedline.plans`` that take a session and a folder of tables."""
-    modules = (import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, "seedline.plans."))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -45,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--result-dir", help="also write the result, as a table in this folder")
+        command.add_argument("--result-dir", help="also write the result as a table in this folder")
     return parser
 
 

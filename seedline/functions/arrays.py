@@ -29,6 +29,15 @@ def marker_records(
     return F.transform(starts, lambda start: F.slice(tokens, start + 1, width))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a column that Spark will not compute again in each place that uses it.
+
+    A plain column may be inlined into a later lambda or filter, and is then worked out per array
+    element. What a generator returns never is.
+    """
+    return F.explode(F.array(value))
+
+
 def literal_rows(rows: Iterable[Sequence], columns: Mapping[str, str]) -> Column:
     """A few rows as one constant ``array<struct>``, however many values they hold."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])

@@ -1,4 +1,4 @@
-"""Strict parsing of scraped and hand-typed values.
+"""Strict parsing of scraped and hand-typed values, and arithmetic that is safe on gaps.
 
 Spark's casts forgive too much for this data: they read ``1d`` and `` 7`` as numbers and
 ``2018-3`` as a date. Here a value has to look right before it is cast, and is null otherwise.
@@ -35,6 +35,11 @@ def all_known(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "TRUE")
 
 
+def day_number(name: str) -> Column:
+    """The day of a date or time column, counted from 1970."""
+    return F.unix_date(F.col(name).cast("date"))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, where a share of nothing is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

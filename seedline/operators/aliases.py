@@ -11,7 +11,7 @@ from seedline.domain import ALIAS_KEY
 from seedline.functions.numbers import all_known, varies
 from seedline.operators.graph import connected_components, follow_chains
 from seedline.operators.joins import lookup
-from seedline.operators.keyed import latest, upsert
+from seedline.operators.keyed import upsert
 from seedline.sources.scratch import materialize
 
 
@@ -56,7 +56,7 @@ def renamed_ratings(stored: DataFrame, dictionary: DataFrame, source: str) -> Da
 
     It does if it is also borne by rows that had another name before.
     """
-    rows = stored.select("rating_id", "league_id", "season", "team", F.col("team").alias("old_team"))
+    rows = stored.selectExpr("rating_id", "league_id", "season", "team", "team AS old_team")
     mapped = canonicalize(rows, dictionary, source).withColumnRenamed("team", "new_team")
     key = ["league_id", "season", "new_team"]
     collisions = mapped.groupBy(*key).agg(varies("old_team").alias("collides"))

@@ -23,7 +23,8 @@ def point_in_time_features(games: DataFrame, efficiency: DataFrame, power: DataF
     spells = _rating_spells(games, efficiency, power)
     for role, prefix in ROLE_PREFIXES.items():
         holds_game = F.expr(
-            f"{role} = {prefix}name AND league_id = {prefix}league_id AND quarter = {prefix}quarter "
+            f"{role} = {prefix}name AND league_id = {prefix}league_id "
+            f"AND quarter = {prefix}quarter "
             f"AND game_date >= {prefix}day AND coalesce(game_date < {prefix}next_day, TRUE)"
         )
         games = games.join(spells.toDF(*(prefix + c for c in spells.columns)), holds_game, "left")
@@ -60,7 +61,7 @@ def _rating_spells(games: DataFrame, efficiency: DataFrame, power: DataFrame) ->
         .groupBy("name", "league_id", "day")
         .agg(*(F.max(source).alias(source) for source in _FEATURES_BY_SOURCE))
         .withColumns(
-            {source: F.last(source, ignorenulls=True).over(so_far) for source in _FEATURES_BY_SOURCE}
+            {name: F.last(name, ignorenulls=True).over(so_far) for name in _FEATURES_BY_SOURCE}
             | {"next_day": F.lead("day").over(timeline), "quarter": F.trunc("day", "quarter")}
         )
     )

@@ -98,8 +98,9 @@ def pages_to_fetch(captures: DataFrame, seasons: Sequence[int] = SEASONS) -> Dat
     """
     site = ["league_id", "division_no", "source"]
     around_year = F.format_string(r"(?s)\A(.*)%d(.*)\z", "season")
+    dated = captures.where(F.col("url").contains(F.col("season").cast("string")))
     patterns = (
-        latest(captures.where(F.col("url").contains(F.col("season").cast("string"))), site, recency())
+        latest(dated, site, recency())
         .withColumn("around_year", around_year)
         .selectExpr(
             *site,

@@ -12,6 +12,7 @@ LEAST_CHANCE = 1e-15
 # Chances are compared at this many decimals, so that rounding noise does not break ties.
 CHANCE_DECIMALS = 9
 _CHANCE_BANDS = 10_000
+_REPORT_ROW = "struct<report_row string, precision double, recall double, f1 double, support long>"
 
 
 def accuracy() -> Column:
@@ -21,31 +22,33 @@ def accuracy() -> Column:
 
 def classification_report(scored: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, with micro, macro and weighted averages."""
-    label, predicted, classes = F.col("label"), F.col("predicted"), (0, 1)
-    n_games = F.count("*")
-    supports = [F.count_if(label == y) for y in classes]
-    per_class = []
-    for y, support in zip(classes, supports):
-        hits, picks = F.count_if((label == y) & (predicted == y)), F.count_if(predicted == y)
-        per_class.append([share(hits, picks), share(hits, support), share(2 * hits, picks + support)])
+    counts = scored.groupBy("model_name").agg(
+        *(F.expr(f"count_if(label = {y}) AS support_{y}") for y in (0, 1)),
+        *(F.expr(f"count_if(predicted = {y}) AS picks_{y}") for y in (0, 1)),
+        *(F.expr(f"count_if(label = {y} AND predicted = {y}) AS hits_{y}") for y in (0, 1)),
+        accuracy().alias("accuracy"),
+    )
+
+    def measures(y: int) -> list[Column]:
+        hits, picks, support = (F.col(f"{name}_{y}") for name in ("hits", "picks", "support"))
+        return [share(hits, picks), share(hits, support), share(2 * hits, picks + support)]
+
+    losses, wins = measures(0), measures(1)
+    n_losses, n_wins = F.col("support_0"), F.col("support_1")
+    n_games = n_losses + n_wins
+    weighted = [(a * n_losses + b * n_wins) / n_games for a, b in zip(losses, wins)]
     report = {
-        "0": [*per_class[0], supports[0]],
-        "1": [*per_class[1], supports[1]],
-        "micro": [accuracy()] * 3 + [n_games],
-        "macro": [(a + b) / 2 for a, b in zip(*per_class)] + [n_games],
-        "weighted": [(a * supports[0] + b * supports[1]) / n_games for a, b in zip(*per_class)]
-        + [n_games],
+        "0": (losses, n_losses),
+        "1": (wins, n_wins),
+        "micro": ([F.col("accuracy")] * 3, n_games),
+        "macro": ([(a + b) / 2 for a, b in zip(losses, wins)], n_games),
+        "weighted": (weighted, n_games),
     }
-    names = ("report_row", "precision", "recall", "f1", "support")
     rows = (
-        F.struct(*(cell.alias(name) for cell, name in zip([F.lit(row), *cells], names)))
-        for row, cells in report.items()
-    )
-    return (
-        scored.groupBy("model_name")
-        .agg(F.array(*rows).alias("report"))
-        .select("model_name", F.inline("report"))
+        F.struct(F.lit(name), *values, support).cast(_REPORT_ROW)
+        for name, (values, support) in report.items()
     )
+    return counts.select("model_name", F.inline(F.array(*rows)))
 
 
 def scorecard(scored: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def oversample_upsets(games: DataFrame, target_season: int, max_copies: int) ->
     season = F.col("season")
     known = games.where(season <= target_season).select("season", "label", *FEATURES)
     with cached(known):
-        examples = known.where(season < target_season).withColumn("upset", upset("label").cast("int"))
+        examples = known.where(season < target_season)
+        examples = examples.withColumn("upset", upset("label").cast("int"))
         models = fit_models(examples, fits if all(label_counts(examples)) else [], part="upset")
         return materialize(
             score(known.where(season == target_season), models)
@@ -148,10 +149,9 @@ def ablation(games: DataFrame, target_season: int) -> DataFrame:
 def standardized_weights(examples: DataFrame) -> DataFrame:
     """The weights of a fit on features of mean 0 and deviation 1, ranked by their size."""
     with cached(examples.select("label", *FEATURES)) as rows:
+        spreads = (F.when(varies(name), F.stddev_pop(name)).otherwise(0.0) for name in FEATURES)
         both_labels, means, deviations = rows.agg(
-            varies("label"),
-            F.array(*map(F.avg, FEATURES)),
-            F.array(*(F.when(varies(name), F.stddev_pop(name)).otherwise(0.0) for name in FEATURES)),
+            varies("label"), F.array(*map(F.avg, FEATURES)), F.array(*spreads)
         ).first()
         scaled = {
             name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -30,7 +30,7 @@ def training_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Add each feature, the team's value minus the opponent's, and ``scorable`` if all are known."""
+    """Add each feature, team minus opponent, and whether all are known: ``scorable``."""
     differences = {name: F.expr(f"try_subtract(team_{name}, opp_{name})") for name in FEATURES}
     return pairs.withColumns(differences).withColumn("scorable", all_known(*FEATURES))
 

@@ -92,10 +92,15 @@ def fit_per_group(
 
     def fit_slice(rows: pa.Table) -> pa.Table:
         matrix = newton.design(rows, FEATURES)
-        is_whole = rows["n_examples"][0].as_py() == rows.num_rows
-        packed = pa.array([None if is_whole else matrix.tobytes()], pa.binary())
-        search = pa.array([newton.solve(matrix, c)], _ARROW_SEARCH)
-        return pa.table({key: rows[key][:1], "search": search, "matrix": packed})
+        search = newton.solve(matrix, c)
+        is_final = search.done and rows["n_examples"][0].as_py() == rows.num_rows
+        return pa.table(
+            {
+                key: rows[key][:1],
+                "search": pa.array([search], _ARROW_SEARCH),
+                "matrix": pa.array([None if is_final else matrix.tobytes()], pa.binary()),
+            }
+        )
 
     slices = materialize(
         lookup(examples, groups, [key], "inner")

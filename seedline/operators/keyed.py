@@ -51,7 +51,9 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return merged.withColumns(changed | {"outcome": outcome}).drop("_stored", "_update")
 
 
-def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column | str]) -> DataFrame:
+def _first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Iterable[Column | str]
+) -> DataFrame:
     """Spark runs this as a group limit: each task keeps one row per key before the shuffle.
 
     So a key with very many rows sends only one from each task. The keys' hash comes first because

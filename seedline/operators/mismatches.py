@@ -38,7 +38,9 @@ def unmatched_games(training_games: DataFrame) -> DataFrame:
     )
 
 
-def import_coverage(efficiency: DataFrame, power: DataFrame, training_games: DataFrame) -> DataFrame:
+def import_coverage(
+    efficiency: DataFrame, power: DataFrame, training_games: DataFrame
+) -> DataFrame:
     """Per league and season, how many ratings and games there are and how many games lack one."""
 
     def marked(rows: DataFrame, kind: str, unmatched: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import FINAL_ROUND
+from seedline.functions.arrays import computed_once
 from seedline.functions.chances import margin, win_chance
 from seedline.functions.knockout import power_of_two
 from seedline.operators.schedules import playable
@@ -72,31 +73,33 @@ def best_fillings(fields: DataFrame, model: WinModel) -> DataFrame:
         return F.transform(fillings, with_win)
 
     blank = F.array_repeat(F.struct(F.lit(0.0), F.array()).cast(_FILLING), F.size("names"))
+    best = F.array_max(F.aggregate(_depths(), blank, extend))
     depth, seat = F.col("depth"), F.col("seat")
     return (
         _with_strengths(fields, model)
-        .select("*", F.explode(F.array(_chances_by_round())).alias("chances"))
-        .select("*", F.inline(F.array(F.array_max(F.aggregate(_depths(), blank, extend)))))
-        .select("*", F.inline("picks"))
+        .select("*", computed_once(_chances_by_round()).alias("chances"))
+        .select("*", computed_once(best).alias("best"))
+        .select("*", F.inline("best.picks"))
         .select(
             "bracket_id",
             (F.col("opening_round") + depth).alias("round_no"),
             (F.floor(seat / power_of_two(depth + 1)) + 1).alias("matchup_no"),
             F.col("names")[seat].alias("winner"),
             chances[depth][seat].alias("p_win"),
-            F.col("worth").alias("expected_correct"),
+            F.col("best.worth").alias("expected_correct"),
         )
     )
 
 
 def _with_strengths(fields: DataFrame, model: WinModel) -> DataFrame:
     """The model is linear, so an entrant reduces to one number and a margin to a difference."""
-    seats = F.struct(
-        F.col("field.name").alias("names"),
-        F.transform("field", lambda entrant: margin(entrant.getField)).alias("strengths"),
-    )
+    strengths = F.transform("field", lambda entrant: margin(entrant.getField))
     return with_models(playable(fields), [model]).select(
-        "bracket_id", "opening_round", "intercept", F.inline(F.array(seats))
+        "bracket_id",
+        "opening_round",
+        "intercept",
+        F.transform("field", lambda entrant: entrant["name"]).alias("names"),
+        computed_once(strengths).alias("strengths"),
     )
 
 

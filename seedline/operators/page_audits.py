@@ -1,12 +1,15 @@
 """Looking into archived pages: raw records, column types, verdicts and revisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, PAGE_KEY, POWER, SOURCES
+from seedline.functions.arrays import computed_once
 from seedline.functions.numbers import is_number, parse_as
 from seedline.functions.text import split_fields
-from seedline.operators.captures import in_scope, is_usable, recency
+from seedline.operators.captures import SEASONS, in_scope, is_usable, recency
 from seedline.operators.joins import lookup
 from seedline.operators.page_records import (
     EFFICIENCY_CELLS,
@@ -27,14 +30,16 @@ def raw_power_records(captures: DataFrame) -> DataFrame:
     """The unparsed records of every usable power capture, with each chunk's number of fields."""
     pages = power_chunks(captures.where((F.col("source") == POWER) & is_usable()))
     counts = F.transform("chunks", lambda chunk: F.size(split_fields(chunk)).cast("string"))
-    return pages.select(
-        "page_id", "season", F.posexplode(F.array_compact("records")).alias("index", "chunks")
-    ).select(
-        "page_id",
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        "chunks",
-        (F.size("chunks") == chunks_per_record()).alias("complete"),
-        F.array_join(counts, "-").alias("field_counts"),
+    return (
+        pages.select("page_id", "season", computed_once(F.col("records")).alias("records"))
+        .select("page_id", "season", F.posexplode("records").alias("index", "chunks"))
+        .select(
+            "page_id",
+            (F.col("index").cast("bigint") + 1).alias("record_no"),
+            "chunks",
+            (F.size("chunks") == chunks_per_record()).alias("complete"),
+            F.array_join(counts, "-").alias("field_counts"),
+        )
     )
 
 
@@ -68,30 +73,27 @@ def infer_column_types(efficiency_pages: DataFrame) -> DataFrame:
     )
 
 
-def validate_captures(captures: DataFrame) -> DataFrame:
+def validate_captures(captures: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """A verdict on every capture, and an older sound capture for each broken current one."""
     identity = ["page_id", *PAGE_KEY, "fetched_at"]
     reason = F.col("reason")
+    verdict = F.when(reason.isNull(), "ok").when(reason == NO_RECORDS, reason)
+    n_rows = F.when(reason.isNull(), F.size("records")).otherwise(0)
     judged = captures.where(F.col("source").isin(*SOURCES) & ~is_usable()).select(
         *identity, F.lit("fetch_failed").alias("verdict"), F.lit(0).alias("n_rows")
     )
     for source in SOURCES:
-        judged = judged.union(
-            parse_pages(captures.where(is_usable()), source).select(
-                *identity,
-                F.when(reason.isNull(), "ok").when(reason == NO_RECORDS, reason).otherwise("bad_shape"),
-                F.when(reason.isNull(), F.size("records")).otherwise(0),
-            )
-        )
+        pages = parse_pages(captures.where(is_usable()), source)
+        judged = judged.union(pages.select(*identity, verdict.otherwise("bad_shape"), n_rows))
     judged = materialize(judged)
 
     def newest(condition: Column) -> Column:
         return F.max_by("page_id", F.when(condition, recency()))
 
     sound = F.col("verdict") == "ok"
+    importable = in_scope(SOURCES, seasons) & (F.col("verdict") != "fetch_failed")
     choices = judged.groupBy(*PAGE_KEY).agg(
-        newest(in_scope() & (F.col("verdict") != "fetch_failed")).alias("current_id"),
-        newest(sound).alias("sound_id"),
+        newest(importable).alias("current_id"), newest(sound).alias("sound_id")
     )
     is_current = F.col("page_id").eqNullSafe(F.col("current_id"))
     return lookup(judged, choices, PAGE_KEY).select(

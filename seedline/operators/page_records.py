@@ -181,6 +181,7 @@ def _power_record(chunks: Column, layout: PowerLayout) -> Column:
         )
 
     fields = F.array(*(split_fields(F.get(chunks, number - 1)) for number in layout.fields))
+    # Passing the fields through a lambda splits each chunk once, rather than once per field.
     return F.transform(F.array(fields), read)[0]
 
 

@@ -1,6 +1,7 @@
 """Places in order within groups that are too large for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,23 +48,43 @@ def values_at(
     holds the place, so two passes do for millions of rows and six for any.
     """
     key, number = F.col(group), F.col(value)
-    extents = {g: ends for g, *ends in rows.groupBy(key).agg(F.min(number), F.max(number)).collect()}
-    searches = [(g, place, *extents[g]) for g, place in places]
-    declared = columns("_search int, _group bigint, _low bigint, _high bigint, _shift int")
-    while narrowing := [
-        (index, g, low, high, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
-        for index, (g, _, low, high) in enumerate(searches)
-        if low < high
-    ]:
+    extents = rows.groupBy(key).agg(F.min(number), F.max(number)).collect()
+    bounds = {group_id: (low, high) for group_id, low, high in extents}
+    targets = [_Target(group_id, place, *bounds[group_id]) for group_id, place in places]
+    while unsettled := [target for target in targets if target.low < target.high]:
+        ranges = literal_rows(
+            ((index, t.group_id, t.low, t.high, t.bin_bits) for index, t in enumerate(unsettled)),
+            columns("_target int, _group bigint, _low bigint, _high bigint, _bin_bits int"),
+        )
         bins = (
-            rows.select(key, number, F.inline(literal_rows(narrowing, declared)))
+            rows.select(key, number, F.inline(ranges))
             .where((key == F.col("_group")) & number.between(F.col("_low"), F.col("_high")))
-            .groupBy("_search", F.call_function("shiftright", number, F.col("_shift")))
-            .agg(F.count("*"), F.min(number), F.max(number))
+            .groupBy("_target", F.call_function("shiftright", number, F.col("_bin_bits")))
+            .agg(F.struct(F.min(number), F.max(number), F.count("*")).alias("bin"))
+            .collect()
         )
-        remaining = [place for _, place, _, _ in searches]
-        for index, _, size, low, high in sorted(bins.collect()):
-            if 0 < remaining[index] <= size:
-                searches[index] = (searches[index][0], remaining[index], low, high)
-            remaining[index] -= size
-    return [low for _, _, low, _ in searches]
+        for index, target in enumerate(unsettled):
+            target.narrow(sorted(row["bin"] for row in bins if row["_target"] == index))
+    return [target.low for target in targets]
+
+
+@dataclass
+class _Target:
+    """A wanted value: the one at ``place`` among its group's values from ``low`` to ``high``."""
+
+    group_id: int
+    place: int
+    low: int
+    high: int
+
+    @property
+    def bin_bits(self) -> int:
+        return max((self.high - self.low).bit_length() - _HISTOGRAM_BITS, 0)
+
+    def narrow(self, bins: Sequence[tuple[int, int, int]]) -> None:
+        for low, high, size in bins:
+            if self.place <= size:
+                self.low, self.high = low, high
+                return
+            self.place -= size
+        raise ValueError(f"group {self.group_id} has too few rows")

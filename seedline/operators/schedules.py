@@ -74,15 +74,16 @@ def rated_sides(sides: DataFrame, entrants: DataFrame, profiles: DataFrame) -> D
 def paired_sides(sides: DataFrame) -> DataFrame:
     """Rated sides as matchups again, with ``team_*`` and ``opp_*`` values as games have them."""
     figures = F.struct(F.col("team").alias("name"), *FEATURES)
+    roles = ROLE_PREFIXES.items()
     return (
         sides.groupBy("bracket_id", "matchup_no", "season")
-        .agg(*(F.max(F.when(F.col("side") == role, figures)).alias(role) for role in ROLE_PREFIXES))
+        .agg(*(F.max(F.when(F.col("side") == role, figures)).alias(role) for role, _ in roles))
         .selectExpr(
             "bracket_id",
             "matchup_no",
             "season",
-            *(f"{role}.{v} AS {prefix}{v}" for role, prefix in ROLE_PREFIXES.items() for v in FEATURES),
-            *(f"{role}.name AS {role}" for role in ROLE_PREFIXES),
+            *(f"{role}.{name} AS {prefix}{name}" for role, prefix in roles for name in FEATURES),
+            *(f"{role}.name AS {role}" for role, _ in roles),
         )
     )
 

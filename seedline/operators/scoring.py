@@ -41,7 +41,9 @@ def load_model(table: DataFrame, name: str) -> WinModel:
     return models[0]
 
 
-def models_table(spark: SparkSession, models: Sequence[WinModel], **keys: Sequence[int]) -> DataFrame:
+def models_table(
+    spark: SparkSession, models: Sequence[WinModel], **keys: Sequence[int]
+) -> DataFrame:
     """Models as a weights table. Each keyword adds a key column, with one value per model."""
     rows = [(*row, *key) for row, *key in zip(_weight_rows(models), *keys.values(), strict=True)]
     return small_table(spark, rows, SCORING_MODELS.columns | dict.fromkeys(keys, "bigint"))

@@ -96,15 +96,16 @@ def cross_validate(
     ]
 
 
-def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
+def best_candidate(candidates: Sequence[Candidate]) -> Candidate | None:
     """The most accurate candidate. Ties go to the smallest C, which is the simplest model."""
-    return max(candidates, key=lambda candidate: (candidate.mean_accuracy, -candidate.c))
+    return max(candidates, key=lambda tried: (tried.mean_accuracy, -tried.c), default=None)
 
 
 def search_report(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
     """One row per value of C and fold."""
+    best = best_candidate(candidates)
     rows = [
-        (c_no, fold, tried.c, n_test, share, tried.mean_accuracy, tried is best_candidate(candidates))
+        (c_no, fold, tried.c, n_test, share, tried.mean_accuracy, tried is best)
         for c_no, tried in enumerate(candidates)
         for fold, (n_test, share) in enumerate(zip(tried.fold_sizes, tried.accuracies))
     ]
@@ -126,8 +127,7 @@ def train_win_model(labelled_games: DataFrame, seed: int = DEFAULT_SEED) -> Trai
     )
     with cached(games):
         sizes = games.agg(*map(F.count_if, (complete & drawn, complete, ~complete))).first()
-        candidates = cross_validate(games.where(complete & drawn))
-        chosen = best_candidate(candidates) if candidates else None
+        chosen = best_candidate(cross_validate(games.where(complete & drawn)))
         models = [chosen.model] if chosen else []
         report = classification_report(score(games.where(complete & ~drawn), models))
         return Training(models, chosen and chosen.c, *sizes, materialize(report.drop("model_name")))

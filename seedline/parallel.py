@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_STEPS_AT_ONCE = 4
+
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps side by side and return their results in order.
@@ -13,6 +15,6 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     One step's tasks then fill the cores that another's last stages leave idle. All steps end
     before the first failure is raised, and each stays in the caller's job group.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -45,7 +45,9 @@ def opening_round_picks(
     return lines.select("bracket_id", "matchup_no", "line_no", *details)
 
 
-def pick_explanations(spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL) -> DataFrame:
+def pick_explanations(
+    spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
+) -> DataFrame:
     """Break each opening pick down into what every feature contributes to it."""
     data = LeagueData(spark, data_dir)
     return forecasts.explain_picks(forecasts.pick_matchups(data.rated_sides, [data.model(model)]))
@@ -103,7 +105,9 @@ def live_bracket_forecast(
     return picks.select(*_PICK_COLUMNS, "played")
 
 
-def bracket_backtest(spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL) -> DataFrame:
+def bracket_backtest(
+    spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
+) -> DataFrame:
     """Score forecast brackets against what really happened, round by round."""
     data = LeagueData(spark, data_dir)
     picks = forecasts.resolve_brackets(data.fields, [data.model(model)])

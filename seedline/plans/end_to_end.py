@@ -55,7 +55,8 @@ def full_import_run(
 
     stages = [rating_stages] if sources else []
     if aggregate:
-        stages += [partial(step, warehouse, data) for step in (_import_games, steps.import_entrants)]
+        stages.append(partial(_import_games, warehouse, data))
+        stages.append(partial(steps.import_entrants, warehouse, data))
     together(spark, *stages)
 
     ratings = [warehouse.read(RATINGS[source]) for source in SOURCES]
@@ -154,12 +155,13 @@ def _import_ratings(
     warehouse: Warehouse, data: LeagueData, sources: Sequence[str], last_season: int
 ) -> list[DataFrame]:
     seasons = seasons_through(last_season)
-    imports = (partial(steps.import_ratings, warehouse, data, source, seasons) for source in sources)
-    return together(warehouse.spark, *imports)
+    step = partial(steps.import_ratings, warehouse, data)
+    return together(warehouse.spark, *(partial(step, source, seasons) for source in sources))
 
 
 def _import_name_maps(warehouse: Warehouse, data: LeagueData) -> DataFrame:
-    with steps.checked_records(warehouse, "name", uploads.name_records(data.csv_uploads)) as records:
+    records = uploads.name_records(data.csv_uploads)
+    with steps.checked_records(warehouse, "name", records):
         merged = merge_name_maps(data.dictionary, uploads.name_entries(records))
         return warehouse.replace(ALIASES, merged)
 

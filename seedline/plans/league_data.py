@@ -79,7 +79,8 @@ class LeagueData:
     def sides(self) -> DataFrame:
         """Both sides of the opening matchups, with their bracket's league and season."""
         first_rounds = schedules.opening_rounds(schedules.usable_slots(self.bracket_slots))
-        return schedules.opening_sides(self.schedule, first_rounds.join(self.brackets, "bracket_id"))
+        brackets = first_rounds.join(self.brackets, "bracket_id")
+        return schedules.opening_sides(self.schedule, brackets)
 
     @cached_property
     def rated_sides(self) -> DataFrame:

@@ -54,9 +54,12 @@ def column_type_inference(
     return page_audits.infer_column_types(pages)
 
 
-def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_validation(
+    spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Give every capture a verdict, and name an older sound one where the current is broken."""
-    return page_audits.validate_captures(spread(LeagueData(spark, data_dir).rating_pages))
+    archive = spread(LeagueData(spark, data_dir).rating_pages)
+    return page_audits.validate_captures(archive, seasons_through(last_season))
 
 
 def page_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

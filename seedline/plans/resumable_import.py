@@ -51,7 +51,7 @@ def import_restart(
 def import_seasons(
     warehouse: Warehouse, data: LeagueData, last_season: int, stop_season: int | None = None
 ) -> None:
-    """Add the unfinished seasons to both rating tables, oldest first.
+    """Add the unfinished seasons to both rating tables, oldest first and a few at a time.
 
     A season is recorded as finished only after both sources are written. One that is not is
     written again in full, over whatever a stopped run left of it. ``stop_season`` ends the run
@@ -67,27 +67,28 @@ def import_seasons(
     if not seasons:
         return
     with ExitStack() as caches:
-        pages = {
-            source: caches.enter_context(cached(steps.current_pages(data.rating_pages, source, seasons)))
-            for source in SOURCES
-        }
+        pages, rows = {}, {}
+        for source in SOURCES:
+            pages[source] = steps.current_pages(data.rating_pages, source, seasons)
+            rows[source] = _by_season(pages[source], data.dictionary, source)
+        for reused in (*pages.values(), *rows.values()):
+            caches.enter_context(cached(reused))
         page_counts = _quarantine(warehouse, *pages.values())
-        rows = {
-            source: caches.enter_context(cached(_by_season(pages[source], data.dictionary, source)))
-            for source in SOURCES
-        }
 
         def write(source: str, season: int) -> None:
             of_season = rows[source].where(F.col("season") == season)
             warehouse.put_partition(RATINGS[source], of_season, season=season)
 
-        for season in seasons:
-            if season == stop_season:
-                write(EFFICIENCY, season)
-                return
-            together(spark, *(partial(write, source, season) for source in SOURCES))
+        def finish(season: int) -> None:
+            for source in SOURCES:
+                write(source, season)
             entries = [(s, season, *page_counts.get((s, season), (0, 0)), run_no) for s in SOURCES]
-            warehouse.append(FINISHED_SEASONS, small_table(spark, entries, FINISHED_SEASONS.columns))
+            record = small_table(spark, entries, FINISHED_SEASONS.columns)
+            warehouse.put_partition(FINISHED_SEASONS, record, season=season)
+
+        together(spark, *(partial(finish, season) for season in seasons if season != stop_season))
+        if stop_season in seasons:
+            write(EFFICIENCY, stop_season)
 
 
 def import_progress(warehouse: Warehouse) -> DataFrame:

@@ -31,7 +31,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each model ranks wins above losses, as the exact area under its ROC curve."""
+    """Measure how well each model ranks wins above losses: the exact area under its ROC curve."""
     return evaluation.ranking_quality(_scored(LeagueData(spark, data_dir)))
 
 

@@ -13,8 +13,8 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 def statement_names() -> list[str]:
     """The names of all statements, the shared building blocks included."""
-    entries = files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    names = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

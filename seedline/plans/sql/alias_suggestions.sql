@@ -13,7 +13,8 @@ WITH pairs AS (
     FROM pairs
 )
 SELECT league_id, source, name,
-    row_number() OVER (PARTITION BY league_id, source, name ORDER BY distance, candidate) AS choice_no,
+    row_number() OVER (PARTITION BY league_id, source, name ORDER BY distance, candidate)
+        AS choice_no,
     candidate, distance
 FROM measured
 WHERE distance <= 3

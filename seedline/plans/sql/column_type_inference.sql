@@ -18,7 +18,8 @@ WITH page_values AS (
     GROUP BY ALL
 )
 SELECT page_id, field, n_values, n_not_numeric,
-    CASE WHEN whole THEN 'bigint' WHEN n_not_numeric = 0 THEN 'double' ELSE 'string' END AS page_type,
+    CASE WHEN whole THEN 'bigint' WHEN n_not_numeric = 0 THEN 'double' ELSE 'string' END
+        AS page_type,
     CASE
         WHEN bool_and(whole) OVER league_season THEN 'bigint'
         WHEN sum(n_not_numeric) OVER league_season = 0 THEN 'double'

@@ -1,7 +1,8 @@
 -- uses: upload_records
 WITH listed AS (
     SELECT DISTINCT ON (bracket_id, kind, team)
-        bracket_id, kind, texts[wanted[1]] AS team, wholes[wanted[2]] AS seed, wholes[wanted[3]] AS rpi
+        bracket_id, kind, texts[wanted[1]] AS team,
+        wholes[wanted[2]] AS seed, wholes[wanted[3]] AS rpi
     FROM upload_records
     JOIN (VALUES
         ('team_data', ['Team', 'Team_Seed', 'Team_RPI']),

@@ -16,5 +16,6 @@ WITH RECURSIVE picks AS MATERIALIZED (
     )
     JOIN picks USING (bracket_id, team, opponent)
 )
-SELECT bracket_id, round_no, matchup_no, team, opponent, p, winner, real_winner IS NOT NULL AS played
+SELECT bracket_id, round_no, matchup_no, team, opponent, p, winner,
+    real_winner IS NOT NULL AS played
 FROM reached

@@ -4,7 +4,8 @@ WITH uploaded AS (
         league_id, replace(kind, '_names', '') AS source,
         texts['Alias'] AS alias_name, texts['Canonical'] AS target
     FROM upload_records
-    WHERE kind IN ('efficiency_names', 'power_names') AND alias_name IS NOT NULL AND target IS NOT NULL
+    WHERE kind IN ('efficiency_names', 'power_names')
+        AND alias_name IS NOT NULL AND target IS NOT NULL
     ORDER BY upload_id DESC, record_no DESC
 )
 SELECT league_id, source, alias_name,

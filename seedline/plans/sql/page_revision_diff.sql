@@ -16,8 +16,11 @@ WITH revised AS (
     ORDER BY record_no DESC
 )
 SELECT new_page_id, name, old_page_id,
-    CASE WHEN a.page_id IS NULL THEN 'added' WHEN b.page_id IS NULL THEN 'removed' ELSE 'changed' END
-        AS outcome,
+    CASE
+        WHEN a.page_id IS NULL THEN 'added'
+        WHEN b.page_id IS NULL THEN 'removed'
+        ELSE 'changed'
+    END AS outcome,
     a.eff_rank AS old_rank, b.eff_rank AS new_rank, a.adj_em AS old_adj_em, b.adj_em AS new_adj_em
 FROM (FROM listed WHERE page_id = old_page_id) AS a
 FULL JOIN (FROM listed WHERE page_id = new_page_id) AS b USING (new_page_id, old_page_id, name)

@@ -5,13 +5,13 @@ WITH visible AS (
     WHERE html IS NOT NULL
 ), parts AS (
     SELECT page_id, page,
-        regexp_replace(page, '(?i)<(a|span)\b[^>]*>[^<]*</(a|span)>', '<!>', 'g') AS without_children,
+        regexp_replace(page, '(?i)<(a|span)\b[^>]*>[^<]*</(a|span)>', '<!>', 'g') AS childless,
         regexp_extract(page, '(?is)<div class="power-page">(.*?)(</div></div>|$)', 1) AS container
     FROM visible
 ), encoded AS (
     SELECT page_id, 'cell' AS selector, flatten([
         string_split(cell, '<!>')
-        FOR cell IN regexp_extract_all(without_children, '(?i)<td\b[^>]*>((?:[^<]|<!>)*)', 1)
+        FOR cell IN regexp_extract_all(childless, '(?i)<td\b[^>]*>((?:[^<]|<!>)*)', 1)
     ]) AS texts
     FROM parts
     UNION ALL

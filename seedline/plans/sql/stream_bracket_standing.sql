@@ -8,7 +8,8 @@ SELECT bracket_id, name AS team,
         ELSE 'alive'
     END AS standing
 FROM (
-    SELECT bracket_id, round_no, unnest([team, opponent]) AS name, unnest([wins = 1, wins = 0]) AS won
+    SELECT bracket_id, round_no,
+        unnest([team, opponent]) AS name, unnest([wins = 1, wins = 0]) AS won
     FROM game_sides JOIN round_names USING (round_name)
     WHERE bracket_id IS NOT NULL AND wins IN (0, 1) AND team <> opponent
 )

@@ -74,13 +74,15 @@ def import_ratings(
 
 def import_entrants(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the entrants table from the uploaded team and opponent files."""
-    with checked_records(warehouse, "entrant", uploads.entrant_records(data.csv_uploads)) as records:
+    records = uploads.entrant_records(data.csv_uploads)
+    with checked_records(warehouse, "entrant", records):
         return warehouse.replace(ENTRANTS, uploads.entrants(records))
 
 
 def import_matchups(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the matchups table from the uploaded schedule files."""
-    with checked_records(warehouse, "matchup", uploads.matchup_records(data.csv_uploads)) as records:
+    records = uploads.matchup_records(data.csv_uploads)
+    with checked_records(warehouse, "matchup", records):
         return warehouse.save("matchups", uploads.matchups(records))
 
 
@@ -105,7 +107,7 @@ def train_and_save(
     # A game that was only uploaded has no report number to draw and fold it by, but it has a key.
     games = labelled_games.withColumn("side_id", F.coalesce("side_id", F.xxhash64(*GAME_KEY)))
     training = train_win_model(games.where(F.col("season") < target_season), seed)
-    log.info("%d examples; %d incomplete games set aside", training.n_examples, training.n_set_aside)
+    log.info("%d examples; %d games set aside", training.n_examples, training.n_set_aside)
     if not training.models:
         log.warning("too few examples before season %d to train a model", target_season)
     together(

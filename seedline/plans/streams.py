@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_MODEL, SOURCES
+from seedline.domain import DEFAULT_MODEL, LAST_SEASON, SOURCES, seasons_through
 from seedline.operators.profiles import STRENGTH
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import read_input
@@ -25,12 +25,22 @@ _ARRIVAL_TIMES = {GAME_SIDES.name: "received_at", RATING_PAGES.name: "fetched_at
 
 
 def stream_ratings_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Keep both rating tables current as captures arrive, each replacing its page's rows."""
     warehouse = Warehouse(spark, output_dir)
     with cached(LeagueData(spark, data_dir).dictionary) as dictionary:
-        stream = partial(captures.refresh_ratings, warehouse=warehouse, dictionary=dictionary)
+        stream = partial(
+            captures.refresh_ratings,
+            warehouse=warehouse,
+            dictionary=dictionary,
+            seasons=seasons_through(last_season),
+        )
         _catch_up(warehouse, data_dir, inbox, RATING_PAGES, stream)
     efficiency, power = (
         warehouse.read_or_empty(RATINGS[source]).select(

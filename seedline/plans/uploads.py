@@ -49,12 +49,15 @@ def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Upsert uploaded name maps into the alias table, which starts from the hand-kept maps."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.create_if_absent(ALIASES, data.dictionary)
-    with steps.checked_records(warehouse, "name", uploads.name_records(data.csv_uploads)) as records:
+    records = uploads.name_records(data.csv_uploads)
+    with steps.checked_records(warehouse, "name", records):
         merged = materialize(merge_name_maps(stored, uploads.name_entries(records)))
     return warehouse.replace(ALIASES, merged)
 
 
-def late_games_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def late_games_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert late and corrected games from uploaded files, without counting a game twice.
 
     The games table starts from the reported games. Only seasons with updates are rewritten.
@@ -65,5 +68,6 @@ def late_games_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     with steps.checked_records(warehouse, "game", records):
         seasons = partition_values(uploads.accepted(records), "season")
         touched = target.where(F.col("season").isin(seasons))
-        warehouse.replace_partitions(GAMES, upsert(touched, uploads.game_updates(records), GAME_KEY))
+        merged = upsert(touched, uploads.game_updates(records), GAME_KEY)
+        warehouse.replace_partitions(GAMES, merged)
     return warehouse.read(GAMES).select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")

@@ -45,9 +45,8 @@ def csv_records(files: DataFrame) -> DataFrame:
             F.slice(lines, 2, F.array_size(lines)).alias("body"),
         )
         .select(*carried, "header", F.posexplode_outer("body").alias("record_no", "line"))
-        .withColumns(
-            {"record_no": F.col("record_no").cast("bigint") + 1, "fields": csv_fields(F.col("line"))}
-        )
+        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("malformed", F.array_size("fields") != F.array_size("header"))
     )
 

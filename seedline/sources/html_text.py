@@ -54,7 +54,8 @@ def page_texts(html: Column, selectors: Column, container_class: str = CONTAINER
     @F.arrow_udf("array<array<string>>")
     def extract(pages: pa.Array, wanted: pa.Array) -> pa.Array:
         top = _Place(container_class)
-        texts = [_select(page.as_py() or "", names.as_py(), top) for page, names in zip(pages, wanted)]
+        requests = zip(pages, wanted.to_pylist())
+        texts = [_select(page.as_py() or "", names, top) for page, names in requests]
         return pa.array(texts, pa.list_(pa.list_(pa.string())))
 
     return extract(html, selectors)

@@ -1,5 +1,7 @@
 """A folder of Parquet tables, one subfolder each, on any file system that Spark can write to."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
+        self._marking = Lock()
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -90,7 +93,8 @@ class Warehouse:
     def mark(self, table: Table, label: str) -> None:
         """Leave a label on a table. It lasts until the table is replaced."""
         file_system, marker = self._marker(table, label)
-        file_system.createNewFile(marker)
+        with self._marking:
+            file_system.createNewFile(marker)
 
     def is_marked(self, table: Table, label: str) -> bool:
         """Whether the table bears the label."""

@@ -1,5 +1,6 @@
 """The stream over page captures, which keeps both rating tables current."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,66 +14,61 @@ from seedline.operators.joins import lookup
 from seedline.operators.page_records import parse_pages, rejected_pages, typed_ratings
 from seedline.parallel import together
 from seedline.sources.scratch import cached
-from seedline.sources.tables import CAPTURE, RATINGS, Table, columns
+from seedline.sources.tables import QUARANTINED_PAGES, RATINGS
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import for_each_batch, rewrite_partitions
+from seedline.streaming.sinks import (
+    BatchSpan,
+    for_each_batch,
+    journal,
+    read_journal,
+    rewrite_partitions,
+)
 
 # Every capture that was at some time its page's newest, with the reason if it was rejected. The
 # rating tables cannot tell this, since a rejected capture leaves no row in them.
 APPLIED_CAPTURES = {
-    source: Table(
-        f"applied_{source}_captures",
-        CAPTURE | columns("reason string, batch_no bigint"),
-        partition_by=("batch_no",),
-    )
-    for source in SOURCES
+    source: journal(f"applied_{source}_captures", QUARANTINED_PAGES.columns) for source in SOURCES
 }
 
 
 def refresh_ratings(
-    captures: DataFrame, warehouse: Warehouse, dictionary: DataFrame
+    captures: DataFrame, warehouse: Warehouse, dictionary: DataFrame, seasons: Sequence[int]
 ) -> DataStreamWriter:
     """Replace a page's rows whenever a newer usable capture of it arrives.
 
     Older and failed captures change nothing and are not parsed.
     """
 
+    def refresh(batch: DataFrame, span: BatchSpan, source: str) -> None:
+        table, applied = RATINGS[source], APPLIED_CAPTURES[source]
+        newer = _newer_than(current_captures(batch, [source], seasons), span.earlier(applied))
+        with cached(parse_pages(newer, source)) as pages:
+            replaced = span.append(applied, pages)
+            rows = table.conform(canonicalize(typed_ratings(pages, source), dictionary, source))
+
+            def swap_pages(current: DataFrame) -> DataFrame:
+                kept = lookup(current, replaced, ["league_id", "season", "division_no"], "anti")
+                return kept.unionByName(rows)
+
+            rewrite_partitions(
+                warehouse, table, span.batch_no, replaced, swap_pages, may_empty=True
+            )
+
     def handle(batch: DataFrame, batch_no: int) -> None:
-        refresh = partial(_refresh_source, batch, batch_no, warehouse, dictionary)
-        together(batch.sparkSession, *(partial(refresh, source) for source in SOURCES))
+        span = BatchSpan.of(warehouse, batch, batch_no, F.col("season"))
+        together(batch.sparkSession, *(partial(refresh, batch, span, source) for source in SOURCES))
 
-    return for_each_batch(captures.where(in_scope() & is_usable()), warehouse, "ratings", handle)
+    usable = captures.where(in_scope(SOURCES, seasons) & is_usable())
+    return for_each_batch(usable, warehouse, "ratings", handle)
 
 
 def quarantined_captures(warehouse: Warehouse, source: str) -> DataFrame:
     """The captures of a source that the stream has rejected, each with its reason."""
-    return rejected_pages(warehouse.read_or_empty(APPLIED_CAPTURES[source]))
+    return rejected_pages(read_journal(warehouse, APPLIED_CAPTURES[source]))
 
 
-def _refresh_source(
-    batch: DataFrame, batch_no: int, warehouse: Warehouse, dictionary: DataFrame, source: str
-) -> None:
-    applied = (
-        warehouse.read_or_empty(APPLIED_CAPTURES[source])
-        .where(F.col("batch_no") < batch_no)
-        .groupBy(*PAGE_KEY)
-        .agg(F.max(recency()).alias("applied"))
-    )
-    newer = (
-        current_captures(batch, [source])
-        .join(applied, list(PAGE_KEY), "left")
-        .where(F.col("applied").isNull() | (recency() > F.col("applied")))
+def _newer_than(captures: DataFrame, applied: DataFrame) -> DataFrame:
+    newest = applied.groupBy(*PAGE_KEY).agg(F.max(recency()).alias("applied"))
+    return captures.join(newest, list(PAGE_KEY), "left").where(
+        F.col("applied").isNull() | (recency() > F.col("applied"))
     )
-    with cached(parse_pages(newer, source)) as pages:
-        table = RATINGS[source]
-        rows = table.conform(canonicalize(typed_ratings(pages, source), dictionary, source))
-        page = ["league_id", "season", "division_no"]
-        rewrite_partitions(
-            warehouse,
-            table,
-            batch_no,
-            pages,
-            lambda current: lookup(current, pages, page, "anti").unionByName(rows),
-            may_empty=True,
-        )
-        warehouse.put_partition(APPLIED_CAPTURES[source], pages, batch_no=batch_no)

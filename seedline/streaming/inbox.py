@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seedline.functions.numbers import day_number
 from seedline.sources.tables import Table
 
 Stream = Callable[[DataFrame], DataStreamWriter]
@@ -37,7 +38,7 @@ def backfill(
     Each stretch is delivered to the inbox and drained in a run of its own, as a scheduled job
     would have met it.
     """
-    day = F.unix_date(F.col(arrived_at).cast("date"))
+    day = day_number(arrived_at)
     first, last = archive.agg(F.min(day), F.max(day)).first()
     if first is None:
         return

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.domain import DEFAULT_SEED, FINAL_ROUND, GAME_KEY, SOURCES, TEAM_KEY
 from seedline.functions.knockout import power_of_two
+from seedline.functions.numbers import all_known, day_number
 from seedline.operators.features import with_label, with_ratings
 from seedline.operators.games import (
     draw_one_side,
@@ -72,7 +73,7 @@ def append_games(
     """Append each game once, from a random one of its reports in the first batch that has any."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, "game_date")
+        span = BatchSpan.of(warehouse, batch, batch_no, day_number("game_date"))
         games = draw_one_side(batch, seed)
         span.append(STREAMED_GAMES, span.unseen(STREAMED_GAMES, games, GAME_KEY))
 
@@ -83,8 +84,8 @@ def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Append each pair of a winner's and a loser's report that were received within a day."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, "received_at")
-        waiting = span.earlier(PAIRING_REPORTS, slack_days=1)
+        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
+        waiting = span.earlier(PAIRING_REPORTS, slack=1)
         unseen = span.unseen(PAIRING_REPORTS, batch.distinct(), ["side_id"])
         new = span.append(PAIRING_REPORTS, unseen)
         pairs = mirror_pairs(new, waiting.unionByName(new)).union(mirror_pairs(waiting, new))
@@ -101,14 +102,16 @@ def mirror_pairs(winners: DataFrame, losers: DataFrame) -> DataFrame:
     """
 
     def period(days_later: int) -> Column:
-        return F.floor((F.unix_date(F.col("received_at").cast("date")) + days_later) / 2)
+        return F.floor((day_number("received_at") + days_later) / 2)
 
-    key = ["league_id", "season", "game_date", "winner", "loser", "period"]
+    day = ["league_id", "season", "game_date"]
+    key = [*day, "winner", "loser", "period"]
+    within_reach = F.explode(F.array(period(-1), period(1)))
     won = winners.where(F.col("wins") == 1).select(
-        *key[:3], "team", "opponent", F.explode(F.array(period(-1), period(1))), "side_id", "received_at"
+        *day, "team", "opponent", within_reach, "side_id", "received_at"
     )
     lost = losers.where(F.col("wins") == 0).select(
-        *key[:3], "opponent", "team", period(0), "side_id", "received_at"
+        *day, "opponent", "team", period(0), "side_id", "received_at"
     )
     first, last = F.least("won_at", "lost_at"), F.greatest("won_at", "lost_at")
     return (
@@ -125,7 +128,7 @@ def monitor_model(
     """Score each report once, and add it to the totals of the day on which it was received."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, "received_at")
+        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
         scored = score(with_label(with_ratings(batch, profiles)), [model]).selectExpr(
             "side_id",
             "year(received_at) AS year",
@@ -152,11 +155,13 @@ def daily_model_health(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def alert_on_names(reports: DataFrame, warehouse: Warehouse, profiles: DataFrame) -> DataStreamWriter:
+def alert_on_names(
+    reports: DataFrame, warehouse: Warehouse, profiles: DataFrame
+) -> DataStreamWriter:
     """Keep an alert for each name that reports use but a rating source lacks in that season."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, "received_at")
+        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
         uses = batch.withColumn("team", F.explode(names_in_game()))
         lacking = (F.when(~F.col(f"has_{source}").eqNullSafe(True), source) for source in SOURCES)
         misses = (
@@ -185,7 +190,7 @@ def track_standings(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     sides = F.stack(F.lit(2), "team", team_won, "opponent", ~team_won).alias("name", "won")
     facts = (
         knockout_games(reports)
-        .where(F.col("bracket_id").isNotNull() & has_result() & (F.col("team") != F.col("opponent")))
+        .where(all_known("bracket_id") & has_result() & (F.col("team") != F.col("opponent")))
         .select("bracket_id", "round_no", sides)
         .select(
             F.pmod(F.floor(F.col("bracket_id") / _BRACKETS_PER_SHELF), _N_SHELVES).alias("shelf"),
@@ -207,10 +212,11 @@ def track_standings(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 def current_standings(warehouse: Warehouse) -> DataFrame:
     """Who is out, alive or champion in each bracket, as kept by :func:`track_standings`."""
     won_final = F.bit_get("won_rounds", F.lit(FINAL_ROUND)) == 1
+    standing = F.when(F.col("lost"), "out").when(won_final, "champion").otherwise("alive")
     return warehouse.read_or_empty(STANDINGS).select(
         "bracket_id",
         "team",
         F.bit_count("won_rounds").cast("bigint").alias("rounds_won"),
         "last_round",
-        F.when(F.col("lost"), "out").when(won_final, "champion").otherwise("alive").alias("standing"),
+        standing.alias("standing"),
     )

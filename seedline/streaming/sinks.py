@@ -11,21 +11,21 @@ from seedline.sources.scratch import cached
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse, partition_values
 
-_BATCH_FOLDER = columns("batch_no bigint, first_day int, last_day int")
+_BATCH_FOLDER = columns("batch_no bigint, span_start int, span_end int")
 
 
 def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands on each batch with its number, and keeps its progress in the warehouse."""
+    """A writer that hands on each numbered batch, and keeps its progress beside the tables."""
     progress = f"{warehouse.root}/stream_progress/{name}"
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
 def journal(name: str, declared: Mapping[str, str]) -> Table:
-    """An append-only table with a folder per batch, named after the days that its rows span.
+    """An append-only table with a folder per batch, named after the time that its rows span.
 
-    Days count from 1970. A lookup by day opens only the folders that can hold a match.
+    Time is a whole number, a day or a season. A lookup opens only the folders that can match.
     """
     return Table(name, {**declared, **_BATCH_FOLDER}, tuple(_BATCH_FOLDER))
 
@@ -37,26 +37,25 @@ def read_journal(warehouse: Warehouse, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchSpan:
-    """A batch's number and the days that its rows span, which name its folder in a journal."""
+    """A batch's number and the time that its rows span, which name its folder in a journal."""
 
     warehouse: Warehouse
     batch_no: int
-    first_day: int
-    last_day: int
+    span_start: int
+    span_end: int
 
     @classmethod
-    def of(cls, warehouse: Warehouse, batch: DataFrame, batch_no: int, dated: str) -> "BatchSpan":
-        """The span of a batch by one of its date or time columns."""
-        day = F.unix_date(F.col(dated).cast("date"))
-        bounds = batch.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    def of(cls, warehouse: Warehouse, batch: DataFrame, batch_no: int, time: Column) -> "BatchSpan":
+        """The span of a batch by each row's day or season."""
+        bounds = batch.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
         return cls(warehouse, batch_no, *bounds)
 
-    def earlier(self, table: Table, slack_days: int = 0) -> DataFrame:
-        """What earlier batches wrote for these days, give or take some."""
+    def earlier(self, table: Table, slack: int = 0) -> DataFrame:
+        """What earlier batches wrote for this time, give or take some."""
         return self.warehouse.read_or_empty(table).where(
             (F.col("batch_no") < self.batch_no)
-            & (F.col("last_day") >= self.first_day - slack_days)
-            & (F.col("first_day") <= self.last_day + slack_days)
+            & (F.col("span_end") >= self.span_start - slack)
+            & (F.col("span_start") <= self.span_end + slack)
         )
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ class BatchSpan:
         return self.warehouse.put_partition(table, rows, **folder)
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the journal lacks. A key must imply its day."""
+        """The rows whose key the journal lacks. Rows with the same key must have the same time."""
         return rows.join(self.earlier(table), list(keys), "anti")
 
 

@@ -48,7 +48,8 @@ _INPUTS = (
 def frame(spark: SparkSession, declaration: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples."""
     columns = tables.columns(declaration)
-    return spark.createDataFrame(_arrow(columns, [dict(zip(columns, r)) for r in rows]), declaration)
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(_arrow(columns, records), declaration)
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
@@ -67,7 +68,8 @@ def write_inputs(folder: Path, **rows: Iterable[Mapping]) -> str:
     """A folder with all input tables. Those that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in _INPUTS:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
@@ -83,8 +85,8 @@ def model_row(name: str, **weights: float) -> dict:
 
 def efficiency_row(rank, name: str, record: str = "30-4", margin: str = "+25.10") -> str:
     """One team on an efficiency page."""
-    figures = [record, margin, "118.2", "<span>5</span>", "93.1", "66.0", "-.012", "+8.40"]
-    cells = [rank, f"<a>{name}</a> <span>2</span>", "<a>NW</a>", *figures, "109.9", "101.5", "+1.75"]
+    cells = [rank, f"<a>{name}</a> <span>2</span>", "<a>NW</a>", record, margin]
+    cells += "118.2 <span>5</span> 93.1 66.0 -.012 +8.40 109.9 101.5 +1.75".split()
     return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
 
 

@@ -4,8 +4,6 @@ import math
 from collections import Counter
 from itertools import product
 
-import pytest
-
 from seedline.domain import EFFICIENCY_FEATURES, ROUND_NAMES
 from seedline.plans import brackets
 from tests.building import model_row, report, write_inputs
@@ -43,8 +41,8 @@ def league(folder, seeds, predictors, bracket_slots, n_brackets=1, **more):
 def four_entrants(folder, **more):
     guess = slots(1, ["Birch", "Cedar"])[0] | {"location_city": "Elmford"}
     schedule = [*slots(1, ["Draft", "Draft"], round_no=5), *slots(1, list(SEEDS)), guess]
-    weights = [model_row("house", w_seed=-0.5)]
-    return league(folder, SEEDS, dict.fromkeys(SEEDS, 1.0), schedule, 2, scoring_models=weights, **more)
+    more["scoring_models"] = [model_row("house", w_seed=-0.5)]
+    return league(folder, SEEDS, dict.fromkeys(SEEDS, 1.0), schedule, n_brackets=2, **more)
 
 
 def sigmoid(margin):
@@ -52,12 +50,18 @@ def sigmoid(margin):
 
 
 def test_winners_move_on_and_ties_go_to_the_opponent(spark, tmp_path):
-    picks = brackets.bracket_resolution(spark, four_entrants(tmp_path / "in"), str(tmp_path / "out"))
-    assert [(*pick[1:3], pick.p, pick.result_text, pick.location_city) for pick in picks.collect()] == [
-        (5, 1, pytest.approx(sigmoid(1.5)), f"Alder defeats Birch in the {ROUND_NAMES[4]} | 0.82", None),
-        (5, 2, 0.5, f"Dogwood defeats Cedar in the {ROUND_NAMES[4]} | 0.5", None),
-        (6, 1, pytest.approx(sigmoid(0.5)), f"Alder defeats Dogwood in the {ROUND_NAMES[5]} | 0.62", "Elmford"),
+    inputs = four_entrants(tmp_path / "in")
+    picks = brackets.bracket_resolution(spark, inputs, str(tmp_path / "out"))
+    assert [pick.result_text for pick in picks.collect()] == [
+        "Alder defeats Birch in the National Semifinals | 0.82",
+        "Dogwood defeats Cedar in the National Semifinals | 0.5",
+        "Alder defeats Dogwood in the National Championship | 0.62",
     ]
+    assert_rows(
+        picks,
+        "round_no matchup_no p location_city",
+        [(5, 1, sigmoid(1.5), None), (5, 2, 0.5, None), (6, 1, sigmoid(0.5), "Elmford")],
+    )
     skipped = spark.read.parquet(str(tmp_path / "out" / "skipped_brackets"))
     assert_rows(skipped, "bracket_id status", [(2, "no_slots")])
 
@@ -71,7 +75,11 @@ def test_real_results_overrule_the_model(spark, tmp_path):
     assert_rows(
         brackets.live_bracket_forecast(spark, inputs, through_round=5),
         "round_no team winner played",
-        [(5, "Alder", "Birch", True), (5, "Cedar", "Dogwood", False), (6, "Birch", "Dogwood", False)],
+        [
+            (5, "Alder", "Birch", True),
+            (5, "Cedar", "Dogwood", False),
+            (6, "Birch", "Dogwood", False),
+        ],
     )
 
 
@@ -84,7 +92,8 @@ def test_uploaded_entrants_take_the_figures_of_the_role_they_play(spark, tmp_pat
         "opponent_data": "Opponent,Opp_Seed,Opp_RPI\nAlder,3,1\nBirch,4,1\nCedar,9,1\nDogwood,2,1",
     }
     sent = [{"bracket_id": 7, "kind": kind, "content": text} for kind, text in files.items()]
-    mixed = [f | {"bracket_id": 8, "content": f["content"].replace("2,2010", "2,2011")} for f in sent]
+    files["matchups"] = schedule.replace("2,2010", "2,2011")
+    mixed = [{"bracket_id": 8, "kind": kind, "content": text} for kind, text in files.items()]
     inputs, out = four_entrants(tmp_path / "in", csv_uploads=sent + mixed), tmp_path / "out"
     final = brackets.uploaded_bracket_forecast(spark, inputs, str(out)).where("round_no = 6")
     assert_rows(final, "bracket_id team opponent p", [(7, "Alder", "Cedar", sigmoid(3.0))])
@@ -120,7 +129,8 @@ def outcomes(lineup, round_no):
     pairs = list(zip(lineup[::2], lineup[1::2]))
     team_chances = [sigmoid(INTERCEPT + PREDICTORS[a] - PREDICTORS[b]) for a, b in pairs]
     for winners in product(*pairs):
-        chance = math.prod(p if w == a else 1 - p for w, (a, _), p in zip(winners, pairs, team_chances))
+        results = zip(winners, pairs, team_chances)
+        chance = math.prod(p if winner == team else 1 - p for winner, (team, _), p in results)
         picks = [(round_no, matchup_no, name) for matchup_no, name in enumerate(winners, 1)]
         for later_chance, later_picks in outcomes(winners, round_no + 1):
             yield chance * later_chance, picks + later_picks

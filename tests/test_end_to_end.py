@@ -53,11 +53,14 @@ def test_loose_files_become_a_forecast_and_stages_can_be_skipped(spark, tmp_path
     files, tables, out = (tmp_path / name for name in ("files", "tables", "out"))
     save_made_up_league(files)
     cli.main(f"file_intake --data-dir {files} --output-dir {tables}".split())
-    cli.main(f"import_and_forecast --data-dir {tables} --output-dir {out} --target-season 2004".split())
+    options = f"--data-dir {tables} --output-dir {out} --target-season 2004"
+    cli.main(f"import_and_forecast {options}".split())
     assert f"Alder State defeats Dogwood in the {ROUND_NAMES[5]}" in capsys.readouterr().out
 
     power_files = set((out / "power_ratings").rglob("*.parquet"))
-    summary = end_to_end.full_import_run(spark, str(tables), str(out), last_season=2003, power=False)
+    summary = end_to_end.full_import_run(
+        spark, str(tables), str(out), last_season=2003, power=False
+    )
     assert set((out / "power_ratings").rglob("*.parquet")) == power_files
     assert_rows(
         summary,
@@ -76,8 +79,8 @@ def test_pages_lead_to_champions(spark, data_dir, tmp_path):
     duck = duckdb_over(data_dir)
     for source, texts in {"efficiency": [], "power": ["sched", "sched_rank"]}.items():
         imported = duck.sql(sql.statement(f"{source}_ratings_import"))
-        columns = [f"{name}::VARCHAR AS {name}" if name in texts else name for name in imported.columns]
-        imported = imported.select(f"page_id * 10000 + record_no AS rating_id, {', '.join(columns)}")
+        columns = ", ".join(f"{c}::VARCHAR AS {c}" if c in texts else c for c in imported.columns)
+        imported = imported.select(f"page_id * 10000 + record_no AS rating_id, {columns}")
         duck.from_arrow(imported.to_arrow_table()).create_view(f"stored_{source}")
     n_examples = len(duck.sql(sql.statement("pair_features")).filter("is_example"))
     statuses = duck.sql(sql.statement("bracket_validation")).filter("season = 2018")

@@ -26,7 +26,8 @@ def test_whole_numbers_are_plain_and_fit_64_bits(spark):
 
 def test_decimals_are_plain(spark):
     refused = ["1d", "1e3", "NaN", "Infinity", ".", "1.2.3", "N/A", "30-4"]
-    cases = [("+25.10", 25.1), ("-.012", -0.012), ("5.", 5.0), *((value, None) for value in refused)]
+    cases = [("+25.10", 25.1), ("-.012", -0.012), ("5.", 5.0)]
+    cases += [(value, None) for value in refused]
     check(spark, "string", lambda value: numbers.parse_as(value, "double"), cases)
 
 
@@ -42,7 +43,7 @@ def test_only_finite_values_stay(spark):
 
 
 def test_name_follows_the_first_space(spark):
-    cases = [("\t 12  Alder  St. \n", "Alder  St."), ("12", None), ("12 Alder", None)]
+    cases = [("\t 12  Alder  St.\xa0\n", "Alder  St."), ("12", None), ("12\xa0Alder", None)]
     check(spark, "string", text.name_after_rank, cases)
 
 
@@ -51,7 +52,7 @@ def test_markers_are_literal(spark):
 
 
 def test_fields_split_at_unicode_white_space(spark):
-    check(spark, "string", text.split_fields, [(" a b\t\nc ", ["a", "b", "c"]), (" ", [])])
+    check(spark, "string", text.split_fields, [(" a\xa0b\t\nc ", ["a", "b", "c"]), (" ", [])])
 
 
 def test_strides_leave_out_the_remainder(spark):
@@ -68,7 +69,8 @@ def test_marker_records_overlap_and_may_be_cut_short(spark):
 
 
 def test_round_names_and_numbers(spark):
-    check(spark, "string", knockout.round_number, [("Elite Eight", 4), ("Final", None), (None, None)])
+    names = [("Elite Eight", 4), ("Final", None), (None, None)]
+    check(spark, "string", knockout.round_number, names)
     check(spark, "bigint", knockout.round_name, [(1, "Round of 64"), (0, None), (7, None)])
     check(spark, "bigint", knockout.next_matchup, [(1, 1), (2, 1), (31, 16), (32, 16)])
 
@@ -89,7 +91,8 @@ def test_log_loss_stays_finite(spark):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     a, b = draws.uniform("a", 0, "id"), draws.uniform("b", 0, "id")
-    least, most, mean, link = spark.range(40_000).agg(F.min(a), F.max(a), F.avg(a), F.corr(a, b)).first()
+    summary = spark.range(40_000).agg(F.min(a), F.max(a), F.avg(a), F.corr(a, b))
+    least, most, mean, link = summary.first()
     assert 0 <= least < most < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(link) < 0.02

@@ -63,10 +63,14 @@ def test_newest_rating_counts_even_where_it_is_null(spark):
         {"team": "A", "adj_o": None, "luck": math.nan},
         {"team": None, "adj_o": 1.0},
     ]
-    power = [{"team": "A", "sched": "78.10(", "sched_rank": "1d)"}, {"team": "a", "rating": math.inf}]
+    power = [
+        {"team": "A", "sched": "78.10(", "sched_rank": "1d)"},
+        {"team": "a", "rating": math.inf},
+    ]
     assert_rows(
         profiles.stored_profiles(
-            input_frame(spark, STORED_EFFICIENCY, efficiency), input_frame(spark, STORED_POWER, power)
+            input_frame(spark, STORED_EFFICIENCY, efficiency),
+            input_frame(spark, STORED_POWER, power),
         ),
         "team has_efficiency has_power adj_o luck rating sched sched_rank",
         [("A", True, True, None, None, None, 78.1, None), ("a", False, True, *[None] * 5)],

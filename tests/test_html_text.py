@@ -16,7 +16,8 @@ CASES = [
     (CELL, "<script>x = '<td>no</td>'</script><style><td>no</style><td>cut of", ["cut of"]),
     (CELL, "<td>a<table><tr><td>in</table>b</td>", ["a", "in", "b"]),
     (CELL, "<td title='a>b'>3 < 4<br>x<i/>y</b>z</td>", ["3 < 4", "x", "y", "z"]),
-    (CELL, "<td>&nbsp &amp;nbsp; &nbsp;&#39;&#x41;&notit; A&M</td>", ["&nbsp &nbsp; \xa0'A&notit; A&M"]),
+    (CELL, "<td>&nbsp &amp;nbsp; &nbsp;</td>", ["&nbsp &nbsp; \xa0"]),
+    (CELL, "<td>&#39;&#x41;&notit; A&M</td>", ["'A&notit; A&M"]),
     (CELL, "<td>a<!-- never closed <td>b", ["a"]),
     (CELL, "", []),
     (LINK, "<a>no</a><td><a href=/x/>a<b>no</b>b</a><span><a>no</a></span><td><A>c", list("abc")),
@@ -32,7 +33,8 @@ CASES = [
 
 def extract(spark, cases):
     pages = frame(spark, "selector string, html string", cases)
-    return [row[0] for row in pages.select(page_texts(F.col("html"), F.array("selector"))[0]).collect()]
+    texts = page_texts(F.col("html"), F.array("selector"))[0]
+    return [row[0] for row in pages.select(texts).collect()]
 
 
 def test_selectors_on_broken_markup(spark):

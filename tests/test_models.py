@@ -100,7 +100,8 @@ def test_weights_match_mllib(spark):
     rows = spark.createDataFrame(random_examples(800, seed=1).assign(luck=np.linspace(-1, 1, 800)))
     vectors = VectorAssembler(inputCols=ALL, outputCol="features").transform(rows).coalesce(1)
     (model,) = fit_models(rows, [Fit("ours", c=0.1)])
-    theirs = LogisticRegression(regParam=1 / (0.1 * 800), standardization=False, tol=1e-12).fit(vectors)
+    estimator = LogisticRegression(regParam=1 / (0.1 * 800), standardization=False, tol=1e-12)
+    theirs = estimator.fit(vectors)
     expected = [theirs.intercept, *theirs.coefficients]
     assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-5)
 
@@ -160,7 +161,7 @@ def test_regularization_search(spark, data_dir, examples):
     assert [row.c_no for row in rows if row.chosen] == [expected.mean(axis=1).argmax()] * 3
 
 
-def test_training_uses_no_holdout_row_and_saves_its_model(spark, data_dir, selected, split, tmp_path):
+def test_training_skips_the_holdout_and_saves_its_model(spark, data_dir, selected, split, tmp_path):
     c, weights = selected
     terms = models.win_model_training(spark, data_dir, str(tmp_path)).collect()
     assert weights_of(terms) == close(weights)
@@ -187,7 +188,8 @@ def test_forecast_uses_the_trained_model(spark, data_dir, duck, selected):
     chances = {(pick.bracket_id, pick.team, pick.opponent): pick.p for pick in picks}
     shared = sorted(margins.keys() & chances.keys())
     assert len(shared) > len(picks) / 2
-    assert [chances[key] for key in shared] == close([1 / (1 + np.exp(-margins[k])) for k in shared])
+    expected = [1 / (1 + np.exp(-margins[key])) for key in shared]
+    assert [chances[key] for key in shared] == close(expected)
 
 
 def test_league_models_and_scoring_with_them(spark, data_dir, examples, tmp_path):
@@ -197,11 +199,13 @@ def test_league_models_and_scoring_with_them(spark, data_dir, examples, tmp_path
     for row in fitted:
         own, weights = leagues[row.league_id], fit(leagues[row.league_id])
         assert [row.intercept, *row.weights] == close(weights)
-        assert row.objective == close(len(own) * mean_loss(own, weights) + sum(weights[1:] ** 2) / 2)
+        penalty = sum(weights[1:] ** 2) / 2
+        assert row.objective == close(len(own) * mean_loss(own, weights) + penalty)
 
     table = spark.read.parquet(str(tmp_path / "league_models"))
     scored = score_by_key(spark.createDataFrame(own), table, "league_id").orderBy("side_id")
-    assert [row.margin for row in scored.collect()] == pytest.approx(with_ones(own) @ weights, abs=1e-5)
+    margins = [row.margin for row in scored.collect()]
+    assert margins == pytest.approx(with_ones(own) @ weights, abs=1e-5)
 
 
 def test_league_model_gain(spark, data_dir, games, examples):
@@ -231,7 +235,8 @@ def test_walk_forward_backtest(spark, data_dir, games):
     for season, *figures in rows:
         train, test = games[games["season"] < season], games[games["season"] == season]
         weights = fit(train)
-        assert figures == close([len(train), len(test), accuracy(test, weights), mean_loss(test, weights)])
+        quality = [accuracy(test, weights), mean_loss(test, weights)]
+        assert figures == close([len(train), len(test), *quality])
 
 
 def test_feature_ablation(spark, data_dir, games, examples):
@@ -271,7 +276,8 @@ def test_middle_seed_upset_model(spark, data_dir, duck, examples):
 
 def test_classification_report_counts_nothing_over_nothing_as_zero(spark):
     mixed = [("mixed", *pair) for pair in zip([1, 1, 1, 1, 0, 0], [1, 1, 0, 0, 1, 0])]
-    scored = frame(spark, "model_name string, label bigint, predicted bigint", [*mixed, ("one", 1, 1)])
+    rows = [*mixed, ("one class", 1, 1)]
+    scored = frame(spark, "model_name string, label bigint, predicted bigint", rows)
     report = evaluation.classification_report(scored)
     assert_rows(
         report.where("model_name = 'mixed' OR report_row = '0'"),
@@ -294,5 +300,6 @@ def test_area_under_the_curve_counts_all_pairs(spark):
     wins, losses = np.round(p[label == 1], 9), np.round(p[label == 0], 9)
     expected = float(np.mean(np.sign(wins[:, None] - losses) + 1) / 2)
     rows = [("m", *pair) for pair in zip(label.tolist(), p.tolist())] + [("only wins", 1, 0.5)]
-    quality = evaluation.ranking_quality(frame(spark, "model_name string, label bigint, p double", rows))
+    scored = frame(spark, "model_name string, label bigint, p double", rows)
+    quality = evaluation.ranking_quality(scored)
     assert_rows(quality, "model_name auc", [("m", expected), ("only wins", None)])

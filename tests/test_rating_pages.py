@@ -120,7 +120,11 @@ def test_broken_current_capture_gets_a_fallback(spark):
     assert_rows(
         page_audits.validate_captures(pages),
         "page_id verdict n_rows is_current fallback_page_id",
-        [(1, "ok", 1, False, None), (2, "no_records", 0, True, 1), (3, "fetch_failed", 0, False, None)],
+        [
+            (1, "ok", 1, False, None),
+            (2, "no_records", 0, True, 1),
+            (3, "fetch_failed", 0, False, None),
+        ],
     )
 
 
@@ -150,7 +154,8 @@ def test_import_maps_names_quarantines_and_offers_both_roles(spark, small_archiv
     expected = [(2003, "Alder State", 1), (2004, "Alder State", 1), (2004, "alder st.", 2)]
     assert_rows(imported, "season team eff_rank", expected)
     assert_rows(spark.table("efficiency_ratings_as_team"), "season team team_eff_rank", expected)
-    assert_rows(spark.table("efficiency_ratings_as_opponent"), "season opponent opp_eff_rank", expected)
+    as_opponent = spark.table("efficiency_ratings_as_opponent")
+    assert_rows(as_opponent, "season opponent opp_eff_rank", expected)
     quarantine = spark.read.parquet(str(out / "rejected_efficiency_pages"))
     assert_rows(quarantine, "page_id reason", [(3, "no_records")])
 
@@ -163,7 +168,11 @@ def test_reload_touches_only_its_season(spark, small_archive, tmp_path):
     assert_rows(
         history,
         "origin season team",
-        [("stored", 2003, "Stored"), ("reloaded", 2004, "Alder State"), ("reloaded", 2004, "alder st.")],
+        [
+            ("stored", 2003, "Stored"),
+            ("reloaded", 2004, "Alder State"),
+            ("reloaded", 2004, "alder st."),
+        ],
     )
     assert before and files_in(out / "efficiency_history" / "season=2003") == before
 

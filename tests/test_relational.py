@@ -42,7 +42,8 @@ def as_if_large(spark):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
-    return spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(as_if_large, skewed):
@@ -63,7 +64,8 @@ def test_both_sides_of_a_game_read_one_shuffle_of_the_ratings(spark, as_if_large
     table = spark.range(100).selectExpr("id % 2 AS league", "id AS team", "2 * id AS rating")
     attached = attach_sides(pairs, table, ["league"])
     assert "ReusedExchange" in final_plan(attached)
-    assert_rows(attached.where("team IN (5, 99)"), "team_rating opp_rating", [(10, 14), (198, None)])
+    some = attached.where("team IN (5, 99)")
+    assert_rows(some, "team_rating opp_rating", [(10, 14), (198, None)])
 
 
 def test_tiled_join_gives_every_pair_once(spark):
@@ -172,5 +174,5 @@ def test_no_similar_pair_is_missed(spark, max_distance):
         ["league"],
         max_distance,
     )
-    expected = [(*pair, distance) for pair, distance in distances.items() if distance <= max_distance]
+    expected = [(*pair, edits) for pair, edits in distances.items() if edits <= max_distance]
     assert_rows(pairs.distinct(), "name candidate distance", expected)

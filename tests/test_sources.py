@@ -51,7 +51,8 @@ def test_csv_columns_are_numeric_only_if_every_value_is(spark, tmp_path):
     teams = read_csv(spark, str(tmp_path / "teams.csv"))
     assert teams.columns == ["Team", "Team_Seed", "Avg._Luck", "Note", "Blank"]
     assert [kind for _, kind in teams.dtypes] == ["string", "bigint", "double", "string", "string"]
-    assert teams.collect() == [('Birch, "B"', 1, -0.012, "7", None), ("Alder", None, 3.0, "1d", None)]
+    expected = [('Birch, "B"', 1, -0.012, "7", None), ("Alder", None, 3.0, "1d", None)]
+    assert teams.collect() == expected
 
 
 def test_database_keeps_text_exactly_and_replaces_its_table(spark):

@@ -17,7 +17,8 @@ def upload(kind, content, **more):
 
 
 def test_every_rejected_file_and_record_has_a_reason(spark):
-    lines = "A,B,2010-03-20,2010,1,x,2,3,4\nA,B\nA,B,2010-02-30,2010,1,1,2,3,4\nA,,2010-03-20,2010,,,,,"
+    lines = "A,B,2010-03-20,2010,1,x,2,3,4\nA,B\n"
+    lines += "A,B,2010-02-30,2010,1,1,2,3,4\nA,,2010-03-20,2010,,,,,"
     files = [
         upload("games", GAME_HEADER + lines),
         upload("games", "Team,Opponent\nA,B\nC,D"),
