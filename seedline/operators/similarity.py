@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.arrays import literal_rows
-from seedline.operators.joins import tiled_join
+from seedline.operators.joins import lookup, tiled_join
+from seedline.sources.scratch import materialize
+from seedline.sources.tables import columns
+
+# A name is compared outright with at most this many candidates per segment.
+MAX_BLOCK_SIZE = 1_000
+# A text of this length has about 2,300 ways to lose three characters.
+_LONGEST_TO_VARY = 24
 
 
 def similar_pairs(
-    names: DataFrame, candidates: DataFrame, scope: Sequence[str], max_distance: int
+    names: DataFrame,
+    candidates: DataFrame,
+    scope: Sequence[str],
+    max_distance: int,
+    max_block_size: int = MAX_BLOCK_SIZE,
 ) -> DataFrame:
     """Every ``name`` and ``candidate`` of one scope at most ``max_distance`` edits apart.
 
@@ -18,51 +29,70 @@ def similar_pairs(
 
     Candidates are cut into one segment more than the edits allowed, so a name within reach holds
     one segment intact and near its old place (Pass-Join: Li, Deng, Wang and Feng, 2011). Only
-    names and candidates that share such a segment are compared.
-    """
-    n_segments = max_distance + 1
-    segment_no = F.col("segment_no")
-
-    def segment(length: Column) -> tuple[Column, Column]:
-        start = F.floor(segment_no * length / n_segments)
-        return start, F.floor((segment_no + 1) * length / n_segments) - start
-
-    def block(text: str, length: Column, start: Column, size: Column) -> Column:
-        piece = F.substring(text, start + 1, size)
-        return F.xxhash64(length, segment_no, piece).alias("block")
-
-    length = F.length("candidate_text")
-    segments = (
-        candidates.select(*scope, "candidate", _folded("candidate").alias("candidate_text"))
-        .withColumn("segment_no", F.explode(F.lit(list(range(n_segments)))))
-        .select(
-            *scope, "candidate", "candidate_text", block("candidate_text", length, *segment(length))
-        )
-    )
+    names and candidates in the block of one segment are compared.
 
-    length = F.length("name_text") - F.col("growth")
-    start, size = segment(length)
-    start += F.col("shift")
-    placements = literal_rows(
-        _placements(max_distance), {"growth": "int", "segment_no": "int", "shift": "int"}
-    )
-    probes = (
-        names.select(*scope, "name", _folded("name").alias("name_text"))
-        .select("*", F.inline(placements))
-        .where((length >= 0) & (start >= 0) & (start + size <= F.length("name_text")))
-        .select(*scope, "name", "name_text", block("name_text", length, start, size))
+    A segment as common as `` State`` makes a crowded block. That is split by the rest of the
+    text: two rests within reach become equal when each loses at most that many characters.
+    """
+    key, n_segments = [*scope, "block"], max_distance + 1
+    in_place = [(0, segment_no, 0) for segment_no in range(n_segments)]
+    segments = _in_blocks(candidates.select(*scope, "candidate"), "candidate", in_place, n_segments)
+    probes = _in_blocks(names.select(*scope, "name"), "name", _placements(max_distance), n_segments)
+    sizes = segments.groupBy(*key).agg(
+        F.count("*").alias("size"), (F.max(F.length("rest")) <= _LONGEST_TO_VARY).alias("split")
     )
+    crowded = materialize(sizes.where(F.col("size") > max_block_size).drop("size"))
+
+    def split(rows: DataFrame) -> DataFrame:
+        variants = F.when(F.col("split"), _deletions(F.col("rest"), max_distance))
+        return (
+            lookup(rows, crowded, key)
+            .withColumn("variant", F.explode_outer(variants))
+            .withColumn("block", F.xxhash64("block", "variant"))
+            .drop("rest", "split", "variant")
+        )
 
+    if crowded.isEmpty():
+        pairs = probes.join(segments, key)
+    else:
+        pairs = tiled_join(split(probes), split(segments), key)
     distance = F.levenshtein("name_text", "candidate_text", max_distance).cast("bigint")
+    measured = pairs.select(*scope, "name", "candidate", distance.alias("distance"))
+    return measured.where(F.col("distance") >= 0)
+
+
+def _in_blocks(
+    rows: DataFrame, name: str, placements: Sequence[tuple[int, int, int]], n_segments: int
+) -> DataFrame:
+    """Each row once per placement, with the ``block`` of the segment there and the ``rest``."""
+    text = f"{name}_text"
+    declared = columns("growth int, segment_no int, shift int")
+    length, segment_no = F.length(text) - F.col("growth"), F.col("segment_no")
+    start, end = (
+        F.floor(border * length / n_segments) + F.col("shift")
+        for border in (segment_no, segment_no + 1)
+    )
+    block = F.xxhash64(length, segment_no, F.substring(text, start + 1, end - start))
+    rest = F.concat(F.left(text, start), F.substr(text, end + 1))
     return (
-        tiled_join(probes, segments, [*scope, "block"])
-        .select(*scope, "name", "candidate", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
+        rows.withColumn(text, F.lower(F.trim(name)))
+        .select("*", F.inline(literal_rows(placements, declared)))
+        .where((length >= 0) & (start >= 0) & (end <= F.length(text)))
+        .select(*rows.columns, text, block.alias("block"), rest.alias("rest"))
     )
 
 
-def _folded(name: str) -> Column:
-    return F.lower(F.trim(name))
+def _deletions(text: Column, most: int) -> Column:
+    """Every text that is left when at most so many characters are deleted."""
+
+    def lose_one(longer: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(longer) + 1)
+        return F.transform(places, lambda place: F.overlay(longer, F.lit(""), place, 1))
+
+    texts = F.array(text)
+    for _ in range(most):
+        texts = F.array_distinct(F.flatten(F.transform(texts, lose_one)))
+    return texts
 
 
 def _placements(max_distance: int) -> list[tuple[int, int, int]]:

@@ -52,6 +52,11 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(as_if_large, sk
     assert "skew=true" in final_plan(joined)
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_latest_thins_a_hot_key_before_the_shuffle(skewed):
     newest = latest(skewed, ["key"], "id")
     before_shuffle = final_plan(newest).split("Exchange")[-1]
@@ -154,8 +159,8 @@ def edit_distance(a: str, b: str) -> int:
     return min(substitute, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
-@pytest.mark.parametrize("max_distance", [1, 3])
-def test_no_similar_pair_is_missed(spark, max_distance):
+@pytest.mark.parametrize("max_distance, max_block_size", [(1, 1000), (3, 1000), (3, 2)])
+def test_no_similar_pair_is_missed(spark, max_distance, max_block_size):
     chance = random.Random(max_distance)
 
     def misspelt(name):
@@ -165,6 +170,7 @@ def test_no_similar_pair_is_missed(spark, max_distance):
         return name
 
     originals = ["", "Ab", "Alder", "Birch State", "Larch State", "St. Hawthorn's (North)"]
+    originals.append("The Old Whitebeam Institute of Technology")
     names = sorted({misspelt(name) for name in originals for _ in range(25)})
     folded = {name: name.strip(" ").lower() for name in names}
     distances = {(a, b): edit_distance(folded[a], folded[b]) for a in names for b in names}
@@ -173,6 +179,7 @@ def test_no_similar_pair_is_missed(spark, max_distance):
         frame(spark, "league bigint, candidate string", [(2, "Alder!"), *((1, n) for n in names)]),
         ["league"],
         max_distance,
+        max_block_size,
     )
     expected = [(*pair, edits) for pair, edits in distances.items() if edits <= max_distance]
     assert_rows(pairs.distinct(), "name candidate distance", expected)
