@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seedline.domain import FINAL_ROUND, ROUND_NAMES
 
+# The chance that a team must exceed to be picked.
 WIN_THRESHOLD = 0.5
 
 

@@ -17,9 +17,10 @@ from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
 from seedline.sources.tables import columns
 
+# The training recipe: the share of examples to learn from, the number of folds, and ten values of
+# C that are evenly spaced in the logarithm from 0.0001 to 10000.
 TRAIN_SHARE = 0.75
 N_FOLDS = 3
-# Ten values of C, evenly spaced in the logarithm from 0.0001 to 10000.
 C_GRID = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 
 

@@ -28,6 +28,7 @@ class FileLayout:
     headers: Mapping[str, str]
 
 
+# The headers that leagues use in each kind of file, in the order of the columns that they fill.
 GAME_FILES = FileLayout(
     columns(
         "team string, opponent string, game_date date, season bigint, wins bigint, "

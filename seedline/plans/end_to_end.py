@@ -18,6 +18,7 @@ from seedline.domain import (
 )
 from seedline.operators import uploads
 from seedline.operators.aliases import merge_name_maps
+from seedline.operators.features import training_games, with_label
 from seedline.operators.keyed import upsert
 from seedline.operators.mismatches import import_coverage
 from seedline.operators.profiles import imported_profiles
@@ -50,8 +51,8 @@ def full_import_run(
     sources = [source for source, on in ((EFFICIENCY, efficiency), (POWER, power)) if on]
 
     def rating_stages() -> None:
-        data.dictionary = _import_name_maps(warehouse, data)
-        _import_ratings(warehouse, data, sources, last_season)
+        mapped = LeagueData(spark, data_dir, dictionary=_import_name_maps(warehouse, data))
+        _import_ratings(warehouse, mapped, sources, last_season)
 
     stages = [rating_stages] if sources else []
     if aggregate:
@@ -59,11 +60,9 @@ def full_import_run(
         stages.append(partial(steps.import_entrants, warehouse, data))
     together(spark, *stages)
 
-    ratings = [warehouse.read(RATINGS[source]) for source in SOURCES]
     if aggregate:
-        data.games, data.profiles = warehouse.read(GAMES), imported_profiles(*ratings)
-        steps.audit_coverage(warehouse, warehouse.replace(TRAINING_GAMES, data.training_games))
-    return import_coverage(*ratings, warehouse.read(TRAINING_GAMES))
+        _build_training_table(warehouse, warehouse.read(GAMES))
+    return import_coverage(*_ratings(warehouse), warehouse.read(TRAINING_GAMES))
 
 
 def import_and_forecast(
@@ -83,16 +82,13 @@ def import_and_forecast(
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     if run_import:
         full_import_run(spark, data_dir, warehouse.root, last_season=target_season)
-    data.training_games = warehouse.read(TRAINING_GAMES)
-    trained, matchups = together(
-        spark,
-        lambda: steps.train_and_save(warehouse, data.labelled_games, target_season, seed),
-        lambda: steps.import_matchups(warehouse, data),
-    )
-    profiles = imported_profiles(*(warehouse.read(RATINGS[source]) for source in SOURCES))
+    matchups = steps.import_matchups(warehouse, data)
+    profiles = _season_profiles(warehouse, target_season)
     fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles)
-    with steps.checked_brackets(warehouse, fields.where(F.col("season") == target_season)) as due:
-        return steps.write_forecast(warehouse, steps.forecast(due, trained.models))
+    with cached(fields.where(F.col("season") == target_season)) as due:
+        games = warehouse.read(TRAINING_GAMES)
+        _, picks = _train_and_resolve(warehouse, games, due, target_season, seed)
+    return picks
 
 
 def train_and_forecast(
@@ -105,9 +101,8 @@ def train_and_forecast(
 ) -> DataFrame:
     """Train on earlier seasons, report on the model, and forecast the target season's brackets."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    data.brackets = data.brackets.where(F.col("season") == target_season)
-    with cached(data.validated_brackets):
-        _, picks = _train_and_resolve(warehouse, data, target_season, seed)
+    with cached(data.brackets_of(target_season).validated_brackets) as due:
+        _, picks = _train_and_resolve(warehouse, data.training_games, due, target_season, seed)
     return picks
 
 
@@ -121,14 +116,18 @@ def pages_to_champions(
 ) -> DataFrame:
     """Go from raw pages and game reports to a trained model and the target season's champions."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    data.profiles = imported_profiles(*_import_ratings(warehouse, data, SOURCES, target_season))
-    data.brackets = data.brackets.where(F.col("season") == target_season)
-    data.training_games = warehouse.replace(TRAINING_GAMES, data.training_games)
-    steps.audit_coverage(warehouse, data.training_games)
-    with cached(data.validated_brackets) as fields:
-        trained, picks = _train_and_resolve(warehouse, data, target_season, seed)
+    _import_ratings(warehouse, data, SOURCES, target_season)
+    games = _build_training_table(warehouse, data.games)
+    season = LeagueData(
+        spark,
+        data_dir,
+        brackets=data.brackets.where(F.col("season") == target_season),
+        profiles=_season_profiles(warehouse, target_season),
+    )
+    with cached(season.validated_brackets) as due:
+        trained, picks = _train_and_resolve(warehouse, games, due, target_season, seed)
         finals = picks.where(F.col("round_no") == FINAL_ROUND)
-        champions = fields.join(finals, "bracket_id", "left").select(
+        champions = due.join(finals, "bracket_id", "left").select(
             "bracket_id",
             "status",
             F.lit(trained.n_examples).cast("bigint").alias("n_examples"),
@@ -140,12 +139,12 @@ def pages_to_champions(
 
 
 def _train_and_resolve(
-    warehouse: Warehouse, data: LeagueData, target_season: int, seed: int
+    warehouse: Warehouse, games: DataFrame, fields: DataFrame, target_season: int, seed: int
 ) -> tuple[Training, DataFrame]:
-    fields = data.validated_brackets
+    """The cached fields are validated while the model is being trained on the rated games."""
     trained, _ = together(
         warehouse.spark,
-        lambda: steps.train_and_save(warehouse, data.labelled_games, target_season, seed),
+        lambda: steps.train_and_save(warehouse, with_label(games), target_season, seed),
         lambda: steps.report_skipped(warehouse, fields),
     )
     return trained, steps.write_forecast(warehouse, steps.forecast(fields, trained.models))
@@ -153,10 +152,26 @@ def _train_and_resolve(
 
 def _import_ratings(
     warehouse: Warehouse, data: LeagueData, sources: Sequence[str], last_season: int
-) -> list[DataFrame]:
+) -> None:
     seasons = seasons_through(last_season)
     step = partial(steps.import_ratings, warehouse, data)
-    return together(warehouse.spark, *(partial(step, source, seasons) for source in sources))
+    together(warehouse.spark, *(partial(step, source, seasons) for source in sources))
+
+
+def _ratings(warehouse: Warehouse) -> list[DataFrame]:
+    return [warehouse.read(RATINGS[source]) for source in SOURCES]
+
+
+def _season_profiles(warehouse: Warehouse, season: int) -> DataFrame:
+    of_season = F.col("season") == season
+    return imported_profiles(*(ratings.where(of_season) for ratings in _ratings(warehouse)))
+
+
+def _build_training_table(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+    rated = training_games(games, imported_profiles(*_ratings(warehouse)))
+    written = warehouse.replace(TRAINING_GAMES, rated)
+    steps.audit_coverage(warehouse, written)
+    return written
 
 
 def _import_name_maps(warehouse: Warehouse, data: LeagueData) -> DataFrame:

@@ -3,28 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedline.functions.numbers import parse_as
 from seedline.operators.ranking import numbered
-from seedline.sources.files import page_files, upload_files
+from seedline.operators.uploads import GAME_FILES
+from seedline.sources.files import page_files, report_files, upload_files
 from seedline.sources.inputs import read_input, small_table, write_input
 from seedline.sources.scratch import new_run_folder
-from seedline.sources.tables import CSV_UPLOADS, GAME_SIDES, NAME_ALIASES, RATING_PAGES
+from seedline.sources.tables import CSV_UPLOADS, GAME_SIDES, NAME_ALIASES, RATING_PAGES, columns
 
 
 def file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make a new folder of input tables from saved pages and CSV files, and count them by kind.
+    """Make a new folder of input tables from saved pages and CSV files, and count their rows.
 
-    ``data_dir`` holds ``pages/<league>/<division>/<source>/<season>.html`` and
-    ``uploads/<league>/[<bracket>/]<kind>.csv``. Files are numbered from oldest to newest. The
-    tables of game reports and hand-kept names start empty, as the uploads supply both.
+    ``data_dir`` holds ``pages/<league>/<division>/<source>/<season>.html``,
+    ``uploads/<league>/[<bracket>/]<kind>.csv`` and, for game histories too large for an upload,
+    ``reports/<league>/*.csv``. Pages and uploads are numbered from oldest to newest. The table
+    of hand-kept names starts empty, as uploads supply the name maps.
     """
     tables_dir = output_dir or new_run_folder(spark)
     pages = numbered(page_files(spark, data_dir), [], ["fetched_at", "path"], "page_id")
     uploads = numbered(upload_files(spark, data_dir), [], ["uploaded_at", "path"], "upload_id")
-    write_input(pages, tables_dir, RATING_PAGES)
-    write_input(uploads, tables_dir, CSV_UPLOADS)
-    for table in (GAME_SIDES, NAME_ALIASES):
-        write_input(small_table(spark, [], table.columns), tables_dir, table)
+    contents = [
+        (RATING_PAGES, pages),
+        (CSV_UPLOADS, uploads),
+        (GAME_SIDES, _game_reports(spark, data_dir)),
+        (NAME_ALIASES, small_table(spark, [], NAME_ALIASES.columns)),
+    ]
+    sizes = []
+    for table, rows in contents:
+        write_input(rows, tables_dir, table)
+        sizes.append((table.name, read_input(spark, tables_dir, table).count()))
+    return small_table(spark, sizes, columns("table_name string, n_rows bigint"))
 
-    page_kinds = read_input(spark, tables_dir, RATING_PAGES).selectExpr("source || '_page' AS kind")
-    kinds = read_input(spark, tables_dir, CSV_UPLOADS).select("kind").union(page_kinds)
-    return kinds.groupBy("kind").agg(F.count("*").alias("n_files"))
+
+def _game_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """A report's id is the hash of its values, so a repeated line is a copy of one report."""
+    records = report_files(spark, folder)
+    if records is None:
+        return small_table(spark, [], GAME_SIDES.columns)
+    declared = zip(GAME_FILES.headers["games"].split(), GAME_FILES.columns.items())
+    reports = records.select(
+        "league_id",
+        "received_at",
+        *(parse_as(F.col(header), kind).alias(name) for header, (name, kind) in declared),
+    )
+    unknown = dict.fromkeys(["bracket_id", "round_name"], F.lit(None))
+    return reports.withColumns(unknown | {"side_id": F.xxhash64(F.to_json(F.struct("*")))})

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seedline.domain import LEARNED_MODEL
 from seedline.operators import aliases, features, games, profiles, schedules, scoring
@@ -15,11 +16,7 @@ def _input(table: tables.Table) -> cached_property:
 
 
 class LeagueData:
-    """Lazy DataFrames over a folder of input tables. A table is only opened if a job uses it.
-
-    Assigning to a view before it is used changes everything built on it. Jobs do so to work from
-    freshly imported ratings, or on one season's brackets.
-    """
+    """Lazy DataFrames over a folder of input tables. A table is only opened if a job uses it."""
 
     game_sides = _input(tables.GAME_SIDES)
     rating_pages = _input(tables.RATING_PAGES)
@@ -32,9 +29,19 @@ class LeagueData:
     bracket_entrants = _input(tables.BRACKET_ENTRANTS)
     scoring_models = _input(tables.SCORING_MODELS)
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
+        """``given`` stands in for the tables or views of those names, and in all built on them."""
+        if unknown := [name for name in given if not hasattr(LeagueData, name)]:
+            raise TypeError(f"no such tables or views: {unknown}")
         self.spark = spark
         self.data_dir = data_dir
+        vars(self).update(given)
+
+    def brackets_of(self, season: int) -> "LeagueData":
+        """The same folder, with only one season's brackets and stored ratings being read."""
+        names = ("brackets", "stored_efficiency", "stored_power")
+        narrowed = {name: getattr(self, name).where(F.col("season") == season) for name in names}
+        return LeagueData(self.spark, self.data_dir, **narrowed)
 
     @cached_property
     def dictionary(self) -> DataFrame:

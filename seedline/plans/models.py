@@ -137,7 +137,7 @@ def middle_seed_upset_model(
     """Learn from games between middle seeds alone, and suggest the target season's upsets."""
     data, middling = LeagueData(spark, data_dir), experiments.is_middling()
     models, n_train = experiments.fit_on_all(data.examples(target_season).where(middling))
-    sides = data.rated_sides.where(F.col("season") == target_season)
+    sides = data.brackets_of(target_season).rated_sides
     return forecasts.upsets(forecasts.pick_matchups(sides, models).where(middling)).select(
         "bracket_id",
         "matchup_no",

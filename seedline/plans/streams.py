@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_MODEL, LAST_SEASON, SOURCES, seasons_through
+from seedline.domain import (
+    DEFAULT_MODEL,
+    LAST_SEASON,
+    RATING_FEATURES,
+    SOURCES,
+    TEAM_KEY,
+    seasons_through,
+)
 from seedline.operators.profiles import STRENGTH
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import read_input
@@ -20,7 +27,6 @@ from seedline.streaming import captures, reports
 from seedline.streaming.inbox import Stream, backfill, drain
 from seedline.streaming.sinks import read_journal
 
-BACKFILL_DELIVERIES = 3
 _ARRIVAL_TIMES = {GAME_SIDES.name: "received_at", RATING_PAGES.name: "fetched_at"}
 
 
@@ -85,7 +91,7 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Score reports as they arrive, and track the model's daily coverage and accuracy."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    with cached(data.profiles) as profiles:
+    with cached(data.profiles.select(*TEAM_KEY, *RATING_FEATURES)) as profiles:
         stream = partial(
             reports.monitor_model, warehouse=warehouse, profiles=profiles, model=data.model(model)
         )
@@ -97,8 +103,8 @@ def stream_mismatch_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Raise and update an alert as soon as reports use a name that a rating source lacks."""
-    warehouse = Warehouse(spark, output_dir)
-    with cached(LeagueData(spark, data_dir).profiles) as profiles:
+    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    with cached(data.profiles.select(*TEAM_KEY, "has_efficiency", "has_power")) as profiles:
         stream = partial(reports.alert_on_names, warehouse=warehouse, profiles=profiles)
         _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
     return warehouse.read_or_empty(reports.NAME_ALERTS)
@@ -121,5 +127,4 @@ def _catch_up(
         drain(warehouse.spark, inbox, table, stream)
     else:
         archive = read_input(warehouse.spark, data_dir, table)
-        own_inbox = f"{warehouse.root}/inbox/{table.name}"
-        backfill(archive, _ARRIVAL_TIMES[table.name], own_inbox, table, stream, BACKFILL_DELIVERIES)
+        backfill(warehouse, archive, _ARRIVAL_TIMES[table.name], stream)

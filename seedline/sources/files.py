@@ -1,5 +1,6 @@
-"""Loose files as rows: plain CSV tables, uploads, and pages saved from the sources."""
+"""Loose files as rows: CSV tables, game reports, uploads, and pages saved from the sources."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,13 @@ _PAGE_PATH = r"/pages/(\d+)/(\d+)/([^/]+)/(\d+)[^/]*\.html\z"
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """CSV files that share a header, with spaces in names as underscores and numbers typed.
+    """CSV files of any size as text columns, with spaces in their names as underscores.
 
-    Unless fields may hold line breaks, Spark splits a large file over many tasks.
+    The files must share a header. Unless fields may hold line breaks, Spark splits a large file
+    over many tasks.
     """
-    texts = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
-    return infer_numeric(texts.toDF(*(name.replace(" ", "_") for name in texts.columns)))
+    texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    return texts.toDF(*(name.replace(" ", "_") for name in texts.columns))
 
 
 def infer_numeric(rows: DataFrame) -> DataFrame:
@@ -36,6 +38,21 @@ def infer_numeric(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: parse_as(texts[name], kind) for name, kind in zip(texts, types)})
 
 
+def report_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The records of the CSV files under ``<folder>/reports/<league>``, or None without any."""
+    try:
+        records = read_csv(spark, f"{folder}/reports/*/*.csv")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return records.select(
+        "*",
+        F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+\z", 1).alias("league_id"),
+        _in_utc("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``<folder>/uploads``, with all columns of an upload but its id."""
     parts = {"league_id": 1, "bracket_id": 2, "file_name": 3, "kind": 4}
@@ -66,6 +83,10 @@ def _files(
             F.nullif(F.regexp_extract("path", pattern, group), F.lit("")).alias(name)
             for name, group in parts.items()
         ),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("saved_at"),
+        _in_utc("modificationTime").alias("saved_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
+
+
+def _in_utc(instant: str) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), instant)

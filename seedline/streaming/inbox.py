@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.functions.numbers import day_number
 from seedline.sources.tables import Table
+from seedline.sources.warehouse import Warehouse
 
 Stream = Callable[[DataFrame], DataStreamWriter]
 
 MAX_FILES_PER_BATCH = 1_000
+BACKFILL_DELIVERIES = 3
 
 
 def drain(
@@ -31,18 +33,23 @@ def drain(
 
 
 def backfill(
-    archive: DataFrame, arrived_at: str, inbox: str, table: Table, stream: Stream, deliveries: int
+    warehouse: Warehouse,
+    archive: DataFrame,
+    arrived_at: str,
+    stream: Stream,
+    deliveries: int = BACKFILL_DELIVERIES,
 ) -> None:
     """Bring a stream up to date with an archive, in equal stretches of its arrival time.
 
-    Each stretch is delivered to the inbox and drained in a run of its own, as a scheduled job
+    Each stretch is delivered to an inbox and drained in a run of its own, as a scheduled job
     would have met it.
     """
     day = day_number(arrived_at)
     first, last = archive.agg(F.min(day), F.max(day)).first()
     if first is None:
         return
+    inbox = Table.like(f"inbox/by_{arrived_at}", archive)
     stretch = (last - first) // deliveries + 1
     for start in range(first, last + 1, stretch):
-        archive.where(day.between(start, start + stretch - 1)).write.mode("append").parquet(inbox)
-        drain(archive.sparkSession, inbox, table, stream)
+        warehouse.append(inbox, archive.where(day.between(start, start + stretch - 1)))
+        drain(warehouse.spark, warehouse.path(inbox), inbox, stream)

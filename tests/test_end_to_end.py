@@ -24,7 +24,7 @@ def save_made_up_league(folder: Path) -> None:
         files[f"pages/1/1/efficiency/{season}.html"] = efficiency_page(*rows)["html"]
         files[f"pages/1/1/power/{season}.html"] = power_page(season, *chunks)["html"]
 
-    games = ["Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI"]
+    header, games = "Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI", []
     for number in range(84):
         team, opponent = chance.sample(list(STRENGTHS), 2)
         wins = int(STRENGTHS[team] - STRENGTHS[opponent] + chance.gauss(0, 8) > 0)
@@ -32,7 +32,8 @@ def save_made_up_league(folder: Path) -> None:
         games.append(f'"{team}","{opponent}",{day},2003,{wins},1,1,1,1')
     entrants = "".join(f'\r\n"{name}",1,1' for name in STRENGTHS)
     files |= {
-        "uploads/1/2003_games.csv": "\n".join(games),
+        "reports/1/history.csv": "\n".join([header, *games[:50], games[0]]),
+        "uploads/1/2003_games.csv": "\n".join([header, *games[40:]]),
         "uploads/1/efficiency_names.csv": "Alias,Canonical\nAlder St.,Alder State",
         "uploads/1/power_names.csv": "Alias,Canonical\nAlder St.,Alder State",
         "uploads/1/7/team_data.csv": "Team,Team_Seed,Team_RPI" + entrants,

@@ -169,6 +169,7 @@ def test_no_similar_pair_is_missed(spark, max_distance, max_block_size):
             name = name[:at] + chance.choice(["", *"aÉ学𝒜 "]) + name[at + chance.randrange(2) :]
         return name
 
+    # The names and their misspellings are made up for the test.
     originals = ["", "Ab", "Alder", "Birch State", "Larch State", "St. Hawthorn's (North)"]
     originals.append("The Old Whitebeam Institute of Technology")
     names = sorted({misspelt(name) for name in originals for _ in range(25)})

@@ -3,10 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from seedline.parallel import together
+from seedline.plans.intake import file_intake
 from seedline.sources.database import Database, embedded_database
-from seedline.sources.files import read_csv
+from seedline.sources.files import infer_numeric, read_csv
 from seedline.sources.scratch import shared_folder
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse
@@ -48,13 +50,24 @@ def test_ways_of_writing_a_table(spark, tmp_path):
 def test_csv_columns_are_numeric_only_if_every_value_is(spark, tmp_path):
     lines = ["Team,Team Seed,Avg. Luck,Note,Blank", '"Birch, ""B""",1,-.012,7,', "Alder,,3,1d,"]
     (tmp_path / "teams.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
-    teams = read_csv(spark, str(tmp_path / "teams.csv"))
+    teams = infer_numeric(read_csv(spark, str(tmp_path / "teams.csv")))
     assert teams.columns == ["Team", "Team_Seed", "Avg._Luck", "Note", "Blank"]
     assert [kind for _, kind in teams.dtypes] == ["string", "bigint", "double", "string", "string"]
     expected = [('Birch, "B"', 1, -0.012, "7", None), ("Alder", None, 3.0, "1d", None)]
     assert teams.collect() == expected
 
 
+def test_intake_copes_with_absent_files_but_never_overwrites_inputs(spark, tmp_path):
+    files, tables = tmp_path / "files", str(tmp_path / "tables")
+    (files / "uploads" / "3").mkdir(parents=True)
+    for name in ("2018_games.csv", "notes.csv"):
+        (files / "uploads" / "3" / name).write_text("Team\nAlder")
+    expected = [("csv_uploads", 1), ("game_sides", 0), ("name_aliases", 0), ("rating_pages", 0)]
+    assert_rows(file_intake(spark, str(files), tables), "table_name n_rows", expected)
+    with pytest.raises(AnalysisException, match="already exists"):
+        file_intake(spark, str(files), tables)
+
+
 def test_database_keeps_text_exactly_and_replaces_its_table(spark):
     rows = list(enumerate(["Alder ", "alder", "", None, "学院 é" * 10_000]))
     database = embedded_database(spark)
