@@ -1,7 +1,7 @@
 """From the text of rating pages to typed rows.
 
 A page stays one row until it has been checked, because a single missing cell shifts every value
-after it: a page is taken or rejected whole. Nothing here shuffles.
+after it: a page is taken or rejected whole. Parsing needs no shuffle.
 """
 
 from collections.abc import Callable
@@ -20,8 +20,9 @@ from seedline.functions.text import (
     split_once,
     without_parentheses,
 )
+from seedline.operators.aliases import canonicalize
 from seedline.sources.html_text import BLOCK, CELL, FONT, LINK, SELECTORS, page_texts
-from seedline.sources.tables import CAPTURE, EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES
+from seedline.sources.tables import CAPTURE, EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES, RATINGS
 
 NO_RECORDS = "no_records"
 
@@ -134,6 +135,11 @@ def typed_ratings(pages: DataFrame, source: str) -> DataFrame:
     return records.withColumns(values).drop("win_loss")
 
 
+def rating_rows(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
+    """The sound pages as rows of the source's rating table, under the names that games use."""
+    return RATINGS[source].conform(canonicalize(typed_ratings(pages, source), dictionary, source))
+
+
 def _parse_efficiency(captures: DataFrame) -> DataFrame:
     texts = captures.withColumn("texts", page_texts(F.col("html"), F.lit([CELL, LINK])))
     cells, links = F.col("cells"), F.col("links")

@@ -29,6 +29,8 @@ from seedline.operators.keyed import latest
 from seedline.sources.tables import VENUE
 
 OK = "ok"
+# What picks and gap reports need of a rated side.
+SIDE_COLUMNS = ("bracket_id", "season", "matchup_no", "side", "team", *FEATURES)
 
 
 def usable_slots(slots: DataFrame) -> DataFrame:

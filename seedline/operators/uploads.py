@@ -1,7 +1,8 @@
 """Uploaded CSV files read against declared columns: games, entrants, matchups and name maps.
 
 Each ``*_records`` function returns all records with the ``reason`` to reject them, null for good
-ones, so that one pass over the files feeds both the import and its quarantine.
+ones, so that one pass over the files feeds both the import and its quarantine. The functions that
+make tables of records take only the :func:`accepted` ones.
 """
 
 from collections.abc import Mapping, Sequence
@@ -120,13 +121,13 @@ def game_records(uploads: DataFrame) -> DataFrame:
 def drawn_games(records: DataFrame, seed: int) -> DataFrame:
     """One record of each game, drawn at random so that neither side's view prevails."""
     draw = lottery_number("uploaded side", seed, "upload_id", "record_no")
-    rows = accepted(records).select(*GAME_KEY, *GAME_VALUES, "upload_id", "record_no")
+    rows = records.select(*GAME_KEY, *GAME_VALUES, "upload_id", "record_no")
     return earliest_with_totals(rows, GAME_KEY, draw, n_rows=F.count("*"))
 
 
 def game_updates(records: DataFrame) -> DataFrame:
     """The last word on each game: its last record in the newest file that has one."""
-    games = latest(accepted(records), GAME_KEY, "upload_id", "record_no")
+    games = latest(records, GAME_KEY, "upload_id", "record_no")
     return games.select(*GAME_KEY, *GAME_VALUES, "upload_id")
 
 
@@ -144,8 +145,7 @@ def entrants(records: DataFrame) -> DataFrame:
 
     as_team, as_opponent = (F.col(kind) for kind in ENTRANT_FILES.headers)
     return (
-        accepted(records)
-        .groupBy("bracket_id", "team")
+        records.groupBy("bracket_id", "team")
         .agg(*map(listed_in, ENTRANT_FILES.headers))
         .select(
             "bracket_id",
@@ -168,7 +168,7 @@ def matchup_records(uploads: DataFrame) -> DataFrame:
 
 def matchups(records: DataFrame) -> DataFrame:
     """One row per bracket, round and matchup; the last record in the file counts."""
-    return latest(accepted(records), MATCHUP_KEY, "record_no").select(
+    return latest(records, MATCHUP_KEY, "record_no").select(
         *MATCHUP_KEY, "league_id", "season", "team", "opponent", *VENUE
     )
 
@@ -182,7 +182,7 @@ def name_records(uploads: DataFrame) -> DataFrame:
 
 def name_entries(records: DataFrame) -> DataFrame:
     """One target per alias: its last record in the newest file that has one."""
-    entries = latest(accepted(records), ALIAS_KEY, "upload_id", "record_no")
+    entries = latest(records, ALIAS_KEY, "upload_id", "record_no")
     return entries.select(*ALIAS_KEY, "canonical_name")
 
 

@@ -9,7 +9,7 @@ from seedline.operators.ranking import numbered
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import cached, materialize
+from seedline.sources.scratch import materialize
 from seedline.sources.warehouse import Warehouse
 
 _PICK_COLUMNS = (*MATCHUP_KEY, "team", "opponent", "p", "winner")
@@ -36,12 +36,12 @@ def opening_round_picks(
 ) -> DataFrame:
     """Pick every opening matchup that can be scored, even in broken brackets; report the rest."""
     data = LeagueData(spark, data_dir)
-    with cached(data.rated_sides) as sides:
-        Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(sides))
-        details = "season team opponent team_seed opp_seed p winner confidence".split()
-        picks = forecasts.pick_matchups(sides, [data.model(model)])
-        picks = picks.select("bracket_id", "matchup_no", *details)
-        lines = numbered(picks, ["bracket_id"], ["matchup_no"], "line_no")
+    sides = materialize(data.rated_sides.select(*schedules.SIDE_COLUMNS))
+    Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(sides))
+    details = "season team opponent team_seed opp_seed p winner confidence".split()
+    picks = forecasts.pick_matchups(sides, [data.model(model)])
+    picks = picks.select("bracket_id", "matchup_no", *details)
+    lines = numbered(picks, ["bracket_id"], ["matchup_no"], "line_no")
     return lines.select("bracket_id", "matchup_no", "line_no", *details)
 
 
@@ -70,9 +70,9 @@ def bracket_resolution(
     """Forecast every valid bracket through to its champion, and report those that are skipped."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     cities = data.schedule.select(*MATCHUP_KEY, "location_city")
-    with steps.checked_brackets(warehouse, data.validated_brackets) as fields:
-        picks = steps.forecast(fields, [data.model(model)])
-        return steps.write_forecast(warehouse, picks.join(cities, list(MATCHUP_KEY), "left"))
+    fields = steps.checked_brackets(warehouse, data.validated_brackets)
+    picks = steps.forecast(fields, [data.model(model)])
+    return steps.write_forecast(warehouse, picks.join(cities, list(MATCHUP_KEY), "left"))
 
 
 def uploaded_bracket_forecast(
@@ -90,9 +90,9 @@ def uploaded_bracket_forecast(
         lambda: steps.import_entrants(warehouse, data),
     )
     fields = steps.uploaded_fields(matchups, entrants, data.profiles)
-    with steps.checked_brackets(warehouse, fields):
-        picks = forecasts.resolve_brackets(fields, [data.model(model)])
-        return steps.write_forecast(warehouse, picks.select(*_PICK_COLUMNS))
+    fields = steps.checked_brackets(warehouse, fields)
+    picks = forecasts.resolve_brackets(fields, [data.model(model)])
+    return steps.write_forecast(warehouse, picks.select(*_PICK_COLUMNS))
 
 
 def live_bracket_forecast(

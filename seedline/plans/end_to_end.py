@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ from seedline.operators.training import Training
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.inputs import spread
-from seedline.sources.scratch import cached
 from seedline.sources.tables import ALIASES, ENTRANTS, GAMES, RATINGS, TRAINING_GAMES
 from seedline.sources.warehouse import Warehouse
 
@@ -85,10 +84,8 @@ def import_and_forecast(
     matchups = steps.import_matchups(warehouse, data)
     profiles = _season_profiles(warehouse, target_season)
     fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles)
-    with cached(fields.where(F.col("season") == target_season)) as due:
-        games = warehouse.read(TRAINING_GAMES)
-        _, picks = _train_and_resolve(warehouse, games, due, target_season, seed)
-    return picks
+    games, due = warehouse.read(TRAINING_GAMES), fields.where(F.col("season") == target_season)
+    return _train_and_resolve(warehouse, games, due, target_season, seed).picks
 
 
 def train_and_forecast(
@@ -101,9 +98,8 @@ def train_and_forecast(
 ) -> DataFrame:
     """Train on earlier seasons, report on the model, and forecast the target season's brackets."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    with cached(data.brackets_of(target_season).validated_brackets) as due:
-        _, picks = _train_and_resolve(warehouse, data.training_games, due, target_season, seed)
-    return picks
+    due = data.brackets_of(target_season).validated_brackets
+    return _train_and_resolve(warehouse, data.training_games, due, target_season, seed).picks
 
 
 def pages_to_champions(
@@ -124,30 +120,35 @@ def pages_to_champions(
         brackets=data.brackets.where(F.col("season") == target_season),
         profiles=_season_profiles(warehouse, target_season),
     )
-    with cached(season.validated_brackets) as due:
-        trained, picks = _train_and_resolve(warehouse, games, due, target_season, seed)
-        finals = picks.where(F.col("round_no") == FINAL_ROUND)
-        champions = due.join(finals, "bracket_id", "left").select(
-            "bracket_id",
-            "status",
-            F.lit(trained.n_examples).cast("bigint").alias("n_examples"),
-            F.col("winner").alias("champion"),
-            F.coalesce(F.nullif("team", "winner"), "opponent").alias("runner_up"),
-            "confidence",
-        )
-        return warehouse.save("champions", champions)
+    run = _train_and_resolve(warehouse, games, season.validated_brackets, target_season, seed)
+    finals = run.picks.where(F.col("round_no") == FINAL_ROUND)
+    return run.fields.join(finals, "bracket_id", "left").select(
+        "bracket_id",
+        "status",
+        F.lit(run.training.n_examples).cast("bigint").alias("n_examples"),
+        F.col("winner").alias("champion"),
+        F.coalesce(F.nullif("team", "winner"), "opponent").alias("runner_up"),
+        "confidence",
+    )
+
+
+class _Forecast(NamedTuple):
+    training: Training
+    fields: DataFrame
+    picks: DataFrame
 
 
 def _train_and_resolve(
     warehouse: Warehouse, games: DataFrame, fields: DataFrame, target_season: int, seed: int
-) -> tuple[Training, DataFrame]:
-    """The cached fields are validated while the model is being trained on the rated games."""
-    trained, _ = together(
+) -> _Forecast:
+    """The fields are validated while the model is being trained on the rated games."""
+    trained, checked = together(
         warehouse.spark,
         lambda: steps.train_and_save(warehouse, with_label(games), target_season, seed),
-        lambda: steps.report_skipped(warehouse, fields),
+        lambda: steps.checked_brackets(warehouse, fields),
     )
-    return trained, steps.write_forecast(warehouse, steps.forecast(fields, trained.models))
+    picks = steps.write_forecast(warehouse, steps.forecast(checked, trained.models))
+    return _Forecast(trained, checked, picks)
 
 
 def _import_ratings(
@@ -175,13 +176,10 @@ def _build_training_table(warehouse: Warehouse, games: DataFrame) -> DataFrame:
 
 
 def _import_name_maps(warehouse: Warehouse, data: LeagueData) -> DataFrame:
-    records = uploads.name_records(data.csv_uploads)
-    with steps.checked_records(warehouse, "name", records):
-        merged = merge_name_maps(data.dictionary, uploads.name_entries(records))
-        return warehouse.replace(ALIASES, merged)
+    merged = merge_name_maps(data.dictionary, steps.uploaded_names(warehouse, data))
+    return warehouse.replace(ALIASES, merged)
 
 
 def _import_games(warehouse: Warehouse, data: LeagueData) -> DataFrame:
-    records = uploads.game_records(spread(data.csv_uploads))
-    with steps.checked_records(warehouse, "game", records):
-        return warehouse.replace(GAMES, upsert(data.games, uploads.game_updates(records), GAME_KEY))
+    updates = uploads.game_updates(steps.uploaded_games(warehouse, data))
+    return warehouse.replace(GAMES, upsert(data.games, updates, GAME_KEY))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from seedline.domain import EFFICIENCY, LAST_SEASON, POWER, TEAM_KEY, seasons_through
 from seedline.operators import profiles
 from seedline.operators.keyed import KEPT, latest, upsert
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
+from seedline.sources.scratch import materialize
 from seedline.sources.tables import CURRENT_POWER, EFFICIENCY_HISTORY, POWER_VALUES
 from seedline.sources.warehouse import Warehouse, partition_values
 
@@ -53,11 +55,13 @@ def season_reload(
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     stored = data.stored_efficiency.withColumn("origin", F.lit("stored"))
-    warehouse.create_if_absent(EFFICIENCY_HISTORY, stored)
-    with steps.checked_pages(warehouse, data.rating_pages, EFFICIENCY, [season]) as pages:
-        rows = steps.rating_rows(pages, data.dictionary, EFFICIENCY)
-        reloaded = rows.withColumn("origin", F.lit("reloaded"))
-        warehouse.put_partition(EFFICIENCY_HISTORY, reloaded, season=season)
+    _, rows = together(
+        spark,
+        lambda: warehouse.create_if_absent(EFFICIENCY_HISTORY, stored),
+        lambda: steps.checked_ratings(warehouse, data, EFFICIENCY, [season]),
+    )
+    reloaded = rows.withColumn("origin", F.lit("reloaded"))
+    warehouse.put_partition(EFFICIENCY_HISTORY, reloaded, season=season)
     return warehouse.read(EFFICIENCY_HISTORY).drop("record_no", "loaded_at")
 
 
@@ -76,16 +80,16 @@ def power_ratings_upsert(
     named = F.col("team").isNotNull()
     before_merge = {"previous_predictor": F.col("predictor"), "outcome": F.lit(KEPT)}
     stored = latest(profiles.typed_power(data.stored_power).where(named), TEAM_KEY, "rating_id")
-    target = warehouse.create_if_absent(CURRENT_POWER, stored.withColumns(before_merge))
-    seasons = seasons_through(last_season)
-    with steps.checked_pages(warehouse, data.rating_pages, POWER, seasons) as pages:
-        rows = steps.rating_rows(pages, data.dictionary, POWER).where(named)
-        updates = latest(rows, TEAM_KEY, "page_id", "record_no")
-        touched = target.where(F.col("season").isin(partition_values(pages, "season")))
-        merged = upsert(
-            touched.withColumns(before_merge), updates.select(*TEAM_KEY, *POWER_VALUES), TEAM_KEY
-        )
-        warehouse.replace_partitions(CURRENT_POWER, merged)
+    target, rows = together(
+        spark,
+        lambda: warehouse.create_if_absent(CURRENT_POWER, stored.withColumns(before_merge)),
+        lambda: steps.checked_ratings(warehouse, data, POWER, seasons_through(last_season)),
+    )
+    newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
+    updates = materialize(newest.select(*TEAM_KEY, *POWER_VALUES))
+    touched = target.where(F.col("season").isin(partition_values(updates, "season")))
+    merged = upsert(touched.withColumns(before_merge), updates, TEAM_KEY)
+    warehouse.replace_partitions(CURRENT_POWER, merged)
     return warehouse.read(CURRENT_POWER).select(
         *TEAM_KEY, *"rating wins losses predictor predictor_rank previous_predictor outcome".split()
     )

@@ -1,18 +1,18 @@
 """Importing both rating sources season by season, so that a stopped run can be resumed."""
 
-from contextlib import ExitStack
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, LAST_SEASON, SOURCES, seasons_through
-from seedline.operators.page_records import rejected_pages
+from seedline.operators.page_records import rating_rows, rejected_pages
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import small_table
-from seedline.sources.scratch import cached
+from seedline.sources.scratch import materialize
 from seedline.sources.tables import FINISHED_SEASONS, QUARANTINED_PAGES, RATINGS
 from seedline.sources.warehouse import Warehouse
 
@@ -66,29 +66,23 @@ def import_seasons(
     seasons = [season for season in seasons_through(through) if season not in finished]
     if not seasons:
         return
-    with ExitStack() as caches:
-        pages, rows = {}, {}
-        for source in SOURCES:
-            pages[source] = steps.current_pages(data.rating_pages, source, seasons)
-            rows[source] = _by_season(pages[source], data.dictionary, source)
-        for reused in (*pages.values(), *rows.values()):
-            caches.enter_context(cached(reused))
-        page_counts = _quarantine(warehouse, *pages.values())
+    stages = together(spark, *(partial(_stage, warehouse, data, s, seasons) for s in SOURCES))
+    staged = dict(zip(SOURCES, stages))
 
-        def write(source: str, season: int) -> None:
-            of_season = rows[source].where(F.col("season") == season)
-            warehouse.put_partition(RATINGS[source], of_season, season=season)
+    def write(source: str, season: int) -> None:
+        rows = staged[source].rows.where(F.col("season") == season)
+        warehouse.put_partition(RATINGS[source], rows, season=season)
 
-        def finish(season: int) -> None:
-            for source in SOURCES:
-                write(source, season)
-            entries = [(s, season, *page_counts.get((s, season), (0, 0)), run_no) for s in SOURCES]
-            record = small_table(spark, entries, FINISHED_SEASONS.columns)
-            warehouse.put_partition(FINISHED_SEASONS, record, season=season)
+    def finish(season: int) -> None:
+        for source in SOURCES:
+            write(source, season)
+        entries = [(s, season, *staged[s].page_counts.get(season, (0, 0)), run_no) for s in SOURCES]
+        record = small_table(spark, entries, FINISHED_SEASONS.columns)
+        warehouse.put_partition(FINISHED_SEASONS, record, season=season)
 
-        together(spark, *(partial(finish, season) for season in seasons if season != stop_season))
-        if stop_season in seasons:
-            write(EFFICIENCY, stop_season)
+    together(spark, *(partial(finish, season) for season in seasons if season != stop_season))
+    if stop_season in seasons:
+        write(EFFICIENCY, stop_season)
 
 
 def import_progress(warehouse: Warehouse) -> DataFrame:
@@ -113,14 +107,18 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _quarantine(warehouse: Warehouse, efficiency: DataFrame, power: DataFrame) -> dict:
-    """Write the rejected pages. Returns how many pages each source and season has, and rejects."""
-    pages = efficiency.drop("records").union(power.drop("records"))
-    counts = pages.groupBy("source", "season").agg(F.count("*"), F.count("reason")).collect()
-    warehouse.replace_partitions(QUARANTINED_PAGES, rejected_pages(pages))
-    return {(source, season): numbers for source, season, *numbers in counts}
+class _Staged(NamedTuple):
+    """A source's rows, and by season its numbers of pages and of rejected pages."""
+
+    rows: DataFrame
+    page_counts: dict[int, list[int]]
 
 
-def _by_season(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
-    """Rows in season order, so that writing one season skips the cached blocks of the others."""
-    return steps.rating_rows(pages, dictionary, source).orderBy("season", "page_id")
+def _stage(warehouse: Warehouse, data: LeagueData, source: str, seasons: list[int]) -> _Staged:
+    """Parse a source's pages into a scratch table, from which one season can be read alone."""
+    pages = materialize(steps.current_pages(data.rating_pages, source, seasons))
+    warehouse.replace_partitions(QUARANTINED_PAGES[source], rejected_pages(pages))
+    counts = pages.groupBy("season").agg(F.count("*"), F.count("reason")).collect()
+    scratch = Warehouse(warehouse.spark)
+    rows = scratch.replace(RATINGS[source], rating_rows(pages, data.dictionary, source))
+    return _Staged(rows, {season: numbers for season, *numbers in counts})

@@ -1,25 +1,24 @@
 """Steps that write tables, shared by the single jobs and the end-to-end runs."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.domain import ENTRY_FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
-from seedline.operators.aliases import canonicalize
 from seedline.operators.captures import current_captures
 from seedline.operators.forecasts import AS_OPPONENT, describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
 from seedline.operators.mismatches import unmatched_games
-from seedline.operators.page_records import parse_pages, rejected_pages, typed_ratings
+from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.operators.scoring import WinModel, coefficients, models_table
 from seedline.operators.training import Training, train_win_model
 from seedline.parallel import together
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import cached
+from seedline.sources.inputs import spread
+from seedline.sources.scratch import materialize
 from seedline.sources.tables import ENTRANTS, RATINGS, WIN_MODEL
 from seedline.sources.warehouse import Warehouse
 
@@ -36,27 +35,31 @@ def current_pages(captures: DataFrame, source: str, seasons: Sequence[int]) -> D
     return parse_pages(current_captures(captures, [source], seasons), source)
 
 
-def rating_rows(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
-    """The typed rows of the sound pages, under canonical names."""
-    return RATINGS[source].conform(canonicalize(typed_ratings(pages, source), dictionary, source))
+def checked_ratings(
+    warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
+) -> DataFrame:
+    """The rating rows of a source's current pages, after quarantining the pages that are broken."""
+    pages = materialize(current_pages(data.rating_pages, source, seasons))
+    warehouse.save(f"rejected_{source}_pages", rejected_pages(pages))
+    return rating_rows(pages, data.dictionary, source)
+
 
+def checked_records(warehouse: Warehouse, subject: str, records: DataFrame) -> DataFrame:
+    """The accepted records of uploaded files, after quarantining the others."""
+    records = materialize(records)
+    warehouse.save(f"rejected_{subject}_records", uploads.rejected(records))
+    return uploads.accepted(records)
 
-@contextmanager
-def checked_pages(
-    warehouse: Warehouse, captures: DataFrame, source: str, seasons: Sequence[int]
-) -> Iterator[DataFrame]:
-    """Parse a source's current pages once, for the block and for the quarantine table."""
-    with cached(current_pages(captures, source, seasons)) as pages:
-        warehouse.save(f"rejected_{source}_pages", rejected_pages(pages))
-        yield pages
 
+def uploaded_games(warehouse: Warehouse, data: LeagueData) -> DataFrame:
+    """The checked records of all game files."""
+    return checked_records(warehouse, "game", uploads.game_records(spread(data.csv_uploads)))
 
-@contextmanager
-def checked_records(warehouse: Warehouse, subject: str, records: DataFrame) -> Iterator[DataFrame]:
-    """Read uploaded files once, for the block and for the quarantine table."""
-    with cached(records):
-        warehouse.save(f"rejected_{subject}_records", uploads.rejected(records))
-        yield records
+
+def uploaded_names(warehouse: Warehouse, data: LeagueData) -> DataFrame:
+    """One target per alias from the checked records of all name map files."""
+    records = checked_records(warehouse, "name", uploads.name_records(data.csv_uploads))
+    return uploads.name_entries(records)
 
 
 def import_ratings(
@@ -64,8 +67,7 @@ def import_ratings(
 ) -> DataFrame:
     """Replace a source's rating table, and offer it to SQL under the column names of each role."""
     table = RATINGS[source]
-    with checked_pages(warehouse, data.rating_pages, source, seasons) as pages:
-        ratings = warehouse.replace(table, rating_rows(pages, data.dictionary, source))
+    ratings = warehouse.replace(table, checked_ratings(warehouse, data, source, seasons))
     for role in ROLE_PREFIXES:
         view = role_view(ratings, role, ["league_id", "season"])
         view.createOrReplaceTempView(f"{table.name}_as_{role}")
@@ -74,16 +76,14 @@ def import_ratings(
 
 def import_entrants(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the entrants table from the uploaded team and opponent files."""
-    records = uploads.entrant_records(data.csv_uploads)
-    with checked_records(warehouse, "entrant", records):
-        return warehouse.replace(ENTRANTS, uploads.entrants(records))
+    records = checked_records(warehouse, "entrant", uploads.entrant_records(data.csv_uploads))
+    return warehouse.replace(ENTRANTS, uploads.entrants(records))
 
 
 def import_matchups(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the matchups table from the uploaded schedule files."""
-    records = uploads.matchup_records(data.csv_uploads)
-    with checked_records(warehouse, "matchup", records):
-        return warehouse.save("matchups", uploads.matchups(records))
+    records = checked_records(warehouse, "matchup", uploads.matchup_records(data.csv_uploads))
+    return warehouse.save("matchups", uploads.matchups(records))
 
 
 def audit_coverage(warehouse: Warehouse, training_games: DataFrame) -> DataFrame:
@@ -127,17 +127,11 @@ def ranked_coefficients(spark: SparkSession, training: Training) -> DataFrame:
     return coefficients(spark, training.models).drop("model_name").withColumns(facts)
 
 
-@contextmanager
-def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> Iterator[DataFrame]:
-    """Validate brackets once, for the block and for the report of those that are skipped."""
-    with cached(fields):
-        report_skipped(warehouse, fields)
-        yield fields
-
-
-def report_skipped(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
-    """Write the brackets that cannot be forecast, each with its status."""
-    return warehouse.save("skipped_brackets", schedules.skipped(fields))
+def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
+    """The validated fields, after reporting those that cannot be forecast with their status."""
+    fields = materialize(fields)
+    warehouse.save("skipped_brackets", schedules.skipped(fields))
+    return fields
 
 
 def uploaded_fields(matchups: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from seedline.domain import DEFAULT_SEED, GAME_KEY
 from seedline.operators import uploads
 from seedline.operators.aliases import merge_name_maps
 from seedline.operators.keyed import KEPT, upsert
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import spread
@@ -25,10 +26,8 @@ def game_history_import(
 ) -> DataFrame:
     """Replace the games table with one randomly drawn record of each game in the uploaded files."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    records = uploads.game_records(spread(data.csv_uploads))
-    with steps.checked_records(warehouse, "game", records):
-        games = warehouse.replace(GAMES, uploads.drawn_games(records, seed))
-    return games.select(*GAME_KEY, "n_rows", *GAME_VALUES)
+    games = uploads.drawn_games(steps.uploaded_games(warehouse, data), seed)
+    return warehouse.replace(GAMES, games).select(*GAME_KEY, "n_rows", *GAME_VALUES)
 
 
 def entrant_files_import(
@@ -49,9 +48,7 @@ def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Upsert uploaded name maps into the alias table, which starts from the hand-kept maps."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.create_if_absent(ALIASES, data.dictionary)
-    records = uploads.name_records(data.csv_uploads)
-    with steps.checked_records(warehouse, "name", records):
-        merged = materialize(merge_name_maps(stored, uploads.name_entries(records)))
+    merged = materialize(merge_name_maps(stored, steps.uploaded_names(warehouse, data)))
     return warehouse.replace(ALIASES, merged)
 
 
@@ -63,11 +60,11 @@ def late_games_merge(
     The games table starts from the reported games. Only seasons with updates are rewritten.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    target = warehouse.create_if_absent(GAMES, data.games.withColumn("outcome", F.lit(KEPT)))
-    records = uploads.game_records(spread(data.csv_uploads))
-    with steps.checked_records(warehouse, "game", records):
-        seasons = partition_values(uploads.accepted(records), "season")
-        touched = target.where(F.col("season").isin(seasons))
-        merged = upsert(touched, uploads.game_updates(records), GAME_KEY)
-        warehouse.replace_partitions(GAMES, merged)
+    target, records = together(
+        spark,
+        lambda: warehouse.create_if_absent(GAMES, data.games.withColumn("outcome", F.lit(KEPT))),
+        lambda: steps.uploaded_games(warehouse, data),
+    )
+    touched = target.where(F.col("season").isin(partition_values(records, "season")))
+    warehouse.replace_partitions(GAMES, upsert(touched, uploads.game_updates(records), GAME_KEY))
     return warehouse.read(GAMES).select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")

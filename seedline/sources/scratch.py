@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_settings = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the passes made inside the block.
 
-    Their lineage stays, so Spark recomputes the part held by an executor that is lost.
+    Their lineage stays, so Spark recomputes the part held by an executor that is lost. It may
+    merge small partitions first; by default every pass would run a task per shuffle partition.
     """
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        before = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

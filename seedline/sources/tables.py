@@ -137,7 +137,10 @@ RATINGS = {
     POWER: Table("power_ratings", _PAGE_RECORD | POWER_VALUES, ("season",)),
 }
 CAPTURE = {c: kind for c, kind in RATING_PAGES.columns.items() if c not in ("http_status", "html")}
-QUARANTINED_PAGES = Table("quarantined_pages", CAPTURE | columns("reason string"), ("season",))
+JUDGED_CAPTURE = CAPTURE | columns("reason string")
+QUARANTINED_PAGES = {
+    source: Table(f"quarantined_{source}_pages", JUDGED_CAPTURE, ("season",)) for source in RATINGS
+}
 FINISHED_SEASONS = Table(
     "finished_seasons",
     columns("source string, season bigint, n_pages bigint, n_rejected bigint, run_no bigint"),

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.domain import PAGE_KEY, SOURCES
-from seedline.operators.aliases import canonicalize
 from seedline.operators.captures import current_captures, in_scope, is_usable, recency
 from seedline.operators.joins import lookup
-from seedline.operators.page_records import parse_pages, rejected_pages, typed_ratings
+from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.parallel import together
 from seedline.sources.scratch import cached
-from seedline.sources.tables import QUARANTINED_PAGES, RATINGS
+from seedline.sources.tables import JUDGED_CAPTURE, RATINGS
 from seedline.sources.warehouse import Warehouse
 from seedline.streaming.sinks import (
     BatchSpan,
@@ -27,7 +26,7 @@ from seedline.streaming.sinks import (
 # Every capture that was at some time its page's newest, with the reason if it was rejected. The
 # rating tables cannot tell this, since a rejected capture leaves no row in them.
 APPLIED_CAPTURES = {
-    source: journal(f"applied_{source}_captures", QUARANTINED_PAGES.columns) for source in SOURCES
+    source: journal(f"applied_{source}_captures", JUDGED_CAPTURE) for source in SOURCES
 }
 
 
@@ -44,15 +43,8 @@ def refresh_ratings(
         newer = _newer_than(current_captures(batch, [source], seasons), span.earlier(applied))
         with cached(parse_pages(newer, source)) as pages:
             replaced = span.append(applied, pages)
-            rows = table.conform(canonicalize(typed_ratings(pages, source), dictionary, source))
-
-            def swap_pages(current: DataFrame) -> DataFrame:
-                kept = lookup(current, replaced, ["league_id", "season", "division_no"], "anti")
-                return kept.unionByName(rows)
-
-            rewrite_partitions(
-                warehouse, table, span.batch_no, replaced, swap_pages, may_empty=True
-            )
+            swap = partial(_swap_pages, replaced, rating_rows(pages, dictionary, source))
+            rewrite_partitions(warehouse, table, span.batch_no, replaced, swap, may_empty=True)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         span = BatchSpan.of(warehouse, batch, batch_no, F.col("season"))
@@ -72,3 +64,8 @@ def _newer_than(captures: DataFrame, applied: DataFrame) -> DataFrame:
     return captures.join(newest, list(PAGE_KEY), "left").where(
         F.col("applied").isNull() | (recency() > F.col("applied"))
     )
+
+
+def _swap_pages(pages: DataFrame, new_rows: DataFrame, current: DataFrame) -> DataFrame:
+    kept = lookup(current, pages, ["league_id", "season", "division_no"], "anti")
+    return kept.unionByName(new_rows)

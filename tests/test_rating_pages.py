@@ -200,7 +200,8 @@ def test_stopped_import_resumes_without_rewriting_finished_seasons(spark, small_
 
     resumable_import(spark, small_archive, str(out), last_season=2005)
     assert files_in(out / "efficiency_ratings" / "season=2003") == finished
-    assert_rows(warehouse.read(QUARANTINED_PAGES), "page_id reason", [(3, "no_records")])
+    quarantine = warehouse.read(QUARANTINED_PAGES[EFFICIENCY])
+    assert_rows(quarantine, "page_id reason", [(3, "no_records")])
     assert_rows(
         import_progress(warehouse),
         "source season n_pages n_rejected n_rows n_teams run_no",

@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from seedline.parallel import together
 from seedline.plans.intake import file_intake
 from seedline.sources.database import Database, embedded_database
 from seedline.sources.files import infer_numeric, read_csv
-from seedline.sources.scratch import shared_folder
+from seedline.sources.scratch import cached, shared_folder
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse
 from tests.building import frame
@@ -33,6 +34,13 @@ def test_a_cluster_must_name_its_shared_folder():
         embedded_database(cluster_session())
 
 
+def test_cached_rows_are_merged_into_few_partitions_and_released(spark):
+    with cached(spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()) as rows:
+        assert rows.select(F.spark_partition_id()).distinct().count() == 1
+    assert not rows.storageLevel.useMemory
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_ways_of_writing_a_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.read_or_empty(TEAMS).isEmpty()

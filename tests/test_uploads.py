@@ -47,8 +47,9 @@ def test_entrants_come_from_the_newest_files_even_if_those_are_broken(spark):
         upload("team_data", "Team,Team_Seed,Team_RPI\nDraft,1,1", bracket_id=2),
         upload("team_data", "", bracket_id=2),
     ]
+    records = uploads.entrant_records(input_frame(spark, CSV_UPLOADS, files))
     assert_rows(
-        uploads.entrants(uploads.entrant_records(input_frame(spark, CSV_UPLOADS, files))),
+        uploads.entrants(uploads.accepted(records)),
         "team team_rpi opp_rpi files_agree",
         [("A", 5, 5, True), ("B", None, None, True), ("C", 7, 8, False), ("D", None, None, False)],
     )
