@@ -19,7 +19,7 @@ from seedline.domain import FEATURES
 from seedline.operators import newton
 from seedline.operators.joins import lookup
 from seedline.operators.scoring import WinModel
-from seedline.sources.scratch import materialize
+from seedline.sources.scratch import materialize, save_step
 from seedline.sources.tables import MODEL_WEIGHTS
 
 # About 5 MB of examples.
@@ -177,7 +177,7 @@ def _refine(slices: DataFrame, key: str, c: float) -> Iterator[DataFrame]:
         return
     mean = F.array(*(F.avg(F.col("search.weights")[index]) for index in range(_N_WEIGHTS)))
     start = F.struct(mean, mean, F.lit(float("inf")), F.lit(False), F.lit(True)).cast(_SEARCH)
-    searches = materialize(slices.groupBy(key).agg(start.alias("search")))
+    searches = save_step(slices.groupBy(key).agg(start.alias("search")))
     for _ in range(newton.MAX_ITERATIONS):
         totals = (
             lookup(slices.drop("search"), searches, [key], "inner")
@@ -187,7 +187,7 @@ def _refine(slices: DataFrame, key: str, c: float) -> Iterator[DataFrame]:
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals"))
         )
-        stepped = materialize(
+        stepped = save_step(
             searches.join(totals, key).select(key, take_step("search", "totals").alias("search"))
         )
         yield stepped.where("search.done")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.operators.joins import lookup
-from seedline.sources.scratch import materialize
+from seedline.sources.scratch import save_step
 
 
 def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -20,13 +20,13 @@ def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     unfinished chain always has a node that ends in the next step, so when a step ends none, only
     loops are left.
     """
-    reach = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
+    reach = save_step(links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
     finished, n_open = reach.limit(0), reach.count()
     while n_open:
         onward = finished.unionByName(reach).select(
             *scope, F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next")
         )
-        jumped = materialize(
+        jumped = save_step(
             lookup(reach, onward, [*scope, "target"]).select(
                 *scope,
                 "node",
@@ -50,9 +50,9 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     neighbour of least hash, which shrinks a graph of any shape by a constant factor on average.
     The links between the merged nodes are then contracted in turn, until none is left.
     """
-    levels = [materialize(_leaders(links, scope, level=0))]
-    while not (links := materialize(_contract(links, levels[-1], scope))).isEmpty():
-        levels.append(materialize(_leaders(links, scope, level=len(levels))))
+    levels = [save_step(_leaders(links, scope, level=0))]
+    while not (links := save_step(_contract(links, levels[-1], scope))).isEmpty():
+        levels.append(save_step(_leaders(links, scope, level=len(levels))))
     components = levels.pop()
     for leaders in reversed(levels):
         merged = components.select(

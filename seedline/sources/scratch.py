@@ -44,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for one step of a loop: the rows become a table of known size.
+
+    A checkpoint keeps the size that was estimated for it. Joins multiply estimates, so in a loop
+    their digits multiply too, until planning alone stalls the job.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the passes made inside the block.

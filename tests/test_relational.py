@@ -151,6 +151,14 @@ def test_components_match_merged_sets(spark):
     assert len(members) == sum(map(len, expected))
 
 
+def test_a_chain_of_thousands_of_names_is_followed_and_clustered(spark):
+    links = spark.range(5000).selectExpr("1 AS league", "id AS node", "id + 1 AS target")
+    clusters = connected_components(links, ["league"]).groupBy("component").count()
+    assert_rows(clusters, "count", [(5001,)])
+    ends = follow_chains(links, ["league"])
+    assert_rows(ends, "node target hops", [(node, 5000, 5000 - node) for node in range(5000)])
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
