@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.arrays import literal_rows
-from seedline.operators.joins import lookup, tiled_join
+from seedline.operators.joins import ROWS_PER_TILE, lookup, tiled_join
 from seedline.sources.scratch import materialize
 from seedline.sources.tables import columns
 
-# A name is compared outright with at most this many candidates per segment.
-MAX_BLOCK_SIZE = 1_000
+# Splitting a block costs as much per row as about this many comparisons.
+MAX_BLOCK_SIZE = 5_000
 # A text of this length has about 2,300 ways to lose three characters.
 _LONGEST_TO_VARY = 24
 
@@ -38,10 +38,7 @@ def similar_pairs(
     in_place = [(0, segment_no, 0) for segment_no in range(n_segments)]
     segments = _in_blocks(candidates.select(*scope, "candidate"), "candidate", in_place, n_segments)
     probes = _in_blocks(names.select(*scope, "name"), "name", _placements(max_distance), n_segments)
-    sizes = segments.groupBy(*key).agg(
-        F.count("*").alias("size"), (F.max(F.length("rest")) <= _LONGEST_TO_VARY).alias("split")
-    )
-    crowded = materialize(sizes.where(F.col("size") > max_block_size).drop("size"))
+    crowded = materialize(_crowded_blocks(probes, segments, key, max_block_size))
 
     def split(rows: DataFrame) -> DataFrame:
         variants = F.when(F.col("split"), _deletions(F.col("rest"), max_distance))
@@ -61,6 +58,22 @@ def similar_pairs(
     return measured.where(F.col("distance") >= 0)
 
 
+def _crowded_blocks(
+    probes: DataFrame, segments: DataFrame, key: Sequence[str], max_block_size: int
+) -> DataFrame:
+    """The blocks too large for one task, and whether both sides are large enough to ``split``."""
+    members = probes.select(*key, "rest", F.lit(True).alias("is_name")).union(
+        segments.select(*key, "rest", F.lit(False))
+    )
+    n_names, n_candidates = F.count_if("is_name"), F.count_if(~F.col("is_name"))
+    is_short = F.max(F.length("rest")) <= _LONGEST_TO_VARY
+    blocks = members.groupBy(*key).agg(
+        (is_short & (F.least(n_names, n_candidates) > max_block_size)).alias("split"),
+        (n_candidates > ROWS_PER_TILE).alias("tile"),
+    )
+    return blocks.where("split OR tile").drop("tile")
+
+
 def _in_blocks(
     rows: DataFrame, name: str, placements: Sequence[tuple[int, int, int]], n_segments: int
 ) -> DataFrame:
