@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import product
 
 from seedline.domain import EFFICIENCY_FEATURES, ROUND_NAMES
-from seedline.plans import brackets
+from seedline.plans import brackets, sql
 from tests.building import model_row, report, write_inputs
 from tests.comparing import assert_rows
 
@@ -156,3 +156,22 @@ def test_odds_and_best_filling_match_an_enumeration(spark, tmp_path):
         "round_no matchup_no winner p_win expected_correct",
         [(*pick, p_win[pick], worth) for pick in best],
     )
+
+
+def test_best_fillings_of_full_size_brackets_are_consistent(spark, data_dir, duck):
+    chances = duck.sql(sql.statement("advancement_probabilities")).fetchall()
+    p_win = {row[:3]: row[3] for row in chances}
+    favourites = Counter()
+    forecast = duck.sql(sql.statement("bracket_resolution")).select("bracket_id, winner, round_no")
+    for pick in forecast.fetchall():
+        favourites[pick[0]] += p_win[pick]
+
+    picks = brackets.best_expected_bracket(spark, data_dir).collect()
+    winners, totals = {pick[:3]: pick.winner for pick in picks}, Counter()
+    assert len(winners) == len(picks) == len(forecast)
+    for bracket_id, round_no, matchup_no, winner, _, _ in picks:
+        feeders = {winners.get((bracket_id, round_no - 1, 2 * matchup_no - i)) for i in (0, 1)}
+        assert feeders == {None} or winner in feeders
+        totals[bracket_id] += p_win[bracket_id, winner, round_no]
+    assert all(math.isclose(pick.expected_correct, totals[pick.bracket_id]) for pick in picks)
+    assert all(totals[bracket_id] >= worth - 1e-9 for bracket_id, worth in favourites.items())
