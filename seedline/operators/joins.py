@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     when it reuses the partitioning of the aggregation that made the table. Joining on the keys'
     hash as well rules that reuse out, and lets the join sort numbers instead of names.
     """
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    types = (dict(side.dtypes) for side in (rows, table))
+    if len({tuple(side[key] for key in keys) for side in types}) > 1:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(

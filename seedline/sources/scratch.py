@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _temporary_folder()
 
@@ -52,7 +52,7 @@ def save_step(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
