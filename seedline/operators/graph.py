@@ -48,7 +48,8 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins its
     neighbour of least hash, which shrinks a graph of any shape by a constant factor on average.
-    The links between the merged nodes are then contracted in turn, until none is left.
+    The links between the merged nodes are then contracted in turn, until none is left. The first
+    step goes by the nodes' own order, which settles at once a star around its least node.
     """
     levels = [save_step(_leaders(links, scope, level=0))]
     while not (links := save_step(_contract(links, levels[-1], scope))).isEmpty():
@@ -66,7 +67,8 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _leaders(links: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
     ends = ("node", "target")
-    bids = [F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("name")) for end in ends]
+    draws = [F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in ends]
+    bids = [F.struct(draw, F.col(end).alias("name")) for draw, end in zip(draws, ends)]
     return (
         links.select(*scope, F.explode(F.array(*ends)).alias("end"), F.least(*bids).alias("bid"))
         .groupBy(*scope, F.col("end").alias("node"))
