@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from seedline.llm import exact_dedup
 from seedline.llm.decontamination import find_contamination
+from seedline.llm.jaccard_join import Similarity, near_duplicate_classes
 from seedline.llm.language_id import LanguageModel, identify_languages, train_language_model
+from seedline.llm.main_text import extract_main_text, train_block_labeller
 from seedline.llm.packing import pack
 from seedline.llm.secret_scan import KINDS, find_secrets
+from seedline.llm.substring_dedup import remove_repeats
 from seedline.llm.toxicity import score_toxicity, train_toxicity_model
 from seedline.sources.inputs import spread
 
@@ -21,7 +24,7 @@ def mixture_packing(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Pack all documents into windows of 4,096 tokens, and list the pieces of every window."""
-    return packed_pieces(spread(_table(spark, data_dir, "documents")), tokenizer_file)
+    return packed_pieces(spread(read_table(spark, data_dir, "documents")), tokenizer_file)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_kind(name: str) -> Column:
         return count(lambda f: f["kind"] == name).alias(f"n_{name}")
 
-    return find_secrets(_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(count_kind(kind.name) for kind in KINDS if kind.strong),
         F.sha2(listed(F.filter("findings", lambda f: f["strong"])), 256).alias("base_sha256"),
@@ -52,13 +55,28 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of the texts equal to it stays."""
     digest = F.sha2(exact_dedup.content(), 256).alias("text_sha256")
-    return exact_dedup.find_copies(_table(spark, data_dir, "documents"), digest)
+    return exact_dedup.find_copies(read_table(spark, data_dir, "documents"), digest)
+
+
+def near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
+) -> DataFrame:
+    """Give every document the smallest id that a chain of similar documents connects it to."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(docs, Similarity(shingle_words, percent))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(spread(pages), train_block_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, after learning from four fifths of the labels."""
-    docs, held_out = spread(_table(spark, data_dir, "documents")), _in_fold(0, of=5)
-    model = train_toxicity_model(docs, _table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out = spread(read_table(spark, data_dir, "documents")), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -70,17 +88,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language, after learning from two thirds of them."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return identify_languages(spread(docs), corpus_language_model(docs)).select(
         "doc_id", _language_holdout().alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what is left of every document without the 200-byte strings that occur twice."""
+    return remove_repeats(spread(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how many words it shares with the benchmark, in runs of ten."""
-    docs = spread(_table(spark, data_dir, "documents"))
+    docs = spread(read_table(spark, data_dir, "documents"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return find_contamination(docs, _table(spark, data_dir, "benchmark")).select(
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -90,6 +119,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder, with whatever columns it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """One row per piece of the packed windows, with a checksum of the ids that it holds there."""
     if tokenizer_file is None:
@@ -121,7 +155,3 @@ def _language_holdout() -> Column:
 def _in_fold(number: int, of: int) -> Column:
     """A split by id that any other tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number)
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
