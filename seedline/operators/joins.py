@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import ROLE_PREFIXES
+from seedline.sources.scratch import save_step
 
 ROWS_PER_TILE = 2_000
 
@@ -28,27 +29,42 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's numbers of rows, ``n_left`` and ``n_right``."""
+    marked = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    return marked.groupBy(*keys).agg(
+        F.count_if("_left").alias("n_left"), F.count_if(~F.col("_left")).alias("n_right")
+    )
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """An inner join for keys that can be common on both sides.
 
-    Such a key makes many pairs out of few bytes, so Spark does not see it as skewed. Its right
-    rows are salted into tiles and its left rows sent to every tile. Other keys are not copied.
+    Such a key makes many pairs out of few bytes, so Spark does not see it as skewed. Each side's
+    rows are salted into strips, and every two strips meet as a tile. Other keys are not copied.
     """
-    crowded = (
-        right.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_tile).alias("_n_tiles"))
-        .where(F.col("_n_tiles") > 1)
-    )
-    n_tiles = F.coalesce("_n_tiles", F.lit(1))
-    copies = lookup(left, crowded, keys).withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    )
-    tiles = lookup(right, crowded, keys).withColumn(
-        "_tile", F.pmod(F.xxhash64(*right.columns), n_tiles)
-    )
-    return copies.join(tiles, [*keys, "_tile"]).drop("_tile", "_n_tiles")
+    sizes = ("n_left", "n_right")
+    is_crowded = (F.least(*sizes) > 1) & (F.greatest(*sizes) > rows_per_tile)
+    crowded = save_step(key_sizes(left, right, keys).where(is_crowded))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    tile = [*keys, *(f"_strip_of_{size}" for size in sizes)]
+    # A stated number of tasks keeps Spark from merging the tiles again for being small.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.coalesce(n, F.lit(1)) / rows_per_tile) for n in (own, other))
+        return (
+            lookup(rows, crowded, keys)
+            .withColumn(f"_strip_of_{own}", F.pmod(F.xxhash64(*rows.columns), n_own))
+            .withColumn(f"_strip_of_{other}", F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop(*sizes)
+            .repartition(n_tasks, *tile)
+        )
+
+    return tiled(left, *sizes).join(tiled(right, *sizes[::-1]), tile).drop(*tile[len(keys) :])
 
 
 def role_view(table: DataFrame, role: str, scope: Sequence[str]) -> DataFrame:

@@ -1,19 +1,18 @@
 """An exact edit-distance join that does not compare every name with every other."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.functions.arrays import literal_rows
-from seedline.operators.joins import ROWS_PER_TILE, lookup, tiled_join
-from seedline.sources.scratch import materialize
+from seedline.operators.joins import key_sizes, lookup, tiled_join
+from seedline.sources.scratch import save_step
 from seedline.sources.tables import columns
 
 # Splitting a block costs as much per row as about this many comparisons.
-MAX_BLOCK_SIZE = 5_000
-# A text of this length has about 2,300 ways to lose three characters.
-_LONGEST_TO_VARY = 24
+MAX_BLOCK_SIZE = 200
 
 
 def similar_pairs(
@@ -26,86 +25,104 @@ def similar_pairs(
     """Every ``name`` and ``candidate`` of one scope at most ``max_distance`` edits apart.
 
     Case and outer spaces are ignored. A pair comes with its ``distance`` and may come repeatedly.
+    """
+    pairs = pairs_to_compare(names, candidates, scope, max_distance, max_block_size)
+    distance = F.levenshtein("name_text", "candidate_text", max_distance).cast("bigint")
+    measured = pairs.select(*scope, "name", "candidate", distance.alias("distance"))
+    return measured.where(F.col("distance") >= 0)
+
+
+def pairs_to_compare(
+    names: DataFrame,
+    candidates: DataFrame,
+    scope: Sequence[str],
+    max_distance: int,
+    max_block_size: int = MAX_BLOCK_SIZE,
+) -> DataFrame:
+    """The pairs that may be within the distance, with both texts in the form that is compared.
 
     Candidates are cut into one segment more than the edits allowed, so a name within reach holds
     one segment intact and near its old place (Pass-Join: Li, Deng, Wang and Feng, 2011). Only
-    names and candidates in the block of one segment are compared.
+    names and candidates in the block of one segment are paired.
 
-    A segment as common as `` State`` makes a crowded block. That is split by the rest of the
-    text: two rests within reach become equal when each loses at most that many characters.
+    A segment as common as ``University`` makes a crowded block. Without that segment, the rests of
+    a pair are still within reach, so the block is split by cutting the rests in the same way.
     """
     key, n_segments = [*scope, "block"], max_distance + 1
-    in_place = [(0, segment_no, 0) for segment_no in range(n_segments)]
-    segments = _in_blocks(candidates.select(*scope, "candidate"), "candidate", in_place, n_segments)
-    probes = _in_blocks(names.select(*scope, "name"), "name", _placements(max_distance), n_segments)
-    crowded = materialize(_crowded_blocks(probes, segments, key, max_block_size))
-
-    def split(rows: DataFrame) -> DataFrame:
-        variants = F.when(F.col("split"), _deletions(F.col("rest"), max_distance))
-        return (
-            lookup(rows, crowded, key)
-            .withColumn("variant", F.explode_outer(variants))
-            .withColumn("block", F.xxhash64("block", "variant"))
-            .drop("rest", "split", "variant")
-        )
-
-    if crowded.isEmpty():
-        pairs = probes.join(segments, key)
-    else:
-        pairs = tiled_join(split(probes), split(segments), key)
-    distance = F.levenshtein("name_text", "candidate_text", max_distance).cast("bigint")
-    measured = pairs.select(*scope, "name", "candidate", distance.alias("distance"))
-    return measured.where(F.col("distance") >= 0)
+    placements = _placements(max_distance), [(0, number, 0) for number in range(n_segments)]
+    length = F.length("rest") - F.col("growth")
+    evenly = F.array(*(F.floor(border * length / n_segments) for border in range(n_segments + 1)))
+    sides = [
+        _in_blocks(_folded(rows, scope, name), own, evenly)
+        for rows, name, own in zip((names, candidates), ("name", "candidate"), placements)
+    ]
+    settled = []
+    while (cuts := _cuts(*sides, key, n_segments, max_block_size)) is not None:
+        settled.append([lookup(rows, cuts, key, "anti") for rows in sides])
+        sides = [
+            save_step(_in_blocks(lookup(rows, cuts, key, "inner"), own, F.col("borders")))
+            for rows, own in zip(sides, placements)
+        ]
+    return tiled_join(*(reduce(DataFrame.unionByName, side) for side in zip(sides, *settled)), key)
 
 
-def _crowded_blocks(
-    probes: DataFrame, segments: DataFrame, key: Sequence[str], max_block_size: int
-) -> DataFrame:
-    """The blocks too large for one task, and whether both sides are large enough to ``split``."""
-    members = probes.select(*key, "rest", F.lit(True).alias("is_name")).union(
-        segments.select(*key, "rest", F.lit(False))
-    )
-    n_names, n_candidates = F.count_if("is_name"), F.count_if(~F.col("is_name"))
-    is_short = F.max(F.length("rest")) <= _LONGEST_TO_VARY
-    blocks = members.groupBy(*key).agg(
-        (is_short & (F.least(n_names, n_candidates) > max_block_size)).alias("split"),
-        (n_candidates > ROWS_PER_TILE).alias("tile"),
-    )
-    return blocks.where("split OR tile").drop("tile")
+def _folded(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+    text = F.lower(F.trim(name))
+    return rows.select(*scope, name).withColumns({f"{name}_text": text, "rest": text, "block": F.lit(0)})
 
 
 def _in_blocks(
-    rows: DataFrame, name: str, placements: Sequence[tuple[int, int, int]], n_segments: int
+    rows: DataFrame, placements: Sequence[tuple[int, int, int]], borders: Column
 ) -> DataFrame:
-    """Each row once per placement, with the ``block`` of the segment there and the ``rest``."""
-    text = f"{name}_text"
+    """Each row once per placement: the segment there moves from its ``rest`` into its ``block``."""
     declared = columns("growth int, segment_no int, shift int")
-    length, segment_no = F.length(text) - F.col("growth"), F.col("segment_no")
-    start, end = (
-        F.floor(border * length / n_segments) + F.col("shift")
-        for border in (segment_no, segment_no + 1)
-    )
-    block = F.xxhash64(length, segment_no, F.substring(text, start + 1, end - start))
-    rest = F.concat(F.left(text, start), F.substr(text, end + 1))
+    segment_no, length = F.col("segment_no"), F.length("rest") - F.col("growth")
+    start, end = (F.col("borders")[n] + F.col("shift") for n in (segment_no, segment_no + 1))
+    block = F.xxhash64("block", length, segment_no, F.substring("rest", start + 1, end - start))
     return (
-        rows.withColumn(text, F.lower(F.trim(name)))
-        .select("*", F.inline(literal_rows(placements, declared)))
-        .where((length >= 0) & (start >= 0) & (end <= F.length(text)))
-        .select(*rows.columns, text, block.alias("block"), rest.alias("rest"))
+        rows.select("*", F.inline(literal_rows(placements, declared)))
+        .withColumn("borders", borders)
+        .where((length >= 0) & (length == F.element_at("borders", -1)))
+        .where((start >= 0) & (end <= F.length("rest")))
+        .withColumns({"block": block, "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1))})
+        .drop("borders", *declared)
     )
 
 
-def _deletions(text: Column, most: int) -> Column:
-    """Every text that is left when at most so many characters are deleted."""
+def _cuts(
+    names: DataFrame, candidates: DataFrame, key: Sequence[str], n_segments: int, max_block_size: int
+) -> DataFrame | None:
+    """The ``borders`` at which to cut the rests of each crowded block, or None if there is none.
 
-    def lose_one(longer: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(longer) + 1)
-        return F.transform(places, lambda place: F.overlay(longer, F.lit(""), place, 1))
-
-    texts = F.array(text)
-    for _ in range(most):
-        texts = F.array_distinct(F.flatten(F.transform(texts, lose_one)))
-    return texts
+    Each segment gets an equal share of the places where the candidates differ, so none is crowded
+    merely by what they all have in common. A block is left whole unless that halves its pairs.
+    """
+    sizes = key_sizes(names, candidates, key)
+    crowded = save_step(sizes.where(F.least("n_left", "n_right") > max_block_size))
+    if crowded.isEmpty():
+        return None
+    block, surprise = Window.partitionBy(*key), F.col("surprise")
+    midway = F.sum(surprise).over(block.orderBy("place")) - surprise / 2
+    segment_no = F.floor(n_segments * F.try_divide(midway, F.sum(surprise).over(block)))
+    cuts = save_step(
+        lookup(candidates, crowded, key, "semi")
+        .select(*key, F.posexplode(F.split("rest", "")).alias("place", "letter"))
+        .groupBy(*key, "place", "letter")
+        .count()
+        .groupBy(*key, "place")
+        .agg(F.log(F.pow(F.sum("count"), 2) / F.sum(F.pow("count", 2))).alias("surprise"))
+        .withColumn("segment_no", F.least(segment_no, F.lit(n_segments - 1)))
+        .groupBy(*key, "segment_no")
+        .agg((F.max("place") + 1).alias("end"), F.exp(-F.sum(surprise)).alias("share_of_pairs"))
+        .groupBy(*key)
+        .agg(
+            F.array_prepend(F.sort_array(F.collect_list("end")), 0).alias("borders"),
+            F.sum("share_of_pairs").alias("share_of_pairs"),
+        )
+        .where((F.size("borders") > n_segments) & (F.col("share_of_pairs") < 0.5))
+        .select(*key, "borders")
+    )
+    return None if cuts.isEmpty() else cuts
 
 
 def _placements(max_distance: int) -> list[tuple[int, int, int]]:
