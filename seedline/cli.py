@@ -7,6 +7,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +21,10 @@ PASSWORD_VARIABLE = "SEEDLINE_DATABASE_PASSWORD"
 _REQUIRED = {"data_dir", "target_season"}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``seedline.plans`` that take a session and a folder of tables."""
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a session and a folder of tables, by default in ``seedline.plans``."""
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = (import_module(module.name) for module in found)
+    modules = modules or tuple(import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -34,13 +35,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="seedline", description="Run one job on Spark.")
     parser.add_argument("--master", help="a Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(*modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -50,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, *modules: ModuleType) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(*modules).parse_args(argv))
     job, master, n_shown, result_dir = map(options.pop, ("job", "master", "show", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seedline").setLevel(logging.INFO)
@@ -72,6 +73,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, required=True)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", choices=default, default=default)
     else:
         hint = None if default is None else f"default: {default}"
         command.add_argument(flag, type=kind, default=default, help=hint)

@@ -1,7 +1,7 @@
 """Cutting lists of tokens into records, and small tables as array literals."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,12 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_among(expression: str, values: Collection[int | str]) -> Column:
+    """Whether a SQL expression is one of some numbers or plain labels, of which there may be many."""
+    listed = ", ".join(map(repr, sorted(values)))
+    return F.expr(f"({expression}) IN ({listed})") if values else F.lit(False)
+
+
 def literal_rows(rows: Iterable[Sequence], columns: Mapping[str, str]) -> Column:
     """A few rows as one constant ``array<struct>``, however many values they hold."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seedline.domain import FINAL_ROUND, ROUND_NAMES
 
-# The chance that a team must exceed to be picked.
+# The chance that a team must exceed to be picked, unless a job is given another.
 WIN_THRESHOLD = 0.5
 
 
@@ -29,6 +29,11 @@ def matchups_in_round(number: Column) -> Column:
     return power_of_two(FINAL_ROUND - number)
 
 
+def slot_number(round_no: Column, matchup_no: Column) -> Column:
+    """A possible matchup's place in its bracket, from 1 for the final to 63."""
+    return (matchups_in_round(round_no) + matchup_no - 1).cast("int")
+
+
 def next_matchup(matchup_no: Column) -> Column:
     """The matchup of the next round that this one's winner enters."""
     return F.shiftright(matchup_no + 1, 1)
@@ -39,14 +44,14 @@ def advances_as_team(matchup_no: Column) -> Column:
     return matchup_no % 2 == 1
 
 
-def team_is_picked(p: Column) -> Column:
-    """Whether a chance of ``p`` picks the team. An even chance goes to the opponent."""
-    return p > WIN_THRESHOLD
+def team_is_picked(p: Column, threshold: float = WIN_THRESHOLD) -> Column:
+    """Whether a chance of ``p`` picks the team. The threshold itself goes to the opponent."""
+    return p > threshold
 
 
-def winner_confidence(p: Column) -> Column:
+def winner_confidence(p: Column, threshold: float = WIN_THRESHOLD) -> Column:
     """The chance of whichever side is picked."""
-    return F.when(team_is_picked(p), p).otherwise(1 - p)
+    return F.when(team_is_picked(p, threshold), p).otherwise(1 - p)
 
 
 def result_text(winner: Column, loser: Column, round_label: Column, confidence: Column) -> Column:

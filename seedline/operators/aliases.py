@@ -41,14 +41,9 @@ def canonicalize(ratings: DataFrame, dictionary: DataFrame, source: str) -> Data
 
 
 def merge_name_maps(dictionary: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """The dictionary with the uploaded entries upserted, and what became of each alias."""
-    stored = dictionary.select(
-        *ALIAS_KEY, "canonical_name", F.col("canonical_name").alias("previous_name")
-    )
-    merged = upsert(stored, uploaded.select(*ALIAS_KEY, "canonical_name"), ALIAS_KEY)
-    same_target = F.col("canonical_name") == F.col("previous_name")
-    outcome = F.when(same_target, "unchanged").otherwise(F.col("outcome"))
-    return merged.withColumn("outcome", outcome)
+    """One target per alias of either table. An uploaded entry beats a stored one."""
+    entry = [*ALIAS_KEY, "canonical_name"]
+    return upsert(dictionary.select(*entry), uploaded.select(*entry), ALIAS_KEY).drop("outcome")
 
 
 def renamed_ratings(stored: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:

@@ -29,15 +29,19 @@ def training_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_ratings(games.where(in_rated_season()), profiles)
 
 
-def with_features(pairs: DataFrame) -> DataFrame:
-    """Add each feature, team minus opponent, and whether all are known: ``scorable``."""
-    differences = {name: F.expr(f"try_subtract(team_{name}, opp_{name})") for name in FEATURES}
-    return pairs.withColumns(differences).withColumn("scorable", all_known(*FEATURES))
+def with_features(pairs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add each feature, team minus opponent, and whether all are known: ``scorable``.
+
+    A feature that is not listed is 0, so it is never missing and a fit gives it no weight.
+    """
+    differences = {name: F.expr(f"try_subtract(team_{name}, opp_{name})") for name in features}
+    values = {name: differences.get(name, F.lit(0)) for name in FEATURES}
+    return pairs.withColumns(values).withColumn("scorable", all_known(*FEATURES))
 
 
-def with_label(games: DataFrame) -> DataFrame:
+def with_label(games: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the features, the ``label``, and whether the game is ``complete`` in both."""
-    return with_features(games).withColumns(
+    return with_features(games, features).withColumns(
         {"label": F.col("wins"), "complete": F.col("scorable") & has_result()}
     )
 

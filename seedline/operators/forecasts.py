@@ -8,32 +8,42 @@ from pyspark.sql import functions as F
 from seedline.domain import FEATURES, FINAL_ROUND
 from seedline.functions.arrays import stride_records
 from seedline.functions.chances import margin, weight, win_chance
-from seedline.functions.knockout import result_text, round_name, team_is_picked, winner_confidence
+from seedline.functions.knockout import (
+    WIN_THRESHOLD,
+    result_text,
+    round_name,
+    slot_number,
+    team_is_picked,
+    winner_confidence,
+)
 from seedline.operators.evaluation import CHANCE_DECIMALS
 from seedline.operators.features import with_features
 from seedline.operators.games import knockout_games
 from seedline.operators.joins import lookup
-from seedline.operators.schedules import meeting, paired_sides, playable
+from seedline.operators.schedules import AS_OPPONENT, meeting, paired_sides, playable
 from seedline.operators.scoring import WinModel, score, with_models
 
-# An entrant's value with this suffix stands in for the plain one while it is the opponent.
-AS_OPPONENT = "_as_opponent"
 
-
-def pick_matchups(sides: DataFrame, models: Sequence[WinModel]) -> DataFrame:
+def pick_matchups(
+    sides: DataFrame, models: Sequence[WinModel], threshold: float = WIN_THRESHOLD
+) -> DataFrame:
     """The matchups whose rated sides lack nothing, with ``p``, ``winner`` and ``confidence``."""
-    p = F.col("p")
+    winner = _side(team_is_picked(F.col("p"), threshold))
     return score(with_features(paired_sides(sides)).where("scorable"), models).withColumns(
-        {"winner": _side(team_is_picked(p)), "confidence": winner_confidence(p)}
+        {"winner": winner, "confidence": winner_confidence(F.col("p"), threshold)}
     )
 
 
 def resolve_brackets(
-    fields: DataFrame, models: Sequence[WinModel], results: DataFrame | None = None
+    fields: DataFrame,
+    models: Sequence[WinModel],
+    results: DataFrame | None = None,
+    threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Play every playable bracket to its end under each model, giving one row per matchup.
 
-    A meeting that is found in ``results`` was ``played``, and goes to its real winner.
+    A meeting that is found in ``results`` was ``played``, and goes to its real winner. If the
+    fields have ``cities``, each matchup gets its ``location_city``.
 
     A bracket is one row of at most 64 entrants who carry their own ratings. Neighbours meet and
     the winners, in order, are the next lineup, so all rounds run without a join or a shuffle.
@@ -41,6 +51,7 @@ def resolve_brackets(
     known = fields.schema["field"].dataType.elementType.names
     as_opponent = {f: f + AS_OPPONENT if f + AS_OPPONENT in known else f for f in FEATURES}
     brackets = playable(fields)
+    cities = F.col("cities") if "cities" in fields.columns else F.lit(None).cast("map<int,string>")
     if results is not None:
         brackets = brackets.join(_results_by_bracket(brackets, results), "bracket_id", "left")
 
@@ -56,7 +67,7 @@ def resolve_brackets(
         def winner(pair: Column) -> Column:
             team, opponent = pair[0], pair[1]
             team_won = real_winner(team, opponent, round_no) == team["name"]
-            team_wins = F.coalesce(team_won, team_is_picked(chance(team, opponent)))
+            team_wins = F.coalesce(team_won, team_is_picked(chance(team, opponent), threshold))
             return F.when(team_wins, team).otherwise(opponent)
 
         pairs = stride_records(F.element_at(lineups, -1), 2)
@@ -66,6 +77,7 @@ def resolve_brackets(
         F.sequence("opening_round", F.lit(FINAL_ROUND)), F.array("field"), play_round
     )
     round_no = F.col("opening_round") + F.col("depth")
+    matchup_no = F.col("index").cast("bigint") + 1
     team, opponent = F.col("pair")[0], F.col("pair")[1]
     return (
         with_models(brackets, models)
@@ -76,7 +88,8 @@ def resolve_brackets(
             "season",
             "model_name",
             round_no.alias("round_no"),
-            (F.col("index").cast("bigint") + 1).alias("matchup_no"),
+            matchup_no.alias("matchup_no"),
+            F.try_element_at(cities, slot_number(round_no, matchup_no)).alias("location_city"),
             team["name"].alias("team"),
             opponent["name"].alias("opponent"),
             chance(team, opponent).alias("p"),
@@ -84,17 +97,17 @@ def resolve_brackets(
         )
         .withColumns(
             {
-                "winner": F.coalesce("winner", _side(team_is_picked(F.col("p")))),
+                "winner": F.coalesce("winner", _side(team_is_picked(F.col("p"), threshold))),
                 "played": F.col("winner").isNotNull(),
             }
         )
     )
 
 
-def describe_picks(picks: DataFrame) -> DataFrame:
+def describe_picks(picks: DataFrame, threshold: float = WIN_THRESHOLD) -> DataFrame:
     """Add each forecast matchup's ``round_name``, ``confidence`` and one-line ``result_text``."""
     p, label = F.col("p"), round_name(F.col("round_no"))
-    confidence, loser = winner_confidence(p), _side(~team_is_picked(p))
+    confidence, loser = winner_confidence(p, threshold), _side(~team_is_picked(p, threshold))
     return picks.withColumns(
         {
             "round_name": label,

@@ -1,6 +1,7 @@
 """One row per key: choosing among repeats, and merging updates into a table."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,30 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return merged.withColumns(changed | {"outcome": outcome}).drop("_stored", "_update")
 
 
+def overlay(stored: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's values from the last table that has it. Every table has one row per key.
+
+    The values are the last update's other columns. ``overridden`` tells whether they come from an
+    update, and ``original`` holds the stored ones, or null for a key that is not stored.
+    """
+    values = F.struct(*(name for name in updates[-1].columns if name not in keys)).alias("values")
+    layers = (
+        rows.select(*keys, values, F.lit(number).alias("layer"))
+        for number, rows in enumerate([stored, *updates])
+    )
+    layer = F.col("layer")
+    return (
+        reduce(DataFrame.union, layers)
+        .groupBy(F.xxhash64(*keys), *keys)
+        .agg(
+            F.max_by("values", layer).alias("values"),
+            (F.max(layer) > 0).alias("overridden"),
+            F.max(F.when(layer == 0, F.col("values"))).alias("original"),
+        )
+        .select(*keys, "values.*", "overridden", "original")
+    )
+
+
 def _first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Iterable[Column | str]
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from seedline.operators.ranking import numbered
 from seedline.operators.similarity import similar_pairs
 from seedline.sources.scratch import materialize
 
+_NAME_KEY = ["league_id", "season", "source", "name"]
+
 
 def matched_names() -> dict[str, Column]:
     """For each side and source of a training game, the side's name if the source rates it."""
@@ -38,6 +40,40 @@ def unmatched_games(training_games: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_names(unmatched: DataFrame) -> DataFrame:
+    """Per league, season and source, the names that it lacks in unmatched games, with their count."""
+    misses = (
+        F.struct(F.lit(source).alias("source"), F.when(F.isnull(prefix + source), F.col(role)).alias("name"))
+        for source in SOURCES
+        for role, prefix in ROLE_PREFIXES.items()
+    )
+    return (
+        unmatched.select("league_id", "season", F.inline(F.array_distinct(F.array(*misses))))
+        .where("name IS NOT NULL")
+        .groupBy(*_NAME_KEY)
+        .agg(F.count("*").alias("n_games"))
+    )
+
+
+def name_repairs(before: DataFrame, after: DataFrame, printed: DataFrame) -> DataFrame:
+    """What a change of name maps did to each name that is unmatched before or after it.
+
+    ``page_names`` are the printed names that mapped to it while it was matched.
+    """
+    was, still = F.count_if("before") > 0, F.count_if(~F.col("before")) > 0
+    outcome = F.when(was & still, "still_missing").when(was, "fixed").otherwise("broken")
+    names = (
+        before.withColumn("before", F.lit(True))
+        .union(after.withColumn("before", F.lit(False)))
+        .groupBy(*_NAME_KEY)
+        .agg(outcome.alias("outcome"), F.max("n_games").alias("n_games"))
+    )
+    spellings = printed.groupBy(*_NAME_KEY).agg(F.collect_set("page_name").alias("page_names"))
+    return names.join(spellings, _NAME_KEY, "left").withColumn(
+        "page_names", F.sort_array(F.coalesce("page_names", F.array()))
+    )
+
+
 def import_coverage(
     efficiency: DataFrame, power: DataFrame, training_games: DataFrame
 ) -> DataFrame:
@@ -117,6 +153,11 @@ def suggest_by_record(profiles: DataFrame) -> DataFrame:
     A pair is ``unrivalled`` if neither name matches any other in as many seasons.
     """
     record = ["league_id", "season", "wins", "losses"]
+    profiles = materialize(
+        profiles.where("has_efficiency != has_power").select(
+            *record, "team", "power_wins", "power_losses", "has_efficiency", "has_power"
+        )
+    )
     efficiency_only = profiles.where(~F.col("has_power")).select(*record, "team")
     power_only = profiles.where(~F.col("has_efficiency")).select(
         "league_id", "season", "power_wins", "power_losses", "team"

@@ -140,6 +140,12 @@ def rating_rows(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFra
     return RATINGS[source].conform(canonicalize(typed_ratings(pages, source), dictionary, source))
 
 
+def printed_names(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
+    """Each record's ``page_name`` as the source prints it, beside the ``name`` that it maps to."""
+    names = page_records(pages).selectExpr("league_id", "season", "source", "team", "team AS page_name")
+    return canonicalize(names, dictionary, source).withColumnRenamed("team", "name")
+
+
 def _parse_efficiency(captures: DataFrame) -> DataFrame:
     texts = captures.withColumn("texts", page_texts(F.col("html"), F.lit([CELL, LINK])))
     cells, links = F.col("cells"), F.col("links")

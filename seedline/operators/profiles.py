@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, POWER, TEAM_KEY
+from seedline.functions.arrays import is_among
 from seedline.functions.numbers import all_known, finite, parse_as, pearson
 from seedline.functions.text import without_parentheses
 from seedline.operators.games import has_result, names_in_game
-from seedline.operators.keyed import latest
-from seedline.sources.tables import PARENTHESIZED, POWER_RECORD, POWER_VALUES, PROFILE_VALUES
+from seedline.sources.scratch import save_step
+from seedline.sources.tables import (
+    LEAGUE_BUCKET,
+    PARENTHESIZED,
+    POWER_RECORD,
+    POWER_VALUES,
+    PROFILE_VALUES,
+)
 
 # The one figure by which each source says how good a team is.
 STRENGTH = {EFFICIENCY: "adj_em", POWER: "predictor"}
@@ -31,6 +38,20 @@ def stored_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> Da
     return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id")
 
 
+def profiles_of_sides(
+    games: DataFrame, stored_efficiency: DataFrame, stored_power: DataFrame
+) -> DataFrame:
+    """The stored profiles of just the teams that play in a few games.
+
+    Only those games' seasons and leagues are read, and only their teams' rows are aggregated.
+    """
+    teams = save_step(games_per_team(games).select(*TEAM_KEY).dropna())
+    seasons, buckets = teams.selectExpr("collect_set(season)", f"collect_set({LEAGUE_BUCKET})").first()
+    nearby = is_among("season", seasons) & is_among(LEAGUE_BUCKET, buckets)
+    stored = (stored_efficiency, stored_power)
+    return stored_profiles(*(rows.where(nearby).join(teams, list(TEAM_KEY), "semi") for rows in stored))
+
+
 def imported_profiles(efficiency: DataFrame, power: DataFrame) -> DataFrame:
     """Profiles from imported pages, where the last record of the last page counts."""
     return team_profiles(efficiency, power, "page_id", "record_no")
@@ -42,20 +63,23 @@ def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> Dat
     ``has_efficiency`` and ``has_power`` say which sources know the team. A null in the newest
     row stays null; older rows do not fill it in.
     """
-
-    def newest(ratings: DataFrame, source: str) -> DataFrame:
-        rows = latest(ratings.where(all_known(*TEAM_KEY)), TEAM_KEY, *recency)
-        return without_infinities(rows).select(
-            *TEAM_KEY, *PROFILE_VALUES[source], F.lit(True).alias(source)
-        )
-
-    return (
-        newest(efficiency, EFFICIENCY)
-        .join(newest(power.withColumnsRenamed(POWER_RECORD), POWER), list(TEAM_KEY), "full")
-        .select(
-            *TEAM_KEY,
-            *(all_known(source).alias(f"has_{source}") for source in PROFILE_VALUES),
-            *(name for values in PROFILE_VALUES.values() for name in values),
+    age = F.struct(*recency) if len(recency) > 1 else F.col(recency[0])
+    efficiency, power = (
+        rows.select(*TEAM_KEY, *PROFILE_VALUES[source], age.alias(source))
+        for source, rows in ((EFFICIENCY, efficiency), (POWER, power.withColumnsRenamed(POWER_RECORD)))
+    )
+    # With an aggregate for each value, Spark reads and shuffles only those that a job uses.
+    return without_infinities(
+        efficiency.unionByName(power, allowMissingColumns=True)
+        .where(all_known(*TEAM_KEY))
+        .groupBy(*TEAM_KEY)
+        .agg(
+            *(F.expr(f"count({source}) > 0 AS has_{source}") for source in PROFILE_VALUES),
+            *(
+                F.expr(f"max_by({name}, {source}) AS {name}")
+                for source, names in PROFILE_VALUES.items()
+                for name in names
+            ),
         )
     )
 

@@ -40,17 +40,19 @@ def numbered(
 
 
 def values_at(
-    rows: DataFrame, group: str, value: str, places: Sequence[tuple[int, int]]
+    rows: DataFrame,
+    group: str,
+    value: str,
+    places: Sequence[tuple[int, int]],
+    bounds: tuple[int, int] = (-(2**63), 2**63 - 1),
 ) -> list[int]:
     """For a few pairs of a group and a place, from 1: the whole number at that place in order.
 
     Nothing is sorted. Each pass counts the candidates in about 2,000 bins and keeps the bin that
-    holds the place, so two passes do for millions of rows and six for any.
+    holds the place, so six passes do for any numbers, and two if ``bounds`` are millions apart.
     """
     key, number = F.col(group), F.col(value)
-    extents = rows.groupBy(key).agg(F.min(number), F.max(number)).collect()
-    bounds = {group_id: (low, high) for group_id, low, high in extents}
-    targets = [_Target(group_id, place, *bounds[group_id]) for group_id, place in places]
+    targets = [_Target(group_id, place, *bounds) for group_id, place in places]
     while unsettled := [target for target in targets if target.low < target.high]:
         ranges = literal_rows(
             ((index, t.group_id, t.low, t.high, t.bin_bits) for index, t in enumerate(unsettled)),

@@ -21,6 +21,7 @@ from seedline.functions.knockout import (
     next_matchup,
     round_name,
     round_number,
+    slot_number,
 )
 from seedline.functions.numbers import all_known, varies
 from seedline.operators.games import knockout_games
@@ -29,6 +30,8 @@ from seedline.operators.keyed import latest
 from seedline.sources.tables import VENUE
 
 OK = "ok"
+# An entrant's value with this suffix stands in for the plain one while it is the opponent.
+AS_OPPONENT = "_as_opponent"
 # What picks and gap reports need of a rated side.
 SIDE_COLUMNS = ("bracket_id", "season", "matchup_no", "side", "team", *FEATURES)
 
@@ -58,9 +61,38 @@ def opening_sides(schedule: DataFrame, brackets: DataFrame) -> DataFrame:
     are guesses, and are ignored.
     """
     matchups = lookup(schedule, brackets, ["bracket_id"], "inner")
-    sides = F.expr("stack(2, 'team', team, 'opponent', opponent)").alias("side", "team")
     carried = [name for name in matchups.columns if name not in ROLE_PREFIXES]
-    return matchups.where("round_no = opening_round").select(*carried, sides)
+    return matchups.where("round_no = opening_round").select(*carried, _both_sides())
+
+
+def scheduled_sides(schedule: DataFrame, brackets: DataFrame) -> DataFrame:
+    """The opening sides for :func:`bracket_fields`, from one reading of the schedule.
+
+    Each bracket is first reduced to a row that holds its possible matchups, at most 63, and counts
+    the others as ``n_strays``. Its first side carries on the ``cities`` of all its rounds.
+    """
+    round_no, matchup_no = F.col("round_no"), F.col("matchup_no")
+    possible = matchup_no.between(1, matchups_in_round(round_no))
+    slot = F.struct("round_no", "matchup_no", "team", "opponent")
+    city = F.struct(slot_number(round_no, matchup_no), "location_city")
+    strays = F.array(*(F.count_if(~possible & (round_no == n + 1)) for n in range(FINAL_ROUND)))
+    opening = F.filter("slots", lambda one: one["round_no"] == F.col("opening_round"))
+    return (
+        schedule.groupBy("bracket_id")
+        .agg(
+            F.min(round_no).alias("opening_round"),
+            F.element_at(strays, F.min(round_no).cast("int")).alias("n_strays"),
+            F.collect_list(F.when(possible, slot)).alias("slots"),
+            F.map_from_entries(F.collect_list(F.when(possible, city))).alias("cities"),
+        )
+        .join(brackets.select("bracket_id", "league_id", "season"), "bracket_id")
+        .select("*", F.inline_outer(opening))
+        .select(
+            *"bracket_id league_id season opening_round n_strays cities matchup_no".split(),
+            _both_sides(),
+        )
+        .withColumn("cities", F.expr("IF(matchup_no = 1 AND side = 'team', cities, NULL)"))
+    )
 
 
 def opening_rounds(slots: DataFrame) -> DataFrame:
@@ -68,9 +100,18 @@ def opening_rounds(slots: DataFrame) -> DataFrame:
     return slots.groupBy("bracket_id").agg(F.min("round_no").alias("opening_round"))
 
 
-def rated_sides(sides: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Sides with their entry and their ratings, null where the name is not found."""
-    return lookup(lookup(sides, entrants, ["bracket_id", "team"]), profiles, TEAM_KEY)
+def rated_sides(
+    sides: DataFrame, entrants: DataFrame, profiles: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Sides with their entry and their ratings, null where the name is not found.
+
+    The values of features that are not listed are 0, so no side can lack them.
+    """
+    rated = lookup(lookup(sides, entrants, ["bracket_id", "team"]), profiles, TEAM_KEY)
+    unlisted = set(FEATURES) - set(features)
+    return rated.withColumns(
+        {name: F.lit(0) for name in rated.columns if name.removesuffix(AS_OPPONENT) in unlisted}
+    )
 
 
 def paired_sides(sides: DataFrame) -> DataFrame:
@@ -108,6 +149,8 @@ def bracket_fields(
         F.expr("team AS name"),
         *(F.expr(f"double({name}) AS {name}") for name in (*entry_values, *rating_values)),
     )
+    n_strays = F.max("n_strays") if "n_strays" in sides.columns else 0
+    carried = ["cities"] if "cities" in sides.columns else []
     field = F.col("field")
     is_full = F.size(field) == 2 * matchups_in_round(F.col("opening_round"))
     status = (
@@ -123,7 +166,8 @@ def bracket_fields(
         .agg(
             F.min("season").alias("season"),
             varies("season").alias("mixed_seasons"),
-            F.count("*").alias("n_sides"),
+            (F.count("matchup_no") + 2 * n_strays).alias("n_sides"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
             F.bool_and(all_known(*entry_values)).alias("all_entered"),
             F.bool_and(all_known(*rating_values)).alias("all_rated"),
             F.sort_array(F.collect_list(F.when(in_range, entrant))).alias("field"),
@@ -135,6 +179,7 @@ def bracket_fields(
             F.expr("n_sides div 2 AS n_matchups"),
             status.alias("status"),
             "field",
+            *carried,
         )
     )
 
@@ -155,7 +200,7 @@ def playable(fields: DataFrame) -> DataFrame:
 
 def skipped(fields: DataFrame) -> DataFrame:
     """The other brackets, each with the status that says why."""
-    return fields.where(F.col("status") != OK).drop("field")
+    return fields.where(F.col("status") != OK).drop("field", "cities")
 
 
 def rating_gaps(sides: DataFrame) -> DataFrame:
@@ -227,5 +272,9 @@ def second_round(sides: DataFrame, schedule: DataFrame, results: DataFrame) -> D
     )
 
 
+def _both_sides() -> Column:
+    return F.expr("stack(2, 'team', team, 'opponent', opponent)").alias("side", "team")
+
+
 def _own_meeting() -> Column:
     return meeting(F.col("round_no"), F.col("team"), F.col("opponent"))

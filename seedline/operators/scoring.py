@@ -59,18 +59,27 @@ def score(rows: DataFrame, models: Sequence[WinModel]) -> DataFrame:
     return _with_scores(with_models(rows, models))
 
 
+def score_by_part(rows: DataFrame, models: Sequence[Sequence[WinModel]], part: str) -> DataFrame:
+    """Score each row with the few models listed for its part, counted from 0, without a join."""
+    listed = F.array(*(literal_rows(_weight_rows(own), SCORING_MODELS.columns) for own in models))
+    return _with_scores(rows.select("*", F.inline(listed[F.col(part).cast("int")])))
+
+
 def score_by_key(rows: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     """Score each row with the models that a weights table of any size holds for its key."""
     wanted = [name for name in weights.columns if name in (key, "model_name", *MODEL_WEIGHTS)]
     return _with_scores(lookup(rows, weights.select(*wanted), [key], "inner"))
 
 
-def coefficients(spark: SparkSession, models: Sequence[WinModel]) -> DataFrame:
-    """One row per model and term, with the features ranked by their signed weight."""
+def coefficients(
+    spark: SparkSession, models: Sequence[WinModel], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """One row per model and term, with the listed features ranked by their signed weight."""
     rows = []
     for model in models:
-        ranks = descending_ranks(model.weights)
-        rows += [(model.name, *term) for term in zip(FEATURES, model.weights, ranks)]
+        terms = [term for term in zip(FEATURES, model.weights) if term[0] in features]
+        ranks = descending_ranks([weight for _, weight in terms])
+        rows += [(model.name, *term, rank) for term, rank in zip(terms, ranks)]
         rows.append((model.name, "intercept", model.intercept, None))
     declared = columns("model_name string, term string, weight double, weight_rank bigint")
     return small_table(spark, rows, declared)

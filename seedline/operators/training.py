@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from seedline.domain import DEFAULT_SEED, FEATURES, LEARNED_MODEL
 from seedline.functions.draws import uniform
 from seedline.operators.evaluation import accuracy, classification_report
-from seedline.operators.fitting import Fit, fit_models, label_counts
+from seedline.operators.fitting import Fit, fit_models
 from seedline.operators.ranking import values_at
-from seedline.operators.scoring import WinModel, models_table, score, score_by_key
+from seedline.operators.scoring import WinModel, score, score_by_part
 from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
 from seedline.sources.tables import columns
@@ -51,45 +52,64 @@ class Training:
     holdout_report: DataFrame
 
 
+class Census(NamedTuple):
+    """The numbers of losses and of wins among some examples, and the bounds of their ids."""
+
+    label_counts: Sequence[int]
+    id_bounds: tuple[int, int]
+
+
+def census(counted: Column) -> list[Column]:
+    """The aggregates that make up the :class:`Census` of the rows that are counted."""
+    ids = F.when(counted, F.col("side_id"))
+    counts = (F.count_if(counted & (F.col("label") == label)) for label in (0, 1))
+    return [F.array(*counts), F.struct(F.min(ids), F.max(ids))]
+
+
+def take_census(examples: DataFrame) -> Census:
+    """The census of all the examples, in one pass."""
+    return Census(*examples.agg(*census(F.lit(True))).first())
+
+
 def is_train(seed: int, train_share: float = TRAIN_SHARE) -> Column:
     """Whether an example is for training. Adding games never moves one into the holdout."""
     return uniform("holdout", seed, "side_id") <= train_share
 
 
-def with_folds(examples: DataFrame, counts: Sequence[int], n_folds: int = N_FOLDS) -> DataFrame:
+def with_folds(examples: DataFrame, known: Census, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: each label's examples, ordered by ``side_id``, are cut into equal runs.
 
-    ``counts`` are the examples' label counts. The examples are neither sorted nor shuffled; they
-    are compared with the few ids at which a run ends.
+    The examples are neither sorted nor shuffled; they are compared with the few ids at which a
+    run ends.
     """
     places = [
         (label, fold * (count // n_folds) + min(fold, count % n_folds))
-        for label, count in enumerate(counts)
+        for label, count in enumerate(known.label_counts)
         for fold in range(1, n_folds)
         if count
     ]
+    last_ids = values_at(examples, "label", "side_id", places, known.id_bounds)
     runs_passed = (
         ((F.col("label") == label) & (F.col("side_id") > last_id)).cast("bigint")
-        for (label, _), last_id in zip(places, values_at(examples, "label", "side_id", places))
+        for (label, _), last_id in zip(places, last_ids)
     )
     return examples.withColumn("fold", sum(runs_passed, F.lit(0).cast("bigint")))
 
 
 def cross_validate(
-    examples: DataFrame, cs: Sequence[float] = C_GRID, n_folds: int = N_FOLDS
+    examples: DataFrame, known: Census, cs: Sequence[float] = C_GRID, n_folds: int = N_FOLDS
 ) -> list[Candidate]:
     """Try each C on cached examples. Gives no candidates unless every fold has both labels."""
-    counts = label_counts(examples)
-    if min(counts) < n_folds:
+    if min(known.label_counts) < n_folds:
         return []
-    rows, folds = with_folds(examples, counts, n_folds), range(n_folds)
+    rows, folds = with_folds(examples, known, n_folds), range(n_folds)
     trials = [(c, fold) for c in cs for fold in folds]
     fits = [Fit(repr(c), c, parts=[f for f in folds if f != fold]) for c, fold in trials]
     models = fit_models(rows, fits + [Fit(LEARNED_MODEL, c) for c in cs], part="fold")
     on_other_folds, on_all = models[: len(fits)], models[len(fits) :]
 
-    weights = models_table(rows.sparkSession, on_other_folds, fold=[fold for _, fold in trials])
-    tests = score_by_key(rows, weights, "fold").groupBy("model_name", "fold")
+    by_fold = [on_other_folds[fold::n_folds] for fold in folds]
+    tests = score_by_part(rows, by_fold, "fold").groupBy("model_name", "fold")
     tested = {(c, fold): rest for c, fold, *rest in tests.agg(accuracy(), F.count("*")).collect()}
     return [
         Candidate(c, *zip(*(tested[repr(c), fold] for fold in folds)), model)
@@ -127,8 +147,9 @@ def train_win_model(labelled_games: DataFrame, seed: int = DEFAULT_SEED) -> Trai
         "side_id", "label", *FEATURES, complete, is_train(seed).alias("is_train")
     )
     with cached(games):
-        sizes = games.agg(*map(F.count_if, (complete & drawn, complete, ~complete))).first()
-        chosen = best_candidate(cross_validate(games.where(complete & drawn)))
+        groups = (complete & drawn, complete, ~complete)
+        *sizes, counts, bounds = games.agg(*map(F.count_if, groups), *census(groups[0])).first()
+        chosen = best_candidate(cross_validate(games.where(groups[0]), Census(counts, bounds)))
         models = [chosen.model] if chosen else []
         report = classification_report(score(games.where(complete & ~drawn), models))
         return Training(models, chosen and chosen.c, *sizes, materialize(report.drop("model_name")))

@@ -1,9 +1,12 @@
 """Jobs that check knockout brackets and forecast them with stored models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_MODEL, MATCHUP_KEY
+from seedline.domain import DEFAULT_MODEL, FEATURES, MATCHUP_KEY
+from seedline.functions.knockout import WIN_THRESHOLD
 from seedline.operators import forecasts, odds, schedules
 from seedline.operators.ranking import numbered
 from seedline.parallel import together
@@ -17,7 +20,7 @@ _PICK_COLUMNS = (*MATCHUP_KEY, "team", "opponent", "p", "winner")
 
 def bracket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each bracket has a full opening round, distinct entrants and all their values."""
-    return LeagueData(spark, data_dir).validated_brackets.drop("field")
+    return LeagueData(spark, data_dir).validated_brackets.drop("field", "cities")
 
 
 def entrant_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +35,20 @@ def advance_actual_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opening_round_picks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = DEFAULT_MODEL,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Pick every opening matchup that can be scored, even in broken brackets; report the rest."""
-    data = LeagueData(spark, data_dir)
+    data = LeagueData(spark, data_dir).using(features)
     sides = materialize(data.rated_sides.select(*schedules.SIDE_COLUMNS))
     Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(sides))
     details = "season team opponent team_seed opp_seed p winner confidence".split()
-    picks = forecasts.pick_matchups(sides, [data.model(model)])
+    picks = forecasts.pick_matchups(sides, [data.model(model)], win_threshold)
     picks = picks.select("bracket_id", "matchup_no", *details)
     lines = numbered(picks, ["bracket_id"], ["matchup_no"], "line_no")
     return lines.select("bracket_id", "matchup_no", "line_no", *details)
@@ -65,33 +74,44 @@ def top_upset_picks(
 
 
 def bracket_resolution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = DEFAULT_MODEL,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Forecast every valid bracket through to its champion, and report those that are skipped."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    cities = data.schedule.select(*MATCHUP_KEY, "location_city")
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
     fields = steps.checked_brackets(warehouse, data.validated_brackets)
-    picks = steps.forecast(fields, [data.model(model)])
-    return steps.write_forecast(warehouse, picks.join(cities, list(MATCHUP_KEY), "left"))
+    picks = steps.forecast(fields, [data.model(model)], win_threshold)
+    return steps.write_forecast(warehouse, picks.select(*steps.FORECAST_COLUMNS, "location_city"))
 
 
 def uploaded_bracket_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = DEFAULT_MODEL,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Forecast brackets straight from their uploaded schedule, team and opponent files.
 
     In every round the team's seed and RPI come from the team file and the opponent's from the
     opponent file, even where the two disagree.
     """
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
     matchups, entrants = together(
         spark,
         lambda: steps.import_matchups(warehouse, data),
         lambda: steps.import_entrants(warehouse, data),
     )
-    fields = steps.uploaded_fields(matchups, entrants, data.profiles)
+    fields = steps.uploaded_fields(matchups, entrants, data.profiles, features)
     fields = steps.checked_brackets(warehouse, fields)
-    picks = forecasts.resolve_brackets(fields, [data.model(model)])
+    picks = forecasts.resolve_brackets(fields, [data.model(model)], threshold=win_threshold)
     return steps.write_forecast(warehouse, picks.select(*_PICK_COLUMNS))
 
 

@@ -1,7 +1,7 @@
 """Jobs that run several stages from one entry point."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +10,47 @@ from pyspark.sql import functions as F
 from seedline.domain import (
     DEFAULT_SEED,
     EFFICIENCY,
+    FEATURES,
     FINAL_ROUND,
     GAME_KEY,
     LAST_SEASON,
+    MATCHUP_KEY,
     POWER,
+    POWER_FEATURES,
     SOURCES,
     seasons_through,
 )
+from seedline.functions.knockout import WIN_THRESHOLD
 from seedline.operators import uploads
 from seedline.operators.aliases import merge_name_maps
-from seedline.operators.features import training_games, with_label
+from seedline.operators.experiments import fit_on_all
+from seedline.operators.features import training_games
 from seedline.operators.keyed import upsert
-from seedline.operators.mismatches import import_coverage
+from seedline.operators.mismatches import import_coverage, name_repairs, unmatched_names
+from seedline.operators.page_records import printed_names, rating_rows
 from seedline.operators.profiles import imported_profiles
+from seedline.operators.scoring import coefficients
 from seedline.operators.training import Training
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.tables import ALIASES, ENTRANTS, GAMES, RATINGS, TRAINING_GAMES
+from seedline.sources.scratch import save_step
+from seedline.sources.tables import (
+    ALIASES,
+    COVERAGE_VERDICT,
+    ENTRANTS,
+    GAMES,
+    RATINGS,
+    TRAINING_GAMES,
+)
 from seedline.sources.warehouse import Warehouse
 
+# The feature lists and win thresholds that configured_forecast sets side by side.
+SETTINGS = {
+    "no_power": (tuple(name for name in FEATURES if name not in POWER_FEATURES), WIN_THRESHOLD),
+    "high_threshold": (FEATURES, 0.6),
+}
+
 
 def full_import_run(
     spark: SparkSession,
@@ -60,10 +81,48 @@ def full_import_run(
     together(spark, *stages)
 
     if aggregate:
-        _build_training_table(warehouse, warehouse.read(GAMES))
+        _build_and_audit(warehouse, warehouse.read(GAMES))
     return import_coverage(*_ratings(warehouse), warehouse.read(TRAINING_GAMES))
 
 
+def name_repair_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
+    """Import under the stored name maps, then under the uploaded ones, and compare the audits.
+
+    Tells of each unmatched name whether the uploads fixed or broke it. Pages are parsed once. The
+    tables end as :func:`full_import_run` leaves them, and ``repair_verdicts`` has both verdicts.
+    """
+    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    parse = partial(steps.checked_pages, warehouse, data, seasons=seasons_through(last_season))
+    *parsed, games, _ = together(
+        spark,
+        *(partial(parse, source) for source in SOURCES),
+        partial(_import_games, warehouse, data),
+        partial(steps.import_entrants, warehouse, data),
+    )
+    pages = dict(zip(SOURCES, parsed))
+
+    def run(name_maps: str, dictionary: DataFrame) -> tuple[DataFrame, ...]:
+        def write(source: str) -> None:
+            warehouse.replace(RATINGS[source], rating_rows(pages[source], dictionary, source))
+
+        together(spark, *(partial(write, source) for source in SOURCES))
+        unmatched = save_step(unmatched_names(_build_and_audit(warehouse, games)))
+        verdict = warehouse.read(COVERAGE_VERDICT).withColumn("name_maps", F.lit(name_maps))
+        printed = (printed_names(pages[source], dictionary, source) for source in SOURCES)
+        return unmatched, save_step(verdict), reduce(DataFrame.union, printed)
+
+    runs = run("stored", data.dictionary), run("merged", _import_name_maps(warehouse, data))
+    unmatched, verdicts, printed = zip(*runs)
+    warehouse.save("repair_verdicts", reduce(DataFrame.union, verdicts))
+    return name_repairs(*unmatched, reduce(DataFrame.union, printed))
+
+
 def import_and_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -71,21 +130,25 @@ def import_and_forecast(
     *,
     target_season: int = LAST_SEASON,
     seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
     run_import: bool = True,
 ) -> DataFrame:
     """Train on the imported tables, and forecast the uploaded brackets of the target season.
 
-    This needs nothing but pages and uploaded files. With the import switched off, it works from
-    the tables that :func:`full_import_run` left in ``output_dir``.
+    It reads the four tables that ``file_intake`` makes of saved pages and CSV files: pages,
+    uploads, and game reports and name maps, which may be empty. With the import switched off, it
+    works from the tables that :func:`full_import_run` left in ``output_dir``.
     """
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
     if run_import:
         full_import_run(spark, data_dir, warehouse.root, last_season=target_season)
     matchups = steps.import_matchups(warehouse, data)
     profiles = _season_profiles(warehouse, target_season)
-    fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles)
+    fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles, features)
     games, due = warehouse.read(TRAINING_GAMES), fields.where(F.col("season") == target_season)
-    return _train_and_resolve(warehouse, games, due, target_season, seed).picks
+    recipe = _Recipe(target_season, seed, features, win_threshold)
+    return _train_and_resolve(warehouse, games, due, recipe).picks
 
 
 def train_and_forecast(
@@ -95,11 +158,63 @@ def train_and_forecast(
     *,
     target_season: int = LAST_SEASON,
     seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Train on earlier seasons, report on the model, and forecast the target season's brackets."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
     due = data.brackets_of(target_season).validated_brackets
-    return _train_and_resolve(warehouse, data.training_games, due, target_season, seed).picks
+    recipe = _Recipe(target_season, seed, features, win_threshold)
+    return _train_and_resolve(warehouse, data.training_games, due, recipe).picks
+
+
+def custom_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_season: int = LAST_SEASON,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
+) -> DataFrame:
+    """Fit one model on the listed features of all examples, and forecast the target season.
+
+    Games and entrants may lack the features that are not listed. The threshold decides only who
+    is picked, so a winner's confidence can be below a half.
+    """
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    (models, n_examples), fields = together(
+        spark,
+        partial(fit_on_all, data.examples(target_season)),
+        partial(steps.checked_brackets, warehouse, data.brackets_of(target_season).validated_brackets),
+    )
+    warehouse.save("coefficients", coefficients(spark, models, features).drop("model_name"))
+    picks = steps.forecast(fields, models, win_threshold).select(
+        *MATCHUP_KEY,
+        *"team opponent p winner confidence".split(),
+        F.lit(n_examples).cast("bigint").alias("n_examples"),
+    )
+    return steps.write_forecast(warehouse, picks)
+
+
+def configured_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_season: int = LAST_SEASON,
+) -> DataFrame:
+    """Forecast without the power source, and with a higher threshold, each in its own folder."""
+    root = Warehouse(spark, output_dir).root
+
+    def run(setting: str, features: Sequence[str], win_threshold: float) -> DataFrame:
+        options = {"features": features, "win_threshold": win_threshold}
+        folder = f"{root}/{setting}"
+        picks = custom_forecast(spark, data_dir, folder, target_season=target_season, **options)
+        return picks.select(F.lit(setting).alias("setting"), "*")
+
+    runs = (partial(run, setting, *options) for setting, options in SETTINGS.items())
+    return reduce(DataFrame.union, together(spark, *runs))
 
 
 def pages_to_champions(
@@ -109,18 +224,20 @@ def pages_to_champions(
     *,
     target_season: int = LAST_SEASON,
     seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
+    win_threshold: float = WIN_THRESHOLD,
 ) -> DataFrame:
     """Go from raw pages and game reports to a trained model and the target season's champions."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
     _import_ratings(warehouse, data, SOURCES, target_season)
-    games = _build_training_table(warehouse, data.games)
-    season = LeagueData(
-        spark,
-        data_dir,
+    _build_and_audit(warehouse, data.games)
+    season = data.replacing(
         brackets=data.brackets.where(F.col("season") == target_season),
         profiles=_season_profiles(warehouse, target_season),
     )
-    run = _train_and_resolve(warehouse, games, season.validated_brackets, target_season, seed)
+    games, due = warehouse.read(TRAINING_GAMES), season.validated_brackets
+    recipe = _Recipe(target_season, seed, features, win_threshold)
+    run = _train_and_resolve(warehouse, games, due, recipe)
     finals = run.picks.where(F.col("round_no") == FINAL_ROUND)
     return run.fields.join(finals, "bracket_id", "left").select(
         "bracket_id",
@@ -132,6 +249,13 @@ def pages_to_champions(
     )
 
 
+class _Recipe(NamedTuple):
+    target_season: int
+    seed: int
+    features: Sequence[str]
+    win_threshold: float
+
+
 class _Forecast(NamedTuple):
     training: Training
     fields: DataFrame
@@ -139,15 +263,18 @@ class _Forecast(NamedTuple):
 
 
 def _train_and_resolve(
-    warehouse: Warehouse, games: DataFrame, fields: DataFrame, target_season: int, seed: int
+    warehouse: Warehouse, games: DataFrame, fields: DataFrame, recipe: _Recipe
 ) -> _Forecast:
     """The fields are validated while the model is being trained on the rated games."""
+    target_season, seed, features, win_threshold = recipe
     trained, checked = together(
         warehouse.spark,
-        lambda: steps.train_and_save(warehouse, with_label(games), target_season, seed),
+        lambda: steps.train_and_save(warehouse, games, target_season, seed, features),
         lambda: steps.checked_brackets(warehouse, fields),
     )
-    picks = steps.write_forecast(warehouse, steps.forecast(checked, trained.models))
+    picks = steps.forecast(checked, trained.models, win_threshold).select(*steps.FORECAST_COLUMNS)
+    if trained.models:
+        picks = steps.write_forecast(warehouse, picks)
     return _Forecast(trained, checked, picks)
 
 
@@ -168,11 +295,10 @@ def _season_profiles(warehouse: Warehouse, season: int) -> DataFrame:
     return imported_profiles(*(ratings.where(of_season) for ratings in _ratings(warehouse)))
 
 
-def _build_training_table(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+def _build_and_audit(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+    """Replace the training table, and return its games that lack a rating."""
     rated = training_games(games, imported_profiles(*_ratings(warehouse)))
-    written = warehouse.replace(TRAINING_GAMES, rated)
-    steps.audit_coverage(warehouse, written)
-    return written
+    return steps.audit_coverage(warehouse, warehouse.replace(TRAINING_GAMES, rated))
 
 
 def _import_name_maps(warehouse: Warehouse, data: LeagueData) -> DataFrame:

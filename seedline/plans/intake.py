@@ -1,4 +1,4 @@
-"""The job that turns a folder of loose files into input tables."""
+"""Jobs that turn loose files into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seedline.functions.numbers import parse_as
 from seedline.operators.ranking import numbered
 from seedline.operators.uploads import GAME_FILES
-from seedline.sources.files import page_files, report_files, upload_files
+from seedline.sources.files import infer_numeric, page_files, read_csv, report_files, upload_files
 from seedline.sources.inputs import read_input, small_table, write_input
 from seedline.sources.scratch import new_run_folder
 from seedline.sources.tables import CSV_UPLOADS, GAME_SIDES, NAME_ALIASES, RATING_PAGES, columns
@@ -36,6 +36,11 @@ def file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return small_table(spark, sizes, columns("table_name string, n_rows bigint"))
 
 
+def csv_intake(spark: SparkSession, data_dir: str, *, multiline: bool = False) -> DataFrame:
+    """Read CSV files that share any header into one table, with numeric columns typed."""
+    return infer_numeric(read_csv(spark, data_dir, multiline))
+
+
 def _game_reports(spark: SparkSession, folder: str) -> DataFrame:
     """A report's id is the hash of its values, so a repeated line is a copy of one report."""
     records = report_files(spark, folder)

@@ -1,14 +1,15 @@
 """The input tables of one folder, and the views of them that many jobs start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import LEARNED_MODEL
+from seedline.domain import EFFICIENCY_FEATURES, FEATURES, LEARNED_MODEL, POWER_FEATURES
 from seedline.operators import aliases, features, games, profiles, schedules, scoring
 from seedline.sources import tables
-from seedline.sources.inputs import read_input
+from seedline.sources.inputs import no_rows, read_input
 
 
 def _input(table: tables.Table) -> cached_property:
@@ -28,20 +29,41 @@ class LeagueData:
     bracket_slots = _input(tables.BRACKET_SLOTS)
     bracket_entrants = _input(tables.BRACKET_ENTRANTS)
     scoring_models = _input(tables.SCORING_MODELS)
+    listed_features: Sequence[str] = FEATURES
 
-    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
+    def __init__(self, spark: SparkSession, data_dir: str, **given):
         """``given`` stands in for the tables or views of those names, and in all built on them."""
         if unknown := [name for name in given if not hasattr(LeagueData, name)]:
             raise TypeError(f"no such tables or views: {unknown}")
         self.spark = spark
         self.data_dir = data_dir
+        self._given = given
         vars(self).update(given)
 
+    def replacing(self, **given) -> "LeagueData":
+        """The same folder with further tables or views stood in for."""
+        return LeagueData(self.spark, self.data_dir, **(self._given | given))
+
+    def using(self, listed: Sequence[str]) -> "LeagueData":
+        """The same folder for a model of just these features.
+
+        Games and entrants may lack the others, and a source that has none of them is not read.
+        """
+        if not listed or set(listed) - set(FEATURES):
+            raise ValueError(f"list one or more of the features {', '.join(FEATURES)}")
+        sources = (
+            (tables.STORED_EFFICIENCY, EFFICIENCY_FEATURES),
+            (tables.STORED_POWER, POWER_FEATURES),
+        )
+        unused = [table for table, own in sources if not set(own) & set(listed)]
+        unread = {table.name: no_rows(self.spark, table) for table in unused}
+        return self.replacing(listed_features=listed, **unread)
+
     def brackets_of(self, season: int) -> "LeagueData":
         """The same folder, with only one season's brackets and stored ratings being read."""
         names = ("brackets", "stored_efficiency", "stored_power")
         narrowed = {name: getattr(self, name).where(F.col("season") == season) for name in names}
-        return LeagueData(self.spark, self.data_dir, **narrowed)
+        return self.replacing(**narrowed)
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -58,6 +80,10 @@ class LeagueData:
         """The newest stored ratings per team and season."""
         return profiles.stored_profiles(self.stored_efficiency, self.stored_power)
 
+    def profiles_of(self, reports: DataFrame) -> DataFrame:
+        """The profiles of the teams in a few reports, without building all the others."""
+        return profiles.profiles_of_sides(reports, self.stored_efficiency, self.stored_power)
+
     @cached_property
     def training_games(self) -> DataFrame:
         """The games with both sides' ratings."""
@@ -66,7 +92,7 @@ class LeagueData:
     @cached_property
     def labelled_games(self) -> DataFrame:
         """The training games with their features and label, known or not."""
-        return features.with_label(self.training_games)
+        return features.with_label(self.training_games, self.listed_features)
 
     @cached_property
     def complete_games(self) -> DataFrame:
@@ -92,13 +118,13 @@ class LeagueData:
     @cached_property
     def rated_sides(self) -> DataFrame:
         """Those sides with their entries and ratings."""
-        entrants = schedules.current_entrants(self.bracket_entrants)
-        return schedules.rated_sides(self.sides, entrants, self.profiles)
+        return self._rated(self.sides)
 
     @cached_property
     def fields(self) -> DataFrame:
         """The status and entrants of each bracket that has slots."""
-        return schedules.bracket_fields(self.rated_sides)
+        sides = schedules.scheduled_sides(self.schedule, self.brackets)
+        return schedules.bracket_fields(self._rated(sides))
 
     @cached_property
     def validated_brackets(self) -> DataFrame:
@@ -115,3 +141,7 @@ class LeagueData:
             return scoring.load_model(self.scoring_models, name_or_path)
         saved = self.spark.read.schema(tables.WIN_MODEL.ddl).parquet(name_or_path)
         return scoring.load_model(saved, LEARNED_MODEL)
+
+    def _rated(self, sides: DataFrame) -> DataFrame:
+        entrants = schedules.current_entrants(self.bracket_entrants)
+        return schedules.rated_sides(sides, entrants, self.profiles, self.listed_features)

@@ -1,5 +1,7 @@
 """Jobs that learn win models from the games before a target season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from seedline.domain import DEFAULT_SEED, FEATURES, LAST_SEASON
 from seedline.functions.chances import weight
 from seedline.functions.knockout import WIN_THRESHOLD
 from seedline.operators import experiments, forecasts, training
-from seedline.operators.fitting import label_counts
 from seedline.operators.scoring import coefficients
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
@@ -33,7 +34,7 @@ def stratified_folds(
     """Cut the examples into three unshuffled folds with the same share of wins."""
     examples = LeagueData(spark, data_dir).examples(target_season)
     labels = materialize(examples.select("side_id", "label"))
-    return training.with_folds(labels, label_counts(labels))
+    return training.with_folds(labels, training.take_census(labels))
 
 
 def logistic_fit(
@@ -52,7 +53,8 @@ def regularization_search(
     """Cross-validate ten strengths of regularisation and mark the most accurate."""
     examples = LeagueData(spark, data_dir).examples(target_season)
     with cached(examples.select("side_id", "label", *FEATURES)) as rows:
-        return training.search_report(spark, training.cross_validate(rows))
+        candidates = training.cross_validate(rows, training.take_census(rows))
+    return training.search_report(spark, candidates)
 
 
 def win_model_training(
@@ -62,11 +64,12 @@ def win_model_training(
     *,
     target_season: int = LAST_SEASON,
     seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train the cross-validated win model, save it for later runs, and rank its coefficients."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    trained = steps.train_and_save(warehouse, data.labelled_games, target_season, seed)
-    return steps.ranked_coefficients(spark, trained).drop("n_set_aside")
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    trained = steps.train_and_save(warehouse, data.training_games, target_season, seed, features)
+    return steps.ranked_coefficients(spark, trained, features).drop("n_set_aside")
 
 
 def win_model_evaluation(
@@ -76,10 +79,11 @@ def win_model_evaluation(
     *,
     target_season: int = LAST_SEASON,
     seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train the win model, and report its precision, recall and F1 on the games held out."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    trained = steps.train_and_save(warehouse, data.labelled_games, target_season, seed)
+    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    trained = steps.train_and_save(warehouse, data.training_games, target_season, seed, features)
     return trained.holdout_report.withColumn("n_examples", F.lit(trained.n_examples).cast("bigint"))
 
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, LAST_SEASON, POWER, TEAM_KEY, seasons_through
 from seedline.operators import profiles
-from seedline.operators.keyed import KEPT, latest, upsert
+from seedline.operators.keyed import latest
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import materialize
 from seedline.sources.tables import CURRENT_POWER, EFFICIENCY_HISTORY, POWER_VALUES
-from seedline.sources.warehouse import Warehouse, partition_values
+from seedline.sources.warehouse import Warehouse
 
 
 def efficiency_ratings_import(
@@ -74,24 +73,23 @@ def power_ratings_upsert(
 ) -> DataFrame:
     """Upsert the current pages into the table of power ratings, keeping teams that they lack.
 
-    The table starts from the newest stored ratings. Only seasons that have pages are rewritten.
+    The table holds the newest stored ratings, with the pages imported so far laid over them.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
     named = F.col("team").isNotNull()
-    before_merge = {"previous_predictor": F.col("predictor"), "outcome": F.lit(KEPT)}
-    stored = latest(profiles.typed_power(data.stored_power).where(named), TEAM_KEY, "rating_id")
-    target, rows = together(
-        spark,
-        lambda: warehouse.create_if_absent(CURRENT_POWER, stored.withColumns(before_merge)),
-        lambda: steps.checked_ratings(warehouse, data, POWER, seasons_through(last_season)),
-    )
+
+    def newest_loads(stored: DataFrame) -> DataFrame:
+        return latest(profiles.typed_power(stored).where(named), TEAM_KEY, "rating_id")
+
+    rows = steps.checked_ratings(warehouse, data, POWER, seasons_through(last_season))
     newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
-    updates = materialize(newest.select(*TEAM_KEY, *POWER_VALUES))
-    touched = target.where(F.col("season").isin(partition_values(updates, "season")))
-    merged = upsert(touched.withColumns(before_merge), updates, TEAM_KEY)
-    warehouse.replace_partitions(CURRENT_POWER, merged)
-    return warehouse.read(CURRENT_POWER).select(
-        *TEAM_KEY, *"rating wins losses predictor predictor_rank previous_predictor outcome".split()
+    updates = newest.select(*TEAM_KEY, *POWER_VALUES)
+    power = steps.merge(warehouse, CURRENT_POWER, TEAM_KEY, data.stored_power, newest_loads, updates)
+    return power.selectExpr(
+        *TEAM_KEY,
+        *"rating wins losses predictor predictor_rank".split(),
+        "previous.predictor AS previous_predictor",
+        "outcome",
     )
 
 

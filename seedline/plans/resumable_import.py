@@ -1,18 +1,17 @@
 """Importing both rating sources season by season, so that a stopped run can be resumed."""
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, LAST_SEASON, SOURCES, seasons_through
-from seedline.operators.page_records import rating_rows, rejected_pages
+from seedline.operators.captures import current_captures
+from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.parallel import together
-from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import small_table
-from seedline.sources.scratch import materialize
+from seedline.sources.scratch import materialize, new_run_folder, save_step
 from seedline.sources.tables import FINISHED_SEASONS, QUARANTINED_PAGES, RATINGS
 from seedline.sources.warehouse import Warehouse
 
@@ -53,11 +52,9 @@ def import_seasons(
 ) -> None:
     """Add the unfinished seasons to both rating tables, oldest first and a few at a time.
 
-    A season is recorded as finished only after both sources are written. One that is not is
-    written again in full, over whatever a stopped run left of it. ``stop_season`` ends the run
-    between that season's two sources.
-
-    The archive is read and parsed in one pass per run, rather than once per season.
+    Each season is parsed, written and recorded as finished on its own, so a stop costs only the
+    seasons under way. Those are written again in full, over whatever was left of them.
+    ``stop_season`` ends the run between that season's two sources.
     """
     spark = warehouse.spark
     finished = dict(warehouse.read_or_empty(FINISHED_SEASONS).select("season", "run_no").collect())
@@ -66,17 +63,18 @@ def import_seasons(
     seasons = [season for season in seasons_through(through) if season not in finished]
     if not seasons:
         return
-    stages = together(spark, *(partial(_stage, warehouse, data, s, seasons) for s in SOURCES))
-    staged = dict(zip(SOURCES, stages))
+    captures, dictionary = _by_season(data, seasons), save_step(data.dictionary)
+    parsed = {source: parse_pages(captures, source) for source in SOURCES}
 
-    def write(source: str, season: int) -> None:
-        rows = staged[source].rows.where(F.col("season") == season)
+    def write(source: str, season: int) -> tuple[int, int]:
+        pages = materialize(parsed[source].where(F.col("season") == season))
+        rows = rating_rows(pages, dictionary, source)
         warehouse.put_partition(RATINGS[source], rows, season=season)
+        warehouse.put_partition(QUARANTINED_PAGES[source], rejected_pages(pages), season=season)
+        return pages.agg(F.count("*"), F.count("reason")).first()
 
     def finish(season: int) -> None:
-        for source in SOURCES:
-            write(source, season)
-        entries = [(s, season, *staged[s].page_counts.get(season, (0, 0)), run_no) for s in SOURCES]
+        entries = [(source, season, *write(source, season), run_no) for source in SOURCES]
         record = small_table(spark, entries, FINISHED_SEASONS.columns)
         warehouse.put_partition(FINISHED_SEASONS, record, season=season)
 
@@ -107,18 +105,8 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
     )
 
 
-class _Staged(NamedTuple):
-    """A source's rows, and by season its numbers of pages and of rejected pages."""
-
-    rows: DataFrame
-    page_counts: dict[int, list[int]]
-
-
-def _stage(warehouse: Warehouse, data: LeagueData, source: str, seasons: list[int]) -> _Staged:
-    """Parse a source's pages into a scratch table, from which one season can be read alone."""
-    pages = materialize(steps.current_pages(data.rating_pages, source, seasons))
-    warehouse.replace_partitions(QUARANTINED_PAGES[source], rejected_pages(pages))
-    counts = pages.groupBy("season").agg(F.count("*"), F.count("reason")).collect()
-    scratch = Warehouse(warehouse.spark)
-    rows = scratch.replace(RATINGS[source], rating_rows(pages, data.dictionary, source))
-    return _Staged(rows, {season: numbers for season, *numbers in counts})
+def _by_season(data: LeagueData, seasons: list[int]) -> DataFrame:
+    """The current captures, set out so that one season can be read without scanning the archive."""
+    current, folder = current_captures(data.rating_pages, SOURCES, seasons), new_run_folder(data.spark)
+    current.write.partitionBy("season", "source").parquet(folder)
+    return data.spark.read.schema(current.schema).parquet(folder)

@@ -1,25 +1,28 @@
 """Steps that write tables, shared by the single jobs and the end-to-end runs."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import ENTRY_FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
+from seedline.domain import ENTRY_FEATURES, FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
 from seedline.operators.captures import current_captures
-from seedline.operators.forecasts import AS_OPPONENT, describe_picks, resolve_brackets
+from seedline.operators.features import with_label
+from seedline.operators.forecasts import describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
+from seedline.operators.keyed import INSERTED, KEPT, UPDATED, overlay
 from seedline.operators.mismatches import unmatched_games
 from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.operators.scoring import WinModel, coefficients, models_table
 from seedline.operators.training import Training, train_win_model
 from seedline.parallel import together
 from seedline.plans.league_data import LeagueData
+from seedline.sources.incremental import refresh
 from seedline.sources.inputs import spread
-from seedline.sources.scratch import materialize
-from seedline.sources.tables import ENTRANTS, RATINGS, WIN_MODEL
+from seedline.sources.scratch import materialize, save_step
+from seedline.sources.tables import COVERAGE_VERDICT, ENTRANTS, RATINGS, WIN_MODEL, Table
 from seedline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,13 +38,20 @@ def current_pages(captures: DataFrame, source: str, seasons: Sequence[int]) -> D
     return parse_pages(current_captures(captures, [source], seasons), source)
 
 
-def checked_ratings(
+def checked_pages(
     warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
 ) -> DataFrame:
-    """The rating rows of a source's current pages, after quarantining the pages that are broken."""
+    """A source's current pages, parsed, after quarantining those that are broken."""
     pages = materialize(current_pages(data.rating_pages, source, seasons))
     warehouse.save(f"rejected_{source}_pages", rejected_pages(pages))
-    return rating_rows(pages, data.dictionary, source)
+    return pages
+
+
+def checked_ratings(
+    warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
+) -> DataFrame:
+    """The rating rows of a source's checked pages."""
+    return rating_rows(checked_pages(warehouse, data, source, seasons), data.dictionary, source)
 
 
 def checked_records(warehouse: Warehouse, subject: str, records: DataFrame) -> DataFrame:
@@ -86,12 +96,43 @@ def import_matchups(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     return warehouse.save("matchups", uploads.matchups(records))
 
 
+def merge(
+    warehouse: Warehouse,
+    table: Table,
+    keys: Sequence[str],
+    stored: DataFrame,
+    one_per_key: Callable[[DataFrame], DataFrame],
+    updates: DataFrame,
+) -> DataFrame:
+    """Keep a table of today's stored input, overlaid with the updates of this and earlier runs.
+
+    Only partitions whose input or updates have changed are rebuilt. The rows come back with this
+    run's ``outcome``, their ``previous`` values, and the columns of their update that the table
+    does not keep. Neither is stored, so a repeated run reports the same as a first one.
+    """
+    values = [name for name in updates.columns if name in table.columns and name not in keys]
+    updates = save_step(updates)
+
+    def build(current: DataFrame, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        layers = [current.where("overridden"), updates.select(*keys, *values)]
+        return overlay(one_per_key(stored), layers, keys)
+
+    merged = refresh(warehouse, table, [stored, updates], build)
+    untouched, original = F.isnull("in_updates"), F.col("original")
+    outcome = F.when(untouched, KEPT).when(original.isNull(), INSERTED).otherwise(UPDATED)
+    previous = F.when(untouched, F.struct(*values)).otherwise(original)
+    applied = updates.drop(*values).withColumn("in_updates", F.lit(True))
+    return merged.join(applied, list(keys), "left").withColumns(
+        {"outcome": outcome, "previous": previous}
+    )
+
+
 def audit_coverage(warehouse: Warehouse, training_games: DataFrame) -> DataFrame:
     """Write the games that lack a rating, and a verdict. A failure is reported, not raised."""
     unmatched = warehouse.save("unmatched_games", unmatched_games(training_games))
     n_unmatched = F.count("*")
     verdict = unmatched.agg(n_unmatched.alias("n_unmatched"), (n_unmatched == 0).alias("ok"))
-    verdict = warehouse.save("coverage_verdict", verdict).first()
+    verdict = warehouse.replace(COVERAGE_VERDICT, verdict).first()
     if verdict.ok:
         log.info("coverage passed: every game has both sides' ratings from both sources")
     else:
@@ -100,31 +141,41 @@ def audit_coverage(warehouse: Warehouse, training_games: DataFrame) -> DataFrame
 
 
 def train_and_save(
-    warehouse: Warehouse, labelled_games: DataFrame, target_season: int, seed: int
+    warehouse: Warehouse,
+    training_games: DataFrame,
+    target_season: int,
+    seed: int,
+    features: Sequence[str] = FEATURES,
 ) -> Training:
-    """Train on the seasons before the target, and write the model and the reports on it."""
-    spark = warehouse.spark
+    """Train on the seasons before the target, and write the model and the reports on it.
+
+    A run with too few examples writes nothing, so the model of an earlier run stays in use.
+    """
+    spark, labelled_games = warehouse.spark, with_label(training_games, features)
     # A game that was only uploaded has no report number to draw and fold it by, but it has a key.
     games = labelled_games.withColumn("side_id", F.coalesce("side_id", F.xxhash64(*GAME_KEY)))
     training = train_win_model(games.where(F.col("season") < target_season), seed)
     log.info("%d examples; %d games set aside", training.n_examples, training.n_set_aside)
     if not training.models:
-        log.warning("too few examples before season %d to train a model", target_season)
+        log.warning("too few examples before season %d to train; nothing saved", target_season)
+        return training
     together(
         spark,
         lambda: warehouse.replace(WIN_MODEL, models_table(spark, training.models)),
-        lambda: warehouse.save("coefficients", ranked_coefficients(spark, training)),
+        lambda: warehouse.save("coefficients", ranked_coefficients(spark, training, features)),
         lambda: warehouse.save("holdout_report", training.holdout_report),
     )
     return training
 
 
-def ranked_coefficients(spark: SparkSession, training: Training) -> DataFrame:
+def ranked_coefficients(
+    spark: SparkSession, training: Training, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The trained model's terms, each beside the facts of the run that made it."""
     counts = ("n_train", "n_examples", "n_set_aside")
     facts = {"chosen_c": F.lit(training.chosen_c).cast("double")}
     facts |= {name: F.lit(getattr(training, name)).cast("bigint") for name in counts}
-    return coefficients(spark, training.models).drop("model_name").withColumns(facts)
+    return coefficients(spark, training.models, features).drop("model_name").withColumns(facts)
 
 
 def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
@@ -134,18 +185,21 @@ def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
     return fields
 
 
-def uploaded_fields(matchups: DataFrame, entrants: DataFrame, profiles: DataFrame) -> DataFrame:
+def uploaded_fields(
+    matchups: DataFrame, entrants: DataFrame, profiles: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """The fields of uploaded brackets, whose entrants have a seed and an RPI from each file."""
     own = {f"team_{name}": name for name in ENTRY_FEATURES}
-    other = {f"opp_{name}": name + AS_OPPONENT for name in ENTRY_FEATURES}
+    other = {f"opp_{name}": name + schedules.AS_OPPONENT for name in ENTRY_FEATURES}
     sides = schedules.opening_sides(matchups, schedules.opening_rounds(matchups))
-    rated = schedules.rated_sides(sides, entrants.withColumnsRenamed(own | other), profiles)
+    entries = entrants.withColumnsRenamed(own | other)
+    rated = schedules.rated_sides(sides, entries, profiles, features)
     return schedules.bracket_fields(rated, entry_values=[*own.values(), *other.values()])
 
 
-def forecast(fields: DataFrame, models: Sequence[WinModel]) -> DataFrame:
+def forecast(fields: DataFrame, models: Sequence[WinModel], threshold: float) -> DataFrame:
     """Every matchup of the playable brackets with its pick, in words too."""
-    return describe_picks(resolve_brackets(fields, models)).select(*FORECAST_COLUMNS)
+    return describe_picks(resolve_brackets(fields, models, threshold=threshold), threshold)
 
 
 def write_forecast(warehouse: Warehouse, picks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that run a stream until it has caught up, and return the table that it maintains.
 
 With an ``inbox``, a job takes in the Parquet files that are new in that folder since its last run
-on the same ``output_dir``. Without one, it backfills from the archived input table.
+on the same ``output_dir``. Without one, it takes what is new in the archived input table.
 """
 
 from functools import partial
@@ -9,23 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import (
-    DEFAULT_MODEL,
-    LAST_SEASON,
-    RATING_FEATURES,
-    SOURCES,
-    TEAM_KEY,
-    seasons_through,
-)
+from seedline.domain import DEFAULT_MODEL, LAST_SEASON, SOURCES, seasons_through
 from seedline.operators.profiles import STRENGTH
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import read_input
 from seedline.sources.scratch import cached
-from seedline.sources.tables import GAME_SIDES, RATING_PAGES, RATINGS, Table
+from seedline.sources.tables import GAME_SIDES, LIVE_RATINGS, RATING_PAGES, Table
 from seedline.sources.warehouse import Warehouse
 from seedline.streaming import captures, reports
 from seedline.streaming.inbox import Stream, backfill, drain
-from seedline.streaming.sinks import read_journal
 
 _ARRIVAL_TIMES = {GAME_SIDES.name: "received_at", RATING_PAGES.name: "fetched_at"}
 
@@ -49,7 +41,7 @@ def stream_ratings_refresh(
         )
         _catch_up(warehouse, data_dir, inbox, RATING_PAGES, stream)
     efficiency, power = (
-        warehouse.read_or_empty(RATINGS[source]).select(
+        warehouse.read_or_empty(LIVE_RATINGS[source]).select(
             "page_id",
             "record_no",
             F.lit(source).alias("source"),
@@ -68,7 +60,7 @@ def stream_game_dedup(
     warehouse = Warehouse(spark, output_dir)
     stream = partial(reports.append_games, warehouse=warehouse)
     _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
-    return read_journal(warehouse, reports.STREAMED_GAMES)
+    return reports.STREAMED_GAMES.read(warehouse)
 
 
 def stream_mirror_pairing(
@@ -78,7 +70,7 @@ def stream_mirror_pairing(
     warehouse = Warehouse(spark, output_dir)
     stream = partial(reports.confirm_results, warehouse=warehouse)
     _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
-    return read_journal(warehouse, reports.CONFIRMED_RESULTS)
+    return reports.CONFIRMED_RESULTS.read(warehouse)
 
 
 def stream_model_monitor(
@@ -91,11 +83,13 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Score reports as they arrive, and track the model's daily coverage and accuracy."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    with cached(data.profiles.select(*TEAM_KEY, *RATING_FEATURES)) as profiles:
-        stream = partial(
-            reports.monitor_model, warehouse=warehouse, profiles=profiles, model=data.model(model)
-        )
-        _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
+    stream = partial(
+        reports.monitor_model,
+        warehouse=warehouse,
+        profiles_of=data.profiles_of,
+        model=data.model(model),
+    )
+    _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
     return reports.daily_model_health(warehouse)
 
 
@@ -104,10 +98,9 @@ def stream_mismatch_alerts(
 ) -> DataFrame:
     """Raise and update an alert as soon as reports use a name that a rating source lacks."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    with cached(data.profiles.select(*TEAM_KEY, "has_efficiency", "has_power")) as profiles:
-        stream = partial(reports.alert_on_names, warehouse=warehouse, profiles=profiles)
-        _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
-    return warehouse.read_or_empty(reports.NAME_ALERTS)
+    stream = partial(reports.alert_on_names, warehouse=warehouse, profiles_of=data.profiles_of)
+    _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
+    return warehouse.read_or_empty(reports.NAME_ALERTS).drop("league_bucket")
 
 
 def stream_bracket_standing(

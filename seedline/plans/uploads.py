@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_SEED, GAME_KEY
+from seedline.domain import ALIAS_KEY, DEFAULT_SEED, GAME_KEY
 from seedline.operators import uploads
-from seedline.operators.aliases import merge_name_maps
-from seedline.operators.keyed import KEPT, upsert
-from seedline.parallel import together
+from seedline.operators.aliases import alias_dictionary
+from seedline.operators.games import distinct_games
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import spread
-from seedline.sources.scratch import materialize
-from seedline.sources.tables import ALIASES, GAME_VALUES, GAMES
-from seedline.sources.warehouse import Warehouse, partition_values
+from seedline.sources.tables import GAME_VALUES, GAMES, MERGED_ALIASES, MERGED_GAMES
+from seedline.sources.warehouse import Warehouse
 
 
 def csv_upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +43,17 @@ def matchup_files_import(
 
 
 def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert uploaded name maps into the alias table, which starts from the hand-kept maps."""
+    """Lay the name maps uploaded so far over the hand-kept ones, and tell what that changes."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    stored = warehouse.create_if_absent(ALIASES, data.dictionary)
-    merged = materialize(merge_name_maps(stored, steps.uploaded_names(warehouse, data)))
-    return warehouse.replace(ALIASES, merged)
+    uploaded = steps.uploaded_names(warehouse, data)
+    merged = steps.merge(
+        warehouse, MERGED_ALIASES, ALIAS_KEY, data.name_aliases, alias_dictionary, uploaded
+    )
+    previous = F.col("previous.canonical_name")
+    outcome = F.when(previous == F.col("canonical_name"), "unchanged").otherwise(F.col("outcome"))
+    return merged.select(
+        *ALIAS_KEY, "canonical_name", previous.alias("previous_name"), outcome.alias("outcome")
+    )
 
 
 def late_games_merge(
@@ -57,14 +61,9 @@ def late_games_merge(
 ) -> DataFrame:
     """Upsert late and corrected games from uploaded files, without counting a game twice.
 
-    The games table starts from the reported games. Only seasons with updates are rewritten.
+    The merged table holds the reported games, with the files uploaded so far laid over them.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    target, records = together(
-        spark,
-        lambda: warehouse.create_if_absent(GAMES, data.games.withColumn("outcome", F.lit(KEPT))),
-        lambda: steps.uploaded_games(warehouse, data),
-    )
-    touched = target.where(F.col("season").isin(partition_values(records, "season")))
-    warehouse.replace_partitions(GAMES, upsert(touched, uploads.game_updates(records), GAME_KEY))
-    return warehouse.read(GAMES).select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")
+    updates = uploads.game_updates(steps.uploaded_games(warehouse, data))
+    games = steps.merge(warehouse, MERGED_GAMES, GAME_KEY, data.game_sides, distinct_games, updates)
+    return games.select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")

@@ -26,6 +26,11 @@ def small_table(
     return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, columns)))
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty DataFrame with the table's columns."""
+    return small_table(spark, [], table.columns).limit(0)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are expensive to process.
 

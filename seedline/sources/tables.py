@@ -1,24 +1,33 @@
 """The declared columns of the input tables and of the output tables that later runs read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from seedline.domain import EFFICIENCY, FEATURES, POWER, ROLE_PREFIXES
 
+# Tables that are updated in place keep neighbouring leagues in one bucket of each season, and an
+# update rewrites only its buckets. Changing either number calls for building those tables anew.
+LEAGUES_PER_BUCKET = 8
+MAX_BUCKETS = 4096
+LEAGUE_BUCKET = f"pmod(league_id div {LEAGUES_PER_BUCKET}, {MAX_BUCKETS})"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its typed columns and the columns that it is stored by.
 
-    ``optional`` columns are those that only some of the table's writers know.
+    ``optional`` columns are those that only some of the table's writers know. ``derived`` ones
+    are computed from the others, by SQL, when rows are written.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, *partition_by: str) -> "Table":
@@ -30,10 +39,27 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def folder(self) -> str:
+        """SQL for the partition that a row falls in, such as ``season=2018/league_bucket=3``."""
+        parts = (f"'{name}=', {self.derived.get(name, name)}" for name in self.partition_by)
+        return "concat({})".format(", '/', ".join(parts))
+
+    def by_league(self, name: str | None = None) -> "Table":
+        """A table like this one whose partitions are divided into buckets of leagues."""
+        return replace(
+            self,
+            name=name or self.name,
+            columns={**self.columns, "league_bucket": "int"},
+            partition_by=(*self.partition_by, "league_bucket"),
+            derived={"league_bucket": LEAGUE_BUCKET},
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the declared columns and types."""
         absent = set(self.optional) - set(rows.columns)
         values = {name: "NULL" if name in absent else f"`{name}`" for name in self.columns}
+        values.update(self.derived)
         return rows.selectExpr(
             *(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
@@ -44,6 +70,13 @@ def columns(declaration: str) -> dict[str, str]:
     return dict(column.split() for column in declaration.split(","))
 
 
+def _merged(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> Table:
+    """Stored rows with updates laid over them. ``original`` has the stored values, if any."""
+    original = f"struct<{', '.join(f'{column}: {kind}' for column, kind in values.items())}>"
+    declared = {**key, **values, "overridden": "boolean", "original": original}
+    return Table(name, declared, ("season",) if "season" in key else ()).by_league()
+
+
 GAME_KEY_COLUMNS = columns("league_id bigint, season bigint, game_date date, winner string")
 TEAM_KEY_COLUMNS = columns("league_id bigint, season bigint, team string")
 GAME_VALUES = columns(
@@ -136,6 +169,7 @@ RATINGS = {
     EFFICIENCY: Table("efficiency_ratings", _PAGE_RECORD | EFFICIENCY_VALUES, ("season",)),
     POWER: Table("power_ratings", _PAGE_RECORD | POWER_VALUES, ("season",)),
 }
+LIVE_RATINGS = {source: table.by_league(f"live_{table.name}") for source, table in RATINGS.items()}
 CAPTURE = {c: kind for c, kind in RATING_PAGES.columns.items() if c not in ("http_status", "html")}
 JUDGED_CAPTURE = CAPTURE | columns("reason string")
 QUARANTINED_PAGES = {
@@ -153,12 +187,11 @@ EFFICIENCY_HISTORY = Table(
     partition_by=("season",),
     optional=("rating_id", "loaded_at", "page_id", "record_no"),
 )
-CURRENT_POWER = Table(
-    "current_power",
-    TEAM_KEY_COLUMNS | POWER_VALUES | columns("previous_predictor double, outcome string"),
-    partition_by=("season",),
-)
-_GAME_ORIGIN = columns("side_id bigint, upload_id bigint, n_rows bigint, outcome string")
+CURRENT_POWER = _merged("current_power", TEAM_KEY_COLUMNS, POWER_VALUES)
+MERGED_GAMES = _merged("merged_games", GAME_KEY_COLUMNS, GAME_VALUES)
+_ALIAS_KEY_COLUMNS = columns("league_id bigint, source string, alias_name string")
+MERGED_ALIASES = _merged("merged_aliases", _ALIAS_KEY_COLUMNS, columns("canonical_name string"))
+_GAME_ORIGIN = columns("side_id bigint, upload_id bigint, n_rows bigint")
 GAMES = Table(
     "games",
     GAME_KEY_COLUMNS | GAME_VALUES | _GAME_ORIGIN,
@@ -175,14 +208,8 @@ TRAINING_GAMES = Table(
     | {prefix + name: kind for prefix in ROLE_PREFIXES.values() for name, kind in _PROFILE.items()},
     partition_by=("season",),
 )
-ALIASES = Table(
-    "aliases",
-    columns(
-        "league_id bigint, source string, alias_name string, canonical_name string, "
-        "previous_name string, outcome string"
-    ),
-    optional=("previous_name", "outcome"),
-)
+LIVE_TRAINING_GAMES = TRAINING_GAMES.by_league("live_training_games")
+ALIASES = Table("aliases", _ALIAS_KEY_COLUMNS | columns("canonical_name string"))
 ENTRANTS = Table(
     "entrants",
     columns(
@@ -190,4 +217,5 @@ ENTRANTS = Table(
         "opp_rpi bigint, files_agree boolean"
     ),
 )
+COVERAGE_VERDICT = Table("coverage_verdict", columns("n_unmatched bigint, ok boolean"))
 WIN_MODEL = Table("win_model", SCORING_MODELS.columns)

@@ -1,20 +1,23 @@
 """A folder of Parquet tables, one subfolder each, on any file system that Spark can write to."""
 
+from collections.abc import Collection
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.sources.inputs import small_table
+from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
 from seedline.sources.tables import Table
 
-_WRITTEN = "written"
+SMALL_FILE_BYTES = 1 << 20
+_WRITTEN, _PUBLISHED = "written", "published"
 
 
-def partition_values(rows: DataFrame, column: str) -> set[int]:
-    """The partitions, such as seasons, that some rows fall in."""
-    return {value for (value,) in rows.select(column).distinct().collect()}
+def distinct_values(rows: DataFrame, expression: str) -> set:
+    """The partitions or days, named by a SQL expression, that some rows fall in."""
+    return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
 
 
 class Warehouse:
@@ -24,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
         self._marking = Lock()
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -41,9 +45,23 @@ class Warehouse:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table, or no rows before its first write."""
-        if self.holds(table):
-            return self.read(table)
-        return small_table(self.spark, [], table.columns).limit(0)
+        return self.read(table) if self.holds(table) else no_rows(self.spark, table)
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows of some partitions, which need not exist. No other partition is even listed."""
+        paths = [f"{self.path(table)}/{name}" for name in folders if self._has(table, name)]
+        if not paths:
+            return no_rows(self.spark, table)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        return reader.parquet(*paths).select(*table.columns)
+
+    def n_small_files(self, table: Table, folder: str) -> int:
+        """How many more files a partition has than its size calls for."""
+        if not self._has(table, folder):
+            return 0
+        file_system, path = self._locate(table, folder)
+        content = file_system.getContentSummary(path)
+        return content.getFileCount() - content.getLength() // SMALL_FILE_BYTES
 
     def replace(self, table: Table, rows: DataFrame, catalog_name: str | None = None) -> DataFrame:
         """Replace a table and read it back. With a catalog name, SQL can query it by that name."""
@@ -78,6 +96,32 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "dynamic").save()
         self.mark(table, _WRITTEN)
 
+    def rewrite(
+        self, table: Table, folders: set[str], rows: DataFrame, once_for: str | None = None
+    ) -> None:
+        """Make the rows, which may derive from the table, the content of those partitions.
+
+        They are staged before any file is replaced, so a stop loses nothing: call
+        :meth:`finish_rewrite`, or this again with the same label ``once_for``.
+        """
+        staging = _staging(table)
+        if not (once_for and self.is_marked(staging, once_for)):
+            self.replace(staging, rows)
+            self.mark(staging, once_for or _WRITTEN)
+        staged = self.read(staging)
+        for folder in folders - distinct_values(staged, table.folder):
+            if self._has(table, folder):
+                nothing = staged.drop(*table.partition_by).limit(0)
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: Table) -> None:
+        """Publish the table's staged rows, unless that has been done."""
+        staging = _staging(table)
+        if self.holds(staging) and not self.is_marked(staging, _PUBLISHED):
+            self.replace_partitions(table, self.read(staging))
+            self.mark(staging, _PUBLISHED)
+
     def put_partition(self, table: Table, rows: DataFrame, **values: int) -> DataFrame:
         """Make the rows, even if there are none, the content of one partition, and read it back.
 
@@ -92,23 +136,32 @@ class Warehouse:
 
     def mark(self, table: Table, label: str) -> None:
         """Leave a label on a table. It lasts until the table is replaced."""
-        file_system, marker = self._marker(table, label)
+        file_system, marker = self._locate(table, f"_{label}")
         with self._marking:
             file_system.createNewFile(marker)
 
     def is_marked(self, table: Table, label: str) -> bool:
         """Whether the table bears the label."""
-        file_system, marker = self._marker(table, label)
-        return file_system.exists(marker)
+        return self._has(table, f"_{label}")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.conform(rows)
         if table.partition_by:
             # Rebalancing gives well-sized files, and still splits a large season over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.format("parquet").partitionBy(*table.partition_by)
         return writer.option("path", self.path(table))
 
-    def _marker(self, table: Table, label: str):
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_{label}")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()), marker
+    def _has(self, table: Table, entry: str) -> bool:
+        file_system, path = self._locate(table, entry)
+        return file_system.exists(path)
+
+    def _locate(self, table: Table, entry: str):
+        path = self._hadoop_path(f"{self.path(table)}/{entry}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _staging(table: Table) -> Table:
+    return replace(table, name=f"staging/{table.name}", partition_by=(), sort_by=())

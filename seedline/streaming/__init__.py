@@ -3,7 +3,7 @@
 Reports come months late and must still count exactly once, so no watermark would be right, and
 without one a state store would grow for ever. These streams keep their memory in their tables
 instead. Each batch runs as an ordinary Spark job, with partial aggregation and skew handling,
-and reads back only the days or seasons that it touches.
+and reads back only the days, or seasons and leagues, that it touches.
 
 Each stream is a function from a streaming DataFrame to a writer. Choose a trigger and start it.
 """

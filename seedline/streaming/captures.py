@@ -12,21 +12,22 @@ from seedline.operators.captures import current_captures, in_scope, is_usable, r
 from seedline.operators.joins import lookup
 from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.parallel import together
-from seedline.sources.scratch import cached
-from seedline.sources.tables import JUDGED_CAPTURE, RATINGS
+from seedline.sources.scratch import materialize
+from seedline.sources.tables import JUDGED_CAPTURE, LEAGUE_BUCKET, LIVE_RATINGS, MAX_BUCKETS
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import (
-    BatchSpan,
-    for_each_batch,
-    journal,
-    read_journal,
-    rewrite_partitions,
-)
+from seedline.streaming.sinks import Journal, for_each_batch, rewrite_partitions
 
 # Every capture that was at some time its page's newest, with the reason if it was rejected. The
 # rating tables cannot tell this, since a rejected capture leaves no row in them.
 APPLIED_CAPTURES = {
-    source: journal(f"applied_{source}_captures", JUDGED_CAPTURE) for source in SOURCES
+    source: Journal(
+        f"applied_{source}_captures",
+        JUDGED_CAPTURE,
+        key=["page_id"],
+        moment=f"season * {MAX_BUCKETS} + {LEAGUE_BUCKET}",
+        period=MAX_BUCKETS,
+    )
+    for source in SOURCES
 }
 
 
@@ -38,17 +39,17 @@ def refresh_ratings(
     Older and failed captures change nothing and are not parsed.
     """
 
-    def refresh(batch: DataFrame, span: BatchSpan, source: str) -> None:
-        table, applied = RATINGS[source], APPLIED_CAPTURES[source]
-        newer = _newer_than(current_captures(batch, [source], seasons), span.earlier(applied))
-        with cached(parse_pages(newer, source)) as pages:
-            replaced = span.append(applied, pages)
-            swap = partial(_swap_pages, replaced, rating_rows(pages, dictionary, source))
-            rewrite_partitions(warehouse, table, span.batch_no, replaced, swap, may_empty=True)
+    def refresh(batch: DataFrame, batch_no: int, source: str) -> None:
+        applied = APPLIED_CAPTURES[source].around(warehouse, batch.where(F.col("source") == source))
+        earlier = applied.read().where(F.col("batch_no") < batch_no)
+        newer = _newer_than(current_captures(batch, [source], seasons), earlier)
+        pages = materialize(parse_pages(newer, source))
+        replaced = applied.add(pages, batch_no)
+        swap = partial(_swap_pages, replaced, rating_rows(pages, dictionary, source))
+        rewrite_partitions(warehouse, LIVE_RATINGS[source], batch_no, replaced, swap)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, F.col("season"))
-        together(batch.sparkSession, *(partial(refresh, batch, span, source) for source in SOURCES))
+        together(batch.sparkSession, *(partial(refresh, batch, batch_no, s) for s in SOURCES))
 
     usable = captures.where(in_scope(SOURCES, seasons) & is_usable())
     return for_each_batch(usable, warehouse, "ratings", handle)
@@ -56,7 +57,7 @@ def refresh_ratings(
 
 def quarantined_captures(warehouse: Warehouse, source: str) -> DataFrame:
     """The captures of a source that the stream has rejected, each with its reason."""
-    return rejected_pages(read_journal(warehouse, APPLIED_CAPTURES[source]))
+    return rejected_pages(APPLIED_CAPTURES[source].read(warehouse))
 
 
 def _newer_than(captures: DataFrame, applied: DataFrame) -> DataFrame:
@@ -68,4 +69,4 @@ def _newer_than(captures: DataFrame, applied: DataFrame) -> DataFrame:
 
 def _swap_pages(pages: DataFrame, new_rows: DataFrame, current: DataFrame) -> DataFrame:
     kept = lookup(current, pages, ["league_id", "season", "division_no"], "anti")
-    return kept.unionByName(new_rows)
+    return kept.select(*new_rows.columns).union(new_rows)

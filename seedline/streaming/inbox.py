@@ -1,12 +1,15 @@
 """Running a stream over a folder into which Parquet files are delivered."""
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seedline.functions.arrays import is_among
 from seedline.functions.numbers import day_number
+from seedline.sources.incremental import InputRecord
 from seedline.sources.tables import Table
 from seedline.sources.warehouse import Warehouse
 
@@ -42,14 +45,17 @@ def backfill(
     """Bring a stream up to date with an archive, in equal stretches of its arrival time.
 
     Each stretch is delivered to an inbox and drained in a run of its own, as a scheduled job
-    would have met it.
+    would have met it. Days that were delivered before, and have not changed since, are left out.
     """
-    day = day_number(arrived_at)
-    first, last = archive.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return
-    inbox = Table.like(f"inbox/by_{arrived_at}", archive)
-    stretch = (last - first) // deliveries + 1
-    for start in range(first, last + 1, stretch):
-        warehouse.append(inbox, archive.where(day.between(start, start + stretch - 1)))
-        drain(warehouse.spark, warehouse.path(inbox), inbox, stream)
+    inbox, day = Table.like(f"inbox/by_{arrived_at}", archive), day_number(arrived_at)
+    catch_up = partial(drain, warehouse.spark, warehouse.path(inbox), inbox, stream)
+    if warehouse.holds(inbox):
+        catch_up()
+    delivered = InputRecord(warehouse, inbox.name, [archive], day)
+    pending = sorted(delivered.changed)
+    n_days = math.ceil(len(pending) / deliveries)
+    while pending:
+        stretch, pending = pending[:n_days], pending[n_days:]
+        warehouse.append(inbox, archive.withColumn("_day", day).where(is_among("_day", stretch)))
+        delivered.commit(pending)
+        catch_up()

@@ -1,5 +1,7 @@
 """Streams over game reports: new games, confirmed results, model health, alerts and standings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,36 +17,62 @@ from seedline.operators.games import (
     knockout_games,
     names_in_game,
 )
-from seedline.operators.joins import lookup
+from seedline.operators.joins import lookup, tiled_join
 from seedline.operators.scoring import WinModel, score
 from seedline.sources.tables import GAME_KEY_COLUMNS, GAME_SIDES, GAME_VALUES, Table, columns
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import BatchSpan, accumulate, for_each_batch, journal
+from seedline.streaming.sinks import Journal, accumulate, for_each_batch
+
+# Gives the profiles of the teams in a batch of reports.
+ProfileSource = Callable[[DataFrame], DataFrame]
 
 _REPORT = ("side_id", "league_id", "season", "game_date", "team", "opponent", "wins", "received_at")
+_GAME_DAY, _ARRIVAL_DAY = "unix_date(game_date)", "unix_date(date(received_at))"
+_DAYS_PER_FOLDER = 365
 
-STREAMED_GAMES = journal(
+STREAMED_GAMES = Journal(
     "streamed_games",
     GAME_KEY_COLUMNS | columns("side_id bigint, team string, opponent string, wins bigint"),
+    GAME_KEY,
+    _GAME_DAY,
+    _DAYS_PER_FOLDER,
+)
+PAIRING_REPORTS = Journal(
+    "pairing_reports",
+    {name: GAME_SIDES.columns[name] for name in _REPORT},
+    ["side_id"],
+    _ARRIVAL_DAY,
+    _DAYS_PER_FOLDER,
 )
-PAIRING_REPORTS = journal("pairing_reports", {name: GAME_SIDES.columns[name] for name in _REPORT})
-CONFIRMED_RESULTS = journal(
+CONFIRMED_RESULTS = Journal(
     "confirmed_results",
     columns(
         "winner_side_id bigint, loser_side_id bigint, league_id bigint, game_date date, "
         "winner string, loser string, confirmed_at timestamp_ntz"
     ),
+    ["winner_side_id", "loser_side_id"],
+    _GAME_DAY,
+    _DAYS_PER_FOLDER,
 )
 _DAY = columns("year int, received_date date")
 _HEALTH = columns("n_reports bigint, n_scored bigint, n_correct bigint, squared_error double")
-SCORED_REPORTS = journal("scored_reports", columns("side_id bigint") | _DAY | _HEALTH)
+SCORED_REPORTS = Journal(
+    "scored_reports",
+    columns("side_id bigint, received_at timestamp_ntz") | _DAY | _HEALTH,
+    ["side_id"],
+    _ARRIVAL_DAY,
+    _DAYS_PER_FOLDER,
+)
 MODEL_HEALTH = Table("model_health", _DAY | _HEALTH, partition_by=("year",))
-ALERTED_REPORTS = journal(
+ALERTED_REPORTS = Journal(
     "alerted_reports",
     columns(
         "side_id bigint, league_id bigint, season bigint, source string, name string, "
         "received_at timestamp_ntz"
     ),
+    ["side_id", "source", "name"],
+    _ARRIVAL_DAY,
+    _DAYS_PER_FOLDER,
 )
 NAME_ALERTS = Table(
     "name_alerts",
@@ -53,7 +81,7 @@ NAME_ALERTS = Table(
         "first_seen timestamp_ntz, last_seen timestamp_ntz"
     ),
     partition_by=("season",),
-)
+).by_league()
 # ``won_rounds`` has a bit per round. Neighbouring brackets, which are played at the same time,
 # share a shelf, so that a batch rewrites few shelves.
 STANDINGS = Table(
@@ -63,8 +91,8 @@ STANDINGS = Table(
     ),
     partition_by=("shelf",),
 )
-_BRACKETS_PER_SHELF = 4096
-_N_SHELVES = 256
+_BRACKETS_PER_SHELF = 128
+_MAX_SHELVES = 65_536
 
 
 def append_games(
@@ -73,9 +101,7 @@ def append_games(
     """Append each game once, from a random one of its reports in the first batch that has any."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, day_number("game_date"))
-        games = draw_one_side(batch, seed)
-        span.append(STREAMED_GAMES, span.unseen(STREAMED_GAMES, games, GAME_KEY))
+        STREAMED_GAMES.around(warehouse, batch).add(draw_one_side(batch, seed), batch_no)
 
     return for_each_batch(reports.select(*_REPORT), warehouse, STREAMED_GAMES.name, handle)
 
@@ -84,12 +110,11 @@ def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Append each pair of a winner's and a loser's report that were received within a day."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
-        waiting = span.earlier(PAIRING_REPORTS, slack=1)
-        unseen = span.unseen(PAIRING_REPORTS, batch.distinct(), ["side_id"])
-        new = span.append(PAIRING_REPORTS, unseen)
+        nearby = PAIRING_REPORTS.around(warehouse, batch, slack=1)
+        waiting = nearby.read().where(F.col("batch_no") < batch_no)
+        new = nearby.add(batch.distinct(), batch_no)
         pairs = mirror_pairs(new, waiting.unionByName(new)).union(mirror_pairs(waiting, new))
-        span.append(CONFIRMED_RESULTS, pairs)
+        CONFIRMED_RESULTS.around(warehouse, new).add(pairs, batch_no)
 
     decided = reports.select(*_REPORT).dropna().where(has_result())
     return for_each_batch(decided, warehouse, CONFIRMED_RESULTS.name, handle)
@@ -114,23 +139,23 @@ def mirror_pairs(winners: DataFrame, losers: DataFrame) -> DataFrame:
         *day, "opponent", "team", period(0), "side_id", "received_at"
     )
     first, last = F.least("won_at", "lost_at"), F.greatest("won_at", "lost_at")
+    sides = won.toDF(*key, "winner_side_id", "won_at"), lost.toDF(*key, "loser_side_id", "lost_at")
     return (
-        won.toDF(*key, "winner_side_id", "won_at")
-        .join(lost.toDF(*key, "loser_side_id", "lost_at"), key)
+        tiled_join(*sides, key)
         .where(last <= first + F.expr("INTERVAL 24 HOURS"))
         .withColumn("confirmed_at", last)
     )
 
 
 def monitor_model(
-    reports: DataFrame, warehouse: Warehouse, profiles: DataFrame, model: WinModel
+    reports: DataFrame, warehouse: Warehouse, profiles_of: ProfileSource, model: WinModel
 ) -> DataStreamWriter:
     """Score each report once, and add it to the totals of the day on which it was received."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
-        scored = score(with_label(with_ratings(batch, profiles)), [model]).selectExpr(
+        scored = score(with_label(with_ratings(batch, profiles_of(batch))), [model]).selectExpr(
             "side_id",
+            "received_at",
             "year(received_at) AS year",
             "date(received_at) AS received_date",
             "1 AS n_reports",
@@ -138,8 +163,8 @@ def monitor_model(
             "int(complete AND predicted = label) AS n_correct",
             "IF(complete, (p - label) * (p - label), NULL) AS squared_error",
         )
-        unseen = span.unseen(SCORED_REPORTS, scored.dropDuplicates(["side_id"]), ["side_id"])
-        facts = span.append(SCORED_REPORTS, unseen)
+        once_each = scored.dropDuplicates(["side_id"])
+        facts = SCORED_REPORTS.around(warehouse, batch).add(once_each, batch_no)
         accumulate(warehouse, MODEL_HEALTH, batch_no, facts, dict.fromkeys(_HEALTH, F.sum))
 
     needed = reports.select("side_id", "league_id", "season", "received_at", *GAME_VALUES)
@@ -156,24 +181,23 @@ def daily_model_health(warehouse: Warehouse) -> DataFrame:
 
 
 def alert_on_names(
-    reports: DataFrame, warehouse: Warehouse, profiles: DataFrame
+    reports: DataFrame, warehouse: Warehouse, profiles_of: ProfileSource
 ) -> DataStreamWriter:
     """Keep an alert for each name that reports use but a rating source lacks in that season."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        span = BatchSpan.of(warehouse, batch, batch_no, day_number("received_at"))
         uses = batch.withColumn("team", F.explode(names_in_game()))
         lacking = (F.when(~F.col(f"has_{source}").eqNullSafe(True), source) for source in SOURCES)
         misses = (
-            lookup(uses, profiles, TEAM_KEY)
+            lookup(uses, profiles_of(batch), TEAM_KEY)
             .withColumns({"name": F.col("team"), "source": F.explode(F.array(*lacking))})
             .select("side_id", "league_id", "season", "source", "name", "received_at")
             .dropna()
             .distinct()
         )
-        unseen = span.unseen(ALERTED_REPORTS, misses, ["side_id", "source", "name"])
+        new = ALERTED_REPORTS.around(warehouse, batch).add(misses, batch_no)
         seen_at = F.col("received_at")
-        facts = span.append(ALERTED_REPORTS, unseen).withColumns(
+        facts = new.withColumns(
             {"n_reports": F.lit(1), "first_seen": seen_at, "last_seen": seen_at}
         )
         merges = {"n_reports": F.sum, "first_seen": F.min, "last_seen": F.max}
@@ -193,7 +217,7 @@ def track_standings(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         .where(all_known("bracket_id") & has_result() & (F.col("team") != F.col("opponent")))
         .select("bracket_id", "round_no", sides)
         .select(
-            F.pmod(F.floor(F.col("bracket_id") / _BRACKETS_PER_SHELF), _N_SHELVES).alias("shelf"),
+            F.expr(f"pmod(bracket_id div {_BRACKETS_PER_SHELF}, {_MAX_SHELVES}) AS shelf"),
             "bracket_id",
             F.col("name").alias("team"),
             F.when(won, power_of_two(F.col("round_no"))).otherwise(0).alias("won_rounds"),

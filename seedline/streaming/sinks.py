@@ -1,17 +1,20 @@
 """Writes that take effect once, even when Spark runs a batch again after a stop."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seedline.functions.arrays import is_among
 from seedline.sources.scratch import cached
 from seedline.sources.tables import Table, columns
-from seedline.sources.warehouse import Warehouse, partition_values
+from seedline.sources.warehouse import Warehouse, distinct_values
 
-_BATCH_FOLDER = columns("batch_no bigint, span_start int, span_end int")
+# A journal's folder is compacted when it has more small files than this.
+MAX_SMALL_FILES = 64
+_BOOKKEEPING = columns("batch_no bigint, moment int, period int")
 
 
 def for_each_batch(
@@ -22,50 +25,68 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
-def journal(name: str, declared: Mapping[str, str]) -> Table:
-    """An append-only table with a folder per batch, named after the time that its rows span.
+@dataclass(frozen=True)
+class Journal:
+    """An append-only table with one row per ``key``, stored by time.
 
-    Time is a whole number, a day or a season. A lookup opens only the folders that can match.
+    ``moment`` is SQL for a whole number, a day or a season, on which rows of one key agree. A
+    folder holds a ``period`` of moments, in files that are sorted by them. So a batch lists only
+    the folders of its own moments, and reads only their row groups.
     """
-    return Table(name, {**declared, **_BATCH_FOLDER}, tuple(_BATCH_FOLDER))
 
+    name: str
+    columns: Mapping[str, str]
+    key: Sequence[str]
+    moment: str
+    period: int = 1
+
+    @property
+    def table(self) -> Table:
+        derived = {"moment": self.moment, "period": f"floor(({self.moment}) / {self.period})"}
+        stored = {**self.columns, **_BOOKKEEPING}
+        return Table(self.name, stored, ("period",), derived=derived, sort_by=("moment",))
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """All rows."""
+        return warehouse.read_or_empty(self.table).drop(*_BOOKKEEPING)
 
-def read_journal(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows of a journal without the columns that say which batch wrote them."""
-    return warehouse.read_or_empty(table).drop(*_BATCH_FOLDER)
+    def around(self, warehouse: Warehouse, rows: DataFrame, slack: int = 0) -> "Excerpt":
+        """The part of the journal at the moments of some rows, give or take some."""
+        warehouse.finish_rewrite(self.table)
+        own = distinct_values(rows, self.moment) - {None}
+        moments = {moment + shift for moment in own for shift in range(-slack, slack + 1)}
+        return Excerpt(self, warehouse, moments)
 
 
 @dataclass(frozen=True)
-class BatchSpan:
-    """A batch's number and the time that its rows span, which name its folder in a journal."""
+class Excerpt:
+    """The part of a journal that one batch needs."""
 
+    journal: Journal
     warehouse: Warehouse
-    batch_no: int
-    span_start: int
-    span_end: int
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, batch: DataFrame, batch_no: int, time: Column) -> "BatchSpan":
-        """The span of a batch by each row's day or season."""
-        bounds = batch.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
-        return cls(warehouse, batch_no, *bounds)
-
-    def earlier(self, table: Table, slack: int = 0) -> DataFrame:
-        """What earlier batches wrote for this time, give or take some."""
-        return self.warehouse.read_or_empty(table).where(
-            (F.col("batch_no") < self.batch_no)
-            & (F.col("span_end") >= self.span_start - slack)
-            & (F.col("span_start") <= self.span_end + slack)
-        )
+    moments: set[int]
+
+    def read(self) -> DataFrame:
+        """The rows at these moments, each with the ``batch_no`` that wrote it."""
+        rows = self.warehouse.read_folders(self.journal.table, self._folders)
+        return rows.where(is_among("moment", self.moments))
+
+    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Append those of the rows whose key is new, and return all that this batch has added.
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write this batch's part of a journal, over any earlier attempt, and read it back."""
-        folder = {name: getattr(self, name) for name in _BATCH_FOLDER}
-        return self.warehouse.put_partition(table, rows, **folder)
+        A batch that runs again appends only what it had not yet, and gets the same rows back.
+        """
+        table, warehouse = self.journal.table, self.warehouse
+        cluttered = {f for f in self._folders if warehouse.n_small_files(table, f) > MAX_SMALL_FILES}
+        if cluttered:
+            warehouse.rewrite(table, cluttered, warehouse.read_folders(table, cluttered))
+        unseen = rows.join(self.read(), list(self.journal.key), "anti")
+        warehouse.append(table, unseen.withColumn("batch_no", F.lit(batch_no)))
+        return self.read().where(F.col("batch_no") == batch_no)
 
-    def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the journal lacks. Rows with the same key must have the same time."""
-        return rows.join(self.earlier(table), list(keys), "anti")
+    @property
+    def _folders(self) -> set[str]:
+        return {f"period={moment // self.journal.period}" for moment in self.moments}
 
 
 def rewrite_partitions(
@@ -74,28 +95,15 @@ def rewrite_partitions(
     batch_no: int,
     changes: DataFrame,
     apply: Callable[[DataFrame], DataFrame],
-    may_empty: bool = False,
 ) -> None:
     """Replace the partitions that ``changes`` fall in by what ``apply`` makes of their rows.
 
-    The new rows are staged first, and labelled with the batch. A batch that runs again finds
-    them and only publishes them anew, so sums are not added twice, and a stop in the middle of
-    publishing loses nothing. Pass ``may_empty`` if ``apply`` can leave a partition without rows.
+    A batch that runs again finds its staged rows and only publishes them anew, so sums are not
+    added twice.
     """
-    (column,) = table.partition_by
-    touched = partition_values(changes, column)
-    staging, label = replace(table, name=f"staging/{table.name}", partition_by=()), f"b{batch_no}"
-    if not touched:
-        return
-    if not warehouse.is_marked(staging, label):
-        current = warehouse.read_or_empty(table).where(F.col(column).isin(touched))
-        warehouse.replace(staging, apply(current))
-        warehouse.mark(staging, label)
-    staged = warehouse.read(staging)
-    warehouse.replace_partitions(table, staged)
-    if may_empty:
-        for value in touched - partition_values(staged, column):
-            warehouse.put_partition(table, staged.limit(0), **{column: value})
+    if touched := distinct_values(changes, table.folder):
+        rows = apply(warehouse.read_folders(table, touched))
+        warehouse.rewrite(table, touched, rows, once_for=f"b{batch_no}")
 
 
 def accumulate(
@@ -108,7 +116,7 @@ def accumulate(
     """Fold a batch's facts into a table of running totals, keyed by its other columns."""
     keys = [name for name in table.columns if name not in merges]
     totals = [merge(name).alias(name) for name, merge in merges.items()]
-    with cached(facts.groupBy(*keys).agg(*totals)) as changes:
+    with cached(table.conform(facts).groupBy(*keys).agg(*totals)) as changes:
         rewrite_partitions(
             warehouse,
             table,

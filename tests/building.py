@@ -1,6 +1,7 @@
 """Small inputs for tests. All teams, pages, addresses and figures here are made up."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from seedline.domain import ROUND_NAMES
 from seedline.sources import tables
 from seedline.sources.tables import Table
 
@@ -78,6 +80,14 @@ def report(team: str | None, opponent: str | None, wins: int | None, **more) ->
     return {"team": team, "opponent": opponent, "wins": wins} | more
 
 
+def slots(bracket_id: int, names: Sequence, round_no: int | None = None) -> list[dict]:
+    """The matchups of neighbouring names, by default in the round that they fill."""
+    round_name = ROUND_NAMES[(round_no or 7 - int(math.log2(len(names)))) - 1]
+    place = {"bracket_id": bracket_id, "round_name": round_name}
+    pairs = enumerate(zip(names[::2], names[1::2]), 1)
+    return [place | {"matchup_no": no, "team": a, "opponent": b} for no, (a, b) in pairs]
+
+
 def model_row(name: str, **weights: float) -> dict:
     """A stored model whose other weights are 0."""
     return {"model_name": name} | dict.fromkeys(tables.MODEL_WEIGHTS, 0.0) | weights

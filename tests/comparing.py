@@ -18,6 +18,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def files_in(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never gives a new file the name of an old one."""
+    return set(folder.rglob("*.parquet"))
+
+
 def table_rows(table: pa.Table) -> list[tuple]:
     """The rows of an Arrow table as tuples."""
     return list(zip(*(column.to_pylist() for column in table.columns)))

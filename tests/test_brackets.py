@@ -6,7 +6,7 @@ from itertools import product
 
 from seedline.domain import EFFICIENCY_FEATURES, ROUND_NAMES
 from seedline.plans import brackets, sql
-from tests.building import model_row, report, write_inputs
+from tests.building import model_row, report, slots, write_inputs
 from tests.comparing import assert_rows
 
 SEEDS = {"Alder": 1, "Birch": 4, "Cedar": 2, "Dogwood": 2}
@@ -15,13 +15,6 @@ PREDICTORS = dict(zip("ABCDEFGH", [5.0, 4.9, 4.0, 1.0, 4.5, 0.0, 0.5, 1.0]))
 INTERCEPT = 0.04
 
 
-def slots(bracket_id, names, round_no=None):
-    round_name = ROUND_NAMES[(round_no or 7 - int(math.log2(len(names)))) - 1]
-    place = {"bracket_id": bracket_id, "round_name": round_name}
-    pairs = enumerate(zip(names[::2], names[1::2]), 1)
-    return [place | {"matchup_no": no, "team": a, "opponent": b} for no, (a, b) in pairs]
-
-
 def league(folder, seeds, predictors, bracket_slots, n_brackets=1, **more):
     ids = range(1, n_brackets + 1)
     return write_inputs(

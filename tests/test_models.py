@@ -1,5 +1,7 @@
 """Fitted models against MLlib and against a plain in-memory fit of the same objective."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from seedline.operators.scoring import score_by_key
 from seedline.plans import end_to_end, models, sql
 from seedline.plans.league_data import LeagueData
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, files_in
 
 ALL = list(FEATURES)
 
@@ -170,6 +172,46 @@ def test_training_skips_the_holdout_and_saves_its_model(spark, data_dir, selecte
     assert [saved.intercept, *saved.weights] == weights_of(terms)
 
 
+def test_a_run_without_examples_leaves_the_saved_model(spark, data_dir, tmp_path):
+    models.win_model_training(spark, data_dir, str(tmp_path), features=["seed", "rpi"])
+    saved = files_in(tmp_path)
+    assert models.win_model_training(spark, data_dir, str(tmp_path), target_season=2003).isEmpty()
+    assert files_in(tmp_path) == saved
+    model = LeagueData(spark, data_dir).model(f"{tmp_path}/win_model")
+    assert [weight != 0 for weight in model.weights] == [True, True] + [False] * 9
+
+
+def test_forecasts_follow_their_feature_list_and_threshold(spark, data_dir, games, tmp_path):
+    picks = end_to_end.configured_forecast(spark, data_dir, str(tmp_path)).toPandas()
+    sides = LeagueData(spark, data_dir).rated_sides.toPandas().groupby(["bracket_id", "team"]).first()
+    for setting, (names, threshold) in end_to_end.SETTINGS.items():
+        names, own = list(names), picks[picks.setting == setting]
+        examples = games[(games.season < 2018) & games.label.isin([0, 1])].dropna(subset=names)
+        team, opponent = (
+            sides.loc[list(zip(own.bracket_id, own[role])), names].reset_index(drop=True)
+            for role in ("team", "opponent")
+        )
+        p = 1 / (1 + np.exp(-with_ones(team - opponent, names) @ fit(examples, names=names)))
+        assert len(own) and set(own.n_examples) == {len(examples)}
+        assert own.p.tolist() == close(p)
+        assert own.confidence.tolist() == close(np.where(p > threshold, p, 1 - p))
+        assert own.winner.tolist() == np.where(p > threshold, own.team, own.opponent).tolist()
+        winners = own.set_index(["bracket_id", "round_no", "matchup_no"]).winner
+        for pick in own.itertuples():
+            feeder = (pick.bracket_id, pick.round_no - 1, 2 * pick.matchup_no)
+            assert winners.get(feeder, pick.opponent) == pick.opponent
+        terms = spark.read.parquet(f"{tmp_path}/{setting}/coefficients").toPandas().term
+        assert sorted(terms) == sorted([*names, "intercept"])
+
+
+def test_a_forecast_needs_no_table_of_a_source_that_it_does_not_use(spark, data_dir, tmp_path):
+    for table in Path(data_dir).iterdir():
+        if table.stem != "stored_power":
+            (tmp_path / table.name).symlink_to(table)
+    picks = end_to_end.train_and_forecast(spark, str(tmp_path), features=FEATURES[:-1])
+    assert picks.where("round_no = 6 AND p IS NOT NULL").count() > 0
+
+
 def test_evaluation_is_on_the_holdout(spark, data_dir, selected, split):
     holdout = split[~split["is_train"]]
     micro = models.win_model_evaluation(spark, data_dir).where("report_row = 'micro'").first()

@@ -1,12 +1,12 @@
 """Choosing, parsing and importing rating pages. The broken pages are made up for the tests."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY, POWER
-from seedline.operators import captures, page_audits
+from seedline.operators import captures, page_audits, page_records
 from seedline.operators.page_records import parse_pages, typed_ratings
 from seedline.plans import ratings
 from seedline.plans.league_data import LeagueData
@@ -22,7 +22,7 @@ from tests.building import (
     power_team,
     write_inputs,
 )
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, files_in, rows_of
 
 LATER = NOON + timedelta(days=1)
 ALDER = efficiency_row(1, "Alder St.")
@@ -32,10 +32,6 @@ def archive(spark, *pages):
     return input_frame(spark, RATING_PAGES, pages)
 
 
-def files_in(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
-
-
 def test_newest_usable_capture_counts(spark):
     pages = archive(
         spark,
@@ -216,3 +212,20 @@ def test_stopped_import_resumes_without_rewriting_finished_seasons(spark, small_
     everything = files_in(out)
     resumable_import(spark, small_archive, str(out), last_season=2005)
     assert files_in(out) == everything
+
+
+def test_a_failure_while_parsing_costs_only_its_season(spark, small_archive, tmp_path, monkeypatch):
+    parse = page_records.page_texts
+
+    def import_failing_on(condition: str):
+        def guarded(html, selectors):
+            refusal = F.when(F.expr(condition), F.raise_error("not to be parsed"))
+            return parse(refusal.otherwise(html), selectors)
+
+        monkeypatch.setattr(page_records, "page_texts", guarded)
+        return resumable_import(spark, small_archive, str(tmp_path / "out"), last_season=2005)
+
+    with pytest.raises(Exception, match="not to be parsed"):
+        import_failing_on("season = 2005")
+    resumed = import_failing_on("season < 2005")
+    assert_rows(resumed, "season run_no", [(2003, 1), (2004, 1), (2004, 1), (2005, 2)])

@@ -1,6 +1,7 @@
 """The general operators against brute force, and their plans when one key is hot."""
 
 import random
+import string
 from functools import cache
 
 import pytest
@@ -10,7 +11,9 @@ from seedline.operators.graph import connected_components, follow_chains
 from seedline.operators.joins import attach_sides, lookup, tiled_join
 from seedline.operators.keyed import latest, upsert
 from seedline.operators.ranking import numbered, values_at
-from seedline.operators.similarity import similar_pairs
+from seedline.operators.similarity import pairs_to_compare, similar_pairs
+from seedline.plans.brackets import advancement_probabilities
+from seedline.plans.features import pair_features
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -81,6 +84,22 @@ def test_tiled_join_gives_every_pair_once(spark):
     assert rows_of(tiled, "a", "b") == rows_of(left.join(right, "key"), "a", "b")
 
 
+@pytest.mark.parametrize("sizes", [(600, 5), (5, 600)])
+def test_a_key_that_is_heavy_on_either_side_spans_all_tasks(spark, sizes):
+    left, right = (
+        spark.range(size, numPartitions=1).selectExpr(f"id AS {name}", "id div 1000 AS key")
+        for name, size in zip("ab", sizes)
+    )
+    pairs = tiled_join(left, right, ["key"], rows_per_tile=10)
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 3000 and len(shares) == 4 and max(shares) < 1500
+
+
+def test_shared_steps_shuffle_and_scan_no_more_than_they_must(spark, data_dir, as_if_large):
+    assert final_plan(pair_features(spark, data_dir)).count("- Exchange") <= 6
+    assert final_plan(advancement_probabilities(spark, data_dir)).count("parquet [slot_id") == 1
+
+
 def test_upsert_replaces_with_nulls_and_keeps_other_columns(spark):
     target = frame(spark, "key bigint, value string, note string", [(1, "a", "x"), (2, "b", "y")])
     updates = frame(spark, "key bigint, value string", [(2, None), (3, "c")])
@@ -167,7 +186,7 @@ def edit_distance(a: str, b: str) -> int:
     return min(substitute, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
-@pytest.mark.parametrize("max_distance, max_block_size", [(1, 1000), (3, 1000), (3, 2)])
+@pytest.mark.parametrize("max_distance, max_block_size", [(1, 1000), (3, 1000), (3, 2), (1, 1)])
 def test_no_similar_pair_is_missed(spark, max_distance, max_block_size):
     chance = random.Random(max_distance)
 
@@ -192,3 +211,14 @@ def test_no_similar_pair_is_missed(spark, max_distance, max_block_size):
     )
     expected = [(*pair, edits) for pair, edits in distances.items() if edits <= max_distance]
     assert_rows(pairs.distinct(), "name candidate distance", expected)
+
+
+@pytest.mark.parametrize("pattern, count", [("University of {}", 20_000), ("x" * 90 + "{}" + "y" * 90, 3000)])
+def test_long_names_with_much_in_common_need_few_comparisons(spark, pattern, count):
+    chance = random.Random(0)
+    texts = [pattern.format("".join(chance.choices(string.ascii_lowercase, k=22))) for _ in range(count)]
+    names = frame(spark, "name string", [(f"{text[1:20]}?{text[21:]}!",) for text in texts])
+    pairs = pairs_to_compare(names, frame(spark, "candidate string", zip(texts)), [], 3)
+    is_near = F.levenshtein("name_text", "candidate_text", 3) >= 0
+    n_compared, n_found = pairs.agg(F.count("*"), F.count_distinct(F.when(is_near, F.col("name")))).first()
+    assert n_found == count and n_compared < 20 * count
