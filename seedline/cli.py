@@ -22,7 +22,7 @@ _REQUIRED = {"data_dir", "target_season"}
 
 
 def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of a session and a folder of tables, by default in ``seedline.plans``."""
+    """The public functions of a session and a folder, by default those in ``seedline.plans``."""
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     modules = modules or tuple(import_module(module.name) for module in found)
     return {

@@ -39,7 +39,7 @@ def computed_once(value: Column) -> Column:
 
 
 def is_among(expression: str, values: Collection[int | str]) -> Column:
-    """Whether a SQL expression is one of some numbers or plain labels, of which there may be many."""
+    """Whether a SQL expression is one of any number of whole numbers or plain labels."""
     listed = ", ".join(map(repr, sorted(values)))
     return F.expr(f"({expression}) IN ({listed})") if values else F.lit(False)
 

@@ -41,9 +41,9 @@ def unmatched_games(training_games: DataFrame) -> DataFrame:
 
 
 def unmatched_names(unmatched: DataFrame) -> DataFrame:
-    """Per league, season and source, the names that it lacks in unmatched games, with their count."""
+    """Per league, season and source, each name that it lacks and the games that use it."""
     misses = (
-        F.struct(F.lit(source).alias("source"), F.when(F.isnull(prefix + source), F.col(role)).alias("name"))
+        F.expr(f"struct('{source}' AS source, IF({prefix}{source} IS NULL, {role}, NULL) AS name)")
         for source in SOURCES
         for role, prefix in ROLE_PREFIXES.items()
     )

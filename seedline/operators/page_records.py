@@ -142,7 +142,8 @@ def rating_rows(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFra
 
 def printed_names(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
     """Each record's ``page_name`` as the source prints it, beside the ``name`` that it maps to."""
-    names = page_records(pages).selectExpr("league_id", "season", "source", "team", "team AS page_name")
+    records = page_records(pages)
+    names = records.selectExpr("league_id", "season", "source", "team", "team AS page_name")
     return canonicalize(names, dictionary, source).withColumnRenamed("team", "name")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, POWER, TEAM_KEY
+from seedline.domain import EFFICIENCY, POWER, SOURCES, TEAM_KEY
 from seedline.functions.arrays import is_among
 from seedline.functions.numbers import all_known, finite, parse_as, pearson
 from seedline.functions.text import without_parentheses
@@ -46,10 +46,10 @@ def profiles_of_sides(
     Only those games' seasons and leagues are read, and only their teams' rows are aggregated.
     """
     teams = save_step(games_per_team(games).select(*TEAM_KEY).dropna())
-    seasons, buckets = teams.selectExpr("collect_set(season)", f"collect_set({LEAGUE_BUCKET})").first()
-    nearby = is_among("season", seasons) & is_among(LEAGUE_BUCKET, buckets)
-    stored = (stored_efficiency, stored_power)
-    return stored_profiles(*(rows.where(nearby).join(teams, list(TEAM_KEY), "semi") for rows in stored))
+    places = teams.selectExpr("collect_set(season)", f"collect_set({LEAGUE_BUCKET})").first()
+    nearby = is_among("season", places[0]) & is_among(LEAGUE_BUCKET, places[1])
+    stored = (rows.where(nearby) for rows in (stored_efficiency, stored_power))
+    return stored_profiles(*(rows.join(teams, list(TEAM_KEY), "semi") for rows in stored))
 
 
 def imported_profiles(efficiency: DataFrame, power: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> Dat
     age = F.struct(*recency) if len(recency) > 1 else F.col(recency[0])
     efficiency, power = (
         rows.select(*TEAM_KEY, *PROFILE_VALUES[source], age.alias(source))
-        for source, rows in ((EFFICIENCY, efficiency), (POWER, power.withColumnsRenamed(POWER_RECORD)))
+        for source, rows in zip(SOURCES, (efficiency, power.withColumnsRenamed(POWER_RECORD)))
     )
     # With an aggregate for each value, Spark reads and shuffles only those that a job uses.
     return without_infinities(

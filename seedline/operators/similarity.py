@@ -68,7 +68,8 @@ def pairs_to_compare(
 
 def _folded(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
     text = F.lower(F.trim(name))
-    return rows.select(*scope, name).withColumns({f"{name}_text": text, "rest": text, "block": F.lit(0)})
+    start = {f"{name}_text": text, "rest": text, "block": F.lit(0)}
+    return rows.select(*scope, name).withColumns(start)
 
 
 def _in_blocks(
@@ -79,18 +80,23 @@ def _in_blocks(
     segment_no, length = F.col("segment_no"), F.length("rest") - F.col("growth")
     start, end = (F.col("borders")[n] + F.col("shift") for n in (segment_no, segment_no + 1))
     block = F.xxhash64("block", length, segment_no, F.substring("rest", start + 1, end - start))
+    rest = F.concat(F.left("rest", start), F.substr("rest", end + 1))
     return (
         rows.select("*", F.inline(literal_rows(placements, declared)))
         .withColumn("borders", borders)
         .where((length >= 0) & (length == F.element_at("borders", -1)))
         .where((start >= 0) & (end <= F.length("rest")))
-        .withColumns({"block": block, "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1))})
+        .withColumns({"block": block, "rest": rest})
         .drop("borders", *declared)
     )
 
 
 def _cuts(
-    names: DataFrame, candidates: DataFrame, key: Sequence[str], n_segments: int, max_block_size: int
+    names: DataFrame,
+    candidates: DataFrame,
+    key: Sequence[str],
+    n_segments: int,
+    max_block_size: int,
 ) -> DataFrame | None:
     """The ``borders`` at which to cut the rests of each crowded block, or None if there is none.
 

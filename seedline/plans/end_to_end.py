@@ -183,10 +183,11 @@ def custom_forecast(
     is picked, so a winner's confidence can be below a half.
     """
     data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    due = data.brackets_of(target_season).validated_brackets
     (models, n_examples), fields = together(
         spark,
         partial(fit_on_all, data.examples(target_season)),
-        partial(steps.checked_brackets, warehouse, data.brackets_of(target_season).validated_brackets),
+        partial(steps.checked_brackets, warehouse, due),
     )
     warehouse.save("coefficients", coefficients(spark, models, features).drop("model_name"))
     picks = steps.forecast(fields, models, win_threshold).select(

@@ -84,7 +84,9 @@ def power_ratings_upsert(
     rows = steps.checked_ratings(warehouse, data, POWER, seasons_through(last_season))
     newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
     updates = newest.select(*TEAM_KEY, *POWER_VALUES)
-    power = steps.merge(warehouse, CURRENT_POWER, TEAM_KEY, data.stored_power, newest_loads, updates)
+    power = steps.merge(
+        warehouse, CURRENT_POWER, TEAM_KEY, data.stored_power, newest_loads, updates
+    )
     return power.selectExpr(
         *TEAM_KEY,
         *"rating wins losses predictor predictor_rank".split(),

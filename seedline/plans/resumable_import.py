@@ -107,6 +107,7 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
 
 def _by_season(data: LeagueData, seasons: list[int]) -> DataFrame:
     """The current captures, set out so that one season can be read without scanning the archive."""
-    current, folder = current_captures(data.rating_pages, SOURCES, seasons), new_run_folder(data.spark)
+    current = current_captures(data.rating_pages, SOURCES, seasons)
+    folder = new_run_folder(data.spark)
     current.write.partitionBy("season", "source").parquet(folder)
     return data.spark.read.schema(current.schema).parquet(folder)

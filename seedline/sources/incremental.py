@@ -25,7 +25,8 @@ class InputRecord:
         self._warehouse, self._now = warehouse, save_step(sums.dropna())
         self._table = Table.like(f"inputs_taken/{name}", sums)
         both = self._now.union(warehouse.read_or_empty(self._table))
-        self.changed = distinct_values(both.groupBy(*sums.columns).count().where("count = 1"), "part")
+        unpaired = both.groupBy(*sums.columns).count().where("count = 1")
+        self.changed = distinct_values(unpaired, "part")
 
     def commit(self, pending: Collection = ()) -> None:
         """Note that the inputs have been taken in, except for the pending parts."""

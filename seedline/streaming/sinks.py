@@ -77,8 +77,8 @@ class Excerpt:
         A batch that runs again appends only what it had not yet, and gets the same rows back.
         """
         table, warehouse = self.journal.table, self.warehouse
-        cluttered = {f for f in self._folders if warehouse.n_small_files(table, f) > MAX_SMALL_FILES}
-        if cluttered:
+        n_files = {folder: warehouse.n_small_files(table, folder) for folder in self._folders}
+        if cluttered := {folder for folder, count in n_files.items() if count > MAX_SMALL_FILES}:
             warehouse.rewrite(table, cluttered, warehouse.read_folders(table, cluttered))
         unseen = rows.join(self.read(), list(self.journal.key), "anti")
         warehouse.append(table, unseen.withColumn("batch_no", F.lit(batch_no)))

@@ -97,7 +97,11 @@ def test_newer_loads_reach_the_power_table_and_old_outcomes_do_not(run):
     assert_rows(
         run(ratings.power_ratings_upsert, stored_power=stored),
         "team predictor previous_predictor outcome",
-        [("Alder", 92.25, 92.25, "kept"), ("Birch", 75.0, 75.0, "kept"), ("Cedar", 60.0, 60.0, "kept")],
+        [
+            ("Alder", 92.25, 92.25, "kept"),
+            ("Birch", 75.0, 75.0, "kept"),
+            ("Cedar", 60.0, 60.0, "kept"),
+        ],
     )
 
 

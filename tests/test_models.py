@@ -183,7 +183,8 @@ def test_a_run_without_examples_leaves_the_saved_model(spark, data_dir, tmp_path
 
 def test_forecasts_follow_their_feature_list_and_threshold(spark, data_dir, games, tmp_path):
     picks = end_to_end.configured_forecast(spark, data_dir, str(tmp_path)).toPandas()
-    sides = LeagueData(spark, data_dir).rated_sides.toPandas().groupby(["bracket_id", "team"]).first()
+    sides = LeagueData(spark, data_dir).rated_sides.toPandas()
+    sides = sides.groupby(["bracket_id", "team"]).first()
     for setting, (names, threshold) in end_to_end.SETTINGS.items():
         names, own = list(names), picks[picks.setting == setting]
         examples = games[(games.season < 2018) & games.label.isin([0, 1])].dropna(subset=names)

@@ -213,12 +213,15 @@ def test_no_similar_pair_is_missed(spark, max_distance, max_block_size):
     assert_rows(pairs.distinct(), "name candidate distance", expected)
 
 
-@pytest.mark.parametrize("pattern, count", [("University of {}", 20_000), ("x" * 90 + "{}" + "y" * 90, 3000)])
+@pytest.mark.parametrize(
+    "pattern, count", [("University of {}", 20_000), ("x" * 90 + "{}" + "y" * 90, 3000)]
+)
 def test_long_names_with_much_in_common_need_few_comparisons(spark, pattern, count):
     chance = random.Random(0)
-    texts = [pattern.format("".join(chance.choices(string.ascii_lowercase, k=22))) for _ in range(count)]
+    letters = ("".join(chance.choices(string.ascii_lowercase, k=22)) for _ in range(count))
+    texts = list(map(pattern.format, letters))
     names = frame(spark, "name string", [(f"{text[1:20]}?{text[21:]}!",) for text in texts])
     pairs = pairs_to_compare(names, frame(spark, "candidate string", zip(texts)), [], 3)
-    is_near = F.levenshtein("name_text", "candidate_text", 3) >= 0
-    n_compared, n_found = pairs.agg(F.count("*"), F.count_distinct(F.when(is_near, F.col("name")))).first()
+    near = F.when(F.levenshtein("name_text", "candidate_text", 3) >= 0, F.col("name"))
+    n_compared, n_found = pairs.agg(F.count("*"), F.count_distinct(near)).first()
     assert n_found == count and n_compared < 20 * count

@@ -73,7 +73,8 @@ def test_late_games_are_merged_into_the_table_of_an_earlier_run(spark, tmp_path)
     correction = upload("games", GAME_HEADER + "B,A,2010-03-20,2010,0,,1,3,4")
     addition = upload("games", GAME_HEADER + "E,F,2011-03-20,2011,1,5,6,7,8")
     first = write_inputs(tmp_path / "first", game_sides=reported, csv_uploads=[correction])
-    second = write_inputs(tmp_path / "next", game_sides=reported, csv_uploads=[correction, addition])
+    both = [correction, addition]
+    second = write_inputs(tmp_path / "second", game_sides=reported, csv_uploads=both)
 
     jobs.late_games_merge(spark, first, str(tmp_path / "out"))
     assert_rows(

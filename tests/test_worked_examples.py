@@ -6,7 +6,17 @@ from datetime import date, timedelta
 import pytest
 
 from seedline.domain import EFFICIENCY_FEATURES, FEATURES, RATING_FEATURES, ROUND_NAMES
-from seedline.plans import brackets, end_to_end, features, games, names, pages, ratings, scores, streams
+from seedline.plans import (
+    brackets,
+    end_to_end,
+    features,
+    games,
+    names,
+    pages,
+    ratings,
+    scores,
+    streams,
+)
 from tests.building import (
     NOON,
     efficiency_page,
@@ -344,8 +354,8 @@ def test_a_high_threshold_can_pick_the_less_likely_side(spark, league):
 def test_page_types_and_revisions(spark, tmp_path):
     old = efficiency_page(efficiency_row(1, "A"), efficiency_row(2, "B"), efficiency_row(3, "C"))
     new = [efficiency_row(1, "A"), efficiency_row(2, "C", margin="N/A"), efficiency_row(3, "D")]
-    captures = [old, efficiency_page(*new, fetched_at=LATER), efficiency_page(new[0], division_no=2)]
-    inputs = write_inputs(tmp_path, rating_pages=captures)
+    current = [efficiency_page(*new, fetched_at=LATER), efficiency_page(new[0], division_no=2)]
+    inputs = write_inputs(tmp_path, rating_pages=[old, *current])
     assert_rows(
         pages.page_revision_diff(spark, inputs),
         "name old_page_id new_page_id outcome old_rank new_rank old_adj_em new_adj_em",
@@ -373,7 +383,7 @@ def test_uploaded_name_maps_fix_and_break_names(spark, tmp_path):
         tmp_path / "in",
         rating_pages=[
             efficiency_page(*(efficiency_row(*team) for team in printed)),
-            power_page(2010, *power_team(2010, "A"), *power_team(2010, "B"), *power_team(2010, "C")),
+            power_page(2010, *(chunk for name in "ABC" for chunk in power_team(2010, name))),
         ],
         csv_uploads=[
             {"kind": "efficiency_names", "content": "Alias,Canonical\nA St.,A\nA State,A\nB,Bee"}
