@@ -12,7 +12,6 @@ of any size: the scans see it only as a bitmap, and the join is Spark's.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -120,8 +119,8 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             words = split_words(chunk["text"], AT_PUNCTUATION)
-            hashes = words.hashes()
-            runs = [shingles(hashes[a:b], overlap.shingle_words) for a, b in pairwise(words.offsets)]
+            items = np.split(words.hashes(), words.offsets[1:-1])
+            runs = [shingles(hashes, overlap.shingle_words) for hashes in items]
             spelled = pa.ListArray.from_arrays(words.offsets, words.distinct.take(words.codes))
             yield pa.record_batch(
                 {"item_id": chunk["item_id"], "words": spelled, "shingles": list_array(runs)}
@@ -171,7 +170,7 @@ def _prefixes(
         .groupBy("shingle")
         .agg(F.sum("n").alias("frequency"))
     )
-    rarest_first = Window.partitionBy("words").orderBy(F.zeroifnull("frequency"), "shingle", "offset")
+    rarest_first = Window.partitionBy("words").orderBy(F.zeroifnull("frequency"), "offset")
     return (
         lookup(members, frequencies, ["shingle"])
         .withColumn("rank", F.row_number().over(rarest_first))

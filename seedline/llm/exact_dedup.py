@@ -62,13 +62,10 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
 
 
 def _with_digests(docs: DataFrame, row: Column, prefix_chars: int) -> DataFrame:
-    """``row`` beside its content's ``digest``, which is null if the content is known to be unique."""
+    """``row`` beside its content's ``digest``, which is null if that is known to be unique."""
+    precedence = F.struct((-F.length(whole_text())).alias("shortness"), id_order(doc_id()))
     sketched = docs.select(
-        row.alias("row"),
-        F.struct((-F.length(whole_text())).alias("shortness"), id_order(doc_id()).alias("id")).alias(
-            "precedence"
-        ),
-        content().alias("content"),
+        row.alias("row"), precedence.alias("precedence"), content().alias("content")
     ).withColumns(
         {
             "length": F.octet_length("content"),

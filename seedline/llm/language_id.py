@@ -143,7 +143,7 @@ def _sample_passages(labelled: DataFrame, training: Training) -> pa.Table:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     quota = training.max_passages / _PASSAGES_PER_DOCUMENT / max(len(counts), 1)
     shares = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, quota / count)))
-    seed = training.seed
+    share, seed = shares.cast("map<string, double>")[F.col("lang")], training.seed
     choice = (uniform("length", seed, "text_hash", "draw") * len(_PASSAGE_CHARS)).cast("int")
     length = F.array(*map(F.lit, _PASSAGE_CHARS))[choice]
     room = F.greatest(F.length("text") - length + 1, F.lit(1))
@@ -153,7 +153,7 @@ def _sample_passages(labelled: DataFrame, training: Training) -> pa.Table:
     whole_words = F.nullif(F.regexp_extract(cut, r"(?s)\s(.*)\s", 1), F.lit(""))
     return (
         rows.withColumn("text_hash", F.xxhash64("text"))
-        .where(uniform("language", seed, "text_hash") < shares.cast("map<string,double>")[rows.lang])
+        .where(uniform("language", seed, "text_hash") < share)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_PASSAGES_PER_DOCUMENT))))
         .select(
             uniform("order", seed, "text_hash", "draw").alias("order"),

@@ -52,7 +52,8 @@ def train_block_labeller(pages: DataFrame, training: Training = Training()) -> B
             for page in (*found, *labels):
                 del page[training.end_blocks : -training.end_blocks]
             vectors = pa.array([page.tobytes() for page in _vectors(found)], pa.binary())
-            yield pa.record_batch({"vectors": vectors, "labels": pa.array(map(bytes, labels), pa.binary())})
+            verdicts = pa.array(map(bytes, labels), pa.binary())
+            yield pa.record_batch({"vectors": vectors, "labels": verdicts})
 
     filled = pages.where("html IS NOT NULL").select("page_id", "html")
     sample = (
@@ -89,8 +90,9 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
             ]
             yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    named = pages.select(pages["page_id"].cast("long"), pages["url"].cast("string"), whole_text("html"))
-    return named.mapInArrow(extract, "page_id long, url string, text string")
+    return pages.select(
+        pages["page_id"].cast("long"), pages["url"].cast("string"), whole_text("html")
+    ).mapInArrow(extract, "page_id long, url string, text string")
 
 
 def _vectors(pages: list[list[Block]]) -> list[np.ndarray]:

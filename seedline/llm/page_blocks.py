@@ -14,7 +14,9 @@ _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 _CLOSED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},

@@ -21,7 +21,8 @@ CHAT_MESSAGES = 200
 _OUTSIDE_CODE = r"(?md)(^```(?s:.*?)^```)|"
 _QUOTED_LINE = _OUTSIDE_CODE + r"^([ \t]*>.*)\n?"
 # The line before a quote that names its author, as mail programs word it in four languages.
-_ATTRIBUTION = _OUTSIDE_CODE + r"^.{0,200}(?:wrote|writes|schrieb.{0,80}|a écrit|escribió) ?:\s*\n(?=[ \t]*>)"
+_WROTE = "wrote|writes|schrieb.{0,80}|a écrit|escribió"
+_ATTRIBUTION = _OUTSIDE_CODE + rf"^.{{0,200}}(?:{_WROTE}) ?:\s*\n(?=[ \t]*>)"
 _SENTENCE_ENDS = ".!?。！？"
 
 
@@ -85,6 +86,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.xxhash64("role", "text").alias("content"),
         F.monotonically_increasing_id().alias("row_no"),
     )
+    quoted = F.array_remove(F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 2), "")
     unquoted = F.btrim(F.regexp_replace("text", _QUOTED_LINE, "$1"), F.lit("\r\n"))
     return (
         messages.select(
@@ -93,7 +95,7 @@ def _parse(messages: DataFrame) -> DataFrame:
             "role",
             F.regexp_replace(whole_text(), _ATTRIBUTION, "$1").alias("text"),
         )
-        .withColumn("lines", F.array_remove(F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 2), ""))
+        .withColumn("lines", quoted)
         .withColumn("levels", F.array_distinct(F.transform("lines", level)))
         .withColumn("text", F.when(F.size("lines") > 0, unquoted).otherwise(F.col("text")))
         .withColumns(

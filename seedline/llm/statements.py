@@ -1,5 +1,7 @@
 """What three of the jobs return, stated once more in DuckDB's SQL for the tests to compare with."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 EXACT_COPIES = r"""
 WITH contents AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -14,7 +16,7 @@ SELECT doc_id,
 FROM contents
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE split AS (

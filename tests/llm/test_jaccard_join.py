@@ -28,7 +28,7 @@ def all_links(rows: list[tuple], similarity: Similarity) -> list[tuple[int, int]
     return [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if (shared := len(a & b)) and 100 * shared >= similarity.percent * (len(a) + len(b) - shared)
+        if a & b and 100 * len(a & b) >= similarity.percent * len(a | b)
     ]
 
 
@@ -67,9 +67,10 @@ def test_components_and_odd_rows_match_brute_force(spark, similarity):
     for i, j in all_links(rows, similarity):
         for member in (merged := groups[i] | groups[j]):
             groups[member] = merged
+    sizes = [len(shingle_set(text, similarity.shingle_words)) for _, text in rows]
     expected = [
-        (n, len(shingle_set(text, similarity.shingle_words)), least(rows[i][0] for i in group), len(group))
-        for (n, text), group in zip(rows, groups)
+        (doc_id, size, least(rows[i][0] for i in group), len(group))
+        for (doc_id, _), size, group in zip(rows, sizes, groups)
     ]
     found = near_duplicate_classes(documents(spark, rows), similarity)
     assert_rows(found, "doc_id n_shingles component_id component_size", expected)

@@ -19,7 +19,8 @@ def model(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def held_out(spark, data_dir):
-    return {row.doc_id: row for row in jobs.document_languages(spark, data_dir).where("held_out").collect()}
+    rows = jobs.document_languages(spark, data_dir).where("held_out").collect()
+    return {row.doc_id: row for row in rows}
 
 
 def test_held_out_documents_are_named_and_kept(data_dir, held_out):

@@ -85,14 +85,16 @@ def test_other_layouts_and_odd_rows(spark, labeller):
     lines = [prose(seed, 5 + seed % 40) for seed in range(3000)]
     body = "".join(f"<p>{line}" for line in lines[:4])
     busy = (
-        f"<body class=has-sidebar><header>{lines[10]}</header><div id=cookie-notice>{lines[11]}</div>"
+        f"<body class=has-sidebar><header>{lines[10]}</header>"
+        f"<div id=cookie-notice>{lines[11]}</div>"
         f"<main>{body}<div class=advert>{lines[12]}</div><ul><li>{lines[4]}</ul>"
         f"<form>{lines[13]}</form><section class=comments><p>{lines[34]}<p>{lines[35]}</section>"
         f"</main><aside><p>{lines[36]}</aside>"
     )
     long = f"<nav><a>x</a></nav><article><p>{'<p>'.join(lines)}</article><footer>y</footer>"
     cases = [(1, busy, lines[:5]), (1, busy, lines[:5]), (2, body, lines[:4]), (3, long, lines)]
-    cases += [(4, None, []), (None, "", []), (5, "<nav><a>x</a></nav>", []), (6, lines[9], lines[9:10])]
+    cases += [(4, None, []), (None, "", []), (5, "<nav><a>x</a></nav>", [])]
+    cases.append((6, lines[9], lines[9:10]))
     pages = frame(spark, PAGES, [(n, None, page) for n, page, _ in cases])
     found = extract_main_text(pages.withColumn("text", F.lit("clash")), labeller)
     assert_rows(found, "page_id url text", [(n, None, "\n".join(text)) for n, _, text in cases])

@@ -60,7 +60,8 @@ def test_lanes_hand_on_their_deficits(queues):
 
 
 def test_job_places_every_id_once_and_mixes_every_window(spark, data_dir, ids_of):
-    docs = {n: (ids_of(t), s) for n, t, s in stored(data_dir, "documents", "doc_id", "text", "source")}
+    rows = stored(data_dir, "documents", "doc_id", "text", "source")
+    docs = {doc_id: (ids_of(text), source) for doc_id, text, source in rows}
     pieces = jobs.mixture_packing(spark, data_dir).orderBy("sequence_id", "offset").collect()
     placed, windows, totals = Counter(), defaultdict(Counter), Counter()
     for piece in pieces:
@@ -85,8 +86,9 @@ def test_chosen_proportions_hold_until_a_source_runs_dry(spark, ids_of):
     rebuilt, served = defaultdict(list), Counter()
     code_tokens = sum(len(ids_of(text)) for _, text, source in rows if source == "code")
     for _, ids, pieces in packed.collect():
+        window = np.frombuffer(ids, "<u4").tolist()
         for piece in pieces:
-            rebuilt[piece.doc_id] += np.frombuffer(ids, "<u4")[piece.offset :][: piece.length].tolist()
+            rebuilt[piece.doc_id] += window[piece.offset : piece.offset + piece.length]
             served[piece.queue] += piece.length
         if served["code"] < code_tokens:
             for queue, share in {"code": 0.6, "web": 0.3, None: 0.1}.items():

@@ -36,7 +36,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == left
 
 
-@pytest.mark.parametrize("rows, packed", [([], []), (ODD_ROWS[:6] + ODD_ROWS[7:11], [None, 904, 906, 907, 907])])
+@pytest.mark.parametrize(
+    "rows, packed", [([], []), (ODD_ROWS[:6] + ODD_ROWS[7:11], [None, 904, 906, 907, 907])]
+)
 def test_odd_and_empty_tables(spark, tmp_path, rows, packed):
     folder = write_tables(spark, tmp_path, [(*row, "xx", None) for row in rows])
     starts = corpus_pipeline.run(spark, folder).where("start = 0").orderBy("doc_id")

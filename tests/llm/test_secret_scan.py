@@ -11,8 +11,9 @@ from tests.llm.corpora import ODD_ROWS, documents, stored
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 RANDOM_KEY = "MadeUp0/" * 5
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGN, 6),
     "access": ("AKIA[A-Z0-9]+", 20),
     "hex": ("[0-9a-f]+", 24),
 }

@@ -43,9 +43,10 @@ def test_suffixes_are_sorted(text):
 
 
 def test_job_matches_brute_force(spark, data_dir):
+    rows = stored(data_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(stored(data_dir, "documents", "doc_id", "text"), 200)
+        for doc_id, size, spans, kept in brute_force(rows, 200)
     ]
     columns = "doc_id n_bytes n_removed n_spans kept_sha256"
     assert_rows(jobs.repeated_substrings(spark, data_dir), columns, expected)
@@ -54,8 +55,8 @@ def test_job_matches_brute_force(spark, data_dir):
 def test_edges_and_odd_rows(spark):
     just, short = ("".join(random.Random(n).choices("abcdefgh", k=n)) for n in (200, 199))
     rows = [(1, f"<{just}>"), (2, just), (3, f"<{short}>"), (4, f"({short})"), (5, "q" * 200)]
-    rows += [(6, "r" * 201), (7, "st" * 101), (8, just[:100]), (9, just[100:]), (10, prose(3, 40) * 2)]
-    rows.append((11, prose(904, 40_000)[60_000:65_000]))
+    rows += [(6, "r" * 201), (7, "st" * 101), (8, just[:100]), (9, just[100:])]
+    rows += [(10, prose(3, 40) * 2), (11, prose(904, 40_000)[60_000:65_000])]
     assert_matches_brute_force(spark, rows + ODD_ROWS, Repeats())
 
 

@@ -20,7 +20,8 @@ def by_definition(scores: list[int], start: int, end: int) -> list[tuple]:
     a, b = max(spans, key=lambda s: (sum(scores[slice(*s)]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*by_definition(scores, start, a), (a, b, sum(scores[a:b])), *by_definition(scores, b, end)]
+    before, after = by_definition(scores, start, a), by_definition(scores, b, end)
+    return [*before, (a, b, sum(scores[a:b])), *after]
 
 
 @settings(deadline=None, max_examples=400)
