@@ -29,8 +29,10 @@ Segment = tuple[int, int, float]
 _STEM_CHARS = 5
 _STEM_MARK = "-"
 _FAMILY_SHINGLE_WORDS = 4
+# Words come in bursts, so further uses in one text are no further evidence.
+_USES_PER_TEXT = 5
 _CALIBRATION_SHARE = 0.25
-# Documents are counted in four classes, numbered 2 * set aside + toxic.
+# Uses are counted in four classes, numbered 2 * set aside + toxic.
 _COUNTS = ("clean", "toxic", "clean_aside", "toxic_aside")
 _PASSAGE_TYPE = "struct<start: bigint, end: bigint, log_odds: double, chance: double>"
 
@@ -41,12 +43,12 @@ class Training:
 
     The Dirichlet prior adds ``prior`` clean occurrences to every term, and toxic ones in
     proportion. A term is toxic if its log-odds, less two standard errors, reaches
-    ``least_log_odds``. The model holds the ``max_terms`` surest of them.
+    ``least_log_odds`` on the evidence of several texts. The model holds the ``max_terms`` surest.
     """
 
     max_labels: int = 100_000
     prior: float = 1.0
-    least_log_odds: float = 1.0
+    least_log_odds: float = 1.5
     max_terms: int = 100_000
 
 
@@ -201,7 +203,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """For each word and stem, how many texts of each class hold it."""
+    """For each word and stem, how often the texts of each class use it."""
     for chunk in chunks(batches):
         words = _words(chunk["text"])
         toxic, aside = (chunk[name].to_numpy(zero_copy_only=False) for name in ("toxic", "aside"))
@@ -209,9 +211,9 @@ def _count_terms(batches: Batches) -> Batches:
         stems = _stems(words).dictionary_encode()
         stem_codes = stems.indices.to_numpy()[words.codes]
         for terms, codes in ((words.distinct, words.codes), (stems.dictionary, stem_codes)):
-            pairs = np.sort(text_numbers << 32 | codes)
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            pairs, uses = np.unique(text_numbers << 32 | codes, return_counts=True)
             cells = classes[pairs >> 32] * len(terms) + (pairs & 0xFFFFFFFF)
+            cells = np.repeat(cells, np.minimum(uses, _USES_PER_TEXT))
             counts = np.bincount(cells, minlength=len(_COUNTS) * len(terms))
             yield pa.record_batch([terms, *np.split(counts, len(_COUNTS))], ["term", *_COUNTS])
 
@@ -228,7 +230,7 @@ def _lexicon(counts: DataFrame, toxic: Column, clean: Column, training: Training
     log_odds = F.log(toxic / clean / ratio)
     assured = log_odds - 2 * F.sqrt(1 / toxic + 1 / clean)
     found = (
-        counts.where(assured >= training.least_log_odds)
+        counts.where((assured >= training.least_log_odds) & (F.col("toxic") > _USES_PER_TEXT))
         .orderBy(assured.desc(), "term")
         .limit(training.max_terms)
         .select("*", log_odds.alias("log_odds"), is_word.alias("is_word"))
