@@ -24,7 +24,8 @@ def mixture_packing(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Pack all documents into windows of 4,096 tokens, and list the pieces of every window."""
-    return packed_pieces(spread(read_table(spark, data_dir, "documents")), tokenizer_file)
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return packed_pieces(docs, tokenizer_file).drop("ids")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,21 +126,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """One row per piece of the packed windows, with a checksum of the ids that it holds there."""
+    """One row per piece of the packed windows, with the ``ids`` that it has there and their CRC."""
     if tokenizer_file is None:
         if TOKENIZER_FOLDER_VARIABLE not in os.environ:
             raise ValueError(f"name a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE}")
         tokenizer_file = os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER)
 
-    def with_checksum(piece: Column) -> Column:
+    def with_ids(piece: Column) -> Column:
         start, length = (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int")
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start, length)))
+        return piece.withField("ids", F.substring("ids", start, length))
 
     pieces = pack(docs, tokenizer_file).select(
-        "sequence_id", F.inline(F.transform("pieces", with_checksum))
+        "sequence_id", F.inline(F.transform("pieces", with_ids))
     )
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "queue"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        *"doc_id start length ids_crc32 doc_tokens sequence_id offset queue ids".split()
     )
 
 
