@@ -17,7 +17,7 @@ from seedline.llm.jobs import corpus_language_model, packed_pieces, read_table
 from seedline.llm.language_id import drop_rejected
 from seedline.session import build_session
 from seedline.sources.inputs import spread
-from seedline.sources.scratch import save_step
+from seedline.sources.scratch import save_large_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the pieces of every window."""
+    """Apply all stages to the table ``documents``, and return every window's pieces and ids."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
+        docs = save_large_step(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
