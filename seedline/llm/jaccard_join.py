@@ -30,7 +30,7 @@ from seedline.llm.words import AT_WHITE_SPACE, chunks, list_array, shingles, spl
 from seedline.operators.graph import connected_components
 from seedline.operators.joins import lookup
 from seedline.operators.keyed import earliest
-from seedline.sources.scratch import save_step
+from seedline.sources.scratch import save_large_step, save_step
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -139,7 +139,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, .
     digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
     members = save_step(keyed.select("doc", digest))
     texts = members.groupBy("digest", "doc.text_hash").agg(_first("doc"), F.count("*").alias("copies"))
-    texts = save_step(texts.join(_isolated(keyed, similarity), "text_hash", "left"))
+    texts = save_large_step(texts.join(_isolated(keyed, similarity), "text_hash", "left"))
     wanted = KeyFilter(texts.where("n_shingles IS NULL"), F.xxhash64("first"))
     # A row that passes the filter by chance is just one more set.
     suspects = wanted.flag(keyed, F.xxhash64("doc"), "wanted").where("wanted")
@@ -197,16 +197,25 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     only its counts of each such class to know which blocks its rarest shingles name.
     """
     tokens = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = (
+    shared = save_large_step(
         tokens.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.min("node").alias("block"))
+        .agg(
+            F.count("*").alias("frequency"),
+            F.min("node").alias("block"),
+            F.max("node").alias("last"),
+        )
         .where("frequency > 1")
     )
-    classes = lookup(tokens, shared, ["shingle"], "inner").groupBy("node", "frequency", "block")
+    # Most shared shingles are in two sets, which the count has named. Only the others are joined.
+    twins = shared.where("frequency = 2").withColumn("node", F.explode(F.array("block", "last")))
+    common, shingle = shared.where("frequency > 2"), F.col("shingle")
+    passed = KeyFilter(common, shingle).flag(tokens, shingle, "passes").where("passes")
+    holders = passed.drop("passes").join(common, "shingle").unionByName(twins)
+    classes = holders.groupBy("node", "frequency", "block")
     whole_set = Window.partitionBy("node")
     commonest_first = whole_set.orderBy(F.desc("frequency"), F.desc("block"))
     size = F.col("n_shingles")
-    members = save_step(
+    members = save_large_step(
         classes.count()
         .join(sets.select("node", "n_shingles"), "node")
         .withColumn("n_rarer", size - F.sum("count").over(commonest_first))
