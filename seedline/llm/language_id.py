@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seedline.functions.draws import uniform
 from seedline.llm.documents import doc_id, whole_text
+from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_NON_LETTERS, MIXER, Words, chunks, split_words
 
 UNDETERMINED = "und"
@@ -125,7 +126,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:

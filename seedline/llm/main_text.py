@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from seedline.llm.block_lstm import BiLstm
 from seedline.llm.documents import bounded_sample, whole_text
 from seedline.llm.page_blocks import PATH_BITS, Block, leaf_blocks, marked_as_main
+from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_PUNCTUATION, chunks, split_words
 
 Batches = Iterator[pa.RecordBatch]
@@ -79,7 +80,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
     Markup need not be well-formed. A null page, or one without main text, gives an empty text.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    shared = broadcast_model(pages.sparkSession, labeller)
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seedline.functions.draws import uniform
 from seedline.llm.documents import DOC_KEY_TYPE, bounded_sample, doc_id, doc_key, whole_text
+from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_PUNCTUATION, Words, chunks, shingles, split_words
 from seedline.sources.scratch import save_step
 
@@ -149,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage runs from word ``start`` to before word ``end``. A text without toxic words, also an
     empty or null one, scores the rate at which such texts were toxic, and always less than 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     def score(batches: Batches) -> Batches:
         whole, real = pa.int64(), pa.float64()
@@ -246,7 +247,7 @@ def _lexicon(counts: DataFrame, toxic: Column, clean: Column, training: Training
 
 def _best_segments(examples: DataFrame, model: ToxicityModel) -> pa.Table:
     """How many examples have each label, length and best score."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(examples.sparkSession, model)
 
     def best(batches: Batches) -> Batches:
         for chunk in chunks(batches):
