@@ -7,8 +7,8 @@ dealt into buckets such that equal windows always meet:
    mostly share it, so a text has few anchors. One that occurs once belongs to no repeat.
 2. Each other anchor goes to the bucket of one stretch of text that holds it. The copies of a long
    passage therefore arrive together, each in one piece. Frequent anchors get buckets of their own.
-3. Identical passages are merged and counted. A bucket that is still too large is dealt again by
-   longer anchors, in the end by whole windows.
+3. Identical passages are merged and counted. Those of a bucket that is still too large go
+   through the same steps again, as texts, with longer anchors and in the end with whole windows.
 4. A suffix array over each bucket finds its repeated windows, by comparing the bytes.
 """
 
@@ -34,7 +34,6 @@ _STRETCH_BYTES = 4096
 _FREQUENT_ANCHOR = 64
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
-_PASSAGE_COLUMNS = "start long, bucket long, bytes binary, copies long"
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,11 @@ class Repeats:
 
     @property
     def anchor_sizes(self) -> list[int]:
-        """The length of the anchors for each time that windows are dealt."""
-        return sorted({max(self.window * 8 // 25, 1), self.window - self.window // 20, self.window})
+        """The anchors' length for each deal. Each leaves a quarter as much of a window outside."""
+        sizes = [max(self.window * 8 // 25, 1)]
+        while sizes[-1] < self.window:
+            sizes.append(self.window - (self.window - sizes[-1]) // 4)
+        return sizes
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -63,12 +65,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     copies of each other.
     """
     texts = docs.select(doc_key(), whole_text().cast("binary").alias("bytes"))
-    wanted, _ = attach(texts, save_step(_suspect_runs(texts, repeats)))
-    passages = wanted.where("runs IS NOT NULL").mapInArrow(
-        partial(_cut_passages, window=repeats.window), f"source {DOC_KEY_TYPE}, {_PASSAGE_COLUMNS}"
-    )
-    spans = _repeated_spans(passages, repeats, repeats.anchor_sizes[1:])
-    touched, untouched = attach(texts, save_step(spans.withColumnRenamed("source", "doc")))
+    spans = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("long")), repeats, repeats.anchor_sizes)
+    touched, untouched = attach(texts, save_step(spans))
 
     def result(rows: DataFrame, removed: Column, kept: Column) -> DataFrame:
         n_bytes = F.length("bytes").cast("long").alias("n_bytes")
@@ -107,9 +105,41 @@ def _widen(values: np.ndarray, covered: int, target: int, combine: Callable) ->
     return values
 
 
-def _suspect_runs(texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _repeated_spans(texts: DataFrame, repeats: Repeats, anchor_sizes: Sequence[int]) -> DataFrame:
+    """The maximal repeated ``spans`` of each ``doc``, whose ``bytes`` stand for some ``copies``."""
+    window, (anchor_size, *longer) = repeats.window, anchor_sizes
+    wanted, _ = attach(texts, save_step(_suspect_runs(texts, window, anchor_size)))
+    passages = save_step(
+        wanted.where("runs IS NOT NULL").mapInArrow(
+            partial(_cut_passages, window=window, join_runs=bool(longer)),
+            f"source {DOC_KEY_TYPE}, copies long, start long, bucket long, bytes binary",
+        )
+    )
+    distinct = save_step(passages.groupBy("bucket", "bytes").agg(F.sum("copies").alias("copies")))
+    sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
+    crowded = save_step(sizes.where(F.col("size") > repeats.bucket_bytes).select("bucket"))
+    # From here on a passage is a text of its own, named by two hashes of its bytes.
+    name = F.struct(*(F.xxhash64(F.lit(n), "bytes") for n in (0, 1))).cast(DOC_KEY_TYPE).alias("doc")
+    distinct = distinct.select("*", name)
+    if not longer or crowded.isEmpty():
+        found = _search_buckets(distinct, window)
+    else:
+        fitting, left = (lookup(distinct, crowded, ["bucket"], how) for how in ("anti", "semi"))
+        found = _search_buckets(fitting, window).union(
+            _repeated_spans(left.select(*texts.columns), repeats, longer)
+        )
+    shifted = F.struct(*((F.col("start") + F.col("span")[e]).alias(e) for e in ("start", "end")))
+    return (
+        lookup(passages.select("source", "start", name), found, ["doc"], "inner")
+        .withColumn("span", F.explode("spans"))
+        .groupBy(F.col("source").alias("doc"))
+        .agg(F.sort_array(F.collect_set(shifted)).alias("spans"))
+        .withColumn("spans", _merged(F.col("spans")))
+    )
+
+
+def _suspect_runs(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """Per ``doc``, the sorted ``runs`` of windows whose anchor recurs, each with its bucket."""
-    window, anchor_size = repeats.window, repeats.anchor_sizes[0]
 
     def scan(batches: Batches) -> Batches:
         for chunk in chunks(batches, "bytes"):
@@ -121,7 +151,8 @@ def _suspect_runs(texts: DataFrame, repeats: Repeats) -> DataFrame:
                     rows = np.full(len(anchors), row)
                     found.append((rows, anchors, first + starts, first + ends, counts))
             if found:
-                rows, *columns = map(np.concatenate, zip(*found))
+                rows, *columns, counts = map(np.concatenate, zip(*found))
+                columns.append(counts * chunk["copies"].to_numpy()[rows])
                 names = ["doc", "anchor", "start", "end", "count"]
                 yield pa.record_batch([chunk["doc"].take(rows), *columns], names)
 
@@ -129,7 +160,8 @@ def _suspect_runs(texts: DataFrame, repeats: Repeats) -> DataFrame:
         texts.mapInArrow(scan, f"doc {DOC_KEY_TYPE}, anchor long, start long, end long, count long")
     )
     stretch = F.xxhash64("doc.text_hash", F.floor(F.col("start") / _STRETCH_BYTES))
-    bucket = F.when(F.col("count") > _FREQUENT_ANCHOR, F.col("anchor")).otherwise(F.col("stretch"))
+    is_frequent = F.col("count") > (_FREQUENT_ANCHOR if anchor_size < window else 0)
+    bucket = F.when(is_frequent, F.col("anchor")).otherwise(F.col("stretch"))
     recurring = (
         runs.groupBy("anchor")
         .agg(F.sum("count").alias("count"), F.min(stretch).alias("stretch"))
@@ -143,8 +175,8 @@ def _suspect_runs(texts: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _cut_passages(batches: Batches, window: int) -> Batches:
-    """The bytes under each run. Adjoining runs for one bucket make one passage."""
+def _cut_passages(batches: Batches, window: int, join_runs: bool) -> Batches:
+    """The bytes under each run. Adjoining runs for one bucket can make one passage."""
     for chunk in chunks(batches, "bytes"):
         found = []
         for row, (data, runs) in enumerate(zip(*(chunk[c].to_pylist() for c in ("bytes", "runs")))):
@@ -152,77 +184,34 @@ def _cut_passages(batches: Batches, window: int) -> Batches:
             for run in runs[1:]:
                 last = joined[-1]
                 adjoins = (last["end"], last["bucket"]) == (run["start"], run["bucket"])
-                if adjoins and run["end"] - last["start"] <= _SCAN_WINDOWS:
+                if join_runs and adjoins and run["end"] - last["start"] <= _SCAN_WINDOWS:
                     last["end"] = run["end"]
                 else:
                     joined.append(run)
             for run in joined:
                 passage = data[run["start"] : run["end"] + window - 1]
-                found.append((row, run["start"], run["bucket"], passage, 1))
-        yield _passage_batch(chunk["doc"], found)
-
-
-def _deal_again(batches: Batches, window: int, anchor_size: int) -> Batches:
-    """Cut passages into smaller ones, with a bucket for each longer anchor."""
-    for chunk in chunks(batches, "bytes"):
-        found = []
-        for row, (data, n) in enumerate(zip(*(chunk[c].to_pylist() for c in ("bytes", "copies")))):
-            runs = (column.tolist() for column in anchored_runs(data, window, anchor_size))
-            for anchor, start, end, _ in zip(*runs):
-                found.append((row, start, anchor, data[start : end + window - 1], n))
-            if len(found) >= _SCAN_WINDOWS or row == len(chunk) - 1:
-                yield _passage_batch(chunk["passage"], found)
-                found = []
-
-
-def _passage_batch(sources: pa.Array, found: list[tuple]) -> pa.RecordBatch:
-    rows, *columns = map(pa.array, zip(*found))
-    names = ["source", "start", "bucket", "bytes", "copies"]
-    return pa.record_batch([sources.take(rows), *columns], names)
-
-
-def _repeated_spans(passages: DataFrame, repeats: Repeats, anchor_sizes: Sequence[int]) -> DataFrame:
-    """The maximal repeated ``spans`` of each ``source``, given the passages cut from it."""
-    passages = save_step(passages)
-    identity = F.unhex(F.sha2("bytes", 256)).alias("passage")
-    distinct = save_step(passages.groupBy("bucket", "bytes").agg(F.sum("copies").alias("copies")))
-    sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = save_step(sizes.where(F.col("size") > repeats.bucket_bytes).select("bucket"))
-    distinct = distinct.select("*", identity)
-    if not anchor_sizes or crowded.isEmpty():
-        found = _search_buckets(distinct, repeats.window)
-    else:
-        smaller = lookup(distinct, crowded, ["bucket"], "left_semi").mapInArrow(
-            partial(_deal_again, window=repeats.window, anchor_size=anchor_sizes[0]),
-            f"source binary, {_PASSAGE_COLUMNS}",
+                found.append((row, run["start"], run["bucket"], passage))
+        rows, *columns = map(pa.array, zip(*found))
+        yield pa.record_batch(
+            [chunk["doc"].take(rows), chunk["copies"].take(rows), *columns],
+            ["source", "copies", "start", "bucket", "bytes"],
         )
-        found = _search_buckets(
-            lookup(distinct, crowded, ["bucket"], "left_anti"), repeats.window
-        ).union(_repeated_spans(smaller, repeats, anchor_sizes[1:]))
-    shifted = F.struct(*((F.col("start") + F.col("span")[e]).alias(e) for e in ("start", "end")))
-    return (
-        lookup(passages.select("source", "start", identity), found, ["passage"], "inner")
-        .withColumn("span", F.explode("spans"))
-        .groupBy("source")
-        .agg(F.sort_array(F.collect_set(shifted)).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans")))
-    )
 
 
 def _search_buckets(distinct: DataFrame, window: int) -> DataFrame:
-    """The repeated ``spans`` of each ``passage`` that has any."""
+    """The repeated ``spans`` of each passage that has any, under its name ``doc``."""
 
     def search(batches: Batches) -> Batches:
-        schema = pa.schema({"passage": pa.binary(), "spans": pa.list_(_SPAN)})
         for batch in batches:
+            schema = pa.schema([batch[0].type.value_type["doc"], ("spans", pa.list_(_SPAN))])
             found = [row for bucket in batch[0] for row in _search_bucket(bucket.as_py(), window)]
             yield pa.RecordBatch.from_pylist(found, schema)
 
     return (
         distinct.groupBy("bucket")
-        .agg(F.collect_list(F.struct("passage", "bytes", "copies")))
+        .agg(F.collect_list(F.struct("doc", "bytes", "copies")))
         .drop("bucket")
-        .mapInArrow(search, f"passage binary, spans {_SPANS_TYPE}")
+        .mapInArrow(search, f"doc {DOC_KEY_TYPE}, spans {_SPANS_TYPE}")
     )
 
 
@@ -239,7 +228,7 @@ def _search_bucket(passages: list[dict], window: int) -> Iterator[dict]:
         edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
         if edges:
             spans = [(start, end + window - 1) for start, end in zip(edges[::2], edges[1::2])]
-            yield {"passage": passage["passage"], "spans": spans}
+            yield {"doc": passage["doc"], "spans": spans}
 
 
 def _merged(spans: Column) -> Column:
