@@ -39,45 +39,40 @@ def repeated_starts(text: bytes, allowed: np.ndarray, length: int) -> np.ndarray
     return repeated
 
 
-def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], list[int]]:
+def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], dict[int, int]]:
     """Each suffix's group and previous smaller suffix, and each group's first slot in the array.
 
     Groups start as the suffixes with one first byte, in a list linked by ``below`` and ``above``.
     They are taken from the top. A group's prefix is by then a whole Lyndon prefix, and it extends
     the prefixes of its members' previous smaller suffixes. Those move to new groups just above
-    their old ones; the more often one was extended, the higher. The extra last entries of
-    ``group`` and ``previous`` stand for place -1, before the text.
+    their old ones, once for each extension. The extra last entries of ``group`` and ``previous``
+    stand for place -1, before the text.
     """
     group, previous = [*text, -1], [None] * (len(text) + 1)
     members = [[] for _ in range(256)]
     for suffix, byte in enumerate(text):
         members[byte].append(suffix)
-    below, above, slot = list(range(-1, 255)), list(range(1, 257)), [0] * 256
+    below, above, slot = list(range(-1, 255)), list(range(1, 257)), {}
     current, free = 255, len(text) + 1
     while current >= 0:
-        extensions = {}
+        extended = {}
         for suffix in members[current]:
-            if group[suffix] == current:
-                smaller = suffix - 1
-                while (further := previous[smaller]) is not None:
-                    smaller = further
-                previous[suffix] = smaller
-                extensions[smaller] = extensions.get(smaller, 0) + 1
-                free -= 1
-        slot[current], members[current] = free, None
-        extensions.pop(-1, None)
-        opened = {}
-        for suffix in sorted(extensions, key=extensions.get, reverse=True):
-            old = group[suffix]
-            new = group[suffix] = opened.setdefault((old, extensions[suffix]), len(members))
-            if new < len(members):
-                members[new].append(suffix)
+            if group[suffix] != current:
                 continue
-            members.append([suffix])
-            slot.append(0)
-            below.append(old)
-            above.append(above[old])
-            below[above[old]] = new
-            above[old] = new
+            smaller = suffix - 1
+            while (further := previous[smaller]) is not None:
+                smaller = further
+            previous[suffix], old = smaller, group[smaller]
+            free -= 1
+            if old in extended:
+                group[smaller] = new = extended[old]
+                members[new].append(smaller)
+            elif old >= 0:
+                group[smaller] = extended[old] = below[above[old]] = new = len(members)
+                members.append([smaller])
+                below.append(old)
+                above.append(above[old])
+                above[old] = new
+        slot[current], members[current] = free, None
         current = below[current]
     return group, previous, slot
