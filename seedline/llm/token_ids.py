@@ -1,7 +1,8 @@
 """Token ids of batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import re
-from struct import pack
+from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ MAX_REMEMBERED_WORDS = 600_000
 
 # The letters of Latin-1, which no Unicode version or normal form splits or combines.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"({_LETTER}+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile(f"({_LETTER}++)([{re.escape(punctuation)}]*)")
 _TRIAL_TEXT = " It's  Ünï-cödé,\n\tStraße. A1 (23)!? two words é 日本 end "
 
 
@@ -30,7 +31,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         narrow = max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16
-        self.id_type = np.dtype("<H" if narrow else "<I")
+        self._type_code = "H" if narrow else "I"
+        self.id_type = np.dtype(self._type_code)
+        self._merge = self._tokenizer.model.tokenize
         self._end = self._packed([end_id])
         self._known: dict[str, bytes] = {}
         self._spelling = self._letter_spellings()
@@ -62,25 +65,31 @@ class Encoder:
             self._known.clear()
         words = split_words(texts, None)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._encode_word, distinct)), pa.binary()).take(words.codes)
+        known = self._known.get
+        ids = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
+        ids = ids.take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _encode_word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            plain = _PLAIN_WORD.fullmatch(word)
-            if not plain:
-                ids = self._encode_whole(word)
-            elif plain[2]:
-                ids = self._encode_word(plain[1]) + self._encode_word(plain[2])
+        """Encode and remember a new word. Plain letters go straight to the merge rules."""
+        plain, known = _PLAIN_WORD.fullmatch(word), self._known
+        if not plain:
+            ids = self._encode_whole(word)
+        elif plain[2]:
+            stem, marks = plain.groups()
+            ids = known.get(stem) or self._encode_word(stem)
+            ids += known.get(marks) or self._encode_word(marks)
+        else:
+            spelled = word.translate(self._spelling)
+            if spelled != word and word.isascii():
+                ids = known.get(spelled) or self._encode_word(spelled)
             else:
-                tokens = self._tokenizer.model.tokenize(word.translate(self._spelling))
-                ids = self._packed([token.id for token in tokens])
-            self._known[word] = ids
+                ids = self._packed([token.id for token in self._merge(spelled)])
+        known[word] = ids
         return ids
 
     def _encode_whole(self, text: str) -> bytes:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _packed(self, ids: list[int]) -> bytes:
-        return pack(f"<{len(ids)}{self.id_type.char}", *ids)
+        return array(self._type_code, ids).tobytes()
