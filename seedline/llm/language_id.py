@@ -27,6 +27,8 @@ _LONGEST_NGRAM = 4
 _PASSAGES_PER_DOCUMENT = 6
 _PASSAGE_CHARS = (16, 32, 64, 128)
 _CALIBRATION_SHARE = 0.15
+# At least this share of held-out passages must pass the test for unknown languages.
+_FAMILIAR_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class Training:
     """How the model is fitted.
 
     At most ``max_passages`` passages of at most 128 characters reach the fit, in equal parts from
-    the languages that have enough. Rejection is set so that, of the held-out passages that are
-    accepted, a share of ``precision`` is right.
+    the languages that have enough. A text is rejected if the calibrated chance of its likeliest
+    language is below ``least_score``.
     """
 
     max_passages: int = 40_000
@@ -43,7 +45,7 @@ class Training:
     learning_rate: float = 1.0
     dimensions: int = 16
     bucket_bits: int = 17
-    precision: float = 0.99
+    least_score: float = 0.5
     seed: int = 0
 
 
@@ -59,9 +61,9 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray
     weights: np.ndarray
+    least_score: float
     sharpness: float = 1.0
     growth: float = 0.0
-    least_score: float = 0.5
     most_unseen: float = 0.5
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +107,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     model = _descend(passages.filter(~held_out), labels[~held_out], languages, training)
     if not held_out.any():
         return model
-    return _calibrate(model, passages.filter(held_out), labels[held_out], training.precision)
+    return _calibrate(model, passages.filter(held_out), labels[held_out])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,13 +195,11 @@ def _descend(
         unseen[buckets] = 0
     table = np.column_stack([embeddings, unseen, np.ones_like(unseen)])
     table[0] = 0
-    return LanguageModel(languages, table, weights)
+    return LanguageModel(languages, table, weights, training.least_score)
 
 
-def _calibrate(
-    model: LanguageModel, passages: pa.Array, labels: np.ndarray, precision: float
-) -> LanguageModel:
-    """Scale the logits for the least log loss, then place the two limits of rejection."""
+def _calibrate(model: LanguageModel, passages: pa.Array, labels: np.ndarray) -> LanguageModel:
+    """Scale the logits for the least log loss, and find how unfamiliar a known language can be."""
     logits, unseen, counts = model.read(passages)
 
     def log_loss(candidate: LanguageModel) -> float:
@@ -208,15 +208,7 @@ def _calibrate(
 
     scalings = product(np.geomspace(1 / 64, 4, 17), (0.0, 0.25, 0.5))
     model = min((replace(model, sharpness=s, growth=g) for s, g in scalings), key=log_loss)
-    chances = model.chances(logits, counts)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    right = (chances.argmax(axis=1) == labels)[surest_first]
-    precise = np.flatnonzero(np.cumsum(right) >= precision * np.arange(1, len(right) + 1))
-    least_score = model.least_score
-    if len(precise) and precise[-1] < len(right) - 1:
-        least_score = max(least_score, chances[surest_first[precise[-1]]].max())
-    most_unseen = max(model.most_unseen, np.quantile(unseen, precision))
-    return replace(model, least_score=least_score, most_unseen=most_unseen)
+    return replace(model, most_unseen=max(model.most_unseen, np.quantile(unseen, _FAMILIAR_SHARE)))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -225,12 +217,13 @@ def _words(texts: pa.Array) -> Words:
 
 def _bags(passages: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each passage's distinct buckets, and the share of its n-grams that each holds."""
-    words = _words(passages)
-    buckets, bounds = _ngram_buckets(words.distinct.take(words.codes), n_buckets)
-    for start, end in pairwise(bounds[words.offsets]):
-        own = buckets[:, start:end]
-        distinct, counts = np.unique(own[own > 0], return_counts=True)
-        yield distinct, (counts / max(counts.sum(), 1)).astype(np.float32)
+    for first in range(0, len(passages), 1000):
+        words = _words(passages.slice(first, 1000))
+        buckets, bounds = _ngram_buckets(words.distinct.take(words.codes), n_buckets)
+        for start, end in pairwise(bounds[words.offsets]):
+            own = buckets[:, start:end]
+            distinct, counts = np.unique(own[own > 0], return_counts=True)
+            yield distinct, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _ngram_buckets(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

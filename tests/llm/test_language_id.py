@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seedline.llm import jobs
 from seedline.llm.language_id import drop_rejected, identify_languages, train_language_model
@@ -30,6 +31,13 @@ def test_held_out_documents_are_named_and_kept(data_dir, held_out):
     assert np.mean([row.rejected for row in held_out.values()]) < 0.01
 
 
+def test_wrong_tags_do_not_make_the_model_reject_good_documents(spark, data_dir):
+    docs = jobs.read_table(spark, data_dir, "documents")
+    sometimes_wrong = F.expr("IF(doc_id % 20 = 0, IF(lang = 'en', 'fr', 'en'), lang)")
+    tagged = docs.withColumn("lang", sometimes_wrong)
+    assert drop_rejected(docs, train_language_model(tagged)).count() > 0.99 * docs.count()
+
+
 def test_scores_of_single_words_are_calibrated(data_dir, model, held_out):
     chance, rows = random.Random(0), stored(data_dir, "documents", "doc_id", "text", "lang")
     words = [(chance.choice(text.split()), lang) for n, text, lang in rows * 8 if n in held_out]
