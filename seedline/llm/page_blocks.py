@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
@@ -14,9 +14,7 @@ _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_UNSEEN = set(
-    "button canvas iframe noscript script select style svg template textarea title".split()
-)
+_UNSEEN = set("button canvas iframe noscript select svg template".split())
 _CLOSED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -33,8 +31,21 @@ _CLUTTER_CUES = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-# What the standard parser raises on: marked sections, and numeric references of absurd length.
-_MARKED_SECTION, _ABSURD_REFERENCE = "<![", re.compile(r"&#[0-9]{100,};?")
+# Whatever is opened and never closed takes the rest of the page, as in a browser. The standard
+# library's parser instead tries again at every "<", which takes quadratic time on such pages.
+_TOKEN = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)
+    | <(script|style|textarea|title)[\s/>].*?(?:</\1\s*+>|\Z)
+    | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?
+    | (.[^<]*+)
+    """,
+    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A number with too many digits for Python to read.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -50,8 +61,13 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced to one space."""
     reader = _Reader()
-    reader.feed(_ABSURD_REFERENCE.sub("�", html.replace(_MARKED_SECTION, "<! [")))
-    reader.close()
+    for _, closes, tag, attributes, text in _TOKEN.findall(_ABSURD_REFERENCE.sub("\ufffd", html)):
+        if text:
+            reader.add_text(unescape(text))
+        elif closes:
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), attributes.lower())
     reader.end_block()
     return reader.blocks
 
@@ -75,14 +91,15 @@ class _Element(NamedTuple):
     unseen: bool = False
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Keeps track of the open elements, and gathers text until a block ends."""
+
     def __init__(self):
-        HTMLParser.__init__(self)
         self.blocks: list[Block] = []
         self._open, self._n_open = [_Element()], Counter()
         self._texts: list[tuple[str, _Element]] = []
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block:
             self.end_block()
@@ -91,16 +108,16 @@ class _Reader(HTMLParser):
             ):
                 self._close(around.tag)
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs), is_block))
+            self.add_text(" ")
+        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+            self._open.append(self._element(tag, dict(_ATTRIBUTE.findall(attributes)), is_block))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if self._n_open[tag]:
             self._close(tag)
 
-    def handle_data(self, data):
+    def add_text(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._texts.append((data, self._open[-1]))
 
@@ -127,8 +144,8 @@ class _Reader(HTMLParser):
         parent, names = self._open[-1], {tag}
         # The classes of these elements describe the page, as in "has-sidebar", not a part of it.
         if attrs and tag not in ("html", "body", "main"):
-            spelled = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-            names.update(re.findall("[a-z]+", spelled.lower()))
+            spelled = " ".join(attrs.get(key, "") for key in ("class", "id", "role", "itemprop"))
+            names.update(re.findall("[a-z]+", spelled))
         path = parent.path
         for name in names:
             path |= 1 << crc32(name.encode()) % PATH_BITS

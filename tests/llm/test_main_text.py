@@ -48,6 +48,11 @@ def test_any_markup_can_be_read(bits):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(bits)))
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "<script>", "<div>", "</"])
+def test_markup_that_is_never_closed_is_read_in_one_pass(opening):
+    assert [block.text for block in leaf_blocks("a" + opening * 100_000)] == ["a"]
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     network = BiLstm(5, chance, width=3)
