@@ -138,7 +138,9 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, .
     keyed = docs.select(doc_key(), whole_text())
     digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
     members = save_step(keyed.select("doc", digest))
-    texts = members.groupBy("digest", "doc.text_hash").agg(_first("doc"), F.count("*").alias("copies"))
+    texts = members.groupBy("digest", "doc.text_hash").agg(
+        _first("doc"), F.count("*").alias("copies")
+    )
     texts = save_large_step(texts.join(_isolated(keyed, similarity), "text_hash", "left"))
     wanted = KeyFilter(texts.where("n_shingles IS NULL"), F.xxhash64("first"))
     # A row that passes the filter by chance is just one more set.
@@ -171,7 +173,7 @@ def _isolated(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shingled(rows: DataFrame, similarity: Similarity, share: float) -> DataFrame:
-    """Replace ``text`` by its ``n_shingles`` and its sorted ``shingles`` in a share of the hashes."""
+    """Replace ``text`` by ``n_shingles`` and the sorted ``shingles`` in a share of the hashes."""
     limit = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def shingle(batches: Batches) -> Batches:
@@ -241,7 +243,10 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = save_step(_blocks(sets, similarity))
     tiles = F.when(F.col("node") == F.col("pivot"), _all_tiles("n_tiles"))
     cells = blocks.withColumn("tile", F.explode(tiles.otherwise(F.array(_tile("n_tiles"))))).select(
-        F.array("block", "tile").alias("cell"), "node", F.col("node").alias("label"), F.lit(True).alias("probe")
+        F.array("block", "tile").alias("cell"),
+        "node",
+        F.col("node").alias("label"),
+        F.lit(True).alias("probe"),
     )
     found = _connect(cells, sets, similarity)
 
@@ -305,7 +310,9 @@ def _connect(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return save_step(connected_components(links, []))
 
 
-def _links(cells: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+def _links(
+    cells: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool
+) -> DataFrame:
     """Links between the labels of similar sets: all, or just enough to connect the same labels."""
     return (
         lookup(cells, sets.select("node", "shingles"), ["node"], "inner")

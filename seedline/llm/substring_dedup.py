@@ -15,6 +15,7 @@ dealt into buckets such that equal windows always meet:
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     copies of each other.
     """
     texts = docs.select(doc_key(), whole_text().cast("binary").alias("bytes"))
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("long")), repeats, repeats.anchor_sizes)
+    once_each = texts.withColumn("copies", F.lit(1).cast("long"))
+    spans = _repeated_spans(once_each, repeats, repeats.anchor_sizes)
     touched, untouched = attach(texts, save_step(spans))
 
     def result(rows: DataFrame, removed: Column, kept: Column) -> DataFrame:
@@ -119,7 +121,8 @@ def _repeated_spans(texts: DataFrame, repeats: Repeats, anchor_sizes: Sequence[i
     sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
     crowded = save_step(sizes.where(F.col("size") > repeats.bucket_bytes).select("bucket"))
     # From here on a passage is a text of its own, named by two hashes of its bytes.
-    name = F.struct(*(F.xxhash64(F.lit(n), "bytes") for n in (0, 1))).cast(DOC_KEY_TYPE).alias("doc")
+    hashes = (F.xxhash64(F.lit(seed), "bytes") for seed in (0, 1))
+    name = F.struct(*hashes).cast(DOC_KEY_TYPE).alias("doc")
     distinct = distinct.select("*", name)
     if not longer or crowded.isEmpty():
         found = _search_buckets(distinct, window)
@@ -177,25 +180,34 @@ def _suspect_runs(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
 
 def _cut_passages(batches: Batches, window: int, join_runs: bool) -> Batches:
     """The bytes under each run. Adjoining runs for one bucket can make one passage."""
+
+    def cut(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        for row, data in enumerate(chunk["bytes"].to_pylist()):
+            runs = chunk["runs"][row].as_py()
+            for run in _joined(runs) if join_runs else runs:
+                yield row, run["start"], run["bucket"], data[run["start"] : run["end"] + window - 1]
+
     for chunk in chunks(batches, "bytes"):
-        found = []
-        for row, (data, runs) in enumerate(zip(*(chunk[c].to_pylist() for c in ("bytes", "runs")))):
-            joined = runs[:1]
-            for run in runs[1:]:
-                last = joined[-1]
-                adjoins = (last["end"], last["bucket"]) == (run["start"], run["bucket"])
-                if join_runs and adjoins and run["end"] - last["start"] <= _SCAN_WINDOWS:
-                    last["end"] = run["end"]
-                else:
-                    joined.append(run)
-            for run in joined:
-                passage = data[run["start"] : run["end"] + window - 1]
-                found.append((row, run["start"], run["bucket"], passage))
-        rows, *columns = map(pa.array, zip(*found))
-        yield pa.record_batch(
-            [chunk["doc"].take(rows), chunk["copies"].take(rows), *columns],
-            ["source", "copies", "start", "bucket", "bytes"],
-        )
+        # Overlapping passages can be many times the size of their text.
+        passages = cut(chunk)
+        while some := list(islice(passages, _SCAN_WINDOWS)):
+            rows, *columns = map(pa.array, zip(*some))
+            yield pa.record_batch(
+                [chunk["doc"].take(rows), chunk["copies"].take(rows), *columns],
+                ["source", "copies", "start", "bucket", "bytes"],
+            )
+
+
+def _joined(runs: list[dict]) -> list[dict]:
+    joined = runs[:1]
+    for run in runs[1:]:
+        last = joined[-1]
+        adjoins = (last["end"], last["bucket"]) == (run["start"], run["bucket"])
+        if adjoins and run["end"] - last["start"] <= _SCAN_WINDOWS:
+            last["end"] = run["end"]
+        else:
+            joined.append(run)
+    return joined
 
 
 def _search_buckets(distinct: DataFrame, window: int) -> DataFrame:
