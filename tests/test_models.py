@@ -181,7 +181,8 @@ def test_a_run_without_examples_leaves_the_saved_model(spark, data_dir, tmp_path
     assert [weight != 0 for weight in model.weights] == [True, True] + [False] * 9
 
 
-def test_forecasts_follow_their_feature_list_and_threshold(spark, data_dir, games, tmp_path):
+def test_forecasts_follow_their_feature_list_and_threshold(spark, data_dir, duck, tmp_path):
+    games = duck.sql(sql.statement("pair_features")).df()
     picks = end_to_end.configured_forecast(spark, data_dir, str(tmp_path)).toPandas()
     sides = LeagueData(spark, data_dir).rated_sides.toPandas()
     sides = sides.groupby(["bracket_id", "team"]).first()
