@@ -1,7 +1,7 @@
 """Conversations rebuilt from messages that quote one another, as in mail and forums.
 
 A quoted line starts with one ``>`` for each level. The passage at each level is normalised and
-hashed, line by line and sentence by sentence, so it is recognised when shortened or wrapped anew.
+hashed sentence by sentence, so it is recognised even when shortened or wrapped anew.
 A join on those hashes finds the messages that first said it, and with them who replies to whom.
 No step needs a whole conversation in one task.
 """
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from seedline.llm.documents import whole_text
 from seedline.operators.graph import follow_chains
-from seedline.operators.joins import lookup
 from seedline.operators.ranking import numbered
 from seedline.sources.scratch import save_step
 
@@ -22,8 +21,9 @@ _OUTSIDE_CODE = r"(?md)(^```(?s:.*?)^```)|"
 _QUOTED_LINE = _OUTSIDE_CODE + r"^([ \t]*>.*)\n?"
 # The line before a quote that names its author, as mail programs word it in four languages.
 _WROTE = "wrote|writes|schrieb.{0,80}|a écrit|escribió"
-_ATTRIBUTION = _OUTSIDE_CODE + rf"^.{{0,200}}(?:{_WROTE}) ?:\s*\n(?=[ \t]*>)"
+_ATTRIBUTION = _OUTSIDE_CODE + rf"^(?=[^:\n]*+:).{{0,200}}(?:{_WROTE}) ?:\s*\n(?=[ \t]*>)"
 _SENTENCE_ENDS = ".!?。！？"
+_IGNORED = rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -73,12 +73,13 @@ def _parse(messages: DataFrame) -> DataFrame:
     ``node`` identifies a message, and sorts in the order of writing.
     """
 
-    def level(line: Column) -> Column:
-        return F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+    def with_level(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+        return F.struct(level.alias("level"), line.alias("text"))
 
-    def passage(wanted: Column) -> Column:
-        lines = F.filter("lines", lambda line: level(line) == wanted)
-        return F.struct(wanted.alias("level"), _units(F.array_join(lines, "\n")).alias("units"))
+    def passage(level: Column) -> Column:
+        lines = F.filter("lines", lambda line: line["level"] == level)["text"]
+        return F.struct(level.alias("level"), _units(F.array_join(lines, "\n")).alias("units"))
 
     node = F.struct(
         F.isnull("turn").alias("undated"),
@@ -95,8 +96,8 @@ def _parse(messages: DataFrame) -> DataFrame:
             "role",
             F.regexp_replace(whole_text(), _ATTRIBUTION, "$1").alias("text"),
         )
-        .withColumn("lines", quoted)
-        .withColumn("levels", F.array_distinct(F.transform("lines", level)))
+        .withColumn("lines", F.transform(quoted, with_level))
+        .withColumn("levels", F.array_distinct("lines.level"))
         .withColumn("text", F.when(F.size("lines") > 0, unquoted).otherwise(F.col("text")))
         .withColumns(
             {
@@ -110,29 +111,35 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _units(text: Column) -> Column:
-    """The hash and length of each distinct line and sentence, by its letters and digits alone."""
-    plain = F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")
-    ends = f"[{_SENTENCE_ENDS}]+"
-    lines = F.split(F.regexp_replace(plain, ends, ""), "\n")
-    unwrapped = F.replace(F.replace(plain, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+    """The length and hash, within ``conv``, of each distinct sentence without spaces and marks.
+
+    A line end may or may not end a sentence, so the text is read both ways.
+    """
+
+    def both_ways(plain: Column) -> Column:
+        unwrapped = F.replace(F.replace(plain, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+        return F.split(F.concat_ws(".", plain, unwrapped), f"[\n{_SENTENCE_ENDS}]")
+
+    # Passing the normalised text through a lambda computes it once, rather than once per reading.
+    plain = F.array(F.regexp_replace(F.lower(F.replace(text, F.lit(" "))), _IGNORED, ""))
     return F.transform(
-        F.array_remove(F.array_union(lines, F.split(unwrapped, ends)), ""),
-        lambda unit: F.struct(F.xxhash64(unit).alias("unit"), F.length(unit).alias("length")),
+        F.array_remove(F.array_distinct(F.transform(plain, both_ways)[0]), ""),
+        lambda one: F.struct(F.xxhash64("conv", one).alias("unit"), F.length(one).alias("length")),
     )
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """The ``target`` that each ``node`` replies to. A unit belongs to whoever said it first."""
     originals = (
-        parsed.select("conv", "node", F.explode("says").alias("unit"))
-        .groupBy("conv", "unit")
+        parsed.select("node", F.explode("says").alias("unit"))
+        .groupBy("unit")
         .agg(F.min("node").alias("target"))
     )
     quoted = parsed.select("conv", "node", F.inline("quotes")).select(
         "conv", "node", "level", F.inline("units")
     )
     return (
-        lookup(quoted, originals, ["conv", "unit"], "inner")
+        quoted.join(save_step(originals), "unit")
         .where("target < node")
         .groupBy("conv", "node", "level", "target")
         .agg(F.sum("length").alias("length"))
