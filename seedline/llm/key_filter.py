@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap has at most 2 ** 20 words of 64 bits, however many keys it holds.
-_WORD_BITS = 20
+# However many keys it holds, the bitmap has at most 2 ** 16 pages of 16 words of 64 bits: 8 MiB.
+_N_PAGES, _PAGE_WORDS = 1 << 16, 16
 
 
 class KeyFilter:
@@ -18,33 +18,38 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, key: Column):
-        self._words = keys.groupBy(_word(key).alias("_word")).agg(
-            F.bit_or(_bit(key)).alias("_bits")
+        words = ", ".join(f"bit_or(IF(word = {n}, bit, 0))" for n in range(_PAGE_WORDS))
+        self._pages = (
+            keys.select(*_place(key))
+            .toDF("_page", "word", "bit")
+            .groupBy("_page")
+            .agg(F.expr(f"array({words}) AS _words"))
         )
 
     def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add a column that is false where the row's key is certainly absent."""
-        joined = rows.join(F.broadcast(self._words), _word(key) == F.col("_word"), "left")
-        present = F.zeroifnull("_bits").bitwiseAND(_bit(key)) != 0
-        return joined.withColumn(name, present).drop("_word", "_bits")
+        page, word, bit = _place(key)
+        joined = rows.join(F.broadcast(self._pages), page == F.col("_page"), "left")
+        present = F.zeroifnull(F.col("_words")[word]).bitwiseAND(bit) != 0
+        return joined.withColumn(name, present).drop("_page", "_words")
 
     def for_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
         """The same test as a function that tasks apply to arrays of hashes."""
-        words = self._words.toArrow()
-        bitmap = np.zeros(1 << _WORD_BITS, np.int64)
-        bitmap[words["_word"].to_numpy()] = words["_bits"].to_numpy()
-        shared = self._words.sparkSession.sparkContext.broadcast(bitmap)
+        numbers, words = (column.combine_chunks() for column in self._pages.toArrow().columns)
+        bitmap = np.zeros((_N_PAGES, _PAGE_WORDS), np.int64)
+        bitmap[numbers.to_numpy()] = words.flatten().to_numpy().reshape(-1, _PAGE_WORDS)
+        shared = self._pages.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
         def may_hold(keys: np.ndarray) -> np.ndarray:
-            bits = shared.value[keys.view(np.uint64) >> np.uint64(64 - _WORD_BITS)]
+            bits = shared.value[(keys >> 6) & (_N_PAGES * _PAGE_WORDS - 1)]
             return (bits >> (keys & 63)) & 1 == 1
 
         return may_hold
 
 
-def _word(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 64 - _WORD_BITS)
-
-
-def _bit(key: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+def _place(key: Column) -> tuple[Column, Column, Column]:
+    """Where a key's lowest bits point: a page, a word of it, and that word's bit as a mask."""
+    place = key.bitwiseAND(_N_PAGES * _PAGE_WORDS * 64 - 1).cast("int")
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    return F.shiftright(word, _PAGE_WORDS.bit_length() - 1), word % _PAGE_WORDS, bit
