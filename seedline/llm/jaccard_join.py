@@ -36,6 +36,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # How many more shingles are examined than it takes to prove that a text stands alone.
 _PROOF_MARGIN = 1.35
+# A row that assigns a set to a cell takes about 80 bytes.
+MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -314,8 +316,10 @@ def _links(
     cells: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool
 ) -> DataFrame:
     """Links between the labels of similar sets: all, or just enough to connect the same labels."""
+    if cells.count() <= MAX_BROADCAST_ROWS:
+        cells = F.broadcast(cells)
     return (
-        lookup(cells, sets.select("node", "shingles"), ["node"], "inner")
+        cells.join(sets.select("node", "shingles"), "node")
         .groupBy("cell")
         .applyInArrow(
             lambda cell: _join_cell(cell, similarity.percent, every_link), "node long, target long"
