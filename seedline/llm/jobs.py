@@ -125,7 +125,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, **options) -> DataFrame:
     """One row per piece of the packed windows, with the ``ids`` that it has there and their CRC."""
     if tokenizer_file is None:
         if TOKENIZER_FOLDER_VARIABLE not in os.environ:
@@ -136,7 +136,7 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
         start, length = (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int")
         return piece.withField("ids", F.substring("ids", start, length))
 
-    pieces = pack(docs, tokenizer_file).select(
+    pieces = pack(docs, tokenizer_file, **options).select(
         "sequence_id", F.inline(F.transform("pieces", with_ids))
     )
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(

@@ -8,7 +8,7 @@ however uneven the sources, and only the very last window can need padding.
 
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.mixture import Mixture
-from seedline.llm.token_ids import Encoder
+from seedline.llm.token_ids import REMEMBERED_WORDS, Encoder
 from seedline.llm.words import chunks
 from seedline.sources.scratch import save_step
 
@@ -53,6 +53,7 @@ def pack(
     tokenizer_file: str,
     proportions: Mapping[str, float] | None = None,
     layout: Layout = Layout(),
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per window: ``sequence_id`` from 0, ``ids`` as little-endian uint32, and ``pieces``.
 
@@ -64,12 +65,14 @@ def pack(
     ``proportions`` gives sources their shares of a window, and all others, null included, share
     one nameless queue and what is left of 1. By default the most frequent sources get queues, up
     to ``MAX_QUEUES``, with their shares of all tokens, so that the mixture holds to the end. A
-    queue keeps the order of the input's partitions.
+    queue keeps the order of the input's partitions. ``remembered_words`` trades a task's memory
+    for speed, and does not change the result.
     """
     sources = _named_sources(docs, proportions)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    id_type = Encoder(definition, layout.end_id).id_type
-    tokenized = save_step(_tokenize(docs, sources, definition, layout.end_id))
+    new_encoder = partial(Encoder, end_id=layout.end_id, remembered_words=remembered_words)
+    id_type = new_encoder(definition).id_type
+    tokenized = save_step(_tokenize(docs, sources, definition, new_encoder))
     blocks = save_step(tokenized.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("size")))
     totals = blocks.groupBy("queue").agg(F.sum("size"), F.count("*")).collect()
     mixture = _mixture({queue: size for queue, size, _ in totals}, len(sources) + 1, proportions)
@@ -121,14 +124,16 @@ def _mixture(
     return Mixture(sizes, [max(weight, 1) for weight in weights])
 
 
-def _tokenize(docs: DataFrame, sources: list[str], definition: str, end_id: int) -> DataFrame:
+def _tokenize(
+    docs: DataFrame, sources: list[str], definition: str, new_encoder: Callable[[str], Encoder]
+) -> DataFrame:
     """Each document's ``ids``, and its ``position`` in its queue within its ``block`` of rows."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Batches) -> Batches:
         encoder, queued = None, [0] * (len(sources) + 1)
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(shared.value, end_id)
+            encoder = encoder or new_encoder(shared.value)
             ids = encoder.encode(chunk["text"])
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.id_type.itemsize
             positions = []

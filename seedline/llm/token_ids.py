@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from seedline.llm.words import split_words
 
-MAX_REMEMBERED_WORDS = 600_000
+# A remembered word takes about 180 bytes.
+REMEMBERED_WORDS = 600_000
 
 # The letters of Latin-1, which no Unicode version or normal form splits or combines.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -26,7 +27,8 @@ class Encoder:
     it stands. Each distinct word is then encoded once, which is several times faster.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, remembered_words: int = REMEMBERED_WORDS):
+        self._remembered_words = remembered_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -61,7 +63,7 @@ class Encoder:
         return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
+        if len(self._known) > self._remembered_words:
             self._known.clear()
         words = split_words(texts, None)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
