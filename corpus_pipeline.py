@@ -19,9 +19,18 @@ from seedline.session import build_session
 from seedline.sources.inputs import spread
 from seedline.sources.scratch import save_large_step
 
+# The same executors run all five stages and keep the buffers that any of them needed, so the
+# pipeline gives up a little speed for less memory.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+REMEMBERED_WORDS = 100_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's languages rejects."""
+    _use_small_batches(spark)
     return drop_rejected(spread(docs), corpus_language_model(docs))
 
 
@@ -32,17 +41,26 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group that is linked by 80% of its five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into windows that each hold the corpus's mixture of sources."""
-    return packed_pieces(docs)
+    _use_small_batches(spark)
+    return packed_pieces(docs, remembered_words=REMEMBERED_WORDS)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 STAGES = [
