@@ -13,6 +13,8 @@ from seedline.sources.tables import columns
 
 # Splitting a block costs as much per row as about this many comparisons.
 MAX_BLOCK_SIZE = 200
+# A pass of splitting also costs as much as comparing the pairs of this many such blocks.
+_BLOCKS_PER_PASS = 200
 
 
 def similar_pairs(
@@ -105,7 +107,8 @@ def _cuts(
     """
     sizes = key_sizes(names, candidates, key)
     crowded = save_step(sizes.where(F.least("n_left", "n_right") > max_block_size))
-    if crowded.isEmpty():
+    n_pairs = crowded.selectExpr("sum(double(n_left) * n_right)").first()[0] or 0
+    if n_pairs < _BLOCKS_PER_PASS * max_block_size**2:
         return None
     block, surprise = Window.partitionBy(*key), F.col("surprise")
     midway = F.sum(surprise).over(block.orderBy("place")) - surprise / 2

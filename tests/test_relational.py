@@ -220,7 +220,7 @@ def test_long_names_with_much_in_common_need_few_comparisons(spark, pattern, cou
     chance = random.Random(0)
     letters = ("".join(chance.choices(string.ascii_lowercase, k=22)) for _ in range(count))
     texts = list(map(pattern.format, letters))
-    names = frame(spark, "name string", [(f"{text[1:20]}?{text[21:]}!",) for text in texts])
+    names = frame(spark, "name string", [(f"{text[:20]}?{text[22:]}!",) for text in texts])
     pairs = pairs_to_compare(names, frame(spark, "candidate string", zip(texts)), [], 3)
     near = F.when(F.levenshtein("name_text", "candidate_text", 3) >= 0, F.col("name"))
     n_compared, n_found = pairs.agg(F.count("*"), F.count_distinct(near)).first()
