@@ -63,6 +63,8 @@ def save_large_step(rows: DataFrame) -> DataFrame:
     otherwise take up to half an hour.
     """
     saved = save_step(rows)
+    # Spark's listeners hold the latest plan a little longer; a small query lets them move on.
+    saved.select().isEmpty()
     rows.sparkSession._jvm.java.lang.System.gc()
     return saved
 
