@@ -8,7 +8,7 @@ however uneven the sources, and only the very last window can need padding.
 
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.mixture import Mixture
+from seedline.llm.shipping import broadcast_model
 from seedline.llm.token_ids import REMEMBERED_WORDS, Encoder
 from seedline.llm.words import chunks
 from seedline.sources.scratch import save_step
@@ -70,9 +71,8 @@ def pack(
     """
     sources = _named_sources(docs, proportions)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    new_encoder = partial(Encoder, end_id=layout.end_id, remembered_words=remembered_words)
-    id_type = new_encoder(definition).id_type
-    tokenized = save_step(_tokenize(docs, sources, definition, new_encoder))
+    encoder = Encoder(definition, layout.end_id, remembered_words)
+    tokenized = save_step(_tokenize(docs, sources, encoder))
     blocks = save_step(tokenized.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("size")))
     totals = blocks.groupBy("queue").agg(F.sum("size"), F.count("*")).collect()
     mixture = _mixture({queue: size for queue, size, _ in totals}, len(sources) + 1, proportions)
@@ -81,7 +81,7 @@ def pack(
     starts = blocks.select("queue", "block", (through_block - F.col("size")).alias("block_start"))
     if sum(n_blocks for _, _, n_blocks in totals) <= MAX_BROADCAST_ROWS:
         starts = F.broadcast(starts)
-    plan = {"mixture": mixture, "layout": layout, "id_type": id_type}
+    plan = {"mixture": mixture, "layout": layout, "id_type": encoder.id_type}
     names = F.array(*map(F.lit, [None, *sources])).cast("array<string>")
     return (
         tokenized.join(starts, ["queue", "block"])
@@ -124,16 +124,14 @@ def _mixture(
     return Mixture(sizes, [max(weight, 1) for weight in weights])
 
 
-def _tokenize(
-    docs: DataFrame, sources: list[str], definition: str, new_encoder: Callable[[str], Encoder]
-) -> DataFrame:
+def _tokenize(docs: DataFrame, sources: list[str], encoder: Encoder) -> DataFrame:
     """Each document's ``ids``, and its ``position`` in its queue within its ``block`` of rows."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    shared = broadcast_model(docs.sparkSession, encoder)
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, queued = None, [0] * (len(sources) + 1)
+        encoder, queued = shared.value, [0] * (len(sources) + 1)
         for chunk in chunks(batches):
-            encoder = encoder or new_encoder(shared.value)
             ids = encoder.encode(chunk["text"])
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.id_type.itemsize
             positions = []

@@ -1,8 +1,9 @@
 """Token ids of batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import re
-from array import array
-from string import punctuation
+from collections.abc import Callable
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,7 @@ from seedline.llm.words import split_words
 REMEMBERED_WORDS = 600_000
 
 # The letters of Latin-1, which no Unicode version or normal form splits or combines.
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"({_LETTER}++)([{re.escape(punctuation)}]*)")
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
 _TRIAL_TEXT = " It's  Ünï-cödé,\n\tStraße. A1 (23)!? two words é 日本 end "
 
 
@@ -33,14 +33,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         narrow = max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16
-        self._type_code = "H" if narrow else "I"
-        self.id_type = np.dtype(self._type_code)
-        self._merge = self._tokenizer.model.tokenize
+        self.id_type = np.dtype("<u2" if narrow else "<u4")
         self._end = self._packed([end_id])
         self._known: dict[str, bytes] = {}
-        self._spelling = self._letter_spellings()
+        self._spelling = spelling = self._letter_spellings()
+        self._caseless = ascii_uppercase.translate(spelling) == ascii_lowercase.translate(spelling)
         trial = pa.array([_TRIAL_TEXT])
-        self._by_word = bool(self._spelling) and self._by_words(trial) == self._by_texts(trial)
+        self._by_word = bool(spelling) and self._by_words(trial) == self._by_texts(trial)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text, as bytes of ``id_type``."""
@@ -56,42 +55,56 @@ class Encoder:
             return {}
         return {
             ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0]
-            for letter in re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+            for letter in _LETTERS
         }
 
     def _by_texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
+        return pa.array(self._encode_texts(texts.to_pylist()), pa.binary())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > self._remembered_words:
-            self._known.clear()
         words = split_words(texts, None)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = self._known.get
-        ids = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
-        ids = ids.take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-    def _encode_word(self, word: str) -> bytes:
-        """Encode and remember a new word. Plain letters go straight to the merge rules."""
-        plain, known = _PLAIN_WORD.fullmatch(word), self._known
-        if not plain:
-            ids = self._encode_whole(word)
-        elif plain[2]:
-            stem, marks = plain.groups()
-            ids = known.get(stem) or self._encode_word(stem)
-            ids += known.get(marks) or self._encode_word(marks)
-        else:
-            spelled = word.translate(self._spelling)
-            if spelled != word and word.isascii():
-                ids = known.get(spelled) or self._encode_word(spelled)
-            else:
-                ids = self._packed([token.id for token in self._merge(spelled)])
-        known[word] = ids
-        return ids
-
-    def _encode_whole(self, text: str) -> bytes:
-        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        stems, rests = _stems_and_rests(words.distinct)
+        ids = pc.binary_join_element_wise(
+            self._recall(pc.ascii_lower(stems) if self._caseless else stems, self._encode_stems),
+            self._recall(rests, self._encode_texts),
+            b"",
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(words.codes)), b"")
+
+    def _recall(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """Each word's ids. Common words come early, so a full memory keeps what it has."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        is_new = ids.is_null()
+        new = distinct[is_new.to_numpy(zero_copy_only=False)].tolist()
+        encoded = encode(new)
+        if len(self._known) < self._remembered_words:
+            self._known.update(zip(new, encoded))
+        return pc.replace_with_mask(ids, is_new, pa.array(encoded, pa.binary())).take(coded.indices)
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Plain letters need no normalising or splitting, and go straight to the merge rules."""
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, bounds, width = [], [0], self.id_type.itemsize
+        for stem in stems:
+            for token in merge(stem.translate(spelling)):
+                ids.append(token.id)
+            bounds.append(len(ids) * width)
+        packed = self._packed(ids)
+        return [packed[start:end] for start, end in pairwise(bounds)]
+
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
+        encode = self._tokenizer.encode
+        return [self._packed(encode(text, add_special_tokens=False).ids) for text in texts]
 
     def _packed(self, ids: list[int]) -> bytes:
-        return array(self._type_code, ids).tobytes()
+        return np.array(ids, self.id_type).tobytes()
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Split the words that are plain letters and then marks. Any other word is all rest."""
+    stems, marks = pc.ascii_rtrim(words, punctuation), pc.utf8_ltrim(words, _LETTERS)
+    stem_size, marks_size, size = map(pc.binary_length, (stems, marks, words))
+    plain = pc.equal(pc.add(stem_size, marks_size), size)
+    return pc.if_else(plain, stems, ""), pc.if_else(plain, marks, words)

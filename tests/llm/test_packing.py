@@ -31,10 +31,11 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("remembered_words", [0, 1000])
 @pytest.mark.parametrize("name", [jobs.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
-def test_encoder_agrees_with_the_tokenizer(name):
+def test_encoder_agrees_with_the_tokenizer(name, remembered_words):
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"), end_id=2)
+    encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"), 2, remembered_words)
     bits = st.sampled_from([*"aZßÉÿΣİ'st.,!1 \n\x0b\x1c\x85 ́😀", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
