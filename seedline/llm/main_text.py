@@ -1,15 +1,16 @@
 """The main text of web pages, chosen block by block by a bidirectional LSTM.
 
 The network reads a page's leaf blocks in order. A block is a vector of its tag path, its hashed
-words and its size, so each verdict can draw on the whole page.
+words and its shape, so each verdict can draw on the whole page.
 
 No labelled pages are needed. Training takes its labels from what the markup of a sample of pages
-says, and shows those pages in disguise: with cues hidden, names changed or clutter moved. The
+says, and shows those pages in disguise: with cues hidden, names changed or clutter added. The
 network thus learns to trust markup where it is there, and to use context where it is not.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,22 @@ Example = tuple[np.ndarray, np.ndarray]
 
 _WORD_BUCKETS = 64
 # The columns of a block's vector, after a constant in column 0.
-_IN_ARTICLE, _IN_CLUTTER, _SHAPE = 1, 2, slice(3, 5)
+_IN_ARTICLE, _IN_CLUTTER, _SHAPE = 1, 2, slice(3, 7)
+_OPENS_BOX, _IS_HEADLINE = _SHAPE.stop - 2, _SHAPE.stop - 1
 _PATH = slice(_SHAPE.stop, _SHAPE.stop + PATH_BITS)
 _WORDS = slice(_PATH.stop, _PATH.stop + _WORD_BUCKETS)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The fit sees at most ``max_pages`` pages, and ``end_blocks`` blocks from each end of one."""
+    """The fit sees at most ``max_pages`` pages, and at most ``max_blocks`` blocks of each.
+
+    Of a long run of blocks with one label, it sees ``end_blocks`` from either end.
+    """
 
     max_pages: int = 500
-    end_blocks: int = 20
+    max_blocks: int = 100
+    end_blocks: int = 10
     steps: int = 500
     batch_pages: int = 16
     learning_rate: float = 0.02
@@ -48,12 +54,11 @@ def train_block_labeller(pages: DataFrame, training: Training = Training()) -> B
 
     def examples(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            found = [blocks for html in chunk["html"].to_pylist() if (blocks := leaf_blocks(html))]
-            labels = list(map(marked_as_main, found))
-            for page in (*found, *labels):
-                del page[training.end_blocks : -training.end_blocks]
-            vectors = pa.array([page.tobytes() for page in _vectors(found)], pa.binary())
-            verdicts = pa.array(map(bytes, labels), pa.binary())
+            found = filter(None, map(leaf_blocks, chunk["html"].to_pylist()))
+            excerpts = [_excerpt(blocks, training) for blocks in found]
+            features = _vectors([blocks for blocks, _ in excerpts])
+            vectors = pa.array([page.tobytes() for page in features], pa.binary())
+            verdicts = pa.array([bytes(labels) for _, labels in excerpts], pa.binary())
             yield pa.record_batch({"vectors": vectors, "labels": verdicts})
 
     filled = pages.where("html IS NOT NULL").select("page_id", "html")
@@ -66,13 +71,7 @@ def train_block_labeller(pages: DataFrame, training: Training = Training()) -> B
         (np.frombuffer(vectors, np.float32).reshape(len(labels), -1), np.frombuffer(labels, bool))
         for vectors, labels in sample
     ]
-    random = np.random.default_rng(training.seed)
-    network = BiLstm(_WORDS.stop, random)
-    if known:
-        picks = random.integers(len(known), size=(training.steps, training.batch_pages))
-        batches = (zip(*(_disguised(*known[n], random) for n in numbers)) for numbers in picks)
-        network.fit(batches, np.linspace(training.learning_rate, 0, training.steps))
-    return network
+    return _fit(known, training)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
@@ -96,12 +95,33 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     ).mapInArrow(extract, "page_id long, url string, text string")
 
 
+def _excerpt(blocks: list[Block], training: Training) -> tuple[list[Block], list[bool]]:
+    """A page's blocks and labels with the long runs shortened, so no menu crowds out the rest."""
+    kept = []
+    for _, run in groupby(zip(blocks, marked_as_main(blocks)), key=lambda pair: pair[1]):
+        run = list(run)
+        del run[training.end_blocks : -training.end_blocks]
+        kept += run
+    del kept[training.max_blocks :]
+    return [block for block, _ in kept], [label for _, label in kept]
+
+
+def _fit(known: list[Example], training: Training) -> BiLstm:
+    random = np.random.default_rng(training.seed)
+    network = BiLstm(_WORDS.stop, random)
+    if known:
+        picks = random.integers(len(known), size=(training.steps, training.batch_pages))
+        batches = (zip(*(_disguised(*known[n], random) for n in numbers)) for numbers in picks)
+        network.fit(batches, np.linspace(training.learning_rate, 0, training.steps))
+    return network
+
+
 def _vectors(pages: list[list[Block]]) -> list[np.ndarray]:
     """For each page, a row of features per block."""
     blocks = [block for page in pages for block in page]
     rows = np.ones((len(blocks), _WORDS.stop), np.float32)
     if blocks:
-        texts, paths, rows[:, _IN_ARTICLE], rows[:, _IN_CLUTTER], link_shares = zip(*blocks)
+        texts, paths, rows[:, _IN_ARTICLE], rows[:, _IN_CLUTTER], linked, tags, _ = zip(*blocks)
         packed = b"".join(path.to_bytes(PATH_BITS // 8) for path in paths)
         bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, PATH_BITS)
         rows[:, _PATH] = bits / np.maximum(bits.sum(axis=1, keepdims=True, dtype=np.float32), 1)
@@ -110,15 +130,23 @@ def _vectors(pages: list[list[Block]]) -> list[np.ndarray]:
         counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
         n_words = np.diff(words.offsets)
         rows[:, _WORDS] = counts / (n_words[:, None] + 1)
-        rows[:, _SHAPE] = np.column_stack([link_shares, np.tanh(np.log1p(n_words) / 4)])
+        boxes = [(number, block.box) for number, page in enumerate(pages) for block in page]
+        opens_box = [box != before for before, box in pairwise([None, *boxes])]
+        sizes, is_headline = np.tanh(np.log1p(n_words) / 4), [tag == "h1" for tag in tags]
+        rows[:, _SHAPE] = np.column_stack([linked, sizes, opens_box, is_headline])
     return np.split(rows, np.cumsum(list(map(len, pages)), dtype=int))[:-1]
 
 
 def _disguised(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Example:
     """The page as another site might have marked it up."""
     bare, no_article_cue, no_clutter_cue, renamed, intrusion, reshaped = random.random(6) < 0.3
-    kept = labels if bare and labels.any() else np.ones(len(labels), bool)
-    vectors, labels = vectors[kept], labels[kept]
+    vectors, labels = vectors.copy(), labels.copy()
+    if bare and labels.any():
+        kept = np.flatnonzero(labels)[random.integers(labels.sum()) :]
+        vectors, labels = vectors[kept], labels[kept]
+        vectors[0, _OPENS_BOX] = 1
+    elif vectors[labels, _IS_HEADLINE][:1].any() and random.random() < 0.5:
+        vectors, labels = _surrounded(vectors, labels, random)
     if no_article_cue:
         vectors[:, _IN_ARTICLE] = 0
     if no_clutter_cue:
@@ -127,9 +155,24 @@ def _disguised(vectors: np.ndarray, labels: np.ndarray, random: np.random.Genera
         start = random.integers(len(labels))
         run = slice(start, start + random.integers(1, 6))
         vectors[run, _IN_CLUTTER], labels[run] = 1, False
+        vectors[start, _OPENS_BOX] = vectors[run.stop : run.stop + 1, _OPENS_BOX] = 1
     if no_article_cue or no_clutter_cue or renamed:
         for part in (_PATH, _WORDS):
             vectors[:, part] = random.permutation(vectors[:, part], axis=1)
-    if reshaped and not no_article_cue:
-        vectors[:, _SHAPE] = random.random((len(labels), 2))
+    # An article that is marked as such may have any shape, and any number of boxes.
+    if (marked := vectors[:, _IN_ARTICLE].any()) and reshaped:
+        vectors[:, _SHAPE] = random.random(vectors[:, _SHAPE].shape)
+    elif marked:
+        vectors[random.random(len(labels)) < random.random(), _OPENS_BOX] = 1
     return vectors, labels
+
+
+def _surrounded(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Example:
+    """Add boxes of the page's own prose around its article, as notices and comments would be."""
+    main = np.flatnonzero(labels)
+    added = vectors[random.choice(main, random.integers(1, 8))]
+    added[:, [_IN_ARTICLE, _IS_HEADLINE]] = 0
+    added[:, _PATH] = random.permuted(added[:, _PATH], axis=1)
+    places = np.sort(random.choice([main[0], main[-1] + 1], len(added), p=[0.3, 0.7]))
+    added[:, _OPENS_BOX] = (np.diff(places, prepend=-1) > 0) | (random.random(len(added)) < 0.5)
+    return np.insert(vectors, places, added, axis=0), np.insert(labels, places, False)

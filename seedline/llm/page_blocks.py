@@ -3,10 +3,13 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 from zlib import crc32
 
 PATH_BITS = 256
+# With every box between it and the headline, prose counts this much less as the article.
+_FADING = 0.25
 
 # HTML's elements without content, within a line, never shown as text, and closed by a sibling.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -23,14 +26,21 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# The blocks that running text is made of. Any other block is a box, which lays out the page.
+_RUNNING_TEXT = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # Tags, and words of class, id and role, by which a page marks its article or what surrounds it.
 _ARTICLE_CUES = set("article articlebody entry main post story".split())
 _CLUTTER_CUES = set(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog footer form header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
+# Classes such as "has-sidebar" and "tag-social" say what an element has, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)(?=[-_A-Z])\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 # Whatever is opened and never closed takes the rest of the page, as in a browser. The standard
 # library's parser instead tries again at every "<", which takes quadratic time on such pages.
 _TOKEN = re.compile(
@@ -49,13 +59,18 @@ _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """A block's text, its ancestors' names hashed into the bits of ``path``, and what they say."""
+    """A block's text, its ancestors' names hashed into the bits of ``path``, and what they say.
+
+    ``tag`` is the block's own, and ``box`` numbers the nearest element that lays it out.
+    """
 
     text: str
     path: int
     in_article: bool
     in_clutter: bool
     link_share: float
+    tag: str
+    box: int
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -67,16 +82,29 @@ def leaf_blocks(html: str) -> list[Block]:
         elif closes:
             reader.end_tag(tag.lower())
         elif tag:
-            reader.start_tag(tag.lower(), attributes.lower())
+            reader.start_tag(tag.lower(), attributes)
     reader.end_block()
     return reader.blocks
 
 
 def marked_as_main(blocks: list[Block]) -> list[bool]:
-    """What the markup says of each block. Where it marks no article, prose counts as one."""
+    """What the markup says of each block.
+
+    Where it marks no article, that is the headline and the box with the most prose near it.
+    """
     if any(block.in_article and not block.in_clutter for block in blocks):
         return [block.in_article and not block.in_clutter for block in blocks]
-    return [block.link_share < 0.5 and not block.in_clutter for block in blocks]
+    prose = [n for n, block in enumerate(blocks) if block.link_share < 0.5 and not block.in_clutter]
+    headlines = [n for n in prose if blocks[n].tag == "h1"][:1]
+    sizes = Counter()
+    for n in prose:
+        if n > max(headlines, default=-1):
+            sizes[blocks[n].box] += len(blocks[n].text)
+    fading = _FADING if headlines else 1
+    weights = {box: size * fading**rank for rank, (box, size) in enumerate(sizes.items())}
+    best = max(weights, key=weights.get, default=None)
+    main = {*headlines, *(n for n in prose if blocks[n].box == best)}
+    return [n in main for n in range(len(blocks))]
 
 
 class _Element(NamedTuple):
@@ -84,9 +112,10 @@ class _Element(NamedTuple):
 
     tag: str = ""
     block_depth: int = 0
+    box: int = 0
     path: int = 0
     in_article: bool = False
-    in_clutter: bool = False
+    clutter: frozenset[str] = frozenset()
     in_link: bool = False
     unseen: bool = False
 
@@ -97,6 +126,7 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._open, self._n_open = [_Element()], Counter()
+        self._box_numbers = count(1)
         self._texts: list[tuple[str, _Element]] = []
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -110,7 +140,7 @@ class _Reader:
         if tag == "br":
             self.add_text(" ")
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(self._element(tag, dict(_ATTRIBUTE.findall(attributes)), is_block))
+            self._open.append(self._element(tag, attributes, is_block))
             self._n_open[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -127,9 +157,10 @@ class _Reader:
             sizes, places = zip(*((len(data), place) for data, place in texts if data.strip()))
             linked = sum(size for size, place in zip(sizes, places) if place.in_link)
             in_article = any(place.in_article for place in places)
-            in_clutter = all(place.in_clutter for place in places)
+            in_clutter = all(place.clutter for place in places)
+            first, tag = places[0], self._open[places[0].block_depth].tag
             self.blocks.append(
-                Block(text, places[0].path, in_article, in_clutter, linked / sum(sizes))
+                Block(text, first.path, in_article, in_clutter, linked / sum(sizes), tag, first.box)
             )
 
     def _close(self, tag: str) -> None:
@@ -140,23 +171,36 @@ class _Reader:
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
 
-    def _element(self, tag: str, attrs: dict, is_block: bool) -> _Element:
-        parent, names = self._open[-1], {tag}
-        # The classes of these elements describe the page, as in "has-sidebar", not a part of it.
-        if attrs and tag not in ("html", "body", "main"):
-            spelled = " ".join(attrs.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            names.update(re.findall("[a-z]+", spelled))
-        path = parent.path
+    def _element(self, tag: str, attributes: str, is_block: bool) -> _Element:
+        parent = self._open[-1]
+        names, hidden = _described(tag, attributes) if attributes else ({tag}, False)
+        path, clutter = parent.path, parent.clutter
         for name in names:
             path |= 1 << crc32(name.encode()) % PATH_BITS
-        # An article's own header holds its title.
-        clutter = (names & _CLUTTER_CUES) - ({"header"} if self._n_open["article"] else set())
+        # Some sites put the whole page into one form.
+        if tag == "main" or (tag == "article" and clutter == {"form"}):
+            clutter = frozenset()
+        if cues := names & _CLUTTER_CUES:
+            # An article's own header holds its title.
+            clutter |= cues - {"header"} if self._n_open["article"] else cues
         return _Element(
             tag,
             len(self._open) if is_block else parent.block_depth,
+            next(self._box_numbers) if is_block and tag not in _RUNNING_TEXT else parent.box,
             path,
-            parent.in_article or bool(names & _ARTICLE_CUES),
-            bool(clutter) or (parent.in_clutter and tag != "main"),
+            parent.in_article or not names.isdisjoint(_ARTICLE_CUES),
+            clutter,
             parent.in_link or tag == "a",
-            parent.unseen or tag in _UNSEEN or "hidden" in attrs,
+            parent.unseen or tag in _UNSEEN or hidden,
         )
+
+
+def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
+    """The words that name an element, and whether its attributes hide it."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = {tag}
+    # The classes of these elements describe the page, not a part of it.
+    if tag not in ("html", "body", "main"):
+        for key in values.keys() & {"class", "id", "role", "itemprop"}:
+            names.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", values[key]))))
+    return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

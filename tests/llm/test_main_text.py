@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from seedline.llm.page_blocks import leaf_blocks
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, stored
+from tests.llm.layouts import LAYOUTS, page_and_article
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -42,6 +44,23 @@ def test_blocks_follow_the_rendering():
     assert [block.in_clutter for block in blocks] == [True, False, False, False, False]
 
 
+@pytest.mark.parametrize(
+    "opening, in_clutter",
+    [
+        ("<div class=cookieNotice>", True),
+        ("<DIV CLASS='SITE-FOOTER'>", True),
+        ("<div class=notice>", True),
+        ("<div class='page has-sidebar noAds'>", False),
+        ("<div class='tag-news sidebar'>", True),
+        ("<form><article>", False),
+        ("<article><form>", True),
+        ("<form><aside><article>", True),
+    ],
+)
+def test_clutter_is_told_by_what_an_element_is(opening, in_clutter):
+    assert [block.in_clutter for block in leaf_blocks(opening + "a")] == [in_clutter]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <a <li> </b> <td> <svg> <![ &# ; > < x <!-- </".split())))
 def test_any_markup_can_be_read(bits):
@@ -86,6 +105,20 @@ def test_context_finds_the_article_of_held_out_pages_without_cues(spark, data_di
     assert np.mean([row.text == article_of(pages[row.page_id]) for row in found]) > 0.9
 
 
+def test_one_labeller_learns_many_layouts_with_and_without_cues(spark):
+    def pages(seeds: range):
+        rows = [(n, layout, page_and_article(layout, n)[0]) for layout in LAYOUTS for n in seeds]
+        return frame(spark, PAGES, rows)
+
+    found = extract_main_text(pages(range(100, 140)), train_block_labeller(pages(range(50))))
+    exact = Counter(
+        layout
+        for seed, layout, text in found.collect()
+        if text.split("\n") == page_and_article(layout, seed)[1]
+    )
+    assert all(exact[layout] >= 38 for layout in LAYOUTS), exact
+
+
 def test_other_layouts_and_odd_rows(spark, labeller):
     lines = [prose(seed, 5 + seed % 40) for seed in range(3000)]
     body = "".join(f"<p>{line}" for line in lines[:4])
