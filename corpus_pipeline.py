@@ -10,6 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedline.llm.batching import small_batches, use_small_batches
 from seedline.llm.decontamination import drop_contaminated
 from seedline.llm.exact_dedup import drop_copies
 from seedline.llm.jaccard_join import drop_near_duplicates
@@ -21,16 +22,12 @@ from seedline.sources.scratch import save_large_step
 
 # The same executors run all five stages and keep the buffers that any of them needed, so the
 # pipeline gives up a little speed for less memory.
-SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
 REMEMBERED_WORDS = 100_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's languages rejects."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_rejected(spread(docs), corpus_language_model(docs))
 
 
@@ -41,28 +38,22 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group that is linked by 80% of its five-word shingles."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into windows that each hold the corpus's mixture of sources."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return packed_pieces(docs, remembered_words=REMEMBERED_WORDS)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    for name, value in SMALL_BATCHES.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", remove_exact_copies),
@@ -76,9 +67,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return every window's pieces and ids."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
-    for stage in filters:
-        docs = save_large_step(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with small_batches(spark):
+        for stage in filters:
+            docs = save_large_step(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
