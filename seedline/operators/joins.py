@@ -46,7 +46,7 @@ def tiled_join(
     rows are salted into strips, and every two strips meet as a tile. Other keys are not copied.
     """
     sizes = ("n_left", "n_right")
-    is_crowded = (F.least(*sizes) > 1) & (F.greatest(*sizes) > rows_per_tile)
+    is_crowded = (F.least(*sizes) > 0) & (F.greatest(*sizes) > rows_per_tile)
     crowded = save_step(key_sizes(left, right, keys).where(is_crowded))
     if crowded.isEmpty():
         return left.join(right, list(keys))

@@ -15,10 +15,16 @@ _HISTOGRAM_BITS = 11
 
 
 def numbered(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    out_of: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1. ``order`` must not tie, and group columns are not null.
 
+    ``out_of`` names a further column for the size of the row's group.
+
     A window would send a whole group to one task. Here a range sort lets a group span many
     tasks, and a row's number is its place in its range plus the group's rows in earlier ranges.
     The sorted rows are materialized because sampled range bounds differ from run to run.
@@ -30,13 +36,14 @@ def numbered(
     )
     through_range = Window.partitionBy(*group).orderBy("_range")
     earlier_rows = F.sum("_size").over(through_range) - F.col("_size")
+    sizes = {out_of: F.sum("_size").over(Window.partitionBy(*group))} if out_of else {}
     shifts = (
         ranged.groupBy(*group, "_range")
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
-        .select(*group, "_range", (earlier_rows + 1 - F.col("_first_place")).alias("_shift"))
+        .withColumns({"_shift": earlier_rows + 1 - F.col("_first_place"), **sizes})
     )
-    number = F.col("_place") + F.col("_shift")
-    return lookup(ranged, shifts, [*group, "_range"]).select(*rows.columns, number.alias(name))
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return lookup(ranged, shifts, [*group, "_range"]).select(*rows.columns, number, *sizes)
 
 
 def values_at(
