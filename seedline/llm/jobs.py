@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.llm import exact_dedup
+from seedline.llm.byte_pairs import BytePairCodec
 from seedline.llm.decontamination import find_contamination
 from seedline.llm.jaccard_join import Similarity, near_duplicate_classes
 from seedline.llm.language_id import LanguageModel, identify_languages, train_language_model
 from seedline.llm.main_text import extract_main_text, train_block_labeller
+from seedline.llm.manifest import build_manifest
 from seedline.llm.packing import pack
 from seedline.llm.secret_scan import KINDS, find_secrets
+from seedline.llm.spelling import group_variants, word_occurrences
 from seedline.llm.substring_dedup import remove_repeats
 from seedline.llm.toxicity import score_toxicity, train_toxicity_model
 from seedline.sources.inputs import spread
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-DEFAULT_TOKENIZER = "word_bpe_49k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def mixture_packing(
@@ -120,6 +124,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and digest both results."""
+    codec = BytePairCodec(spark, tokenizer_file or _stock_tokenizer(BYTE_LEVEL_TOKENIZER))
+    return codec.encode(spread(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.col("n_leaves").cast("long"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the corpus a Merkle root, and every document the proof that it belongs to that root."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the corpus's words under the commoner words that are one edit away."""
+    return group_variants(word_occurrences(spread(read_table(spark, data_dir, "documents"))))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder, with whatever columns it has."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -127,10 +155,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, **options) -> DataFrame:
     """One row per piece of the packed windows, with the ``ids`` that it has there and their CRC."""
-    if tokenizer_file is None:
-        if TOKENIZER_FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"name a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE}")
-        tokenizer_file = os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER)
+    tokenizer_file = tokenizer_file or _stock_tokenizer(PACKING_TOKENIZER)
 
     def with_ids(piece: Column) -> Column:
         start, length = (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int")
@@ -149,6 +174,12 @@ def corpus_language_model(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.where(~_language_holdout()))
 
 
+def _stock_tokenizer(name: str) -> str:
+    if TOKENIZER_FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE}")
+    return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], name)
+
+
 def _language_holdout() -> Column:
     return _in_fold(1, of=3)
 

@@ -19,11 +19,13 @@ AT_NON_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in A
 MIXER = np.int64(0x9E3779B97F4A7C15 - 2**64)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows of about ``CHUNK_BYTES``, to bound working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        chunk_no = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+        chunk_no = (np.cumsum(sizes) - sizes) // (max_bytes or CHUNK_BYTES)
         starts = np.flatnonzero(np.diff(chunk_no, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

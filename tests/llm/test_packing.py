@@ -21,7 +21,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 SMALL = Layout(window=48, lane_windows=5)
 
 
-def vocabulary(name: str = jobs.DEFAULT_TOKENIZER) -> str:
+def vocabulary(name: str = jobs.PACKING_TOKENIZER) -> str:
     return str(Path(os.environ[jobs.TOKENIZER_FOLDER_VARIABLE], name))
 
 
@@ -32,7 +32,7 @@ def ids_of():
 
 
 @pytest.mark.parametrize("remembered_words", [0, 1000])
-@pytest.mark.parametrize("name", [jobs.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_encoder_agrees_with_the_tokenizer(name, remembered_words):
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"), 2, remembered_words)
