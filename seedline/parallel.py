@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps side by side and return their results in order.
 
     One step's tasks then fill the cores that another's last stages leave idle. All steps end
-    before the first failure is raised, and each stays in the caller's job group.
+    before the first failure is raised, and each stays in the caller's job group and scratch run.
     """
     with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

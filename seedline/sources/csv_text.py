@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.text import normalize_header
+from seedline.sources.csv_chunks import lines_by_chunks
+from seedline.sources.scratch import owns_scratch
+
+CHUNK_CHARS = 1 << 20
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -28,29 +32,43 @@ def csv_fields(line: Column) -> Column:
     return F.transform(values, lambda value: F.when(value != "", value))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+@owns_scratch
+def csv_records(files: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Replace the column ``content`` by one row per record after the header.
 
     Adds ``header``, ``record_no`` (from 1), the record's ``line`` and ``fields``, and whether it
     is ``malformed``, which means longer or shorter than the header. A file without records keeps
-    one row with a null ``record_no``, so that it can still be reported.
+    one row with a null ``record_no``, so that it can still be reported. A file larger than a
+    chunk is parsed by many tasks, with the same result; the others are not shuffled.
     """
     carried = [name for name in files.columns if name != "content"]
-    lines = F.col("lines")
-    return (
-        files.select(*carried, csv_lines(F.col("content")).alias("lines"))
+    files = files.select(F.struct(*carried).alias("file"), "content")
+    is_large, lines = F.zeroifnull(F.octet_length("content")) > chunk_chars, F.col("lines")
+    records = (
+        files.where(~is_large)
+        .select("file", csv_lines(F.col("content")).alias("lines"))
         .select(
-            *carried,
-            F.transform(csv_fields(F.get(lines, 0)), normalize_header).alias("header"),
+            "file",
+            _header(F.get(lines, 0)),
             F.slice(lines, 2, F.array_size(lines)).alias("body"),
         )
-        .select(*carried, "header", F.posexplode_outer("body").alias("record_no", "line"))
+        .select("file", "header", F.posexplode_outer("body").alias("record_no", "line"))
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+    )
+    if not files.where(is_large).isEmpty():
+        chunked = lines_by_chunks(files.where(is_large), chunk_chars, csv_lines, _header)
+        records = records.union(chunked)
+    return (
+        records.select("file.*", "header", "record_no", "line")
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("malformed", F.array_size("fields") != F.array_size("header"))
     )
 
 
+def _header(line: Column) -> Column:
+    return F.transform(csv_fields(line), normalize_header).alias("header")
+
+
 def _unquote(field: Column) -> Column:
     """Text after the closing quote is kept, as spreadsheets keep it."""
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'

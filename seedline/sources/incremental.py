@@ -1,31 +1,41 @@
 """Doing work only for the parts of an input that have changed since the last run."""
 
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.arrays import is_among
-from seedline.sources.scratch import save_step
+from seedline.sources.manifest import ALL_ROWS, FileManifest
 from seedline.sources.tables import Table
 from seedline.sources.warehouse import Warehouse, distinct_values
 
+PROGRESS_PREFIX = "parts_taken_by_"
+
 
 class InputRecord:
-    """A lasting checksum of each ``part`` of some inputs, and the parts that differ from it.
+    """A lasting checksum of each ``part`` of some scans, and the parts that differ from it.
 
-    Finding them takes one scan, which shuffles only the checksums. Unlike a high-water mark, this
-    notices a row of any id or date, and also one that was corrected or withdrawn.
+    Today's checksums come from a :class:`FileManifest`, so only new files are read for them.
+    Unlike a high-water mark, this notices a row of any id or date, and also one that was corrected
+    or withdrawn. Files that were merely compacted or moved change no part.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, inputs: Sequence[DataFrame], part: Column):
-        hashed = (rows.select(part.alias("part"), _row_hash(rows)) for rows in inputs)
-        sums = reduce(DataFrame.union, hashed).groupBy("part").agg(F.sum("hash").alias("checksum"))
-        self._warehouse, self._now = warehouse, save_step(sums.dropna())
-        self._table = Table.like(f"inputs_taken/{name}", sums)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        scans: Sequence[DataFrame],
+        part: Column,
+        view: str = ALL_ROWS,
+    ):
+        name = name.replace("/", "_")
+        self.manifest = FileManifest(warehouse, f"files_for_{name}", scans, part, view)
+        self._warehouse, self._now = warehouse, self.manifest.checksums()
+        self._table = Table.like(PROGRESS_PREFIX + name, self._now)
         both = self._now.union(warehouse.read_or_empty(self._table))
-        unpaired = both.groupBy(*sums.columns).count().where("count = 1")
+        unpaired = both.groupBy(*both.columns).count().where("count = 1")
         self.changed = distinct_values(unpaired, "part")
 
     def commit(self, pending: Collection = ()) -> None:
@@ -34,27 +44,45 @@ class InputRecord:
 
 
 def refresh(
-    warehouse: Warehouse, table: Table, inputs: Sequence[DataFrame], build: Callable[..., DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    scans: Sequence[DataFrame],
+    build: Callable[..., DataFrame],
+    view: str = ALL_ROWS,
 ) -> DataFrame:
-    """Bring a table up to date with inputs that fall into its partitions, and read it back.
+    """Bring a table up to date with scans that fall into its partitions, and read it back.
 
-    ``build`` is given the table's rows and then each input's, all narrowed to the partitions whose
-    input has changed, and returns those partitions anew. A run that stops is simply done again.
+    ``build`` is given the table's rows and then each scan's, all narrowed to the partitions whose
+    input has changed, and returns those partitions anew. Only files with rows for them are opened.
+    A run that stops is simply done again.
     """
     warehouse.finish_rewrite(table)
-    record = InputRecord(warehouse, table.name, inputs, F.expr(table.folder))
+    record = InputRecord(warehouse, table.name, scans, F.expr(table.folder), view)
     if not warehouse.holds(table):
-        warehouse.replace(table, build(warehouse.read_or_empty(table), *inputs))
+        warehouse.fill(table, build(warehouse.read_or_empty(table), *scans))
     elif record.changed:
-        narrowed = (rows.where(is_among(table.folder, record.changed)) for rows in inputs)
         current = warehouse.read_folders(table, record.changed)
-        warehouse.rewrite(table, record.changed, build(current, *narrowed))
+        rebuilt = build(current, *record.manifest.rows_of(record.changed))
+        warehouse.rewrite(table, record.changed, rebuilt)
     if record.changed:
         record.commit()
     return warehouse.read(table)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """The hash skips nulls, so it is told where they are. As a decimal, its sum cannot overflow."""
-    nulls = map(F.isnull, rows.columns)
-    return F.xxhash64(*rows.columns, *nulls).cast("decimal(20, 0)").alias("hash")
+def rebuild_if_stale(
+    warehouse: Warehouse,
+    name: str,
+    built_from: str,
+    build: Callable[[Warehouse], DataFrame],
+    **layout,
+) -> DataFrame:
+    """Read a table, after replacing it unless it was last built from the same inputs.
+
+    What ``build`` writes on the way is committed with it. ``layout`` sets fields of the table.
+    """
+    with warehouse.transaction(f"build {name}") as run:
+        current = run.version(name)
+        if current and current.built_from == built_from:
+            return run.table(name)
+        rows = build(run)
+        return run.replace(replace(Table.like(name, rows), **layout), rows, built_from=built_from)

@@ -9,14 +9,19 @@ from seedline.functions.arrays import literal_rows
 from seedline.sources.tables import Table
 
 
+def input_path(data_dir: str, table: Table) -> str:
+    """Where an input table is: ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return f"{data_dir}/{table.name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, against its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    """Read an input table against its declared schema."""
+    return spark.read.schema(table.ddl).parquet(input_path(data_dir, table))
 
 
 def write_input(rows: DataFrame, data_dir: str, table: Table) -> None:
     """Create an input table. One that exists already is never written over."""
-    table.conform(rows).write.mode("error").parquet(f"{data_dir}/{table.name}.parquet")
+    table.conform(rows).write.mode("error").parquet(input_path(data_dir, table))
 
 
 def small_table(

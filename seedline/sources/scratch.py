@@ -1,20 +1,77 @@
-"""Intermediate results that outlive the loss of an executor."""
+"""Intermediate results that outlive the loss of an executor, but not the run that needs them.
+
+Each is a folder of a fresh name under the cluster's shared folder. The innermost
+:class:`ScratchRun` owns it, and deletes it once no result reads it. Only such folders are ever
+deleted. Outside any run, scratch is simply left in place.
+"""
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
 from threading import Lock
+from typing import ParamSpec
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedline.sources.folders import Folders
+from seedline.sources.lineage import folders_read
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _changing_settings = Lock()
+_innermost_run: ContextVar["ScratchRun | None"] = ContextVar("scratch_run", default=None)
+_Arguments = ParamSpec("_Arguments")
+
+
+class ScratchRun:
+    """A block that owns the scratch made inside it, and deletes it when it ends or fails."""
+
+    def __init__(self):
+        self._owned: dict[str, Folders] = {}
+
+    def __enter__(self) -> "ScratchRun":
+        self._outer = _innermost_run.get()
+        self._token = _innermost_run.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _innermost_run.reset(self._token)
+        self.keep_only()
+
+    def adopt(self, folders: Folders, location: str) -> None:
+        """Become the owner of a folder that has just been made for this run."""
+        self._owned[folders.qualified(location)] = folders
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Delete now whatever these rows do not read, as a loop does after each step."""
+        for location in self._owned.keys() - set().union(*map(folders_read, needed)):
+            self._owned.pop(location).remove(location)
+
+    def hand_over(self, result: DataFrame) -> DataFrame:
+        """Let the scratch that a result reads outlive the block. It passes to the run outside."""
+        if self._owned:
+            for location in self._owned.keys() & folders_read(result):
+                folders = self._owned.pop(location)
+                if self._outer:
+                    self._outer.adopt(folders, location)
+        return result
+
+
+def owns_scratch(work: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job or operator leave only the scratch that its result still reads."""
+
+    @wraps(work)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        with ScratchRun() as scratch:
+            return scratch.hand_over(work(*arguments, **options))
+
+    return run
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +93,24 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/seedline-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A path to write to, which the current run will delete when it is no longer read."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    if run := _innermost_run.get():
+        run.adopt(Folders(spark), folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, which cuts their lineage."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if run := _innermost_run.get():
+        (checkpoint,) = folders_read(saved)
+        run.adopt(Folders(rows.sparkSession), checkpoint)
+    return saved
 
 
 def save_step(rows: DataFrame) -> DataFrame:
@@ -51,7 +120,7 @@ def save_step(rows: DataFrame) -> DataFrame:
     their digits multiply too, until planning alone stalls the job.
     """
     spark = rows.sparkSession
-    folder = new_run_folder(spark)
+    folder = scratch_folder(spark)
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -19,7 +19,8 @@ class Table:
     """A table's name, its typed columns and the columns that it is stored by.
 
     ``optional`` columns are those that only some of the table's writers know. ``derived`` ones
-    are computed from the others, by SQL, when rows are written.
+    are computed from the others, by SQL, when rows are written. A table with ``bucket_by`` is
+    stored in ``n_buckets`` files, so that a join on those columns need not shuffle it.
     """
 
     name: str
@@ -28,6 +29,13 @@ class Table:
     optional: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    n_buckets: int = 0
+
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> "Table":
+        """A table whose fields have been through JSON."""
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in stored.items()})
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, *partition_by: str) -> "Table":

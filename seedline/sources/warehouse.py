@@ -1,17 +1,29 @@
-"""A folder of Parquet tables, one subfolder each, on any file system that Spark can write to."""
+"""A folder of Parquet tables, on any file system that Spark can write to.
 
-from collections.abc import Collection
+A table that is replaced whole gets a new folder under ``versions`` each time, and a commit then
+makes that folder the current one. So nothing is deleted to make room, a reader is never disturbed,
+and a run that stops leaves only folders that no commit names. A table that is only ever appended
+to or updated by partition stays in the subfolder of its name.
+"""
+
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from seedline.sources import catalog
+from seedline.sources.commits import Commit, CommitLog, Version
+from seedline.sources.folders import Folders
 from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
 from seedline.sources.tables import Table
 
 SMALL_FILE_BYTES = 1 << 20
+VERSIONS = "versions"
 _WRITTEN, _PUBLISHED = "written", "published"
 
 
@@ -26,22 +38,50 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
-        self._marking = Lock()
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.folders = Folders(spark)
+        self.log = CommitLog(self.folders, f"{self.root}/_commits")
+
+    def version(self, name: str) -> Version | None:
+        """The current version of a table, or None if it has never been replaced whole."""
+        return self.log.latest().versions.get(name)
+
+    def snapshot(self, commit_no: int | None = None) -> "Snapshot":
+        """The tables as of one commit, by default the latest, whatever is committed later."""
+        return Snapshot(self, self.log.latest() if commit_no is None else self.log.get(commit_no))
+
+    @contextmanager
+    def transaction(self, note: str) -> Iterator["Snapshot"]:
+        """A snapshot whose replaced tables become current together, if the block ends well."""
+        run = self.snapshot()
+        yield run
+        run.commit(note)
 
     def path(self, table: Table) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{table.name}"
+        """The folder that holds a table now."""
+        version = self.version(table.name)
+        return f"{self.root}/{version.folder if version else table.name}"
 
     def holds(self, table: Table) -> bool:
         """Whether a write to the table has finished. A half-written first load does not count."""
-        return self.is_marked(table, _WRITTEN)
+        return self.version(table.name) is not None or self.is_marked(table, _WRITTEN)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table that must have been written."""
+        if self.version(table.name):
+            return self.table(table.name)
         if not self.holds(table):
             raise FileNotFoundError(f"table {table.name} has not been written under {self.root}")
-        return self.spark.read.schema(table.ddl).parquet(self.path(table)).select(*table.columns)
+        return self._scan(table, self.path(table))
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a table that has been replaced whole, with the columns that it was given."""
+        version = self.version(name)
+        if not version:
+            raise FileNotFoundError(f"table {name} has not been committed under {self.root}")
+        location = self.folders.qualified(f"{self.root}/{version.folder}")
+        if version.table.bucket_by:
+            return catalog.register(self.spark, version, location)
+        return self._scan(version.table, location)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table, or no rows before its first write."""
@@ -49,42 +89,61 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows of some partitions, which need not exist. No other partition is even listed."""
-        paths = [f"{self.path(table)}/{name}" for name in folders if self._has(table, name)]
+        base = self.path(table)
+        paths = list(filter(self.folders.exists, (f"{base}/{name}" for name in folders)))
         if not paths:
             return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
         return reader.parquet(*paths).select(*table.columns)
 
     def n_small_files(self, table: Table, folder: str) -> int:
         """How many more files a partition has than its size calls for."""
-        if not self._has(table, folder):
-            return 0
-        file_system, path = self._locate(table, folder)
-        content = file_system.getContentSummary(path)
-        return content.getFileCount() - content.getLength() // SMALL_FILE_BYTES
-
-    def replace(self, table: Table, rows: DataFrame, catalog_name: str | None = None) -> DataFrame:
-        """Replace a table and read it back. With a catalog name, SQL can query it by that name."""
-        writer = self._writer(table, rows).mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        if catalog_name:
-            writer.saveAsTable(catalog_name)
-        else:
-            writer.save()
-        self.mark(table, _WRITTEN)
-        return self.spark.table(catalog_name) if catalog_name else self.read(table)
+        n_files, n_bytes = self.folders.size(f"{self.path(table)}/{folder}")
+        return n_files - n_bytes // SMALL_FILE_BYTES
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        catalog_name: str | None = None,
+        built_from: str | None = None,
+    ) -> DataFrame:
+        """Replace a table, with rows that may derive from it, and read it back.
+
+        With a catalog name, SQL can query the table by that name.
+        """
+        with self.transaction(f"replace {table.name}") as run:
+            version = Version(table, f"{VERSIONS}/{table.name}/{uuid.uuid4().hex}", built_from)
+            location = self.folders.qualified(f"{self.root}/{version.folder}")
+            if table.bucket_by:
+                _writer(table, rows).saveAsTable(catalog.catalog_id(version), path=location)
+            else:
+                _writer(table, rows).save(location)
+            run.stage(table.name, version)
+            if catalog_name:
+                view = self.spark, catalog_name, version, location
+                run.after_commit(partial(catalog.point_view_at, *view))
+            return run.read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result or report, which takes its columns from the rows, and read it back."""
         return self.replace(Table.like(name, rows), rows)
 
+    def fill(self, table: Table, rows: DataFrame) -> None:
+        """Give a table that is updated in place its first rows, over those of a stopped attempt."""
+        writer = _writer(table, rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").save(self.path(table))
+        self.mark(table, _WRITTEN)
+
     def create_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Read a table, after filling it with the given rows if this is its first use."""
-        return self.read(table) if self.holds(table) else self.replace(table, rows)
+        if not self.holds(table):
+            self.fill(table, rows)
+        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it on the first call."""
-        self._writer(table, rows).mode("append").save()
+        _writer(table, rows).mode("append").save(self.path(table))
         self.mark(table, _WRITTEN)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -92,8 +151,8 @@ class Warehouse:
 
         The rows may be derived from the table itself: Spark swaps files in after the last task.
         """
-        writer = self._writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save()
+        writer = _writer(table, rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
         self.mark(table, _WRITTEN)
 
     def rewrite(
@@ -106,7 +165,7 @@ class Warehouse:
         """
         staging = _staging(table)
         if not (once_for and self.is_marked(staging, once_for)):
-            self.replace(staging, rows)
+            self.fill(staging, rows)
             self.mark(staging, once_for or _WRITTEN)
         staged = self.read(staging)
         for folder in folders - distinct_values(staged, table.folder):
@@ -136,31 +195,73 @@ class Warehouse:
 
     def mark(self, table: Table, label: str) -> None:
         """Leave a label on a table. It lasts until the table is replaced."""
-        file_system, marker = self._locate(table, f"_{label}")
-        with self._marking:
-            file_system.createNewFile(marker)
+        self.folders.touch(f"{self.path(table)}/_{label}")
 
     def is_marked(self, table: Table, label: str) -> bool:
         """Whether the table bears the label."""
         return self._has(table, f"_{label}")
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = table.conform(rows)
-        if table.partition_by:
-            # Rebalancing gives well-sized files, and still splits a large season over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = rows.write.format("parquet").partitionBy(*table.partition_by)
-        return writer.option("path", self.path(table))
+    def _scan(self, table: Table, location: str) -> DataFrame:
+        names = (f"`{name}`" for name in table.columns)
+        return self.spark.read.schema(table.ddl).parquet(location).select(*names)
 
     def _has(self, table: Table, entry: str) -> bool:
-        file_system, path = self._locate(table, entry)
-        return file_system.exists(path)
-
-    def _locate(self, table: Table, entry: str):
-        path = self._hadoop_path(f"{self.path(table)}/{entry}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return self.folders.exists(f"{self.path(table)}/{entry}")
+
+
+class Snapshot(Warehouse):
+    """The tables of one commit. Those replaced through it are its own until :meth:`commit`.
+
+    Appends and updates by partition are not held back; they act on the version at hand.
+    """
+
+    def __init__(self, warehouse: Warehouse, base: Commit):
+        self.spark, self.root = warehouse.spark, warehouse.root
+        self.folders, self.log = warehouse.folders, warehouse.log
+        self.base = base
+        self._staged: dict[str, Version | None] = {}
+        self._used: set[str] = set()
+        self._announcements: list[Callable[[], None]] = []
+
+    def version(self, name: str) -> Version | None:
+        self._used.add(name)
+        return self._staged.get(name, self.base.versions.get(name))
+
+    @contextmanager
+    def transaction(self, note: str) -> Iterator["Snapshot"]:
+        """A step inside a run is committed with that run."""
+        yield self
+
+    def stage(self, name: str, version: Version | None) -> None:
+        """Let a folder that is fully written stand for a table, or let none."""
+        self._staged[name] = version
+
+    def after_commit(self, announce: Callable[[], None]) -> None:
+        """Put off something that would show the new tables to others, such as defining a view."""
+        self._announcements.append(announce)
+
+    def commit(self, note: str) -> None:
+        """Make the staged tables current, unless another run has replaced one that was used."""
+        if self._staged:
+            self.base = self.log.add(self._staged, note, self.base, self._used | set(self._staged))
+            self._staged = {}
+        while self._announcements:
+            self._announcements.pop(0)()
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    rows = table.conform(rows)
+    if table.bucket_by:
+        rows = rows.repartition(table.n_buckets, *table.bucket_by)
+    elif table.partition_by:
+        # Rebalancing gives well-sized files, and still splits a large season over many tasks.
+        rows = rows.hint("rebalance", *table.partition_by)
+    if table.sort_by and not table.bucket_by:
+        rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+    writer = rows.write.format("parquet").partitionBy(*table.partition_by)
+    if table.bucket_by:
+        writer.bucketBy(table.n_buckets, *table.bucket_by).sortBy(*table.sort_by or table.bucket_by)
+    return writer
 
 
 def _staging(table: Table) -> Table:
