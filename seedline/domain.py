@@ -19,6 +19,8 @@ ROUND_NAMES = (
     "National Championship",
 )
 FINAL_ROUND = len(ROUND_NAMES)
+# The round name of the games that are played before any bracket.
+QUALIFYING = "Qualifying"
 
 # The model's inputs in their fixed order. Each is the team's value minus the opponent's.
 ENTRY_FEATURES = ("rpi", "seed")

@@ -10,6 +10,7 @@ from seedline.functions.chances import log_loss
 from seedline.functions.numbers import varies
 from seedline.operators.evaluation import accuracy
 from seedline.operators.fitting import Fit, fit_models, fit_per_group, label_counts
+from seedline.operators.forest import ForestRecipe, grow_forest, with_forest_chance
 from seedline.operators.scoring import WinModel, descending_ranks, models_table, score, score_by_key
 from seedline.sources.inputs import small_table
 from seedline.sources.scratch import cached, materialize
@@ -89,6 +90,22 @@ def oversample_upsets(games: DataFrame, target_season: int, max_copies: int) ->
         )
 
 
+def challenge(games: DataFrame, target_season: int, recipe: ForestRecipe) -> DataFrame:
+    """The target season's games with ``p_forest`` and ``p_logistic``, learned from ``n_train``."""
+    season = F.col("season")
+    known = games.where(season <= target_season).select("side_id", "season", "label", *FEATURES)
+    known = materialize(known)
+    examples = known.where(season < target_season)
+    models, n_train = fit_on_all(examples)
+    tests = score(known.where(season == target_season), models).withColumnRenamed("p", "p_logistic")
+    if models:
+        tests = with_forest_chance(tests, grow_forest(examples, n_train, recipe), "p_forest")
+    else:
+        tests = tests.withColumn("p_forest", F.lit(None).cast("double"))
+    n_examples = F.lit(n_train).cast("bigint").alias("n_train")
+    return tests.select("side_id", "label", "p_forest", "p_logistic", n_examples)
+
+
 def walk_forward(games: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """Test each season's complete games with a model fitted on all earlier seasons."""
     spark = games.sparkSession

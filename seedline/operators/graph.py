@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.operators.joins import lookup
-from seedline.sources.scratch import save_step
+from seedline.sources.scratch import ScratchRun, owns_scratch, save_step
 
 
+@owns_scratch
 def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow each node's one link until it reaches a name without a link.
 
@@ -51,11 +52,17 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     The links between the merged nodes are then contracted in turn, until none is left. The first
     step goes by the nodes' own order, which settles at once a star around its least node.
     """
-    levels = [save_step(_leaders(links, scope, level=0))]
-    while not (links := save_step(_contract(links, levels[-1], scope))).isEmpty():
-        levels.append(save_step(_leaders(links, scope, level=len(levels))))
-    components = levels.pop()
-    for leaders in reversed(levels):
+    with ScratchRun() as scratch:
+        levels = [save_step(_leaders(links, scope, level=0))]
+        while not (links := save_step(_contract(links, levels[-1], scope))).isEmpty():
+            scratch.keep_only(links, *levels)
+            levels.append(save_step(_leaders(links, scope, level=len(levels))))
+        return scratch.hand_over(_final_leaders(levels, scope))
+
+
+def _final_leaders(levels: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+    components = levels[-1]
+    for leaders in reversed(levels[:-1]):
         merged = components.select(
             *scope, F.col("node").alias("component"), F.col("component").alias("merged_into")
         )

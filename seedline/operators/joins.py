@@ -1,14 +1,23 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from seedline.domain import ROLE_PREFIXES
+from seedline.functions.arrays import is_among
+from seedline.operators.keyed import key_hash
+from seedline.sources.lineage import is_bucketed
 from seedline.sources.scratch import save_step
 
 ROWS_PER_TILE = 2_000
+# Spark cannot split a bucket. So of the teams with more rows than this, the busiest are looked up
+# in a broadcast instead. No team that is left to its bucket then has a thousandth of all rows.
+ROWS_PER_HOT_TEAM = 100_000
+MAX_HOT_TEAMS = 2_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,9 +31,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     types = (dict(side.dtypes) for side in (rows, table))
     if len({tuple(side[key] for key in keys) for side in types}) > 1:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    hashed = key_hash(table, keys)
+    joined = rows.withColumn("_key_hash", hashed).join(
+        table.withColumn("_key_hash", hashed), ["_key_hash", *keys], how
     )
     return joined.drop("_key_hash")
 
@@ -82,8 +91,49 @@ def attach_sides(pairs: DataFrame, table: DataFrame, scope: Sequence[str]) -> Da
 
     The table has one row per ``scope`` and ``team``, so pairs are neither lost nor multiplied.
     """
-    for role in ROLE_PREFIXES:
-        # Under one name for the key, both roles read the same shuffle or broadcast of the table.
-        side = role_view(table, role, scope).withColumnRenamed(role, "_name")
-        pairs = lookup(pairs.withColumn("_name", F.col(role)), side, [*scope, "_name"])
-    return pairs.drop("_name")
+    return attach_teams(pairs, table, scope, ROLE_PREFIXES)
+
+
+def attach_teams(
+    rows: DataFrame, table: DataFrame, scope: Sequence[str], prefixes: Mapping[str, str]
+) -> DataFrame:
+    """For each column of names, add the values that a table of teams has, under that prefix.
+
+    Names compare as the table's ``team`` does: exactly, unless it has a collation. The rows keep
+    their own spelling. A table that is stored in buckets by its key is not shuffled.
+    """
+    join = lookup
+    if is_bucketed(table):
+        plain = (column.name for column in rows.schema if isinstance(column.dataType, AtomicType))
+        join = partial(_in_buckets, hot=_hot_teams(rows, scope, prefixes), salt=F.xxhash64(*plain))
+    # Under one name for the key, all lookups read the same shuffle or broadcast of the table.
+    keys = {name: name for name in scope} | {"team": "_name"}
+    for column, prefix in prefixes.items():
+        named = rows.withColumn("_name", F.col(column).cast(table.schema["team"].dataType))
+        values = table.toDF(*(keys.get(name, prefix + name) for name in table.columns))
+        rows = join(named, values, list(keys.values()))
+    return rows.drop("_name")
+
+
+def _hot_teams(rows: DataFrame, scope: Sequence[str], columns: Collection[str]) -> set[int]:
+    """The hashes of the few keys that would overload their buckets."""
+    keys = F.explode(F.array(*(F.xxhash64(*scope, column) for column in columns)))
+    counts = rows.select(keys.alias("key")).groupBy("key").count()
+    busiest = counts.where(F.col("count") > ROWS_PER_HOT_TEAM).orderBy(F.desc("count"))
+    return {key for key, _ in busiest.take(MAX_HOT_TEAMS)}
+
+
+def _in_buckets(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: set[int], salt: Column
+) -> DataFrame:
+    """A left join on just the keys, so that the table's buckets serve as its partitions."""
+    if not hot:
+        return rows.join(table, keys, "left")
+    is_hot = is_among(f"xxhash64({', '.join(keys)})", hot)
+    spare = {name: f"_hot_{name}" for name in table.columns if name not in keys}
+    served = rows.join(F.broadcast(table.where(is_hot).withColumnsRenamed(spare)), keys, "left")
+    # Rows that have been served pass through all buckets, under names that stand for nothing.
+    scattered = F.when(is_hot, salt.cast("string")).otherwise(F.col("_name"))
+    joined = served.withColumns({"_is_hot": is_hot, "_name": scattered}).join(table, keys, "left")
+    chosen = {name: F.expr(f"IF(_is_hot, {other}, {name})") for name, other in spare.items()}
+    return joined.withColumns(chosen).drop("_is_hot", *spare.values())

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that equal keys share. Collated texts are left out: equal ones hash apart."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(key for key in keys if "collate" not in types[key]))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's row with the greatest ``order``, which may tie only between copies."""
     return _first_per_key(rows, keys, map(F.desc, order))
@@ -84,5 +90,5 @@ def _first_per_key(
     So a key with very many rows sends only one from each task. The keys' hash comes first because
     sorting by one number is about twice as fast as comparing several columns.
     """
-    by_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    by_key = Window.partitionBy(key_hash(rows, keys), *keys).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(by_key)).where("_place = 1").drop("_place")

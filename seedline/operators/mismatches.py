@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.domain import ROLE_PREFIXES, SOURCES, TEAM_KEY
+from seedline.operators import features
 from seedline.operators.games import in_rated_season
 from seedline.operators.joins import lookup, tiled_join
 from seedline.operators.profiles import games_per_team
@@ -28,6 +29,24 @@ def is_unmatched() -> Column:
     return F.greatest(*(name.isNull() for name in matched_names().values()))
 
 
+def n_matches() -> Column:
+    """How many of a training game's four lookups found a rating."""
+    return sum(name.isNotNull().cast("bigint") for name in matched_names().values())
+
+
+def with_looser_matches(games: DataFrame, strict: DataFrame, loose: DataFrame) -> DataFrame:
+    """The training games under the ``loose`` profiles, compared with the ``strict`` ones.
+
+    ``n_recovered`` counts a game's lookups that succeed only now, and ``was_unmatched`` tells
+    whether any failed before.
+    """
+    before = features.training_games(games, strict).select(
+        *games.columns, n_matches().alias("n_before"), is_unmatched().alias("was_unmatched")
+    )
+    after = features.training_games(before, loose)
+    return after.withColumn("n_recovered", n_matches() - F.col("n_before")).drop("n_before")
+
+
 def unmatched_games(training_games: DataFrame) -> DataFrame:
     """The games that lack a rating, with a null for each match that failed."""
     return training_games.where(is_unmatched()).select(

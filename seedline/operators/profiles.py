@@ -1,5 +1,8 @@
 """One clean row of ratings per team and season, and reports on the ratings behind it."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +12,13 @@ from seedline.functions.numbers import all_known, finite, parse_as, pearson
 from seedline.functions.text import without_parentheses
 from seedline.operators.games import has_result, names_in_game
 from seedline.sources.scratch import save_step
-from seedline.sources.tables import (
-    LEAGUE_BUCKET,
-    PARENTHESIZED,
-    POWER_RECORD,
-    POWER_VALUES,
-    PROFILE_VALUES,
-)
+from seedline.sources.tables import PARENTHESIZED, POWER_RECORD, POWER_VALUES, PROFILE_VALUES
 
 # The one figure by which each source says how good a team is.
 STRENGTH = {EFFICIENCY: "adj_em", POWER: "predictor"}
+ROW_IDS = tuple(f"{source}_id" for source in SOURCES)
+# A few games' leagues are covered by about 2 ** 5 ranges of ids.
+_LEAGUE_RANGE_BITS = 5
 
 
 def without_infinities(rows: DataFrame) -> DataFrame:
@@ -33,9 +33,22 @@ def typed_power(stored_power: DataFrame) -> DataFrame:
     )
 
 
+def ignoring_case(teams: DataFrame) -> DataFrame:
+    """The rows with a ``team`` that groups and joins without regard to case.
+
+    White space, accents and Unicode form still matter.
+    """
+    return teams.withColumn("team", F.collate("team", "UTF8_LCASE"))
+
+
+def traced_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> DataFrame:
+    """The stored profiles with ``efficiency_id`` and ``power_id``, the rows that they show."""
+    return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id")
+
+
 def stored_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> DataFrame:
     """Profiles from the stored ratings, where the greatest ``rating_id`` is the newest."""
-    return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id")
+    return traced_profiles(stored_efficiency, stored_power).drop(*ROW_IDS)
 
 
 def profiles_of_sides(
@@ -43,25 +56,30 @@ def profiles_of_sides(
 ) -> DataFrame:
     """The stored profiles of just the teams that play in a few games.
 
-    Only those games' seasons and leagues are read, and only their teams' rows are aggregated.
+    Parquet is asked only for those games' seasons and for ranges around their leagues, and only
+    their teams' rows are aggregated.
     """
     teams = save_step(games_per_team(games).select(*TEAM_KEY).dropna())
-    places = teams.selectExpr("collect_set(season)", f"collect_set({LEAGUE_BUCKET})").first()
-    nearby = is_among("season", places[0]) & is_among(LEAGUE_BUCKET, places[1])
+    league = F.col("league_id")
+    seasons, first, last = teams.agg(F.collect_set("season"), F.min(league), F.max(league)).first()
+    shift = max((last - first).bit_length() - _LEAGUE_RANGE_BITS, 0) if seasons else 0
+    ranges = teams.groupBy(F.shiftright(league, shift)).agg(F.min(league), F.max(league)).collect()
+    in_range = reduce(or_, (league.between(low, high) for _, low, high in ranges), F.lit(False))
+    nearby = is_among("season", seasons) & in_range
     stored = (rows.where(nearby) for rows in (stored_efficiency, stored_power))
     return stored_profiles(*(rows.join(teams, list(TEAM_KEY), "semi") for rows in stored))
 
 
 def imported_profiles(efficiency: DataFrame, power: DataFrame) -> DataFrame:
     """Profiles from imported pages, where the last record of the last page counts."""
-    return team_profiles(efficiency, power, "page_id", "record_no")
+    return team_profiles(efficiency, power, "page_id", "record_no").drop(*ROW_IDS)
 
 
 def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> DataFrame:
     """Each team's newest row from both sources, side by side.
 
-    ``has_efficiency`` and ``has_power`` say which sources know the team. A null in the newest
-    row stays null; older rows do not fill it in.
+    ``has_efficiency`` and ``has_power`` say which sources know the team, and the ``ROW_IDS``
+    hold the ``recency`` of the newest rows. A null there stays null; older rows do not fill it in.
     """
     age = F.struct(*recency) if len(recency) > 1 else F.col(recency[0])
     efficiency, power = (
@@ -75,6 +93,7 @@ def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> Dat
         .groupBy(*TEAM_KEY)
         .agg(
             *(F.expr(f"count({source}) > 0 AS has_{source}") for source in PROFILE_VALUES),
+            *(F.max(source).alias(name) for source, name in zip(SOURCES, ROW_IDS)),
             *(
                 F.expr(f"max_by({name}, {source}) AS {name}")
                 for source, names in PROFILE_VALUES.items()

@@ -21,7 +21,7 @@ def numbered(
     name: str,
     out_of: str | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1. ``order`` must not tie, and group columns are not null.
+    """Number each group's rows from 1. Ties come in any order; group columns are not null.
 
     ``out_of`` names a further column for the size of the row's group.
 
@@ -46,6 +46,13 @@ def numbered(
     return lookup(ranged, shifts, [*group, "_range"]).select(*rows.columns, number, *sizes)
 
 
+def ranked(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater value; null for a null value."""
+    places = numbered(rows.withColumn("_value", value), group, [F.desc("_value")], "_place_no")
+    firsts = places.groupBy(*group, "_value").agg(F.min("_place_no").alias(name))
+    return lookup(places, firsts, [*group, "_value"]).select(*rows.columns, name)
+
+
 def values_at(
     rows: DataFrame,
     group: str,

@@ -12,7 +12,6 @@ from seedline.domain import (
     MATCHUP_KEY,
     RATING_FEATURES,
     ROLE_PREFIXES,
-    TEAM_KEY,
 )
 from seedline.functions.arrays import stride_records
 from seedline.functions.knockout import (
@@ -25,7 +24,7 @@ from seedline.functions.knockout import (
 )
 from seedline.functions.numbers import all_known, varies
 from seedline.operators.games import knockout_games
-from seedline.operators.joins import lookup
+from seedline.operators.joins import attach_teams, lookup
 from seedline.operators.keyed import latest
 from seedline.sources.tables import VENUE
 
@@ -107,7 +106,8 @@ def rated_sides(
 
     The values of features that are not listed are 0, so no side can lack them.
     """
-    rated = lookup(lookup(sides, entrants, ["bracket_id", "team"]), profiles, TEAM_KEY)
+    entered = attach_teams(sides, entrants, ["bracket_id"], {"team": ""})
+    rated = attach_teams(entered, profiles, ["league_id", "season"], {"team": ""})
     unlisted = set(FEATURES) - set(features)
     return rated.withColumns(
         {name: F.lit(0) for name in rated.columns if name.removesuffix(AS_OPPONENT) in unlisted}

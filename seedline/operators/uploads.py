@@ -11,13 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.domain import ALIAS_KEY, EFFICIENCY, GAME_KEY, MATCHUP_KEY, POWER
+from seedline.domain import (
+    ALIAS_KEY,
+    EFFICIENCY,
+    ENTRY_FEATURES,
+    GAME_KEY,
+    MATCHUP_KEY,
+    POWER,
+    ROLE_PREFIXES,
+)
 from seedline.functions.draws import lottery_number
 from seedline.functions.knockout import round_number
 from seedline.functions.numbers import parse_as
 from seedline.operators.games import winner_name
 from seedline.operators.keyed import earliest_with_totals, latest
-from seedline.sources.csv_text import csv_records
+from seedline.sources.csv_text import CHUNK_CHARS, csv_records
 from seedline.sources.tables import GAME_VALUES, VENUE, columns
 
 
@@ -54,10 +62,10 @@ NAME_FILES = FileLayout(
 _FILE_COLUMNS = ("upload_id", "league_id", "bracket_id", "kind", "file_name")
 
 
-def scan_uploads(uploads: DataFrame) -> DataFrame:
+def scan_uploads(uploads: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """The records of files of any kind, as text beside their file's normalised header."""
     return (
-        csv_records(uploads.select("upload_id", "kind", "content"))
+        csv_records(uploads.select("upload_id", "kind", "content"), chunk_chars)
         .where(F.col("record_no").isNotNull())
         .select("upload_id", "record_no", "kind", "header", "fields", "malformed")
     )
@@ -159,6 +167,19 @@ def entrants(records: DataFrame) -> DataFrame:
     )
 
 
+def entrants_by_name(listed: DataFrame) -> DataFrame:
+    """One row of an entrants table for all the spellings that its ``team`` holds equal.
+
+    Each file's figures come from the first spelling, by code points, that has any.
+    """
+    figures = []
+    for prefix in ROLE_PREFIXES.values():
+        names = [prefix + name for name in ENTRY_FEATURES]
+        spelling = F.when(F.coalesce(*names).isNotNull(), F.collate("team", "UTF8_BINARY"))
+        figures += [F.min_by(name, spelling).alias(name) for name in names]
+    return listed.groupBy("bracket_id", "team").agg(*figures)
+
+
 def matchup_records(uploads: DataFrame) -> DataFrame:
     """The records of each bracket's newest schedule file, with numbered rounds."""
     records = read_records(_newest(uploads, MATCHUP_FILES), MATCHUP_FILES)
