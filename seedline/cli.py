@@ -12,8 +12,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from seedline import plans
+from seedline.plans.league_data import PROFILE_STORE_SETTING
 from seedline.session import build_session
-from seedline.sources.warehouse import Warehouse
+from seedline.sources.scratch import ScratchRun
 
 # A password given as an option would show in the list of processes.
 PASSWORD_VARIABLE = "SEEDLINE_DATABASE_PASSWORD"
@@ -40,6 +41,7 @@ def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seedline", description="Run one job on Spark.")
     parser.add_argument("--master", help="a Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    parser.add_argument("--profile-store", help="a folder in which jobs share the team profiles")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs(*modules).items():
         about = inspect.getdoc(job)
@@ -47,7 +49,7 @@ def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--result-dir", help="also write the result as a table in this folder")
+        command.add_argument("--result-dir", help="also write the result to a new subfolder here")
     return parser
 
 
@@ -57,11 +59,15 @@ def main(argv: Sequence[str] | None = None, *modules: ModuleType) -> None:
     job, master, n_shown, result_dir = map(options.pop, ("job", "master", "show", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seedline").setLevel(logging.INFO)
-    spark = build_session(master)
-    result = job(spark, **options)
-    if result_dir:
-        result = Warehouse(spark, result_dir).save(job.__name__, result)
-    result.show(n_shown, truncate=80)
+    store = options.pop("profile_store")
+    spark = build_session(master, {PROFILE_STORE_SETTING: store} if store else {})
+    with ScratchRun():
+        result = job(spark, **options)
+        if result_dir:
+            folder = f"{result_dir}/{job.__name__}"
+            result.write.parquet(folder)
+            result = spark.read.schema(result.schema).parquet(folder)
+        result.show(n_shown, truncate=80)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -69,7 +75,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation if parameter.annotation in (int, float) else str
     if parameter.name == "password":
         command.set_defaults(password=os.environ.get(PASSWORD_VARIABLE))
-    elif parameter.name in _REQUIRED:
+    elif parameter.name in _REQUIRED or default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)

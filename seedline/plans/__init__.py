@@ -2,5 +2,6 @@
 
 A job is a function of a session and ``data_dir``, the folder of input tables, and returns a
 DataFrame. Jobs that write tables also take ``output_dir``; without one they write to a new folder
-under ``spark.checkpoint.dir``. Every job can be run by its name from the command line.
+under ``spark.checkpoint.dir``. A job leaves only the scratch that its result still reads. Every
+job can be run by its name from the command line.
 """

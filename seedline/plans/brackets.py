@@ -12,28 +12,37 @@ from seedline.operators.ranking import numbered
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import materialize
+from seedline.sources.scratch import materialize, owns_scratch
 from seedline.sources.warehouse import Warehouse
 
 _PICK_COLUMNS = (*MATCHUP_KEY, "team", "opponent", "p", "winner")
 
 
-def bracket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def bracket_validation(
+    spark: SparkSession, data_dir: str, *, ignore_case: bool = False
+) -> DataFrame:
     """Check that each bracket has a full opening round, distinct entrants and all their values."""
-    return LeagueData(spark, data_dir).validated_brackets.drop("field", "cities")
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case)
+    return data.validated_brackets.drop("field", "cities")
 
 
-def entrant_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def entrant_rating_gaps(
+    spark: SparkSession, data_dir: str, *, ignore_case: bool = False
+) -> DataFrame:
     """Name each entrant that cannot be scored, and list the values that it lacks."""
-    return schedules.rating_gaps(LeagueData(spark, data_dir).rated_sides)
+    return schedules.rating_gaps(LeagueData(spark, data_dir, ignore_case=ignore_case).rated_sides)
 
 
+@owns_scratch
 def advance_actual_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each bracket's second round, with venues, from the real results of its first."""
     data = LeagueData(spark, data_dir)
     return schedules.second_round(data.sides, data.schedule, schedules.real_results(data.games))
 
 
+@owns_scratch
 def opening_round_picks(
     spark: SparkSession,
     data_dir: str,
@@ -42,9 +51,10 @@ def opening_round_picks(
     model: str = DEFAULT_MODEL,
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Pick every opening matchup that can be scored, even in broken brackets; report the rest."""
-    data = LeagueData(spark, data_dir).using(features)
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
     sides = materialize(data.rated_sides.select(*schedules.SIDE_COLUMNS))
     Warehouse(spark, output_dir).save("unscored_matchups", schedules.rating_gaps(sides))
     details = "season team opponent team_seed opp_seed p winner confidence".split()
@@ -54,6 +64,7 @@ def opening_round_picks(
     return lines.select("bracket_id", "matchup_no", "line_no", *details)
 
 
+@owns_scratch
 def pick_explanations(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -62,6 +73,7 @@ def pick_explanations(
     return forecasts.explain_picks(forecasts.pick_matchups(data.rated_sides, [data.model(model)]))
 
 
+@owns_scratch
 def top_upset_picks(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL, per_season: int = 20
 ) -> DataFrame:
@@ -73,6 +85,7 @@ def top_upset_picks(
     )
 
 
+@owns_scratch
 def bracket_resolution(
     spark: SparkSession,
     data_dir: str,
@@ -81,14 +94,17 @@ def bracket_resolution(
     model: str = DEFAULT_MODEL,
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Forecast every valid bracket through to its champion, and report those that are skipped."""
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
-    fields = steps.checked_brackets(warehouse, data.validated_brackets)
-    picks = steps.forecast(fields, [data.model(model)], win_threshold)
-    return steps.write_forecast(warehouse, picks.select(*steps.FORECAST_COLUMNS, "location_city"))
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
+    with Warehouse(spark, output_dir).transaction("forecast brackets") as run:
+        fields = steps.checked_brackets(run, data.validated_brackets)
+        picks = steps.forecast(fields, [data.model(model)], win_threshold)
+        return steps.write_forecast(run, picks.select(*steps.FORECAST_COLUMNS, "location_city"))
 
 
+@owns_scratch
 def uploaded_bracket_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -97,24 +113,27 @@ def uploaded_bracket_forecast(
     model: str = DEFAULT_MODEL,
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Forecast brackets straight from their uploaded schedule, team and opponent files.
 
     In every round the team's seed and RPI come from the team file and the opponent's from the
     opponent file, even where the two disagree.
     """
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
-    matchups, entrants = together(
-        spark,
-        lambda: steps.import_matchups(warehouse, data),
-        lambda: steps.import_entrants(warehouse, data),
-    )
-    fields = steps.uploaded_fields(matchups, entrants, data.profiles, features)
-    fields = steps.checked_brackets(warehouse, fields)
-    picks = forecasts.resolve_brackets(fields, [data.model(model)], threshold=win_threshold)
-    return steps.write_forecast(warehouse, picks.select(*_PICK_COLUMNS))
-
-
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
+    with Warehouse(spark, output_dir).transaction("forecast uploaded brackets") as run:
+        matchups, entrants = together(
+            spark,
+            lambda: steps.import_matchups(run, data),
+            lambda: steps.import_entrants(run, data),
+        )
+        fields = steps.uploaded_fields(matchups, entrants, data)
+        fields = steps.checked_brackets(run, fields)
+        picks = forecasts.resolve_brackets(fields, [data.model(model)], threshold=win_threshold)
+        return steps.write_forecast(run, picks.select(*_PICK_COLUMNS))
+
+
+@owns_scratch
 def live_bracket_forecast(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL, through_round: int = 4
 ) -> DataFrame:
@@ -125,6 +144,7 @@ def live_bracket_forecast(
     return picks.select(*_PICK_COLUMNS, "played")
 
 
+@owns_scratch
 def bracket_backtest(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -134,12 +154,14 @@ def bracket_backtest(
     return forecasts.backtest(picks, data.games)
 
 
+@owns_scratch
 def champion_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each bracket under every stored model, and show how far they agree on its winner."""
     data = LeagueData(spark, data_dir)
     return forecasts.champion_consensus(forecasts.resolve_brackets(data.fields, data.models()))
 
 
+@owns_scratch
 def all_pairs_win_matrix(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -148,6 +170,7 @@ def all_pairs_win_matrix(
     return odds.win_matrix(data.fields, data.model(model))
 
 
+@owns_scratch
 def advancement_probabilities(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -156,6 +179,7 @@ def advancement_probabilities(
     return odds.advancement_chances(data.fields, data.model(model))
 
 
+@owns_scratch
 def best_expected_bracket(
     spark: SparkSession, data_dir: str, *, model: str = DEFAULT_MODEL
 ) -> DataFrame:

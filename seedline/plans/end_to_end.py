@@ -12,6 +12,7 @@ from seedline.domain import (
     EFFICIENCY,
     FEATURES,
     FINAL_ROUND,
+    FIRST_SEASON,
     GAME_KEY,
     LAST_SEASON,
     MATCHUP_KEY,
@@ -34,7 +35,7 @@ from seedline.operators.training import Training
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import save_step
+from seedline.sources.scratch import owns_scratch, save_step
 from seedline.sources.tables import (
     ALIASES,
     COVERAGE_VERDICT,
@@ -52,6 +53,7 @@ SETTINGS = {
 }
 
 
+@owns_scratch
 def full_import_run(
     spark: SparkSession,
     data_dir: str,
@@ -61,30 +63,61 @@ def full_import_run(
     efficiency: bool = True,
     power: bool = True,
     aggregate: bool = True,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Import name maps, both rating sources, games and entrants, and build the training table.
 
-    A stage that is switched off keeps the tables of an earlier run in ``output_dir``, and later
-    stages read those. Returns the counts and the coverage verdict of each league and season.
+    All tables become current together when the run ends; until then, and if it stops, readers
+    find those of the run before. A stage that is switched off keeps the tables of an earlier run
+    in ``output_dir``, and later stages read those. Returns the counts and the coverage verdict of
+    each league and season.
     """
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case)
     sources = [source for source, on in ((EFFICIENCY, efficiency), (POWER, power)) if on]
+    with Warehouse(spark, output_dir).transaction(f"import through season {last_season}") as run:
+        _import_stages(run, data, sources, last_season, aggregate)
+        if aggregate:
+            _build_and_audit(run, data, run.read(GAMES))
+        return _coverage(run)
 
-    def rating_stages() -> None:
-        mapped = LeagueData(spark, data_dir, dictionary=_import_name_maps(warehouse, data))
-        _import_ratings(warehouse, mapped, sources, last_season)
 
-    stages = [rating_stages] if sources else []
-    if aggregate:
-        stages.append(partial(_import_games, warehouse, data))
-        stages.append(partial(steps.import_entrants, warehouse, data))
-    together(spark, *stages)
+@owns_scratch
+def all_or_nothing_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
+    """Rehearse moving the tables on by a season, with a run that stops halfway in between.
 
-    if aggregate:
-        _build_and_audit(warehouse, warehouse.read(GAMES))
-    return import_coverage(*_ratings(warehouse), warehouse.read(TRAINING_GAMES))
+    Run 1 imports through the season before. Run 2 imports through ``last_season``, but is
+    abandoned with the training table half written and nothing cleaned up. Run 3 is the plain
+    import again. Returns what a new reader counts in the folder after each of them.
+    """
+    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+
+    def stop_halfway() -> None:
+        run = warehouse.snapshot()
+        _import_stages(run, data, SOURCES, last_season, aggregate=True)
+        rated = training_games(run.read(GAMES), _imported_profiles(run, data))
+        run.replace(TRAINING_GAMES, rated.where(2 * F.col("season") <= FIRST_SEASON + last_season))
+
+    finish = partial(full_import_run, spark, data_dir, warehouse.root)
+    runs = (
+        partial(finish, last_season=last_season - 1),
+        stop_halfway,
+        partial(finish, last_season=last_season),
+    )
+    found = []
+    for run_no, run in enumerate(runs, 1):
+        run()
+        counts = _coverage(Warehouse(spark, warehouse.root).snapshot())
+        found.append(counts.select(F.lit(run_no).cast("bigint").alias("run_no"), "*"))
+    return reduce(DataFrame.union, found)
 
 
+@owns_scratch
 def name_repair_run(
     spark: SparkSession,
     data_dir: str,
@@ -97,32 +130,11 @@ def name_repair_run(
     Tells of each unmatched name whether the uploads fixed or broke it. Pages are parsed once. The
     tables end as :func:`full_import_run` leaves them, and ``repair_verdicts`` has both verdicts.
     """
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    parse = partial(steps.checked_pages, warehouse, data, seasons=seasons_through(last_season))
-    *parsed, games, _ = together(
-        spark,
-        *(partial(parse, source) for source in SOURCES),
-        partial(_import_games, warehouse, data),
-        partial(steps.import_entrants, warehouse, data),
-    )
-    pages = dict(zip(SOURCES, parsed))
-
-    def run(name_maps: str, dictionary: DataFrame) -> tuple[DataFrame, ...]:
-        def write(source: str) -> None:
-            warehouse.replace(RATINGS[source], rating_rows(pages[source], dictionary, source))
-
-        together(spark, *(partial(write, source) for source in SOURCES))
-        unmatched = save_step(unmatched_names(_build_and_audit(warehouse, games)))
-        verdict = warehouse.read(COVERAGE_VERDICT).withColumn("name_maps", F.lit(name_maps))
-        printed = (printed_names(pages[source], dictionary, source) for source in SOURCES)
-        return unmatched, save_step(verdict), reduce(DataFrame.union, printed)
-
-    runs = run("stored", data.dictionary), run("merged", _import_name_maps(warehouse, data))
-    unmatched, verdicts, printed = zip(*runs)
-    warehouse.save("repair_verdicts", reduce(DataFrame.union, verdicts))
-    return name_repairs(*unmatched, reduce(DataFrame.union, printed))
+    with Warehouse(spark, output_dir).transaction("repair names") as run:
+        return _repair_names(run, LeagueData(spark, data_dir), last_season)
 
 
+@owns_scratch
 def import_and_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +145,7 @@ def import_and_forecast(
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
     run_import: bool = True,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Train on the imported tables, and forecast the uploaded brackets of the target season.
 
@@ -140,17 +153,21 @@ def import_and_forecast(
     uploads, and game reports and name maps, which may be empty. With the import switched off, it
     works from the tables that :func:`full_import_run` left in ``output_dir``.
     """
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
+    warehouse = Warehouse(spark, output_dir)
     if run_import:
-        full_import_run(spark, data_dir, warehouse.root, last_season=target_season)
-    matchups = steps.import_matchups(warehouse, data)
-    profiles = _season_profiles(warehouse, target_season)
-    fields = steps.uploaded_fields(matchups, warehouse.read(ENTRANTS), profiles, features)
-    games, due = warehouse.read(TRAINING_GAMES), fields.where(F.col("season") == target_season)
+        options = {"last_season": target_season, "ignore_case": ignore_case}
+        full_import_run(spark, data_dir, warehouse.root, **options)
     recipe = _Recipe(target_season, seed, features, win_threshold)
-    return _train_and_resolve(warehouse, games, due, recipe).picks
+    is_due = F.col("season") == target_season
+    with warehouse.transaction(f"forecast season {target_season}") as run:
+        matchups = steps.import_matchups(run, data)
+        imported = data.replacing(profiles=_imported_profiles(run, data).where(is_due))
+        fields = steps.uploaded_fields(matchups, run.read(ENTRANTS), imported)
+        return _train_and_resolve(run, run.read(TRAINING_GAMES), fields.where(is_due), recipe).picks
 
 
+@owns_scratch
 def train_and_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -160,14 +177,17 @@ def train_and_forecast(
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Train on earlier seasons, report on the model, and forecast the target season's brackets."""
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
     due = data.brackets_of(target_season).validated_brackets
     recipe = _Recipe(target_season, seed, features, win_threshold)
-    return _train_and_resolve(warehouse, data.training_games, due, recipe).picks
+    with Warehouse(spark, output_dir).transaction(f"forecast season {target_season}") as run:
+        return _train_and_resolve(run, data.training_games, due, recipe).picks
 
 
+@owns_scratch
 def custom_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -182,22 +202,24 @@ def custom_forecast(
     Games and entrants may lack the features that are not listed. The threshold decides only who
     is picked, so a winner's confidence can be below a half.
     """
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
+    data = LeagueData(spark, data_dir).using(features)
     due = data.brackets_of(target_season).validated_brackets
-    (models, n_examples), fields = together(
-        spark,
-        partial(fit_on_all, data.examples(target_season)),
-        partial(steps.checked_brackets, warehouse, due),
-    )
-    warehouse.save("coefficients", coefficients(spark, models, features).drop("model_name"))
-    picks = steps.forecast(fields, models, win_threshold).select(
-        *MATCHUP_KEY,
-        *"team opponent p winner confidence".split(),
-        F.lit(n_examples).cast("bigint").alias("n_examples"),
-    )
-    return steps.write_forecast(warehouse, picks)
-
-
+    with Warehouse(spark, output_dir).transaction(f"forecast season {target_season}") as run:
+        (models, n_examples), fields = together(
+            spark,
+            partial(fit_on_all, data.examples(target_season)),
+            partial(steps.checked_brackets, run, due),
+        )
+        run.save("coefficients", coefficients(spark, models, features).drop("model_name"))
+        picks = steps.forecast(fields, models, win_threshold).select(
+            *MATCHUP_KEY,
+            *"team opponent p winner confidence".split(),
+            F.lit(n_examples).cast("bigint").alias("n_examples"),
+        )
+        return steps.write_forecast(run, picks)
+
+
+@owns_scratch
 def configured_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -218,6 +240,7 @@ def configured_forecast(
     return reduce(DataFrame.union, together(spark, *runs))
 
 
+@owns_scratch
 def pages_to_champions(
     spark: SparkSession,
     data_dir: str,
@@ -227,18 +250,17 @@ def pages_to_champions(
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FEATURES,
     win_threshold: float = WIN_THRESHOLD,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Go from raw pages and game reports to a trained model and the target season's champions."""
-    data, warehouse = LeagueData(spark, data_dir).using(features), Warehouse(spark, output_dir)
-    _import_ratings(warehouse, data, SOURCES, target_season)
-    _build_and_audit(warehouse, data.games)
-    season = data.replacing(
-        brackets=data.brackets.where(F.col("season") == target_season),
-        profiles=_season_profiles(warehouse, target_season),
-    )
-    games, due = warehouse.read(TRAINING_GAMES), season.validated_brackets
+    data = LeagueData(spark, data_dir, ignore_case=ignore_case).using(features)
     recipe = _Recipe(target_season, seed, features, win_threshold)
-    run = _train_and_resolve(warehouse, games, due, recipe)
+    with Warehouse(spark, output_dir).transaction(f"forecast season {target_season}") as tables:
+        _import_ratings(tables, data, SOURCES, target_season)
+        _build_and_audit(tables, data, data.games)
+        imported = data.replacing(profiles=_imported_profiles(tables, data))
+        due = imported.brackets_of(target_season).validated_brackets
+        run = _train_and_resolve(tables, tables.read(TRAINING_GAMES), due, recipe)
     finals = run.picks.where(F.col("round_no") == FINAL_ROUND)
     return run.fields.join(finals, "bracket_id", "left").select(
         "bracket_id",
@@ -279,6 +301,53 @@ def _train_and_resolve(
     return _Forecast(trained, checked, picks)
 
 
+def _repair_names(warehouse: Warehouse, data: LeagueData, last_season: int) -> DataFrame:
+    spark = warehouse.spark
+    parse = partial(steps.checked_pages, warehouse, data, seasons=seasons_through(last_season))
+    *parsed, games, _ = together(
+        spark,
+        *(partial(parse, source) for source in SOURCES),
+        partial(_import_games, warehouse, data),
+        partial(steps.import_entrants, warehouse, data),
+    )
+    pages = dict(zip(SOURCES, parsed))
+
+    def run(name_maps: str, dictionary: DataFrame) -> tuple[DataFrame, ...]:
+        def write(source: str) -> None:
+            warehouse.replace(RATINGS[source], rating_rows(pages[source], dictionary, source))
+
+        together(spark, *(partial(write, source) for source in SOURCES))
+        unmatched = save_step(unmatched_names(_build_and_audit(warehouse, data, games)))
+        verdict = warehouse.read(COVERAGE_VERDICT).withColumn("name_maps", F.lit(name_maps))
+        printed = (printed_names(pages[source], dictionary, source) for source in SOURCES)
+        return unmatched, save_step(verdict), reduce(DataFrame.union, printed)
+
+    runs = run("stored", data.dictionary), run("merged", _import_name_maps(warehouse, data))
+    unmatched, verdicts, printed = zip(*runs)
+    warehouse.save("repair_verdicts", reduce(DataFrame.union, verdicts))
+    return name_repairs(*unmatched, reduce(DataFrame.union, printed))
+
+
+def _import_stages(
+    warehouse: Warehouse,
+    data: LeagueData,
+    sources: Sequence[str],
+    last_season: int,
+    aggregate: bool,
+) -> None:
+    """Replace the sources' ratings and, with ``aggregate``, the games and entrants beside them."""
+
+    def rating_stages() -> None:
+        mapped = data.replacing(dictionary=_import_name_maps(warehouse, data))
+        _import_ratings(warehouse, mapped, sources, last_season)
+
+    stages = [rating_stages] if sources else []
+    if aggregate:
+        stages.append(partial(_import_games, warehouse, data))
+        stages.append(partial(steps.import_entrants, warehouse, data))
+    together(warehouse.spark, *stages)
+
+
 def _import_ratings(
     warehouse: Warehouse, data: LeagueData, sources: Sequence[str], last_season: int
 ) -> None:
@@ -291,14 +360,17 @@ def _ratings(warehouse: Warehouse) -> list[DataFrame]:
     return [warehouse.read(RATINGS[source]) for source in SOURCES]
 
 
-def _season_profiles(warehouse: Warehouse, season: int) -> DataFrame:
-    of_season = F.col("season") == season
-    return imported_profiles(*(ratings.where(of_season) for ratings in _ratings(warehouse)))
+def _coverage(warehouse: Warehouse) -> DataFrame:
+    return import_coverage(*_ratings(warehouse), warehouse.read(TRAINING_GAMES))
+
+
+def _imported_profiles(warehouse: Warehouse, data: LeagueData) -> DataFrame:
+    return imported_profiles(*map(data.for_matching, _ratings(warehouse)))
 
 
-def _build_and_audit(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+def _build_and_audit(warehouse: Warehouse, data: LeagueData, games: DataFrame) -> DataFrame:
     """Replace the training table, and return its games that lack a rating."""
-    rated = training_games(games, imported_profiles(*_ratings(warehouse)))
+    rated = training_games(games, _imported_profiles(warehouse, data))
     return steps.audit_coverage(warehouse, warehouse.replace(TRAINING_GAMES, rated))
 
 

@@ -1,13 +1,16 @@
 """Jobs on the game reports alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seedline.domain import DEFAULT_SEED, GAME_KEY
-from seedline.operators import games
+from seedline.domain import DEFAULT_SEED, GAME_KEY, QUALIFYING
+from seedline.operators import games, rpi
 from seedline.plans.league_data import LeagueData
+from seedline.sources.scratch import owns_scratch
 from seedline.sources.tables import GAME_VALUES
 
 
+@owns_scratch
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse mirror rows and repeats into one fixed row per game."""
     return games.counted_games(LeagueData(spark, data_dir).game_sides).select(
@@ -15,22 +18,35 @@ def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def one_side_per_game(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw one side of each game at random but repeatably, which balances wins and losses."""
     drawn = games.draw_one_side(LeagueData(spark, data_dir).game_sides, seed)
     return drawn.select(*GAME_KEY, "side_id", "team", "opponent", "wins")
 
 
+@owns_scratch
 def mirror_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the games whose two reports are missing, repeated or in conflict."""
     return games.audit_mirror_rows(LeagueData(spark, data_dir).game_sides)
 
 
+@owns_scratch
 def seed_matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate how often the worse seed has won each pairing in each knockout round."""
     return games.seed_matchup_history(LeagueData(spark, data_dir).games)
 
 
+@owns_scratch
+def rpi_from_results(
+    spark: SparkSession, data_dir: str, *, min_games: int = rpi.MIN_GAMES
+) -> DataFrame:
+    """Compute every team's rating percentage index and its rank from the qualifying results."""
+    played = LeagueData(spark, data_dir).games.where(F.col("round_name") == QUALIFYING)
+    return rpi.rating_percentage_index(played, min_games)
+
+
+@owns_scratch
 def approx_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the teams and pairings per season and to date, to size the training history."""
     return games.estimate_history(LeagueData(spark, data_dir).game_sides)

@@ -1,17 +1,18 @@
 """Jobs that turn loose files into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.numbers import parse_as
 from seedline.operators.ranking import numbered
 from seedline.operators.uploads import GAME_FILES
 from seedline.sources.files import infer_numeric, page_files, read_csv, report_files, upload_files
-from seedline.sources.inputs import read_input, small_table, write_input
-from seedline.sources.scratch import new_run_folder
+from seedline.sources.inputs import small_table, write_input
+from seedline.sources.scratch import new_run_folder, owns_scratch
 from seedline.sources.tables import CSV_UPLOADS, GAME_SIDES, NAME_ALIASES, RATING_PAGES, columns
 
 
+@owns_scratch
 def file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make a new folder of input tables from saved pages and CSV files, and count their rows.
 
@@ -31,11 +32,13 @@ def file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ]
     sizes = []
     for table, rows in contents:
-        write_input(rows, tables_dir, table)
-        sizes.append((table.name, read_input(spark, tables_dir, table).count()))
+        tally = Observation()
+        write_input(rows.observe(tally, F.count("*").alias("n_rows")), tables_dir, table)
+        sizes.append((table.name, tally.get["n_rows"]))
     return small_table(spark, sizes, columns("table_name string, n_rows bigint"))
 
 
+@owns_scratch
 def csv_intake(spark: SparkSession, data_dir: str, *, multiline: bool = False) -> DataFrame:
     """Read CSV files that share any header into one table, with numeric columns typed."""
     return infer_numeric(read_csv(spark, data_dir, multiline))

@@ -1,15 +1,23 @@
 """The input tables of one folder, and the views of them that many jobs start from."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY_FEATURES, FEATURES, LEARNED_MODEL, POWER_FEATURES
+from seedline.domain import EFFICIENCY_FEATURES, FEATURES, LEARNED_MODEL, POWER_FEATURES, TEAM_KEY
 from seedline.operators import aliases, features, games, profiles, schedules, scoring
 from seedline.sources import tables
-from seedline.sources.inputs import no_rows, read_input
+from seedline.sources.commits import ConcurrentUpdate
+from seedline.sources.incremental import rebuild_if_stale
+from seedline.sources.inputs import input_path, no_rows, read_input
+from seedline.sources.manifest import fingerprint
+from seedline.sources.warehouse import Warehouse
+
+# Names a folder in which all jobs share one bucketed table of team profiles.
+PROFILE_STORE_SETTING = "spark.seedline.profileStore"
 
 
 def _input(table: tables.Table) -> cached_property:
@@ -17,7 +25,10 @@ def _input(table: tables.Table) -> cached_property:
 
 
 class LeagueData:
-    """Lazy DataFrames over a folder of input tables. A table is only opened if a job uses it."""
+    """Lazy DataFrames over a folder of input tables. A table is only opened if a job uses it.
+
+    With ``ignore_case``, ratings and entries are found by a name however it is capitalised.
+    """
 
     game_sides = _input(tables.GAME_SIDES)
     rating_pages = _input(tables.RATING_PAGES)
@@ -30,6 +41,7 @@ class LeagueData:
     bracket_entrants = _input(tables.BRACKET_ENTRANTS)
     scoring_models = _input(tables.SCORING_MODELS)
     listed_features: Sequence[str] = FEATURES
+    ignore_case: bool = False
 
     def __init__(self, spark: SparkSession, data_dir: str, **given):
         """``given`` stands in for the tables or views of those names, and in all built on them."""
@@ -61,10 +73,18 @@ class LeagueData:
 
     def brackets_of(self, season: int) -> "LeagueData":
         """The same folder, with only one season's brackets and stored ratings being read."""
-        names = ("brackets", "stored_efficiency", "stored_power")
+        names = ("brackets", "profiles")
         narrowed = {name: getattr(self, name).where(F.col("season") == season) for name in names}
         return self.replacing(**narrowed)
 
+    def fingerprint(self, *inputs: tables.Table) -> str:
+        """A text that changes with the files of those tables. Take it before opening them."""
+        return fingerprint(self.spark, [input_path(self.data_dir, table) for table in inputs])
+
+    def for_matching(self, teams: DataFrame) -> DataFrame:
+        """A table of teams whose names compare as this job wants them to."""
+        return profiles.ignoring_case(teams) if self.ignore_case else teams
+
     @cached_property
     def dictionary(self) -> DataFrame:
         """One target per alias."""
@@ -75,10 +95,52 @@ class LeagueData:
         """One row per game."""
         return games.distinct_games(self.game_sides)
 
+    @cached_property
+    def stored_ratings(self) -> tuple[DataFrame, DataFrame]:
+        """Both sources' stored rows, ready to be looked up by name."""
+        return self.for_matching(self.stored_efficiency), self.for_matching(self.stored_power)
+
+    @cached_property
+    def profile_store(self) -> str | None:
+        """The folder of the shared profiles, if the session names one and they suit this job."""
+        altered = {tables.STORED_EFFICIENCY.name, tables.STORED_POWER.name} & self._given.keys()
+        if altered or self.ignore_case:
+            return None
+        return self.spark.conf.get(PROFILE_STORE_SETTING, None)
+
     @cached_property
     def profiles(self) -> DataFrame:
         """The newest stored ratings per team and season."""
-        return profiles.stored_profiles(self.stored_efficiency, self.stored_power)
+        if self.profile_store:
+            return self.bucketed_profiles(Warehouse(self.spark, self.profile_store))
+        return profiles.stored_profiles(*self.stored_ratings)
+
+    def bucketed_profiles(self, store: Warehouse) -> DataFrame:
+        """The profiles from a table that joins need not shuffle, with a bucket per partition.
+
+        The table is built again first if a file of stored ratings has come, gone or changed.
+        """
+        sources = tables.STORED_EFFICIENCY, tables.STORED_POWER
+
+        def build(_: Warehouse) -> DataFrame:
+            stored = (read_input(self.spark, self.data_dir, table) for table in sources)
+            return profiles.stored_profiles(*stored)
+
+        current = partial(
+            rebuild_if_stale,
+            store,
+            "team_profiles",
+            self.fingerprint(*sources),
+            build,
+            bucket_by=TEAM_KEY,
+            n_buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            sort_by=("season", "league_id", "team"),
+        )
+        try:
+            return current()
+        except ConcurrentUpdate:
+            # Another job has built the table meanwhile, most likely from the same files.
+            return current()
 
     def profiles_of(self, reports: DataFrame) -> DataFrame:
         """The profiles of the teams in a few reports, without building all the others."""
@@ -136,12 +198,13 @@ class LeagueData:
         return scoring.load_models(self.scoring_models)
 
     def model(self, name_or_path: str) -> scoring.WinModel:
-        """A stored model by its name, or one that training saved by the path of its table."""
+        """A stored model by name, or one that training saved, as ``<output_dir>/win_model``."""
         if "/" not in name_or_path:
             return scoring.load_model(self.scoring_models, name_or_path)
-        saved = self.spark.read.schema(tables.WIN_MODEL.ddl).parquet(name_or_path)
+        folder, _, name = name_or_path.rstrip("/").rpartition("/")
+        saved = Warehouse(self.spark, folder).read(replace(tables.WIN_MODEL, name=name))
         return scoring.load_model(saved, LEARNED_MODEL)
 
     def _rated(self, sides: DataFrame) -> DataFrame:
-        entrants = schedules.current_entrants(self.bracket_entrants)
+        entrants = schedules.current_entrants(self.for_matching(self.bracket_entrants))
         return schedules.rated_sides(sides, entrants, self.profiles, self.listed_features)

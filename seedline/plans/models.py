@@ -9,13 +9,16 @@ from seedline.domain import DEFAULT_SEED, FEATURES, LAST_SEASON
 from seedline.functions.chances import weight
 from seedline.functions.knockout import WIN_THRESHOLD
 from seedline.operators import experiments, forecasts, training
+from seedline.operators.evaluation import classification_report
+from seedline.operators.forest import ForestRecipe
 from seedline.operators.scoring import coefficients
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.scratch import cached, materialize
+from seedline.sources.scratch import cached, materialize, owns_scratch, save_step
 from seedline.sources.warehouse import Warehouse
 
 
+@owns_scratch
 def train_test_split(
     spark: SparkSession,
     data_dir: str,
@@ -28,6 +31,7 @@ def train_test_split(
     return examples.select("side_id", "label", training.is_train(seed).alias("is_train"))
 
 
+@owns_scratch
 def stratified_folds(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -37,6 +41,7 @@ def stratified_folds(
     return training.with_folds(labels, training.take_census(labels))
 
 
+@owns_scratch
 def logistic_fit(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON, c: float = 1.0
 ) -> DataFrame:
@@ -47,6 +52,7 @@ def logistic_fit(
     return terms.withColumn("n_examples", F.lit(n_examples).cast("bigint"))
 
 
+@owns_scratch
 def regularization_search(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def regularization_search(
     return training.search_report(spark, candidates)
 
 
+@owns_scratch
 def win_model_training(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +79,7 @@ def win_model_training(
     return steps.ranked_coefficients(spark, trained, features).drop("n_set_aside")
 
 
+@owns_scratch
 def win_model_evaluation(
     spark: SparkSession,
     data_dir: str,
@@ -87,6 +95,7 @@ def win_model_evaluation(
     return trained.holdout_report.withColumn("n_examples", F.lit(trained.n_examples).cast("bigint"))
 
 
+@owns_scratch
 def per_league_models(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +110,7 @@ def per_league_models(
     return models.select("league_id", "n_examples", "objective", "intercept", weights)
 
 
+@owns_scratch
 def league_model_gain(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -108,6 +118,7 @@ def league_model_gain(
     return experiments.league_model_gain(LeagueData(spark, data_dir).complete_games, target_season)
 
 
+@owns_scratch
 def upset_oversampling(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON, max_copies: int = 4
 ) -> DataFrame:
@@ -116,11 +127,49 @@ def upset_oversampling(
     return experiments.oversample_upsets(games, target_season, max_copies)
 
 
+@owns_scratch
+def forest_challenger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_season: int = LAST_SEASON,
+    n_trees: int = ForestRecipe.n_trees,
+    max_depth: int = ForestRecipe.max_depth,
+    min_leaf_size: int = ForestRecipe.min_leaf_size,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score the target season with a random forest and with the logistic model, side by side.
+
+    Both learn from earlier seasons only. Each game carries both Brier scores of the whole season,
+    and ``challenger_reports`` has both classification reports. Without examples of both labels
+    there are no rows.
+    """
+    recipe = ForestRecipe(n_trees, max_depth, min_leaf_size, seed)
+    games = LeagueData(spark, data_dir).complete_games
+    scored = save_step(experiments.challenge(games, target_season, recipe))
+    names = ("forest", "logistic")
+    picks = F.create_map(*(c for n in names for c in (F.lit(n), F.col(f"p_{n}") > WIN_THRESHOLD)))
+    judged = scored.select("label", F.explode(picks).alias("model_name", "picked"))
+    reports = classification_report(judged.withColumn("predicted", F.col("picked").cast("bigint")))
+    Warehouse(spark, output_dir).save("challenger_reports", reports)
+    season = scored.agg(
+        *(F.avg((F.col(f"p_{n}") - F.col("label")) ** 2).alias(f"brier_{n}") for n in names),
+        F.max("n_train").alias("n_train"),
+        F.count("*").alias("n_test"),
+    )
+    values = season.first()
+    totals = (F.lit(values[name]).cast(kind).alias(name) for name, kind in season.dtypes)
+    return scored.select("side_id", "label", "p_forest", "p_logistic", *totals)
+
+
+@owns_scratch
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the model would have done each season, had it known only the earlier ones."""
     return experiments.walk_forward(LeagueData(spark, data_dir).complete_games)
 
 
+@owns_scratch
 def feature_ablation(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -128,6 +177,7 @@ def feature_ablation(
     return experiments.ablation(LeagueData(spark, data_dir).complete_games, target_season)
 
 
+@owns_scratch
 def standardized_importance(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -135,6 +185,7 @@ def standardized_importance(
     return experiments.standardized_weights(LeagueData(spark, data_dir).examples(target_season))
 
 
+@owns_scratch
 def middle_seed_upset_model(
     spark: SparkSession, data_dir: str, *, target_season: int = LAST_SEASON
 ) -> DataFrame:

@@ -1,51 +1,96 @@
 """Jobs that keep team names matching between the games and the two rating sources."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, POWER
+from seedline.domain import EFFICIENCY, POWER, ROLE_PREFIXES
 from seedline.operators import aliases, mismatches
 from seedline.operators.games import game_names
+from seedline.operators.profiles import ROW_IDS, STRENGTH, traced_profiles
+from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
+from seedline.sources.inputs import small_table
+from seedline.sources.scratch import owns_scratch, save_step
+from seedline.sources.tables import COVERAGE_VERDICT, TRAINING_GAMES
 from seedline.sources.warehouse import Warehouse
 
 
+@owns_scratch
 def alias_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the hand-kept name maps to one target per alias, the last line winning."""
     return LeagueData(spark, data_dir).dictionary
 
 
+@owns_scratch
 def alias_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag map entries that were overridden, lead to another alias or name no team that plays."""
     data = LeagueData(spark, data_dir)
     return aliases.audit_name_maps(data.name_aliases, game_names(data.game_sides))
 
 
+@owns_scratch
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow renamed teams to their final names and expose loops, so that one lookup is enough."""
     return aliases.resolve_alias_chains(LeagueData(spark, data_dir).dictionary)
 
 
+@owns_scratch
 def name_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that the maps link, and expose groups that join different teams."""
     data = LeagueData(spark, data_dir)
     return aliases.name_clusters(data.dictionary, game_names(data.game_sides))
 
 
+@owns_scratch
 def name_mismatch_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, ignore_case: bool = False
 ) -> DataFrame:
     """List the training games that lack a rating, and write whether the import is complete."""
-    training_games = LeagueData(spark, data_dir).training_games
+    training_games = LeagueData(spark, data_dir, ignore_case=ignore_case).training_games
     return steps.audit_coverage(Warehouse(spark, output_dir), training_games)
 
 
+@owns_scratch
+def case_blind_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the training table ignoring case, and list the games that gain ratings that way.
+
+    Of the stored rows that match a name, however they are spelled, the newest counts. The table
+    ``case_verdicts`` has the coverage verdict with and without ``ignore_case``.
+    """
+    data, tally = LeagueData(spark, data_dir), Observation()
+    blind = traced_profiles(*data.replacing(ignore_case=True).stored_ratings)
+    compared = mismatches.with_looser_matches(data.games, data.profiles, blind)
+    counts = F.count_if("was_unmatched"), F.count_if(mismatches.is_unmatched())
+    games = save_step(compared.observe(tally, counts[0].alias("exact"), counts[1].alias("blind")))
+    verdicts = [(matching == "blind", n, n == 0) for matching, n in tally.get.items()]
+    declared = {"ignore_case": "boolean", **COVERAGE_VERDICT.columns}
+    with Warehouse(spark, output_dir).transaction("build the training table, ignoring case") as run:
+        together(
+            spark,
+            lambda: run.replace(TRAINING_GAMES, games),
+            lambda: steps.audit_coverage(run, games),
+            lambda: run.save("case_verdicts", small_table(spark, verdicts, declared)),
+        )
+    return games.where("n_recovered > 0").select(
+        *"side_id league_id season team opponent".split(),
+        *(prefix + name for name in ROW_IDS for prefix in ROLE_PREFIXES.values()),
+        "n_recovered",
+        (~mismatches.is_unmatched()).alias("all_matched"),
+        *(F.expr(f"team_{name} - opp_{name} AS {name}") for name in STRENGTH.values()),
+    )
+
+
+@owns_scratch
 def unmatched_name_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each league's unrated names by the games they block, to fix the worst first."""
     data = LeagueData(spark, data_dir)
     return mismatches.name_worklist(mismatches.name_coverage(data.games, data.profiles))
 
 
+@owns_scratch
 def alias_suggestions(
     spark: SparkSession, data_dir: str, *, max_distance: int = 3, n_choices: int = 3
 ) -> DataFrame:
@@ -55,11 +100,13 @@ def alias_suggestions(
     return mismatches.suggest_by_spelling(coverage, max_distance, n_choices)
 
 
+@owns_scratch
 def alias_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link names across the sources by their win-loss records, however unlike they look."""
     return mismatches.suggest_by_record(LeagueData(spark, data_dir).profiles)
 
 
+@owns_scratch
 def stored_names_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

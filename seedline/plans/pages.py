@@ -8,8 +8,10 @@ from seedline.operators import captures, page_audits, page_records
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import spread
+from seedline.sources.scratch import owns_scratch
 
 
+@owns_scratch
 def current_pages(
     spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -18,6 +20,7 @@ def current_pages(
     return captures.current_capture_index(archive, seasons_through(last_season))
 
 
+@owns_scratch
 def season_page_coverage(
     spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -26,6 +29,7 @@ def season_page_coverage(
     return captures.page_coverage(archive, seasons_through(last_season))
 
 
+@owns_scratch
 def page_fetch_list(
     spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -34,17 +38,20 @@ def page_fetch_list(
     return captures.pages_to_fetch(archive, seasons_through(last_season))
 
 
+@owns_scratch
 def page_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the cell, link, block and font texts of every capture that has any HTML."""
     archive = LeagueData(spark, data_dir).rating_pages
     return page_records.extract_texts(spread(archive).where(F.col("html").isNotNull()))
 
 
+@owns_scratch
 def power_marker_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the raw records of all power captures, so that a changed layout can be spotted."""
     return page_audits.raw_power_records(spread(LeagueData(spark, data_dir).rating_pages))
 
 
+@owns_scratch
 def column_type_inference(
     spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -54,6 +61,7 @@ def column_type_inference(
     return page_audits.infer_column_types(pages)
 
 
+@owns_scratch
 def page_validation(
     spark: SparkSession, data_dir: str, *, last_season: int = LAST_SEASON
 ) -> DataFrame:
@@ -62,6 +70,7 @@ def page_validation(
     return page_audits.validate_captures(archive, seasons_through(last_season))
 
 
+@owns_scratch
 def page_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the teams that changed between the last two sound captures of an efficiency page."""
     return page_audits.efficiency_revisions(spread(LeagueData(spark, data_dir).rating_pages))

@@ -9,10 +9,18 @@ from seedline.operators.keyed import latest
 from seedline.parallel import together
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
-from seedline.sources.tables import CURRENT_POWER, EFFICIENCY_HISTORY, POWER_VALUES
+from seedline.sources.scratch import owns_scratch
+from seedline.sources.tables import (
+    CURRENT_POWER,
+    EFFICIENCY_HISTORY,
+    NAME_ALIASES,
+    POWER_VALUES,
+    RATING_PAGES,
+)
 from seedline.sources.warehouse import Warehouse
 
 
+@owns_scratch
 def efficiency_ratings_import(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +37,7 @@ def efficiency_ratings_import(
     return ratings.drop("division_no")
 
 
+@owns_scratch
 def power_ratings_import(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +54,7 @@ def power_ratings_import(
     return ratings.drop("division_no")
 
 
+@owns_scratch
 def season_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, season: int = LAST_SEASON
 ) -> DataFrame:
@@ -64,6 +74,7 @@ def season_reload(
     return warehouse.read(EFFICIENCY_HISTORY).drop("record_no", "loaded_at")
 
 
+@owns_scratch
 def power_ratings_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -81,11 +92,14 @@ def power_ratings_upsert(
     def newest_loads(stored: DataFrame) -> DataFrame:
         return latest(profiles.typed_power(stored).where(named), TEAM_KEY, "rating_id")
 
-    rows = steps.checked_ratings(warehouse, data, POWER, seasons_through(last_season))
-    newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
-    updates = newest.select(*TEAM_KEY, *POWER_VALUES)
+    def newest_pages(run: Warehouse) -> DataFrame:
+        rows = steps.checked_ratings(run, data, POWER, seasons_through(last_season))
+        newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
+        return newest.select(*TEAM_KEY, *POWER_VALUES)
+
+    origin = f"{data.fingerprint(RATING_PAGES, NAME_ALIASES)} through {last_season}"
     power = steps.merge(
-        warehouse, CURRENT_POWER, TEAM_KEY, data.stored_power, newest_loads, updates
+        warehouse, CURRENT_POWER, TEAM_KEY, data.stored_power, newest_loads, newest_pages, origin
     )
     return power.selectExpr(
         *TEAM_KEY,
@@ -95,22 +109,26 @@ def power_ratings_upsert(
     )
 
 
+@owns_scratch
 def team_season_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the newest stored ratings of both sources into one row per team and season."""
     return LeagueData(spark, data_dir).profiles
 
 
+@owns_scratch
 def rating_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find teams stored more than once in a season, and the games a plain join would repeat."""
     data = LeagueData(spark, data_dir)
     return profiles.repeated_rating_keys(data.stored_efficiency, data.stored_power, data.games)
 
 
+@owns_scratch
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the two sources agree on teams, records and strength in each season."""
     return profiles.source_agreement(LeagueData(spark, data_dir).profiles)
 
 
+@owns_scratch
 def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare conferences by their members' ratings and their games against one another."""
     data = LeagueData(spark, data_dir)

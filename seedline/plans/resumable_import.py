@@ -11,11 +11,18 @@ from seedline.operators.page_records import parse_pages, rating_rows, rejected_p
 from seedline.parallel import together
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import small_table
-from seedline.sources.scratch import materialize, new_run_folder, save_step
+from seedline.sources.scratch import (
+    ScratchRun,
+    materialize,
+    owns_scratch,
+    save_step,
+    scratch_folder,
+)
 from seedline.sources.tables import FINISHED_SEASONS, QUARANTINED_PAGES, RATINGS
 from seedline.sources.warehouse import Warehouse
 
 
+@owns_scratch
 def resumable_import(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +36,7 @@ def resumable_import(
     return import_progress(warehouse)
 
 
+@owns_scratch
 def import_restart(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +82,8 @@ def import_seasons(
         return pages.agg(F.count("*"), F.count("reason")).first()
 
     def finish(season: int) -> None:
-        entries = [(source, season, *write(source, season), run_no) for source in SOURCES]
+        with ScratchRun():
+            entries = [(source, season, *write(source, season), run_no) for source in SOURCES]
         record = small_table(spark, entries, FINISHED_SEASONS.columns)
         warehouse.put_partition(FINISHED_SEASONS, record, season=season)
 
@@ -108,6 +117,6 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
 def _by_season(data: LeagueData, seasons: list[int]) -> DataFrame:
     """The current captures, set out so that one season can be read without scanning the archive."""
     current = current_captures(data.rating_pages, SOURCES, seasons)
-    folder = new_run_folder(data.spark)
+    folder = scratch_folder(data.spark)
     current.write.partitionBy("season", "source").parquet(folder)
     return data.spark.read.schema(current.schema).parquet(folder)

@@ -1,43 +1,91 @@
-"""Jobs that score past games with every stored model and judge the models by it."""
+"""Jobs that score past games with every stored model and judge the models by it.
+
+With a list of ``features``, a game needs only those, and a model uses only its weights for them.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seedline.domain import EFFICIENCY_FEATURES, ENTRY_FEATURES, FEATURES, POWER_FEATURES
 from seedline.operators import evaluation
 from seedline.operators.scoring import score
 from seedline.plans.league_data import LeagueData
+from seedline.sources.scratch import owns_scratch
 
+# The feature lists that are left if one rating source fails.
+WITHOUT_ONE_SOURCE = {
+    "no_power": ENTRY_FEATURES + EFFICIENCY_FEATURES,
+    "no_efficiency": ENTRY_FEATURES + POWER_FEATURES,
+}
 
-def game_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+
+@owns_scratch
+def game_scoring(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Give every complete game a win probability and a predicted class under each model."""
-    return _scored(LeagueData(spark, data_dir)).select(
+    return _scored(LeagueData(spark, data_dir).using(features)).select(
         "model_name", "side_id", "league_id", "season", "label", "p", "predicted"
     )
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def classification_report(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Report each model's precision, recall, F1 and support per class, with three averages."""
-    return evaluation.classification_report(_scored(LeagueData(spark, data_dir)))
+    return evaluation.classification_report(_scored(LeagueData(spark, data_dir).using(features)))
+
+
+@owns_scratch
+def feature_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the classification report without each rating source, to see which models still work.
+
+    Nothing is refitted. Both settings share one shuffle of the game reports.
+    """
+    reports = (
+        classification_report(spark, data_dir, features=listed).select(
+            F.lit(setting).alias("setting"), "*"
+        )
+        for setting, listed in WITHOUT_ONE_SOURCE.items()
+    )
+    return reduce(DataFrame.union, reports)
 
 
-def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def model_scorecard(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Compare the models by accuracy, log loss and Brier score per league and season."""
-    return evaluation.scorecard(_scored(LeagueData(spark, data_dir)))
+    return evaluation.scorecard(_scored(LeagueData(spark, data_dir).using(features)))
 
 
-def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def calibration_table(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Check whether each model's teams win as often as its probabilities claim."""
-    data = LeagueData(spark, data_dir)
+    data = LeagueData(spark, data_dir).using(features)
     return evaluation.calibration(_scored(data), data.scoring_models)
 
 
-def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def model_ranking_quality(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Measure how well each model ranks wins above losses: the exact area under its ROC curve."""
-    return evaluation.ranking_quality(_scored(LeagueData(spark, data_dir)))
+    return evaluation.ranking_quality(_scored(LeagueData(spark, data_dir).using(features)))
 
 
-def side_swap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+@owns_scratch
+def side_swap_sensitivity(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Count the picks that depend only on which side happens to be listed as the team."""
-    return evaluation.side_swap_sensitivity(_scored(LeagueData(spark, data_dir)))
+    return evaluation.side_swap_sensitivity(_scored(LeagueData(spark, data_dir).using(features)))
 
 
 def _scored(data: LeagueData) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.domain import ENTRY_FEATURES, FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
@@ -13,15 +14,15 @@ from seedline.operators.features import with_label
 from seedline.operators.forecasts import describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
 from seedline.operators.keyed import INSERTED, KEPT, UPDATED, overlay
-from seedline.operators.mismatches import unmatched_games
+from seedline.operators.mismatches import matched_names, unmatched_games
 from seedline.operators.page_records import parse_pages, rating_rows, rejected_pages
 from seedline.operators.scoring import WinModel, coefficients, models_table
 from seedline.operators.training import Training, train_win_model
 from seedline.parallel import together
 from seedline.plans.league_data import LeagueData
-from seedline.sources.incremental import refresh
-from seedline.sources.inputs import spread
-from seedline.sources.scratch import materialize, save_step
+from seedline.sources.incremental import rebuild_if_stale, refresh
+from seedline.sources.inputs import small_table, spread
+from seedline.sources.scratch import materialize
 from seedline.sources.tables import COVERAGE_VERDICT, ENTRANTS, RATINGS, WIN_MODEL, Table
 from seedline.sources.warehouse import Warehouse
 
@@ -77,23 +78,26 @@ def import_ratings(
 ) -> DataFrame:
     """Replace a source's rating table, and offer it to SQL under the column names of each role."""
     table = RATINGS[source]
-    ratings = warehouse.replace(table, checked_ratings(warehouse, data, source, seasons))
-    for role in ROLE_PREFIXES:
-        view = role_view(ratings, role, ["league_id", "season"])
-        view.createOrReplaceTempView(f"{table.name}_as_{role}")
+    with warehouse.transaction(f"import {table.name}") as run:
+        ratings = run.replace(table, checked_ratings(run, data, source, seasons))
+        for role in ROLE_PREFIXES:
+            view = role_view(ratings, role, ["league_id", "season"])
+            run.after_commit(partial(view.createOrReplaceTempView, f"{table.name}_as_{role}"))
     return ratings
 
 
 def import_entrants(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the entrants table from the uploaded team and opponent files."""
-    records = checked_records(warehouse, "entrant", uploads.entrant_records(data.csv_uploads))
-    return warehouse.replace(ENTRANTS, uploads.entrants(records))
+    with warehouse.transaction("import entrants") as run:
+        records = checked_records(run, "entrant", uploads.entrant_records(data.csv_uploads))
+        return run.replace(ENTRANTS, uploads.entrants(records))
 
 
 def import_matchups(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     """Replace the matchups table from the uploaded schedule files."""
-    records = checked_records(warehouse, "matchup", uploads.matchup_records(data.csv_uploads))
-    return warehouse.save("matchups", uploads.matchups(records))
+    with warehouse.transaction("import matchups") as run:
+        records = checked_records(run, "matchup", uploads.matchup_records(data.csv_uploads))
+        return run.save("matchups", uploads.matchups(records))
 
 
 def merge(
@@ -102,16 +106,18 @@ def merge(
     keys: Sequence[str],
     stored: DataFrame,
     one_per_key: Callable[[DataFrame], DataFrame],
-    updates: DataFrame,
+    read_updates: Callable[[Warehouse], DataFrame],
+    updates_from: str,
 ) -> DataFrame:
     """Keep a table of today's stored input, overlaid with the updates of this and earlier runs.
 
     Only partitions whose input or updates have changed are rebuilt. The rows come back with this
     run's ``outcome``, their ``previous`` values, and the columns of their update that the table
     does not keep. Neither is stored, so a repeated run reports the same as a first one.
+    ``updates_from`` identifies the files of the updates, which are only read if it has changed.
     """
+    updates = rebuild_if_stale(warehouse, f"updates_to_{table.name}", updates_from, read_updates)
     values = [name for name in updates.columns if name in table.columns and name not in keys]
-    updates = save_step(updates)
 
     def build(current: DataFrame, stored: DataFrame, updates: DataFrame) -> DataFrame:
         layers = [current.where("overridden"), updates.select(*keys, *values)]
@@ -128,15 +134,23 @@ def merge(
 
 
 def audit_coverage(warehouse: Warehouse, training_games: DataFrame) -> DataFrame:
-    """Write the games that lack a rating, and a verdict. A failure is reported, not raised."""
-    unmatched = warehouse.save("unmatched_games", unmatched_games(training_games))
-    n_unmatched = F.count("*")
-    verdict = unmatched.agg(n_unmatched.alias("n_unmatched"), (n_unmatched == 0).alias("ok"))
-    verdict = warehouse.replace(COVERAGE_VERDICT, verdict).first()
-    if verdict.ok:
-        log.info("coverage passed: every game has both sides' ratings from both sources")
+    """Write the games that lack a rating, and a verdict. A failure is reported, not raised.
+
+    The tasks that write the games also count them, so they are not read again for the verdict.
+    """
+    tally = Observation()
+    misses = (F.count_if(F.isnull(name)).alias(name) for name in matched_names())
+    counted = unmatched_games(training_games).observe(tally, F.count("*").alias("games"), *misses)
+    with warehouse.transaction("audit coverage") as run:
+        unmatched = run.save("unmatched_games", counted)
+        counts = tally.get
+        n_unmatched = counts.pop("games")
+        verdict = small_table(run.spark, [(n_unmatched, not n_unmatched)], COVERAGE_VERDICT.columns)
+        run.replace(COVERAGE_VERDICT, verdict)
+    if n_unmatched:
+        log.warning("coverage failed: %d games lack a rating; by lookup: %s", n_unmatched, counts)
     else:
-        log.warning("coverage failed: %d games lack a rating", verdict.n_unmatched)
+        log.info("coverage passed: every game has both sides' ratings from both sources")
     return unmatched
 
 
@@ -159,12 +173,13 @@ def train_and_save(
     if not training.models:
         log.warning("too few examples before season %d to train; nothing saved", target_season)
         return training
-    together(
-        spark,
-        lambda: warehouse.replace(WIN_MODEL, models_table(spark, training.models)),
-        lambda: warehouse.save("coefficients", ranked_coefficients(spark, training, features)),
-        lambda: warehouse.save("holdout_report", training.holdout_report),
-    )
+    with warehouse.transaction(f"train for season {target_season}") as run:
+        together(
+            spark,
+            lambda: run.replace(WIN_MODEL, models_table(spark, training.models)),
+            lambda: run.save("coefficients", ranked_coefficients(spark, training, features)),
+            lambda: run.save("holdout_report", training.holdout_report),
+        )
     return training
 
 
@@ -185,15 +200,15 @@ def checked_brackets(warehouse: Warehouse, fields: DataFrame) -> DataFrame:
     return fields
 
 
-def uploaded_fields(
-    matchups: DataFrame, entrants: DataFrame, profiles: DataFrame, features: Sequence[str]
-) -> DataFrame:
+def uploaded_fields(matchups: DataFrame, entrants: DataFrame, data: LeagueData) -> DataFrame:
     """The fields of uploaded brackets, whose entrants have a seed and an RPI from each file."""
     own = {f"team_{name}": name for name in ENTRY_FEATURES}
     other = {f"opp_{name}": name + schedules.AS_OPPONENT for name in ENTRY_FEATURES}
     sides = schedules.opening_sides(matchups, schedules.opening_rounds(matchups))
+    if data.ignore_case:
+        entrants = uploads.entrants_by_name(data.for_matching(entrants))
     entries = entrants.withColumnsRenamed(own | other)
-    rated = schedules.rated_sides(sides, entries, profiles, features)
+    rated = schedules.rated_sides(sides, entries, data.profiles, data.listed_features)
     return schedules.bracket_fields(rated, entry_values=[*own.values(), *other.values()])
 
 

@@ -13,7 +13,7 @@ from seedline.domain import DEFAULT_MODEL, LAST_SEASON, SOURCES, seasons_through
 from seedline.operators.profiles import STRENGTH
 from seedline.plans.league_data import LeagueData
 from seedline.sources.inputs import read_input
-from seedline.sources.scratch import cached
+from seedline.sources.scratch import cached, owns_scratch
 from seedline.sources.tables import GAME_SIDES, LIVE_RATINGS, RATING_PAGES, Table
 from seedline.sources.warehouse import Warehouse
 from seedline.streaming import captures, reports
@@ -22,6 +22,7 @@ from seedline.streaming.inbox import Stream, backfill, drain
 _ARRIVAL_TIMES = {GAME_SIDES.name: "received_at", RATING_PAGES.name: "fetched_at"}
 
 
+@owns_scratch
 def stream_ratings_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +54,7 @@ def stream_ratings_refresh(
     return efficiency.union(power)
 
 
+@owns_scratch
 def stream_game_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
@@ -60,9 +62,10 @@ def stream_game_dedup(
     warehouse = Warehouse(spark, output_dir)
     stream = partial(reports.append_games, warehouse=warehouse)
     _catch_up(warehouse, data_dir, inbox, GAME_SIDES, stream)
-    return reports.STREAMED_GAMES.read(warehouse)
+    return warehouse.read_or_empty(reports.STREAMED_GAMES).drop("batch_no")
 
 
+@owns_scratch
 def stream_mirror_pairing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
@@ -73,6 +76,7 @@ def stream_mirror_pairing(
     return reports.CONFIRMED_RESULTS.read(warehouse)
 
 
+@owns_scratch
 def stream_model_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +97,7 @@ def stream_model_monitor(
     return reports.daily_model_health(warehouse)
 
 
+@owns_scratch
 def stream_mismatch_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
@@ -103,6 +108,7 @@ def stream_mismatch_alerts(
     return warehouse.read_or_empty(reports.NAME_ALERTS).drop("league_bucket")
 
 
+@owns_scratch
 def stream_bracket_standing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that load the CSV files which leagues upload."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +11,35 @@ from seedline.operators.aliases import alias_dictionary
 from seedline.operators.games import distinct_games
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
+from seedline.sources.csv_text import CHUNK_CHARS
 from seedline.sources.inputs import spread
-from seedline.sources.tables import GAME_VALUES, GAMES, MERGED_ALIASES, MERGED_GAMES
+from seedline.sources.scratch import owns_scratch
+from seedline.sources.tables import CSV_UPLOADS, GAME_VALUES, GAMES, MERGED_ALIASES, MERGED_GAMES
 from seedline.sources.warehouse import Warehouse
 
 
-def csv_upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read uploaded files of any kind into records, flagging those that do not fit their header."""
-    return uploads.scan_uploads(spread(LeagueData(spark, data_dir).csv_uploads))
+@owns_scratch
+def csv_upload_scan(
+    spark: SparkSession, data_dir: str, *, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Read uploaded files of any kind into records, flagging those that do not fit their header.
+
+    A file of more than ``chunk_chars`` is cut into chunks of that size for many tasks to parse.
+    """
+    return uploads.scan_uploads(spread(LeagueData(spark, data_dir).csv_uploads), chunk_chars)
 
 
+@owns_scratch
 def game_history_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Replace the games table with one randomly drawn record of each game in the uploaded files."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    games = uploads.drawn_games(steps.uploaded_games(warehouse, data), seed)
-    return warehouse.replace(GAMES, games).select(*GAME_KEY, "n_rows", *GAME_VALUES)
+    with Warehouse(spark, output_dir).transaction("import games") as run:
+        games = uploads.drawn_games(steps.uploaded_games(run, LeagueData(spark, data_dir)), seed)
+        return run.replace(GAMES, games).select(*GAME_KEY, "n_rows", *GAME_VALUES)
 
 
+@owns_scratch
 def entrant_files_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +47,7 @@ def entrant_files_import(
     return steps.import_entrants(Warehouse(spark, output_dir), LeagueData(spark, data_dir))
 
 
+@owns_scratch
 def matchup_files_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,12 +55,13 @@ def matchup_files_import(
     return steps.import_matchups(Warehouse(spark, output_dir), LeagueData(spark, data_dir))
 
 
+@owns_scratch
 def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the name maps uploaded so far over the hand-kept ones, and tell what that changes."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    uploaded = steps.uploaded_names(warehouse, data)
+    uploaded = partial(steps.uploaded_names, data=data), data.fingerprint(CSV_UPLOADS)
     merged = steps.merge(
-        warehouse, MERGED_ALIASES, ALIAS_KEY, data.name_aliases, alias_dictionary, uploaded
+        warehouse, MERGED_ALIASES, ALIAS_KEY, data.name_aliases, alias_dictionary, *uploaded
     )
     previous = F.col("previous.canonical_name")
     outcome = F.when(previous == F.col("canonical_name"), "unchanged").otherwise(F.col("outcome"))
@@ -56,6 +70,7 @@ def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@owns_scratch
 def late_games_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +79,13 @@ def late_games_merge(
     The merged table holds the reported games, with the files uploaded so far laid over them.
     """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    updates = uploads.game_updates(steps.uploaded_games(warehouse, data))
-    games = steps.merge(warehouse, MERGED_GAMES, GAME_KEY, data.game_sides, distinct_games, updates)
+    games = steps.merge(
+        warehouse,
+        MERGED_GAMES,
+        GAME_KEY,
+        data.game_sides,
+        distinct_games,
+        lambda run: uploads.game_updates(steps.uploaded_games(run, data)),
+        data.fingerprint(CSV_UPLOADS),
+    )
     return games.select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")

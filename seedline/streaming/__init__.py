@@ -1,9 +1,10 @@
 """Tables kept current as game reports and page captures arrive.
 
-Reports come months late and must still count exactly once, so no watermark would be right, and
-without one a state store would grow for ever. These streams keep their memory in their tables
-instead. Each batch runs as an ordinary Spark job, with partial aggregation and skew handling,
-and reads back only the days, or seasons and leagues, that it touches.
+Reports come months late and must still count exactly once, so no watermark would be right and a
+stream must remember all that it has seen. The stream of games needs only one small row per game,
+and keeps it in Spark's state store. The others join what is new to what came before, and keep
+their memory in their tables: each batch runs as an ordinary Spark job, with skew handling, and
+reads back only the days, or seasons and leagues, that it touches.
 
 Each stream is a function from a streaming DataFrame to a writer. Choose a trigger and start it.
 """

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.domain import DEFAULT_SEED, FINAL_ROUND, GAME_KEY, SOURCES, TEAM_KEY
+from seedline.functions.draws import lottery_number
 from seedline.functions.knockout import power_of_two
-from seedline.functions.numbers import all_known, day_number
+from seedline.functions.numbers import all_known, day_number, varies
 from seedline.operators.features import with_label, with_ratings
 from seedline.operators.games import (
-    draw_one_side,
     has_result,
     in_rated_season,
+    keyed_reports,
     knockout_games,
     names_in_game,
 )
@@ -30,12 +31,9 @@ _REPORT = ("side_id", "league_id", "season", "game_date", "team", "opponent", "w
 _GAME_DAY, _ARRIVAL_DAY = "unix_date(game_date)", "unix_date(date(received_at))"
 _DAYS_PER_FOLDER = 365
 
-STREAMED_GAMES = Journal(
-    "streamed_games",
-    GAME_KEY_COLUMNS | columns("side_id bigint, team string, opponent string, wins bigint"),
-    GAME_KEY,
-    _GAME_DAY,
-    _DAYS_PER_FOLDER,
+_DRAWN_REPORT = columns("side_id bigint, team string, opponent string, wins bigint")
+STREAMED_GAMES = Table(
+    "appended_games", GAME_KEY_COLUMNS | _DRAWN_REPORT | {"batch_no": "bigint"}, ("batch_no",)
 )
 PAIRING_REPORTS = Journal(
     "pairing_reports",
@@ -98,12 +96,30 @@ _MAX_SHELVES = 65_536
 def append_games(
     reports: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED
 ) -> DataStreamWriter:
-    """Append each game once, from a random one of its reports in the first batch that has any."""
+    """Append each game once, from a random one of its reports in the first batch that has any.
+
+    Spark's state store remembers the games, so a batch reads no earlier output. An aggregate is
+    used in place of ``dropDuplicates`` because it draws fairly, and because each task reduces a
+    much repeated game to one row before the shuffle. There is no watermark: no report is too late.
+    """
+    draw = lottery_number("side", seed, "side_id")
+    # A batch emits the games that it has touched. One is new if no other batch has touched it.
+    new_games = (
+        keyed_reports(reports.select(*_REPORT))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*GAME_KEY)
+        .agg(
+            F.min_by(F.struct(*_DRAWN_REPORT), draw).alias("drawn"),
+            varies("batch_time").alias("seen_before"),
+        )
+        .where("NOT seen_before")
+        .select(*GAME_KEY, "drawn.*")
+    )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        STREAMED_GAMES.around(warehouse, batch).add(draw_one_side(batch, seed), batch_no)
+        warehouse.put_partition(STREAMED_GAMES, batch, batch_no=batch_no)
 
-    return for_each_batch(reports.select(*_REPORT), warehouse, STREAMED_GAMES.name, handle)
+    return for_each_batch(new_games, warehouse, STREAMED_GAMES.name, handle).outputMode("update")
 
 
 def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.functions.arrays import is_among
-from seedline.sources.scratch import cached
+from seedline.sources.scratch import ScratchRun, cached
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse, distinct_values
 
@@ -20,9 +20,17 @@ _BOOKKEEPING = columns("batch_no bigint, moment int, period int")
 def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands on each numbered batch, and keeps its progress beside the tables."""
+    """A writer that hands on each numbered batch, and keeps its progress beside the tables.
+
+    A batch's scratch goes when the batch ends, so a stream can run for ever.
+    """
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with ScratchRun():
+            handle(batch, batch_no)
+
     progress = f"{warehouse.root}/stream_progress/{name}"
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
 @dataclass(frozen=True)
