@@ -6,7 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from seedline.sources.warehouse import Warehouse
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -23,6 +25,23 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def written(spark: SparkSession, table: str | Path) -> DataFrame:
+    """The current rows of ``<output folder>/<table>``, as a new reader finds them."""
+    return Warehouse(spark, str(Path(table).parent)).table(Path(table).name)
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The intermediate tables and checkpoints that are in the shared folder now."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {f"file:{path}" for pattern in ("scratch-*", "*/rdd-*") for path in shared.glob(pattern)}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan as it was run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def table_rows(table: pa.Table) -> list[tuple]:
     """The rows of an Arrow table as tuples."""
     return list(zip(*(column.to_pylist() for column in table.columns)))

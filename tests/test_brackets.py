@@ -7,7 +7,7 @@ from itertools import product
 from seedline.domain import EFFICIENCY_FEATURES, ROUND_NAMES
 from seedline.plans import brackets, sql
 from tests.building import model_row, report, slots, write_inputs
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, written
 
 SEEDS = {"Alder": 1, "Birch": 4, "Cedar": 2, "Dogwood": 2}
 # The two strongest meet at once, so the likeliest champion is not the winner of that game.
@@ -55,7 +55,7 @@ def test_winners_move_on_and_ties_go_to_the_opponent(spark, tmp_path):
         "round_no matchup_no p location_city",
         [(5, 1, sigmoid(1.5), None), (5, 2, 0.5, None), (6, 1, sigmoid(0.5), "Elmford")],
     )
-    skipped = spark.read.parquet(str(tmp_path / "out" / "skipped_brackets"))
+    skipped = written(spark, tmp_path / "out" / "skipped_brackets")
     assert_rows(skipped, "bracket_id status", [(2, "no_slots")])
 
 
@@ -90,7 +90,7 @@ def test_uploaded_entrants_take_the_figures_of_the_role_they_play(spark, tmp_pat
     inputs, out = four_entrants(tmp_path / "in", csv_uploads=sent + mixed), tmp_path / "out"
     final = brackets.uploaded_bracket_forecast(spark, inputs, str(out)).where("round_no = 6")
     assert_rows(final, "bracket_id team opponent p", [(7, "Alder", "Cedar", sigmoid(3.0))])
-    skipped = spark.read.parquet(str(out / "skipped_brackets"))
+    skipped = written(spark, out / "skipped_brackets")
     assert_rows(skipped, "bracket_id status", [(8, "mixed_seasons")])
 
 

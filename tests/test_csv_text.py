@@ -2,19 +2,24 @@
 
 import csv
 import io
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from seedline.plans import sql
+from seedline.plans.uploads import csv_upload_scan
 from seedline.sources.csv_text import csv_records
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_table, rows_of
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def records(spark, *contents):
-    return csv_records(frame(spark, "file bigint, content string", enumerate(contents)))
+def records(spark, *contents, **options):
+    return csv_records(frame(spark, "file bigint, content string", enumerate(contents)), **options)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -54,3 +59,38 @@ def test_files_without_records_keep_one_row(spark):
 def test_a_huge_quoted_field_is_read_whole(spark):
     found = records(spark, 'A\n"' + 'a""\n' * 200_000 + '"')
     assert_rows(found, "fields", [(['a"\n' * 200_000],)])
+
+
+def test_one_huge_file_spans_all_tasks_and_equals_the_csv_module(spark):
+    chance, content = random.Random(0), io.StringIO(newline="")
+    rows = [["".join(chance.choices('ab学,"\r\n', k=6)) for _ in range(3)] for _ in range(40_000)]
+    rows[7][1] = 'a "long" note\r\n' * 30_000
+    csv.writer(content).writerows([["A", "B", "C"], *rows])
+    _, *parsed = _csv_module_rows(content.getvalue())
+    found = records(spark, content.getvalue(), chunk_chars=50_000)
+    assert_rows(found, "record_no fields", enumerate(parsed, 1))
+    shares = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) >= 4 and max(shares) < len(rows) / 2
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 9])
+def test_chunks_give_what_whole_files_give_however_broken(spark, chunk_chars):
+    chance = random.Random(chunk_chars)
+    parts = [*'aa😀,,"""\n\n\n\r', "\r\n", BYTE_ORDER_MARK, "end"]
+    contents = ["".join(chance.choices(parts, k=size % 70)) for size in range(500)]
+    contents += [None, "\n" * 30, "a header and nothing else", BYTE_ORDER_MARK * 9]
+    whole = rows_of(records(spark, *contents))
+    assert rows_of(records(spark, *contents, chunk_chars=chunk_chars)) == whole
+
+
+def test_all_uploads_can_be_read_in_chunks(spark, data_dir, duck):
+    expected = duck.sql(sql.statement("csv_upload_scan")).to_arrow_table()
+    assert_same_table(csv_upload_scan(spark, data_dir, chunk_chars=200).toArrow(), expected)
+
+
+def _csv_module_rows(content: str) -> list[list[str]]:
+    limit = csv.field_size_limit(len(content))
+    try:
+        return list(csv.reader(io.StringIO(content, newline="")))
+    finally:
+        csv.field_size_limit(limit)

@@ -9,7 +9,7 @@ from seedline import cli
 from seedline.domain import ROUND_NAMES
 from seedline.plans import end_to_end, sql
 from tests.building import efficiency_page, efficiency_row, power_page, power_team
-from tests.comparing import assert_rows, duckdb_over
+from tests.comparing import assert_rows, duckdb_over, written
 
 STRENGTHS = {"Alder State": 30, "Birch, Ohio": 0, "Cedar": 10, "Dogwood": 20}
 
@@ -58,17 +58,17 @@ def test_loose_files_become_a_forecast_and_stages_can_be_skipped(spark, tmp_path
     cli.main(f"import_and_forecast {options}".split())
     assert f"Alder State defeats Dogwood in the {ROUND_NAMES[5]}" in capsys.readouterr().out
 
-    power_files = set((out / "power_ratings").rglob("*.parquet"))
+    power_files = set(written(spark, out / "power_ratings").inputFiles())
     summary = end_to_end.full_import_run(
         spark, str(tables), str(out), last_season=2003, power=False
     )
-    assert set((out / "power_ratings").rglob("*.parquet")) == power_files
+    assert power_files and set(written(spark, out / "power_ratings").inputFiles()) == power_files
     assert_rows(
         summary,
         "season n_efficiency n_power n_games n_unmatched ok",
         [(2003, 4, 4, 84, 0, True), (2004, 0, 4, 0, 0, True)],
     )
-    assert_rows(spark.read.parquet(str(out / "coverage_verdict")), "n_unmatched ok", [(0, True)])
+    assert_rows(written(spark, out / "coverage_verdict"), "n_unmatched ok", [(0, True)])
 
 
 def test_a_stage_that_never_ran_cannot_be_skipped(spark, data_dir):
@@ -89,7 +89,7 @@ def test_pages_lead_to_champions(spark, data_dir, tmp_path):
     champions = end_to_end.pages_to_champions(spark, data_dir, str(tmp_path))
     expected = [(*row, n_examples) for row in statuses.select("bracket_id, status").fetchall()]
     assert_rows(champions, "bracket_id status n_examples", expected)
-    results = spark.read.parquet(str(tmp_path / "bracket_results"))
+    results = written(spark, tmp_path / "bracket_results")
     finals = {row.bracket_id: row for row in results.where("round_no = 6").collect()}
     assert finals
     for bracket_id, status, _, champion, runner_up, confidence in champions.collect():

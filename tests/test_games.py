@@ -9,6 +9,7 @@ import pytest
 
 from seedline.domain import FEATURES, GAME_KEY
 from seedline.operators import as_of, features, games, profiles
+from seedline.operators.rpi import rating_percentage_index
 from seedline.plans import features as feature_jobs
 from seedline.plans import games as game_jobs
 from seedline.plans import sql
@@ -132,3 +133,26 @@ def test_estimated_history_is_within_five_percent(spark, data_dir, duck):
         to_date = [row for row in reports if row[0] <= season]
         assert n_rows == len(own)
         assert estimated == pytest.approx([*counts(own), *counts(to_date)], rel=0.05, abs=2)
+
+
+def test_rpi_of_a_small_league_worked_out_by_hand(spark):
+    wins = ["AB", "AB", "BA", "AC", "BC", "CD", "XY", "YX"]
+    played = [report(winner, loser, 1) for winner, loser in wins[::2]]
+    played += [report(loser, winner, 0) for winner, loser in wins[1::2]]
+    ignored = [report("A", "A", 1), report("A", None, 1), report("A", "D", 2)]
+    ring = [report(winner, loser, 1, season=2011) for winner, loser in ("AB", "BC", "CA")]
+    results = input_frame(spark, GAME_SIDES, played + ignored + ring)
+    terms = {
+        "A": (4, 3 / 4, 7 / 8, (3 * 7 / 8 + 1 / 2) / 4, 1),
+        "B": (4, 2 / 4, 7 / 8, (3 * 7 / 8 + 1 / 2) / 4, 2),
+        "C": (3, 1 / 3, 1 / 2, (2 * 7 / 8 + 0) / 3, 3),
+    }
+    expected = [
+        (2010, team, n, wp, owp, oowp, (wp + 2 * owp + oowp) / 4, rank)
+        for team, (n, wp, owp, oowp, rank) in terms.items()
+    ]
+    expected.append((2010, "D", 1, 0.0, 0.0, 0.5, None, None))
+    expected += [(2010, team, 2, 0.5, None, None, None, None) for team in "XY"]
+    expected += [(2011, team, 2, 0.5, 0.5, 0.5, 0.5, 1) for team in "ABC"]
+    found = rating_percentage_index(results, min_games=2)
+    assert_rows(found, "season team n_games wp owp oowp rpi_value rpi_rank", expected)

@@ -69,7 +69,7 @@ def test_corrected_name_maps_count_and_a_stop_loses_no_alias(run, monkeypatch):
     run(uploads.name_map_merge, name_aliases=stored, csv_uploads=name_map("a,First\nc,First"))
 
     def stop_with_the_files_gone(warehouse, table, rows):
-        warehouse.replace(table, rows.limit(0))
+        warehouse.fill(table, rows.limit(0))
         raise InterruptedError
 
     stored = [*stored[:2], alias("b", "Corrected"), alias("d", "Added")]

@@ -7,15 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY_FEATURES, FEATURES, RATING_FEATURES
 from seedline.operators import evaluation, experiments, newton, training
 from seedline.operators.fitting import Fit, fit_models, fit_per_group
+from seedline.operators.forest import ForestRecipe
 from seedline.operators.scoring import score_by_key
 from seedline.plans import end_to_end, models, sql
 from seedline.plans.league_data import LeagueData
 from tests.building import frame
-from tests.comparing import assert_rows, files_in
+from tests.comparing import assert_rows, files_in, rows_of, written
 
 ALL = list(FEATURES)
 
@@ -202,7 +204,7 @@ def test_forecasts_follow_their_feature_list_and_threshold(spark, data_dir, duck
         for pick in own.itertuples():
             feeder = (pick.bracket_id, pick.round_no - 1, 2 * pick.matchup_no)
             assert winners.get(feeder, pick.opponent) == pick.opponent
-        terms = spark.read.parquet(f"{tmp_path}/{setting}/coefficients").toPandas().term
+        terms = written(spark, f"{tmp_path}/{setting}/coefficients").toPandas().term
         assert sorted(terms) == sorted([*names, "intercept"])
 
 
@@ -246,7 +248,7 @@ def test_league_models_and_scoring_with_them(spark, data_dir, examples, tmp_path
         penalty = sum(weights[1:] ** 2) / 2
         assert row.objective == close(len(own) * mean_loss(own, weights) + penalty)
 
-    table = spark.read.parquet(str(tmp_path / "league_models"))
+    table = written(spark, tmp_path / "league_models")
     scored = score_by_key(spark.createDataFrame(own), table, "league_id").orderBy("side_id")
     margins = [row.margin for row in scored.collect()]
     assert margins == pytest.approx(with_ones(own) @ weights, abs=1e-5)
@@ -347,3 +349,40 @@ def test_area_under_the_curve_counts_all_pairs(spark):
     scored = frame(spark, "model_name string, label bigint, p double", rows)
     quality = evaluation.ranking_quality(scored)
     assert_rows(quality, "model_name auc", [("m", expected), ("only wins", None)])
+
+
+def test_the_forest_is_scored_beside_the_logistic_model(spark, data_dir, duck, examples, tmp_path):
+    games = duck.sql(sql.statement("pair_features")).filter("complete AND season = 2018").df()
+    games = games.sort_values("side_id")
+    found = models.forest_challenger(spark, data_dir, str(tmp_path)).orderBy("side_id").toPandas()
+    assert list(zip(found.side_id, found.label)) == list(zip(games.side_id, games.label))
+    assert found.p_logistic.tolist() == close(1 / (1 + np.exp(-with_ones(games) @ fit(examples))))
+    assert found.p_forest.between(0, 1).all()
+    assert set(zip(found.n_train, found.n_test)) == {(len(examples), len(games))}
+    reports = written(spark, tmp_path / "challenger_reports").where("report_row = 'micro'")
+    accuracies = dict(reports.select("model_name", "f1").collect())
+    for name in ("forest", "logistic"):
+        p = found[f"p_{name}"]
+        assert found[f"brier_{name}"].unique().tolist() == close([((p - found.label) ** 2).mean()])
+        assert accuracies[name] == close(((p > 0.5) == found.label).mean())
+    assert found.brier_forest[0] < found.brier_logistic[0] + 0.01
+
+
+def test_the_forest_learns_what_a_line_cannot_and_only_from_earlier_seasons(spark):
+    values = {name: "0" for name in FEATURES} | {"seed": "id % 9 - 4"}
+    games = spark.range(1800).selectExpr(
+        "id AS side_id",
+        "2016 + id % 2 AS season",
+        "bigint(abs(id % 9 - 4) < 2) AS label",
+        *(f"{value} AS {name}" for name, value in values.items()),
+    )
+    recipe, flipped = ForestRecipe(n_trees=3, max_depth=3), "IF(season < 2017, label, 1 - label)"
+    scored = experiments.challenge(games, 2017, recipe)
+    assert scored.where("abs(p_forest - label) > 0.1").isEmpty()
+    assert not scored.where("abs(p_logistic - label) > 0.5").isEmpty()
+    other = games.withColumn("label", F.expr(flipped)).repartition(3)
+    chances = rows_of(scored, "side_id", "p_forest", "p_logistic")
+    assert_rows(experiments.challenge(other, 2017, recipe), "side_id p_forest p_logistic", chances)
+    assert experiments.challenge(games.where("label = 1"), 2017, recipe).isEmpty()
+    with pytest.raises(ValueError, match="nodes"):
+        ForestRecipe(max_depth=25)

@@ -22,7 +22,7 @@ from tests.building import (
     power_team,
     write_inputs,
 )
-from tests.comparing import assert_rows, files_in, rows_of
+from tests.comparing import assert_rows, files_in, rows_of, written
 
 LATER = NOON + timedelta(days=1)
 ALDER = efficiency_row(1, "Alder St.")
@@ -152,7 +152,7 @@ def test_import_maps_names_quarantines_and_offers_both_roles(spark, small_archiv
     assert_rows(spark.table("efficiency_ratings_as_team"), "season team team_eff_rank", expected)
     as_opponent = spark.table("efficiency_ratings_as_opponent")
     assert_rows(as_opponent, "season opponent opp_eff_rank", expected)
-    quarantine = spark.read.parquet(str(out / "rejected_efficiency_pages"))
+    quarantine = written(spark, out / "rejected_efficiency_pages")
     assert_rows(quarantine, "page_id reason", [(3, "no_records")])
 
 

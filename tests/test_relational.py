@@ -15,33 +15,11 @@ from seedline.operators.similarity import pairs_to_compare, similar_pairs
 from seedline.plans.brackets import advancement_probabilities
 from seedline.plans.features import pair_features
 from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, final_plan, rows_of
 
 LINKS = "league bigint, node string, target string"
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Thresholds low enough for small inputs to be planned like large ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
@@ -84,7 +62,7 @@ def test_tiled_join_gives_every_pair_once(spark):
     assert rows_of(tiled, "a", "b") == rows_of(left.join(right, "key"), "a", "b")
 
 
-@pytest.mark.parametrize("sizes", [(600, 5), (5, 600)])
+@pytest.mark.parametrize("sizes", [(600, 5), (5, 600), (3000, 1)])
 def test_a_key_that_is_heavy_on_either_side_spans_all_tasks(spark, sizes):
     left, right = (
         spark.range(size, numPartitions=1).selectExpr(f"id AS {name}", "id div 1000 AS key")

@@ -28,7 +28,7 @@ from tests.building import (
     slots,
     write_inputs,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, written
 
 LATER = NOON + timedelta(days=1)
 SEMIFINAL, FINAL = ROUND_NAMES[4:]
@@ -119,7 +119,7 @@ def test_name_mismatch_audit_and_its_failing_verdict(spark, league, tmp_path):
         "side_id team_efficiency opp_efficiency team_power opp_power",
         [(4, "E", None, None, None), (5, "E", "E", None, None)],
     )
-    assert_rows(spark.read.parquet(f"{tmp_path}/coverage_verdict"), "n_unmatched ok", [(2, False)])
+    assert_rows(written(spark, f"{tmp_path}/coverage_verdict"), "n_unmatched ok", [(2, False)])
 
 
 def test_stored_names_backfill_and_its_corrected_tables(spark, league, tmp_path):
@@ -129,8 +129,8 @@ def test_stored_names_backfill_and_its_corrected_tables(spark, league, tmp_path)
         [("power", 4, "D", "C", True), ("power", 5, "Eh", "E", False)],
     )
     corrected = [("A", 9.0), ("B", 3.0), ("C", 7.0), ("C", 5.0), ("E", None)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/corrected_power"), "team predictor", corrected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/corrected_efficiency"), "team", zip("AABCDE"))
+    assert_rows(written(spark, f"{tmp_path}/corrected_power"), "team predictor", corrected)
+    assert_rows(written(spark, f"{tmp_path}/corrected_efficiency"), "team", zip("AABCDE"))
 
 
 def test_opening_round_picks_and_the_unscored_matchups(spark, league, tmp_path):
@@ -143,7 +143,7 @@ def test_opening_round_picks_and_the_unscored_matchups(spark, league, tmp_path):
             (2, 2, 1, 4, 2, sigmoid(-2), "C", sigmoid(2)),
         ],
     )
-    unscored = spark.read.parquet(f"{tmp_path}/unscored_matchups")
+    unscored = written(spark, f"{tmp_path}/unscored_matchups")
     assert_rows(unscored, "bracket_id matchup_no name", [(2, 1, "E"), (2, 1, "Nobody")])
 
 
@@ -399,7 +399,7 @@ def test_uploaded_name_maps_fix_and_break_names(spark, tmp_path):
             ("efficiency", "C", "still_missing", 1, []),
         ],
     )
-    verdicts = spark.read.parquet(f"{tmp_path}/out/repair_verdicts")
+    verdicts = written(spark, f"{tmp_path}/out/repair_verdicts")
     assert_rows(verdicts, "name_maps n_unmatched ok", [("stored", 2, False), ("merged", 1, False)])
-    written = spark.read.parquet(f"{tmp_path}/out/efficiency_ratings")
-    assert_rows(written, "team", [("A",), ("A",), ("Bee",)])
+    imported = written(spark, f"{tmp_path}/out/efficiency_ratings")
+    assert_rows(imported, "team", [("A",), ("A",), ("Bee",)])
