@@ -18,12 +18,14 @@ from seedline.llm.spelling import group_variants, word_occurrences
 from seedline.llm.substring_dedup import remove_repeats
 from seedline.llm.toxicity import score_toxicity, train_toxicity_model
 from seedline.sources.inputs import spread
+from seedline.sources.scratch import owns_scratch
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
+@owns_scratch
 def mixture_packing(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def mixture_packing(
     return packed_pieces(docs, tokenizer_file).drop("ids")
 
 
+@owns_scratch
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document.
 
@@ -57,12 +60,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of the texts equal to it stays."""
     digest = F.sha2(exact_dedup.content(), 256).alias("text_sha256")
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"), digest)
 
 
+@owns_scratch
 def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -71,6 +76,7 @@ def near_duplicates(
     return near_duplicate_classes(docs, Similarity(shingle_words, percent))
 
 
+@owns_scratch
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_table(spark, data_dir, "pages")
@@ -78,6 +84,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@owns_scratch
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, after learning from four fifths of the labels."""
     docs, held_out = spread(read_table(spark, data_dir, "documents")), _in_fold(0, of=5)
@@ -91,6 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language, after learning from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -99,6 +107,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what is left of every document without the 200-byte strings that occur twice."""
     return remove_repeats(spread(read_table(spark, data_dir, "documents"))).select(
@@ -110,6 +119,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how many words it shares with the benchmark, in runs of ten."""
     docs = spread(read_table(spark, data_dir, "documents"))
@@ -124,6 +134,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -138,11 +149,13 @@ def byte_pair_round_trip(
     )
 
 
+@owns_scratch
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the corpus a Merkle root, and every document the proof that it belongs to that root."""
     return build_manifest(read_table(spark, data_dir, "documents"))
 
 
+@owns_scratch
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the corpus's words under the commoner words that are one edit away."""
     return group_variants(word_occurrences(spread(read_table(spark, data_dir, "documents"))))
