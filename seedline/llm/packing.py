@@ -4,21 +4,26 @@ Every source is a queue of tokens, and deficit round-robin fills each window fro
 run of windows is a lane, the unit of work. Since the schedule tells which stretch of each queue a
 lane consumes, tokens are shuffled once, straight to their lane. All lanes are equally large,
 however uneven the sources, and only the very last window can need padding.
+
+A source that is owed less than a token a window cannot be in each. All such sources, however many,
+feed one queue, and take turns in it by a second round-robin whose deficits are kept in a table.
 """
 
 from bisect import bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from math import isqrt
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seedline.functions.draws import uniform
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.mixture import Mixture
 from seedline.llm.shipping import broadcast_model
@@ -28,8 +33,8 @@ from seedline.sources.scratch import save_step
 
 Batches = Iterator[pa.RecordBatch]
 
-MAX_QUEUES = 256
 MAX_BROADCAST_ROWS = 500_000
+_REMEMBERED_COUNTS = 1 << 20
 _SHARE_UNITS = 2**40
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset", "queue")
 _PIECE_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in _PIECE_FIELDS)}>"
@@ -64,29 +69,20 @@ def pack(
     a power of two.
 
     ``proportions`` gives sources their shares of a window, and all others, null included, share
-    one nameless queue and what is left of 1. By default the most frequent sources get queues, up
-    to ``MAX_QUEUES``, with their shares of all tokens, so that the mixture holds to the end. A
-    queue keeps the order of the input's partitions. ``remembered_words`` trades a task's memory
-    for speed, and does not change the result.
+    the nameless queue and what is left of 1. By default a source's share is that of all tokens,
+    so that the mixture holds to the end. A source keeps the order of the input's partitions.
+    ``remembered_words`` trades a task's memory for speed, and does not change the result.
     """
-    sources = _named_sources(docs, proportions)
+    if proportions and (min(proportions.values()) <= 0 or sum(proportions.values()) > 1 + 1e-9):
+        raise ValueError("proportions must be positive and add up to at most 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = Encoder(definition, layout.end_id, remembered_words)
-    tokenized = save_step(_tokenize(docs, sources, encoder))
-    blocks = save_step(tokenized.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("size")))
-    totals = blocks.groupBy("queue").agg(F.sum("size"), F.count("*")).collect()
-    mixture = _mixture({queue: size for queue, size, _ in totals}, len(sources) + 1, proportions)
-
-    through_block = F.sum("size").over(Window.partitionBy("queue").orderBy("block"))
-    starts = blocks.select("queue", "block", (through_block - F.col("size")).alias("block_start"))
-    if sum(n_blocks for _, _, n_blocks in totals) <= MAX_BROADCAST_ROWS:
-        starts = F.broadcast(starts)
-    plan = {"mixture": mixture, "layout": layout, "id_type": encoder.id_type}
+    tokenized = save_step(_tokenize(docs, encoder))
+    queued, sources, sizes = _in_queues(tokenized, list(proportions or ()), layout)
+    plan = {"mixture": _mixture(sizes, proportions), "layout": layout, "id_type": encoder.id_type}
     names = F.array(*map(F.lit, [None, *sources])).cast("array<string>")
     return (
-        tokenized.join(starts, ["queue", "block"])
-        .withColumn("position", F.col("position") + F.col("block_start"))
-        .mapInArrow(
+        queued.mapInArrow(
             partial(_cut_at_lanes, **plan),
             "lane long, queue long, position long, doc_id long, doc_tokens long, start long, "
             "ids binary",
@@ -103,20 +99,70 @@ def pack(
     )
 
 
-def _named_sources(docs: DataFrame, proportions: Mapping[str, float] | None) -> list[str]:
-    """The sources of queues 1, 2 and so on. Queue 0 takes the rest."""
-    if proportions:
-        if min(proportions.values()) <= 0 or sum(proportions.values()) > 1 + 1e-9:
-            raise ValueError("proportions must be positive and add up to at most 1")
-        return list(proportions)
-    counts = docs.where("source IS NOT NULL").groupBy(F.col("source").cast("string")).count()
-    return [row[0] for row in counts.orderBy(F.desc("count"), "source").take(MAX_QUEUES - 1)]
+def _in_queues(
+    tokenized: DataFrame, chosen: list[str], layout: Layout
+) -> tuple[DataFrame, list[str], list[int]]:
+    """The documents with their ``queue`` and ``position`` in it, the queues' sources and sizes.
 
+    Queue 0 has no name. The others are the chosen sources, or else those with a token in every
+    window, which cannot be more than a window's tokens.
+    """
+    whole_source = Window.partitionBy("source")
+    blocks = save_step(
+        tokenized.groupBy("source", "block")
+        .agg(F.sum("doc_tokens").alias("size"))
+        .withColumn("block_start", _before("size", whole_source.orderBy("block")))
+        .withColumn("source_size", F.sum("size").over(whole_source))
+    )
+    is_first = F.col("block_start") == 0
+    counts = F.zeroifnull(F.sum("size")), F.count("*"), F.count_if(is_first)
+    total, n_blocks, n_sources = blocks.agg(*counts).first()
+    is_large = F.col("source").isNotNull() & (F.col("source_size") >= total / layout.window)
+    own = blocks.where(is_first & (F.col("source").isin(chosen) if chosen else is_large))
+    found = dict(own.select("source", "source_size").collect())
+    sources = chosen or sorted(found)
+    sizes = [total - sum(found.values()), *(found.get(source, 0) for source in sources)]
 
-def _mixture(
-    totals: Mapping[int, int], n_queues: int, proportions: Mapping[str, float] | None
-) -> Mixture:
-    sizes = [totals.get(queue, 0) for queue in range(n_queues)]
+    named = F.array(*map(F.lit, sources)).cast("array<string>")
+    blocks = blocks.withColumn("queue", F.zeroifnull(F.array_position(named, F.col("source"))))
+    blocks = blocks.withColumnsRenamed({"source": "block_source", "block": "block_no"})
+    docs = tokenized.join(
+        F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_ROWS else blocks,
+        F.expr("source <=> block_source AND block = block_no"),
+    ).withColumn("position", F.col("position") + F.col("block_start"))
+    kept = ["doc_id", "queue", "position", "doc_tokens", "ids"]
+    if n_sources - len(found) < 2:
+        return docs.select(*kept), sources, sizes
+    pooled = _taking_turns(docs.where("queue = 0"), sizes[0] // layout.lane_tokens + 1)
+    return docs.where("queue > 0").select(*kept).union(pooled.select(*kept)), sources, sizes
+
+
+def _taking_turns(docs: DataFrame, n_rounds: int) -> DataFrame:
+    """Turn each document's ``position`` in its source into one in a queue of many sources.
+
+    Every round credits a source with an equal part of its tokens, and a document is due once the
+    credit covers some of it. How much is fixed per source, so that tiny sources spread evenly.
+    """
+    covered = F.col("position") + uniform("turns", 0, "source") * F.col("doc_tokens")
+    due = docs.withColumn("due", covered / F.col("source_size") * n_rounds)
+    due = due.withColumn("round", F.floor("due"))
+    rounds = due.groupBy("round").agg(F.sum("doc_tokens").alias("n_tokens"))
+    # Summing by eras first keeps every window to the square root of the rounds.
+    rounds = save_step(rounds.withColumn("era", F.expr(f"round div {isqrt(n_rounds)}")))
+    eras = rounds.groupBy("era").agg(F.sum("n_tokens").alias("n_tokens"))
+    eras = eras.select("era", _before("n_tokens", Window.orderBy("era")).alias("era_start"))
+    in_era = _before("n_tokens", Window.partitionBy("era").orderBy("round"))
+    starts = rounds.join(eras, "era").select("round", (F.col("era_start") + in_era).alias("start"))
+    turns = Window.partitionBy("round").orderBy("due", "source", "position")
+    in_round = _before("doc_tokens", turns)
+    return due.join(starts, "round").withColumn("position", F.col("start") + in_round)
+
+
+def _before(size: str, order: WindowSpec) -> Column:
+    return F.sum(size).over(order) - F.col(size)
+
+
+def _mixture(sizes: list[int], proportions: Mapping[str, float] | None) -> Mixture:
     weights = sizes
     if proportions:
         shares = [1 - sum(proportions.values()), *proportions.values()]
@@ -124,28 +170,27 @@ def _mixture(
     return Mixture(sizes, [max(weight, 1) for weight in weights])
 
 
-def _tokenize(docs: DataFrame, sources: list[str], encoder: Encoder) -> DataFrame:
-    """Each document's ``ids``, and its ``position`` in its queue within its ``block`` of rows."""
+def _tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each document's ``ids``, and its ``position`` in its source within its ``block``."""
     # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
     shared = broadcast_model(docs.sparkSession, encoder)
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, queued = shared.value, [0] * (len(sources) + 1)
+        encoder, queued = shared.value, Counter()
         for chunk in chunks(batches):
             ids = encoder.encode(chunk["text"])
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.id_type.itemsize
             positions = []
-            for queue, count in zip(chunk["queue"].to_pylist(), counts.tolist()):
-                positions.append(queued[queue])
-                queued[queue] += count
-            kept = {name: chunk[name] for name in ("doc_id", "queue")}
+            for source, count in zip(chunk["source"].to_pylist(), counts.tolist()):
+                positions.append(queued[source])
+                queued[source] += count
+            kept = {name: chunk[name] for name in ("doc_id", "source")}
             yield pa.record_batch(kept | {"position": positions, "doc_tokens": counts, "ids": ids})
 
-    named = F.array(*map(F.lit, sources)).cast("array<string>")
-    queue = F.zeroifnull(F.array_position(named, F.col("source").cast("string")))
+    schema = "doc_id long, source string, position long, doc_tokens long, ids binary"
     return (
-        docs.select(doc_id(), queue.alias("queue"), whole_text())
-        .mapInArrow(tokenize, "doc_id long, queue long, position long, doc_tokens long, ids binary")
+        docs.select(doc_id(), F.col("source").cast("string"), whole_text())
+        .mapInArrow(tokenize, schema)
         .withColumn("block", F.spark_partition_id())
     )
 
@@ -153,7 +198,8 @@ def _tokenize(docs: DataFrame, sources: list[str], encoder: Encoder) -> DataFram
 def _cut_at_lanes(batches: Batches, mixture: Mixture, layout: Layout, id_type: np.dtype) -> Batches:
     """Cut documents where their queue passes from one lane to the next."""
     lanes = range(mixture.total // layout.lane_tokens + 1)
-    served = lru_cache(4096)(lambda lane: mixture.served(lane * layout.lane_tokens))
+    remembering = lru_cache(_REMEMBERED_COUNTS // len(mixture.sizes))
+    served = remembering(lambda lane: mixture.served(lane * layout.lane_tokens))
     width = id_type.itemsize
     for chunk in chunks(batches, "ids"):
         cuts = []

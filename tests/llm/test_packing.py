@@ -97,6 +97,23 @@ def test_chosen_proportions_hold_until_a_source_runs_dry(spark, ids_of):
     assert rebuilt == {doc_id: ids_of(text) for doc_id, text, _ in rows}
 
 
+def test_each_of_hundreds_of_sources_keeps_to_its_share(spark, ids_of):
+    rows = [(n, "word " * 59, f"large {n}") for n in range(400)]
+    rows += [(n, "word", f"tiny {n % 500}") for n in range(400, 2400)]
+    layout = Layout(window=1000, lane_windows=1)
+    packed = pack(documents(spark, rows, ", source string"), vocabulary(), layout=layout)
+    sources, sizes, served = {doc_id: source for doc_id, _, source in rows}, Counter(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(ids_of(text))
+    for window in packed.orderBy("sequence_id").collect():
+        for piece in window.pieces:
+            served[sources[piece.doc_id]] += piece.length
+        # What a plain round-robin over all sources would have credited by now.
+        progress = served.total() / sizes.total()
+        assert max(abs(served[source] - progress * size) for source, size in sizes.items()) < 4
+    assert served == sizes
+
+
 def test_odd_rows(spark, ids_of):
     docs = documents(spark, [(*row, None) for row in ODD_ROWS], ", source string")
     pieces = jobs.packed_pieces(docs).collect()
