@@ -1,31 +1,34 @@
 """Language identification from averaged embeddings of hashed character n-grams.
 
 A linear softmax over a text's mean embedding names its language. The model is trained by
-stochastic gradient descent on a bounded sample of short passages, and calibrated on passages of
-documents that it did not train on. Applying it is one pass without a shuffle.
+stochastic gradient descent on a bounded sample of documents, which it sees whole and in stretches
+of every length, and calibrated likewise on others. Applying it is one pass without a shuffle.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seedline.functions.draws import uniform
+from seedline.functions.draws import lottery_number, uniform
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_NON_LETTERS, MIXER, Words, chunks, split_words
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 
 _LONGEST_NGRAM = 4
-_PASSAGES_PER_DOCUMENT = 6
-_PASSAGE_CHARS = (16, 32, 64, 128)
+# A stretch starts from this length, and doubles again and again with this chance.
+_SHORTEST_STRETCH, _DOUBLING_CHANCE = 16, 0.6
+_CALIBRATION_STRETCHES = 20
 _CALIBRATION_SHARE = 0.15
 # At least this share of held-out passages must pass the test for unknown languages.
 _FAMILIAR_SHARE = 0.99
@@ -35,13 +38,14 @@ _FAMILIAR_SHARE = 0.99
 class Training:
     """How the model is fitted.
 
-    At most ``max_passages`` passages of at most 128 characters reach the fit, in equal parts from
-    the languages that have enough. A text is rejected if the calibrated chance of its likeliest
+    Each language gives up to ``documents_per_language`` distinct texts, and they take turns until
+    there are ``max_documents``. A text is rejected if the calibrated chance of its likeliest
     language is below ``least_score``.
     """
 
-    max_passages: int = 40_000
-    updates: int = 60_000
+    documents_per_language: int = 500
+    max_documents: int = 20_000
+    updates: int = 40_000
     learning_rate: float = 1.0
     dimensions: int = 16
     bucket_bits: int = 17
@@ -98,16 +102,16 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``. Without examples, every text is undetermined."""
-    sample = _sample_passages(labelled, training)
+    sample = _sample_texts(labelled, training)
     languages = tuple(sorted(set(sample["lang"].to_pylist()))) or (UNDETERMINED,)
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    passages, held_out = sample["passage"].combine_chunks(), sample["held_out"].to_numpy()
+    texts, held_out = sample["text"].to_numpy(), sample["held_out"].to_numpy()
     # A language's only examples are needed for the fit.
     held_out = held_out & np.isin(labels, labels[~held_out])
-    model = _descend(passages.filter(~held_out), labels[~held_out], languages, training)
+    model = _descend(texts[~held_out], labels[~held_out], languages, training)
     if not held_out.any():
         return model
-    return _calibrate(model, passages.filter(held_out), labels[held_out])
+    return _calibrate(model, texts[held_out], labels[held_out], training.seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,7 +127,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows whose language the model accepts, with all their columns."""
+    """The rows whose language the model accepts, with all their columns.
+
+    A model that has learned no language has no grounds to reject any, so then all rows stay.
+    """
+    if model.languages == (UNDETERMINED,):
+        log.warning("no language has been learned, so no document is rejected")
+        return docs
     return docs.where(~_prediction(docs, model)["rejected"])
 
 
@@ -138,53 +148,53 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     return predict(whole_text())
 
 
-def _sample_passages(labelled: DataFrame, training: Training) -> pa.Table:
-    """Passages of several lengths, from anywhere in documents drawn from the whole table."""
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
-    counts = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    quota = training.max_passages / _PASSAGES_PER_DOCUMENT / max(len(counts), 1)
-    shares = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, quota / count)))
-    share, seed = shares.cast("map<string, double>")[F.col("lang")], training.seed
-    choice = (uniform("length", seed, "text_hash", "draw") * len(_PASSAGE_CHARS)).cast("int")
-    length = F.array(*map(F.lit, _PASSAGE_CHARS))[choice]
-    room = F.greatest(F.length("text") - length + 1, F.lit(1))
-    start = (uniform("start", seed, "text_hash", "draw") * room).cast("int") + 1
-    cut = F.substring(F.concat(F.lit(" "), "text", F.lit(" ")), start, length + 2)
-    # Broken words at either end are left out, unless the script has no spaces to tell them by.
-    whole_words = F.nullif(F.regexp_extract(cut, r"(?s)\s(.*)\s", 1), F.lit(""))
-    return (
-        rows.withColumn("text_hash", F.xxhash64("text"))
-        .where(uniform("language", seed, "text_hash") < share)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_PASSAGES_PER_DOCUMENT))))
-        .select(
-            uniform("order", seed, "text_hash", "draw").alias("order"),
-            "lang",
-            F.coalesce(whole_words, F.substring(cut, 2, length)).alias("passage"),
-            (uniform("calibration", seed, "text_hash") < _CALIBRATION_SHARE).alias("held_out"),
-        )
-        .where(F.col("passage").rlike(r"\p{L}"))
+def _sample_texts(labelled: DataFrame, training: Training) -> pa.Table:
+    """Of each language, the distinct texts with a letter that have the least hashes."""
+    key, draw = ["lang", "draw"], lottery_number("language", training.seed, "text")
+    rows = (
+        labelled.select(F.col("lang").cast("string"), whole_text())
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .withColumn("draw", draw)
+    )
+    chosen = (
+        rows.select(*key)
         .distinct()
-        .orderBy("order", "lang")
-        .limit(training.max_passages)
-        .toArrow()
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("turn") <= training.documents_per_language)
+        .orderBy("turn", *key)
+        .limit(training.max_documents)
     )
+    held_out = uniform("calibration", training.seed, "draw") < _CALIBRATION_SHARE
+    sample = rows.join(F.broadcast(chosen), key, "semi").distinct().withColumn("held_out", held_out)
+    return sample.toArrow().sort_by([(name, "ascending") for name in key])
+
+
+def _stretches(texts: np.ndarray, count: int, random: np.random.Generator) -> tuple[list, Iterator]:
+    """Every text whole and ``count`` random stretches, shuffled, after their texts' numbers."""
+
+    def cut(text: str) -> str:
+        length = _SHORTEST_STRETCH << int(random.geometric(1 - _DOUBLING_CHANCE) - 1)
+        start = random.integers(max(len(text) - length, 0) + 1)
+        # Broken words at either end are left out, unless the script has no spaces to tell them by.
+        words = text[start : start + length].split()
+        return " ".join(words[int(start > 0) : len(words) - (start + length < len(text))] or words)
+
+    draws = random.permutation(len(texts) + count).tolist()
+    passages = (texts[n] if n < len(texts) else cut(texts[n % len(texts)]) for n in draws)
+    return [n % len(texts) for n in draws], passages
 
 
 def _descend(
-    passages: pa.Array, labels: np.ndarray, languages: tuple[str, ...], training: Training
+    texts: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], training: Training
 ) -> LanguageModel:
     """One passage at a time, with a learning rate that falls linearly to zero."""
     random = np.random.default_rng(training.seed)
     size = (1 << training.bucket_bits, training.dimensions)
     embeddings, unseen = np.zeros(size, np.float32), np.ones(size[0], np.float32)
     weights = random.normal(0, 1, (training.dimensions, len(languages))).astype(np.float32)
-    examples = list(_bags(passages, size[0]))
-    updates = min(training.updates, 30 * len(examples))
-    rates = np.linspace(training.learning_rate, 0, updates, endpoint=False).tolist()
-    for number, rate in zip(np.resize(random.permutation(len(examples)), updates), rates):
-        buckets, shares = examples[number]
+    numbers, passages = _stretches(texts, min(training.updates, 100 * len(texts)), random)
+    rates = np.linspace(training.learning_rate, 0, len(numbers), endpoint=False).tolist()
+    for number, (buckets, shares), rate in zip(numbers, _bags(passages, size[0]), rates):
         rows = embeddings.take(buckets, axis=0)
         mean = shares @ rows
         error = _softmax(mean @ weights)
@@ -198,12 +208,16 @@ def _descend(
     return LanguageModel(languages, table, weights, training.least_score)
 
 
-def _calibrate(model: LanguageModel, passages: pa.Array, labels: np.ndarray) -> LanguageModel:
+def _calibrate(
+    model: LanguageModel, texts: np.ndarray, labels: np.ndarray, seed: int
+) -> LanguageModel:
     """Scale the logits for the least log loss, and find how unfamiliar a known language can be."""
-    logits, unseen, counts = model.read(passages)
+    random = np.random.default_rng(seed)
+    numbers, passages = _stretches(texts, _CALIBRATION_STRETCHES * len(texts), random)
+    logits, unseen, counts = model.read(pa.array(passages, pa.string()))
 
     def log_loss(candidate: LanguageModel) -> float:
-        right = candidate.chances(logits, counts)[np.arange(len(labels)), labels]
+        right = candidate.chances(logits, counts)[np.arange(len(numbers)), labels[numbers]]
         return -np.log(right + 1e-6).mean()
 
     scalings = product(np.geomspace(1 / 64, 4, 17), (0.0, 0.25, 0.5))
@@ -215,10 +229,10 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), AT_NON_LETTERS)
 
 
-def _bags(passages: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bags(passages: Iterator[str], n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each passage's distinct buckets, and the share of its n-grams that each holds."""
-    for first in range(0, len(passages), 1000):
-        words = _words(passages.slice(first, 1000))
+    while some := list(islice(passages, 500)):
+        words = _words(pa.array(some))
         buckets, bounds = _ngram_buckets(words.distinct.take(words.codes), n_buckets)
         for start, end in pairwise(bounds[words.offsets]):
             own = buckets[:, start:end]

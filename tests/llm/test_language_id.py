@@ -1,6 +1,8 @@
 """Language identification: held-out accuracy, calibration and rejection."""
 
 import random
+import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.llm import jobs
-from seedline.llm.language_id import drop_rejected, identify_languages, train_language_model
+from seedline.llm.language_id import (
+    Training,
+    drop_rejected,
+    identify_languages,
+    train_language_model,
+)
+from seedline.llm.words import MIXER
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_ROWS, documents, stored
+from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +76,30 @@ def test_one_example_a_language_is_enough_and_nulls_are_ignored(spark):
     assert_rows(found, "doc_id lang_pred", [(1, "a"), (2, "j"), (3, "a"), (4, "und"), (5, "und")])
 
 
+def test_a_language_made_of_copies_is_learned(spark):
+    texts = "IF(id < 100000, concat('zzz yzy ', id % 3), concat('aaa aba ', id)) AS text"
+    docs = spark.range(102_000).selectExpr(texts, "IF(id < 100000, 'z', 'a') AS lang")
+    found = train_language_model(docs, Training(updates=2000)).predict(pa.array(["yzy", "aba"]))
+    assert found.field("lang_pred").to_pylist() == ["z", "a"]
+
+
+def test_chances_equal_those_of_a_plain_average_over_ngrams(model):
+    texts = ["Und der, zu!", "the", "😀 日本語 \x00 é", prose(1, 30)]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        rows = []
+        for word in re.findall("[a-z\x80-\U0010ffff]+", text.lower()):
+            for start, size in product(range(len(word) + 2), range(1, 5)):
+                gram, value = f" {word} "[start : start + size], 0
+                for letter in gram:
+                    value = (value + ord(letter)) * int(MIXER)
+                if len(gram) == size and gram != " ":
+                    rows.append(model.table[max((value >> 32) % len(model.table), 1), :-2])
+        logits = np.mean(rows, axis=0, dtype=float) @ model.weights
+        powers = np.exp((logits - logits.max()) * model.sharpness * len(rows) ** model.growth)
+        assert found["lang_pred"] == model.languages[logits.argmax()]
+        assert found["score"] == pytest.approx(1 / powers.sum(), abs=1e-4)
+
+
 def test_an_empty_table(spark):
     nothing = documents(spark, [], ", lang string")
     model = train_language_model(nothing)
