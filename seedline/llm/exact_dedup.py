@@ -1,9 +1,9 @@
 """Exact copies, found by progressive refinement. Only built-in Spark functions are used.
 
 Texts are equal if they are identical once all ASCII white space is deleted. Documents are grouped
-by the length of that content, those that share a length by a hash of its start, and only those
-that share both have all their content hashed. Groups are formed on narrow rows and are summed
-within each task first, so a group may be of any size.
+by the length of that content. Only those that share a length have its start hashed, and only those
+that share both have all of it hashed. Groups are formed on narrow rows and are summed within each
+task first, so a group may be of any size.
 
 Of equal texts, the one with the most code points stays, then the smallest id, with null last. Null,
 empty and blank texts are all equal. Of repeated rows, exactly one stays.
@@ -26,7 +26,7 @@ PREFIX_CHARS = 128
 
 def content() -> Column:
     """What is compared: the text without its white space."""
-    return reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, whole_text())
+    return _without_white_space(whole_text())
 
 
 def find_copies(docs: DataFrame, *carried: Column, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -64,23 +64,31 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
 def _with_digests(docs: DataFrame, row: Column, prefix_chars: int) -> DataFrame:
     """``row`` beside its content's ``digest``, which is null if that is known to be unique."""
     precedence = F.struct((-F.length(whole_text())).alias("shortness"), id_order(doc_id()))
-    sketched = docs.select(
-        row.alias("row"), precedence.alias("precedence"), content().alias("content")
-    ).withColumns(
-        {
-            "length": F.octet_length("content"),
-            "prefix": F.xxhash64(F.substring("content", 1, prefix_chars)),
-        }
-    )
-    sketches = save_step(sketched.select("length", "prefix"))
-    same_length = lookup(sketches, _shared(sketches, "length"), ["length"], "left_semi")
-    sketch = F.xxhash64("length", "prefix")
-    survivors = KeyFilter(_shared(same_length, "length", "prefix"), sketch)
-    digest = F.when(F.col("suspect"), F.unhex(F.sha2("content", 256)))
-    return survivors.flag(sketched, sketch, "suspect").select(
-        "row", "precedence", "suspect", digest.alias("digest")
-    )
+    # Tells a row from scan to scan without a look at its text. Rows that it cannot tell apart, as
+    # their ids are null or repeated, go on together if any of them must.
+    handle = F.xxhash64(doc_id(), F.octet_length(whole_text())).alias("handle")
+    rows = docs.select(row.alias("row"), precedence.alias("precedence"), handle, whole_text())
+
+    lengths = save_step(rows.select("handle", F.octet_length(content()).alias("length")))
+    same_length = save_step(_sharing(lengths, "length").distinct())
+    start = F.regexp_extract("text", rf"\A(?:\s*+\S){{0,{prefix_chars}}}+", 0)
+    prefixes = _flagged(rows, same_length).where("suspect")
+    prefixes = prefixes.select("handle", F.xxhash64(_without_white_space(start)).alias("prefix"))
+    sketches = save_step(prefixes.join(same_length.hint("merge"), "handle"))
+    same_start = _sharing(sketches, "length", "prefix")
+
+    digest = F.when(F.col("suspect"), F.unhex(F.sha2(content(), 256)))
+    return _flagged(rows, same_start).select("row", "precedence", "suspect", digest.alias("digest"))
+
+
+def _flagged(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    return KeyFilter(survivors, F.col("handle")).flag(rows, F.col("handle"), "suspect")
+
+
+def _without_white_space(text: Column) -> Column:
+    return reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
 
 
-def _shared(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+def _sharing(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that are not alone with their keys."""
+    return lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi")

@@ -1,5 +1,8 @@
 """Exact copies: who stays, and that refinement separates what only looks alike."""
 
+import random
+from collections import defaultdict
+
 from seedline.llm import jobs, statements
 from seedline.llm.exact_dedup import drop_copies, find_copies
 from tests.comparing import assert_rows, assert_same_table
@@ -21,6 +24,21 @@ def test_the_longest_spelling_stays_and_then_the_smallest_id(spark):
     assert_rows(find_copies(documents(spark, rows)), "doc_id keep_id group_size kept", expected)
 
 
+def test_random_and_odd_rows_match_grouping_by_content(spark):
+    chance = random.Random(0)
+    texts = ("".join(chance.choices("aé😀 \n\v", k=chance.randrange(9))) for _ in range(600))
+    rows = [(chance.choice([None, 5, n, n]), text) for n, text in enumerate(texts)] + ODD_ROWS
+    groups = defaultdict(list)
+    for row in rows:
+        groups[b"".join((row[1] or "").encode().split())].append(row)
+    expected = []
+    for group in groups.values():
+        group.sort(key=lambda row: (-len(row[1] or ""), row[0] is None, row[0]))
+        expected += [(row[0], group[0][0], len(group), n == 0) for n, row in enumerate(group)]
+    found = find_copies(documents(spark, rows), prefix_chars=2)
+    assert_rows(found, "doc_id keep_id group_size kept", expected)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     staying = [(902, 4), (None, 1), (904, 1), (905, 1), (906, 2), (907, 1), (907, 1), (-1, 1)]
