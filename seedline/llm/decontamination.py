@@ -53,19 +53,19 @@ def find_contamination(
     words, counted from 0 with the end excluded. The benchmark has ``item_id`` and ``text``. Null
     texts have no words. Items with one id count once; one without an id hits but is not listed.
     """
-    probed, occurrences = _search(docs, benchmark, overlap)
+    windows = save_step(_windows(benchmark, overlap))
+    probed, occurrences = _search(docs, windows, overlap)
     covered = F.transform(
         F.collect_set(F.struct("start", "end")),
         lambda span: F.sequence(span["start"], span["end"] - 1),
     )
-    hits = (
-        occurrences.withColumn("item_id", F.explode_outer("item_ids"))
-        .groupBy("doc")
-        .agg(
+    hits = save_step(
+        occurrences.groupBy("doc").agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("places"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("item_list")).alias("item_lists"),
         )
     )
+    hits = lookup(hits, _items_of(hits, windows), ["item_lists"])
     places = F.coalesce("places", F.array())
     return lookup(probed.select("doc", "n_words"), hits, ["doc"]).select(
         "doc.doc_id",
@@ -80,14 +80,31 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
-    _, occurrences = _search(docs, benchmark, overlap)
+    _, occurrences = _search(docs, save_step(_windows(benchmark, overlap)), overlap)
     return without(docs, save_step(occurrences.select("doc").distinct()))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+def _items_of(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` behind each distinct set of ``item_lists``, however many texts have it."""
+    lists = windows.select("item_list", "item_ids").distinct()
+    sets = hits.select("item_lists").distinct().withColumn("set_id", _digest("item_lists"))
+    members = sets.select("set_id", F.explode("item_lists").alias("item_list"))
+    items = (
+        members.join(lists, "item_list")
+        .select("set_id", F.explode("item_ids").alias("item_id"))
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return sets.join(items, "set_id").drop("set_id")
+
+
+def _digest(array: str) -> Column:
+    return F.md5(F.to_json(array))
+
+
+def _search(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``n_words``, and every occurrence of a window."""
     texts = docs.select(doc_key(), whole_text())
-    windows = save_step(_windows(benchmark, overlap))
     size = F.least(F.size("words"), F.lit(overlap.shingle_words))
     sizes = sorted(windows.agg(F.collect_set(size)).first()[0]) or [overlap.shingle_words]
     prefixes = save_step(_prefixes(windows, texts, sizes, overlap))
@@ -108,13 +125,16 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
         probed.select("doc", "n_words", F.inline("probes"))
         .join(prefixes, "shingle")
         .where(F.when(fits, changed <= F.col("tolerance")))
-        .select("doc", start.alias("start"), (start + length).alias("end"), "item_ids")
+        .select("doc", start.alias("start"), (start + length).alias("end"), "item_list")
     )
     return probed, occurrences
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The distinct windows: their ``words``, ``shingles`` and the ``item_ids`` that have them."""
+    """The distinct windows: their ``words``, ``shingles`` and the ``item_ids`` that have them.
+
+    An occurrence carries only ``item_list``, a short name for those ids.
+    """
 
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -141,7 +161,8 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .where(F.size("words") > 0)
         .select("item_id", F.inline(F.transform(starts, window)))
         .groupBy("words", "shingles")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_list", _digest("item_ids"))
     )
 
 
@@ -151,7 +172,7 @@ def _prefixes(
     """Each window's rarest shingles: one more than the allowed replacements can break."""
     members = windows.select(
         "words",
-        "item_ids",
+        "item_list",
         F.least(
             F.lit(overlap.changed_words), F.floor((F.size("shingles") - 1) / overlap.shingle_words)
         ).alias("tolerance"),

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from seedline.llm import jobs, statements
+from seedline.llm import decontamination, jobs, statements
 from seedline.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from tests.building import frame
 from tests.comparing import assert_rows, assert_same_rows, assert_same_table
@@ -68,6 +68,20 @@ def test_ten_words_in_a_row_are_a_leak_and_nine_are_not(spark):
     assert_rows(kept, "doc_id text", [(1, prose(5, 9)), (None, None)])
 
 
+def test_a_preamble_of_many_items_is_expanded_once_for_all_texts(spark, monkeypatch):
+    preamble, expand, expanded = prose(1, 12), decontamination._items_of, []
+
+    def noting(*tables):
+        expanded.append(expand(*tables))
+        return expanded[-1]
+
+    monkeypatch.setattr(decontamination, "_items_of", noting)
+    docs = documents(spark, [(n, f"{preamble} text{n}") for n in range(300)])
+    items = frame(spark, ITEMS, [(n, f"{preamble} item{n}") for n in range(300)])
+    assert_rows(find_contamination(docs, items), "n_hit item_ids", [(12, [*range(300)])] * 300)
+    assert expanded[0].count() == 1
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).count() == 0
     found = find_contamination(documents(spark, [(1, "a b")]), frame(spark, ITEMS, []))
