@@ -3,14 +3,14 @@
 The network reads a page's leaf blocks in order. A block is a vector of its tag path, its hashed
 words and its shape, so each verdict can draw on the whole page.
 
-No labelled pages are needed. Training takes its labels from what the markup of a sample of pages
-says, and shows those pages in disguise: with cues hidden, names changed or clutter added. The
-network thus learns to trust markup where it is there, and to use context where it is not.
+No labelled pages are needed. Training takes its labels from the markup, headline, prose and links
+of a sample of pages, and shows those pages in disguise: with cues hidden, names changed or clutter
+added. The network thus learns to use cues where they are there, and context where they are not.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from seedline.llm.block_lstm import BiLstm
 from seedline.llm.documents import bounded_sample, whole_text
-from seedline.llm.page_blocks import PATH_BITS, Block, leaf_blocks, marked_as_main
+from seedline.llm.page_blocks import PATH_BITS, Block, leaf_blocks
+from seedline.llm.page_labels import marked_as_main, with_weighed_cues
 from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_PUNCTUATION, chunks, split_words
 
@@ -28,21 +29,20 @@ Example = tuple[np.ndarray, np.ndarray]
 _WORD_BUCKETS = 64
 # The columns of a block's vector, after a constant in column 0.
 _IN_ARTICLE, _IN_CLUTTER, _SHAPE = 1, 2, slice(3, 7)
-_OPENS_BOX, _IS_HEADLINE = _SHAPE.stop - 2, _SHAPE.stop - 1
+_LINKED, _OPENS_BOX, _IS_HEADLINE = _SHAPE.start, _SHAPE.stop - 2, _SHAPE.stop - 1
 _PATH = slice(_SHAPE.stop, _SHAPE.stop + PATH_BITS)
 _WORDS = slice(_PATH.stop, _PATH.stop + _WORD_BUCKETS)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The fit sees at most ``max_pages`` pages, and at most ``max_blocks`` blocks of each.
+    """The fit sees at most ``max_pages`` pages, and all of each.
 
-    Of a long run of blocks with one label, it sees ``end_blocks`` from either end.
+    Gradients flow through ``unrolled_blocks`` at a time, so a longer page gives several examples.
     """
 
     max_pages: int = 500
-    max_blocks: int = 100
-    end_blocks: int = 10
+    unrolled_blocks: int = 400
     steps: int = 500
     batch_pages: int = 16
     learning_rate: float = 0.02
@@ -50,16 +50,18 @@ class Training:
 
 
 def train_block_labeller(pages: DataFrame, training: Training = Training()) -> BiLstm:
-    """Learn from a sample of a table with ``page_id`` and ``html``."""
+    """Learn from a sample of a table with ``page_id`` and ``html``.
+
+    Without a page that has text, the result keeps every block of the pages that it is given.
+    """
 
     def examples(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            found = filter(None, map(leaf_blocks, chunk["html"].to_pylist()))
-            excerpts = [_excerpt(blocks, training) for blocks in found]
-            features = _vectors([blocks for blocks, _ in excerpts])
-            vectors = pa.array([page.tobytes() for page in features], pa.binary())
-            verdicts = pa.array([bytes(labels) for _, labels in excerpts], pa.binary())
-            yield pa.record_batch({"vectors": vectors, "labels": verdicts})
+            found = list(filter(None, _read(chunk["html"])))
+            vectors = (page.astype(np.float16).tobytes() for page in _vectors(found))
+            labels = (bytes(marked_as_main(blocks)) for blocks in found)
+            columns = [pa.array(column, pa.binary()) for column in (vectors, labels)]
+            yield pa.record_batch(columns, ["vectors", "labels"])
 
     filled = pages.where("html IS NOT NULL").select("page_id", "html")
     sample = (
@@ -68,7 +70,7 @@ def train_block_labeller(pages: DataFrame, training: Training = Training()) -> B
         .collect()
     )
     known = [
-        (np.frombuffer(vectors, np.float32).reshape(len(labels), -1), np.frombuffer(labels, bool))
+        (np.frombuffer(vectors, np.float16).reshape(len(labels), -1), np.frombuffer(labels, bool))
         for vectors, labels in sample
     ]
     return _fit(known, training)
@@ -83,7 +85,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            found = list(map(leaf_blocks, chunk["html"].to_pylist()))
+            found = _read(chunk["html"])
             texts = [
                 "\n".join(block.text for block, logit in zip(blocks, logits) if logit > 0)
                 for blocks, logits in zip(found, shared.value.logits(_vectors(found)))
@@ -95,24 +97,26 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     ).mapInArrow(extract, "page_id long, url string, text string")
 
 
-def _excerpt(blocks: list[Block], training: Training) -> tuple[list[Block], list[bool]]:
-    """A page's blocks and labels with the long runs shortened, so no menu crowds out the rest."""
-    kept = []
-    for _, run in groupby(zip(blocks, marked_as_main(blocks)), key=lambda pair: pair[1]):
-        run = list(run)
-        del run[training.end_blocks : -training.end_blocks]
-        kept += run
-    del kept[training.max_blocks :]
-    return [block for block, _ in kept], [label for _, label in kept]
+def _read(pages: pa.Array) -> list[list[Block]]:
+    return [with_weighed_cues(leaf_blocks(html)) for html in pages.to_pylist()]
 
 
-def _fit(known: list[Example], training: Training) -> BiLstm:
-    random = np.random.default_rng(training.seed)
+def _fit(pages: list[Example], training: Training) -> BiLstm:
+    random, unrolled = np.random.default_rng(training.seed), training.unrolled_blocks
     network = BiLstm(_WORDS.stop, random)
+    known = [
+        (vectors[start : start + unrolled], labels[start : start + unrolled])
+        for vectors, labels in pages
+        for start in range(0, len(labels), unrolled)
+    ]
     if known:
         picks = random.integers(len(known), size=(training.steps, training.batch_pages))
         batches = (zip(*(_disguised(*known[n], random) for n in numbers)) for numbers in picks)
         network.fit(batches, np.linspace(training.learning_rate, 0, training.steps))
+    else:
+        # Only the constant input is heard, and it says yes.
+        network.weights = {name: np.zeros_like(values) for name, values in network.weights.items()}
+        network.weights["embed"][0, 0] = network.weights["vote"][0] = 1
     return network
 
 
@@ -121,7 +125,8 @@ def _vectors(pages: list[list[Block]]) -> list[np.ndarray]:
     blocks = [block for page in pages for block in page]
     rows = np.ones((len(blocks), _WORDS.stop), np.float32)
     if blocks:
-        texts, paths, rows[:, _IN_ARTICLE], rows[:, _IN_CLUTTER], linked, tags, _ = zip(*blocks)
+        texts, paths, rows[:, _IN_ARTICLE], clutter, linked, tags, *_ = zip(*blocks)
+        rows[:, _IN_CLUTTER] = np.sign(clutter)
         packed = b"".join(path.to_bytes(PATH_BITS // 8) for path in paths)
         bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, PATH_BITS)
         rows[:, _PATH] = bits / np.maximum(bits.sum(axis=1, keepdims=True, dtype=np.float32), 1)
@@ -140,7 +145,7 @@ def _vectors(pages: list[list[Block]]) -> list[np.ndarray]:
 def _disguised(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Example:
     """The page as another site might have marked it up."""
     bare, no_article_cue, no_clutter_cue, renamed, intrusion, reshaped = random.random(6) < 0.3
-    vectors, labels = vectors.copy(), labels.copy()
+    vectors, labels = vectors.astype(np.float32), labels.copy()
     if bare and labels.any():
         kept = np.flatnonzero(labels)[random.integers(labels.sum()) :]
         vectors, labels = vectors[kept], labels[kept]
@@ -159,9 +164,11 @@ def _disguised(vectors: np.ndarray, labels: np.ndarray, random: np.random.Genera
     if no_article_cue or no_clutter_cue or renamed:
         for part in (_PATH, _WORDS):
             vectors[:, part] = random.permutation(vectors[:, part], axis=1)
-    # An article that is marked as such may have any shape, and any number of boxes.
+    # An article that is marked as such may have blocks of any size, in any number of boxes.
     if (marked := vectors[:, _IN_ARTICLE].any()) and reshaped:
+        linked = np.maximum(vectors[:, _LINKED], 0.7 * random.random(len(labels)))
         vectors[:, _SHAPE] = random.random(vectors[:, _SHAPE].shape)
+        vectors[:, _LINKED] = linked
     elif marked:
         vectors[random.random(len(labels)) < random.random(), _OPENS_BOX] = 1
     return vectors, labels

@@ -8,8 +8,6 @@ from typing import NamedTuple
 from zlib import crc32
 
 PATH_BITS = 256
-# With every box between it and the headline, prose counts this much less as the article.
-_FADING = 0.25
 
 # HTML's elements without content, within a line, never shown as text, and closed by a sibling.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -34,9 +32,11 @@ _CLUTTER_CUES = set(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog footer form header "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
+# Words that name lists of other pages or of comments, but also sections of an article.
+_DOUBTFUL_CUES = set("discussion feedback reactions recommended related responses thread".split())
 # Classes such as "has-sidebar" and "tag-social" say what an element has, not what it is.
 _MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)(?=[-_A-Z])\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -61,16 +61,23 @@ _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Block(NamedTuple):
     """A block's text, its ancestors' names hashed into the bits of ``path``, and what they say.
 
-    ``tag`` is the block's own, and ``box`` numbers the nearest element that lays it out.
+    ``tag`` is the block's own. The numbers are those of its nearest ancestors of four kinds, or 0:
+    one named as ``clutter``, the ``box`` that lays it out, one of ``doubted`` name, an ``article``.
     """
 
     text: str
     path: int
     in_article: bool
-    in_clutter: bool
+    clutter: int
     link_share: float
     tag: str
     box: int
+    doubted: int
+    article: int
+
+    @property
+    def in_clutter(self) -> bool:
+        return self.clutter > 0
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -87,26 +94,6 @@ def leaf_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def marked_as_main(blocks: list[Block]) -> list[bool]:
-    """What the markup says of each block.
-
-    Where it marks no article, that is the headline and the box with the most prose near it.
-    """
-    if any(block.in_article and not block.in_clutter for block in blocks):
-        return [block.in_article and not block.in_clutter for block in blocks]
-    prose = [n for n, block in enumerate(blocks) if block.link_share < 0.5 and not block.in_clutter]
-    headlines = [n for n in prose if blocks[n].tag == "h1"][:1]
-    sizes = Counter()
-    for n in prose:
-        if n > max(headlines, default=-1):
-            sizes[blocks[n].box] += len(blocks[n].text)
-    fading = _FADING if headlines else 1
-    weights = {box: size * fading**rank for rank, (box, size) in enumerate(sizes.items())}
-    best = max(weights, key=weights.get, default=None)
-    main = {*headlines, *(n for n in prose if blocks[n].box == best)}
-    return [n in main for n in range(len(blocks))]
-
-
 class _Element(NamedTuple):
     """An open element, with what it inherits. ``block_depth`` finds the nearest open block."""
 
@@ -115,7 +102,10 @@ class _Element(NamedTuple):
     box: int = 0
     path: int = 0
     in_article: bool = False
-    clutter: frozenset[str] = frozenset()
+    cues: frozenset[str] = frozenset()
+    clutter: int = 0
+    doubted: int = 0
+    article: int = 0
     in_link: bool = False
     unseen: bool = False
 
@@ -126,7 +116,7 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._open, self._n_open = [_Element()], Counter()
-        self._box_numbers = count(1)
+        self._numbers = count(1)
         self._texts: list[tuple[str, _Element]] = []
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -157,10 +147,11 @@ class _Reader:
             sizes, places = zip(*((len(data), place) for data, place in texts if data.strip()))
             linked = sum(size for size, place in zip(sizes, places) if place.in_link)
             in_article = any(place.in_article for place in places)
-            in_clutter = all(place.clutter for place in places)
+            clutter = min(place.clutter for place in places)
             first, tag = places[0], self._open[places[0].block_depth].tag
+            around = first.box, first.doubted, first.article
             self.blocks.append(
-                Block(text, first.path, in_article, in_clutter, linked / sum(sizes), tag, first.box)
+                Block(text, first.path, in_article, clutter, linked / sum(sizes), tag, *around)
             )
 
     def _close(self, tag: str) -> None:
@@ -174,22 +165,25 @@ class _Reader:
     def _element(self, tag: str, attributes: str, is_block: bool) -> _Element:
         parent = self._open[-1]
         names, hidden = _described(tag, attributes) if attributes else ({tag}, False)
-        path, clutter = parent.path, parent.clutter
+        path, cues, clutter, number = parent.path, parent.cues, parent.clutter, next(self._numbers)
         for name in names:
             path |= 1 << crc32(name.encode()) % PATH_BITS
         # Some sites put the whole page into one form.
-        if tag == "main" or (tag == "article" and clutter == {"form"}):
-            clutter = frozenset()
-        if cues := names & _CLUTTER_CUES:
-            # An article's own header holds its title.
-            clutter |= cues - {"header"} if self._n_open["article"] else cues
+        if tag == "main" or (tag == "article" and cues == {"form"}):
+            cues, clutter = frozenset(), 0
+        # An article's own header holds its title.
+        if own := (names - {"header"} if parent.article else names) & _CLUTTER_CUES:
+            cues, clutter = cues | own, number
         return _Element(
             tag,
             len(self._open) if is_block else parent.block_depth,
-            next(self._box_numbers) if is_block and tag not in _RUNNING_TEXT else parent.box,
+            number if is_block and tag not in _RUNNING_TEXT else parent.box,
             path,
             parent.in_article or not names.isdisjoint(_ARTICLE_CUES),
+            cues,
             clutter,
+            parent.doubted if names.isdisjoint(_DOUBTFUL_CUES) else number,
+            number if tag == "article" else parent.article,
             parent.in_link or tag == "a",
             parent.unseen or tag in _UNSEEN or hidden,
         )

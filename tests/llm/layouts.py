@@ -36,6 +36,26 @@ LAYOUTS = {
         "<td><p>{teaser}<p>{advert}<tr><td colspan=3>{legal}</table>"
     ),
 }
+# Layouts in which a tag or class, taken at its word, says the wrong thing.
+_AROUND = "<header><nav><ul>{menu}</ul></nav></header>%s<footer>{legal}</footer>"
+MISLEADING = {
+    name: _AROUND % middle
+    for name, middle in {
+        "wrapper": "<div class=content-sidebar-wrap><article><h1>{title}</h1>{body}</article>"
+        "<aside><p>{teaser}</aside></div>",
+        "open_comments": "<article class='post comments-open'><h1>{title}</h1>{body}</article>"
+        "<div id=comments>{comments}</div>",
+        "body_in_form": "<form><div class=article-body><h1>{title}</h1>{body}</div>"
+        "<div class=sidebar>{teaser}</div></form>",
+        "related_work": "<article><h1>{title}</h1>{opening}<section id=related-work>{closing}"
+        "</section></article>",
+        "discussion": "<main><h1>{title}</h1>{body}<section id=discussion>{comments}</section>"
+        "</main>",
+        "inner_menu": "<div id=main><ul>{menu}</ul><h1>{title}</h1>{body}</div>",
+        "teasers": "<article><h1>{title}</h1>{body}</article><article><a href=/>{motto}</a>"
+        "</article><article><h3><a href=/>{notice}</a></h3><p>{teaser}</article>",
+    }.items()
+}
 
 
 def page_and_article(layout: str, seed: int) -> tuple[str, list[str]]:
@@ -47,9 +67,12 @@ def page_and_article(layout: str, seed: int) -> tuple[str, list[str]]:
 
     article = [words(3, 9), *(words(10, 80) for _ in range(chance.randint(1, 12)))]
     comments = (f"<div><b>{words(1, 2)}</b><p>{words(5, 60)}</div>" for _ in range(seed % 5))
-    page = LAYOUTS[layout].format(
+    paragraphs = [f"<p>{block}</p>" for block in article[1:]]
+    page = (LAYOUTS | MISLEADING)[layout].format(
         title=article[0],
-        body="".join(f"<p>{block}</p>" for block in article[1:]),
+        body="".join(paragraphs),
+        opening="".join(paragraphs[:-2]),
+        closing="".join(paragraphs[-2:]),
         menu="".join(f"<li><a href=/>{words(1, 2)}</a>" for _ in range(chance.randint(3, 60))),
         comments="".join(comments),
         **{part: words(4, 30) for part in ("motto", "notice", "teaser", "advert", "legal")},

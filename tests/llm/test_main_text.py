@@ -17,7 +17,7 @@ from seedline.llm.page_blocks import leaf_blocks
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, stored
-from tests.llm.layouts import LAYOUTS, page_and_article
+from tests.llm.layouts import LAYOUTS, MISLEADING, page_and_article
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -119,6 +119,40 @@ def test_one_labeller_learns_many_layouts_with_and_without_cues(spark):
     assert all(exact[layout] >= 38 for layout in LAYOUTS), exact
 
 
+def test_a_few_pages_of_each_misleading_layout_are_enough(spark, data_dir):
+    def pages(seeds: range):
+        rows = [(n, name, page_and_article(name, n)[0]) for name in MISLEADING for n in seeds]
+        return frame(spark, PAGES, rows)
+
+    crawl = jobs.read_table(spark, data_dir, "pages").union(pages(range(10)))
+    found = extract_main_text(pages(range(100, 140)), train_block_labeller(crawl)).collect()
+    exact = Counter(
+        name for seed, name, text in found if text.split("\n") == page_and_article(name, seed)[1]
+    )
+    assert all(exact[name] >= 38 for name in MISLEADING), exact
+
+
+def test_batched_reading_equals_a_plain_forward_pass():
+    chance = np.random.default_rng(1)
+    network, sequences = BiLstm(5, chance, width=3), [chance.normal(size=(n, 5)) for n in (4, 1, 6)]
+    weights = network.weights
+
+    def states(steps: np.ndarray, way: int) -> list[np.ndarray]:
+        found, cell = [np.zeros(3)], np.zeros(3)
+        for step in steps:
+            gates = step @ weights["input"][way] + found[-1] @ weights["recurrent"][way]
+            *gates, candidate = np.split(gates + weights["bias"][way, 0], 4)
+            take, keep, show = 1 / (1 + np.exp(-np.array(gates)))
+            cell = keep * cell + take * np.tanh(candidate)
+            found.append(show * np.tanh(cell))
+        return found[1:]
+
+    for sequence, logits in zip(sequences, network.logits(sequences)):
+        steps = np.tanh(sequence @ weights["embed"])
+        voters = np.hstack([steps, states(steps, 0), states(steps[::-1], 1)[::-1]])
+        assert logits == pytest.approx(voters @ weights["vote"], abs=1e-5)
+
+
 def test_other_layouts_and_odd_rows(spark, labeller):
     lines = [prose(seed, 5 + seed % 40) for seed in range(3000)]
     body = "".join(f"<p>{line}" for line in lines[:4])
@@ -140,4 +174,7 @@ def test_other_layouts_and_odd_rows(spark, labeller):
 
 def test_an_empty_table(spark):
     pages = frame(spark, PAGES, [])
-    assert extract_main_text(pages, train_block_labeller(pages)).collect() == []
+    untaught = train_block_labeller(pages)
+    assert extract_main_text(pages, untaught).collect() == []
+    found = extract_main_text(frame(spark, PAGES, [(1, None, "<nav>a</nav><p>b")]), untaught)
+    assert_rows(found, "text", [("a\nb",)])
