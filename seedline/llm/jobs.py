@@ -13,6 +13,7 @@ from seedline.llm.language_id import LanguageModel, identify_languages, train_la
 from seedline.llm.main_text import extract_main_text, train_block_labeller
 from seedline.llm.manifest import build_manifest
 from seedline.llm.packing import pack
+from seedline.llm.quotations import as_chats, link_replies
 from seedline.llm.secret_scan import KINDS, find_secrets
 from seedline.llm.spelling import group_variants, word_occurrences
 from seedline.llm.substring_dedup import remove_repeats
@@ -119,6 +120,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@owns_scratch
+def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link replies to the messages that they quote, and give each conversation in reply order."""
+    return as_chats(link_replies(read_table(spark, data_dir, "conversations")))
+
+
 @owns_scratch
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how many words it shares with the benchmark, in runs of ten."""

@@ -2,15 +2,16 @@
 
 A quoted line starts with one ``>`` for each level. The passage at each level is normalised and
 hashed sentence by sentence, so it is recognised even when shortened or wrapped anew.
-A join on those hashes finds the messages that first said it, and with them who replies to whom.
+A join on those hashes finds the messages that said it last, and with them who replies to whom.
 No step needs a whole conversation in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.llm.documents import whole_text
 from seedline.operators.graph import follow_chains
+from seedline.operators.joins import lookup
 from seedline.operators.ranking import numbered
 from seedline.sources.scratch import save_step
 
@@ -20,8 +21,8 @@ CHAT_MESSAGES = 200
 _OUTSIDE_CODE = r"(?md)(^```(?s:.*?)^```)|"
 _QUOTED_LINE = _OUTSIDE_CODE + r"^([ \t]*>.*)\n?"
 # The line before a quote that names its author, as mail programs word it in four languages.
-_WROTE = "wrote|writes|schrieb.{0,80}|a écrit|escribió"
-_ATTRIBUTION = _OUTSIDE_CODE + rf"^(?=[^:\n]*+:).{{0,200}}(?:{_WROTE}) ?:\s*\n(?=[ \t]*>)"
+_WROTE = ".*(?:wrote|writes|a écrit|escribió) ?|(?=.*schrieb).*"
+_ATTRIBUTION = _OUTSIDE_CODE + rf"^(?=[^:\n]*+:)(?:{_WROTE}):\s*\n(?=[ \t]*>)"
 _SENTENCE_ENDS = ".!?。！？"
 _IGNORED = rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]"
 
@@ -29,32 +30,39 @@ _IGNORED = rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]"
 def link_replies(messages: DataFrame) -> DataFrame:
     """Put each ``conv_id``'s messages, which have ``turn``, ``role`` and ``text``, in reply order.
 
-    A message replies to the earlier one that it quotes most at the outermost level that matches
-    any; the later of two that tie. It comes back without its quotes, with that turn as
-    ``reply_to``, its ``depth`` below the start of its ``thread``, its deepest ``quote_level``, and
-    its ``position`` from 0: by thread, depth and turn.
+    Each quoted sentence points to the latest earlier message that said it. At the outermost level
+    that points to any, the one with most of the sentences is replied to; the later of two that tie.
+    A reply comes back without its quotes, with that turn as ``reply_to``, its ``depth`` below the
+    start of its ``thread``, its deepest ``quote_level``, and its ``position`` from 0: by thread,
+    depth and turn. Its lines at levels that point to nothing are kept in ``unmatched_quotes``.
 
-    A message that quotes nothing known starts a thread, and one without quotes keeps its text. A
-    null text is empty, a null turn comes last, and null ids form one conversation. Repeated rows
-    and turns all stay, ordered by a hash of their content.
+    A message that quotes nothing known starts a thread and keeps all its text. A null text is
+    empty, a null turn comes last, and null ids form one conversation. Repeated rows and turns all
+    stay, ordered by a hash of their content.
     """
     parsed = save_step(_parse(messages))
     replies = save_step(_replies(parsed))
-    chains = follow_chains(replies, ["conv"]).selectExpr("conv", "node", "target AS root", "hops")
+    chains = follow_chains(replies.drop("matched"), ["conv"])
+    chains = chains.selectExpr("conv", "node", "target AS root", "hops")
     keys = ["conv", "node"]
     placed = parsed.select(*keys).join(replies, keys, "left").join(chains, keys, "left")
     placed = placed.withColumns({"root": F.coalesce("root", "node"), "hops": F.zeroifnull("hops")})
     ordered = numbered(placed, ["conv"], ["root", "hops", "node"], "number")
+    is_reply, body = F.col("target").isNotNull(), _body()
+    lines = _quoted_lines(body)
+    unmatched = F.filter(lines, lambda line: ~F.array_contains("matched", line["level"]))
+    has_unmatched = F.array_size("matched") < F.size("levels")
     return ordered.join(parsed, keys).select(
         "conv.conv_id",
         (F.col("number") - 1).alias("position"),
         "node.turn",
         "role",
-        "text",
+        F.when(is_reply, _unquoted(body)).otherwise(F.col("text")).alias("text"),
         F.col("target.turn").alias("reply_to"),
         F.col("root.turn").alias("thread"),
         F.col("hops").alias("depth"),
-        "quote_level",
+        F.zeroifnull(F.array_max("levels")).cast("long").alias("quote_level"),
+        F.when(has_unmatched, unmatched["text"]).otherwise(F.array()).alias("unmatched_quotes"),
     )
 
 
@@ -68,15 +76,11 @@ def as_chats(linked: DataFrame, chat_messages: int = CHAT_MESSAGES) -> DataFrame
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each message's own text, and the hashed units that it ``says`` and ``quotes``.
+    """Each message with the hashed units that it ``says``, and ``quotes`` at its ``levels``.
 
     ``node`` identifies a message, and sorts in the order of writing.
     """
 
-    def with_level(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
-        return F.struct(level.alias("level"), line.alias("text"))
-
     def passage(level: Column) -> Column:
         lines = F.filter("lines", lambda line: line["level"] == level)["text"]
         return F.struct(level.alias("level"), _units(F.array_join(lines, "\n")).alias("units"))
@@ -87,31 +91,36 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.xxhash64("role", "text").alias("content"),
         F.monotonically_increasing_id().alias("row_no"),
     )
-    quoted = F.array_remove(F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 2), "")
-    unquoted = F.btrim(F.regexp_replace("text", _QUOTED_LINE, "$1"), F.lit("\r\n"))
     return (
-        messages.select(
-            F.struct("conv_id").alias("conv"),
-            node.alias("node"),
-            "role",
-            F.regexp_replace(whole_text(), _ATTRIBUTION, "$1").alias("text"),
-        )
-        .withColumn("lines", F.transform(quoted, with_level))
+        messages.select(F.struct("conv_id").alias("conv"), node.alias("node"), "role", whole_text())
+        .withColumn("body", _body())
+        .withColumn("lines", _quoted_lines(F.col("body")))
         .withColumn("levels", F.array_distinct("lines.level"))
-        .withColumn("text", F.when(F.size("lines") > 0, unquoted).otherwise(F.col("text")))
-        .withColumns(
-            {
-                "says": _units(F.col("text"))["unit"],
-                "quotes": F.transform("levels", passage),
-                "quote_level": F.zeroifnull(F.array_max("levels")).cast("long"),
-            }
-        )
-        .drop("lines", "levels")
+        .withColumn("says", _units(_unquoted(F.col("body"))))
+        .withColumn("quotes", F.transform("levels", passage))
+        .drop("body", "lines")
     )
 
 
+def _body() -> Column:
+    return F.regexp_replace("text", _ATTRIBUTION, "$1")
+
+
+def _quoted_lines(body: Column) -> Column:
+    def with_level(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+        return F.struct(level.alias("level"), line.alias("text"))
+
+    lines = F.array_remove(F.regexp_extract_all(body, F.lit(_QUOTED_LINE), 2), "")
+    return F.transform(lines, with_level)
+
+
+def _unquoted(body: Column) -> Column:
+    return F.btrim(F.regexp_replace(body, _QUOTED_LINE, "$1"), F.lit("\r\n"))
+
+
 def _units(text: Column) -> Column:
-    """The length and hash, within ``conv``, of each distinct sentence without spaces and marks.
+    """The hash, within ``conv``, of each distinct sentence without spaces and marks.
 
     A line end may or may not end a sentence, so the text is read both ways.
     """
@@ -124,25 +133,61 @@ def _units(text: Column) -> Column:
     plain = F.array(F.regexp_replace(F.lower(F.replace(text, F.lit(" "))), _IGNORED, ""))
     return F.transform(
         F.array_remove(F.array_distinct(F.transform(plain, both_ways)[0]), ""),
-        lambda one: F.struct(F.xxhash64("conv", one).alias("unit"), F.length(one).alias("length")),
+        lambda sentence: F.xxhash64("conv", sentence),
     )
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
-    """The ``target`` that each ``node`` replies to. A unit belongs to whoever said it first."""
-    originals = (
-        parsed.select("node", F.explode("says").alias("unit"))
-        .groupBy("unit")
-        .agg(F.min("node").alias("target"))
+    """The ``target`` that each ``node`` replies to, and its levels that have ``matched``."""
+    said = parsed.select("node", F.explode("says").alias("unit"))
+    passages = parsed.select("conv", "node", F.inline("quotes"))
+    quoted = passages.select("node", "level", F.explode("units").alias("unit"))
+    originals = parsed.select(F.col("node").alias("target"), "says")
+    standing = F.struct(-F.col("level"), F.size(F.array_intersect("units", "says")), "target")
+    return (
+        lookup(_last_sayers(quoted, said), originals, ["target"])
+        .join(passages, ["node", "level"])
+        .groupBy("conv", "node")
+        .agg(F.max(standing)["target"].alias("target"), F.collect_set("level").alias("matched"))
     )
-    quoted = parsed.select("conv", "node", F.inline("quotes")).select(
-        "conv", "node", "level", F.inline("units")
+
+
+def _last_sayers(quoted: DataFrame, said: DataFrame) -> DataFrame:
+    """For each ``node`` and ``level``, every ``target`` that last said one of its units."""
+    spans = said.groupBy("unit").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    # Only a unit that is said both before and after a quote calls for a search.
+    settled = F.col("last") < F.col("node")
+    found = save_step(
+        lookup(quoted, spans, ["unit"], "inner")
+        .where("first < node")
+        .select("node", "level", F.when(settled, F.col("last")), F.when(~settled, F.col("unit")))
+        .toDF("node", "level", "target", "unit")
+        .distinct()
     )
+    searching = found.where("target IS NULL").drop("target")
+    found = found.where("target IS NOT NULL").drop("unit")
+    if searching.isEmpty():
+        return found
+    sayings = said.join(searching.select("unit").distinct(), "unit")
+    sayings = sayings.withColumn("sayer", F.col("node"))
+    events = searching.unionByName(sayings, allowMissingColumns=True)
+    return found.union(_as_of(events).select(*found.columns)).distinct()
+
+
+def _as_of(events: DataFrame) -> DataFrame:
+    """The rows without a ``sayer``, each with the latest earlier one of its unit as ``target``.
+
+    A range sort lets a sentence that is said very often span many tasks. Each range then starts
+    with the latest sayer of the ranges before it.
+    """
+    order, part = ["node", "sayer"], ["unit", "range"]
+    ranged = save_step(events.orderBy("unit", *order).withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy("unit").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy(*part).agg(F.max("sayer").alias("sayer"))
+    carried = ends.select(*part, F.max("sayer").over(before).alias("carried"))
+    within = F.max("sayer").over(Window.partitionBy(*part).orderBy(*order))
     return (
-        quoted.join(save_step(originals), "unit")
-        .where("target < node")
-        .groupBy("conv", "node", "level", "target")
-        .agg(F.sum("length").alias("length"))
-        .groupBy("conv", "node")
-        .agg(F.max(F.struct(-F.col("level"), "length", "target"))["target"].alias("target"))
+        ranged.join(carried, part)
+        .withColumn("target", F.coalesce(within, "carried"))
+        .where("sayer IS NULL")
     )

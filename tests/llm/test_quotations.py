@@ -1,11 +1,14 @@
 """Linking replies by their quotes. All messages here are made up for the test."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from seedline.llm import jobs
 from seedline.llm.quotations import as_chats, link_replies
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, stored
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 
@@ -32,14 +35,44 @@ def test_replies_follow_what_they_quote(spark):
         (1, 4, 1, None, 1, 0, 0, texts[1]),
         (1, 5, 3, 1, 1, 1, 1, "I do."),
         (1, 6, 6, 1, 1, 1, 2, "Ask again."),
-        (1, 7, 7, None, 7, 0, 1, "Odd."),
+        (1, 7, 7, None, 7, 0, 1, texts[7]),
         (1, 8, 8, None, 8, 0, 0, texts[8]),
-        (2, 0, 5, None, 5, 0, 1, "Elsewhere."),
+        (2, 0, 5, None, 5, 0, 1, rows[-1][-1]),
     ]
     columns = "conv_id position turn reply_to thread depth quote_level text"
     assert_rows(link_replies(frame(spark, MESSAGES, rows)), columns, expected)
 
 
+def test_lines_that_match_nothing_are_not_lost(spark):
+    texts = [
+        "Try this:\n>>> print(1)\n1",
+        "Read it.",
+        f"{'Far ' * 100}wrote:\n> Read it.\n>> A line from a book.\nI did.",
+    ]
+    linked = link_replies(frame(spark, MESSAGES, [(1, n, "user", t) for n, t in enumerate(texts)]))
+    expected = [(0, texts[0], []), (1, texts[1], []), (2, "I did.", [">> A line from a book."])]
+    assert_rows(linked, "turn text unmatched_quotes", expected)
+
+
+def test_much_repeated_sentences_link_as_in_a_plain_search(spark, as_if_large):
+    chance, sentences = random.Random(0), [f"Sentence {number}." for number in range(6)]
+    rows, said, expected = [], [], []
+    for turn in range(120):
+        own, quoted = (chance.sample(sentences, chance.randint(0, 3)) for _ in range(2))
+        rows.append((1, turn, "user", "\n".join([*(f"> {line}" for line in quoted), *own])))
+        sayers = [[n for n in range(turn) if line in said[n]] for line in quoted]
+        bids = [(len(said[turns[-1]] & set(quoted)), turns[-1]) for turns in sayers if turns]
+        expected.append((turn, max(bids)[1] if bids else None))
+        said.append(set(own))
+    assert_rows(link_replies(frame(spark, MESSAGES, rows)), "turn reply_to", expected)
+
+
+def test_the_job_keeps_conversations_without_quotes_as_they_are(spark, data_dir):
+    chats = jobs.reply_ordered_chats(spark, data_dir).select("conv_id", F.inline("messages"))
+    expected = stored(data_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert_rows(chats, "conv_id position role text", expected)
+
+
 def test_a_long_chain_of_ever_deeper_quotes_comes_back_in_parts(spark):
     own, rows, text = [prose(turn, 12) for turn in range(50)], [], ""
     for turn, words in enumerate(own):
