@@ -1,37 +1,47 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Labelled documents give every word a log-odds of toxic against clean use, under a Dirichlet prior.
-Words that are surely toxic score their log-odds, and all others the slightly negative log-odds
-that they have together. A linear scan (Ruzzo and Tompa, 1999) finds every maximal segment. The
-best segment of a clean text follows an extreme-value law that depends on the text's length (Karlin
-and Altschul, 1990); its two constants are fitted on labelled documents that were set aside.
+Labelled documents give every word a log-odds of toxic against clean use, positive or negative. Its
+Dirichlet prior leans on the other words with its stem, whose own prior is even odds. So a rare word
+stays near 0, a new spelling scores like its stem, and a well-known word by itself. A linear scan
+(Ruzzo and Tompa, 1999) finds every maximal segment. The best, second best and further segments of a
+clean text follow extreme-value laws that depend on the text's length (Karlin and Altschul, 1993);
+their constants are fitted on labelled documents that were set aside.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.draws import uniform
 from seedline.llm.documents import DOC_KEY_TYPE, bounded_sample, doc_id, doc_key, whole_text
 from seedline.llm.shipping import broadcast_model
-from seedline.llm.words import AT_PUNCTUATION, Words, chunks, shingles, split_words
+from seedline.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    chunks,
+    list_array,
+    shingles,
+    spelling_hashes,
+    split_words,
+)
 from seedline.sources.scratch import save_step
 
 Batches = Iterator[pa.RecordBatch]
 Segment = tuple[int, int, float]
 
+# Words and stems are hashed into a table of this size, so a model always takes 8 MiB.
+N_BUCKETS = 1 << 20
+
 _STEM_CHARS = 5
 _STEM_MARK = "-"
 _FAMILY_SHINGLE_WORDS = 4
-# Words come in bursts, so further uses in one text are no further evidence.
-_USES_PER_TEXT = 5
 _CALIBRATION_SHARE = 0.25
 # Uses are counted in four classes, numbered 2 * set aside + toxic.
 _COUNTS = ("clean", "toxic", "clean_aside", "toxic_aside")
@@ -42,76 +52,81 @@ _PASSAGE_TYPE = "struct<start: bigint, end: bigint, log_odds: double, chance: do
 class Training:
     """How the model is fitted, on at most ``max_labels`` labelled documents.
 
-    The Dirichlet prior adds ``prior`` clean occurrences to every term, and toxic ones in
-    proportion. A term is toxic if its log-odds, less two standard errors, reaches
-    ``least_log_odds`` on the evidence of several texts. The model holds the ``max_terms`` surest.
+    The Dirichlet prior weighs as much as ``prior`` toxic uses of a word. In the scan, every word
+    costs ``word_cost``, so that words without evidence end a segment.
     """
 
     max_labels: int = 100_000
     prior: float = 1.0
-    least_log_odds: float = 1.5
-    max_terms: int = 100_000
+    word_cost: float = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxic words and stems, that of all others, and the extreme-value constants.
+    """The uses of all words and stems, and the extreme-value constants.
 
-    A clean text of n words is expected to have ``density * n * exp(-decay * s)`` segments that
-    score s or more.
+    A row of ``uses`` has a bucket's toxic uses, and as many as its clean ones would lead one to
+    expect. A clean text of n words has about ``density * n * exp(-decay * s)`` segments that score
+    s or more. Most texts are clean, so that is evidence only beyond some ``doubt``.
     """
 
-    terms: pa.Array
-    log_odds: np.ndarray
-    background: float
+    uses: np.ndarray
+    training: Training
     decay: float = 1.0
     density: float = 0.1
+    doubt: float = 0.0
     base_rate: float = 0.0
 
+    def log_odds(self, words: Words) -> np.ndarray:
+        """For every word, the smoothed log-odds of toxic against clean use."""
+        own, stem = (self.uses[buckets].T for buckets in _buckets(words))
+        prior, (toxic, expected) = self.training.prior, np.maximum(stem - own, 0)
+        stem_odds = (toxic + prior) / (expected + prior)
+        return np.log((own[0] + prior) / (own[1] + prior / stem_odds), dtype=float)[words.codes]
+
     def segments(self, texts: pa.Array) -> Iterator[tuple[int, list[Segment]]]:
-        """Each text's number of words and maximal segments. An unknown word scores as its stem."""
-        words = _words(texts)
-        known = (pc.index_in(terms, self.terms) for terms in (words.distinct, _stems(words)))
-        entries = pc.coalesce(*known, len(self.terms)).to_numpy()
-        scores = np.append(self.log_odds, self.background)[entries][words.codes]
+        """Each text's number of words and maximal segments, with the log-odds of their words."""
+        words, cost = _words(texts), self.training.word_cost
+        scores = self.log_odds(words) - cost
         for start, end in pairwise(words.offsets.tolist()):
-            places = np.flatnonzero(scores[start:end] > 0)
-            gains = scores[start + places].tolist()
-            yield end - start, maximal_segments(places.tolist(), gains, self.background)
+            found = maximal_segments(scores[start:end])
+            yield end - start, [(a, b, score + (b - a) * cost) for a, b, score in found]
 
-    def excess(self, log_odds, n_words):
-        """A segment's score on the standard Gumbel scale of a clean text of that length."""
-        return self.decay * log_odds - np.log(self.density * n_words)
+    def excess(self, log_odds, ranks, n_words):
+        """How unusual that many segments so high are in a clean text, on Gumbel's scale."""
+        log_factorials = np.log(np.arange(1, ranks.max(initial=0) + 1)).cumsum()
+        alone = self.decay * log_odds - np.log(self.density * n_words)
+        return ranks * alone + log_factorials[ranks - 1]
 
     def chance(self, excess):
         """The chance that a text with this much evidence is toxic."""
-        return self.base_rate + (1 - self.base_rate) * np.exp(-np.exp(-excess))
+        expected = np.exp(np.minimum(self.doubt - excess, 100))
+        return self.base_rate + (1 - self.base_rate) * np.exp(-expected)
 
     def judge(self, n_words: int, segments: list[Segment]) -> tuple[float, list[tuple]]:
-        """A text's chance of being toxic, and its significant segments, each with its own."""
+        """A text's chance of being toxic, and its significant segments, each with its own.
+
+        A segment may be significant by itself, or as one of the several best.
+        """
         if not segments:
             return self.base_rate, []
-        excess = self.excess(np.array([log_odds for _, _, log_odds in segments]), n_words)
-        chances = self.chance(excess)
-        significant = np.flatnonzero(chances >= 0.5)
-        evidence = excess[significant].sum() if len(significant) else excess.max()
-        chance = float(self.chance(max(evidence, excess.max())))
-        return chance, [(*segments[i], float(chances[i])) for i in significant]
-
+        log_odds = np.array([score for _, _, score in segments])
+        worst_first = np.argsort(log_odds)
+        excess = self.excess(log_odds[worst_first], np.arange(len(segments), 0, -1), n_words)
+        chances = self.chance(np.maximum.accumulate(excess)).tolist()
+        judged = ((*segments[number], chance) for number, chance in zip(worst_first, chances))
+        return chances[-1], sorted(passage for passage in judged if passage[-1] >= 0.5)
 
-def maximal_segments(places: Sequence[int], gains: Sequence[float], loss: float) -> list[Segment]:
-    """All maximal-scoring segments, as start, exclusive end and score, in linear time.
 
-    The tokens at ``places`` score their positive ``gains``, and all others the negative ``loss``.
-    """
+def maximal_segments(scores: np.ndarray) -> list[Segment]:
+    """All maximal-scoring segments, as start, exclusive end and score, in linear time."""
+    places, totals = np.flatnonzero(scores > 0), np.append(0, scores).cumsum()
     # An entry has a start and an end, the running totals there, and the nearest entry to its left
     # that starts from a lower total. Following that link skips entries that cannot matter.
     found: list[tuple[int, int, float, float, int]] = []
-    total, reached = 0.0, 0
-    for place, gain in zip(places, gains):
-        start, low = place, total + (place - reached) * loss
-        total, reached = low + gain, place + 1
-        lower = len(found) - 1
+    gains = zip(places.tolist(), totals[places].tolist(), totals[places + 1].tolist())
+    for start, low, total in gains:
+        reached, lower = start + 1, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= low:
                 lower = found[lower][4]
@@ -133,15 +148,17 @@ def train_toxicity_model(
     have examples, no word is toxic.
     """
     examples = _examples(docs, labels, training.max_labels)
-    counts = save_step(
-        examples.mapInArrow(_count_terms, f"term string, {', '.join(f'{c} long' for c in _COUNTS)}")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    found = (
+        examples.mapInArrow(_count_uses, f"bucket int, {', '.join(f'{c} int' for c in _COUNTS)}")
+        .groupBy("bucket")
+        .agg(*(F.sum(name).cast("float").alias(name) for name in _COUNTS))
+        .toArrow()
     )
-    clean, toxic, clean_aside, toxic_aside = map(F.col, _COUNTS)
-    trial = _lexicon(counts, toxic, clean, training)
-    model = _lexicon(counts, toxic + toxic_aside, clean + clean_aside, training)
-    return _calibrate(model, _best_segments(examples.where("aside"), trial))
+    clean, toxic, clean_aside, toxic_aside = counts = np.zeros((4, N_BUCKETS), np.float32)
+    counts[:, found["bucket"].to_numpy()] = [found[name].to_numpy() for name in _COUNTS]
+    trial = _uncalibrated(toxic, clean, training)
+    model = _uncalibrated(toxic + toxic_aside, clean + clean_aside, training)
+    return _calibrate(model, _segment_scores(examples.where("aside"), trial))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -203,59 +220,40 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     return docs.select(doc_key(), whole_text()).join(F.broadcast(chosen), "doc").drop("doc")
 
 
-def _count_terms(batches: Batches) -> Batches:
-    """For each word and stem, how often the texts of each class use it."""
+def _count_uses(batches: Batches) -> Batches:
+    """For each bucket, its uses in the texts of each class.
+
+    Words come in bursts, so within one text it takes a doubling of uses to count once more.
+    """
+    counts = np.zeros((len(_COUNTS), N_BUCKETS), np.int32)
     for chunk in chunks(batches):
         words = _words(chunk["text"])
         toxic, aside = (chunk[name].to_numpy(zero_copy_only=False) for name in ("toxic", "aside"))
         classes, text_numbers = 2 * aside + toxic, words.text_numbers()
-        stems = _stems(words).dictionary_encode()
-        stem_codes = stems.indices.to_numpy()[words.codes]
-        for terms, codes in ((words.distinct, words.codes), (stems.dictionary, stem_codes)):
-            pairs, uses = np.unique(text_numbers << 32 | codes, return_counts=True)
-            cells = classes[pairs >> 32] * len(terms) + (pairs & 0xFFFFFFFF)
-            cells = np.repeat(cells, np.minimum(uses, _USES_PER_TEXT))
-            counts = np.bincount(cells, minlength=len(_COUNTS) * len(terms))
-            yield pa.record_batch([terms, *np.split(counts, len(_COUNTS))], ["term", *_COUNTS])
-
-
-def _lexicon(counts: DataFrame, toxic: Column, clean: Column, training: Training) -> ToxicityModel:
-    """An uncalibrated model from the counts of some of the classes."""
-    counts = counts.select("term", toxic.alias("toxic"), clean.alias("clean"))
-    is_word = ~F.col("term").endswith(_STEM_MARK)
-    n_toxic, n_clean = counts.where(is_word).agg(F.sum("toxic"), F.sum("clean")).first()
-    if not n_toxic or not n_clean:
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), background=-1.0)
-    ratio = n_toxic / n_clean
-    toxic, clean = F.col("toxic") + training.prior * ratio, F.col("clean") + training.prior
-    log_odds = F.log(toxic / clean / ratio)
-    assured = log_odds - 2 * F.sqrt(1 / toxic + 1 / clean)
-    found = (
-        counts.where((assured >= training.least_log_odds) & (F.col("toxic") > _USES_PER_TEXT))
-        .orderBy(assured.desc(), "term")
-        .limit(training.max_terms)
-        .select("*", log_odds.alias("log_odds"), is_word.alias("is_word"))
-        .toArrow()
-    )
-    words = found.filter(found["is_word"])
-    other_toxic = n_toxic - words["toxic"].to_numpy().sum() + training.prior * ratio
-    other_clean = n_clean - words["clean"].to_numpy().sum() + training.prior
-    # Segments end only if ordinary words cost something.
-    background = min(math.log(other_toxic / other_clean / ratio), -1e-3)
-    return ToxicityModel(found["term"].combine_chunks(), found["log_odds"].to_numpy(), background)
+        for buckets in _buckets(words):
+            pairs, uses = np.unique(text_numbers << 32 | buckets[words.codes], return_counts=True)
+            _, bit_lengths = np.frexp(uses)
+            np.add.at(counts, (classes[pairs >> 32], pairs & 0xFFFFFFFF), bit_lengths)
+    used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+    yield pa.record_batch([used, *(row[used] for row in counts)], ["bucket", *_COUNTS])
+
+
+def _uncalibrated(toxic: np.ndarray, clean: np.ndarray, training: Training) -> ToxicityModel:
+    expected = clean * (toxic.sum() / clean.sum()) if clean.any() else toxic
+    return ToxicityModel(np.column_stack([toxic, expected]), training)
 
 
-def _best_segments(examples: DataFrame, model: ToxicityModel) -> pa.Table:
-    """How many examples have each label, length and best score."""
+def _segment_scores(examples: DataFrame, model: ToxicityModel) -> pa.Table:
+    """How many examples have each label, length and list of scores, from the best down."""
     shared = broadcast_model(examples.sparkSession, model)
 
-    def best(batches: Batches) -> Batches:
+    def scan(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             sizes, segments = zip(*shared.value.segments(chunk["text"]))
-            tops = [max((score for _, _, score in found), default=0.0) for found in segments]
-            yield pa.record_batch({"toxic": chunk["toxic"], "n_words": list(sizes), "best": tops})
+            scores = list_array([np.sort([s for _, _, s in found])[::-1] for found in segments])
+            yield pa.record_batch([chunk["toxic"], list(sizes), scores], ["toxic", "n", "scores"])
 
-    scored = examples.mapInArrow(best, "toxic boolean, n_words long, best double")
+    scored = examples.mapInArrow(scan, "toxic boolean, n long, scores array<double>")
     return scored.groupBy(*scored.columns).count().toArrow()
 
 
@@ -264,19 +262,24 @@ def _calibrate(model: ToxicityModel, examples: pa.Table) -> ToxicityModel:
 
     A weak pull towards the usual constants decides where the examples do not.
     """
-    toxic, n_words, best, counts = (column.to_numpy() for column in examples.columns)
-    plain = best == 0
+    toxic, n_words, counts = (examples[name].to_numpy() for name in ("toxic", "n", "count"))
+    sizes = pc.list_value_length(examples["scores"]).to_numpy()
+    scores, starts = pc.list_flatten(examples["scores"]).to_numpy(), sizes.cumsum() - sizes
+    ranks, n_words = np.arange(len(scores)) - starts.repeat(sizes) + 1, n_words.repeat(sizes)
+    plain = sizes == 0
     base_rate = min((counts[plain & toxic].sum() + 0.1) / (counts[plain].sum() + 1), 0.4)
-    toxic, n_words, best, counts = toxic[~plain], n_words[~plain], best[~plain], counts[~plain]
+    toxic, starts, counts = toxic[~plain], starts[~plain], counts[~plain]
 
     def misfit(candidate: ToxicityModel) -> float:
-        chances = candidate.chance(candidate.excess(best, n_words)).clip(1e-4, 1 - 1e-4)
+        evidence = np.maximum.reduceat(candidate.excess(scores, ranks, n_words), starts)
+        chances = candidate.chance(evidence).clip(1e-4, 1 - 1e-4)
         pull = math.log(candidate.decay / model.decay) ** 2
-        pull += math.log(candidate.density / model.density) ** 2 / 8
+        pull += math.log(candidate.density / model.density) ** 2 / 8 + candidate.doubt / 4
         return pull - counts @ np.log(np.where(toxic, chances, 1 - chances))
 
-    constants = product(np.geomspace(1 / 8, 4, 21), np.geomspace(1e-4, 1e3, 43))
-    candidates = (replace(model, decay=a, density=b, base_rate=base_rate) for a, b in constants)
+    model = replace(model, base_rate=base_rate)
+    constants = product(np.geomspace(1 / 8, 4, 11), np.geomspace(1e-5, 1e2, 22), range(0, 10, 2))
+    candidates = (replace(model, decay=a, density=b, doubt=c) for a, b, c in constants)
     return min(candidates, key=misfit)
 
 
@@ -284,6 +287,9 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
-def _stems(words: Words) -> pa.Array:
+def _buckets(words: Words) -> list[np.ndarray]:
+    """The buckets of the distinct words, and those of their stems."""
     starts = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_CHARS)
-    return pc.binary_join_element_wise(starts, _STEM_MARK, "")
+    stems = pc.binary_join_element_wise(starts, _STEM_MARK, "").dictionary_encode()
+    of_stems = spelling_hashes(stems.dictionary)[stems.indices.to_numpy()]
+    return [spelling_hashes(words.distinct) % N_BUCKETS, of_stems % N_BUCKETS]

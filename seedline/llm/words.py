@@ -45,9 +45,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """For every word, a 64-bit hash."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        known = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return known.view(np.int64)[self.codes]
+        return spelling_hashes(self.distinct)[self.codes]
+
+
+def spelling_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
 
 
 def split_words(texts: pa.Array, table: bytes | None) -> Words:

@@ -1,11 +1,17 @@
 """Toxicity: the segment scan against its definition, and held-out accuracy."""
 
+import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seedline.llm import jobs
 from seedline.llm.toxicity import maximal_segments, score_toxicity, train_toxicity_model
+from seedline.llm.words import split_words
 from tests.building import frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 
@@ -25,11 +31,9 @@ def by_definition(scores: list[int], start: int, end: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from([-2, -2, -2, 1, 2, 3, 7]), max_size=30))
+@given(st.lists(st.sampled_from([-5, -2, -2, -1, 1, 2, 3, 7]), max_size=30))
 def test_the_scan_finds_all_maximal_segments(scores):
-    places = [place for place, score in enumerate(scores) if score > 0]
-    found = maximal_segments(places, [scores[place] for place in places], -2)
-    assert found == by_definition(scores, 0, len(scores))
+    assert maximal_segments(np.array(scores)) == by_definition(scores, 0, len(scores))
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):
@@ -59,6 +63,27 @@ def test_every_passage_is_found_even_at_the_end_of_a_long_text(spark, model):
     assert clean.score < 0.1 and clean.passages == []
 
 
+def test_every_word_has_the_log_odds_of_a_plain_count(spark):
+    texts = {"zubbas zubbas zubbas the": 1, "zubbaq the zubbas": 1}
+    texts |= {"the zubbar tea": 0, "zubbar": 0}
+    uses = [Counter(), Counter()]
+    for text, label in texts.items():
+        terms = Counter(term for word in text.split() for term in (word, word[:5] + "-"))
+        uses[label].update({term: count.bit_length() for term, count in terms.items()})
+    (clean, toxic), expected = uses, {}
+    ratio = toxic.total() / clean.total()
+    for word in ("zubbas", "zubbanew", "unknown", "the", "zubbar", "tea"):
+        stem = word[:5] + "-"
+        odds = (toxic[stem] - toxic[word] + 1) / ((clean[stem] - clean[word]) * ratio + 1)
+        expected[word] = math.log((toxic[word] + 1) / (clean[word] * ratio + 1 / odds))
+    assert expected["zubbanew"] > expected["unknown"] == 0 > expected["zubbar"]
+
+    labels = frame(spark, LABELS, enumerate(texts.values()))
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    found = model.log_odds(split_words(pa.array([" ".join(expected)]), None))
+    assert found.tolist() == pytest.approx(list(expected.values()), abs=1e-5)
+
+
 def test_odd_rows(spark, model):
     scores = score_toxicity(documents(spark, ODD_ROWS), model)
     assert scores.where("score BETWEEN 0 AND 0.1").count() == len(ODD_ROWS)
