@@ -3,7 +3,8 @@
 Operators take a DataFrame with ``doc_id`` and ``text`` unless they say otherwise, and agree on
 the odd cases: a null text counts as empty, a null id is carried like any other, a repeated row is
 a document of its own, further columns are ignored or passed on untouched, and an empty table gives
-an empty result. ``jobs`` applies them to a folder of tables.
+an empty result. A very long text is read whole: its task needs time and memory in proportion to it,
+some tens of times its size at most. ``jobs`` applies the operators to a folder of tables.
 """
 
 import sys

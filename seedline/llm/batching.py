@@ -1,9 +1,10 @@
-"""Reading texts, and handing them to Python, in batches small enough for long documents."""
+"""Keeping the memory and disk of a job on long documents small."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+
+from seedline.sources.scratch import save_step
 
 # An executor keeps the buffers that its largest batch needed, and so does each Python worker.
 SMALL_BATCHES = {
@@ -12,20 +13,34 @@ SMALL_BATCHES = {
 }
 
 
-def use_small_batches(spark: SparkSession) -> list[str]:
-    """Apply those of the settings that the session has left unset, and return their names."""
-    unset = [name for name in SMALL_BATCHES if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, SMALL_BATCHES[name])
-    return unset
-
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows in a copy of their session that reads them, and hands them on, in small batches.
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Use small batches for the jobs that run inside the block, and no longer."""
-    applied = use_small_batches(spark)
+    Whatever is built on them runs that way whenever it is run. The original session is not
+    changed, and where it has set a batch size itself, that holds.
+    """
+    original = rows.sparkSession
+    settings = original.conf.getAll
+    if SMALL_BATCHES.keys() <= settings.keys():
+        return rows
+    session, view = original.newSession(), f"rows_{uuid.uuid4().hex}"
+    for name, value in (SMALL_BATCHES | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        session.catalog.dropGlobalTempView(view)
+
+
+def save_large_step(rows: DataFrame) -> DataFrame:
+    """Save a step, and have the disk that its shuffles took free before the next one.
+
+    Spark deletes a shuffle's files once its plan has been collected as garbage, which would
+    otherwise take up to half an hour.
+    """
+    saved = save_step(rows)
+    # Spark's listeners hold the latest plan a little longer; a small query lets them move on.
+    saved.select().isEmpty()
+    rows.sparkSession._jvm.java.lang.System.gc()
+    return saved

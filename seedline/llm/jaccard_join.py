@@ -7,7 +7,10 @@ pairs that survive are verified on the whole sets.
 1. Identical texts count once. A text with too many shingles that no other has is set aside.
 2. The shingles of the rest are ordered by rarity. Similar sets must share one of their rarest few.
    Each shingle names the first set that has it, and a set joins the blocks that its rarest name.
-3. A large block is split into tiles of bounded size.
+3. Sets that first meet in a block share none of their rarer shingles, which bounds the size of a
+   set's partners there. The smaller of two partners must be able to reach its own size; such sets
+   are indexed. Sets that no indexed one can match leave the block, as do the pages of a template.
+4. A large block is split into tiles of bounded size.
 
 Words are runs without ASCII white space, with A-Z lowered. A text with fewer words than a shingle
 has one shingle. One without words, or null, has none and is similar to nothing. Shingles are
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedline.llm.batching import save_large_step
 from seedline.llm.count_tree import CountTree, count_vectors
 from seedline.llm.documents import attach, doc_key, id_order, whole_text, wrapped
 from seedline.llm.key_filter import KeyFilter
@@ -30,7 +34,7 @@ from seedline.llm.words import AT_WHITE_SPACE, chunks, list_array, shingles, spl
 from seedline.operators.graph import connected_components
 from seedline.operators.joins import lookup
 from seedline.operators.keyed import earliest
-from seedline.sources.scratch import save_large_step, save_step
+from seedline.sources.scratch import save_step
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -90,7 +94,8 @@ def similar_pairs(
     """
     members, texts, sets = _shingle_sets(docs, similarity)
     blocks = save_step(_blocks(sets, similarity)).withColumn("label", F.col("node"))
-    links = _links(_crossed(blocks, blocks, similarity), sets, similarity, every_link=True)
+    cells = _crossed(blocks, blocks.where("indexed"), similarity)
+    links = _links(cells, sets, similarity, every_link=True)
     named = lookup(sets.select("node", "digest"), texts.select("digest", "first"), ["digest"])
     for end in ("node", "target"):
         names = named.select(F.col("node").alias(end), F.col("first").alias(f"{end}_doc"))
@@ -218,15 +223,27 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     classes = holders.groupBy("node", "frequency", "block")
     whole_set = Window.partitionBy("node")
     commonest_first = whole_set.orderBy(F.desc("frequency"), F.desc("block"))
-    size = F.col("n_shingles")
+    size, percent = F.col("n_shingles"), similarity.percent
+    reach = F.expr(f"((n_shingles - n_rarer) * {100 + percent}) div {percent} - n_shingles")
     members = save_large_step(
         classes.count()
         .join(sets.select("node", "n_shingles"), "node")
         .withColumn("n_rarer", size - F.sum("count").over(commonest_first))
         .withColumn("common_share", F.sum("count").over(whole_set) / size)
         .where(F.col("n_rarer") <= similarity.slack(size))
-        .select("block", "node", "n_shingles", "common_share")
-        .distinct()
+        .groupBy("block", "node", "n_shingles", "common_share")
+        .agg(F.max(reach).alias("reach"))
+        .withColumn("indexed", F.col("reach") >= size)
+    )
+    bounds = (
+        members.where("indexed")
+        .groupBy("block")
+        .agg(F.min(size).alias("least_size"), F.max("reach").alias("most_reach"))
+    )
+    members = (
+        lookup(members, bounds, ["block"], "inner")
+        .where("least_size <= reach AND n_shingles <= most_reach")
+        .select(*members.columns)
     )
     sizes = members.groupBy("block").agg(
         F.count("*").alias("n_sets"),
@@ -267,7 +284,11 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     outsiders = save_step(lookup(split, largest, ["block"]).where("label != largest"))
     if outsiders.isEmpty():
         return found
-    merged = _connect(_crossed(split, outsiders, similarity), sets, similarity)
+    # Every pair that is left has an outsider and an indexed set, which may be the same one.
+    with_indexed = _crossed(split, outsiders.where("indexed"), similarity)
+    with_others = _crossed(split.where("indexed"), outsiders.where("NOT indexed"), similarity)
+    with_others = with_others.withColumn("cell", F.array_append("cell", F.lit(-1).cast("long")))
+    merged = _connect(with_indexed.union(with_others), sets, similarity)
     renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     return (
         lookup(found, renamed, ["component"])
@@ -282,7 +303,7 @@ def _crossed(members: DataFrame, probes: DataFrame, similarity: Similarity) -> D
     sizes = probes.groupBy("block").agg(_n_tiles(similarity).alias("n_probe_tiles"))
 
     def cells(rows: DataFrame, tile: Column, probe_tile: Column, probe: bool) -> DataFrame:
-        placed = lookup(rows, sizes, ["block"]).select(
+        placed = lookup(rows, sizes, ["block"], "inner").select(
             "*", tile.alias("tile"), probe_tile.alias("probe_tile")
         )
         cell = F.array("block", "tile", "probe_tile").alias("cell")

@@ -1,16 +1,16 @@
-"""Small batches last for a block, and give way to the session's own settings."""
+"""Small batches go with the rows, and give way to the session's own settings."""
 
-import pytest
+from seedline.llm.batching import SMALL_BATCHES, in_small_batches
+from seedline.sources.lineage import folders_read
+from seedline.sources.scratch import save_step
 
-from seedline.llm.batching import SMALL_BATCHES, small_batches
 
-
-def test_settings_are_put_back_even_after_a_failure(spark):
+def test_only_the_rows_own_session_gets_the_settings(spark):
     session, (chosen, free) = spark.newSession(), SMALL_BATCHES
     session.conf.set(chosen, "5m")
-    with pytest.raises(InterruptedError), small_batches(session):
-        with small_batches(session):
-            assert session.conf.get(chosen) == "5m"
-        assert session.conf.get(free) == SMALL_BATCHES[free]
-        raise InterruptedError
+    given = save_step(session.range(3))
+    rows = in_small_batches(given)
+    assert list(map(rows.sparkSession.conf.get, SMALL_BATCHES)) == ["5m", SMALL_BATCHES[free]]
     assert [session.conf.get(name, None) for name in SMALL_BATCHES] == ["5m", None]
+    assert rows.count() == 3 and folders_read(rows) == folders_read(given)
+    assert in_small_batches(rows) is rows

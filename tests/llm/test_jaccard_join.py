@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from seedline.llm import jobs, statements
+from seedline.llm import jaccard_join, jobs, statements
 from seedline.llm.count_tree import CountTree
 from seedline.llm.jaccard_join import (
     Similarity,
@@ -94,5 +94,20 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_rows(kept, "doc_id text", {*rows[1:], *ODD_ROWS})
 
 
+def test_pages_of_one_template_are_not_compared_with_one_another(spark, monkeypatch):
+    links, n_cell_rows = jaccard_join._links, []
+
+    def counting(cells, *arguments, **options):
+        n_cell_rows.append(cells.count())
+        return links(cells, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    rows = [(n, f"{prose(-1, 100)} {prose(n + 2, 10)}") for n in range(2000)]
+    rows.append((2000, rows[7][1] + " more"))
+    found = near_duplicate_classes(documents(spark, rows), Similarity(4, 85))
+    assert_rows(found.where("doc_id != component_id"), "doc_id component_id", [(2000, 7)])
+    assert sum(n_cell_rows) == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

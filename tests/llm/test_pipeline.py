@@ -3,8 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from seedline.sources.lineage import folders_read
 from seedline.sources.scratch import save_step
 from tests.building import frame
+from tests.comparing import scratch_folders
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
@@ -27,6 +29,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     folder = write_tables(spark, tmp_path, rows + [(*row, None, None) for row in planted])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.dtypes, {row[0] for row in rows + planted}
+    settings = spark.conf.getAll
     for (_, stage), (doc_id, _) in zip(corpus_pipeline.STAGES, planted):
         docs = save_step(stage(spark, docs, folder))
         left.remove(doc_id)
@@ -34,12 +37,22 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert sorted(row.doc_id for row in docs.collect()) == sorted(left)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {row.doc_id for row in pieces.collect()} == left
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize(
-    "rows, packed", [([], []), (ODD_ROWS[:6] + ODD_ROWS[7:11], [None, 904, 906, 907, 907])]
+    "rows, lang, packed",
+    [
+        ([], "xx", []),
+        (ODD_ROWS, "xx", [None, -1, 904, 905, 906, 907, 907]),
+        (ODD_ROWS, None, [None, -1, 902, 904, 905, 906, 907, 907]),
+    ],
 )
-def test_odd_and_empty_tables(spark, tmp_path, rows, packed):
-    folder = write_tables(spark, tmp_path, [(*row, "xx", None) for row in rows])
+def test_odd_empty_and_untagged_tables(spark, tmp_path, rows, lang, packed):
+    # A language's only text is never set aside, so the two unusual ones are learned.
+    tags = {-1: lang and "ja", 905: lang and "zz"}
+    folder = write_tables(spark, tmp_path, [(*row, tags.get(row[0], lang), None) for row in rows])
+    earlier = scratch_folders(spark)
     starts = corpus_pipeline.run(spark, folder).where("start = 0").orderBy("doc_id")
+    assert scratch_folders(spark) - earlier == folders_read(starts)
     assert [row.doc_id for row in starts.collect()] == packed
