@@ -3,14 +3,17 @@
     python corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. Its result is written to the shared folder before the next one starts.
+tables. Its result is written to the shared folder, and the one before it is then deleted.
+
+Every stage reads whole texts of any length, gives an empty result for an empty table, and changes
+no setting of the session. All but the last pass further columns on, whatever their names.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seedline.llm.batching import small_batches, use_small_batches
+from seedline.llm.batching import in_small_batches, save_large_step
 from seedline.llm.decontamination import drop_contaminated
 from seedline.llm.exact_dedup import drop_copies
 from seedline.llm.jaccard_join import drop_near_duplicates
@@ -18,40 +21,62 @@ from seedline.llm.jobs import corpus_language_model, packed_pieces, read_table
 from seedline.llm.language_id import drop_rejected
 from seedline.session import build_session
 from seedline.sources.inputs import spread
-from seedline.sources.scratch import save_large_step
+from seedline.sources.scratch import ScratchRun, owns_scratch
 
 # The same executors run all five stages and keep the buffers that any of them needed, so the
 # pipeline gives up a little speed for less memory.
 REMEMBERED_WORDS = 100_000
 
 
+@owns_scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's languages rejects."""
-    use_small_batches(spark)
+    """Drop the documents that a model of the corpus's languages rejects.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` is judged but not learned from.
+    If no row has both a tag and a letter, nothing can be judged, and all rows stay. Repeated rows
+    share one verdict, and a tie between more than two languages is a rejection.
+    """
+    docs = in_small_batches(docs)
     return drop_rejected(spread(docs), corpus_language_model(docs))
 
 
+@owns_scratch
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space."""
-    return drop_copies(docs)
+    """Keep one of the texts that differ only in white space: the longest, then the smallest id.
+
+    Null, empty and blank texts are copies of one another, as are repeated rows. A null id is last.
+    """
+    return drop_copies(in_small_batches(docs))
 
 
+@owns_scratch
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group that is linked by 80% of its five-word shingles."""
-    use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
 
+    Texts without words, null ones included, link to nothing and stay. Of other repeated rows one
+    stays. A null id is last.
+    """
+    return drop_near_duplicates(in_small_batches(docs))
 
+
+@owns_scratch
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item."""
-    use_small_batches(spark)
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that share ten words in a row with a benchmark item.
+
+    Null and empty texts stay, and repeated rows share one verdict.
+    """
+    docs = in_small_batches(docs)
+    return drop_contaminated(docs, read_table(docs.sparkSession, sf_dir, "benchmark"))
 
 
+@owns_scratch
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into windows that each hold the corpus's mixture of sources."""
-    use_small_batches(spark)
-    return packed_pieces(docs, remembered_words=REMEMBERED_WORDS)
+    """Pack what is left into windows that each hold the corpus's mixture of sources.
+
+    A null or empty text is just the end id, a long one spans many windows, and a repeated row is
+    packed each time. Rows without a source count as one more source.
+    """
+    return packed_pieces(in_small_batches(docs), remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [
@@ -67,10 +92,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return every window's pieces and ids."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
-    with small_batches(spark):
+    with ScratchRun() as scratch:
         for stage in filters:
             docs = save_large_step(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+            scratch.keep_only(docs)
+        return scratch.hand_over(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
@@ -78,4 +104,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder that holds documents and benchmark")
     parser.add_argument("output", help="a folder that does not exist yet")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    with ScratchRun():
+        run(build_session(), options.tables).write.parquet(options.output)
