@@ -125,19 +125,6 @@ def save_step(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def save_large_step(rows: DataFrame) -> DataFrame:
-    """Like :func:`save_step`, and the disk that its shuffles took is free before the next step.
-
-    Spark deletes a shuffle's files once its plan has been collected as garbage, which would
-    otherwise take up to half an hour.
-    """
-    saved = save_step(rows)
-    # Spark's listeners hold the latest plan a little longer; a small query lets them move on.
-    saved.select().isEmpty()
-    rows.sparkSession._jvm.java.lang.System.gc()
-    return saved
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the passes made inside the block.

@@ -369,12 +369,11 @@ def test_the_forest_is_scored_beside_the_logistic_model(spark, data_dir, duck, e
 
 
 def test_the_forest_learns_what_a_line_cannot_and_only_from_earlier_seasons(spark):
-    values = {name: "0" for name in FEATURES} | {"seed": "id % 9 - 4"}
     games = spark.range(1800).selectExpr(
         "id AS side_id",
         "2016 + id % 2 AS season",
         "bigint(abs(id % 9 - 4) < 2) AS label",
-        *(f"{value} AS {name}" for name, value in values.items()),
+        *(f"id % 9 - 4 AS {name}" for name in FEATURES),
     )
     recipe, flipped = ForestRecipe(n_trees=3, max_depth=3), "IF(season < 2017, label, 1 - label)"
     scored = experiments.challenge(games, 2017, recipe)
