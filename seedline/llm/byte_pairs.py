@@ -10,7 +10,6 @@ once as ids, and no task holds more of it than its ids and one window. That wind
 half only in a text that repeats one letter or syllable throughout.
 """
 
-import json
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedline.llm.byte_vocabulary import ByteVocabulary
 from seedline.llm.documents import doc_id, doc_key, whole_text
-from seedline.llm.seams import Splicer, token_spellings
+from seedline.llm.seams import Splicer
+from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import chunks, list_array
 
 LEAF_CHARS = 8192
-# The library needs about a hundred bytes for each byte of text that it is given at once.
-_BYTES_AT_ONCE = 1 << 18
 
 
 class BytePairCodec:
@@ -36,12 +35,8 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        parsed = json.loads(definition)
-        if not _is_plain_byte_level(parsed):
-            raise ValueError(f"{tokenizer_file} does not describe plain byte-level BPE")
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._spellings = spark.sparkContext.broadcast(token_spellings(parsed))
+        vocabulary = ByteVocabulary(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._vocabulary = broadcast_model(spark, vocabulary)
 
     def encode(self, docs: DataFrame, leaf_chars: int = LEAF_CHARS) -> DataFrame:
         """Each row's ``doc_id``, its ``ids``, and the ``n_leaves`` that they were joined from.
@@ -76,11 +71,12 @@ class BytePairCodec:
         A null array is the empty text. Null and unknown ids are skipped, and bytes that are not
         UTF-8 become U+FFFD.
         """
-        shared = self._spellings
+        shared = self._vocabulary
 
         @F.arrow_udf("string")
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings, n_known = pa.array([*shared.value, b""]), len(shared.value)
+            spellings = pa.array([*shared.value.spellings, b""])
+            n_known = len(spellings) - 1
             for lists in batches:
                 flat = lists.flatten().fill_null(-1).to_numpy()
                 tokens = spellings.take(np.where((flat < 0) | (flat > n_known), n_known, flat))
@@ -92,22 +88,21 @@ class BytePairCodec:
 
     def _encode_leaves(self, leaves: DataFrame) -> DataFrame:
         """Replace ``text`` by ``ids``."""
-        definition, spellings = self._definition, self._spellings
+        shared = self._vocabulary
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            splicer = Splicer(definition.value, spellings.value)
-            for batch in chunks(batches, max_bytes=_BYTES_AT_ONCE):
-                ids = splicer.encode(batch["text"].to_pylist())
+            for batch in chunks(batches):
+                ids = list(map(shared.value.encode, batch["text"].to_pylist()))
                 yield batch.drop_columns("text").append_column("ids", list_array(ids))
 
         return leaves.mapInArrow(encode, leaves.drop("text").withColumn("ids", _no_ids()).schema)
 
     def _concatenate(self, trees: DataFrame) -> DataFrame:
         """Replace ``parts``, the ids of each leaf, by ``n_leaves`` and the ``ids`` of the text."""
-        definition, spellings = self._definition, self._spellings
+        shared = self._vocabulary
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            splicer = Splicer(definition.value, spellings.value)
+            splicer = Splicer(shared.value)
             for batch in batches:
                 texts = ([leaf.values.to_numpy() for leaf in tree] for tree in batch["parts"])
                 ids = list(map(splicer.concatenate, texts))
@@ -126,15 +121,3 @@ def _halved(text: Column, leaf_chars: int) -> Column:
 
 def _no_ids() -> Column:
     return F.lit(None).cast("array<int>")
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    conditions = ("single_word", "lstrip", "rstrip")
-    return (
-        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
-        and not (definition["normalizer"] or splitter["add_prefix_space"])
-        and not any(map(model.get, variations))
-        and not any(token[name] for token in definition["added_tokens"] for name in conditions)
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.llm import exact_dedup
+from seedline.llm.batching import in_small_batches
 from seedline.llm.byte_pairs import BytePairCodec
 from seedline.llm.decontamination import find_contamination
 from seedline.llm.jaccard_join import Similarity, near_duplicate_classes
@@ -147,7 +148,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and digest both results."""
     codec = BytePairCodec(spark, tokenizer_file or _stock_tokenizer(BYTE_LEVEL_TOKENIZER))
-    return codec.encode(spread(read_table(spark, data_dir, "documents"))).select(
+    docs = in_small_batches(read_table(spark, data_dir, "documents"))
+    return codec.encode(spread(docs)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

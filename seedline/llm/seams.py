@@ -6,47 +6,23 @@ only. So two encodings of overlapping text can be spliced at any token that both
 place, provided that this token is far enough from where either text was cut off.
 """
 
-import os
 from collections.abc import Sequence
 
 import numpy as np
-from tokenizers import Tokenizer
+
+from seedline.llm.byte_vocabulary import ByteVocabulary
 
 # Whether a word begins somewhere depends on at most four characters either way.
 _WORD_CONTEXT_BYTES = 16
-# The bytes that a byte-level vocabulary writes as themselves. The others count on from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-
-def token_spellings(definition: dict) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary. An unused id has none."""
-    shifted = (byte for byte in range(256) if byte not in _PRINTABLE)
-    unshift = dict(enumerate(shifted, 0x100))
-    vocabulary, added = definition["model"]["vocab"], definition["added_tokens"]
-    known = {id_: token.translate(unshift).encode("latin-1") for token, id_ in vocabulary.items()}
-    known |= {token["id"]: token["content"].encode() for token in added}
-    return [known.get(id_, b"") for id_ in range(max(known) + 1)]
 
 
 class Splicer:
-    """Encodes stretches of text, and turns the encodings of neighbours into that of the whole."""
-
-    def __init__(self, definition: str, spellings: Sequence[bytes]):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._spellings = spellings
-        self._sizes = np.array([len(spelling) for spelling in spellings])
-        self._inside_character = [b"\x80" <= spelling < b"\xc0" for spelling in spellings]
-        added = list(self._tokenizer.get_added_tokens_decoder())
-        self._margin = _WORD_CONTEXT_BYTES + self._sizes[added].max(initial=0)
+    """Turns the encodings of neighbouring stretches of text into that of the whole."""
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text on its own."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.int32) for encoding in encodings]
+    def __init__(self, vocabulary: ByteVocabulary):
+        self._vocabulary, self._spellings = vocabulary, vocabulary.spellings
+        self._sizes = np.fromiter(map(len, self._spellings), int)
+        self._margin = _WORD_CONTEXT_BYTES + self._sizes[list(vocabulary.added)].max(initial=0)
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text, from those of its consecutive parts, joined half by half."""
@@ -62,7 +38,7 @@ class Splicer:
             start = self._character_start(left, len(left) - n_left)
             end = self._character_start(right, n_right)
             old = np.concatenate([left[start:], right[:end]])
-            (new,) = self.encode([b"".join(self._spellings[id_] for id_ in old).decode()])
+            new = self._vocabulary.encode(b"".join(self._spellings[id_] for id_ in old).decode())
             seam, size = self._sizes[left[start:]].sum(), self._sizes[old].sum()
             before = self._shared_token(old, new, 0, seam) if start else (0, 0)
             goes_on = end < len(right)
@@ -87,6 +63,6 @@ class Splicer:
     def _character_start(self, ids: np.ndarray, place: int) -> int:
         """The nearest place at or before this one at which the ids can be cut into valid text."""
         place = min(max(place, 0), len(ids))
-        while 0 < place < len(ids) and self._inside_character[ids[place]]:
+        while 0 < place < len(ids) and b"\x80" <= self._spellings[ids[place]] < b"\xc0":
             place -= 1
         return place

@@ -1,6 +1,5 @@
 """Tree concatenation gives the library's ids for the whole text. All texts here are made up."""
 
-import json
 import os
 from hashlib import sha256
 from pathlib import Path
@@ -13,7 +12,8 @@ from tokenizers import Tokenizer
 
 from seedline.llm import jobs
 from seedline.llm.byte_pairs import BytePairCodec
-from seedline.llm.seams import Splicer, token_spellings
+from seedline.llm.byte_vocabulary import ByteVocabulary
+from seedline.llm.seams import Splicer
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 
@@ -29,9 +29,8 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def splicer():
-    definition = Path(FILE).read_text(encoding="utf-8")
-    return Splicer(definition, token_spellings(json.loads(definition)))
+def vocabulary():
+    return ByteVocabulary(Path(FILE).read_text(encoding="utf-8"))
 
 
 def whole(library, text: str | None) -> list[int]:
@@ -43,20 +42,27 @@ def whole(library, text: str | None) -> list[int]:
     st.lists(st.tuples(st.sampled_from(AWKWARD), st.sampled_from([1, 1, 2, 3, 301])), min_size=1),
     st.integers(1, 400),
 )
-def test_any_cut_gives_the_ids_of_the_whole(splicer, library, runs, size):
+def test_any_cut_gives_the_ids_of_the_whole(vocabulary, library, runs, size):
     text = "".join(piece * times for piece, times in runs)
     size = max(size, len(text) // 64)
     leaves = [text[start : start + size] for start in range(0, len(text), size)]
-    assert splicer.concatenate(splicer.encode(leaves)).tolist() == whole(library, text)
+    joined = Splicer(vocabulary).concatenate(list(map(vocabulary.encode, leaves)))
+    assert joined.tolist() == whole(library, text)
 
 
-def test_the_window_grows_only_where_the_sides_disagree(splicer, library, monkeypatch):
-    encode, windows = splicer.encode, []
-    monkeypatch.setattr(splicer, "encode", lambda texts: windows.extend(texts) or encode(texts))
+def test_a_leaf_gets_the_ids_of_the_library_whatever_its_characters(vocabulary, library):
+    for first in range(0, 0xD800, 16):
+        text = "".join(f"a{chr(point)}'s 1{chr(point)}  " for point in range(first, first + 16))
+        assert vocabulary.encode(text).tolist() == whole(library, text)
+
+
+def test_the_window_grows_only_where_the_sides_disagree(vocabulary, library, monkeypatch):
+    splicer, encode, windows = Splicer(vocabulary), vocabulary.encode, []
+    monkeypatch.setattr(vocabulary, "encode", lambda text: windows.append(text) or encode(text))
 
     def windows_for(text: str, cut: int) -> list[int]:
         windows.clear()
-        assert splicer.join(*encode([text[:cut], text[cut:]])).tolist() == whole(library, text)
+        assert splicer.join(encode(text[:cut]), encode(text[cut:])).tolist() == whole(library, text)
         return list(map(len, windows))
 
     assert max(windows_for(prose(1, 2000), 7003)) < 400
