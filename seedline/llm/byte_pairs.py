@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seedline.llm.byte_vocabulary import ByteVocabulary
 from seedline.llm.documents import doc_id, doc_key, whole_text
@@ -58,7 +59,7 @@ class BytePairCodec:
             .agg(F.count("*").cast("int").alias("copies"))
         )
         trees = (
-            self._encode_leaves(leaves)
+            self._encode_leaves(leaves, packed=True)
             .groupBy("doc", "copies")
             .agg(F.sort_array(F.collect_list(F.struct("leaf_no", "ids")))["ids"].alias("parts"))
         )
@@ -86,30 +87,35 @@ class BytePairCodec:
 
         return spell(ids)
 
-    def _encode_leaves(self, leaves: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``ids``."""
+    def _encode_leaves(self, leaves: DataFrame, packed: bool = False) -> DataFrame:
+        """Replace ``text`` by ``ids``. For a shuffle they are packed into the fewest bytes."""
         shared = self._vocabulary
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches):
                 ids = list(map(shared.value.encode, batch["text"].to_pylist()))
-                yield batch.drop_columns("text").append_column("ids", list_array(ids))
+                narrow = (leaf.astype(shared.value.id_type).tobytes() for leaf in ids)
+                column = pa.array(narrow, pa.binary()) if packed else list_array(ids)
+                yield batch.drop_columns("text").append_column("ids", column)
 
-        return leaves.mapInArrow(encode, leaves.drop("text").withColumn("ids", _no_ids()).schema)
+        kind = "binary" if packed else "array<int>"
+        return leaves.mapInArrow(encode, _with_ids(leaves.drop("text"), kind))
 
     def _concatenate(self, trees: DataFrame) -> DataFrame:
         """Replace ``parts``, the ids of each leaf, by ``n_leaves`` and the ``ids`` of the text."""
         shared = self._vocabulary
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            splicer = Splicer(shared.value)
+            splicer, id_type = Splicer(shared.value), shared.value.id_type
             for batch in batches:
-                texts = ([leaf.values.to_numpy() for leaf in tree] for tree in batch["parts"])
-                ids = list(map(splicer.concatenate, texts))
+                ids = [
+                    splicer.concatenate([np.frombuffer(leaf, id_type) for leaf in parts])
+                    for parts in batch["parts"].to_pylist()
+                ]
                 yield batch.drop_columns("parts").append_column("ids", list_array(ids))
 
         trees = trees.withColumn("n_leaves", F.size("parts"))
-        return trees.mapInArrow(join, trees.drop("parts").withColumn("ids", _no_ids()).schema)
+        return trees.mapInArrow(join, _with_ids(trees.drop("parts"), "array<int>"))
 
 
 def _halved(text: Column, leaf_chars: int) -> Column:
@@ -119,5 +125,5 @@ def _halved(text: Column, leaf_chars: int) -> Column:
     return F.regexp_extract_all(text, leaf, 0)
 
 
-def _no_ids() -> Column:
-    return F.lit(None).cast("array<int>")
+def _with_ids(rows: DataFrame, kind: str) -> StructType:
+    return rows.withColumn("ids", F.lit(None).cast(kind)).schema

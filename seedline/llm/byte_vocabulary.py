@@ -36,6 +36,7 @@ class ByteVocabulary:
         known = {id_: token.translate(unshift).encode("latin-1") for token, id_ in merged.items()}
         known |= {id_: content.encode() for id_, content in self.added.items()}
         self.spellings = [known.get(id_, b"") for id_ in range(max(known) + 1)]
+        self.id_type = np.dtype("<u2" if len(self.spellings) <= 1 << 16 else "<i4")
         splits_words = parsed["pre_tokenizer"].get("use_regex", True)
         self._ids_are_ranks = splits_words and _ids_are_ranks(definition, parsed["model"], merged)
         special = map(re.escape, self.added.values())
