@@ -51,7 +51,7 @@ def restore_commit(spark: SparkSession, data_dir: str, *, commit_no: int) -> Dat
     wanted = warehouse.log.get(commit_no).versions
     with warehouse.transaction(f"restore commit {commit_no}") as run:
         for name, version in wanted.items():
-            if not run.folders.exists(f"{run.root}/{version.folder}"):
+            if not all(run.folders.exists(f"{run.root}/{folder}") for folder in version.folders):
                 raise FileNotFoundError(f"commit {commit_no}'s version of {name} has been deleted")
         for name in {*wanted, *run.base.versions}:
             if not name.startswith(PROGRESS_PREFIX):
@@ -67,7 +67,12 @@ def version_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     commits, folders, rows = _commits(warehouse), warehouse.folders, []
-    last_use = {v.folder: commit.number for commit in commits for v in commit.versions.values()}
+    last_use = {
+        folder: commit.number
+        for commit in commits
+        for version in commit.versions.values()
+        for folder in version.folders
+    }
     for table in folders.children(f"{warehouse.root}/{VERSIONS}"):
         for name in folders.children(f"{warehouse.root}/{VERSIONS}/{table}"):
             folder = f"{VERSIONS}/{table}/{name}"

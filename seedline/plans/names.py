@@ -1,9 +1,11 @@
 """Jobs that keep team names matching between the games and the two rating sources."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, POWER, ROLE_PREFIXES
+from seedline.domain import ROLE_PREFIXES, SOURCES
 from seedline.operators import aliases, mismatches
 from seedline.operators.games import game_names
 from seedline.operators.profiles import ROW_IDS, STRENGTH, traced_profiles
@@ -111,10 +113,9 @@ def stored_names_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write copies of the stored ratings under the current name maps, and list the renamed rows."""
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-
-    def backfill(source: str, stored: DataFrame) -> DataFrame:
-        warehouse.save(f"corrected_{source}", aliases.canonicalize(stored, data.dictionary, source))
-        return aliases.renamed_ratings(stored, data.dictionary, source)
-
-    return backfill(EFFICIENCY, data.stored_efficiency).union(backfill(POWER, data.stored_power))
+    data, renamed = LeagueData(spark, data_dir), []
+    with Warehouse(spark, output_dir).transaction("backfill names") as run:
+        for source, stored in zip(SOURCES, data.stored_ratings):
+            run.save(f"corrected_{source}", aliases.canonicalize(stored, data.dictionary, source))
+            renamed.append(aliases.renamed_ratings(stored, data.dictionary, source))
+    return reduce(DataFrame.union, renamed)

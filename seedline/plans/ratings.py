@@ -60,18 +60,20 @@ def season_reload(
 ) -> DataFrame:
     """Replace one season of the efficiency history with its current pages, and no other season.
 
-    The history starts as a copy of the stored ratings.
+    The history starts as a copy of the stored ratings. Readers find the season's old rows until
+    all the new ones are written.
     """
-    data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
+    data = LeagueData(spark, data_dir)
     stored = data.stored_efficiency.withColumn("origin", F.lit("stored"))
-    _, rows = together(
-        spark,
-        lambda: warehouse.create_if_absent(EFFICIENCY_HISTORY, stored),
-        lambda: steps.checked_ratings(warehouse, data, EFFICIENCY, [season]),
-    )
-    reloaded = rows.withColumn("origin", F.lit("reloaded"))
-    warehouse.put_partition(EFFICIENCY_HISTORY, reloaded, season=season)
-    return warehouse.read(EFFICIENCY_HISTORY).drop("record_no", "loaded_at")
+    with Warehouse(spark, output_dir).transaction(f"reload season {season}") as run:
+        _, rows = together(
+            spark,
+            lambda: run.create_if_absent(EFFICIENCY_HISTORY, stored),
+            lambda: steps.checked_ratings(run, data, EFFICIENCY, [season]),
+        )
+        reloaded = rows.withColumn("origin", F.lit("reloaded"))
+        run.put_partition(EFFICIENCY_HISTORY, reloaded, season=season)
+        return run.read(EFFICIENCY_HISTORY).drop("record_no", "loaded_at")
 
 
 @owns_scratch

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same wide plans again, and the default keeps only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # State without a watermark outgrows the heap. RocksDB keeps it on disk and saves only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

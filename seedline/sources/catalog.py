@@ -31,8 +31,8 @@ def register(spark: SparkSession, version: Version, location: str) -> DataFrame:
     return spark.table(name).select(*table.columns)
 
 
-def point_view_at(spark: SparkSession, view: str, version: Version, location: str) -> None:
-    """Let SQL query a version by a lasting name. Its readers switch over in one step."""
+def point_view_at(spark: SparkSession, version: Version, location: str) -> None:
+    """Let SQL query a version by its ``view``. Readers of that name switch over in one step."""
     names = ", ".join(f"`{name}`" for name in register(spark, version, location).columns)
-    statement = f"CREATE OR REPLACE VIEW {view} AS SELECT {names} FROM {catalog_id(version)}"
-    spark.sql(statement)
+    query = f"SELECT {names} FROM {catalog_id(version)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {version.view} AS {query}")

@@ -1,22 +1,23 @@
 """A folder of Parquet tables, on any file system that Spark can write to.
 
-A table that is replaced whole gets a new folder under ``versions`` each time, and a commit then
-makes that folder the current one. So nothing is deleted to make room, a reader is never disturbed,
-and a run that stops leaves only folders that no commit names. A table that is only ever appended
-to or updated by partition stays in the subfolder of its name.
+A table that is replaced gets a new folder under ``versions`` each time, for all of it or for one
+partition, and a commit then makes that folder current. So nothing is deleted to make room, a reader
+is never disturbed, and a run that stops leaves only folders that no commit names. A table that is
+never replaced whole is updated in place instead, in the subfolder of its name.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from seedline.functions.arrays import is_among
 from seedline.sources import catalog
-from seedline.sources.commits import Commit, CommitLog, Version
+from seedline.sources.commits import Commit, CommitLog, ConcurrentUpdate, Version
 from seedline.sources.folders import Folders
 from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
@@ -57,9 +58,10 @@ class Warehouse:
         run.commit(note)
 
     def path(self, table: Table) -> str:
-        """The folder that holds a table now."""
-        version = self.version(table.name)
-        return f"{self.root}/{version.folder if version else table.name}"
+        """The folder of a table that is updated in place."""
+        if self.version(table.name):
+            raise ValueError(f"table {table.name} has versions, and those are never changed")
+        return f"{self.root}/{table.name}"
 
     def holds(self, table: Table) -> bool:
         """Whether a write to the table has finished. A half-written first load does not count."""
@@ -78,10 +80,12 @@ class Warehouse:
         version = self.version(name)
         if not version:
             raise FileNotFoundError(f"table {name} has not been committed under {self.root}")
-        location = self.folders.qualified(f"{self.root}/{version.folder}")
         if version.table.bucket_by:
-            return catalog.register(self.spark, version, location)
-        return self._scan(version.table, location)
+            return catalog.register(self.spark, version, self._location(version.folder))
+        rows, *patches = (self._scan(version.table, self._location(f)) for f in version.folders)
+        if patches:
+            rows = rows.where(~is_among(f"coalesce({version.table.folder}, '')", version.patches))
+        return reduce(DataFrame.union, patches, rows)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table, or no rows before its first write."""
@@ -113,16 +117,13 @@ class Warehouse:
         With a catalog name, SQL can query the table by that name.
         """
         with self.transaction(f"replace {table.name}") as run:
-            version = Version(table, f"{VERSIONS}/{table.name}/{uuid.uuid4().hex}", built_from)
-            location = self.folders.qualified(f"{self.root}/{version.folder}")
+            version = Version(table, _new_version_folder(table), built_from, catalog_name)
+            location = self._location(version.folder)
             if table.bucket_by:
                 _writer(table, rows).saveAsTable(catalog.catalog_id(version), path=location)
             else:
                 _writer(table, rows).save(location)
             run.stage(table.name, version)
-            if catalog_name:
-                view = self.spark, catalog_name, version, location
-                run.after_commit(partial(catalog.point_view_at, *view))
             return run.read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -137,9 +138,7 @@ class Warehouse:
 
     def create_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Read a table, after filling it with the given rows if this is its first use."""
-        if not self.holds(table):
-            self.fill(table, rows)
-        return self.read(table)
+        return self.read(table) if self.holds(table) else self.replace(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it on the first call."""
@@ -185,12 +184,18 @@ class Warehouse:
         """Make the rows, even if there are none, the content of one partition, and read it back.
 
         This adds a partition to a table in a way that can safely be done again after a failure.
+        A table that has versions gets a new one, which shares the files of all other partitions.
         """
-        folder = "/".join([self.path(table), *(f"{c}={values[c]}" for c in table.partition_by)])
+        partition = "/".join(f"{name}={values[name]}" for name in table.partition_by)
+        patch = self.version(table.name) and _new_version_folder(table)
+        folder = f"{self.root}/{patch or table.name}/{partition}"
         constants = {name: F.lit(value).cast(table.columns[name]) for name, value in values.items()}
         stored = table.conform(rows.withColumns(constants)).drop(*values)
         stored.write.mode("overwrite").parquet(folder)
-        self.mark(table, _WRITTEN)
+        if patch:
+            self._commit_patch(table.name, partition, patch)
+        else:
+            self.mark(table, _WRITTEN)
         return self.spark.read.schema(stored.schema).parquet(folder).withColumns(constants)
 
     def mark(self, table: Table, label: str) -> None:
@@ -201,6 +206,19 @@ class Warehouse:
         """Whether the table bears the label."""
         return self._has(table, f"_{label}")
 
+    def _commit_patch(self, name: str, partition: str, folder: str) -> None:
+        """A patch does not depend on other partitions, so it can follow whatever came between."""
+        while True:
+            with suppress(ConcurrentUpdate):
+                with self.transaction(f"replace {partition} of {name}") as run:
+                    current = run.version(name)
+                    patches = {**current.patches, partition: folder}
+                    run.stage(name, Version(current.table, current.folder, patches=patches))
+                return
+
+    def _location(self, folder: str) -> str:
+        return self.folders.qualified(f"{self.root}/{folder}")
+
     def _scan(self, table: Table, location: str) -> DataFrame:
         names = (f"`{name}`" for name in table.columns)
         return self.spark.read.schema(table.ddl).parquet(location).select(*names)
@@ -212,7 +230,7 @@ class Warehouse:
 class Snapshot(Warehouse):
     """The tables of one commit. Those replaced through it are its own until :meth:`commit`.
 
-    Appends and updates by partition are not held back; they act on the version at hand.
+    Tables that are updated in place are not part of it: they are read and written as they are now.
     """
 
     def __init__(self, warehouse: Warehouse, base: Commit):
@@ -235,6 +253,9 @@ class Snapshot(Warehouse):
     def stage(self, name: str, version: Version | None) -> None:
         """Let a folder that is fully written stand for a table, or let none."""
         self._staged[name] = version
+        if version and version.view:
+            location = self._location(version.folder)
+            self.after_commit(partial(catalog.point_view_at, self.spark, version, location))
 
     def after_commit(self, announce: Callable[[], None]) -> None:
         """Put off something that would show the new tables to others, such as defining a view."""
@@ -249,6 +270,10 @@ class Snapshot(Warehouse):
             self._announcements.pop(0)()
 
 
+def _new_version_folder(table: Table) -> str:
+    return f"{VERSIONS}/{table.name}/{uuid.uuid4().hex}"
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     rows = table.conform(rows)
     if table.bucket_by:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from seedline.functions.arrays import is_among
 from seedline.functions.numbers import day_number
 from seedline.sources.incremental import InputRecord
 from seedline.sources.tables import Table
@@ -45,7 +44,8 @@ def backfill(
     """Bring a stream up to date with an archive, in equal stretches of its arrival time.
 
     Each stretch is delivered to an inbox and drained in a run of its own, as a scheduled job
-    would have met it. Days that were delivered before, and have not changed since, are left out.
+    would have met it. Days that were delivered before, and have not changed since, are left out,
+    and the files that hold only such days are not opened.
     """
     inbox, day = Table.like(f"inbox/by_{arrived_at}", archive), day_number(arrived_at)
     catch_up = partial(drain, warehouse.spark, warehouse.path(inbox), inbox, stream)
@@ -56,6 +56,6 @@ def backfill(
     n_days = math.ceil(len(pending) / deliveries)
     while pending:
         stretch, pending = pending[:n_days], pending[n_days:]
-        warehouse.append(inbox, archive.withColumn("_day", day).where(is_among("_day", stretch)))
+        warehouse.append(inbox, *delivered.manifest.rows_of(stretch))
         delivered.commit(pending)
         catch_up()

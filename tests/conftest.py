@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        # Queries this small end before the JVM's optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -73,6 +73,23 @@ def test_a_run_sees_its_own_tables_and_others_only_once_it_ends(spark, warehouse
     assert names(opened_early) == names(pinned.read(TEAMS)) == ["old"]
 
 
+def test_partitions_are_replaced_by_commits_too(spark, warehouse):
+    def season_of(team: str):
+        return spark.range(1).selectExpr(f"{team} AS team")
+
+    rows = [(None, "undated"), (1, "old"), (2, "old"), (3, "old")]
+    whole = warehouse.replace(TEAMS, frame(spark, DECLARATION, rows))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.put_partition(TEAMS, season_of("raise_error('stopped')"), season=3)
+    put = partial(warehouse.put_partition, TEAMS, season_of("'new'"))
+    together(spark, *(partial(put, season=season) for season in (1, 2, 2, 4)))
+    expected = [(None, "undated"), (1, "new"), (2, "new"), (3, "old"), (4, "new")]
+    assert_rows(warehouse.read(TEAMS), "season team", expected)
+    assert_rows(whole, "season team", rows)
+    with pytest.raises(ValueError, match="never changed"):
+        warehouse.append(TEAMS, whole)
+
+
 def test_runs_clash_only_over_tables_that_they_use(warehouse, teams):
     warehouse.replace(TEAMS, teams("first"))
     stale, unrelated = warehouse.snapshot(), warehouse.snapshot()
@@ -103,9 +120,9 @@ def test_racing_writers_lose_no_commit(spark, tmp_path):
 
 def test_an_earlier_commit_can_be_read_compared_and_restored(spark, warehouse, teams):
     root = warehouse.root
-    warehouse.replace(TEAMS, teams("a", "b"))
+    warehouse.replace(TEAMS, teams("a", "b"), "restored_teams")
     with warehouse.transaction("a bad load") as run:
-        run.save("extra", run.replace(TEAMS, teams("a", "c")))
+        run.save("extra", run.replace(TEAMS, teams("a", "c"), "restored_teams"))
     assert names(history.show_table(spark, root, table="teams", commit_no=1)) == ["a", "b"]
     changes = history.table_changes(spark, root, table="teams", since_commit=1)
     assert_rows(changes, "team change", [("b", -1), ("c", 1)])
@@ -115,5 +132,6 @@ def test_an_earlier_commit_can_be_read_compared_and_restored(spark, warehouse, t
     expected = [("replace teams", ["teams"]), ("a bad load", both), ("restore commit 1", both)]
     assert_rows(commits.where("committed_at <= now()"), "note tables", expected)
     assert names(history.show_table(spark, root, table="teams")) == ["a", "b"]
+    assert names(spark.table("restored_teams")) == ["a", "b"]
     states = [("extra", "superseded", 2), ("teams", "current", 3), ("teams", "superseded", 2)]
     assert_rows(history.version_folders(spark, root), "table_name state last_commit_no", states)

@@ -158,8 +158,7 @@ def test_import_maps_names_quarantines_and_offers_both_roles(spark, small_archiv
 
 def test_reload_touches_only_its_season(spark, small_archive, tmp_path):
     out = tmp_path / "out"
-    ratings.season_reload(spark, small_archive, str(out), season=2004)
-    before = files_in(out / "efficiency_history" / "season=2003")
+    first = ratings.season_reload(spark, small_archive, str(out), season=2004)
     history = ratings.season_reload(spark, small_archive, str(out), season=2005)
     assert_rows(
         history,
@@ -170,7 +169,8 @@ def test_reload_touches_only_its_season(spark, small_archive, tmp_path):
             ("reloaded", 2004, "alder st."),
         ],
     )
-    assert before and files_in(out / "efficiency_history" / "season=2003") == before
+    before, after = set(first.inputFiles()), set(history.inputFiles())
+    assert before and before <= after and all("/season=2005/" in path for path in after - before)
 
 
 def test_upsert_keeps_absent_teams_and_can_be_repeated(spark, small_archive, tmp_path):
