@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.domain import DEFAULT_SEED, FEATURES
-from seedline.sources.scratch import materialize
+from seedline.sources.scratch import materialize, scratch_folder
 
 # Every task holds the whole forest, so its greatest possible size is checked before it is grown.
 MAX_NODES = 1 << 21
@@ -47,7 +47,12 @@ def grow_forest(
         minInstancesPerNode=recipe.min_leaf_size,
         seed=recipe.seed,
     )
-    return classifier.fit(materialize(_with_vector(dealt).select("label", "features")))
+    forest = classifier.fit(materialize(_with_vector(dealt).select("label", "features")))
+    # A freshly fitted model refers to its session, which cannot be sent to tasks once it has
+    # observed metrics. A loaded model is just the trees.
+    folder = scratch_folder(examples.sparkSession)
+    forest.save(folder)
+    return RandomForestClassificationModel.load(folder)
 
 
 def with_forest_chance(

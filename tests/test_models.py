@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from seedline.domain import EFFICIENCY_FEATURES, FEATURES, RATING_FEATURES
@@ -354,6 +355,8 @@ def test_area_under_the_curve_counts_all_pairs(spark):
 def test_the_forest_is_scored_beside_the_logistic_model(spark, data_dir, duck, examples, tmp_path):
     games = duck.sql(sql.statement("pair_features")).filter("complete AND season = 2018").df()
     games = games.sort_values("side_id")
+    # An audit earlier in the session would have observed metrics like this.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     found = models.forest_challenger(spark, data_dir, str(tmp_path)).orderBy("side_id").toPandas()
     assert list(zip(found.side_id, found.label)) == list(zip(games.side_id, games.label))
     assert found.p_logistic.tolist() == close(1 / (1 + np.exp(-with_ones(games) @ fit(examples))))
