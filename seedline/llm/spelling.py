@@ -8,7 +8,7 @@ are read, the longer ones are looked up in each candidate's bitmap, and a candid
 from more lists than the bound allows is dropped. The rest are verified. No near pair is lost.
 
 Work grows with the words times the length of the lists that they read. A crowded list is cut into
-tiles for many tasks. Verifying two very long words takes time in the square of their length.
+tiles for many tasks.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.arrays import computed_once
 from seedline.llm import variable_grams
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.shipping import broadcast_model
@@ -36,6 +37,8 @@ DOMINANCE = 2
 RARE_GRAM_COUNT = 64
 MAX_GRAMS = 1 << 19
 
+# Spark's edit distance takes time in the square of the length, so longer words are just compared.
+_LONG_WORD_BYTES = 256
 _BITMAPS = [f"bitmap_{part}" for part in range(BITMAP_WORDS)]
 _ENTRY = ["word", "n", "affected", *_BITMAPS]
 
@@ -108,9 +111,11 @@ def near_pairs(words: DataFrame, rare_count: int = RARE_GRAM_COUNT) -> DataFrame
     The words are distinct and each has a count, ``n``. A pair comes once, with both counts.
     """
     # As an expression of its own, the distance is only worked out for what the merge lets through.
-    near = F.when(_within_bounds(), F.levenshtein("word", "other", 1) == 1)
-    verified = _candidates(words, rare_count).where(near)
-    return verified.select("word", "n", "other", "other_n").distinct()
+    is_long = F.octet_length("word") > _LONG_WORD_BYTES
+    near = F.when(_within_bounds(), is_long | (F.levenshtein("word", "other", 1) == 1))
+    pairs = _candidates(words, rare_count).where(near).select("word", "n", "other", "other_n")
+    verified = computed_once(F.when(is_long, _equal_after_one_edit()).otherwise(True))
+    return pairs.distinct().withColumn("verified", verified).where("verified").drop("verified")
 
 
 def gram_dictionary(words: DataFrame, rare_count: int = RARE_GRAM_COUNT) -> GramDictionary:
@@ -167,3 +172,11 @@ def _within_bounds() -> Column:
 
     one_way = F.col("is_longer") | (F.col("word") < F.col("other"))
     return survives("", "other_") & survives("other_", "") & one_way
+
+
+def _equal_after_one_edit() -> Column:
+    """Whether the words agree again right after the first place in which they differ."""
+    alike = F.zip_with(F.split("word", ""), F.split("other", ""), lambda a, b: a.eqNullSafe(b))
+    after = F.array_position(alike, False).cast("int") + 1
+    surplus = F.length("word") - F.length("other")
+    return surplus.between(0, 1) & (F.substr("word", after) == F.substr("other", after - surplus))

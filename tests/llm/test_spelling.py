@@ -65,6 +65,13 @@ def test_no_pair_is_lost_under_any_dictionary(spark, rare_count):
     assert sorted(map(sorted, found)) == sorted([a, b] for a in near for b in near[a] if a < b)
 
 
+def test_very_long_words_are_verified_in_one_pass(spark):
+    half = "z" * 100_000
+    counts = {f"{half}{middle}{half}": n for n, middle in enumerate(["", "a", "ab", "ba"])}
+    pairs = near_pairs(frame(spark, "word string, n bigint", counts.items()))
+    assert_rows(pairs, "n other_n", [(1, 0), (2, 1), (3, 1)])
+
+
 def test_common_stretches_get_longer_grams_and_so_larger_bounds(spark):
     common = ["station" + "".join(ending) for ending in product("bcdfg", repeat=3)]
     dictionary = gram_dictionary(vocabulary(spark, [*common, "zyxwvuqpml"]), rare_count=30)
