@@ -80,6 +80,15 @@ def test_a_hot_team_does_not_overload_its_bucket(spark, tmp_path, store, as_if_l
     assert tasks.team_predictor.equals(numbers.where(numbers < 100))
 
 
+def test_a_few_games_ask_parquet_for_their_leagues_only(spark, tmp_path):
+    stored = [{"team": "A", "league_id": league} for league in (-(2**63), 1, 500, 2**63 - 1)]
+    games = [report("A", "B", 1, league_id=league) for league in (-(2**63), 500)]
+    data = LeagueData(spark, write_inputs(tmp_path, game_sides=games, stored_power=stored))
+    profiles = data.profiles_of(data.game_sides)
+    assert_rows(profiles, "league_id", [(-(2**63),), (500,)])
+    assert re.search(r"PushedFilters: [^]]*ThanOrEqual\(league_id", final_plan(profiles))
+
+
 def test_only_case_is_ignored_and_the_newest_spelling_counts(spark, tmp_path):
     spellings = enumerate(["Élm", "ÉLM", "Oak", None])
     stored = [{"team": name, "adj_em": float(n), "predictor": 1.0} for n, name in spellings]
