@@ -8,27 +8,49 @@ Counting quotes would not do, since a quote in the middle of a field is an ordin
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedline.sources.scratch import save_step
 
 Parser = Callable[[Column], Column]
 
+LINES_PER_CHUNK = 10_000
 _CHUNK = ["file_no", "chunk_no"]
 
 
-def lines_by_chunks(files: DataFrame, size: int, split: Parser, read_header: Parser) -> DataFrame:
-    """Turn rows of a ``file`` and its ``content`` into rows of that file's records.
+def cell_chunks(files: DataFrame, size: int) -> DataFrame:
+    """Cut each ``file``'s ``content`` after every ``size`` characters and the rest of that line."""
+    cut = F.regexp_extract_all("content", F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?+"), 0)
+    return (
+        files.withColumn("file_no", F.monotonically_increasing_id())
+        .select("file", "file_no", F.posexplode(cut).alias("chunk_no", "text"))
+        .withColumn("may_have_mark", F.col("chunk_no") == 0)
+    )
+
+
+def file_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Cut files on disk into runs of lines. No task sees a whole file, so it can be of any size."""
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata", line_no)
+    chunk_no = F.array("_metadata.file_block_start", F.expr(f"line_no div {LINES_PER_CHUNK}"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    # Spark's reader has dropped any byte order mark.
+    return (
+        lines.groupBy(F.col("_metadata.file_path").alias("file"), chunk_no.alias("chunk_no"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .withColumns({"file_no": F.xxhash64("file"), "may_have_mark": F.lit(False)})
+    )
+
 
-    Each has the ``header``, its ``record_no`` from 1 and its ``line``; a file without records has
-    one row with nulls. A chunk is ``size`` characters and the rest of their last line. ``split``
-    cuts a text into records, and ``read_header`` is applied to a file's first.
+def lines_by_chunks(chunks: DataFrame, split: Parser, read_header: Parser) -> DataFrame:
+    """Turn the chunks of some files into a row for each record after the first.
+
+    Each has its ``file``, that file's ``header``, its ``record_no`` from 1 and its ``line``; a file
+    without records has one row with nulls. ``split`` cuts a text into records, and ``read_header``
+    is applied to a file's first.
     """
-    spark = files.sparkSession
-    cut = F.regexp_extract_all("content", F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?+"), 0)
-    files = files.withColumn("file_no", F.monotonically_increasing_id())
-    chunks = save_step(files.select("file", "file_no", F.posexplode(cut).alias("chunk_no", "text")))
+    spark, chunks = chunks.sparkSession, save_step(chunks)
     # A stated number of tasks keeps Spark from merging text that compresses well.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = chunks.drop("file").repartition(n_tasks, *_CHUNK)
@@ -54,8 +76,8 @@ def lines_by_chunks(files: DataFrame, size: int, split: Parser, read_header: Par
 
     headers = lines.where("record_no = 0").select("file_no", read_header(F.col("line")))
     heads = save_step(
-        chunks.where("chunk_no = 0")
-        .select("file_no", "file")
+        chunks.select("file_no", "file")
+        .dropDuplicates(["file_no"])
         .join(starts.groupBy("file_no").agg(F.sum("n_begun").alias("n_lines")), "file_no")
         .join(headers, "file_no", "left")
     )
@@ -97,6 +119,6 @@ def _scan(chunks: DataFrame, split: Parser) -> DataFrame:
 
 
 def _resumed(inside: Column) -> Column:
-    """A chunk as a text of its own: after a quote, or after a blank line unless it is the first."""
-    lead = F.when(inside, '"').when(F.col("chunk_no") > 0, "\n").otherwise("")
+    """A chunk as a text of its own: after a quote, or a blank line unless a BOM may lead."""
+    lead = F.when(inside, '"').when(F.col("may_have_mark"), "").otherwise("\n")
     return F.concat(lead, "text")

@@ -5,11 +5,12 @@ Uploads differ in their headers and later records override earlier ones, so they
 expressions instead, which also keeps each file's league and bracket beside its records.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedline.functions.arrays import computed_once
 from seedline.functions.text import normalize_header
-from seedline.sources.csv_chunks import lines_by_chunks
+from seedline.sources.csv_chunks import cell_chunks, file_chunks, lines_by_chunks
 from seedline.sources.scratch import owns_scratch
 
 CHUNK_CHARS = 1 << 20
@@ -56,8 +57,8 @@ def csv_records(files: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
     )
     if not files.where(is_large).isEmpty():
-        chunked = lines_by_chunks(files.where(is_large), chunk_chars, csv_lines, _header)
-        records = records.union(chunked)
+        chunks = cell_chunks(files.where(is_large), chunk_chars)
+        records = records.union(lines_by_chunks(chunks, csv_lines, _header))
     return (
         records.select("file.*", "header", "record_no", "line")
         .withColumn("fields", csv_fields(F.col("line")))
@@ -65,6 +66,26 @@ def csv_records(files: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     )
 
 
+@owns_scratch
+def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files that share a header, and whose fields may hold line breaks, as text columns.
+
+    Spark's own reader gives such a file to one task. Missing values are null, and extra ones go.
+    """
+    records = lines_by_chunks(file_chunks(spark, path), csv_lines, _header)
+    firsts = records.where(F.zeroifnull("record_no") <= 1)
+    headers = firsts.select("header").dropna().distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the files at {path} must have one header, the same for all")
+    names = (name or f"_c{place}" for place, name in enumerate(headers[0].header))
+    fields = computed_once(csv_fields(F.col("line"))).alias("fields")
+    return (
+        records.where("record_no IS NOT NULL")
+        .select(fields)
+        .select(*(F.get("fields", place).alias(name) for place, name in enumerate(names)))
+    )
+
+
 def _header(line: Column) -> Column:
     return F.transform(csv_fields(line), normalize_header).alias("header")
 

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.numbers import is_number, parse_as
+from seedline.sources.csv_text import read_multiline_csv
 
 # A path below the folder is <league>/[<bracket>/]<anything><kind>.csv.
 _UPLOAD_PATH = (
@@ -18,10 +19,12 @@ _PAGE_PATH = r"/pages/(\d+)/(\d+)/([^/]+)/(\d+)[^/]*\.html\z"
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """CSV files of any size as text columns, with spaces in their names as underscores.
 
-    The files must share a header. Unless fields may hold line breaks, Spark splits a large file
-    over many tasks.
+    The files must share a header. A large file is split over many tasks, which takes more work if
+    it is ``multiline``, with line breaks inside fields.
     """
-    texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    if multiline:
+        return read_multiline_csv(spark, path)
+    texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     return texts.toDF(*(name.replace(" ", "_") for name in texts.columns))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seedline.plans import sql
 from seedline.plans.uploads import csv_upload_scan
 from seedline.sources.csv_text import csv_records
+from seedline.sources.files import read_csv
 from tests.building import frame
 from tests.comparing import assert_rows, assert_same_table, rows_of
 
@@ -61,16 +62,34 @@ def test_a_huge_quoted_field_is_read_whole(spark):
     assert_rows(found, "fields", [(['a"\n' * 200_000],)])
 
 
-def test_one_huge_file_spans_all_tasks_and_equals_the_csv_module(spark):
+@pytest.fixture(scope="module")
+def huge_file() -> str:
+    """Many records with quotes and line breaks, and one field that spans several chunks."""
     chance, content = random.Random(0), io.StringIO(newline="")
     rows = [["".join(chance.choices('ab学,"\r\n', k=6)) for _ in range(3)] for _ in range(40_000)]
     rows[7][1] = 'a "long" note\r\n' * 30_000
-    csv.writer(content).writerows([["A", "B", "C"], *rows])
-    _, *parsed = _csv_module_rows(content.getvalue())
-    found = records(spark, content.getvalue(), chunk_chars=50_000)
-    assert_rows(found, "record_no fields", enumerate(parsed, 1))
-    shares = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(shares) >= 4 and max(shares) < len(rows) / 2
+    csv.writer(content).writerows([["A", "B", "C c"], *rows])
+    return content.getvalue()
+
+
+def assert_spread(rows) -> None:
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) >= 4 and max(shares) < sum(shares) / 2
+
+
+def test_one_huge_upload_spans_all_tasks_and_equals_the_csv_module(spark, huge_file):
+    found = records(spark, huge_file, chunk_chars=50_000)
+    assert_rows(found, "record_no fields", enumerate(_csv_module_rows(huge_file)[1:], 1))
+    assert_spread(found)
+
+
+def test_so_does_one_on_disk_that_is_read_in_many_splits(spark, huge_file, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    (tmp_path / "notes.csv").write_bytes(huge_file.encode("utf-8-sig"))
+    found = read_csv(session, str(tmp_path), multiline=True)
+    assert_rows(found, "A B C_c", _csv_module_rows(huge_file)[1:])
+    assert_spread(found)
 
 
 @pytest.mark.parametrize("chunk_chars", [1, 9])
