@@ -19,14 +19,21 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 500
 
 
-def with_ratings(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Games or matchups with both sides' profiles for their season. Unmatched sides get nulls."""
-    return attach_sides(pairs, profiles, ["league_id", "season"])
+def with_ratings(
+    pairs: DataFrame, profiles: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
+    """Games or matchups with both sides' profiles for their season. Unmatched sides get nulls.
+
+    The ``reports`` that games were made from are a cheap way to tell the busiest teams.
+    """
+    return attach_sides(pairs, profiles, ["league_id", "season"], reports)
 
 
-def training_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
+def training_games(
+    games: DataFrame, profiles: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
     """The games of the seasons that have ratings, with every rating of both sides."""
-    return with_ratings(games.where(in_rated_season()), profiles)
+    return with_ratings(games.where(in_rated_season()), profiles, reports)
 
 
 def with_features(pairs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

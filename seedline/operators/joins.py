@@ -86,26 +86,34 @@ def role_view(table: DataFrame, role: str, scope: Sequence[str]) -> DataFrame:
     return table.toDF(*(names.get(name, ROLE_PREFIXES[role] + name) for name in table.columns))
 
 
-def attach_sides(pairs: DataFrame, table: DataFrame, scope: Sequence[str]) -> DataFrame:
+def attach_sides(
+    pairs: DataFrame, table: DataFrame, scope: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """Add a table's values for both sides of each game or matchup, as ``team_*`` and ``opp_*``.
 
     The table has one row per ``scope`` and ``team``, so pairs are neither lost nor multiplied.
     """
-    return attach_teams(pairs, table, scope, ROLE_PREFIXES)
+    return attach_teams(pairs, table, scope, ROLE_PREFIXES, origin)
 
 
 def attach_teams(
-    rows: DataFrame, table: DataFrame, scope: Sequence[str], prefixes: Mapping[str, str]
+    rows: DataFrame,
+    table: DataFrame,
+    scope: Sequence[str],
+    prefixes: Mapping[str, str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """For each column of names, add the values that a table of teams has, under that prefix.
 
     Names compare as the table's ``team`` does: exactly, unless it has a collation. The rows keep
-    their own spelling. A table that is stored in buckets by its key is not shuffled.
+    their own spelling. A table that is stored in buckets by its key is not shuffled. The busiest
+    teams are then counted first, in the rows or in their ``origin`` if that is cheaper to compute.
     """
     join = lookup
     if is_bucketed(table):
         plain = (column.name for column in rows.schema if isinstance(column.dataType, AtomicType))
-        join = partial(_in_buckets, hot=_hot_teams(rows, scope, prefixes), salt=F.xxhash64(*plain))
+        hot = _hot_teams(rows if origin is None else origin, scope, prefixes)
+        join = partial(_in_buckets, hot=hot, salt=F.xxhash64(*plain))
     # Under one name for the key, all lookups read the same shuffle or broadcast of the table.
     keys = {name: name for name in scope} | {"team": "_name"}
     for column, prefix in prefixes.items():

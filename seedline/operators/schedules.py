@@ -107,7 +107,7 @@ def rated_sides(
     The values of features that are not listed are 0, so no side can lack them.
     """
     entered = attach_teams(sides, entrants, ["bracket_id"], {"team": ""})
-    rated = attach_teams(entered, profiles, ["league_id", "season"], {"team": ""})
+    rated = attach_teams(entered, profiles, ["league_id", "season"], {"team": ""}, origin=sides)
     unlisted = set(FEATURES) - set(features)
     return rated.withColumns(
         {name: F.lit(0) for name in rated.columns if name.removesuffix(AS_OPPONENT) in unlisted}

@@ -149,7 +149,7 @@ class LeagueData:
     @cached_property
     def training_games(self) -> DataFrame:
         """The games with both sides' ratings."""
-        return features.training_games(self.games, self.profiles)
+        return features.training_games(self.games, self.profiles, self.game_sides)
 
     @cached_property
     def labelled_games(self) -> DataFrame:
