@@ -1,6 +1,7 @@
 """Streams over game reports: new games, confirmed results, model health, alerts and standings."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from seedline.operators.joins import lookup, tiled_join
 from seedline.operators.scoring import WinModel, score
 from seedline.sources.tables import GAME_KEY_COLUMNS, GAME_SIDES, GAME_VALUES, Table, columns
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import Journal, accumulate, for_each_batch
+from seedline.streaming.sinks import Journal, accumulate, append_batch, for_each_batch
 
 # Gives the profiles of the teams in a batch of reports.
 ProfileSource = Callable[[DataFrame], DataFrame]
@@ -115,10 +116,7 @@ def append_games(
         .where("NOT seen_before")
         .select(*GAME_KEY, "drawn.*")
     )
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        warehouse.put_partition(STREAMED_GAMES, batch, batch_no=batch_no)
-
+    handle = partial(append_batch, warehouse, STREAMED_GAMES)
     return for_each_batch(new_games, warehouse, STREAMED_GAMES.name, handle).outputMode("update")
 
 

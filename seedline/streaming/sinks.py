@@ -1,5 +1,6 @@
 """Writes that take effect once, even when Spark runs a batch again after a stop."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.functions.arrays import is_among
-from seedline.sources.scratch import ScratchRun, cached
+from seedline.sources.scratch import ScratchRun, cached, save_step
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse, distinct_values
 
 # A journal's folder is compacted when it has more small files than this.
 MAX_SMALL_FILES = 64
+ROWS_PER_FILE = 2_000_000
 _BOOKKEEPING = columns("batch_no bigint, moment int, period int")
 
 
@@ -33,6 +35,16 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
+def append_batch(warehouse: Warehouse, table: Table, batch: DataFrame, batch_no: int) -> None:
+    """Write a batch as the partition of its number, so that running it again changes nothing.
+
+    The rows are counted first, or each partition of a stream's state would leave a tiny file.
+    """
+    rows = save_step(batch)
+    if n_files := math.ceil(rows.count() / ROWS_PER_FILE):
+        warehouse.put_partition(table, rows.repartition(n_files), batch_no=batch_no)
+
+
 @dataclass(frozen=True)
 class Journal:
     """An append-only table with one row per ``key``, stored by time.
