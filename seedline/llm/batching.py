@@ -1,7 +1,9 @@
 """Keeping the memory and disk of a job on long documents small."""
 
 import uuid
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seedline.sources.scratch import save_step
@@ -25,7 +27,9 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
         return rows
     session, view = original.newSession(), f"rows_{uuid.uuid4().hex}"
     for name, value in (SMALL_BATCHES | settings).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings of the whole application are refused here, and need no copying.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")

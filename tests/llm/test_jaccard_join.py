@@ -94,7 +94,8 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_rows(kept, "doc_id text", {*rows[1:], *ODD_ROWS})
 
 
-def test_pages_of_one_template_are_not_compared_with_one_another(spark, monkeypatch):
+@pytest.mark.parametrize("n_pages", [2000, 8000])
+def test_pages_of_one_template_are_not_compared_with_one_another(spark, monkeypatch, n_pages):
     links, n_cell_rows = jaccard_join._links, []
 
     def counting(cells, *arguments, **options):
@@ -102,10 +103,10 @@ def test_pages_of_one_template_are_not_compared_with_one_another(spark, monkeypa
         return links(cells, *arguments, **options)
 
     monkeypatch.setattr(jaccard_join, "_links", counting)
-    rows = [(n, f"{prose(-1, 100)} {prose(n + 2, 10)}") for n in range(2000)]
-    rows.append((2000, rows[7][1] + " more"))
+    rows = [(n, f"{prose(-1, 100)} {prose(n + 2, 10)}") for n in range(n_pages)]
+    rows.append((n_pages, rows[7][1] + " more"))
     found = near_duplicate_classes(documents(spark, rows), Similarity(4, 85))
-    assert_rows(found.where("doc_id != component_id"), "doc_id component_id", [(2000, 7)])
+    assert_rows(found.where("doc_id != component_id"), "doc_id component_id", [(n_pages, 7)])
     assert sum(n_cell_rows) == 2
 
 
