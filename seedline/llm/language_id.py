@@ -20,6 +20,8 @@ from seedline.functions.draws import lottery_number, uniform
 from seedline.llm.documents import doc_id, whole_text
 from seedline.llm.shipping import broadcast_model
 from seedline.llm.words import AT_NON_LETTERS, MIXER, Words, chunks, split_words
+from seedline.operators.joins import lookup
+from seedline.sources.scratch import save_step
 
 log = logging.getLogger(__name__)
 
@@ -156,9 +158,11 @@ def _sample_texts(labelled: DataFrame, training: Training) -> pa.Table:
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", draw)
     )
+    # Counting first lets only a few more texts than are wanted into a language's one task.
+    texts, share = save_step(rows.select(*key).distinct()), F.col("draw") / 2.0**64 + 0.5
     chosen = (
-        rows.select(*key)
-        .distinct()
+        lookup(texts, texts.groupBy("lang").count(), ["lang"])
+        .where(share * F.col("count") <= 1.2 * training.documents_per_language + 50)
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= training.documents_per_language)
         .orderBy("turn", *key)
