@@ -8,7 +8,7 @@ import pytest
 from seedline import cli
 from seedline.domain import ROUND_NAMES
 from seedline.plans import end_to_end, sql
-from tests.building import efficiency_page, efficiency_row, power_page, power_team
+from tests.building import efficiency_page, efficiency_row, power_page, power_team, write_inputs
 from tests.comparing import assert_rows, duckdb_over, written
 
 STRENGTHS = {"Alder State": 30, "Birch, Ohio": 0, "Cedar": 10, "Dogwood": 20}
@@ -99,3 +99,18 @@ def test_pages_lead_to_champions(spark, data_dir, tmp_path):
             assert (champion, confidence) == (final.winner, max(final.p, 1 - final.p))
         else:
             assert (champion, runner_up, confidence) == (None, None, None)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bucketed_training_table",
+        "case_blind_recovery",
+        "feature_list_report",
+        "forest_challenger",
+        "input_census",
+        "rpi_from_results",
+    ],
+)
+def test_empty_inputs_give_no_rows(spark, tmp_path, name):
+    assert cli.find_jobs()[name](spark, write_inputs(tmp_path)).collect() == []

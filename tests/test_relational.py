@@ -65,7 +65,7 @@ def test_tiled_join_gives_every_pair_once(spark):
 @pytest.mark.parametrize("sizes", [(600, 5), (5, 600), (3000, 1)])
 def test_a_key_that_is_heavy_on_either_side_spans_all_tasks(spark, sizes):
     left, right = (
-        spark.range(size, numPartitions=1).selectExpr(f"id AS {name}", "id div 1000 AS key")
+        spark.range(size, numPartitions=1).selectExpr(f"id AS {name}", "id div 10000 AS key")
         for name, size in zip("ab", sizes)
     )
     pairs = tiled_join(left, right, ["key"], rows_per_tile=10)
