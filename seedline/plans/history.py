@@ -1,19 +1,18 @@
 """Jobs on the output folder of other jobs, given as ``data_dir``: its commits, and going back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seedline.sources.commits import Commit
-from seedline.sources.incremental import PROGRESS_PREFIX
+from seedline.sources.commits import Commit, Version
 from seedline.sources.inputs import small_table
 from seedline.sources.tables import columns
 from seedline.sources.warehouse import VERSIONS, Warehouse
+from seedline.streaming.inbox import DELIVERIES_PREFIX
 
 
 def show_table(
     spark: SparkSession, data_dir: str, *, table: str = "bracket_results", commit_no: int = 0
 ) -> DataFrame:
-    """Read a table that jobs replace whole, as it is now or as of an earlier commit."""
+    """Read a committed table, as it is now or as of an earlier commit."""
     return Warehouse(spark, data_dir).snapshot(commit_no or None).table(table)
 
 
@@ -34,28 +33,32 @@ def table_changes(
     """Show the rows that a table has gained and lost since a commit.
 
     ``change`` is how many more times the row occurs now, so it is negative for a lost one.
+    Partitions that have kept their files are not read.
     """
     warehouse = Warehouse(spark, data_dir)
-    before, now = warehouse.snapshot(since_commit).table(table), warehouse.table(table)
-    both = now.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-    return both.groupBy(*now.columns).agg(F.sum("change").alias("change")).where("change != 0")
+    return warehouse.snapshot().changes_since(warehouse.snapshot(since_commit), table)
+
+
+def compact_table(spark: SparkSession, data_dir: str, *, table: str = "merged_games") -> DataFrame:
+    """Copy a table that has been updated in parts into one folder, and supersede its others."""
+    return Warehouse(spark, data_dir).compact(table)
 
 
 def restore_commit(spark: SparkSession, data_dir: str, *, commit_no: int) -> DataFrame:
     """Make the tables of an earlier commit current again, all at once and without copying them.
 
-    This is itself a commit, so it can be undone in turn. Tables that are updated in place stay as
-    they are, and so does the record of what they have taken in. Returns the history.
+    This is itself a commit, so it can be undone in turn. A merge goes back with its record of what
+    it has taken in, so its next run catches up. A stream cannot go back, and its tables stay as
+    they are, like all that are updated in place. Returns the history.
     """
     warehouse = Warehouse(spark, data_dir)
-    wanted = warehouse.log.get(commit_no).versions
+    wanted = _restorable(warehouse.log.get(commit_no))
     with warehouse.transaction(f"restore commit {commit_no}") as run:
         for name, version in wanted.items():
             if not all(run.folders.exists(f"{run.root}/{folder}") for folder in version.folders):
                 raise FileNotFoundError(f"commit {commit_no}'s version of {name} has been deleted")
-        for name in {*wanted, *run.base.versions}:
-            if not name.startswith(PROGRESS_PREFIX):
-                run.stage(name, wanted.get(name))
+        for name in {*wanted, *_restorable(run.base)}:
+            run.stage(name, wanted.get(name))
     return commit_history(spark, data_dir)
 
 
@@ -86,5 +89,13 @@ def version_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, declared)
 
 
+def _restorable(commit: Commit) -> dict[str, Version]:
+    return {
+        name: version
+        for name, version in commit.versions.items()
+        if version.batch_no is None and not name.startswith(DELIVERIES_PREFIX)
+    }
+
+
 def _commits(warehouse: Warehouse) -> list[Commit]:
     return [warehouse.log.get(number + 1) for number in range(warehouse.log.latest().number)]

@@ -95,7 +95,7 @@ def power_ratings_upsert(
         return latest(profiles.typed_power(stored).where(named), TEAM_KEY, "rating_id")
 
     def newest_pages(run: Warehouse) -> DataFrame:
-        rows = steps.checked_ratings(run, data, POWER, seasons_through(last_season))
+        rows = steps.kept_ratings(run, data, POWER, seasons_through(last_season))
         newest = latest(rows.where(named), TEAM_KEY, "page_id", "record_no")
         return newest.select(*TEAM_KEY, *POWER_VALUES)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seedline.domain import ENTRY_FEATURES, FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
-from seedline.operators.captures import current_captures
+from seedline.operators.captures import current_captures, in_scope
 from seedline.operators.features import with_label
 from seedline.operators.forecasts import describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
@@ -23,7 +23,14 @@ from seedline.plans.league_data import LeagueData
 from seedline.sources.incremental import rebuild_if_stale, refresh
 from seedline.sources.inputs import small_table, spread
 from seedline.sources.scratch import materialize
-from seedline.sources.tables import COVERAGE_VERDICT, ENTRANTS, RATINGS, WIN_MODEL, Table
+from seedline.sources.tables import (
+    COVERAGE_VERDICT,
+    ENTRANTS,
+    RATINGS,
+    UPLOAD_SHELF,
+    WIN_MODEL,
+    Table,
+)
 from seedline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,6 +80,38 @@ def uploaded_names(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     return uploads.name_entries(records)
 
 
+def kept_records(
+    warehouse: Warehouse, data: LeagueData, subject: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like :func:`checked_records`, from a table of all records that later runs bring up to date.
+
+    They parse only the shelves on which an upload has come, gone or changed. So ``parse`` must
+    judge each upload on its own.
+    """
+    files = data.csv_uploads
+    table = Table.like(f"parsed_{subject}_records", parse(files.limit(0)))
+    table = table.divided("shelf", UPLOAD_SHELF)
+    records = refresh(warehouse, table, [files], lambda _, new: parse(spread(new))).drop("shelf")
+    warehouse.save(f"rejected_{subject}_records", uploads.rejected(records))
+    return uploads.accepted(records)
+
+
+def kept_ratings(
+    warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
+) -> DataFrame:
+    """Like :func:`checked_ratings`, from a table of parsed pages that later runs bring up to date.
+
+    They parse only the seasons and buckets of leagues whose captures have changed. Names are
+    mapped afterwards, so a corrected name map calls for no parsing at all.
+    """
+    captures = data.rating_pages.where(in_scope([source], seasons))
+    parse = partial(current_pages, source=source, seasons=seasons)
+    table = Table.like(f"parsed_{source}_pages", parse(captures.limit(0)), "season").by_league()
+    pages = refresh(warehouse, table, [captures], lambda _, new: parse(new), f"of {list(seasons)}")
+    warehouse.save(f"rejected_{source}_pages", rejected_pages(pages))
+    return rating_rows(pages.drop("league_bucket"), data.dictionary, source)
+
+
 def import_ratings(
     warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
 ) -> DataFrame:
@@ -115,15 +154,17 @@ def merge(
     run's ``outcome``, their ``previous`` values, and the columns of their update that the table
     does not keep. Neither is stored, so a repeated run reports the same as a first one.
     ``updates_from`` identifies the files of the updates, which are only read if it has changed.
+    The table, its updates and their quarantine become current in one commit.
     """
-    updates = rebuild_if_stale(warehouse, f"updates_to_{table.name}", updates_from, read_updates)
-    values = [name for name in updates.columns if name in table.columns and name not in keys]
 
     def build(current: DataFrame, stored: DataFrame, updates: DataFrame) -> DataFrame:
         layers = [current.where("overridden"), updates.select(*keys, *values)]
         return overlay(one_per_key(stored), layers, keys)
 
-    merged = refresh(warehouse, table, [stored, updates], build)
+    with warehouse.transaction(f"merge into {table.name}") as run:
+        updates = rebuild_if_stale(run, f"updates_to_{table.name}", updates_from, read_updates)
+        values = [name for name in updates.columns if name in table.columns and name not in keys]
+        merged = refresh(run, table, [stored, updates], build)
     untouched, original = F.isnull("in_updates"), F.col("original")
     outcome = F.when(untouched, KEPT).when(original.isNull(), INSERTED).otherwise(UPDATED)
     previous = F.when(untouched, F.struct(*values)).otherwise(original)

@@ -1,5 +1,6 @@
 """Jobs that load the CSV files which leagues upload."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from seedline.domain import ALIAS_KEY, DEFAULT_SEED, GAME_KEY
 from seedline.operators import uploads
 from seedline.operators.aliases import alias_dictionary
 from seedline.operators.games import distinct_games
+from seedline.operators.uploads import game_records, name_records
 from seedline.plans import steps
 from seedline.plans.league_data import LeagueData
 from seedline.sources.csv_text import CHUNK_CHARS
 from seedline.sources.inputs import spread
 from seedline.sources.scratch import owns_scratch
 from seedline.sources.tables import CSV_UPLOADS, GAME_VALUES, GAMES, MERGED_ALIASES, MERGED_GAMES
-from seedline.sources.warehouse import Warehouse
+from seedline.sources.warehouse import Snapshot, Warehouse
 
 
 @owns_scratch
@@ -59,9 +61,14 @@ def matchup_files_import(
 def name_map_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the name maps uploaded so far over the hand-kept ones, and tell what that changes."""
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    uploaded = partial(steps.uploaded_names, data=data), data.fingerprint(CSV_UPLOADS)
     merged = steps.merge(
-        warehouse, MERGED_ALIASES, ALIAS_KEY, data.name_aliases, alias_dictionary, *uploaded
+        warehouse,
+        MERGED_ALIASES,
+        ALIAS_KEY,
+        data.name_aliases,
+        alias_dictionary,
+        lambda run: uploads.name_entries(steps.kept_records(run, data, "name", name_records)),
+        data.fingerprint(CSV_UPLOADS),
     )
     previous = F.col("previous.canonical_name")
     outcome = F.when(previous == F.col("canonical_name"), "unchanged").otherwise(F.col("outcome"))
@@ -78,14 +85,39 @@ def late_games_merge(
 
     The merged table holds the reported games, with the files uploaded so far laid over them.
     """
+    games = _merge_uploaded_games(Warehouse(spark, output_dir), LeagueData(spark, data_dir))
+    return games.select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")
+
+
+@owns_scratch
+def game_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge late and corrected games, and return just the rows that this run added or withdrew.
+
+    ``change`` is 1 or -1, and a corrected game has both. So a copy of the games elsewhere can
+    follow without being loaded anew. The first run's changes are those to the reported games.
+    """
     data, warehouse = LeagueData(spark, data_dir), Warehouse(spark, output_dir)
-    games = steps.merge(
-        warehouse,
-        MERGED_GAMES,
-        GAME_KEY,
-        data.game_sides,
-        distinct_games,
-        lambda run: uploads.game_updates(steps.uploaded_games(run, data)),
-        data.fingerprint(CSV_UPLOADS),
+    if not warehouse.holds(MERGED_GAMES):
+        _merge_games(warehouse, data, lambda _: game_records(data.csv_uploads.limit(0)), "no files")
+    with warehouse.transaction("merge games for the change feed") as run:
+        before = Snapshot(warehouse, run.base)
+        _merge_uploaded_games(run, data)
+        return run.changes_since(before, MERGED_GAMES.name, *GAME_KEY, *GAME_VALUES)
+
+
+def _merge_uploaded_games(warehouse: Warehouse, data: LeagueData) -> DataFrame:
+    records = partial(steps.kept_records, data=data, subject="game", parse=game_records)
+    return _merge_games(warehouse, data, records, data.fingerprint(CSV_UPLOADS))
+
+
+def _merge_games(
+    warehouse: Warehouse, data: LeagueData, records: Callable[[Warehouse], DataFrame], origin: str
+) -> DataFrame:
+    def updates(run: Warehouse) -> DataFrame:
+        return uploads.game_updates(records(run))
+
+    return steps.merge(
+        warehouse, MERGED_GAMES, GAME_KEY, data.game_sides, distinct_games, updates, origin
     )
-    return games.select(*GAME_KEY, *GAME_VALUES, "upload_id", "outcome")

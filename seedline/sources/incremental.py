@@ -54,19 +54,19 @@ def refresh(
 
     ``build`` is given the table's rows and then each scan's, all narrowed to the partitions whose
     input has changed, and returns those partitions anew. Only files with rows for them are opened.
-    A run that stops is simply done again.
+    The table and the record of what it has taken in are committed together.
     """
-    warehouse.finish_rewrite(table)
-    record = InputRecord(warehouse, table.name, scans, F.expr(table.folder), view)
-    if not warehouse.holds(table):
-        warehouse.fill(table, build(warehouse.read_or_empty(table), *scans))
-    elif record.changed:
-        current = warehouse.read_folders(table, record.changed)
-        rebuilt = build(current, *record.manifest.rows_of(record.changed))
-        warehouse.rewrite(table, record.changed, rebuilt)
-    if record.changed:
-        record.commit()
-    return warehouse.read(table)
+    with warehouse.transaction(f"refresh {table.name}") as run:
+        record = InputRecord(run, table.name, scans, F.expr(table.folder), view)
+        if not run.holds(table):
+            run.replace(table, build(run.read_or_empty(table), *scans))
+        elif record.changed:
+            current = run.read_folders(table, record.changed)
+            rebuilt = build(current, *record.manifest.rows_of(record.changed))
+            run.patch(table, record.changed, rebuilt)
+        if record.changed:
+            record.commit()
+        return run.read(table)
 
 
 def rebuild_if_stale(

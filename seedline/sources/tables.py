@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 
 from seedline.domain import EFFICIENCY, FEATURES, POWER, ROLE_PREFIXES
 
-# Tables that are updated in place keep neighbouring leagues in one bucket of each season, and an
+# Tables that are updated in parts keep neighbouring leagues in one bucket of each season, and an
 # update rewrites only its buckets. Changing either number calls for building those tables anew.
 LEAGUES_PER_BUCKET = 8
 MAX_BUCKETS = 4096
 LEAGUE_BUCKET = f"pmod(league_id div {LEAGUES_PER_BUCKET}, {MAX_BUCKETS})"
+# Uploads are numbered as they arrive, so the new ones of a day fall on few shelves.
+UPLOADS_PER_SHELF = 256
+UPLOAD_SHELF = f"pmod(upload_id div {UPLOADS_PER_SHELF}, {MAX_BUCKETS})"
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,24 @@ class Table:
         parts = (f"'{name}=', {self.derived.get(name, name)}" for name in self.partition_by)
         return "concat({})".format(", '/', ".join(parts))
 
-    def by_league(self, name: str | None = None) -> "Table":
-        """A table like this one whose partitions are divided into buckets of leagues."""
+    @property
+    def stored_folder(self) -> str:
+        """The same for written rows. Spark decides a filter on it without opening a file."""
+        return replace(self, derived={}).folder
+
+    def divided(self, column: str, expression: str) -> "Table":
+        """A table like this one whose partitions are divided further, by SQL for a number."""
         return replace(
             self,
-            name=name or self.name,
-            columns={**self.columns, "league_bucket": "int"},
-            partition_by=(*self.partition_by, "league_bucket"),
-            derived={"league_bucket": LEAGUE_BUCKET},
+            columns={**self.columns, column: "int"},
+            partition_by=(*self.partition_by, column),
+            derived={**self.derived, column: expression},
         )
 
+    def by_league(self, name: str | None = None) -> "Table":
+        """A table like this one whose partitions are divided into buckets of leagues."""
+        return replace(self, name=name or self.name).divided("league_bucket", LEAGUE_BUCKET)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the declared columns and types."""
         absent = set(self.optional) - set(rows.columns)

@@ -1,9 +1,9 @@
 """A folder of Parquet tables, on any file system that Spark can write to.
 
-A table that is replaced gets a new folder under ``versions`` each time, for all of it or for one
-partition, and a commit then makes that folder current. So nothing is deleted to make room, a reader
-is never disturbed, and a run that stops leaves only folders that no commit names. A table that is
-never replaced whole is updated in place instead, in the subfolder of its name.
+A table that is replaced gets a new folder under ``versions`` each time, for all of it or for some
+partitions, and a commit then makes that folder current. So nothing is deleted to make room, a
+reader is never disturbed, and a run that stops leaves only folders that no commit names. A table
+that only grows is updated in place instead, in the subfolder of its name.
 """
 
 import uuid
@@ -24,6 +24,8 @@ from seedline.sources.scratch import new_run_folder
 from seedline.sources.tables import Table
 
 SMALL_FILE_BYTES = 1 << 20
+# Each patch of a table is one more scan for its readers.
+MAX_PATCHES = 8
 VERSIONS = "versions"
 _WRITTEN, _PUBLISHED = "written", "published"
 
@@ -43,7 +45,7 @@ class Warehouse:
         self.log = CommitLog(self.folders, f"{self.root}/_commits")
 
     def version(self, name: str) -> Version | None:
-        """The current version of a table, or None if it has never been replaced whole."""
+        """The current version of a table, or None if it has never been committed."""
         return self.log.latest().versions.get(name)
 
     def snapshot(self, commit_no: int | None = None) -> "Snapshot":
@@ -76,16 +78,20 @@ class Warehouse:
         return self._scan(table, self.path(table))
 
     def table(self, name: str) -> DataFrame:
-        """The rows of a table that has been replaced whole, with the columns that it was given."""
+        """The rows of a table that has been committed, with the columns that it was given."""
         version = self.version(name)
         if not version:
             raise FileNotFoundError(f"table {name} has not been committed under {self.root}")
         if version.table.bucket_by:
             return catalog.register(self.spark, version, self._location(version.folder))
-        rows, *patches = (self._scan(version.table, self._location(f)) for f in version.folders)
-        if patches:
-            rows = rows.where(~is_among(f"coalesce({version.table.folder}, '')", version.patches))
-        return reduce(DataFrame.union, patches, rows)
+        rows = self._scan(version.table, self._location(version.folder))
+        partition = f"coalesce({version.table.stored_folder}, '')"
+        if version.patches:
+            rows = rows.where(~is_among(partition, version.patches))
+        for folder, current in version.holders(version.patches).items():
+            patch = self._scan(version.table, self._location(folder))
+            rows = rows.union(patch.where(is_among(partition, current)))
+        return rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table, or no rows before its first write."""
@@ -93,12 +99,13 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows of some partitions, which need not exist. No other partition is even listed."""
-        base = self.path(table)
-        paths = list(filter(self.folders.exists, (f"{base}/{name}" for name in folders)))
-        if not paths:
-            return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        return reader.parquet(*paths).select(*table.columns)
+        scans = []
+        for holder, names in self._layout(table).holders(folders).items():
+            base = self._location(holder)
+            if paths := list(filter(self.folders.exists, (f"{base}/{name}" for name in names))):
+                reader = self.spark.read.schema(table.ddl).option("basePath", base)
+                scans.append(reader.parquet(*paths).select(*table.columns))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
 
     def n_small_files(self, table: Table, folder: str) -> int:
         """How many more files a partition has than its size calls for."""
@@ -126,6 +133,36 @@ class Warehouse:
             run.stage(table.name, version)
             return run.read(table)
 
+    def patch(
+        self, table: Table, folders: Collection[str], rows: DataFrame, batch_no: int | None = None
+    ) -> None:
+        """Make the rows, which may derive from the table, the content of those partitions.
+
+        All of them change in one commit, also those that are left without rows, and the others keep
+        their files. The rows must fall in no other partition. A stream's batch that has already
+        been committed is not applied again.
+        """
+        with self.transaction(f"update {table.name}") as run:
+            current, folder = run._layout(table), _new_version_folder(table)
+            if batch_no is not None and current.batch_no == batch_no:
+                return
+            version = Version(table, folder)
+            if run.holds(table):
+                if stragglers := current.stragglers(folders, MAX_PATCHES):
+                    rows = table.conform(rows).union(run.read_folders(table, stragglers))
+                version = current.patched({*folders, *stragglers}, folder)
+            _writer(table, rows).save(self._location(folder))
+            run.stage(table.name, replace(version, batch_no=batch_no))
+
+    def compact(self, name: str) -> DataFrame:
+        """Copy a patched table into one folder, so that its others are no longer needed."""
+        with self.transaction(f"compact {name}") as run:
+            rows, version = run.table(name), run.version(name)
+            if version.patches:
+                rows = run.replace(version.table, rows)
+                run.stage(name, replace(run.version(name), batch_no=version.batch_no))
+            return rows
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result or report, which takes its columns from the rows, and read it back."""
         return self.replace(Table.like(name, rows), rows)
@@ -154,23 +191,13 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
         self.mark(table, _WRITTEN)
 
-    def rewrite(
-        self, table: Table, folders: set[str], rows: DataFrame, once_for: str | None = None
-    ) -> None:
-        """Make the rows, which may derive from the table, the content of those partitions.
+    def rewrite(self, table: Table, folders: Collection[str]) -> None:
+        """Merge the small files in some partitions of a table that is updated in place.
 
-        They are staged before any file is replaced, so a stop loses nothing: call
-        :meth:`finish_rewrite`, or this again with the same label ``once_for``.
+        The rows are staged before any file is replaced, so a stop loses nothing: call
+        :meth:`finish_rewrite`.
         """
-        staging = _staging(table)
-        if not (once_for and self.is_marked(staging, once_for)):
-            self.fill(staging, rows)
-            self.mark(staging, once_for or _WRITTEN)
-        staged = self.read(staging)
-        for folder in folders - distinct_values(staged, table.folder):
-            if self._has(table, folder):
-                nothing = staged.drop(*table.partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+        self.fill(_staging(table), self.read_folders(table, folders))
         self.finish_rewrite(table)
 
     def finish_rewrite(self, table: Table) -> None:
@@ -211,11 +238,13 @@ class Warehouse:
         while True:
             with suppress(ConcurrentUpdate):
                 with self.transaction(f"replace {partition} of {name}") as run:
-                    current = run.version(name)
-                    patches = {**current.patches, partition: folder}
-                    run.stage(name, Version(current.table, current.folder, patches=patches))
+                    run.stage(name, run.version(name).patched([partition], folder))
                 return
 
+    def _layout(self, table: Table) -> Version:
+        """Where a table's partitions are. Until its first commit, that is its own subfolder."""
+        return self.version(table.name) or Version(table, table.name)
+
     def _location(self, folder: str) -> str:
         return self.folders.qualified(f"{self.root}/{folder}")
 
@@ -250,6 +279,22 @@ class Snapshot(Warehouse):
         """A step inside a run is committed with that run."""
         yield self
 
+    def changes_since(self, earlier: "Snapshot", name: str, *columns: str) -> DataFrame:
+        """Each row that a table has more or less often than it had, with that ``change``.
+
+        Only the given columns count, or else all. Partitions that both share are not read.
+        """
+        old, new = earlier.version(name), self.version(name)
+        changed = new.differences(old) if old and new else None
+
+        def signed(state: Snapshot, sign: int) -> DataFrame:
+            rows = state.table(name) if changed is None else state.read_folders(new.table, changed)
+            return rows.select(*columns or "*", F.lit(sign).alias("change"))
+
+        both = signed(self, 1).unionByName(signed(earlier, -1))
+        totals = both.groupBy(*both.columns[:-1]).agg(F.sum("change").alias("change"))
+        return totals.where("change != 0")
+
     def stage(self, name: str, version: Version | None) -> None:
         """Let a folder that is fully written stand for a table, or let none."""
         self._staged[name] = version

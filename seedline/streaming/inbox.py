@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from seedline.functions.numbers import day_number
-from seedline.sources.incremental import InputRecord
+from seedline.sources.incremental import PROGRESS_PREFIX, InputRecord
 from seedline.sources.tables import Table
 from seedline.sources.warehouse import Warehouse
 
@@ -16,6 +16,8 @@ Stream = Callable[[DataFrame], DataStreamWriter]
 
 MAX_FILES_PER_BATCH = 1_000
 BACKFILL_DELIVERIES = 3
+# The tables that record which days a backfill has delivered start with this.
+DELIVERIES_PREFIX = f"{PROGRESS_PREFIX}inbox_"
 
 
 def drain(

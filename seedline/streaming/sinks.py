@@ -99,7 +99,7 @@ class Excerpt:
         table, warehouse = self.journal.table, self.warehouse
         n_files = {folder: warehouse.n_small_files(table, folder) for folder in self._folders}
         if cluttered := {folder for folder, count in n_files.items() if count > MAX_SMALL_FILES}:
-            warehouse.rewrite(table, cluttered, warehouse.read_folders(table, cluttered))
+            warehouse.rewrite(table, cluttered)
         unseen = rows.join(self.read(), list(self.journal.key), "anti")
         warehouse.append(table, unseen.withColumn("batch_no", F.lit(batch_no)))
         return self.read().where(F.col("batch_no") == batch_no)
@@ -118,12 +118,12 @@ def rewrite_partitions(
 ) -> None:
     """Replace the partitions that ``changes`` fall in by what ``apply`` makes of their rows.
 
-    A batch that runs again finds its staged rows and only publishes them anew, so sums are not
-    added twice.
+    The commit carries the batch's number, so readers find whole batches only, and one that runs
+    again does not add its sums twice.
     """
     if touched := distinct_values(changes, table.folder):
-        rows = apply(warehouse.read_folders(table, touched))
-        warehouse.rewrite(table, touched, rows, once_for=f"b{batch_no}")
+        with warehouse.transaction(f"batch {batch_no} of {table.name}") as run:
+            run.patch(table, touched, apply(run.read_folders(table, touched)), batch_no)
 
 
 def accumulate(

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,12 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def current_files(spark: SparkSession, table: str | Path) -> set[Path]:
+    """The files from which a new reader gets the rows of ``<output folder>/<table>``."""
+    names = written(spark, table).selectExpr("input_file_name()").distinct()
+    return {Path(unquote(urlparse(name).path)) for (name,) in names.collect()}
+
+
 def written(spark: SparkSession, table: str | Path) -> DataFrame:
     """The current rows of ``<output folder>/<table>``, as a new reader finds them."""
     return Warehouse(spark, str(Path(table).parent)).table(Path(table).name)

@@ -1,5 +1,6 @@
 """Tables become current together, stay readable while others write, and can be brought back."""
 
+import random
 from functools import partial
 
 import pytest
@@ -13,7 +14,7 @@ from seedline.sources.folders import Folders
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse
 from tests.building import efficiency_page, efficiency_row, frame, report, write_inputs
-from tests.comparing import assert_rows, files_in, rows_of
+from tests.comparing import assert_rows, current_files, files_in, rows_of
 
 DECLARATION = "season bigint, team string"
 TEAMS = Table("teams", columns(DECLARATION), partition_by=("season",))
@@ -90,6 +91,57 @@ def test_partitions_are_replaced_by_commits_too(spark, warehouse):
         warehouse.append(TEAMS, whole)
 
 
+def test_random_patches_equal_a_dictionary_and_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("seedline.sources.warehouse.MAX_PATCHES", 3)
+    chance, expected, states = random.Random(1), dict.fromkeys([None, *range(12)], "first"), []
+    warehouse.replace(TEAMS, frame(spark, DECLARATION, expected.items()))
+    for step in range(10):
+        emptied, *filled = seasons = chance.sample(range(16), 3)
+        rows = dict.fromkeys(filled, f"step {step}")
+        folders = {f"season={season}" for season in seasons}
+        warehouse.patch(TEAMS, folders, frame(spark, DECLARATION, rows.items()))
+        expected = {key: team for key, team in (expected | rows).items() if key != emptied}
+        states.append((warehouse.snapshot(), expected))
+        assert len(warehouse.version("teams").folders) <= 1 + 3
+    some = warehouse.read_folders(TEAMS, [f"season={season}" for season in range(8)])
+    assert_rows(some, "season team", [row for row in expected.items() if row[0] in range(8)])
+    assert_rows(warehouse.compact("teams"), "season team", expected.items())
+    assert history.version_folders(spark, warehouse.root).where("state = 'current'").count() == 1
+    for state, rows in states:
+        assert_rows(state.read(TEAMS), "season team", rows.items())
+
+
+def test_a_failed_or_repeated_batch_changes_no_partition(warehouse, teams):
+    def apply(batch_no: int, suffix: str) -> None:
+        rows = warehouse.read(TEAMS).withColumn("team", F.expr(f"concat(team, {suffix})"))
+        warehouse.patch(TEAMS, {"season=0", "season=1"}, rows, batch_no)
+
+    warehouse.replace(TEAMS, teams("a", "b"))
+    with pytest.raises(Exception, match="stopped"):
+        apply(0, "IF(season = 1, raise_error('stopped'), '?')")
+    for batch_no in (0, 0, 1, 1):
+        apply(batch_no, f"'{batch_no}'")
+        warehouse.compact("teams")
+    assert names(warehouse.read(TEAMS)) == ["a01", "b01"]
+
+
+def test_a_table_that_was_written_in_place_keeps_its_rows_when_patched(warehouse, teams):
+    warehouse.append(TEAMS, teams("a", "b"))
+    warehouse.patch(TEAMS, {"season=0"}, teams("c"))
+    assert names(warehouse.read(TEAMS)) == ["b", "c"]
+
+
+def test_changes_are_found_without_opening_shared_partitions(spark, warehouse, teams):
+    warehouse.replace(TEAMS, teams("a", "b"))
+    before = current_files(spark, f"{warehouse.root}/teams")
+    warehouse.patch(TEAMS, {"season=0"}, teams("c"))
+    # The file that both versions share is deliberately corrupted: reading it would fail.
+    (shared,) = before & current_files(spark, f"{warehouse.root}/teams")
+    shared.write_bytes(b"not Parquet")
+    changes = history.table_changes(spark, warehouse.root, table="teams", since_commit=1)
+    assert_rows(changes, "team change", [("a", -1), ("c", 1)])
+
+
 def test_runs_clash_only_over_tables_that_they_use(warehouse, teams):
     warehouse.replace(TEAMS, teams("first"))
     stale, unrelated = warehouse.snapshot(), warehouse.snapshot()

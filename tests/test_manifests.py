@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from seedline.plans import features, uploads
+from seedline.plans import features, ratings, uploads
 from seedline.sources.incremental import InputRecord
 from seedline.sources.inputs import read_input
-from seedline.sources.tables import GAME_SIDES
+from seedline.sources.tables import CSV_UPLOADS, GAME_SIDES, NAME_ALIASES, RATING_PAGES, Table
 from seedline.sources.warehouse import Warehouse
-from tests.building import arrow_table, report, write_inputs
-from tests.comparing import assert_rows, files_in
+from tests.building import arrow_table, power_page, power_team, report, write_inputs
+from tests.comparing import assert_rows, files_in, written
 
 GAME_FILE = (
     "Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI\nU,B,2009-03-20,2009,1,,,,"
@@ -36,9 +36,17 @@ def inputs(tmp_path) -> Path:
 def deliver(inputs: Path, name: str, **seasons: int) -> Path:
     """A file with a win of each named team in its season."""
     rows = [report(team, "B", 1, season=year, side_id=ord(team)) for team, year in seasons.items()]
-    path = inputs / "game_sides.parquet" / f"{name}.parquet"
-    pq.write_table(arrow_table(GAME_SIDES, rows), path)
-    return path
+    return add_file(inputs, GAME_SIDES, name, *rows)
+
+
+def add_file(inputs: Path, table: Table, name: str, *rows: dict) -> Path:
+    """One more file of an input table. A table that was a single file starts again as a folder."""
+    folder = inputs / f"{table.name}.parquet"
+    if folder.is_file():
+        folder.unlink()
+        folder.mkdir()
+    pq.write_table(arrow_table(table, rows), folder / f"{name}.parquet")
+    return folder / f"{name}.parquet"
 
 
 def make_unreadable(*paths: Path) -> None:
@@ -67,6 +75,48 @@ def test_a_merge_opens_only_new_files_and_those_of_their_seasons(spark, inputs,
     assert files_in(tmp_path / "out") == before
 
 
+def test_only_new_uploads_are_parsed_and_old_ones_still_count(spark, inputs, tmp_path):
+    def upload(upload_id: int, lines: str) -> Path:
+        row = {"kind": "power_names", "content": f"Alias,Canonical\n{lines}"}
+        return add_file(inputs, CSV_UPLOADS, f"upload {upload_id}", row | {"upload_id": upload_id})
+
+    def assert_merge(expected: dict[str, str], rejected: list[int]) -> None:
+        merged = uploads.name_map_merge(spark, str(inputs), str(tmp_path / "out"))
+        assert_rows(merged, "alias_name canonical_name", expected.items())
+        quarantine = written(spark, tmp_path / "out" / "rejected_name_records")
+        assert_rows(quarantine, "upload_id", zip(rejected))
+
+    known = upload(5000, "a,Newest\nbroken")
+    assert_merge({"a": "Newest"}, [5000])
+    make_unreadable(known)
+    upload(1, "a,Older\nb,Late\nbroken")
+    assert_merge({"a": "Newest", "b": "Late"}, [1, 5000])
+    upload(1, "b,Corrected")
+    assert_merge({"a": "Newest", "b": "Corrected"}, [5000])
+
+
+def test_only_new_pages_are_parsed_and_none_for_a_new_name_map(spark, inputs, tmp_path):
+    def capture(page_id: int, season: int, team: str) -> Path:
+        page = power_page(season, *power_team(season, team), page_id=page_id)
+        return add_file(inputs, RATING_PAGES, f"page {page_id}", page)
+
+    def assert_imported(teams: str, last_season: int = 2018) -> None:
+        out = str(tmp_path / "out")
+        power = ratings.power_ratings_upsert(spark, str(inputs), out, last_season=last_season)
+        assert_rows(power.where("outcome != 'kept'"), "team", zip(teams.split()))
+
+    known = [capture(1, 2004, "Alder"), capture(2, 2016, "Birch")]
+    assert_imported("Alder", last_season=2010)
+    assert_imported("Alder Birch")
+    make_unreadable(*known)
+    newest = capture(3, 2005, "Cedar")
+    assert_imported("Alder Birch Cedar")
+    make_unreadable(newest)
+    renaming = {"source": "power", "alias_name": "Alder", "canonical_name": "Elder"}
+    add_file(inputs, NAME_ALIASES, "first", renaming)
+    assert_imported("Birch Cedar Elder")
+
+
 def test_parts_change_with_their_rows_and_not_with_their_files(spark, inputs, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
 

@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from seedline.plans import features, ratings, sql, uploads
+from seedline.plans import features, history, ratings, sql, uploads
+from seedline.sources.commits import CommitLog
 from seedline.sources.warehouse import Warehouse
 from tests.building import power_page, power_team, report, write_inputs
-from tests.comparing import assert_rows, assert_same_table, duckdb_over, files_in
+from tests.comparing import assert_rows, assert_same_table, current_files, duckdb_over, written
 
 GAME_HEADER = "Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI\n"
 FAR_LEAGUE = 1000
@@ -36,7 +37,7 @@ def test_games_of_another_job_are_not_taken_for_the_target(spark, data_dir, duck
     assert_same_table(merged.toArrow(), expected)
 
 
-def test_new_reports_and_uploads_rewrite_only_their_bucket(run, tmp_path):
+def test_new_reports_and_uploads_rewrite_only_their_bucket(spark, run, tmp_path):
     def games_file(line: str) -> list[dict]:
         return [{"kind": "games", "content": GAME_HEADER + line}]
 
@@ -46,7 +47,7 @@ def test_new_reports_and_uploads_rewrite_only_their_bucket(run, tmp_path):
     columns = "winner team team_seed upload_id outcome"
     assert_rows(first, columns, [("A", "B", None, 1, "updated"), ("C", "C", None, None, "kept")])
 
-    before = files_in(tmp_path / "merged_games")
+    before = current_files(spark, tmp_path / "merged_games")
     inputs = {
         "game_sides": [*reported, report("G", "H", 1, team_seed=7)],
         "csv_uploads": games_file("E,F,2011-03-20,2011,1,5,6,7,8"),
@@ -58,24 +59,26 @@ def test_new_reports_and_uploads_rewrite_only_their_bucket(run, tmp_path):
         ("G", "G", 7, None, "kept"),
     ]
     assert_rows(run(uploads.late_games_merge, **inputs), columns, expected)
-    after = files_in(tmp_path / "merged_games")
+    after = current_files(spark, tmp_path / "merged_games")
     assert {path.parent.name for path in before & after} == {"league_bucket=125"}
     assert_rows(run(uploads.late_games_merge, **inputs), columns, expected)
-    assert files_in(tmp_path / "merged_games") == after
+    assert current_files(spark, tmp_path / "merged_games") == after
 
 
-def test_corrected_name_maps_count_and_a_stop_loses_no_alias(run, monkeypatch):
+def test_corrected_name_maps_count_and_a_stop_loses_no_alias(spark, run, tmp_path, monkeypatch):
     stored = [alias("a", "Old"), alias("b", "Old"), alias("wrong", "Old")]
     run(uploads.name_map_merge, name_aliases=stored, csv_uploads=name_map("a,First\nc,First"))
 
-    def stop_with_the_files_gone(warehouse, table, rows):
-        warehouse.fill(table, rows.limit(0))
+    def stop_with_all_files_written(*_):
         raise InterruptedError
 
     stored = [*stored[:2], alias("b", "Corrected"), alias("d", "Added")]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_partitions", stop_with_the_files_gone)
+        patch.setattr(CommitLog, "add", stop_with_all_files_written)
         run(uploads.name_map_merge, name_aliases=stored, csv_uploads=name_map("e,Second"))
+    untouched = [("a", "First"), ("b", "Old"), ("c", "First"), ("wrong", "Old")]
+    assert_rows(written(spark, tmp_path / "merged_aliases"), "alias_name canonical_name", untouched)
+    assert Warehouse(spark, str(tmp_path)).log.latest().number == 1
     assert_rows(
         run(uploads.name_map_merge, name_aliases=stored, csv_uploads=name_map("e,Second")),
         "alias_name canonical_name previous_name outcome",
@@ -89,6 +92,26 @@ def test_corrected_name_maps_count_and_a_stop_loses_no_alias(run, monkeypatch):
     )
 
 
+def test_the_feed_has_each_change_once_and_again_after_it_is_undone(spark, run, tmp_path):
+    def feed(*lines: str):
+        files = [{"kind": "games", "content": GAME_HEADER + line} for line in lines]
+        reported = [report("A", "B", 1, team_seed=1), report("C", "D", 1, league_id=FAR_LEAGUE)]
+        return run(uploads.game_change_feed, game_sides=reported, csv_uploads=files)
+
+    corrected, late = "A,B,2010-03-20,2010,1,2,,,", "E,F,2011-03-20,2011,1,5,6,7,8"
+    columns = "winner team_seed change"
+    assert_rows(feed(corrected), columns, [("A", 1, -1), ("A", 2, 1)])
+    assert_rows(feed(corrected, late), columns, [("E", 5, 1)])
+    assert_rows(feed(corrected, late), columns, [])
+    history.restore_commit(spark, str(tmp_path), commit_no=2)
+    assert_rows(written(spark, tmp_path / "merged_games"), "winner", zip("AC"))
+    assert_rows(feed(corrected, late), columns, [("E", 5, 1)])
+
+
+def test_the_feed_of_empty_tables_is_empty(run):
+    assert run(uploads.game_change_feed).isEmpty()
+
+
 def test_newer_loads_reach_the_power_table_and_old_outcomes_do_not(run):
     stored = [{"team": "Birch", "predictor": 70.0}]
     page = power_page(2004, *power_team(2004, "Alder"))
@@ -124,18 +147,18 @@ def test_refreshed_training_table_equals_a_rebuilt_one(spark, data_dir, duck):
     assert_rows(refreshed, " ".join(refreshed.columns), expected)
 
 
-def test_a_rating_with_an_old_date_refreshes_only_its_bucket(run, tmp_path):
+def test_a_rating_with_an_old_date_refreshes_only_its_bucket(spark, run, tmp_path):
     reported = [report("A", "B", 1), report("C", "D", 1), report("A", "B", 1, league_id=FAR_LEAGUE)]
     run(features.training_table_refresh, game_sides=reported)
-    before = files_in(tmp_path / "live_training_games")
+    before = current_files(spark, tmp_path / "live_training_games")
     load = [{"team": "B", "predictor": 5.0, "loaded_at": datetime(2001, 1, 1)}]
     assert_rows(
         run(features.training_table_refresh, game_sides=reported, stored_power=load),
         "side_id opp_predictor outcome",
         [(1, 5.0, "updated"), (2, None, "kept"), (3, None, "kept")],
     )
-    after = files_in(tmp_path / "live_training_games")
+    after = current_files(spark, tmp_path / "live_training_games")
     assert {path.parent.name for path in before & after} == {"league_bucket=125"}
     again = run(features.training_table_refresh, game_sides=reported, stored_power=load)
     assert_rows(again, "outcome", [("kept",)] * 3)
-    assert files_in(tmp_path / "live_training_games") == after
+    assert current_files(spark, tmp_path / "live_training_games") == after
