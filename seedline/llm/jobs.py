@@ -12,7 +12,7 @@ from seedline.llm.decontamination import find_contamination
 from seedline.llm.jaccard_join import Similarity, near_duplicate_classes
 from seedline.llm.language_id import LanguageModel, identify_languages, train_language_model
 from seedline.llm.main_text import extract_main_text, train_block_labeller
-from seedline.llm.manifest import build_manifest
+from seedline.llm.manifest import audit_corpus, build_manifest
 from seedline.llm.packing import pack
 from seedline.llm.quotations import as_chats, link_replies
 from seedline.llm.secret_scan import KINDS, find_secrets
@@ -164,6 +164,13 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_manifest(read_table(spark, data_dir, "documents"))
 
 
+@owns_scratch
+def manifest_audit(spark: SparkSession, data_dir: str, *, manifest: str, root: str) -> DataFrame:
+    """Tell which documents are altered, missing or unlisted, by a written manifest and its root."""
+    docs = read_table(spark, data_dir, "documents")
+    return audit_corpus(docs, spark.read.parquet(manifest), root)
+
+
 @owns_scratch
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the corpus's words under the commoner words that are one edit away."""

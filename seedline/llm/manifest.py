@@ -84,6 +84,50 @@ def verify_leaves(manifest: DataFrame, claimed: Column) -> DataFrame:
     ).withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
 
+def audit_corpus(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Hold a corpus against a stored manifest, of which only the published ``root`` is trusted.
+
+    Each ``doc_id`` of either has its ``n_rows``, its ``n_listed`` leaves and a ``status``:
+
+    - ``forged`` if the proof of one of its leaves does not lead to the root, or is null;
+    - ``missing`` if the corpus has no row for it, and ``unlisted`` if the manifest has no leaf;
+    - ``altered`` if its rows do not give exactly its leaves, each as often as it is listed;
+    - ``verified`` otherwise.
+
+    Null ids count as one id, and other columns are ignored. Texts are hashed where they are read,
+    and repeated rows are counted before the shuffle. A proof shows membership only: to know that
+    no row was dropped from, or repeated in, both sides, build the manifest again.
+    """
+    is_forged = ~fold_proof(F.col("leaf"), F.col("proof")).eqNullSafe(root)
+    listed = manifest.select("doc_id", "leaf", F.lit(True), is_forged)
+    found = docs.select("doc_id", leaf_digest(*fields), F.lit(False), F.lit(False))
+    by_leaf = (
+        listed.union(found)
+        .toDF("doc_id", "leaf", "listed", "forged")
+        .groupBy("doc_id", "leaf")
+        .agg(
+            F.count_if(~F.col("listed")).alias("n_rows"),
+            F.count_if("listed").alias("n_listed"),
+            F.bool_or("forged").alias("forged"),
+        )
+        .withColumn("altered", F.col("n_rows") != F.col("n_listed"))
+    )
+    by_id = by_leaf.groupBy("doc_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_listed")),
+        *(F.bool_or(name).alias(name) for name in ("forged", "altered")),
+    )
+    status = (
+        F.when(F.col("forged"), "forged")
+        .when(F.col("n_rows") == 0, "missing")
+        .when(F.col("n_listed") == 0, "unlisted")
+        .when(F.col("altered"), "altered")
+        .otherwise("verified")
+    )
+    return by_id.select("doc_id", "n_rows", "n_listed", status.alias("status"))
+
+
 def _in_order(leaves: DataFrame, *order: str) -> DataFrame:
     placed = numbered(leaves, ["tree"], order, "index", out_of="width")
     return placed.withColumn("index", F.col("index") - 1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.llm import jobs
-from seedline.llm.manifest import FIELDS, build_manifest, leaf_digest, verify_leaves
+from seedline.llm.manifest import FIELDS, audit_corpus, build_manifest, leaf_digest, verify_leaves
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, stored
 
@@ -84,3 +84,32 @@ def test_only_unchanged_rows_are_verified(spark):
 def test_job_equals_the_plain_tree(spark, data_dir):
     expected = plain_manifest(stored(data_dir, "documents", *FIELDS))
     assert_rows(jobs.dataset_manifest(spark, data_dir), COLUMNS, expected)
+
+
+def test_an_audit_tells_what_became_of_each_document(spark):
+    def row(doc_id: int | None, text: str | None = "text", source: str | None = "web") -> tuple:
+        return doc_id, source, None, None, text
+
+    odd = [row(*pair) for pair in ODD_ROWS]
+    published = [*odd, *map(row, range(8))]
+    root = plain_manifest(published)[0][3]
+    # Whoever altered document 4 has also put its new leaf in the manifest. Proof 7 is lost.
+    leaf = F.when(F.col("doc_id") == 4, plain_leaf(row(4, "lie"))).otherwise(F.col("leaf"))
+    proof = F.when(~F.col("doc_id").eqNullSafe(7), F.col("proof"))
+    manifest = build_manifest(corpus(spark, published)).withColumns({"leaf": leaf, "proof": proof})
+    now = [row(0), row(1, "Text"), row(2, source=None), row(4, "lie"), *map(row, (5, 5, 6, 7, 8))]
+    statuses = "verified altered altered missing forged altered verified forged unlisted".split()
+    expected = dict(enumerate(statuses)) | {doc_id: "verified" for doc_id, _ in ODD_ROWS}
+    audit = audit_corpus(corpus(spark, odd + now), manifest, root)
+    assert_rows(audit, "doc_id status", expected.items())
+    assert_rows(audit.where("doc_id IN (5, 906)"), "n_rows n_listed", [(2, 1), (2, 2)])
+    assert audit_corpus(corpus(spark, []), manifest.limit(0), root).isEmpty()
+
+
+def test_a_written_manifest_verifies_its_corpus_under_its_own_root_only(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "manifest")
+    jobs.dataset_manifest(spark, data_dir).write.parquet(folder)
+    rows = plain_manifest(stored(data_dir, "documents", *FIELDS))
+    for root, status in ((rows[0][3], "verified"), (digest("another"), "forged")):
+        audit = jobs.manifest_audit(spark, data_dir, manifest=folder, root=root)
+        assert_rows(audit, "doc_id status", [(row[0], status) for row in rows])
