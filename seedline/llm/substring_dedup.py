@@ -12,6 +12,7 @@ dealt into buckets such that equal windows always meet:
 4. A suffix array over each bucket finds its repeated windows, by comparing the bytes.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -33,16 +34,19 @@ Batches = Iterator[pa.RecordBatch]
 _SCAN_WINDOWS = 1 << 16
 _STRETCH_BYTES = 4096
 _FREQUENT_ANCHOR = 64
+# Beyond this many tasks in a stage, scheduling costs more than longer tasks do.
+_MAX_TASKS = 200_000
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """The length of a window, and how many bytes one suffix array may cover."""
+    """The length of a window, and how many bytes one suffix array and one task should cover."""
 
     window: int = 200
     bucket_bytes: int = 1 << 18
+    task_bytes: int = 3 << 20
 
     def __post_init__(self):
         if self.window < 1:
@@ -63,7 +67,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     A byte goes if a window that covers it also starts anywhere else, in the same text or another,
     so all copies go. Spans are maximal, in bytes of UTF-8, with the end excluded; a cut may fall
     inside a character. A text shorter than a window, or null, loses nothing. Repeated rows are
-    copies of each other.
+    copies of each other. A very long text is scanned in parts, but one task holds all its bytes.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(doc_key(), whole_text().cast("binary").alias("bytes"))
     once_each = texts.withColumn("copies", F.lit(1).cast("long"))
@@ -118,17 +123,19 @@ def _repeated_spans(texts: DataFrame, repeats: Repeats, anchor_sizes: Sequence[i
         )
     )
     distinct = save_step(passages.groupBy("bucket", "bytes").agg(F.sum("copies").alias("copies")))
-    sizes = distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = save_step(sizes.where(F.col("size") > repeats.bucket_bytes).select("bucket"))
+    sizes = save_step(distinct.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size")))
+    fits = F.col("size") <= repeats.bucket_bytes if longer else F.lit(True)
+    n_crowded, n_bytes = sizes.agg(F.count_if(~fits), F.sum(F.when(fits, F.col("size")))).first()
     # From here on a passage is a text of its own, named by two hashes of its bytes.
     hashes = (F.xxhash64(F.lit(seed), "bytes") for seed in (0, 1))
     name = F.struct(*hashes).cast(DOC_KEY_TYPE).alias("doc")
     distinct = distinct.select("*", name)
-    if not longer or crowded.isEmpty():
-        found = _search_buckets(distinct, window)
+    if not n_crowded:
+        found = _search_buckets(distinct, n_bytes or 0, repeats)
     else:
+        crowded = save_step(sizes.where(~fits).select("bucket"))
         fitting, left = (lookup(distinct, crowded, ["bucket"], how) for how in ("anti", "semi"))
-        found = _search_buckets(fitting, window).union(
+        found = _search_buckets(fitting, n_bytes or 0, repeats).union(
             _repeated_spans(left.select(*texts.columns), repeats, longer)
         )
     shifted = F.struct(*((F.col("start") + F.col("span")[e]).alias(e) for e in ("start", "end")))
@@ -210,8 +217,14 @@ def _joined(runs: list[dict]) -> list[dict]:
     return joined
 
 
-def _search_buckets(distinct: DataFrame, window: int) -> DataFrame:
-    """The repeated ``spans`` of each passage that has any, under its name ``doc``."""
+def _search_buckets(distinct: DataFrame, n_bytes: int, repeats: Repeats) -> DataFrame:
+    """The repeated ``spans`` of each passage that has any, under its name ``doc``.
+
+    Sorting suffixes costs far more per byte than Spark assumes when it merges partitions, so the
+    number of tasks is set from the passages' ``n_bytes``.
+    """
+    window, cores = repeats.window, distinct.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, min(math.ceil(n_bytes / repeats.task_bytes), _MAX_TASKS))
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
@@ -220,7 +233,8 @@ def _search_buckets(distinct: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, schema)
 
     return (
-        distinct.groupBy("bucket")
+        distinct.repartition(n_tasks, "bucket")
+        .groupBy("bucket")
         .agg(F.collect_list(F.struct("doc", "bytes", "copies")))
         .drop("bucket")
         .mapInArrow(search, f"doc {DOC_KEY_TYPE}, spans {_SPANS_TYPE}")

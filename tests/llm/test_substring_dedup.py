@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seedline.llm import jobs
+from seedline.llm import jobs, substring_dedup
 from seedline.llm.substring_dedup import Repeats, remove_repeats
 from seedline.llm.suffix_array import suffix_array
 from tests.comparing import assert_rows, assert_same_rows
@@ -72,5 +72,21 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark, window):
     assert_matches_brute_force(spark, rows, Repeats(window, bucket_bytes=150))
 
 
+def test_more_passages_make_more_tasks_rather_than_longer_ones(spark, monkeypatch):
+    search, n_tasks = substring_dedup._search_buckets, []
+
+    def counting(*arguments):
+        found = search(*arguments)
+        n_tasks.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_search_buckets", counting)
+    for n_texts in (40, 120):
+        rows = [(n, prose(n // 2, 100)) for n in range(n_texts)]
+        assert_matches_brute_force(spark, rows, Repeats(task_bytes=2000))
+    few, many = n_tasks
+    assert 2 * few < many < 4 * few
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
