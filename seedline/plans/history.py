@@ -47,9 +47,9 @@ def compact_table(spark: SparkSession, data_dir: str, *, table: str = "merged_ga
 def restore_commit(spark: SparkSession, data_dir: str, *, commit_no: int) -> DataFrame:
     """Make the tables of an earlier commit current again, all at once and without copying them.
 
-    This is itself a commit, so it can be undone in turn. A merge goes back with its record of what
-    it has taken in, so its next run catches up. A stream cannot go back, and its tables stay as
-    they are, like all that are updated in place. Returns the history.
+    This is itself a commit, so it can be undone in turn. A merge or a resumable import goes back
+    with its record of what it has taken in, so its next run catches up. A stream cannot go back,
+    and its tables stay as they are. Returns the history.
     """
     warehouse = Warehouse(spark, data_dir)
     wanted = _restorable(warehouse.log.get(commit_no))

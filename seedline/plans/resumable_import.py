@@ -60,8 +60,8 @@ def import_seasons(
 ) -> None:
     """Add the unfinished seasons to both rating tables, oldest first and a few at a time.
 
-    Each season is parsed, written and recorded as finished on its own, so a stop costs only the
-    seasons under way. Those are written again in full, over whatever was left of them.
+    A season's ratings from both sources, its quarantined pages and the record that it is finished
+    are one commit. So a stop costs only the seasons under way, and no reader meets half of one.
     ``stop_season`` ends the run between that season's two sources.
     """
     spark = warehouse.spark
@@ -74,28 +74,29 @@ def import_seasons(
     captures, dictionary = _by_season(data, seasons), save_step(data.dictionary)
     parsed = {source: parse_pages(captures, source) for source in SOURCES}
 
-    def write(source: str, season: int) -> tuple[int, int]:
+    def write(run: Warehouse, source: str, season: int) -> tuple[int, int]:
         pages = materialize(parsed[source].where(F.col("season") == season))
         rows = rating_rows(pages, dictionary, source)
-        warehouse.put_partition(RATINGS[source], rows, season=season)
-        warehouse.put_partition(QUARANTINED_PAGES[source], rejected_pages(pages), season=season)
+        run.put_partition(RATINGS[source], rows, season=season)
+        run.put_partition(QUARANTINED_PAGES[source], rejected_pages(pages), season=season)
         return pages.agg(F.count("*"), F.count("reason")).first()
 
     def finish(season: int) -> None:
-        with ScratchRun():
-            entries = [(source, season, *write(source, season), run_no) for source in SOURCES]
-        record = small_table(spark, entries, FINISHED_SEASONS.columns)
-        warehouse.put_partition(FINISHED_SEASONS, record, season=season)
+        with ScratchRun(), warehouse.transaction(f"import season {season}") as run:
+            entries = [(source, season, *write(run, source, season), run_no) for source in SOURCES]
+            record = small_table(spark, entries, FINISHED_SEASONS.columns)
+            run.put_partition(FINISHED_SEASONS, record, season=season)
 
     together(spark, *(partial(finish, season) for season in seasons if season != stop_season))
     if stop_season in seasons:
-        write(EFFICIENCY, stop_season)
+        write(warehouse.snapshot(), EFFICIENCY, stop_season)
 
 
 def import_progress(warehouse: Warehouse) -> DataFrame:
     """Per source and finished season that has pages: its pages, and the rows now in its table."""
+    tables = warehouse.snapshot()
     efficiency, power = (
-        warehouse.read_or_empty(RATINGS[source]).select(
+        tables.read_or_empty(RATINGS[source]).select(
             F.lit(source).alias("source"), "season", "league_id", "team"
         )
         for source in SOURCES
@@ -106,7 +107,7 @@ def import_progress(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.count_distinct("league_id", "team").alias("n_teams"))
     )
     return (
-        warehouse.read_or_empty(FINISHED_SEASONS)
+        tables.read_or_empty(FINISHED_SEASONS)
         .where(F.col("n_pages") > 0)
         .join(written, ["source", "season"], "left")
         .fillna(0, ["n_rows", "n_teams"])

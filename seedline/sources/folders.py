@@ -1,17 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# A local disk would let two threads create one file, or rename over each other.
+# A local disk would let two threads rename over each other.
 _creating = Lock()
 
 
 class Folders:
-    """Markers, small texts and sizes, reached the way the session's own readers reach them."""
+    """Listings, small texts and sizes, reached the way the session's own readers reach them."""
 
     def __init__(self, spark: SparkSession):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -33,6 +34,17 @@ class Folders:
         listed = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in listed]
 
+    def partitions(self, folder: str, columns: Sequence[str]) -> list[str]:
+        """The partitions written below a folder. Without columns, that is the empty name."""
+        if not columns:
+            return [""]
+        return [
+            f"{name}/{below}".rstrip("/")
+            for name in sorted(self.children(folder))
+            if name.startswith(f"{columns[0]}=")
+            for below in self.partitions(f"{folder}/{name}", columns[1:])
+        ]
+
     def size(self, folder: str) -> tuple[int, int]:
         """The numbers of files and of bytes below a folder, which need not exist."""
         file_system, path = self._locate(folder)
@@ -41,12 +53,6 @@ class Folders:
         content = file_system.getContentSummary(path)
         return content.getFileCount(), content.getLength()
 
-    def touch(self, location: str) -> None:
-        """Create an empty file, unless it is there."""
-        file_system, path = self._locate(location)
-        with _creating:
-            file_system.createNewFile(path)
-
     def read_text(self, location: str) -> str:
         """The content of a small file."""
         file_system, path = self._locate(location)

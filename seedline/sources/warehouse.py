@@ -1,14 +1,13 @@
 """A folder of Parquet tables, on any file system that Spark can write to.
 
-A table that is replaced gets a new folder under ``versions`` each time, for all of it or for some
-partitions, and a commit then makes that folder current. So nothing is deleted to make room, a
-reader is never disturbed, and a run that stops leaves only folders that no commit names. A table
-that only grows is updated in place instead, in the subfolder of its name.
+Every write goes to a new folder under ``versions``, whether it replaces a table, replaces some
+partitions or appends rows, and a commit then makes that folder current. So nothing is overwritten,
+a reader is never disturbed, and a run that stops leaves only folders that no commit names.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -17,17 +16,21 @@ from pyspark.sql import functions as F
 
 from seedline.functions.arrays import is_among
 from seedline.sources import catalog
-from seedline.sources.commits import Commit, CommitLog, ConcurrentUpdate, Version
+from seedline.sources.commits import Addition, Commit, CommitLog, Edit, Version
 from seedline.sources.folders import Folders
 from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
 from seedline.sources.tables import Table
 
-SMALL_FILE_BYTES = 1 << 20
-# Each patch of a table is one more scan for its readers.
+# Each patch of a table is one more folder for its readers to list, superseded partitions and all.
 MAX_PATCHES = 8
+# This many additions are merged into one, this many of those in turn, and so on. Both the number of
+# a table's folders and the times that a row is copied grow with the logarithm of its appends.
+TIER_SIZE = 32
 VERSIONS = "versions"
-_WRITTEN, _PUBLISHED = "written", "published"
+# Patches and additions are named like partitions of this column, so that one scan reads them all.
+_WRITE_ID = "write_id"
+_WRITTEN_MARKER = "_written"
 
 
 def distinct_values(rows: DataFrame, expression: str) -> set:
@@ -59,39 +62,23 @@ class Warehouse:
         yield run
         run.commit(note)
 
-    def path(self, table: Table) -> str:
-        """The folder of a table that is updated in place."""
-        if self.version(table.name):
-            raise ValueError(f"table {table.name} has versions, and those are never changed")
-        return f"{self.root}/{table.name}"
-
     def holds(self, table: Table) -> bool:
         """Whether a write to the table has finished. A half-written first load does not count."""
-        return self.version(table.name) is not None or self.is_marked(table, _WRITTEN)
+        return self._layout(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table that must have been written."""
-        if self.version(table.name):
-            return self.table(table.name)
-        if not self.holds(table):
+        version = self._layout(table)
+        if not version:
             raise FileNotFoundError(f"table {table.name} has not been written under {self.root}")
-        return self._scan(table, self.path(table))
+        return self._rows(version)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table that has been committed, with the columns that it was given."""
         version = self.version(name)
         if not version:
             raise FileNotFoundError(f"table {name} has not been committed under {self.root}")
-        if version.table.bucket_by:
-            return catalog.register(self.spark, version, self._location(version.folder))
-        rows = self._scan(version.table, self._location(version.folder))
-        partition = f"coalesce({version.table.stored_folder}, '')"
-        if version.patches:
-            rows = rows.where(~is_among(partition, version.patches))
-        for folder, current in version.holders(version.patches).items():
-            patch = self._scan(version.table, self._location(folder))
-            rows = rows.union(patch.where(is_among(partition, current)))
-        return rows
+        return self._rows(version)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The rows of a table, or no rows before its first write."""
@@ -99,19 +86,19 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows of some partitions, which need not exist. No other partition is even listed."""
-        scans = []
-        for holder, names in self._layout(table).holders(folders).items():
-            base = self._location(holder)
-            if paths := list(filter(self.folders.exists, (f"{base}/{name}" for name in names))):
-                reader = self.spark.read.schema(table.ddl).option("basePath", base)
-                scans.append(reader.parquet(*paths).select(*table.columns))
+        version, wanted = self._layout(table), set(folders)
+        if not version:
+            return no_rows(self.spark, table)
+        held = version.holders(wanted)
+        original = self._existing(_paths(version.folder, held.pop(version.folder, [])))
+        updated = self._existing(path for place in held.items() for path in _paths(*place))
+        for addition in version.additions:
+            updated += _paths(addition.folder, wanted.intersection(addition.partitions))
+        scans = [self._scan(table, version.folder, original)] if original else []
+        if updated:
+            scans.append(self._scan_updates(table, updated).drop(_WRITE_ID))
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
 
-    def n_small_files(self, table: Table, folder: str) -> int:
-        """How many more files a partition has than its size calls for."""
-        n_files, n_bytes = self.folders.size(f"{self.path(table)}/{folder}")
-        return n_files - n_bytes // SMALL_FILE_BYTES
-
     def replace(
         self,
         table: Table,
@@ -143,11 +130,11 @@ class Warehouse:
         been committed is not applied again.
         """
         with self.transaction(f"update {table.name}") as run:
-            current, folder = run._layout(table), _new_version_folder(table)
-            if batch_no is not None and current.batch_no == batch_no:
+            if run._includes(table, batch_no):
                 return
+            folder = _new_update_folder(table)
             version = Version(table, folder)
-            if run.holds(table):
+            if current := run._layout(table):
                 if stragglers := current.stragglers(folders, MAX_PATCHES):
                     rows = table.conform(rows).union(run.read_folders(table, stragglers))
                 version = current.patched({*folders, *stragglers}, folder)
@@ -155,10 +142,10 @@ class Warehouse:
             run.stage(table.name, replace(version, batch_no=batch_no))
 
     def compact(self, name: str) -> DataFrame:
-        """Copy a patched table into one folder, so that its others are no longer needed."""
+        """Copy a table into one folder, so that its patches and additions are no longer needed."""
         with self.transaction(f"compact {name}") as run:
             rows, version = run.table(name), run.version(name)
-            if version.patches:
+            if len(version.folders) > 1:
                 rows = run.replace(version.table, rows)
                 run.stage(name, replace(run.version(name), batch_no=version.batch_no))
             return rows
@@ -167,106 +154,120 @@ class Warehouse:
         """Replace a result or report, which takes its columns from the rows, and read it back."""
         return self.replace(Table.like(name, rows), rows)
 
-    def fill(self, table: Table, rows: DataFrame) -> None:
-        """Give a table that is updated in place its first rows, over those of a stopped attempt."""
-        writer = _writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").save(self.path(table))
-        self.mark(table, _WRITTEN)
-
     def create_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Read a table, after filling it with the given rows if this is its first use."""
         return self.read(table) if self.holds(table) else self.replace(table, rows)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, creating it on the first call."""
-        _writer(table, rows).mode("append").save(self.path(table))
-        self.mark(table, _WRITTEN)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in and leave the others untouched.
-
-        The rows may be derived from the table itself: Spark swaps files in after the last task.
-        """
-        writer = _writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
-        self.mark(table, _WRITTEN)
-
-    def rewrite(self, table: Table, folders: Collection[str]) -> None:
-        """Merge the small files in some partitions of a table that is updated in place.
+    def append(self, table: Table, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add rows to a table, creating it on the first call. Readers find all of them or none.
 
-        The rows are staged before any file is replaced, so a stop loses nothing: call
-        :meth:`finish_rewrite`.
+        Any number of runs may append at once. A stream's batch that has already been committed is
+        not added again.
         """
-        self.fill(_staging(table), self.read_folders(table, folders))
-        self.finish_rewrite(table)
-
-    def finish_rewrite(self, table: Table) -> None:
-        """Publish the table's staged rows, unless that has been done."""
-        staging = _staging(table)
-        if self.holds(staging) and not self.is_marked(staging, _PUBLISHED):
-            self.replace_partitions(table, self.read(staging))
-            self.mark(staging, _PUBLISHED)
-
-    def put_partition(self, table: Table, rows: DataFrame, **values: int) -> DataFrame:
-        """Make the rows, even if there are none, the content of one partition, and read it back.
-
-        This adds a partition to a table in a way that can safely be done again after a failure.
-        A table that has versions gets a new one, which shares the files of all other partitions.
+        with self.transaction(f"append to {table.name}") as run:
+            if run._includes(table, batch_no):
+                return
+            added = self._write_addition(table, rows)
+            extend = partial(Version.extended, addition=added)
+            version = run.amend(table.name, self._edit(table, added.folder, extend, batch_no))
+            while tier := version.full_tier(TIER_SIZE):
+                merged = self._added_rows(table, tier).hint("rebalance")
+                copy = self._write_addition(table, merged, tier[0].tier + 1)
+                version = run.amend(table.name, partial(Version.merged, sources=tier, copy=copy))
+
+    def put_partition(self, table: Table, rows: DataFrame, **values: int) -> None:
+        """Make the rows, even if there are none, the content of one partition.
+
+        The table is created on the first call. This does not depend on its other partitions, so it
+        can follow whatever other runs have committed meanwhile.
         """
         partition = "/".join(f"{name}={values[name]}" for name in table.partition_by)
-        patch = self.version(table.name) and _new_version_folder(table)
-        folder = f"{self.root}/{patch or table.name}/{partition}"
-        constants = {name: F.lit(value).cast(table.columns[name]) for name, value in values.items()}
+        folder = _new_update_folder(table)
+        constants = {name: F.lit(value) for name, value in values.items()}
         stored = table.conform(rows.withColumns(constants)).drop(*values)
-        stored.write.mode("overwrite").parquet(folder)
-        if patch:
-            self._commit_patch(table.name, partition, patch)
-        else:
-            self.mark(table, _WRITTEN)
-        return self.spark.read.schema(stored.schema).parquet(folder).withColumns(constants)
-
-    def mark(self, table: Table, label: str) -> None:
-        """Leave a label on a table. It lasts until the table is replaced."""
-        self.folders.touch(f"{self.path(table)}/_{label}")
-
-    def is_marked(self, table: Table, label: str) -> bool:
-        """Whether the table bears the label."""
-        return self._has(table, f"_{label}")
-
-    def _commit_patch(self, name: str, partition: str, folder: str) -> None:
-        """A patch does not depend on other partitions, so it can follow whatever came between."""
-        while True:
-            with suppress(ConcurrentUpdate):
-                with self.transaction(f"replace {partition} of {name}") as run:
-                    run.stage(name, run.version(name).patched([partition], folder))
-                return
+        stored.write.parquet(self._location(f"{folder}/{partition}"))
+        put = partial(Version.patched, partitions=[partition], folder=folder)
+        with self.transaction(f"replace {partition} of {table.name}") as run:
+            run.amend(table.name, self._edit(table, folder, put))
+
+    def _edit(
+        self,
+        table: Table,
+        folder: str,
+        change: Callable[[Version], Version],
+        batch_no: int | None = None,
+    ) -> Edit:
+        """A change that brings in a new folder. If there is no table yet, the folder becomes it."""
+        plain = self._plain_folder(table)
+
+        def edit(version: Version | None) -> Version:
+            current = version or plain
+            changed = change(current) if current else Version(table, folder)
+            return replace(changed, batch_no=batch_no)
+
+        return edit
+
+    def _includes(self, table: Table, batch_no: int | None) -> bool:
+        version = None if batch_no is None else self.version(table.name)
+        return version is not None and version.batch_no == batch_no
+
+    def _write_addition(self, table: Table, rows: DataFrame, tier: int = 0) -> Addition:
+        folder = _new_update_folder(table)
+        location = self._location(folder)
+        _writer(table, rows).save(location)
+        return Addition(folder, tuple(self.folders.partitions(location, table.partition_by)), tier)
+
+    def _layout(self, table: Table) -> Version | None:
+        return self.version(table.name) or self._plain_folder(table)
+
+    def _plain_folder(self, table: Table) -> Version | None:
+        """A table from before there were commits: a marked subfolder of its name."""
+        is_marked = self.folders.exists(f"{self.root}/{table.name}/{_WRITTEN_MARKER}")
+        return Version(table, table.name) if is_marked else None
+
+    def _rows(self, version: Version) -> DataFrame:
+        """At most three scans, however often the table has been updated."""
+        table = version.table
+        if table.bucket_by:
+            return catalog.register(self.spark, version, self._location(version.folder))
+        rows = self._scan(table, version.folder, [version.folder])
+        if version.patches:
+            partition = f"coalesce({table.stored_folder}, '')"
+            current = [f"{_write_id(folder)}/{name}" for name, folder in version.patches.items()]
+            patches = self._scan_updates(table, version.holders(version.patches))
+            patches = patches.where(is_among(f"concat({_WRITE_ID}, '/', {partition})", current))
+            rows = rows.where(~is_among(partition, version.patches)).union(patches.drop(_WRITE_ID))
+        return rows.union(self._added_rows(table, version.additions)) if version.additions else rows
+
+    def _added_rows(self, table: Table, additions: Iterable[Addition]) -> DataFrame:
+        paths = [path for one in additions for path in _paths(one.folder, one.partitions)]
+        return self._scan_updates(table, paths).drop(_WRITE_ID)
+
+    def _scan_updates(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        with_ids = replace(table, columns={**table.columns, _WRITE_ID: "string"})
+        return self._scan(with_ids, f"{VERSIONS}/{table.name}", paths)
+
+    def _scan(self, table: Table, base: str, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl).option("basePath", self._location(base))
+        names = (f"`{name}`" for name in table.columns)
+        return reader.parquet(*map(self._location, paths)).select(*names)
 
-    def _layout(self, table: Table) -> Version:
-        """Where a table's partitions are. Until its first commit, that is its own subfolder."""
-        return self.version(table.name) or Version(table, table.name)
+    def _existing(self, paths: Iterable[str]) -> list[str]:
+        return [path for path in paths if self.folders.exists(f"{self.root}/{path}")]
 
     def _location(self, folder: str) -> str:
         return self.folders.qualified(f"{self.root}/{folder}")
 
-    def _scan(self, table: Table, location: str) -> DataFrame:
-        names = (f"`{name}`" for name in table.columns)
-        return self.spark.read.schema(table.ddl).parquet(location).select(*names)
-
-    def _has(self, table: Table, entry: str) -> bool:
-        return self.folders.exists(f"{self.path(table)}/{entry}")
-
 
 class Snapshot(Warehouse):
-    """The tables of one commit. Those replaced through it are its own until :meth:`commit`.
-
-    Tables that are updated in place are not part of it: they are read and written as they are now.
-    """
+    """The tables of one commit. What is written through it is its own until :meth:`commit`."""
 
     def __init__(self, warehouse: Warehouse, base: Commit):
         self.spark, self.root = warehouse.spark, warehouse.root
         self.folders, self.log = warehouse.folders, warehouse.log
         self.base = base
         self._staged: dict[str, Version | None] = {}
+        self._edits: list[tuple[str, Edit]] = []
         self._used: set[str] = set()
         self._announcements: list[Callable[[], None]] = []
 
@@ -297,11 +298,18 @@ class Snapshot(Warehouse):
 
     def stage(self, name: str, version: Version | None) -> None:
         """Let a folder that is fully written stand for a table, or let none."""
+        self._used.add(name)
         self._staged[name] = version
         if version and version.view:
             location = self._location(version.folder)
             self.after_commit(partial(catalog.point_view_at, self.spark, version, location))
 
+    def amend(self, name: str, edit: Edit) -> Version:
+        """Stage an edit. Unless this run also reads the table, others may change it meanwhile."""
+        self._edits.append((name, edit))
+        self._staged[name] = edit(self._staged.get(name, self.base.versions.get(name)))
+        return self._staged[name]
+
     def after_commit(self, announce: Callable[[], None]) -> None:
         """Put off something that would show the new tables to others, such as defining a view."""
         self._announcements.append(announce)
@@ -309,8 +317,10 @@ class Snapshot(Warehouse):
     def commit(self, note: str) -> None:
         """Make the staged tables current, unless another run has replaced one that was used."""
         if self._staged:
-            self.base = self.log.add(self._staged, note, self.base, self._used | set(self._staged))
-            self._staged = {}
+            changes = {name: one for name, one in self._staged.items() if name in self._used}
+            edits = [(name, edit) for name, edit in self._edits if name not in self._used]
+            self.base = self.log.add(changes, note, self.base, self._used, edits)
+            self._staged, self._edits = {}, []
         while self._announcements:
             self._announcements.pop(0)()
 
@@ -319,6 +329,20 @@ def _new_version_folder(table: Table) -> str:
     return f"{VERSIONS}/{table.name}/{uuid.uuid4().hex}"
 
 
+def _new_update_folder(table: Table) -> str:
+    if table.bucket_by or _WRITE_ID in table.columns:
+        raise ValueError(f"with buckets or a column {_WRITE_ID}, {table.name} can only be replaced")
+    return f"{VERSIONS}/{table.name}/{_WRITE_ID}={uuid.uuid4().hex}"
+
+
+def _write_id(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _paths(folder: str, partitions: Iterable[str]) -> list[str]:
+    return [f"{folder}/{partition}" for partition in partitions]
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     rows = table.conform(rows)
     if table.bucket_by:
@@ -332,7 +356,3 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     if table.bucket_by:
         writer.bucketBy(table.n_buckets, *table.bucket_by).sortBy(*table.sort_by or table.bucket_by)
     return writer
-
-
-def _staging(table: Table) -> Table:
-    return replace(table, name=f"staging/{table.name}", partition_by=(), sort_by=())

@@ -50,14 +50,15 @@ def backfill(
     and the files that hold only such days are not opened.
     """
     inbox, day = Table.like(f"inbox/by_{arrived_at}", archive), day_number(arrived_at)
-    catch_up = partial(drain, warehouse.spark, warehouse.path(inbox), inbox, stream)
-    if warehouse.holds(inbox):
+    folder = f"{warehouse.root}/{inbox.name}"
+    catch_up = partial(drain, warehouse.spark, folder, inbox, stream)
+    if warehouse.folders.exists(folder):
         catch_up()
     delivered = InputRecord(warehouse, inbox.name, [archive], day)
     pending = sorted(delivered.changed)
     n_days = math.ceil(len(pending) / deliveries)
     while pending:
         stretch, pending = pending[:n_days], pending[n_days:]
-        warehouse.append(inbox, *delivered.manifest.rows_of(stretch))
+        inbox.conform(*delivered.manifest.rows_of(stretch)).write.parquet(folder, mode="append")
         delivered.commit(pending)
         catch_up()

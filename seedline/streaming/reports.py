@@ -23,7 +23,13 @@ from seedline.operators.joins import lookup, tiled_join
 from seedline.operators.scoring import WinModel, score
 from seedline.sources.tables import GAME_KEY_COLUMNS, GAME_SIDES, GAME_VALUES, Table, columns
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import Journal, accumulate, append_batch, for_each_batch
+from seedline.streaming.sinks import (
+    Journal,
+    accumulate,
+    append_batch,
+    for_each_batch,
+    in_one_commit,
+)
 
 # Gives the profiles of the teams in a batch of reports.
 ProfileSource = Callable[[DataFrame], DataFrame]
@@ -33,9 +39,7 @@ _GAME_DAY, _ARRIVAL_DAY = "unix_date(game_date)", "unix_date(date(received_at))"
 _DAYS_PER_FOLDER = 365
 
 _DRAWN_REPORT = columns("side_id bigint, team string, opponent string, wins bigint")
-STREAMED_GAMES = Table(
-    "appended_games", GAME_KEY_COLUMNS | _DRAWN_REPORT | {"batch_no": "bigint"}, ("batch_no",)
-)
+STREAMED_GAMES = Table("appended_games", GAME_KEY_COLUMNS | _DRAWN_REPORT | {"batch_no": "bigint"})
 PAIRING_REPORTS = Journal(
     "pairing_reports",
     {name: GAME_SIDES.columns[name] for name in _REPORT},
@@ -99,7 +103,7 @@ def append_games(
 ) -> DataStreamWriter:
     """Append each game once, from a random one of its reports in the first batch that has any.
 
-    Spark's state store remembers the games, so a batch reads no earlier output. An aggregate is
+    Spark's state store remembers the games, so none is looked up in the table. An aggregate is
     used in place of ``dropDuplicates`` because it draws fairly, and because each task reduces a
     much repeated game to one row before the shuffle. There is no watermark: no report is too late.
     """
@@ -123,15 +127,15 @@ def append_games(
 def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each pair of a winner's and a loser's report that were received within a day."""
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        nearby = PAIRING_REPORTS.around(warehouse, batch, slack=1)
+    def write(run: Warehouse, batch: DataFrame, batch_no: int) -> None:
+        nearby = PAIRING_REPORTS.around(run, batch, slack=1)
         waiting = nearby.read().where(F.col("batch_no") < batch_no)
         new = nearby.add(batch.distinct(), batch_no)
         pairs = mirror_pairs(new, waiting.unionByName(new)).union(mirror_pairs(waiting, new))
-        CONFIRMED_RESULTS.around(warehouse, new).add(pairs, batch_no)
+        CONFIRMED_RESULTS.around(run, new).add(pairs, batch_no)
 
     decided = reports.select(*_REPORT).dropna().where(has_result())
-    return for_each_batch(decided, warehouse, CONFIRMED_RESULTS.name, handle)
+    return _committing(decided, warehouse, CONFIRMED_RESULTS.name, write)
 
 
 def mirror_pairs(winners: DataFrame, losers: DataFrame) -> DataFrame:
@@ -166,7 +170,7 @@ def monitor_model(
 ) -> DataStreamWriter:
     """Score each report once, and add it to the totals of the day on which it was received."""
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def write(run: Warehouse, batch: DataFrame, batch_no: int) -> None:
         scored = score(with_label(with_ratings(batch, profiles_of(batch))), [model]).selectExpr(
             "side_id",
             "received_at",
@@ -178,11 +182,11 @@ def monitor_model(
             "IF(complete, (p - label) * (p - label), NULL) AS squared_error",
         )
         once_each = scored.dropDuplicates(["side_id"])
-        facts = SCORED_REPORTS.around(warehouse, batch).add(once_each, batch_no)
-        accumulate(warehouse, MODEL_HEALTH, batch_no, facts, dict.fromkeys(_HEALTH, F.sum))
+        facts = SCORED_REPORTS.around(run, batch).add(once_each, batch_no)
+        accumulate(run, MODEL_HEALTH, batch_no, facts, dict.fromkeys(_HEALTH, F.sum))
 
     needed = reports.select("side_id", "league_id", "season", "received_at", *GAME_VALUES)
-    return for_each_batch(needed, warehouse, MODEL_HEALTH.name, handle)
+    return _committing(needed, warehouse, MODEL_HEALTH.name, write)
 
 
 def daily_model_health(warehouse: Warehouse) -> DataFrame:
@@ -199,7 +203,7 @@ def alert_on_names(
 ) -> DataStreamWriter:
     """Keep an alert for each name that reports use but a rating source lacks in that season."""
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def write(run: Warehouse, batch: DataFrame, batch_no: int) -> None:
         uses = batch.withColumn("team", F.explode(names_in_game()))
         lacking = (F.when(~F.col(f"has_{source}").eqNullSafe(True), source) for source in SOURCES)
         misses = (
@@ -209,16 +213,16 @@ def alert_on_names(
             .dropna()
             .distinct()
         )
-        new = ALERTED_REPORTS.around(warehouse, batch).add(misses, batch_no)
+        new = ALERTED_REPORTS.around(run, batch).add(misses, batch_no)
         seen_at = F.col("received_at")
         facts = new.withColumns(
             {"n_reports": F.lit(1), "first_seen": seen_at, "last_seen": seen_at}
         )
         merges = {"n_reports": F.sum, "first_seen": F.min, "last_seen": F.max}
-        accumulate(warehouse, NAME_ALERTS, batch_no, facts, merges)
+        accumulate(run, NAME_ALERTS, batch_no, facts, merges)
 
     rated_seasons = reports.select(*_REPORT).where(in_rated_season())
-    return for_each_batch(rated_seasons, warehouse, NAME_ALERTS.name, handle)
+    return _committing(rated_seasons, warehouse, NAME_ALERTS.name, write)
 
 
 def track_standings(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -258,3 +262,12 @@ def current_standings(warehouse: Warehouse) -> DataFrame:
         "last_round",
         standing.alias("standing"),
     )
+
+
+def _committing(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[Warehouse, DataFrame, int], None],
+) -> DataStreamWriter:
+    return for_each_batch(rows, warehouse, name, in_one_commit(warehouse, name, write))

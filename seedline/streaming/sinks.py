@@ -13,8 +13,6 @@ from seedline.sources.scratch import ScratchRun, cached, save_step
 from seedline.sources.tables import Table, columns
 from seedline.sources.warehouse import Warehouse, distinct_values
 
-# A journal's folder is compacted when it has more small files than this.
-MAX_SMALL_FILES = 64
 ROWS_PER_FILE = 2_000_000
 _BOOKKEEPING = columns("batch_no bigint, moment int, period int")
 
@@ -35,14 +33,27 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
+def in_one_commit(
+    warehouse: Warehouse, name: str, write: Callable[[Warehouse, DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """A handler whose writes, to however many tables, become current together after each batch."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with warehouse.transaction(f"batch {batch_no} of {name}") as run:
+            write(run, batch, batch_no)
+
+    return handle
+
+
 def append_batch(warehouse: Warehouse, table: Table, batch: DataFrame, batch_no: int) -> None:
-    """Write a batch as the partition of its number, so that running it again changes nothing.
+    """Append a batch in one commit that carries its number, so running it again changes nothing.
 
     The rows are counted first, or each partition of a stream's state would leave a tiny file.
     """
     rows = save_step(batch)
     if n_files := math.ceil(rows.count() / ROWS_PER_FILE):
-        warehouse.put_partition(table, rows.repartition(n_files), batch_no=batch_no)
+        numbered = rows.repartition(n_files).withColumn("batch_no", F.lit(batch_no))
+        warehouse.append(table, numbered, batch_no)
 
 
 @dataclass(frozen=True)
@@ -72,7 +83,6 @@ class Journal:
 
     def around(self, warehouse: Warehouse, rows: DataFrame, slack: int = 0) -> "Excerpt":
         """The part of the journal at the moments of some rows, give or take some."""
-        warehouse.finish_rewrite(self.table)
         own = distinct_values(rows, self.moment) - {None}
         moments = {moment + shift for moment in own for shift in range(-slack, slack + 1)}
         return Excerpt(self, warehouse, moments)
@@ -94,14 +104,11 @@ class Excerpt:
     def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Append those of the rows whose key is new, and return all that this batch has added.
 
-        A batch that runs again appends only what it had not yet, and gets the same rows back.
+        A batch that runs again after its commit appends nothing, and gets the same rows back.
         """
-        table, warehouse = self.journal.table, self.warehouse
-        n_files = {folder: warehouse.n_small_files(table, folder) for folder in self._folders}
-        if cluttered := {folder for folder, count in n_files.items() if count > MAX_SMALL_FILES}:
-            warehouse.rewrite(table, cluttered)
         unseen = rows.join(self.read(), list(self.journal.key), "anti")
-        warehouse.append(table, unseen.withColumn("batch_no", F.lit(batch_no)))
+        numbered = unseen.withColumn("batch_no", F.lit(batch_no))
+        self.warehouse.append(self.journal.table, numbered, batch_no)
         return self.read().where(F.col("batch_no") == batch_no)
 
     @property

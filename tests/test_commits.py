@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,9 +87,10 @@ def test_partitions_are_replaced_by_commits_too(spark, warehouse):
     together(spark, *(partial(put, season=season) for season in (1, 2, 2, 4)))
     expected = [(None, "undated"), (1, "new"), (2, "new"), (3, "old"), (4, "new")]
     assert_rows(warehouse.read(TEAMS), "season team", expected)
+    warehouse.append(TEAMS, whole)
+    assert_rows(warehouse.read(TEAMS), "season team", expected + rows)
     assert_rows(whole, "season team", rows)
-    with pytest.raises(ValueError, match="never changed"):
-        warehouse.append(TEAMS, whole)
+    assert_rows(warehouse.snapshot(1).read(TEAMS), "season team", rows)
 
 
 def test_random_patches_equal_a_dictionary_and_stay_few(spark, warehouse, monkeypatch):
@@ -126,7 +128,11 @@ def test_a_failed_or_repeated_batch_changes_no_partition(warehouse, teams):
 
 
 def test_a_table_that_was_written_in_place_keeps_its_rows_when_patched(warehouse, teams):
-    warehouse.append(TEAMS, teams("a", "b"))
+    teams("a", "b").write.partitionBy("season").parquet(f"{warehouse.root}/teams")
+    Path(warehouse.root, "teams", "_written").touch()
+    appending = warehouse.snapshot()
+    appending.append(TEAMS, teams("d"))
+    assert names(appending.read(TEAMS)) == ["a", "b", "d"]
     warehouse.patch(TEAMS, {"season=0"}, teams("c"))
     assert names(warehouse.read(TEAMS)) == ["b", "c"]
 

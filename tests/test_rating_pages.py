@@ -22,7 +22,7 @@ from tests.building import (
     power_team,
     write_inputs,
 )
-from tests.comparing import assert_rows, files_in, rows_of, written
+from tests.comparing import assert_rows, current_files, files_in, rows_of, written
 
 LATER = NOON + timedelta(days=1)
 ALDER = efficiency_row(1, "Alder St.")
@@ -190,12 +190,15 @@ def test_stopped_import_resumes_without_rewriting_finished_seasons(spark, small_
     out = tmp_path / "out"
     warehouse = Warehouse(spark, str(out))
     import_seasons(warehouse, LeagueData(spark, small_archive), 2005, stop_season=2004)
-    assert rows_of(warehouse.read(RATINGS[EFFICIENCY]), "season") == [(2003,), (2004,), (2004,)]
+    assert rows_of(warehouse.read(RATINGS[EFFICIENCY]), "season") == [(2003,)]
+    (half_written,) = out.glob("versions/efficiency_ratings/*/season=2004")
+    assert spark.read.parquet(str(half_written)).count() == 2
     assert warehouse.read(RATINGS[POWER]).isEmpty()
-    finished = files_in(out / "efficiency_ratings" / "season=2003")
+    finished = current_files(spark, out / "efficiency_ratings")
 
     resumable_import(spark, small_archive, str(out), last_season=2005)
-    assert files_in(out / "efficiency_ratings" / "season=2003") == finished
+    resumed = current_files(spark, out / "efficiency_ratings")
+    assert finished and {path for path in resumed if path.parent.name == "season=2003"} == finished
     quarantine = warehouse.read(QUARANTINED_PAGES[EFFICIENCY])
     assert_rows(quarantine, "page_id reason", [(3, "no_records")])
     assert_rows(

@@ -46,7 +46,7 @@ def test_ways_of_writing_a_table(spark, tmp_path):
     assert warehouse.read_or_empty(TEAMS).isEmpty()
     warehouse.append(TEAMS, frame(spark, DECLARATION, [(1, "a"), (2, "b"), (3, "c")]))
     warehouse.append(TEAMS, frame(spark, DECLARATION, [(1, "d")]))
-    warehouse.replace_partitions(TEAMS, frame(spark, DECLARATION, [(2, "e")]))
+    warehouse.patch(TEAMS, {"season=2"}, frame(spark, DECLARATION, [(2, "e")]))
     warehouse.put_partition(TEAMS, frame(spark, DECLARATION, []), season=3)
     assert_rows(warehouse.read(TEAMS), "season team", [(1, "a"), (1, "d"), (2, "e")])
 
