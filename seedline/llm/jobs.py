@@ -12,7 +12,7 @@ from seedline.llm.decontamination import find_contamination
 from seedline.llm.jaccard_join import Similarity, near_duplicate_classes
 from seedline.llm.language_id import LanguageModel, identify_languages, train_language_model
 from seedline.llm.main_text import extract_main_text, train_block_labeller
-from seedline.llm.manifest import audit_corpus, build_manifest
+from seedline.llm.manifest import audit_corpus, build_manifest, coverage_faults
 from seedline.llm.packing import pack
 from seedline.llm.quotations import as_chats, link_replies
 from seedline.llm.secret_scan import KINDS, find_secrets
@@ -171,6 +171,11 @@ def manifest_audit(spark: SparkSession, data_dir: str, *, manifest: str, root: s
     return audit_corpus(docs, spark.read.parquet(manifest), root)
 
 
+def manifest_coverage(spark: SparkSession, data_dir: str, *, root: str) -> DataFrame:
+    """Tell where the manifest written in this folder withholds or repeats leaves of its root."""
+    return coverage_faults(spark.read.parquet(data_dir), root)
+
+
 @owns_scratch
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the corpus's words under the commoner words that are one edit away."""

@@ -17,6 +17,7 @@ from seedline.sources.scratch import save_step
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 16
 TIER_LEVELS = 3
+_DIGEST_CHARS = 64
 
 
 def leaf_digest(*fields: Column | str) -> Column:
@@ -97,8 +98,8 @@ def audit_corpus(
     - ``verified`` otherwise.
 
     Null ids count as one id, and other columns are ignored. Texts are hashed where they are read,
-    and repeated rows are counted before the shuffle. A proof shows membership only: to know that
-    no row was dropped from, or repeated in, both sides, build the manifest again.
+    and repeated rows are counted before the shuffle. A row that was dropped from, or repeated in,
+    both sides is not seen here, but by :func:`coverage_faults`.
     """
     is_forged = ~fold_proof(F.col("leaf"), F.col("proof")).eqNullSafe(root)
     listed = manifest.select("doc_id", "leaf", F.lit(True), is_forged)
@@ -128,6 +129,70 @@ def audit_corpus(
     return by_id.select("doc_id", "n_rows", "n_listed", status.alias("status"))
 
 
+def coverage_faults(manifest: DataFrame, root: str) -> DataFrame:
+    """Where a manifest fails to list each leaf under the published ``root`` exactly once.
+
+    A proof names the siblings of every node above its leaf, so the proofs that are left give away
+    those that were taken out. Each fault has a ``digest`` and a ``path``, the child to take at each
+    step from the root. It is ``withheld`` if it is a largest subtree without a listed leaf, and
+    then ``doc_id`` is the least one listed under its parent. It is ``repeated`` if it is a leaf
+    that is listed ``n_listed`` times. A whole manifest has no faults.
+
+    A row whose proof is null or does not lead to the root counts as not listed, so of an empty
+    manifest the root itself is withheld. Equal rows are told apart by their paths, and other
+    columns are ignored. The manifest is read once, and a task passes on one row per node.
+    """
+    proven = manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root)
+    no_steps = F.array().cast("array<int>").alias("path")
+    visits = _visits(proven).unionByName(
+        manifest.sparkSession.range(1).select(no_steps), allowMissingColumns=True
+    )
+    nodes = visits.groupBy("path").agg(
+        F.collect_set("place").alias("taken"),
+        F.count("leaf").alias("n_listed"),
+        *(F.min(name).alias(name) for name in ("children", "leaf", "doc_id")),
+    )
+
+    def fault(name: str, path: Column, digest: Column, n_listed: Column) -> Column:
+        fields = {"fault": F.lit(name), "path": path, "digest": digest, "n_listed": n_listed}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    def withheld(place: Column) -> Column:
+        digest = F.substring("children", place * _DIGEST_CHARS + 1, _DIGEST_CHARS)
+        return fault("withheld", F.array_append(path, place), digest, F.lit(0).cast("long"))
+
+    path, n_listed = F.col("path"), F.col("n_listed")
+    untaken = F.array_except(F.sequence(F.lit(0), _n_digests(F.col("children")) - 1), "taken")
+    faults = (
+        F.when(F.isnotnull("children"), F.transform(untaken, withheld))
+        .when(n_listed > 1, F.array(fault("repeated", path, F.col("leaf"), n_listed)))
+        .when(n_listed == 0, F.array(fault("withheld", path, F.lit(root), n_listed)))
+    )
+    return nodes.select(F.inline(faults), "doc_id")
+
+
+def _visits(manifest: DataFrame) -> DataFrame:
+    """Each node from the root to each ``leaf``, with the next ``place`` among its ``children``.
+
+    A proof lacks the digest of that one child, which is left blank.
+    """
+    steps, depth = F.reverse("proof"), F.col("depth")
+    places = F.transform(steps, lambda step: _n_digests(step["before"]))
+    routes = manifest.select("doc_id", "leaf", steps.alias("steps"), places.alias("places"))
+    to_leaf = F.posexplode(F.array_append("steps", F.lit(None))).alias("depth", "step")
+    return routes.select("doc_id", "leaf", "places", to_leaf).select(
+        F.slice("places", 1, depth).alias("path"),
+        F.get("places", depth).alias("place"),
+        F.concat("step.before", F.lit(" " * _DIGEST_CHARS), "step.after").alias("children"),
+        F.when(F.isnull("step"), F.col("leaf")).alias("leaf"),
+        "doc_id",
+    )
+
+
+def _n_digests(run: Column) -> Column:
+    return (F.length(run) / _DIGEST_CHARS).cast("int")
+
+
 def _in_order(leaves: DataFrame, *order: str) -> DataFrame:
     placed = numbered(leaves, ["tree"], order, "index", out_of="width")
     return placed.withColumn("index", F.col("index") - 1)

@@ -1,5 +1,7 @@
 """Manifests equal a tree built in memory. All documents here are made up."""
 
+import random
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
@@ -7,12 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.llm import jobs
-from seedline.llm.manifest import FIELDS, audit_corpus, build_manifest, leaf_digest, verify_leaves
+from seedline.llm.manifest import (
+    FIELDS,
+    audit_corpus,
+    build_manifest,
+    coverage_faults,
+    leaf_digest,
+    verify_leaves,
+)
+from seedline.llm.time_forward import PROOF_TYPE
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, stored
 
 MORE = ", source string, lang string, n_chars bigint"
 COLUMNS = "doc_id leaf subroot root proof"
+MANIFEST = f"doc_id long, leaf string, subroot string, root string, proof {PROOF_TYPE}"
 
 
 def digest(*texts: str) -> str:
@@ -113,3 +124,45 @@ def test_a_written_manifest_verifies_its_corpus_under_its_own_root_only(spark, d
     for root, status in ((rows[0][3], "verified"), (digest("another"), "forged")):
         audit = jobs.manifest_audit(spark, data_dir, manifest=folder, root=root)
         assert_rows(audit, "doc_id status", [(row[0], status) for row in rows])
+        faults = [] if status == "verified" else [("withheld", root)]
+        assert_rows(jobs.manifest_coverage(spark, folder, root=root), "fault digest", faults)
+
+
+@pytest.mark.parametrize("kept_share", [0.9, 0.3, 0])
+def test_coverage_faults_equal_a_walk_of_the_whole_tree(spark, kept_share):
+    chance, entries = random.Random(4), plain_manifest([(n, *"abcd") for n in range(81)], 3)
+    kept = chance.sample(range(81), int(81 * kept_share))
+    times = Counter({n: chance.choice([1, 1, 3]) for n in kept})
+
+    def walk(ids: range, path: list[int], neighbour: int | None):
+        listed = [n for n in ids if times[n]]
+        top = plain_tree([entries[n][1] for n in ids], 3)[0]
+        if not listed:
+            yield "withheld", path, top, 0, neighbour
+        elif third := len(ids) // 3:
+            for place in range(3):
+                yield from walk(ids[place * third :][:third], [*path, place], listed[0])
+        elif times[ids[0]] > 1:
+            yield "repeated", path, top, times[ids[0]], ids[0]
+
+    manifest = spark.createDataFrame([entries[n] for n in times.elements()], MANIFEST)
+    faults = coverage_faults(manifest, entries[0][3])
+    assert_rows(faults, "fault path digest n_listed doc_id", list(walk(range(81), [], None)))
+
+
+def test_coverage_of_equal_rows_broken_proofs_and_a_lone_leaf(spark):
+    def faults(entries: list[tuple]):
+        clashing = dict.fromkeys(["path", "step", "depth", "children"], F.lit(7))
+        manifest = spark.createDataFrame(entries, MANIFEST).withColumns(clashing)
+        return coverage_faults(manifest, entries[0][3])
+
+    blank = (None,) * len(FIELDS)
+    first, second, other = plain_manifest([blank, blank, (5, "web", "en", 0, "")])
+    assert faults([first, second, other]).isEmpty()
+    swapped = [("repeated", [0, 0], None), ("withheld", [0, 1], None)]
+    assert_rows(faults([first, first, other]), "fault path doc_id", swapped)
+    broken = [(*other[:4], None), (*other[:4], [None]), (5, None, *other[2:])]
+    assert_rows(faults([first, second, *broken]), "fault digest", [("withheld", other[1])])
+    lone = plain_manifest([blank])
+    assert faults(lone).isEmpty()
+    assert_rows(faults(lone * 2), "fault path n_listed", [("repeated", [], 2)])
