@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -7,8 +8,8 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# A local disk would let two threads rename over each other.
-_creating = Lock()
+# Where a rename may overwrite, this keeps at least the threads of one process apart.
+_renaming = Lock()
 
 
 class Folders:
@@ -61,14 +62,17 @@ class Folders:
 
     def publish_text(self, location: str, text: str) -> bool:
         """Make a file appear with all its content at once. False if the name was already taken."""
-        file_system, path = self._locate(location)
+        file_system, path = self._locate(self.qualified(location))
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        with _creating:
-            published = not file_system.exists(path) and file_system.rename(draft, path)
-        if not published:
-            file_system.delete(draft, False)
+        published = _link(draft, path) if file_system.getUri().getScheme() == "file" else None
+        if published is None:
+            with _renaming:
+                published = not file_system.exists(path) and file_system.rename(draft, path)
+        file_system.delete(draft, False)
+        if not published and not file_system.exists(path):
+            raise OSError(f"{location} could not be written")
         return published
 
     def remove(self, folder: str) -> None:
@@ -79,3 +83,17 @@ class Folders:
     def _locate(self, location: str):
         path = self._hadoop_path(location)
         return path.getFileSystem(self._settings), path
+
+
+def _link(draft, path) -> bool | None:
+    """Give a local or mounted file a second name, unless that is taken. None without hard links.
+
+    A rename would replace what another process has just put there; a link never does.
+    """
+    try:
+        os.link(draft.toUri().getPath(), path.toUri().getPath())
+    except FileExistsError:
+        return False
+    except OSError:
+        return None
+    return True

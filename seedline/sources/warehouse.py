@@ -283,16 +283,22 @@ class Snapshot(Warehouse):
     def changes_since(self, earlier: "Snapshot", name: str, *columns: str) -> DataFrame:
         """Each row that a table has more or less often than it had, with that ``change``.
 
-        Only the given columns count, or else all. Partitions that both share are not read.
+        Only the given columns count, or else all. Just the partitions that have been replaced are
+        read, and of the others the folders that have been appended or merged.
         """
         old, new = earlier.version(name), self.version(name)
         changed = new.differences(old) if old and new else None
 
-        def signed(state: Snapshot, sign: int) -> DataFrame:
-            rows = state.table(name) if changed is None else state.read_folders(new.table, changed)
+        def signed(state: Snapshot, other: Version | None, sign: int) -> DataFrame:
+            if changed is None:
+                rows = state.table(name)
+            else:
+                rows = state.read_folders(new.table, changed)
+                if additions := state.version(name).own_additions(other, changed):
+                    rows = rows.union(self._added_rows(new.table, additions))
             return rows.select(*columns or "*", F.lit(sign).alias("change"))
 
-        both = signed(self, 1).unionByName(signed(earlier, -1))
+        both = signed(self, old, 1).unionByName(signed(earlier, new, -1))
         totals = both.groupBy(*both.columns[:-1]).agg(F.sum("change").alias("change"))
         return totals.where("change != 0")
 

@@ -1,8 +1,12 @@
 """Appended rows appear all at once, whoever else is writing, and stay in few folders."""
 
 import random
+import subprocess
+import sys
+from collections import Counter
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +22,26 @@ DECLARATION = "season bigint, team string"
 TEAMS = Table("teams", columns(DECLARATION), partition_by=("season",))
 LAYOUTS = [replace(TEAMS, partition_by=by) for by in [(), ("season",)]]
 LAYOUTS.append(TEAMS.divided("letters", "length(team)"))
+N_RACING_COMMITS = 150
+RIVAL = """
+import sys
+from seedline.session import build_session
+from seedline.sources.warehouse import Warehouse
+from tests.test_appends import commit_often
+
+warehouse = Warehouse(build_session("local[1]"), sys.argv[1])
+warehouse.log.latest()
+print("ready", flush=True)
+commit_often(warehouse, "rival")
+"""
+
+
+def commit_often(warehouse: Warehouse, writer: str) -> None:
+    """Commit additions as fast as possible, without writing their rows."""
+    for number in range(N_RACING_COMMITS):
+        addition = Addition(f"{writer} {number}", ("season=1",))
+        with warehouse.transaction(writer) as run:
+            run.amend("teams", partial(Version.extended, addition=addition))
 
 
 @pytest.fixture
@@ -69,6 +93,12 @@ def test_random_writes_equal_a_list_and_change_no_file(warehouse, teams, small_t
     assert_rows(some, "season team", [row for row in expected if row[0] in (0, 2)])
     for commit_no, rows in enumerate(states, 1):
         assert_rows(warehouse.snapshot(commit_no).read(TEAMS), "season team", rows)
+    for since, until in (chance.sample(range(12), 2) for _ in range(12)):
+        earlier, later = warehouse.snapshot(since + 1), warehouse.snapshot(until + 1)
+        changes = later.changes_since(earlier, "teams")
+        counts = Counter(states[until])
+        counts.subtract(states[since])
+        assert_rows(changes, "season team change", [(*row, n) for row, n in counts.items() if n])
 
 
 def test_racing_appends_lose_and_double_no_row(spark, warehouse, teams, small_tiers):
@@ -80,6 +110,28 @@ def test_racing_appends_lose_and_double_no_row(spark, warehouse, teams, small_ti
     assert_rows(warehouse.read(TEAMS), "season team", rows)
 
 
+def test_racing_processes_lose_no_commit(warehouse, teams):
+    warehouse.append(TEAMS, teams())
+    command, project = [sys.executable, "-c", RIVAL, warehouse.root], Path(__file__).parents[1]
+    with subprocess.Popen(command, cwd=project, stdout=subprocess.PIPE, text=True) as rival:
+        assert "ready\n" in rival.stdout
+        commit_often(warehouse, "own")
+    assert rival.returncode == 0
+    latest = warehouse.log.latest()
+    assert len(set(latest.versions["teams"].additions)) == latest.number - 1 == 2 * N_RACING_COMMITS
+    assert not list(Path(warehouse.root).rglob("*draft*"))
+
+
+def test_threads_race_safely_on_a_disk_without_links(spark, warehouse, teams, monkeypatch):
+    def refuse(*paths):
+        raise PermissionError("no hard links")
+
+    monkeypatch.setattr("os.link", refuse)
+    warehouse.append(TEAMS, teams())
+    together(spark, *(partial(commit_often, warehouse, writer) for writer in "ab"))
+    assert len(warehouse.version("teams").additions) == 2 * N_RACING_COMMITS
+
+
 def test_a_merged_copy_does_not_bring_replaced_rows_back(warehouse, teams, small_tiers):
     for name in ("first", "old"):
         warehouse.append(TEAMS, teams((1, name)))
@@ -106,7 +158,7 @@ def test_many_updates_are_three_scans_and_show_as_changes(spark, warehouse, team
     assert plan.count("FileScan") == 3
     changes = history.table_changes(spark, warehouse.root, table="teams", since_commit=6)
     assert_rows(changes, "season team change", [(3, "added", 1)])
-    assert all("/season=3/" in path for path in changes.inputFiles())
+    assert len(changes.inputFiles()) == 1
     assert_rows(history.version_folders(spark, warehouse.root), "state", [("current",)] * 7)
 
 
