@@ -15,7 +15,7 @@ from seedline.parallel import together
 from seedline.sources.scratch import materialize
 from seedline.sources.tables import JUDGED_CAPTURE, LEAGUE_BUCKET, LIVE_RATINGS, MAX_BUCKETS
 from seedline.sources.warehouse import Warehouse
-from seedline.streaming.sinks import Journal, for_each_batch, rewrite_partitions
+from seedline.streaming.sinks import Journal, for_each_batch, in_one_commit, rewrite_partitions
 
 # Every capture that was at some time its page's newest, with the reason if it was rejected. The
 # rating tables cannot tell this, since a rejected capture leaves no row in them.
@@ -36,23 +36,23 @@ def refresh_ratings(
 ) -> DataStreamWriter:
     """Replace a page's rows whenever a newer usable capture of it arrives.
 
-    Older and failed captures change nothing and are not parsed.
+    Older and failed captures change nothing and are not parsed. Both sources change in one commit.
     """
 
-    def refresh(batch: DataFrame, batch_no: int, source: str) -> None:
-        applied = APPLIED_CAPTURES[source].around(warehouse, batch.where(F.col("source") == source))
+    def refresh(run: Warehouse, batch: DataFrame, batch_no: int, source: str) -> None:
+        applied = APPLIED_CAPTURES[source].around(run, batch.where(F.col("source") == source))
         earlier = applied.read().where(F.col("batch_no") < batch_no)
         newer = _newer_than(current_captures(batch, [source], seasons), earlier)
         pages = materialize(parse_pages(newer, source))
         replaced = applied.add(pages, batch_no)
         swap = partial(_swap_pages, replaced, rating_rows(pages, dictionary, source))
-        rewrite_partitions(warehouse, LIVE_RATINGS[source], batch_no, replaced, swap)
+        rewrite_partitions(run, LIVE_RATINGS[source], batch_no, replaced, swap)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        together(batch.sparkSession, *(partial(refresh, batch, batch_no, s) for s in SOURCES))
+    def write(run: Warehouse, batch: DataFrame, batch_no: int) -> None:
+        together(batch.sparkSession, *(partial(refresh, run, batch, batch_no, s) for s in SOURCES))
 
     usable = captures.where(in_scope(SOURCES, seasons) & is_usable())
-    return for_each_batch(usable, warehouse, "ratings", handle)
+    return for_each_batch(usable, warehouse, "ratings", in_one_commit(warehouse, "ratings", write))
 
 
 def quarantined_captures(warehouse: Warehouse, source: str) -> DataFrame:

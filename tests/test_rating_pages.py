@@ -9,6 +9,7 @@ from seedline.domain import EFFICIENCY, POWER
 from seedline.operators import captures, page_audits, page_records
 from seedline.operators.page_records import parse_pages, typed_ratings
 from seedline.plans import ratings
+from seedline.plans.history import restore_commit
 from seedline.plans.league_data import LeagueData
 from seedline.plans.resumable_import import import_progress, import_seasons, resumable_import
 from seedline.sources.tables import POWER_VALUES, QUARANTINED_PAGES, RATING_PAGES, RATINGS
@@ -216,6 +217,12 @@ def test_stopped_import_resumes_without_rewriting_finished_seasons(spark, small_
     resumable_import(spark, small_archive, str(out), last_season=2005)
     assert files_in(out) == everything
 
+    finished_seasons = rows_of(import_progress(warehouse))
+    restore_commit(spark, str(out), commit_no=1)
+    assert_rows(import_progress(warehouse), "season", [(2003,)])
+    caught_up = resumable_import(spark, small_archive, str(out), last_season=2005)
+    assert rows_of(caught_up) == finished_seasons
+
 
 def test_a_failure_while_parsing_costs_only_its_season(spark, small_archive, tmp_path, monkeypatch):
     parse = page_records.page_texts
