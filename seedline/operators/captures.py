@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from seedline.domain import LAST_SEASON, PAGE_KEY, SOURCES, seasons_through
 from seedline.operators.joins import lookup
 from seedline.operators.keyed import latest
+from seedline.sources.inputs import is_spread
+from seedline.sources.scratch import save_step
 
 SEASONS = seasons_through(LAST_SEASON)
 
@@ -37,6 +39,23 @@ def current_captures(
     return latest(captures.where(in_scope(sources, seasons) & is_usable()), PAGE_KEY, recency())
 
 
+def archived_current_captures(
+    archive: DataFrame, sources: Sequence[str], seasons: Sequence[int]
+) -> DataFrame:
+    """The :func:`current_captures` of a scan, without sorting or shuffling most of their HTML.
+
+    Only the captures of pages that were fetched more than once have to meet. A scan of few splits
+    is shuffled whole all the same, as that gives every core pages to parse.
+    """
+    if not is_spread(archive):
+        return current_captures(archive, sources, seasons)
+    fetched = archive.where(in_scope(sources, seasons) & (F.col("http_status") == 200))
+    keyed = fetched.withColumn("_page", F.xxhash64(*PAGE_KEY))
+    refetched = save_step(keyed.groupBy("_page").count().where("count > 1").select("_page"))
+    single, rivals = (keyed.join(refetched, "_page", how).drop("_page") for how in ("anti", "semi"))
+    return single.where(is_usable()).union(current_captures(rivals, sources, seasons))
+
+
 def current_capture_index(captures: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """The captures of :func:`current_captures` without their text, with each page's counts."""
     candidate = F.when(is_usable(), F.struct("fetched_at", "page_id", "url"))

@@ -12,6 +12,7 @@ from seedline.functions.arrays import is_among
 from seedline.operators.keyed import key_hash
 from seedline.sources.lineage import is_bucketed
 from seedline.sources.scratch import save_step
+from seedline.sources.shards import is_dealt, local_keys
 
 ROWS_PER_TILE = 2_000
 # Spark cannot split a bucket. So of the teams with more rows than this, the busiest are looked up
@@ -108,9 +109,12 @@ def attach_teams(
     Names compare as the table's ``team`` does: exactly, unless it has a collation. The rows keep
     their own spelling. A table that is stored in buckets by its key is not shuffled. The busiest
     teams are then counted first, in the rows or in their ``origin`` if that is cheaper to compute.
+    If rows and table have been dealt into shards, neither is shuffled again.
     """
     join = lookup
-    if is_bucketed(table):
+    if is_dealt(rows, table):
+        join, scope = _in_shards, local_keys(scope, rows)
+    elif is_bucketed(table):
         plain = (column.name for column in rows.schema if isinstance(column.dataType, AtomicType))
         hot = _hot_teams(rows if origin is None else origin, scope, prefixes)
         join = partial(_in_buckets, hot=hot, salt=F.xxhash64(*plain))
@@ -123,6 +127,14 @@ def attach_teams(
     return rows.drop("_name")
 
 
+def _in_shards(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join that sorts by one number, yet keeps a league's rows together to compress well."""
+    league, team = F.xxhash64("league_id"), key_hash(table, keys)
+    order = F.shiftleft(league, 32).bitwiseOR(F.shiftrightunsigned(team, 32))
+    rows, table = (side.withColumn("_order", order) for side in (rows, table))
+    return rows.join(table.hint("merge"), ["_order", *keys], "left").drop("_order")
+
+
 def _hot_teams(rows: DataFrame, scope: Sequence[str], columns: Collection[str]) -> set[int]:
     """The hashes of the few keys that would overload their buckets."""
     keys = F.explode(F.array(*(F.xxhash64(*scope, column) for column in columns)))

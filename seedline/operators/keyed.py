@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedline.sources.shards import local_keys
+
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
@@ -43,9 +45,10 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     Both sides have one row per non-null key. An update replaces the columns that it has, nulls
     included, and leaves the target's other columns. Nothing is deleted.
     """
+    keys = local_keys(keys, target, updates)
     values = [name for name in updates.columns if name not in keys]
     merged = target.withColumn("_stored", F.lit(True)).join(
-        updates.select(*keys, F.struct(*values).alias("_update")), list(keys), "full"
+        updates.select(*keys, F.struct(*values).alias("_update")), keys, "full"
     )
     update = F.col("_update")
     changed = {
@@ -90,5 +93,5 @@ def _first_per_key(
     So a key with very many rows sends only one from each task. The keys' hash comes first because
     sorting by one number is about twice as fast as comparing several columns.
     """
-    by_key = Window.partitionBy(key_hash(rows, keys), *keys).orderBy(*order)
+    by_key = Window.partitionBy(key_hash(rows, keys), *local_keys(keys, rows)).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(by_key)).where("_place = 1").drop("_place")

@@ -12,6 +12,7 @@ from seedline.functions.numbers import all_known, finite, parse_as, pearson
 from seedline.functions.text import without_parentheses
 from seedline.operators.games import has_result, names_in_game
 from seedline.sources.scratch import save_step
+from seedline.sources.shards import UNSHARDED, Shards, local_keys
 from seedline.sources.tables import PARENTHESIZED, POWER_RECORD, POWER_VALUES, PROFILE_VALUES
 
 # The one figure by which each source says how good a team is.
@@ -41,14 +42,18 @@ def ignoring_case(teams: DataFrame) -> DataFrame:
     return teams.withColumn("team", F.collate("team", "UTF8_LCASE"))
 
 
-def traced_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> DataFrame:
+def traced_profiles(
+    stored_efficiency: DataFrame, stored_power: DataFrame, shards: Shards = UNSHARDED
+) -> DataFrame:
     """The stored profiles with ``efficiency_id`` and ``power_id``, the rows that they show."""
-    return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id")
+    return team_profiles(stored_efficiency, typed_power(stored_power), "rating_id", shards=shards)
 
 
-def stored_profiles(stored_efficiency: DataFrame, stored_power: DataFrame) -> DataFrame:
+def stored_profiles(
+    stored_efficiency: DataFrame, stored_power: DataFrame, shards: Shards = UNSHARDED
+) -> DataFrame:
     """Profiles from the stored ratings, where the greatest ``rating_id`` is the newest."""
-    return traced_profiles(stored_efficiency, stored_power).drop(*ROW_IDS)
+    return traced_profiles(stored_efficiency, stored_power, shards).drop(*ROW_IDS)
 
 
 def profiles_of_sides(
@@ -70,12 +75,16 @@ def profiles_of_sides(
     return stored_profiles(*(rows.join(teams, list(TEAM_KEY), "semi") for rows in stored))
 
 
-def imported_profiles(efficiency: DataFrame, power: DataFrame) -> DataFrame:
+def imported_profiles(
+    efficiency: DataFrame, power: DataFrame, shards: Shards = UNSHARDED
+) -> DataFrame:
     """Profiles from imported pages, where the last record of the last page counts."""
-    return team_profiles(efficiency, power, "page_id", "record_no").drop(*ROW_IDS)
+    return team_profiles(efficiency, power, "page_id", "record_no", shards=shards).drop(*ROW_IDS)
 
 
-def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> DataFrame:
+def team_profiles(
+    efficiency: DataFrame, power: DataFrame, *recency: str, shards: Shards = UNSHARDED
+) -> DataFrame:
     """Each team's newest row from both sources, side by side.
 
     ``has_efficiency`` and ``has_power`` say which sources know the team, and the ``ROW_IDS``
@@ -86,12 +95,11 @@ def team_profiles(efficiency: DataFrame, power: DataFrame, *recency: str) -> Dat
         rows.select(*TEAM_KEY, *PROFILE_VALUES[source], age.alias(source))
         for source, rows in zip(SOURCES, (efficiency, power.withColumnsRenamed(POWER_RECORD)))
     )
+    both = efficiency.unionByName(power, allowMissingColumns=True)
+    ratings = shards.deal(both.where(all_known(*TEAM_KEY)))
     # With an aggregate for each value, Spark reads and shuffles only those that a job uses.
     return without_infinities(
-        efficiency.unionByName(power, allowMissingColumns=True)
-        .where(all_known(*TEAM_KEY))
-        .groupBy(*TEAM_KEY)
-        .agg(
+        ratings.groupBy(*local_keys(TEAM_KEY, ratings)).agg(
             *(F.expr(f"count({source}) > 0 AS has_{source}") for source in PROFILE_VALUES),
             *(F.max(source).alias(name) for source, name in zip(SOURCES, ROW_IDS)),
             *(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seedline.domain import ENTRY_FEATURES, FEATURES, GAME_KEY, MATCHUP_KEY, ROLE_PREFIXES
 from seedline.operators import schedules, uploads
-from seedline.operators.captures import current_captures, in_scope
+from seedline.operators.captures import archived_current_captures, current_captures, in_scope
 from seedline.operators.features import with_label
 from seedline.operators.forecasts import describe_picks, resolve_brackets
 from seedline.operators.joins import role_view
@@ -50,7 +50,8 @@ def checked_pages(
     warehouse: Warehouse, data: LeagueData, source: str, seasons: Sequence[int]
 ) -> DataFrame:
     """A source's current pages, parsed, after quarantining those that are broken."""
-    pages = materialize(current_pages(data.rating_pages, source, seasons))
+    current = archived_current_captures(data.rating_pages, [source], seasons)
+    pages = materialize(parse_pages(current, source))
     warehouse.save(f"rejected_{source}_pages", rejected_pages(pages))
     return pages
 
@@ -118,7 +119,7 @@ def import_ratings(
     """Replace a source's rating table, and offer it to SQL under the column names of each role."""
     table = RATINGS[source]
     with warehouse.transaction(f"import {table.name}") as run:
-        ratings = run.replace(table, checked_ratings(run, data, source, seasons))
+        ratings = run.replace(table, checked_ratings(run, data, source, seasons), rebalance=False)
         for role in ROLE_PREFIXES:
             view = role_view(ratings, role, ["league_id", "season"])
             run.after_commit(partial(view.createOrReplaceTempView, f"{table.name}_as_{role}"))

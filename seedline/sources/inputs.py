@@ -43,4 +43,9 @@ def spread(scan: DataFrame) -> DataFrame:
     scan that already has a split for every core is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if is_spread(scan) else scan.repartition(cores)
+
+
+def is_spread(scan: DataFrame) -> bool:
+    """Whether a scan has a split for every core."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism

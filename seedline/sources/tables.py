@@ -11,7 +11,8 @@ from seedline.domain import EFFICIENCY, FEATURES, POWER, ROLE_PREFIXES
 # update rewrites only its buckets. Changing either number calls for building those tables anew.
 LEAGUES_PER_BUCKET = 8
 MAX_BUCKETS = 4096
-LEAGUE_BUCKET = f"pmod(league_id div {LEAGUES_PER_BUCKET}, {MAX_BUCKETS})"
+LEAGUE_GROUP = f"league_id div {LEAGUES_PER_BUCKET}"
+LEAGUE_BUCKET = f"pmod({LEAGUE_GROUP}, {MAX_BUCKETS})"
 # Uploads are numbered as they arrive, so the new ones of a day fall on few shelves.
 UPLOADS_PER_SHELF = 256
 UPLOAD_SHELF = f"pmod(upload_id div {UPLOADS_PER_SHELF}, {MAX_BUCKETS})"

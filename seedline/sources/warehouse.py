@@ -20,6 +20,7 @@ from seedline.sources.commits import Addition, Commit, CommitLog, Edit, Version
 from seedline.sources.folders import Folders
 from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
+from seedline.sources.shards import is_dealt
 from seedline.sources.tables import Table
 
 # Each patch of a table is one more folder for its readers to list, superseded partitions and all.
@@ -105,10 +106,12 @@ class Warehouse:
         rows: DataFrame,
         catalog_name: str | None = None,
         built_from: str | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Replace a table, with rows that may derive from it, and read it back.
 
-        With a catalog name, SQL can query the table by that name.
+        With a catalog name, SQL can query the table by that name. Rows that are evenly spread over
+        their tasks need no ``rebalance``; each task then writes a file to each partition.
         """
         with self.transaction(f"replace {table.name}") as run:
             version = Version(table, _new_version_folder(table), built_from, catalog_name)
@@ -116,7 +119,7 @@ class Warehouse:
             if table.bucket_by:
                 _writer(table, rows).saveAsTable(catalog.catalog_id(version), path=location)
             else:
-                _writer(table, rows).save(location)
+                _writer(table, rows, rebalance).save(location)
             run.stage(table.name, version)
             return run.read(table)
 
@@ -349,16 +352,18 @@ def _paths(folder: str, partitions: Iterable[str]) -> list[str]:
     return [f"{folder}/{partition}" for partition in partitions]
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+    in_place = is_dealt(rows) and table.partition_by[:1] == ("season",)
     rows = table.conform(rows)
     if table.bucket_by:
         rows = rows.repartition(table.n_buckets, *table.bucket_by)
-    elif table.partition_by:
+    elif table.partition_by and rebalance and not in_place:
         # Rebalancing gives well-sized files, and still splits a large season over many tasks.
         rows = rows.hint("rebalance", *table.partition_by)
     if table.sort_by and not table.bucket_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     writer = rows.write.format("parquet").partitionBy(*table.partition_by)
+    writer.option("compression", "zstd")
     if table.bucket_by:
         writer.bucketBy(table.n_buckets, *table.bucket_by).sortBy(*table.sort_by or table.bucket_by)
     return writer
