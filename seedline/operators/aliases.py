@@ -40,6 +40,15 @@ def canonicalize(ratings: DataFrame, dictionary: DataFrame, source: str) -> Data
     )
 
 
+def changed_targets(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The aliases that two dictionaries map differently, with both ``targets``."""
+    both = before.select(*ALIAS_KEY, F.col("canonical_name").alias("was")).join(
+        after.select(*ALIAS_KEY, F.col("canonical_name").alias("now")), list(ALIAS_KEY), "full"
+    )
+    was, now = (F.coalesce(name, "alias_name") for name in ("was", "now"))
+    return both.where(was != now).select(*ALIAS_KEY, F.array(was, now).alias("targets"))
+
+
 def merge_name_maps(dictionary: DataFrame, uploaded: DataFrame) -> DataFrame:
     """One target per alias of either table. An uploaded entry beats a stored one."""
     entry = [*ALIAS_KEY, "canonical_name"]

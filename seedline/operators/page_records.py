@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.domain import EFFICIENCY, POWER
+from seedline.domain import ALIAS_KEY, EFFICIENCY, POWER
 from seedline.functions.arrays import marker_records, stride_records
 from seedline.functions.numbers import parse_as
 from seedline.functions.text import (
@@ -20,7 +20,8 @@ from seedline.functions.text import (
     split_once,
     without_parentheses,
 )
-from seedline.operators.aliases import canonicalize
+from seedline.operators.aliases import canonicalize, changed_targets
+from seedline.operators.joins import lookup
 from seedline.sources.html_text import BLOCK, CELL, FONT, LINK, SELECTORS, page_texts
 from seedline.sources.tables import CAPTURE, EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES, RATINGS
 
@@ -140,11 +141,16 @@ def rating_rows(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFra
     return RATINGS[source].conform(canonicalize(typed_ratings(pages, source), dictionary, source))
 
 
-def printed_names(pages: DataFrame, dictionary: DataFrame, source: str) -> DataFrame:
-    """Each record's ``page_name`` as the source prints it, beside the ``name`` that it maps to."""
-    records = page_records(pages)
-    names = records.selectExpr("league_id", "season", "source", "team", "team AS page_name")
-    return canonicalize(names, dictionary, source).withColumnRenamed("team", "name")
+def printed_names(pages: DataFrame, before: DataFrame, after: DataFrame, source: str) -> DataFrame:
+    """Each ``page_name`` that two dictionaries map differently, beside either ``name`` for it.
+
+    Only these records can make a name match under one dictionary and not under the other.
+    """
+    names = page_records(pages).selectExpr("league_id", "season", "source", "team AS alias_name")
+    changed = changed_targets(before, after).where(F.col("source") == source)
+    return lookup(names, changed, ALIAS_KEY, "inner").selectExpr(
+        "league_id", "season", "source", "explode(targets) AS name", "alias_name AS page_name"
+    )
 
 
 def _parse_efficiency(captures: DataFrame) -> DataFrame:

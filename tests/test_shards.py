@@ -8,6 +8,7 @@ import pytest
 
 from seedline.domain import EFFICIENCY
 from seedline.operators import captures
+from seedline.operators.page_records import parse_pages, printed_names
 from seedline.plans import end_to_end
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
@@ -17,6 +18,7 @@ from tests.building import (
     efficiency_page,
     efficiency_row,
     frame,
+    input_frame,
     power_page,
     power_team,
     report,
@@ -99,3 +101,15 @@ def test_pages_that_were_fetched_once_are_not_shuffled(spark, tmp_path, monkeypa
     assert_rows(current, "page_id", [(2,), (4,), (9,)])
     single = final_plan(current).split("Window")[0]
     assert "LeftAnti" in single and "hashpartitioning" not in single
+
+
+def test_a_repair_traces_only_the_names_whose_target_has_changed(spark):
+    page = efficiency_page(*(efficiency_row(1, name) for name in "ABCDE"))
+    pages = parse_pages(input_frame(spark, RATING_PAGES, [page]), EFFICIENCY)
+    declared = "league_id bigint, source string, alias_name string, canonical_name string"
+    before, after = (
+        frame(spark, declared, [(1, EFFICIENCY, *entry) for entry in targets.items()])
+        for targets in ({"A": "X", "B": "X"}, {"A": "X", "B": "Y", "C": "Z", "D": "D"})
+    )
+    traced = printed_names(pages, before, after, EFFICIENCY)
+    assert_rows(traced, "page_name name", [("B", "X"), ("B", "Y"), ("C", "C"), ("C", "Z")])
