@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seedline.sources.shards import local_keys
+from seedline.sources.shards import UNSHARDED, Shards, local_keys
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -61,7 +61,9 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return merged.withColumns(changed | {"outcome": outcome}).drop("_stored", "_update")
 
 
-def overlay(stored: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def overlay(
+    stored: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str], shards: Shards = UNSHARDED
+) -> DataFrame:
     """Each key's values from the last table that has it. Every table has one row per key.
 
     The values are the last update's other columns. ``overridden`` tells whether they come from an
@@ -72,10 +74,10 @@ def overlay(stored: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str]
         rows.select(*keys, values, F.lit(number).alias("layer"))
         for number, rows in enumerate([stored, *updates])
     )
-    layer = F.col("layer")
+    stacked = shards.deal(reduce(DataFrame.union, layers))
+    layer, keys = F.col("layer"), local_keys(keys, stacked)
     return (
-        reduce(DataFrame.union, layers)
-        .groupBy(F.xxhash64(*keys), *keys)
+        stacked.groupBy(F.xxhash64(*keys), *keys)
         .agg(
             F.max_by("values", layer).alias("values"),
             (F.max(layer) > 0).alias("overridden"),

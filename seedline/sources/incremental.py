@@ -57,6 +57,9 @@ def refresh(
     The table and the record of what it has taken in are committed together.
     """
     with warehouse.transaction(f"refresh {table.name}") as run:
+        if (fitted := run.fitted(table, *scans)) != table:
+            # A manifest of other buckets says nothing about these.
+            table, view = fitted, f"{view} by {fitted.folder}"
         record = InputRecord(run, table.name, scans, F.expr(table.folder), view)
         if not run.holds(table):
             run.replace(table, build(run.read_or_empty(table), *scans))

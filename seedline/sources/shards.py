@@ -7,13 +7,13 @@ joins and writes them where they are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.sources.tables import LEAGUE_GROUP
+from seedline.sources.tables import LEAGUE_BUCKET, LEAGUE_GROUP, Table
 
 SHARD = "_shard"
 ROWS_PER_SHARD = 500_000
@@ -21,6 +21,9 @@ ROWS_PER_SHARD = 500_000
 MAX_ROWS_TOGETHER = 2_000_000
 # Any this many consecutive seasons have shards of their own, so a shard makes about one file.
 _SEASON_SLOTS = 16
+# A stored bucket of leagues has a folder in each season, which should hold about a shard.
+ROWS_PER_BUCKET = _SEASON_SLOTS * ROWS_PER_SHARD
+MIN_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,20 @@ class Shards:
 UNSHARDED = Shards()
 
 
+def with_fitting_buckets(table: Table, *sources: DataFrame) -> Table:
+    """The table, with its buckets of leagues folded if these rows would fill many tiny files."""
+    if not any(LEAGUE_BUCKET in sql for sql in table.derived.values()):
+        return table
+    buckets = reduce(DataFrame.union, (rows.selectExpr(LEAGUE_BUCKET) for rows in sources))
+    n_rows, n_used = buckets.toDF("bucket").agg(F.count("*"), F.count_distinct("bucket")).first()
+    n_needed = max(parts_for(n_rows, ROWS_PER_BUCKET), MIN_BUCKETS)
+    if n_used <= n_needed:
+        return table
+    folded = league_part(n_needed)
+    derived = {name: sql.replace(LEAGUE_BUCKET, folded) for name, sql in table.derived.items()}
+    return replace(table, derived=derived)
+
+
 def parts_for(n_rows: int, rows_per_part: int) -> int:
     """The least power of two of parts that hold the rows."""
     return 1 << (max(n_rows - 1, 0) // rows_per_part).bit_length()

@@ -9,6 +9,7 @@ from seedline.domain import EFFICIENCY, FEATURES, POWER, ROLE_PREFIXES
 
 # Tables that are updated in parts keep neighbouring leagues in one bucket of each season, and an
 # update rewrites only its buckets. Changing either number calls for building those tables anew.
+# A table whose first rows would leave many buckets almost empty is given fewer, and keeps them.
 LEAGUES_PER_BUCKET = 8
 MAX_BUCKETS = 4096
 LEAGUE_GROUP = f"league_id div {LEAGUES_PER_BUCKET}"

@@ -20,7 +20,7 @@ from seedline.sources.commits import Addition, Commit, CommitLog, Edit, Version
 from seedline.sources.folders import Folders
 from seedline.sources.inputs import no_rows
 from seedline.sources.scratch import new_run_folder
-from seedline.sources.shards import is_dealt
+from seedline.sources.shards import is_dealt, with_fitting_buckets
 from seedline.sources.tables import Table
 
 # Each patch of a table is one more folder for its readers to list, superseded partitions and all.
@@ -67,6 +67,15 @@ class Warehouse:
         """Whether a write to the table has finished. A half-written first load does not count."""
         return self._layout(table) is not None
 
+    def fitted(self, table: Table, *sources: DataFrame) -> Table:
+        """The table with the buckets that it is stored in or, if new, those that suit the rows.
+
+        Whoever updates a table by its buckets of leagues must do so by this description.
+        """
+        if version := self._layout(table):
+            return replace(table, derived=version.table.derived)
+        return with_fitting_buckets(table, *sources)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table that must have been written."""
         version = self._layout(table)
