@@ -71,7 +71,8 @@ def import_seasons(
     seasons = [season for season in seasons_through(through) if season not in finished]
     if not seasons:
         return
-    captures, dictionary = _by_season(data, seasons), save_step(data.dictionary)
+    # A broadcast would take the whole dictionary through one machine for every season and source.
+    captures, dictionary = _by_season(data, seasons), save_step(data.dictionary).hint("merge")
     parsed = {source: parse_pages(captures, source) for source in SOURCES}
 
     def write(run: Warehouse, source: str, season: int) -> tuple[int, int]:

@@ -9,7 +9,7 @@ import pytest
 from seedline.domain import EFFICIENCY
 from seedline.operators import captures
 from seedline.operators.page_records import parse_pages, printed_names
-from seedline.plans import end_to_end
+from seedline.plans import end_to_end, resumable_import
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
 from seedline.sources.shards import SHARD, UNSHARDED, Shards
@@ -113,3 +113,19 @@ def test_a_repair_traces_only_the_names_whose_target_has_changed(spark):
     )
     traced = printed_names(pages, before, after, EFFICIENCY)
     assert_rows(traced, "page_name name", [("B", "X"), ("B", "Y"), ("C", "C"), ("C", "Z")])
+
+
+def test_the_dictionary_is_not_broadcast_for_each_season(spark, tmp_path, monkeypatch):
+    alias = {"source": EFFICIENCY, "alias_name": "A", "canonical_name": "B"}
+    page = efficiency_page(efficiency_row(1, "A"), efficiency_row(2, "B"), season=2003)
+    folder = write_inputs(tmp_path, rating_pages=[page], name_aliases=[alias])
+    plans, plain = [], resumable_import.rating_rows
+
+    def noting(*arguments):
+        plans.append(final_plan(plain(*arguments)))
+        return plain(*arguments)
+
+    monkeypatch.setattr(resumable_import, "rating_rows", noting)
+    progress = resumable_import.import_restart(spark, folder, last_season=2003, stop_season=2003)
+    assert_rows(progress, "source n_rows n_teams", [(EFFICIENCY, 2, 1)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
