@@ -14,6 +14,7 @@ from seedline.sources.commits import ConcurrentUpdate
 from seedline.sources.incremental import rebuild_if_stale
 from seedline.sources.inputs import input_path, no_rows, read_input
 from seedline.sources.manifest import fingerprint
+from seedline.sources.shards import UNSHARDED, Shards
 from seedline.sources.warehouse import Warehouse
 
 # Names a folder in which all jobs share one bucketed table of team profiles.
@@ -146,6 +147,27 @@ class LeagueData:
         """The profiles of the teams in a few reports, without building all the others."""
         return profiles.profiles_of_sides(reports, self.stored_efficiency, self.stored_power)
 
+    @cached_property
+    def shards(self) -> Shards:
+        """How to deal out reports and stored ratings, unless games or profiles come ready-made."""
+        if self.profile_store or {"games", "profiles"} & self._given.keys():
+            return UNSHARDED
+        return Shards.fitting(self.game_sides, *self.stored_ratings)
+
+    @cached_property
+    def dealt_games(self) -> DataFrame:
+        """The games in their shards, if there are any."""
+        if self.shards == UNSHARDED:
+            return self.games
+        return games.distinct_games(self.shards.deal(self.game_sides))
+
+    @cached_property
+    def dealt_profiles(self) -> DataFrame:
+        """The profiles in the same shards."""
+        if self.shards == UNSHARDED:
+            return self.profiles
+        return profiles.stored_profiles(*self.stored_ratings, self.shards)
+
     @cached_property
     def training_games(self) -> DataFrame:
         """The games with both sides' ratings."""

@@ -63,8 +63,8 @@ def case_blind_recovery(
     ``case_verdicts`` has the coverage verdict with and without ``ignore_case``.
     """
     data, tally = LeagueData(spark, data_dir), Observation()
-    blind = traced_profiles(*data.replacing(ignore_case=True).stored_ratings)
-    compared = mismatches.with_looser_matches(data.games, data.profiles, blind)
+    blind = traced_profiles(*data.replacing(ignore_case=True).stored_ratings, data.shards)
+    compared = mismatches.with_looser_matches(data.dealt_games, data.dealt_profiles, blind)
     counts = F.count_if("was_unmatched"), F.count_if(mismatches.is_unmatched())
     games = save_step(compared.observe(tally, counts[0].alias("exact"), counts[1].alias("blind")))
     verdicts = [(matching == "blind", n, n == 0) for matching, n in tally.get.items()]

@@ -9,7 +9,7 @@ import pytest
 from seedline.domain import EFFICIENCY
 from seedline.operators import captures
 from seedline.operators.page_records import parse_pages, printed_names
-from seedline.plans import end_to_end, resumable_import
+from seedline.plans import end_to_end, names, resumable_import
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
 from seedline.sources.shards import SHARD, UNSHARDED, Shards
@@ -129,3 +129,17 @@ def test_the_dictionary_is_not_broadcast_for_each_season(spark, tmp_path, monkey
     progress = resumable_import.import_restart(spark, folder, last_season=2003, stop_season=2003)
     assert_rows(progress, "source n_rows n_teams", [(EFFICIENCY, 2, 1)])
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_exact_and_case_blind_lookups_share_one_shuffle(spark, inputs, shuffles, monkeypatch):
+    plans, plain = [], names.save_step
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return plain(rows)
+
+    monkeypatch.setattr(names, "save_step", noting)
+    recovered = names.case_blind_recovery(spark, inputs)
+    assert_rows(recovered, "team team_efficiency_id n_recovered", [("a", 2, 1)])
+    assert BY_SHARD in plans[0] and "hashpartitioning" not in plans[0]
+    assert shuffles.get("training_games") == set()
