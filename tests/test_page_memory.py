@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.sources import html_text
-from tests.building import efficiency_page, efficiency_row
+from tests.building import efficiency_page, efficiency_row, power_page, power_team
 
 
 @pytest.fixture
@@ -37,3 +37,9 @@ def test_efficiency_pages_keep_their_order_in_bounded_memory(extract):
     pages = [efficiency_page(*[efficiency_row(1, name)] * 20)["html"] for name in names]
     texts = extract(pages, html_text.CELL, html_text.LINK)
     assert [links for _, links in texts] == [[name, "NW"] * 20 for name in names]
+
+
+def test_power_pages_keep_all_chunks_in_bounded_memory(extract):
+    chunks = [power_team(2018, f"Team {number}") * 20 for number in range(400)]
+    pages = [power_page(2018, *teams)["html"] for teams in chunks]
+    assert extract(pages, html_text.FONT) == [[teams] for teams in chunks]
