@@ -143,3 +143,8 @@ def test_exact_and_case_blind_lookups_share_one_shuffle(spark, inputs, shuffles,
     assert_rows(recovered, "team team_efficiency_id n_recovered", [("a", 2, 1)])
     assert BY_SHARD in plans[0] and "hashpartitioning" not in plans[0]
     assert shuffles.get("training_games") == set()
+
+
+def test_a_forecast_trains_on_a_table_that_was_built_in_shards(spark, inputs, shuffles):
+    end_to_end.import_and_forecast(spark, inputs)
+    assert shuffles["training_games"] == {BY_SHARD}
