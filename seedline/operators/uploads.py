@@ -26,6 +26,7 @@ from seedline.functions.numbers import parse_as
 from seedline.operators.games import winner_name
 from seedline.operators.keyed import earliest_with_totals, latest
 from seedline.sources.csv_text import CHUNK_CHARS, csv_records
+from seedline.sources.shards import local_keys
 from seedline.sources.tables import GAME_VALUES, VENUE, columns
 
 
@@ -136,7 +137,7 @@ def drawn_games(records: DataFrame, seed: int) -> DataFrame:
 def game_updates(records: DataFrame) -> DataFrame:
     """The last word on each game: its last record in the newest file that has one."""
     games = latest(records, GAME_KEY, "upload_id", "record_no")
-    return games.select(*GAME_KEY, *GAME_VALUES, "upload_id")
+    return games.select(*local_keys(GAME_KEY, games), *GAME_VALUES, "upload_id")
 
 
 def entrant_records(uploads: DataFrame) -> DataFrame:

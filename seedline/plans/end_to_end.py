@@ -394,5 +394,5 @@ def _import_games(warehouse: Warehouse, data: LeagueData) -> DataFrame:
     records = steps.uploaded_games(warehouse, data)
     shards = Shards.fitting(data.game_sides, records)
     reported = distinct_games(shards.deal(data.game_sides))
-    updates = shards.deal(uploads.game_updates(records))
+    updates = uploads.game_updates(shards.deal(records))
     return warehouse.replace(GAMES, upsert(reported, updates, GAME_KEY))

@@ -148,3 +148,15 @@ def test_exact_and_case_blind_lookups_share_one_shuffle(spark, inputs, shuffles,
 def test_a_forecast_trains_on_a_table_that_was_built_in_shards(spark, inputs, shuffles):
     end_to_end.import_and_forecast(spark, inputs)
     assert shuffles["training_games"] == {BY_SHARD}
+
+
+def test_an_import_merges_reports_and_uploads_in_their_shards(spark, tmp_path, shuffles):
+    lines = ["Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI"]
+    lines += [f"B,A,2010-03-20,2010,0,{seed},1,3,4" for seed in (5, 6)]
+    upload = {"kind": "games", "content": "\n".join(lines)}
+    reports = [report("A", "B", 1), report("C", "D", 1), report("D", "C", 0)]
+    folder = write_inputs(tmp_path / "in", game_sides=reports, csv_uploads=[upload])
+    end_to_end.full_import_run(spark, folder, str(tmp_path))
+    games = written(spark, tmp_path / "games")
+    assert_rows(games, "side_id team team_seed", [(1, "B", 6), (2, "C", None)])
+    assert shuffles["games"] == {BY_SHARD}
