@@ -1,6 +1,6 @@
 """Many small leagues must not make many small files. All teams and pages are made up."""
 
-from seedline.plans import uploads
+from seedline.plans import features, uploads
 from seedline.sources.shards import MIN_BUCKETS
 from tests.building import report, write_inputs
 from tests.comparing import assert_rows, current_files
@@ -17,3 +17,15 @@ def test_a_change_feed_over_many_leagues_keeps_few_files_and_rewrites_one(spark,
     changes = uploads.game_change_feed(spark, later, out)
     assert_rows(changes, "league_id winner change", [(1, "C", 1)])
     assert 1 < len(before) <= MIN_BUCKETS and len(before - current_files(spark, table)) == 1
+
+
+def test_a_new_rating_reaches_its_game_in_a_table_of_few_files(spark, tmp_path):
+    out, table = str(tmp_path), tmp_path / "live_training_games"
+    features.training_table_refresh(spark, write_inputs(tmp_path / "a", game_sides=REPORTS), out)
+    before = current_files(spark, table)
+    load = [{"league_id": LEAGUES[-1], "team": "B", "predictor": 5.0}]
+    later = write_inputs(tmp_path / "b", game_sides=REPORTS, stored_power=load)
+    games = features.training_table_refresh(spark, later, out)
+    kept = [(league, None, "kept") for league in LEAGUES[:-1]]
+    assert_rows(games, "league_id opp_predictor outcome", [*kept, (LEAGUES[-1], 5.0, "updated")])
+    assert len(before) <= MIN_BUCKETS and len(before - current_files(spark, table)) == 1
