@@ -15,6 +15,10 @@ from seedline.sources.scratch import materialize, scratch_folder
 MAX_NODES = 1 << 21
 _EXAMPLES_PER_TASK = 20_000
 _MAX_TASKS = 20_000
+# A task shuffles histograms for every node of every tree, however few examples it has. So once
+# there are this many tasks, they grow in size before they grow in number.
+_MANY_TASKS = 48
+_EXAMPLES_PER_LARGE_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,7 @@ def grow_forest(
     MLlib draws each tree's sample by a row's place in its partition. Dealing and sorting the rows
     by id gives the same forest on any cluster, and also after a lost task has been run again.
     """
-    n_tasks = min(math.ceil(n_examples / _EXAMPLES_PER_TASK), _MAX_TASKS)
-    dealt = examples.repartition(n_tasks, "side_id").sortWithinPartitions("side_id")
+    dealt = examples.repartition(task_count(n_examples), "side_id").sortWithinPartitions("side_id")
     classifier = RandomForestClassifier(
         numTrees=recipe.n_trees,
         maxDepth=recipe.max_depth,
@@ -55,6 +58,12 @@ def grow_forest(
     return RandomForestClassificationModel.load(folder)
 
 
+def task_count(n_examples: int) -> int:
+    """How many tasks grow a forest. It depends on the examples alone, not on the cluster."""
+    small = min(math.ceil(n_examples / _EXAMPLES_PER_TASK), _MANY_TASKS)
+    return min(max(small, math.ceil(n_examples / _EXAMPLES_PER_LARGE_TASK)), _MAX_TASKS)
+
+
 def with_forest_chance(
     games: DataFrame, forest: RandomForestClassificationModel, name: str
 ) -> DataFrame:

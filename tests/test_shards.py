@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from seedline.domain import EFFICIENCY
-from seedline.operators import captures
+from seedline.operators import captures, forest
 from seedline.operators.page_records import parse_pages, printed_names
 from seedline.plans import end_to_end, names, resumable_import
 from seedline.sources import shards, warehouse
@@ -160,3 +160,8 @@ def test_an_import_merges_reports_and_uploads_in_their_shards(spark, tmp_path, s
     games = written(spark, tmp_path / "games")
     assert_rows(games, "side_id team team_seed", [(1, "B", 6), (2, "C", None)])
     assert shuffles["games"] == {BY_SHARD}
+
+
+def test_a_large_forest_shuffles_its_histograms_from_few_tasks():
+    sizes = (1, 130_000, 900_000, 13_000_000, 80_000_000)
+    assert [forest.task_count(size) for size in sizes] == [1, 7, 45, 48, 160]
