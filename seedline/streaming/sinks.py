@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +83,10 @@ class Journal:
 
     def around(self, warehouse: Warehouse, rows: DataFrame, slack: int = 0) -> "Excerpt":
         """The part of the journal at the moments of some rows, give or take some."""
-        own = distinct_values(rows, self.moment) - {None}
+        journal = replace(self, moment=warehouse.fitted(self.table, rows).derived["moment"])
+        own = distinct_values(rows, journal.moment) - {None}
         moments = {moment + shift for moment in own for shift in range(-slack, slack + 1)}
-        return Excerpt(self, warehouse, moments)
+        return Excerpt(journal, warehouse, moments)
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,7 @@ def rewrite_partitions(
     The commit carries the batch's number, so readers find whole batches only, and one that runs
     again does not add its sums twice.
     """
+    table = warehouse.fitted(table, changes)
     if touched := distinct_values(changes, table.folder):
         with warehouse.transaction(f"batch {batch_no} of {table.name}") as run:
             run.patch(table, touched, apply(run.read_folders(table, touched)), batch_no)
@@ -141,7 +143,7 @@ def accumulate(
     merges: Mapping[str, Callable[[str], Column]],
 ) -> None:
     """Fold a batch's facts into a table of running totals, keyed by its other columns."""
-    keys = [name for name in table.columns if name not in merges]
+    keys = [name for name in table.columns if name not in merges and name not in table.derived]
     totals = [merge(name).alias(name) for name, merge in merges.items()]
     with cached(table.conform(facts).groupBy(*keys).agg(*totals)) as changes:
         rewrite_partitions(
@@ -149,5 +151,5 @@ def accumulate(
             table,
             batch_no,
             changes,
-            lambda current: current.unionByName(changes).groupBy(*keys).agg(*totals),
+            lambda rows: rows.select(changes.columns).union(changes).groupBy(*keys).agg(*totals),
         )

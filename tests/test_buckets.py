@@ -1,8 +1,10 @@
 """Many small leagues must not make many small files. All teams and pages are made up."""
 
-from seedline.plans import features, uploads
+from datetime import datetime
+
+from seedline.plans import features, streams, uploads
 from seedline.sources.shards import MIN_BUCKETS
-from tests.building import report, write_inputs
+from tests.building import efficiency_page, efficiency_row, report, write_inputs
 from tests.comparing import assert_rows, current_files
 
 LEAGUES = range(1, 800, 8)
@@ -29,3 +31,21 @@ def test_a_new_rating_reaches_its_game_in_a_table_of_few_files(spark, tmp_path):
     kept = [(league, None, "kept") for league in LEAGUES[:-1]]
     assert_rows(games, "league_id opp_predictor outcome", [*kept, (LEAGUES[-1], 5.0, "updated")])
     assert len(before) <= MIN_BUCKETS and len(before - current_files(spark, table)) == 1
+
+
+def test_a_stream_of_many_leagues_pages_keeps_few_files(spark, tmp_path):
+    pages = [efficiency_page(efficiency_row(1, "A"), league_id=league) for league in LEAGUES]
+    pages.append(efficiency_page(efficiency_row(1, "B"), fetched_at=datetime(2011, 1, 1)))
+    inputs = write_inputs(tmp_path / "in", rating_pages=pages)
+    ratings = streams.stream_ratings_refresh(spark, inputs, str(tmp_path))
+    assert_rows(ratings, "league_id team", [(1, "B"), *((league, "A") for league in LEAGUES[1:])])
+    assert len(current_files(spark, tmp_path / "live_efficiency_ratings")) <= MIN_BUCKETS
+
+
+def test_running_totals_add_up_across_batches_in_few_files(spark, tmp_path):
+    late = report("A", "B", 1, league_id=LEAGUES[-1], received_at=datetime(2011, 1, 1))
+    inputs = write_inputs(tmp_path / "in", game_sides=[*REPORTS, late])
+    alerts = streams.stream_mismatch_alerts(spark, inputs, str(tmp_path))
+    expected = [(league, 1 + (league == LEAGUES[-1])) for league in LEAGUES]
+    assert_rows(alerts.where("name = 'A' AND source = 'power'"), "league_id n_reports", expected)
+    assert len(current_files(spark, tmp_path / "name_alerts")) <= MIN_BUCKETS
