@@ -9,7 +9,7 @@ import pytest
 from seedline.domain import EFFICIENCY
 from seedline.operators import captures, forest
 from seedline.operators.page_records import parse_pages, printed_names
-from seedline.plans import end_to_end, names, resumable_import
+from seedline.plans import end_to_end, features, names, resumable_import
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
 from seedline.sources.shards import SHARD, UNSHARDED, Shards
@@ -165,3 +165,9 @@ def test_an_import_merges_reports_and_uploads_in_their_shards(spark, tmp_path, s
 def test_a_large_forest_shuffles_its_histograms_from_few_tasks():
     sizes = (1, 130_000, 900_000, 13_000_000, 80_000_000)
     assert [forest.task_count(size) for size in sizes] == [1, 7, 45, 48, 160]
+
+
+def test_a_build_shuffles_both_its_tables_only_into_shards(spark, inputs, shuffles):
+    games = features.training_table_build(spark, inputs)
+    assert_rows(games, "side_id team_adj_em opp_predictor", [(1, 2.0, 3.0), (3, None, None)])
+    assert shuffles["games"] == shuffles["training_games"] == {BY_SHARD}
