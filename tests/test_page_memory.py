@@ -43,3 +43,9 @@ def test_power_pages_keep_all_chunks_in_bounded_memory(extract):
     chunks = [power_team(2018, f"Team {number}") * 20 for number in range(400)]
     pages = [power_page(2018, *teams)["html"] for teams in chunks]
     assert extract(pages, html_text.FONT) == [[teams] for teams in chunks]
+
+
+def test_broken_pages_with_ever_new_markup_are_forgotten(extract):
+    rows = [f"<tr id={number}><td class=c{number}>x" for number in range(40_000)]
+    pages = ["".join(rows[start : start + 100]) for start in range(0, len(rows), 100)]
+    assert extract(pages, html_text.CELL) == [[["x"] * 100]] * len(pages)
