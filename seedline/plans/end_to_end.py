@@ -259,7 +259,7 @@ def pages_to_champions(
     recipe = _Recipe(target_season, seed, features, win_threshold)
     with Warehouse(spark, output_dir).transaction(f"forecast season {target_season}") as tables:
         _import_ratings(tables, data, SOURCES, target_season)
-        _build_and_audit(tables, data, data.games)
+        _build_and_audit(tables, data)
         imported = data.replacing(profiles=_imported_profiles(tables, data))
         due = imported.brackets_of(target_season).validated_brackets
         run = _train_and_resolve(tables, tables.read(TRAINING_GAMES), due, recipe)
@@ -373,13 +373,17 @@ def _imported_profiles(
     return imported_profiles(*map(data.for_matching, _ratings(warehouse)), shards)
 
 
-def _rated(warehouse: Warehouse, data: LeagueData, games: DataFrame) -> DataFrame:
-    """The games with the imported ratings of both sides, for one shuffle of each."""
-    shards = Shards.fitting(games, *_ratings(warehouse))
-    return training_games(shards.deal(games), _imported_profiles(warehouse, data, shards))
+def _rated(warehouse: Warehouse, data: LeagueData, games: DataFrame | None) -> DataFrame:
+    """The games, or else the reported ones, with both sides' imported ratings after one shuffle."""
+    rows = data.game_sides if games is None else games
+    shards = Shards.fitting(rows, *_ratings(warehouse))
+    dealt = distinct_games(shards.deal(rows)) if games is None else shards.deal(rows)
+    return training_games(dealt, _imported_profiles(warehouse, data, shards))
 
 
-def _build_and_audit(warehouse: Warehouse, data: LeagueData, games: DataFrame) -> DataFrame:
+def _build_and_audit(
+    warehouse: Warehouse, data: LeagueData, games: DataFrame | None = None
+) -> DataFrame:
     """Replace the training table, and return its games that lack a rating."""
     rated = _rated(warehouse, data, games)
     return steps.audit_coverage(warehouse, warehouse.replace(TRAINING_GAMES, rated))

@@ -171,3 +171,10 @@ def test_a_build_shuffles_both_its_tables_only_into_shards(spark, inputs, shuffl
     games = features.training_table_build(spark, inputs)
     assert_rows(games, "side_id team_adj_em opp_predictor", [(1, 2.0, 3.0), (3, None, None)])
     assert shuffles["games"] == shuffles["training_games"] == {BY_SHARD}
+
+
+def test_reports_meet_imported_pages_after_one_shuffle(spark, inputs, tmp_path, shuffles):
+    end_to_end.pages_to_champions(spark, inputs, str(tmp_path))
+    games = written(spark, tmp_path / "training_games")
+    assert_rows(games, "side_id opp_predictor", [(1, 92.25), (3, None)])
+    assert shuffles["training_games"] == {BY_SHARD}
