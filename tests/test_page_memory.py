@@ -49,3 +49,11 @@ def test_broken_pages_with_ever_new_markup_are_forgotten(extract):
     rows = [f"<tr id={number}><td class=c{number}>x" for number in range(40_000)]
     pages = ["".join(rows[start : start + 100]) for start in range(0, len(rows), 100)]
     assert extract(pages, html_text.CELL) == [[["x"] * 100]] * len(pages)
+
+
+def test_all_selectors_give_a_row_for_every_page_in_bounded_memory(extract):
+    chunks = power_team(2010, "A") * 20
+    pages = [power_page(2010, *chunks)["html"], None, ""] * 400
+    nothing = [[]] * len(html_text.SELECTORS)
+    expected = [[[], [], chunks, chunks], nothing, nothing] * 400
+    assert extract(pages, *html_text.SELECTORS) == expected
