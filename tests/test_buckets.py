@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from seedline.plans import features, streams, uploads
 from seedline.sources.shards import MIN_BUCKETS
 from tests.building import efficiency_page, efficiency_row, report, write_inputs
@@ -49,3 +51,13 @@ def test_running_totals_add_up_across_batches_in_few_files(spark, tmp_path):
     expected = [(league, 1 + (league == LEAGUES[-1])) for league in LEAGUES]
     assert_rows(alerts.where("name = 'A' AND source = 'power'"), "league_id n_reports", expected)
     assert len(current_files(spark, tmp_path / "name_alerts")) <= MIN_BUCKETS
+
+
+@pytest.mark.parametrize("n_first", [1, len(REPORTS) // 2])
+def test_merged_games_keep_the_buckets_of_their_first_run(spark, tmp_path, n_first):
+    for name, reports in (("first", REPORTS[:n_first]), ("later", REPORTS[1:])):
+        inputs = write_inputs(tmp_path / name, game_sides=reports)
+        games = uploads.late_games_merge(spark, inputs, str(tmp_path))
+    assert_rows(games, "league_id", [(league,) for league in LEAGUES[1:]])
+    n_files = len(current_files(spark, tmp_path / "merged_games"))
+    assert n_files == len(LEAGUES) - 1 if n_first == 1 else n_files <= MIN_BUCKETS
