@@ -15,6 +15,8 @@ from seedline.sources.scratch import save_step
 from seedline.sources.shards import is_dealt, local_keys
 
 ROWS_PER_TILE = 2_000
+# Keys are first counted by their hashes in this many slots, which is all that a task then shuffles.
+_KEY_SLOTS = 1 << 18
 # Spark cannot split a bucket. So of the teams with more rows than this, the busiest are looked up
 # in a broadcast instead. No team that is left to its bucket then has a thousandth of all rows.
 ROWS_PER_HOT_TEAM = 100_000
@@ -55,6 +57,8 @@ def tiled_join(
     Such a key makes many pairs out of few bytes, so Spark does not see it as skewed. Each side's
     rows are salted into strips, and every two strips meet as a tile. Other keys are not copied.
     """
+    if not _may_be_crowded(left, right, keys, rows_per_tile):
+        return left.join(right, list(keys))
     sizes = ("n_left", "n_right")
     is_crowded = (F.least(*sizes) > 0) & (F.greatest(*sizes) > rows_per_tile)
     crowded = save_step(key_sizes(left, right, keys).where(is_crowded))
@@ -127,6 +131,13 @@ def attach_teams(
     return rows.drop("_name")
 
 
+def _may_be_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """False if no key can have more rows than the limit: none has more than its slot."""
+    both = left.select(*keys).union(right.select(*keys))
+    slots = both.groupBy(F.pmod(key_hash(both, keys), _KEY_SLOTS)).count()
+    return not slots.where(F.col("count") > limit).isEmpty()
+
+
 def _in_shards(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """A left join that sorts by one number, yet keeps a league's rows together to compress well."""
     league, team = F.xxhash64("league_id"), key_hash(table, keys)

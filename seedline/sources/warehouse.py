@@ -170,16 +170,18 @@ class Warehouse:
         """Read a table, after filling it with the given rows if this is its first use."""
         return self.read(table) if self.holds(table) else self.replace(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, batch_no: int | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, batch_no: int | None = None, rebalance: bool = True
+    ) -> None:
         """Add rows to a table, creating it on the first call. Readers find all of them or none.
 
         Any number of runs may append at once. A stream's batch that has already been committed is
-        not added again.
+        not added again. ``rebalance`` is as for :meth:`replace`.
         """
         with self.transaction(f"append to {table.name}") as run:
             if run._includes(table, batch_no):
                 return
-            added = self._write_addition(table, rows)
+            added = self._write_addition(table, rows, rebalance=rebalance)
             extend = partial(Version.extended, addition=added)
             version = run.amend(table.name, self._edit(table, added.folder, extend, batch_no))
             while tier := version.full_tier(TIER_SIZE):
@@ -223,10 +225,12 @@ class Warehouse:
         version = None if batch_no is None else self.version(table.name)
         return version is not None and version.batch_no == batch_no
 
-    def _write_addition(self, table: Table, rows: DataFrame, tier: int = 0) -> Addition:
+    def _write_addition(
+        self, table: Table, rows: DataFrame, tier: int = 0, rebalance: bool = True
+    ) -> Addition:
         folder = _new_update_folder(table)
         location = self._location(folder)
-        _writer(table, rows).save(location)
+        _writer(table, rows, rebalance).save(location)
         return Addition(folder, tuple(self.folders.partitions(location, table.partition_by)), tier)
 
     def _layout(self, table: Table) -> Version | None:

@@ -37,6 +37,7 @@ ProfileSource = Callable[[DataFrame], DataFrame]
 _REPORT = ("side_id", "league_id", "season", "game_date", "team", "opponent", "wins", "received_at")
 _GAME_DAY, _ARRIVAL_DAY = "unix_date(game_date)", "unix_date(date(received_at))"
 _DAYS_PER_FOLDER = 365
+_DAYS_PER_PAIRING = 8
 
 _DRAWN_REPORT = columns("side_id bigint, team string, opponent string, wins bigint")
 STREAMED_GAMES = Table("appended_games", GAME_KEY_COLUMNS | _DRAWN_REPORT | {"batch_no": "bigint"})
@@ -130,7 +131,8 @@ def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     def write(run: Warehouse, batch: DataFrame, batch_no: int) -> None:
         nearby = PAIRING_REPORTS.around(run, batch, slack=1)
         waiting = nearby.read().where(F.col("batch_no") < batch_no)
-        new = nearby.add(batch.distinct(), batch_no)
+        # Dropping copies has already spread the reports evenly.
+        new = nearby.add(batch.distinct(), batch_no, rebalance=False)
         pairs = mirror_pairs(new, waiting.unionByName(new)).union(mirror_pairs(waiting, new))
         CONFIRMED_RESULTS.around(run, new).add(pairs, batch_no)
 
@@ -141,15 +143,16 @@ def confirm_results(reports: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 def mirror_pairs(winners: DataFrame, losers: DataFrame) -> DataFrame:
     """Wins among ``winners`` with the matching losses among ``losers``, at most 24 hours apart.
 
-    The join key includes a two-day period, so reports far apart in time are never compared.
+    The join key includes a period of days, so reports far apart in time are never compared. Only
+    a win on a period's first or last day is copied to the neighbouring one.
     """
 
     def period(days_later: int) -> Column:
-        return F.floor((day_number("received_at") + days_later) / 2)
+        return F.floor((day_number("received_at") + days_later) / _DAYS_PER_PAIRING)
 
     day = ["league_id", "season", "game_date"]
     key = [*day, "winner", "loser", "period"]
-    within_reach = F.explode(F.array(period(-1), period(1)))
+    within_reach = F.explode(F.sequence(period(-1), period(1)))
     won = winners.where(F.col("wins") == 1).select(
         *day, "team", "opponent", within_reach, "side_id", "received_at"
     )

@@ -102,14 +102,14 @@ class Excerpt:
         rows = self.warehouse.read_folders(self.journal.table, self._folders)
         return rows.where(is_among("moment", self.moments))
 
-    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch_no: int, rebalance: bool = True) -> DataFrame:
         """Append those of the rows whose key is new, and return all that this batch has added.
 
         A batch that runs again after its commit appends nothing, and gets the same rows back.
         """
         unseen = rows.join(self.read(), list(self.journal.key), "anti")
         numbered = unseen.withColumn("batch_no", F.lit(batch_no))
-        self.warehouse.append(self.journal.table, numbered, batch_no)
+        self.warehouse.append(self.journal.table, numbered, batch_no, rebalance)
         return self.read().where(F.col("batch_no") == batch_no)
 
     @property

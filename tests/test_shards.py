@@ -2,19 +2,21 @@
 
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from seedline.domain import EFFICIENCY
-from seedline.operators import captures, forest
+from seedline.operators import captures, forest, joins
 from seedline.operators.page_records import parse_pages, printed_names
 from seedline.plans import end_to_end, features, names, resumable_import
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
 from seedline.sources.shards import SHARD, UNSHARDED, Shards
-from seedline.sources.tables import RATING_PAGES
+from seedline.sources.tables import GAME_SIDES, RATING_PAGES
+from seedline.streaming.reports import mirror_pairs
 from tests.building import (
+    NOON,
     efficiency_page,
     efficiency_row,
     frame,
@@ -178,3 +180,13 @@ def test_reports_meet_imported_pages_after_one_shuffle(spark, inputs, tmp_path,
     games = written(spark, tmp_path / "training_games")
     assert_rows(games, "side_id opp_predictor", [(1, 92.25), (3, None)])
     assert shuffles["training_games"] == {BY_SHARD}
+
+
+def test_reports_pair_across_periods_without_counting_each_key(spark, monkeypatch):
+    days = range(20)
+    arrivals = [{"received_at": NOON + timedelta(days=day)} for day in days]
+    sides = [report(*side, **at) for side in (("A", "B", 1), ("B", "A", 0)) for at in arrivals]
+    reports = input_frame(spark, GAME_SIDES, sides)
+    monkeypatch.setattr(joins, "key_sizes", lambda *_: pytest.fail("all keys were shuffled"))
+    expected = [(won + 1, lost + 21) for won in days for lost in days if abs(won - lost) <= 1]
+    assert_rows(mirror_pairs(reports, reports), "winner_side_id loser_side_id", expected)
