@@ -1,40 +1,11 @@
 """Keeping the memory and disk of a job on long documents small."""
 
-import uuid
-from contextlib import suppress
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from seedline.sources.batches import SMALL_BATCHES, in_small_batches
 from seedline.sources.scratch import save_step
 
-# An executor keeps the buffers that its largest batch needed, and so does each Python worker.
-SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
-
-
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The rows in a copy of their session that reads them, and hands them on, in small batches.
-
-    Whatever is built on them runs that way whenever it is run. The original session is not
-    changed, and where it has set a batch size itself, that holds.
-    """
-    original = rows.sparkSession
-    settings = original.conf.getAll
-    if SMALL_BATCHES.keys() <= settings.keys():
-        return rows
-    session, view = original.newSession(), f"rows_{uuid.uuid4().hex}"
-    for name, value in (SMALL_BATCHES | settings).items() - session.conf.getAll.items():
-        # Settings of the whole application are refused here, and need no copying.
-        with suppress(AnalysisException):
-            session.conf.set(name, value)
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+__all__ = ["SMALL_BATCHES", "in_small_batches", "save_large_step"]
 
 
 def save_large_step(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from seedline.functions.text import (
 )
 from seedline.operators.aliases import canonicalize, changed_targets
 from seedline.operators.joins import lookup
+from seedline.sources.batches import in_small_batches
 from seedline.sources.html_text import BLOCK, CELL, FONT, LINK, SELECTORS, page_texts
 from seedline.sources.tables import CAPTURE, EFFICIENCY_VALUES, PARENTHESIZED, POWER_VALUES, RATINGS
 
@@ -103,10 +104,11 @@ def power_chunks(captures: DataFrame) -> DataFrame:
 def parse_pages(captures: DataFrame, source: str) -> DataFrame:
     """One row per capture of the source, with its ``records`` and the ``reason`` to reject it.
 
-    A record is a struct of texts, one per field. ``reason`` is null for a sound page.
+    A record is a struct of texts, one per field. ``reason`` is null for a sound page. Python gets
+    the HTML in small batches, unless the result becomes the right side of a join or union.
     """
     parse = {EFFICIENCY: _parse_efficiency, POWER: _parse_power}[source]
-    return parse(captures.where(F.col("source") == source))
+    return parse(in_small_batches(captures.where(F.col("source") == source)))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:

@@ -6,8 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seedline.plans import ratings
 from seedline.sources import html_text
-from tests.building import efficiency_page, efficiency_row, power_page, power_team
+from tests.building import efficiency_page, efficiency_row, power_page, power_team, write_inputs
+from tests.comparing import assert_rows
+
+LEAGUES = range(1, 81)
 
 
 @pytest.fixture
@@ -32,6 +36,23 @@ def extract(monkeypatch):
     return run
 
 
+@pytest.fixture
+def long_pages(tmp_path, monkeypatch):
+    """Inputs with 20 MB of pages from each source. A task fails if Python gets 3 MB at once."""
+    plain = html_text._selections
+
+    def guarded(pages, *arguments):
+        if pages.nbytes > 3_000_000:
+            raise ValueError(f"a batch of {pages.nbytes} bytes")
+        return plain(pages, *arguments)
+
+    monkeypatch.setattr(html_text, "_selections", guarded)
+    short = efficiency_page(efficiency_row(1, "A")), power_page(2010, *power_team(2010, "A"))
+    padded = [page | {"html": f"<!--{'x' * 250_000}-->{page['html']}"} for page in short]
+    archive = [page | {"league_id": league} for page in padded for league in LEAGUES]
+    return write_inputs(tmp_path, rating_pages=archive)
+
+
 def test_efficiency_pages_keep_their_order_in_bounded_memory(extract):
     names = [f"Team {number}" for number in range(400)]
     pages = [efficiency_page(*[efficiency_row(1, name)] * 20)["html"] for name in names]
@@ -57,3 +78,8 @@ def test_all_selectors_give_a_row_for_every_page_in_bounded_memory(extract):
     nothing = [[]] * len(html_text.SELECTORS)
     expected = [[[], [], chunks, chunks], nothing, nothing] * 400
     assert extract(pages, *html_text.SELECTORS) == expected
+
+
+def test_an_upsert_hands_python_a_few_pages_at_a_time(spark, long_pages):
+    power = ratings.power_ratings_upsert(spark, long_pages)
+    assert_rows(power, "league_id team predictor", [(league, "A", 92.25) for league in LEAGUES])
