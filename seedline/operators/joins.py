@@ -139,11 +139,17 @@ def _may_be_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], limi
 
 
 def _in_shards(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join that sorts by one number, yet keeps a league's rows together to compress well."""
+    """A left join that sorts by numbers, yet keeps a league's rows together to compress well.
+
+    Rows come out in order of season. Otherwise a write by season would sort them once more, at
+    their widest and while the join still holds them, which makes a full shard spill.
+    """
     league, team = F.xxhash64("league_id"), key_hash(table, keys)
     order = F.shiftleft(league, 32).bitwiseOR(F.shiftrightunsigned(team, 32))
     rows, table = (side.withColumn("_order", order) for side in (rows, table))
-    return rows.join(table.hint("merge"), ["_order", *keys], "left").drop("_order")
+    sorted_by = ["season", "_order", *(key for key in keys if key != "season")]
+    joined = rows.join(table.hint("merge"), sorted_by, "left")
+    return joined.select(*keys, *joined.columns[len(sorted_by) :])
 
 
 def _hot_teams(rows: DataFrame, scope: Sequence[str], columns: Collection[str]) -> set[int]:

@@ -152,6 +152,21 @@ def test_a_forecast_trains_on_a_table_that_was_built_in_shards(spark, inputs, sh
     assert shuffles["training_games"] == {BY_SHARD}
 
 
+def test_a_forecast_does_not_sort_rated_games_to_write_them(spark, inputs, monkeypatch):
+    given, plain = {}, warehouse._writer
+
+    def noting(table, rows, *arguments):
+        given[table.name] = table.conform(rows)
+        return plain(table, rows, *arguments)
+
+    monkeypatch.setattr(warehouse, "_writer", noting)
+    end_to_end.import_and_forecast(spark, inputs)
+    by_season = given["training_games"].sortWithinPartitions("season")
+    after_joins, found, _ = final_plan(by_season).partition("SortMergeJoin")
+    assert found and "Sort" not in after_joins
+    assert_rows(by_season, "side_id opp_predictor", [(1, 92.25), (3, None)])
+
+
 def test_an_import_merges_reports_and_uploads_in_their_shards(spark, tmp_path, shuffles):
     lines = ["Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI"]
     lines += [f"B,A,2010-03-20,2010,0,{seed},1,3,4" for seed in (5, 6)]
