@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.plans import ratings
+from seedline.plans.pages import page_validation
 from seedline.sources import html_text
 from tests.building import efficiency_page, efficiency_row, power_page, power_team, write_inputs
 from tests.comparing import assert_rows
@@ -83,3 +84,8 @@ def test_all_selectors_give_a_row_for_every_page_in_bounded_memory(extract):
 def test_an_upsert_hands_python_a_few_pages_at_a_time(spark, long_pages):
     power = ratings.power_ratings_upsert(spark, long_pages)
     assert_rows(power, "league_id team predictor", [(league, "A", 92.25) for league in LEAGUES])
+
+
+def test_validation_hands_python_a_few_pages_at_a_time(spark, long_pages):
+    expected = [(page_id + 1, "ok", 1) for page_id in range(2 * len(LEAGUES))]
+    assert_rows(page_validation(spark, long_pages), "page_id verdict n_rows", expected)
