@@ -83,7 +83,8 @@ def extract_texts(captures: DataFrame) -> DataFrame:
     """One row per capture and selector, with the matching texts as ``tokens``."""
     selectors = F.lit(list(SELECTORS))
     texts = F.map_from_arrays(selectors, page_texts(F.col("html"), selectors))
-    return captures.select("page_id", F.explode(texts).alias("selector", "tokens")).withColumn(
+    pages = in_small_batches(captures.select("page_id", "html"))
+    return pages.select("page_id", F.explode(texts).alias("selector", "tokens")).withColumn(
         "n_tokens", F.size("tokens").cast("bigint")
     )
 
@@ -98,7 +99,8 @@ def power_chunks(captures: DataFrame) -> DataFrame:
     selector = _by_layout(lambda layout: F.lit(layout.selector))
     tokens = page_texts(F.col("html"), F.array(selector))[0]
     records = marker_records(F.col("tokens"), chunks_per_record(), _starts_record)
-    return captures.withColumn("tokens", tokens).select(*CAPTURE, records.alias("records"))
+    pages = in_small_batches(captures.select(*CAPTURE, "html"))
+    return pages.withColumn("tokens", tokens).select(*CAPTURE, records.alias("records"))
 
 
 def parse_pages(captures: DataFrame, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.plans import ratings
-from seedline.plans.pages import page_validation
+from seedline.plans.pages import page_text_extraction, page_validation, power_marker_records
 from seedline.sources import html_text
 from tests.building import efficiency_page, efficiency_row, power_page, power_team, write_inputs
 from tests.comparing import assert_rows
@@ -89,3 +89,13 @@ def test_an_upsert_hands_python_a_few_pages_at_a_time(spark, long_pages):
 def test_validation_hands_python_a_few_pages_at_a_time(spark, long_pages):
     expected = [(page_id + 1, "ok", 1) for page_id in range(2 * len(LEAGUES))]
     assert_rows(page_validation(spark, long_pages), "page_id verdict n_rows", expected)
+
+
+def test_extraction_hands_python_a_few_pages_at_a_time(spark, long_pages):
+    links = page_text_extraction(spark, long_pages).where("selector = 'link'")
+    assert_rows(links, "tokens", [(["A", "NW"],), ([],)] * len(LEAGUES))
+
+
+def test_raw_records_are_cut_from_a_few_pages_at_a_time(spark, long_pages):
+    records = power_marker_records(spark, long_pages)
+    assert_rows(records, "chunks", [(power_team(2010, "A"),)] * len(LEAGUES))
