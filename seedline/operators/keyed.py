@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seedline.sources.shards import UNSHARDED, Shards, local_keys
+from seedline.sources.shards import SHARD, UNSHARDED, Shards, local_keys
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -67,21 +67,29 @@ def overlay(
     """Each key's values from the last table that has it. Every table has one row per key.
 
     The values are the last update's other columns. ``overridden`` tells whether they come from an
-    update, and ``original`` holds the stored ones, or null for a key that is not stored.
+    update, and ``original`` holds the stored ones, or null for a key that is not stored. Nulls in
+    keys are equal. Stored rows that have been dealt into the ``shards`` are not shuffled again.
     """
-    values = F.struct(*(name for name in updates[-1].columns if name not in keys)).alias("values")
+    values = F.struct(*(name for name in updates[-1].columns if name not in keys))
     layers = (
-        rows.select(*keys, values, F.lit(number).alias("layer"))
-        for number, rows in enumerate([stored, *updates])
+        rows.select(*keys, values.alias("update"), F.lit(number).alias("layer"))
+        for number, rows in enumerate(updates)
     )
-    stacked = shards.deal(reduce(DataFrame.union, layers))
-    layer, keys = F.col("layer"), local_keys(keys, stacked)
+    newest = latest(shards.deal(reduce(DataFrame.union, layers)), keys, "layer")
+    hashed, keys = key_hash(stored, keys).alias("_key_hash"), local_keys(keys, stored, newest)
+    old = stored.select(hashed, *keys, values.alias("original")).alias("old")
+    new = newest.select(hashed, *keys, "update").alias("new")
+    same = [
+        F.expr(f"old.{key} {'=' if key in ('_key_hash', SHARD) else '<=>'} new.{key}")
+        for key in ("_key_hash", *keys)
+    ]
     return (
-        stacked.groupBy(F.xxhash64(*keys), *keys)
-        .agg(
-            F.max_by("values", layer).alias("values"),
-            (F.max(layer) > 0).alias("overridden"),
-            F.max(F.when(layer == 0, F.col("values"))).alias("original"),
+        old.join(new, same, "full")
+        .select(
+            *(F.coalesce(f"old.{key}", f"new.{key}").alias(key) for key in keys),
+            F.coalesce("update", "original").alias("values"),
+            F.col("update").isNotNull().alias("overridden"),
+            "original",
         )
         .select(*keys, "values.*", "overridden", "original")
     )

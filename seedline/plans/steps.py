@@ -162,7 +162,7 @@ def merge(
     def build(current: DataFrame, stored: DataFrame, updates: DataFrame) -> DataFrame:
         layers = [current.where("overridden"), updates.select(*keys, *values)]
         shards = Shards.fitting(stored, *layers) if "season" in keys else UNSHARDED
-        return overlay(one_per_key(stored), layers, keys, shards)
+        return overlay(one_per_key(shards.deal(stored)), layers, keys, shards)
 
     with warehouse.transaction(f"merge into {table.name}") as run:
         updates = rebuild_if_stale(run, f"updates_to_{table.name}", updates_from, read_updates)
@@ -172,9 +172,10 @@ def merge(
     outcome = F.when(untouched, KEPT).when(original.isNull(), INSERTED).otherwise(UPDATED)
     previous = F.when(untouched, F.struct(*values)).otherwise(original)
     applied = updates.drop(*values).withColumn("in_updates", F.lit(True))
-    return merged.join(applied, list(keys), "left").withColumns(
-        {"outcome": outcome, "previous": previous}
-    )
+    # Only an overridden row can have an update, so the others need not be shuffled to look for one.
+    traced = merged.where("overridden").join(applied, list(keys), "left")
+    rows = traced.unionByName(merged.where("NOT overridden"), allowMissingColumns=True)
+    return rows.withColumns({"outcome": outcome, "previous": previous})
 
 
 def audit_coverage(warehouse: Warehouse, training_games: DataFrame) -> DataFrame:

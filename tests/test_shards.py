@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from seedline.domain import EFFICIENCY
+from seedline.domain import EFFICIENCY, TEAM_KEY
 from seedline.operators import captures, forest, joins
+from seedline.operators.keyed import overlay
 from seedline.operators.page_records import parse_pages, printed_names
-from seedline.plans import end_to_end, features, names, resumable_import
+from seedline.plans import end_to_end, features, names, resumable_import, uploads
 from seedline.sources import shards, warehouse
 from seedline.sources.inputs import read_input
 from seedline.sources.shards import SHARD, UNSHARDED, Shards
@@ -205,3 +206,35 @@ def test_reports_pair_across_periods_without_counting_each_key(spark, monkeypatc
     monkeypatch.setattr(joins, "key_sizes", lambda *_: pytest.fail("all keys were shuffled"))
     expected = [(won + 1, lost + 21) for won in days for lost in days if abs(won - lost) <= 1]
     assert_rows(mirror_pairs(reports, reports), "winner_side_id loser_side_id", expected)
+
+
+def test_a_merge_shuffles_reported_games_only_into_shards(spark, tmp_path, shuffles, as_if_large):
+    lines = ["Team,Opponent,Date,Year,Wins,Seed,Opponent Seed,RPI,Opponent RPI"]
+    lines += ["B,A,2010-03-20,2010,0,5,1,3,4", "E,F,2010-03-20,2010,1,5,1,3,4"]
+    upload = {"kind": "games", "content": "\n".join(lines)}
+    reports = [report("A", "B", 1), report("C", "D", 1), report("D", "C", 0)]
+    folder = write_inputs(tmp_path, game_sides=reports, csv_uploads=[upload])
+    games = uploads.late_games_merge(spark, folder)
+    expected = [("B", 1, "updated"), ("C", None, "kept"), ("E", 1, "inserted")]
+    assert_rows(games, "team upload_id outcome", expected)
+    assert shuffles["merged_games"] == {BY_SHARD}
+    assert "Exchange" not in final_plan(games.where("NOT overridden"))
+
+
+@pytest.mark.parametrize("dealing", [UNSHARDED, Shards(2)])
+def test_the_last_layer_wins_under_null_keys_too(spark, dealing):
+    declared = "league_id bigint, season bigint, team string, rating bigint"
+    stored = frame(spark, declared, [(None, None, "A", 1), (0, 0, "A", 2), (1, 2010, None, None)])
+    earlier = frame(spark, declared, [(None, None, "A", 3), (1, 2010, "", 4)])
+    later = frame(spark, declared, [(None, None, "A", None), (1, 2010, None, 5)])
+    merged = overlay(dealing.deal(stored), [earlier, later], TEAM_KEY, dealing)
+    assert_rows(
+        merged.selectExpr("*", "original IS NOT NULL AS was_stored", "original.rating AS was"),
+        "league_id season team rating overridden was_stored was",
+        [
+            (None, None, "A", None, True, True, 1),
+            (0, 0, "A", 2, False, True, 2),
+            (1, 2010, None, 5, True, True, None),
+            (1, 2010, "", 4, True, False, None),
+        ],
+    )
