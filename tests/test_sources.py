@@ -84,6 +84,16 @@ def test_database_keeps_text_exactly_and_replaces_its_table(spark):
     assert_rows(database.query(spark, "SELECT * FROM teams", "season", (1, 3)), "season team", rows)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_embedded_database_lies_in_a_shared_folder_given_as_path_or_uri(spark, tmp_path, scheme):
+    settings = {"spark.checkpoint.dir": f"{scheme}{tmp_path}"}
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf=settings, _jvm=spark._jvm)
+    database, rows = embedded_database(session), [(2017, "Alder")]
+    database.replace(TEAMS, frame(spark, DECLARATION, rows))
+    assert_rows(database.query(spark, "SELECT * FROM teams", "season", (1, 3)), "season team", rows)
+    assert len(list(tmp_path.glob("*/service.properties"))) == 1
+
+
 def test_password_is_not_shown():
     # The address and the password are made up for the test.
     database = Database("jdbc:mysql://db.example/games", "analyst", "not-a-real-password")
